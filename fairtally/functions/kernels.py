@@ -1,0 +1,249 @@
+"""The distance arithmetic of clustering, on the Arrow batches that Spark hands to a task.
+
+Spark interprets array lambdas element by element, which makes them many times slower than NumPy
+for this work. The module travels with the tasks, so executors need not install the package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Arrays of this many doubles stay in the processor's cache.
+_CHUNK = 1 << 15
+
+# The score of a point that cannot become a center; any distance beats it.
+_BARRED = -1.0
+
+
+@dataclass(frozen=True)
+class Run:
+    """The rules of one farthest-first traversal.
+
+    ``quotas`` gives the most centers per label, and ``others`` the most for all remaining labels
+    together. The traversal starts at ``first_id``, or else at the smallest eligible id.
+    """
+
+    quotas: Mapping[str | int, int]
+    others: int = 0
+    first_id: int | None = None
+
+    def __post_init__(self):
+        if any(quota < 0 for quota in self.limits):
+            raise ValueError(f"quotas must not be negative: {dict(self.quotas)}")
+        if None in self.quotas:
+            raise ValueError("a null label cannot have a quota of its own")
+
+    @property
+    def limits(self) -> list[int]:
+        return [*self.quotas.values(), self.others]
+
+    @property
+    def size(self) -> int:
+        return sum(self.limits)
+
+    def quota_index(self, labels: pa.ChunkedArray) -> np.ndarray:
+        """Give each label its position in :attr:`limits`."""
+        named = pa.array(list(self.quotas), labels.type)
+        return pc.index_in(labels, named).fill_null(len(named)).to_numpy()
+
+
+def coordinates(points: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Return the features as a matrix with one row per dimension."""
+    lengths = np.asarray(pc.list_value_length(points["features"]))
+    values = np.asarray(pc.list_flatten(points["features"]), dtype=np.float64)
+    if not (lengths[0] > 0 and (lengths == lengths[0]).all() and np.isfinite(values).all()):
+        raise ValueError("points must have finite coordinates and one common dimension")
+    return np.ascontiguousarray(values.reshape(len(lengths), -1).T)
+
+
+def distances(left: Iterable[np.ndarray], right: Iterable[np.ndarray]) -> np.ndarray:
+    """Return Euclidean distances, adding dimensions in order so that ties break repeatably."""
+    total = 0.0
+    with np.errstate(over="ignore"):
+        for ours, theirs in zip(left, right, strict=True):
+            gap = ours - theirs
+            gap *= gap
+            total += gap
+    return np.sqrt(total, out=total)
+
+
+def group_bounds(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Return where each stretch of equal keys starts, followed by the number of rows."""
+    changed = np.zeros(max(rows.num_rows - 1, 0), dtype=bool)
+    for key in keys:
+        codes = rows[key].combine_chunks().dictionary_encode(null_encoding="encode").indices
+        changed |= np.diff(codes.to_numpy()) != 0
+    return np.unique(np.r_[0, np.flatnonzero(changed) + 1, rows.num_rows])
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by the keys, so that no group straddles two tables."""
+    held: list[pa.RecordBatch] = []
+    fresh_rows = 0
+    for batch in batches:
+        held.append(batch)
+        fresh_rows += batch.num_rows
+        if fresh_rows >= _CHUNK:
+            table = pa.Table.from_batches(held)
+            last_group = group_bounds(table, keys)[-2]
+            held, fresh_rows = table.slice(last_group).to_batches(), 0
+            if last_group:
+                yield table.slice(0, last_group)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def farthest_first(
+    points: pa.Table, keys: Sequence[str], run: Run, guess: pa.Table | None = None
+) -> pa.Table:
+    """Traverse every group of the table at once; return the picks with rank and score.
+
+    A pick's score is its distance to the nearest earlier center. A ``head_start`` column holds
+    distances to centers that exist already. Given a ``guess``, each step still reports the
+    groups' own picks but takes the guess's next row as the center, for as long as it has one.
+    """
+    points = points.sort_by([(column, "ascending") for column in (*keys, "id")])
+    bounds = group_bounds(points, keys)
+    starts, sizes = bounds[:-1], np.diff(bounds)
+
+    def per_point(per_group: np.ndarray) -> np.ndarray:
+        return per_group if per_group.size == 1 else np.repeat(per_group, sizes)
+
+    def unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
+        return table["id"].to_numpy(), run.quota_index(table["grp"]), coordinates(table)
+
+    ids, quota_of, matrix = own = unpack(points)
+    guessed = unpack(guess) if guess else None
+    groups = np.arange(len(sizes))
+    seats = np.tile(run.limits, (len(sizes), 1))
+    score = np.where(seats[0, quota_of] > 0, np.inf, _BARRED)
+    if "head_start" in points.column_names:
+        score = np.fmin(score, points["head_start"].to_numpy())
+
+    picked, scores = [], []
+    for step in range(run.size):
+        merit = score
+        if step == 0 and run.first_id is not None:
+            merit = np.where(score == _BARRED, _BARRED, ids == run.first_id)
+        best = np.maximum.reduceat(merit, starts)
+        leaders = np.flatnonzero(merit == per_point(best))
+        picks = leaders[np.searchsorted(leaders, starts)]
+        picked.append(picks[best != _BARRED])
+        scores.append(best[best != _BARRED])
+        if not picked[-1].size:
+            break
+
+        source, at = (guessed, [step]) if guess and step < len(guess) else (own, picks)
+        center_id, center_quota, center = (values[..., at] for values in source)
+        np.minimum(score, distances(matrix, map(per_point, center)), out=score)
+        score[ids == per_point(center_id)] = _BARRED
+        seats[groups, center_quota] -= 1
+        spent = seats[groups, center_quota] == 0
+        if spent.any():
+            score[per_point(spent) & (quota_of == per_point(center_quota))] = _BARRED
+
+    ranks = np.repeat(np.arange(1, len(picked) + 1, dtype=np.int32), [len(p) for p in picked])
+    centers = points.take(np.concatenate(picked))
+    return centers.append_column("center_rank", [ranks]).append_column(
+        "score", [np.concatenate(scores)]
+    )
+
+
+def farthest_first_runs(
+    points: pa.Table, keys: Sequence[str], runs: Sequence[Run], guesses: pa.Table | None = None
+) -> Iterator[pa.Table]:
+    """Apply :func:`farthest_first` for each run. A ``run`` key ties a group to that run alone."""
+    lengths = pc.list_value_length(points["features"]).fill_null(0)
+    dimensions = pc.unique(lengths)
+    for dimension in dimensions:
+        alike = points.filter(pc.equal(lengths, dimension)) if len(dimensions) > 1 else points
+        for number, run in enumerate(runs):
+            if "run" in keys:
+                mine = alike.filter(pc.equal(alike["run"], number))
+            else:
+                mine = alike.append_column("run", [np.full(len(alike), number, np.int32)])
+            if mine and run.size:
+                guess = guesses and guesses.filter(pc.equal(guesses["run"], number))
+                yield farthest_first(mine, keys, run, guess and guess.sort_by("center_rank"))
+
+
+def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each point's nearest center, the first on ties, and the distance to it."""
+    count = points.shape[1]
+    index, dist = np.empty(count, np.int64), np.empty(count)
+    stride = max(64, _CHUNK // centers.shape[1])
+    for start in range(0, count, stride):
+        part = slice(start, start + stride)
+        matrix = distances(points[:, None, part], centers[:, :, None])
+        index[part], dist[part] = matrix.argmin(axis=0), matrix.min(axis=0)
+    return index, dist
+
+
+class CenterSets:
+    """Centers split into sets by key columns, ready to be matched with batches of points."""
+
+    def __init__(self, centers: pa.Table, keys: Sequence[str], tie_break: str):
+        self.keys = list(keys)
+        self.table = centers.sort_by([(column, "ascending") for column in (*keys, tie_break)])
+        self.bounds = group_bounds(self.table, keys)
+
+    def _nearest_in(self, number: int, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        start, stop = self.bounds[number : number + 2]
+        index, dist = nearest(points, coordinates(self.table[start:stop]))
+        return index + start, dist
+
+    def every_set(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Match all points with each set; yield the points, their center rows and distances."""
+        matrix = coordinates(batch)
+        for number in range(len(self.bounds) - 1):
+            yield batch, *self._nearest_in(number, matrix)
+
+    def worst_served(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Like :meth:`every_set`, but keep only each set's farthest point, ties by id."""
+        ids = batch["id"].to_numpy()
+        for _, index, dist in self.every_set(batch):
+            farthest = np.flatnonzero(dist == dist.max())
+            at = [farthest[ids[farthest].argmin()]]
+            yield batch.take(at), index[at], dist[at]
+
+    def own_set(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Match each point with the set that has the point's own key, if there is one."""
+        (key,) = self.keys
+        known = self.table[key].take(self.bounds[:-1]).combine_chunks()
+        numbers = pc.index_in(batch[key], known).fill_null(-1).to_numpy()
+        order = np.argsort(numbers, kind="stable")[np.count_nonzero(numbers < 0) :]
+        batch = batch.take(order)
+        present, starts = np.unique(numbers[order], return_index=True)
+        matches = [
+            self._nearest_in(number, coordinates(batch[start:stop]))
+            for number, (start, stop) in zip(present, pairwise([*starts, len(order)]), strict=True)
+        ]
+        if matches:
+            yield batch, *map(np.concatenate, zip(*matches, strict=True))
+
+    def rows(self, matches: Iterable[tuple], keep: Sequence[str]) -> Iterator[pa.RecordBatch]:
+        """Turn matches into the kept point columns, the center's other columns and ``dist``."""
+        described = [name for name in self.table.column_names if name not in (*keep, "features")]
+        for points, index, dist in matches:
+            columns = {name: points[name] for name in keep}
+            columns |= {name: self.table[name].take(index) for name in described}
+            yield from pa.table({**columns, "dist": dist}).to_batches()
+
+
+def radius_after_each(batch: pa.RecordBatch, centers: np.ndarray) -> np.ndarray:
+    """Return the batch's covering radius after each center is added in turn."""
+    matrix = coordinates(batch)
+    dist = np.full(batch.num_rows, np.inf)
+    if "head_start" in batch.column_names:
+        dist = np.fmin(dist, np.asarray(batch["head_start"]))
+    return np.array([np.minimum(dist, distances(matrix, c), out=dist).max() for c in centers.T])
