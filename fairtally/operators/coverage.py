@@ -11,7 +11,6 @@ from fairtally.functions.kernels import coordinates, radius_after_each
 from fairtally.functions.sql import aggregate, double
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.assignment import (
-    local_centers,
     nearest_center,
     nearest_per_set,
     nearest_within,
@@ -53,9 +52,8 @@ def radius_curve(points: DataFrame, centers: DataFrame) -> DataFrame:
     All radii come from one scan. A ``head_start`` column counts as a center that exists already.
     """
     centers = checkpoint(centers)
-    local = local_centers(centers.select("center_rank", "features"))
-    if local is None:
-        raise ValueError("too many centers for a radius curve; raise the broadcast limit")
+    # The quotas bound the centers of one traversal, which has held them all in a task already.
+    local = centers.select("center_rank", "features").toArrow()
     if not local.num_rows:
         return centers.selectExpr("*", "double(NULL) AS radius")
     local = local.sort_by("center_rank")

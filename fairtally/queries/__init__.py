@@ -7,8 +7,25 @@ report, ``sql/<report>.sql`` does so in DuckDB's dialect, and the tests compare
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from fairtally.queries import clustering, items, pickups, raw_text, streams
+
+
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return every report by its name."""
+    return {
+        name: function
+        for module in (raw_text, clustering, pickups, items, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
 
 def statements() -> dict[str, str]:
     """Return the SQL statement of each report that has one, by the report's name."""

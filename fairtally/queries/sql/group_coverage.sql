@@ -1,8 +1,8 @@
 -- How far each plan leaves groups A and B from any center and from their own.
-WITH points AS (
+WITH points AS MATERIALIZED (
     SELECT * FROM labelled_points
     WHERE len(features) = 8 AND len([x FOR x IN features IF isfinite(x)]) = 8
-), centers AS (
+), centers AS MATERIALIZED (
     SELECT * FROM proposed_centers
     WHERE len(features) = 8 AND len([x FOR x IN features IF isfinite(x)]) = 8
 ), served AS (

@@ -1,8 +1,8 @@
 -- Each plan's worst-served point and its distance.
-WITH points AS (
+WITH points AS MATERIALIZED (
     SELECT * FROM labelled_points
     WHERE len(features) = 8 AND len([x FOR x IN features IF isfinite(x)]) = 8
-), centers AS (
+), centers AS MATERIALIZED (
     SELECT * FROM proposed_centers
     WHERE len(features) = 8 AND len([x FOR x IN features IF isfinite(x)]) = 8
 ), worst AS (
