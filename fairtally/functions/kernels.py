@@ -19,11 +19,17 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Arrays of this many doubles stay in the processor's cache.
-_CHUNK = 1 << 15
+_CHUNK = 1 << 16
 
 # The score of a point that cannot become a center; any distance beats it.
 _BARRED = -1.0
 
+# A chunk is dealt into at most this many lanes, and fewer if it would name too many of its points.
+_LANES = 64
+_POINTS_PER_PICK = 32
+
+_UNUSABLE = "points must have finite coordinates and one common dimension"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -62,7 +68,7 @@ def coordinates(points: pa.Table | pa.RecordBatch) -> np.ndarray:
     lengths = np.asarray(pc.list_value_length(points["features"]))
     values = np.asarray(pc.list_flatten(points["features"]), dtype=np.float64)
     if not (lengths[0] > 0 and (lengths == lengths[0]).all() and np.isfinite(values).all()):
-        raise ValueError("points must have finite coordinates and one common dimension")
+        raise ValueError(_UNUSABLE)
     return np.ascontiguousarray(values.reshape(len(lengths), -1).T)
 
 
@@ -103,78 +109,140 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield pa.Table.from_batches(held)
 
 
-def farthest_first(
-    points: pa.Table, keys: Sequence[str], run: Run, guess: pa.Table | None = None
-) -> pa.Table:
-    """Traverse every group of the table at once; return the picks with rank and score.
+def chunks(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Table]:
+    """Gather batches into tables of about the given size."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= most_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
 
-    A pick's score is its distance to the nearest earlier center. A ``head_start`` column holds
-    distances to centers that exist already. Given a ``guess``, each step still reports the
-    groups' own picks but takes the guess's next row as the center, for as long as it has one.
-    """
-    points = points.sort_by([(column, "ascending") for column in (*keys, "id")])
-    bounds = group_bounds(points, keys)
-    starts, sizes = bounds[:-1], np.diff(bounds)
+class PointGroups:
+    """Points of one dimension that lie group after group, so that all groups step together."""
 
-    def per_point(per_group: np.ndarray) -> np.ndarray:
-        return per_group if per_group.size == 1 else np.repeat(per_group, sizes)
+    def __init__(self, table: pa.Table, keys: Sequence[str]):
+        self.table, self.ids, self.matrix = table, table["id"].to_numpy(), coordinates(table)
+        bounds = group_bounds(table, keys)
+        self.starts, self.sizes = bounds[:-1], np.diff(bounds)
+        self.group_of = self.spread(np.arange(len(self.sizes)))
 
-    def unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
-        return table["id"].to_numpy(), run.quota_index(table["grp"]), coordinates(table)
+    def spread(self, per_group: np.ndarray) -> np.ndarray:
+        """Give every point its group's value."""
+        return np.repeat(per_group, self.sizes)
 
-    ids, quota_of, matrix = own = unpack(points)
-    guessed = unpack(guess) if guess else None
-    groups = np.arange(len(sizes))
-    seats = np.tile(run.limits, (len(sizes), 1))
+    def leaders(self, merit: np.ndarray) -> np.ndarray:
+        """Return the row of highest merit in each group, ties to the smallest id."""
+        tied = np.flatnonzero(merit == self.spread(np.maximum.reduceat(merit, self.starts)))
+        smallest = np.minimum.reduceat(self.ids[tied], np.searchsorted(tied, self.starts))
+        tied = tied[self.ids[tied] == smallest[self.group_of[tied]]]
+        return tied[np.searchsorted(tied, self.starts)]
+
+    def approach(self, score: np.ndarray, centers: np.ndarray) -> None:
+        """Lower each score to the distance from the new center of the point's group."""
+        for start in range(0, len(score), _CHUNK):
+            part = slice(start, start + _CHUNK)
+            groups = self.group_of[part]
+            groups = groups[:1] if groups[0] == groups[-1] else groups
+            dist = distances(self.matrix[:, part], (axis.take(groups) for axis in centers))
+            np.minimum(score[part], dist, out=score[part])
+
+
+def farthest_first(points: PointGroups, run: Run, guess: pa.Table | None = None) -> pa.Table:
+    """Traverse all groups; return the picks with their ``center_rank`` and ``score``.
+
+    A score is the distance to the nearest earlier center, and a ``head_start`` column holds
+    distances to centers that exist already. While a ``guess``, sorted by ``_group`` and rank, has
+    a center for a step, groups report their own pick but go on from the guessed center.
+    """
+    quota_of = run.quota_index(points.table["grp"])
+    groups = np.arange(len(points.starts))
+    seats = np.tile(run.limits, (len(groups), 1))
     score = np.where(seats[0, quota_of] > 0, np.inf, _BARRED)
-    if "head_start" in points.column_names:
-        score = np.fmin(score, points["head_start"].to_numpy())
+    if "head_start" in points.table.column_names:
+        score = np.fmin(score, points.table["head_start"].to_numpy())
+    if guess:
+        guessed = guess["id"].to_numpy(), run.quota_index(guess["grp"]), coordinates(guess)
+        wanted = points.table["_group"].to_numpy()[points.starts]
+        first, stop = (np.searchsorted(guess["_group"], wanted, side) for side in ("left", "right"))
 
     picked, scores = [], []
     for step in range(run.size):
         merit = score
         if step == 0 and run.first_id is not None:
-            merit = np.where(score == _BARRED, _BARRED, ids == run.first_id)
-        best = np.maximum.reduceat(merit, starts)
-        leaders = np.flatnonzero(merit == per_point(best))
-        picks = leaders[np.searchsorted(leaders, starts)]
-        picked.append(picks[best != _BARRED])
-        scores.append(best[best != _BARRED])
+            merit = np.where(score == _BARRED, _BARRED, points.ids == run.first_id)
+        picks = points.leaders(merit)
+        picked.append(picks[merit[picks] != _BARRED])
+        scores.append(merit[picked[-1]])
         if not picked[-1].size:
             break
 
-        source, at = (guessed, [step]) if guess and step < len(guess) else (own, picks)
-        center_id, center_quota, center = (values[..., at] for values in source)
-        np.minimum(score, distances(matrix, map(per_point, center)), out=score)
-        score[ids == per_point(center_id)] = _BARRED
-        seats[groups, center_quota] -= 1
-        spent = seats[groups, center_quota] == 0
-        if spent.any():
-            score[per_point(spent) & (quota_of == per_point(center_quota))] = _BARRED
+        chosen = ids, quotas, centers = points.ids[picks], quota_of[picks], points.matrix[:, picks]
+        if guess:
+            led = first + step < stop
+            for own, theirs in zip(chosen, guessed, strict=True):
+                own[..., led] = theirs[..., first[led] + step]
+        points.approach(score, centers)
+        score[points.ids == points.spread(ids)] = _BARRED
+        seats[groups, quotas] -= 1
+        if (spent := seats[groups, quotas] == 0).any():
+            score[quota_of == points.spread(np.where(spent, quotas, -1))] = _BARRED
 
     ranks = np.repeat(np.arange(1, len(picked) + 1, dtype=np.int32), [len(p) for p in picked])
-    centers = points.take(np.concatenate(picked))
-    return centers.append_column("center_rank", [ranks]).append_column(
-        "score", [np.concatenate(scores)]
-    )
+    ranked = points.table.take(np.concatenate(picked)).append_column("center_rank", [ranks])
+    return ranked.append_column("score", [np.concatenate(scores)])
 
 
 def farthest_first_runs(
     points: pa.Table, keys: Sequence[str], runs: Sequence[Run], guesses: pa.Table | None = None
-) -> Iterator[pa.Table]:
-    """Apply :func:`farthest_first` for each run. A ``run`` key ties a group to that run alone."""
-    lengths = pc.list_value_length(points["features"]).fill_null(0)
-    dimensions = pc.unique(lengths)
-    for dimension in dimensions:
-        alike = points.filter(pc.equal(lengths, dimension)) if len(dimensions) > 1 else points
-        for number, run in enumerate(runs):
-            if "run" in keys:
-                mine = alike.filter(pc.equal(alike["run"], number))
-            else:
-                mine = alike.append_column("run", [np.full(len(alike), number, np.int32)])
-            if mine and run.size:
-                guess = guesses and guesses.filter(pc.equal(guesses["run"], number))
-                yield farthest_first(mine, keys, run, guess and guess.sort_by("center_rank"))
+) -> Iterator[pa.RecordBatch]:
+    """Traverse a table that is sorted by the keys once per run; add ``run`` as the last column.
+
+    If the points have a ``run`` column themselves, each takes part in that run alone.
+    """
+    bound = "run" in points.column_names
+    dimensions = pc.list_value_length(points["features"]).fill_null(0)
+    changes = np.flatnonzero(np.diff(dimensions)) + 1
+    if changes.size and not np.isin(changes, group_bounds(points, keys)).all():
+        raise ValueError(_UNUSABLE)
+    for alike in _split(points, dimensions):
+        for table in _split(alike, alike["run"]) if bound else [alike]:
+            groups = PointGroups(table, keys)
+            for number in [table["run"][0].as_py()] if bound else range(len(runs)):
+                if runs[number].size:
+                    guess = guesses and guesses.filter(pc.equal(guesses["run"], number))
+                    picks = farthest_first(groups, runs[number], guess)
+                    picks = picks.drop_columns(["run"] if bound else [])
+                    numbers = np.full(len(picks), number, np.int32)
+                    yield from picks.append_column("run", [numbers]).to_batches()
+
+
+def _split(table: pa.Table, values: pa.ChunkedArray) -> Iterator[pa.Table]:
+    different = pc.unique(values)
+    for value in different:
+        yield table.filter(pc.equal(values, value)) if len(different) > 1 else table
+
+
+def challengers(
+    chunk: pa.Table, runs: Sequence[Run], guesses: pa.Table | None
+) -> Iterator[pa.RecordBatch]:
+    """Name the points of a chunk that could beat the guessed center of each step.
+
+    Each ``_group`` is dealt into lanes that all name a point. The runners-up found that way are
+    the likely winners once an earlier center has been corrected, which saves passes.
+    """
+    groups = chunk["_group"].to_numpy()
+    picks_per_lane = len(np.unique(groups)) * max(run.size for run in runs)
+    lanes = np.clip(len(chunk) // (picks_per_lane * _POINTS_PER_PICK), 1, _LANES) if guesses else 1
+    lane = np.arange(len(chunk)) % lanes
+    dealt = chunk.append_column("_lane", [lane]).take(np.lexsort((lane.astype(np.uint8), groups)))
+    guesses = guesses and guesses.sort_by([("_group", "ascending"), ("center_rank", "ascending")])
+    for picks in farthest_first_runs(dealt, ["_group", "_lane"], runs, guesses):
+        yield picks.drop_columns(["_lane"])
 
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1 +1 @@
-"""Batch jobs that publish their results as tables. Running one again replaces its tables."""
+"""Whole jobs, from a source to stored tables and a report. Running one again adds no rows."""

@@ -11,15 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fairtally.functions.hashing import HashPair, SketchShape
+from fairtally.functions.hashing import SketchShape
 from fairtally.functions.sql import aggregate
 from fairtally.operators.count_min import CELL
 from fairtally.plans.joins import lookup
 from fairtally.plans.running import first_reaching
-from fairtally.plans.staging import snapshot
-
-# Within a batch, each item's whole count is added at once, by ascending item.
-BATCH_ORDER = ("batch_id", "item")
+from fairtally.plans.staging import concurrently, snapshot
 
 
 def count_min_frequent_items(
@@ -27,21 +24,39 @@ def count_min_frequent_items(
 ) -> DataFrame:
     """Return the items that raise an alarm as ``(batch_id, item, cnt)`` rows enter the sketch.
 
-    Later additions by other items never promote an item. ``earlier`` is the sketch of the batches
-    before these, if there were any; ``true_freq`` covers only the given counts.
+    ``earlier`` is the sketch of the batches before these, with the last of them as its
+    ``batch_id``. The result's ``true_freq`` covers only the given counts.
     """
-    updates = counts.selectExpr(
-        "batch_id", "item", "cnt", shape.cells(), f"{len(shape.pairs)} AS depth"
-    )
-    if earlier is None:
-        updates = updates.selectExpr("*", f"{threshold}L AS needed")
-    else:
-        stored = snapshot(earlier.selectExpr(*CELL, "cnt AS stored"))
-        updates = lookup(updates, stored, CELL, "left").selectExpr(
-            "*", f"{threshold}L - coalesce(stored, 0) AS needed"
-        )
-    items = first_alarms(updates, shape.pairs, BATCH_ORDER)
-    return items.where("alarm IS NOT NULL").select("item", "true_freq")
+    marked = mark_alarms(counts, shape.cells(), str(threshold), earlier=earlier)
+    return marked.where("alarmed").select("item", "true_freq")
+
+
+def mark_alarms(
+    counts: DataFrame,
+    cells: str,
+    threshold: str,
+    by: Sequence[str] = (),
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Give every item its ``true_freq`` and tell whether it ``alarmed``, per sketch of ``by``.
+
+    Within a batch, each item's whole count is added at once, by ascending item. Later additions
+    by other items never promote an item. The SQL in ``cells`` and ``threshold`` may use further
+    columns that are constant within a sketch; the result keeps them.
+    """
+    counter = [*by, *CELL]
+    updates = counts.selectExpr("*", cells)
+    if earlier is not None:
+        updates = updates.unionByName(earlier.selectExpr("*", "0L AS item"))
+    reached = first_reaching(updates, counter, ["batch_id", "item"], "cnt", threshold)
+    gates = snapshot(reached.selectExpr(*counter, "batch_id AS gate_batch", "item AS gate_item"))
+
+    # An item's estimate is highest at its last update, so that is the only one to test.
+    per_item = [column for column in counts.columns if column not in ("batch_id", "cnt")]
+    items = aggregate(counts, per_item, true_freq="sum(cnt)", last="max(batch_id)")
+    is_past = "last > gate_batch OR (last = gate_batch AND item >= gate_item)"
+    tested = lookup(items.selectExpr("*", cells), gates, counter, "left")
+    return aggregate(tested, [*per_item, "true_freq"], alarmed=f"every(({is_past}) IS TRUE)")
 
 
 def count_min_first_alarm(items: DataFrame, shape: SketchShape, threshold: int) -> DataFrame:
@@ -49,39 +64,25 @@ def count_min_first_alarm(items: DataFrame, shape: SketchShape, threshold: int)
 
     ``items`` has one ``(seq, item)`` row per occurrence and is read several times.
     """
-    updates = items.selectExpr(
-        "*", "1 AS cnt", shape.cells(), f"{len(shape.pairs)} AS depth", f"{threshold}L AS needed"
-    )
-    alarms = snapshot(first_alarms(updates, shape.pairs, ["seq"]).where("alarm IS NOT NULL"))
-    justified = lookup(items, alarms, ["item"]).where(f"true_freq >= {threshold}")
-    confirmed = first_reaching(justified, ["item"], ["seq"], "1", threshold)
-    return alarms.frame.join(confirmed, "item", "left").selectExpr(
-        "item", "alarm AS alarm_seq", "seq AS true_seq", "true_freq"
-    )
 
+    def alarms() -> DataFrame:
+        updates = items.selectExpr("*", shape.cells())
+        reached = first_reaching(updates, CELL, ["seq"], "1", threshold)
+        gated = lookup(updates, snapshot(reached.selectExpr(*CELL, "seq AS gate")), CELL)
+        per_counter = aggregate(
+            gated, ["item", "hash_row"], passed="min(IF(seq >= gate, seq, NULL))", n="count(*)"
+        )
+        per_item = aggregate(
+            per_counter, ["item"], alarm_seq="max(passed)", true_freq="max(n)", open="count(passed)"
+        )
+        return per_item.where(f"open = {len(shape.pairs)}")
 
-def first_alarms(
-    updates: DataFrame, pairs: Sequence[HashPair], order: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Give every item its ``true_freq`` and the first ``order`` column at its ``alarm``, if any.
+    def confirmations() -> DataFrame:
+        frequent = snapshot(items.groupBy("item").count().where(f"count >= {threshold}"))
+        theirs = lookup(items, frequent, ["item"], "semi")
+        return first_reaching(theirs, ["item"], ["seq"], "1", threshold)
 
-    ``updates`` has a row for each counter that an update adds ``cnt`` to, with what that counter
-    has ``needed`` from the start and the sketch's ``depth``. ``by`` separates sketches.
-    """
-    counter = [*by, *CELL]
-    reached = first_reaching(updates.where("needed > 0"), counter, order, "cnt", "needed")
-    gates = snapshot(reached.selectExpr(*counter, *(f"{c} AS gate_{c}" for c in order)))
-    gate = ", ".join(f"gate_{column}" for column in order)
-    is_past = f"needed <= 0 OR (gate_{order[0]} IS NOT NULL AND ({', '.join(order)}) >= ({gate}))"
-    passed = lookup(updates, gates, counter, "left").selectExpr(
-        *by, "item", "depth", "hash_row", "cnt", f"IF({is_past}, {order[0]}, NULL) AS passed"
-    )
-    per_row = ", ".join(f"min(passed) FILTER (WHERE hash_row = {p.hash_row})" for p in pairs)
-    items = aggregate(
-        passed,
-        [*by, "item", "depth"],
-        true_freq="sum(cnt) DIV depth",
-        passes=f"array_compact(array({per_row}))",
+    alarmed, confirmed = concurrently(items.sparkSession, alarms, confirmations)
+    return alarmed.join(confirmed, "item", "left").selectExpr(
+        "item", "alarm_seq", "seq AS true_seq", "true_freq"
     )
-    alarm = "IF(size(passes) = depth, array_max(passes), NULL) AS alarm"
-    return items.selectExpr(*by, "item", "true_freq", alarm)

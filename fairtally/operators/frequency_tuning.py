@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from fairtally.functions.hashing import HashPair, SketchShape
 from fairtally.functions.sql import aggregate, double
-from fairtally.operators.alarms import BATCH_ORDER, first_alarms
+from fairtally.operators.alarms import mark_alarms
 from fairtally.operators.count_min import estimate_under_shapes
 from fairtally.operators.frequency import (
     count_occurrences,
@@ -144,21 +144,18 @@ def _result_sizes(runs: DataFrame, arrivals: DataFrame, pairs: Sequence[HashPair
 
         accepted = lookup(counts, bounded, ["port"]).where("(batch_id > last_batch) IS NOT TRUE")
         cells = ", ".join(f"struct({pair.hash_row}L, {pair.bucket('w')})" for pair in pairs)
-        updates = accepted.selectExpr(
-            "run_id",
-            *BATCH_ORDER,
-            "cnt",
+        items = mark_alarms(
+            accepted.drop("port", "last_batch"),
             f"inline(slice(array({cells}), 1, d)) AS (hash_row, bucket)",
-            "d AS depth",
-            "ceil(phi * n) AS needed",
+            "ceil(phi * n)",
+            by=["run_id"],
         )
-        items = first_alarms(updates, pairs, BATCH_ORDER, by=["run_id"])
         sizes = aggregate(
-            lookup(items, bounded, ["run_id"]),
+            items,
             ["run_id"],
             processed="sum(true_freq)",
             n_exact="count_if(true_freq >= floor(phi * n))",
-            n_count_min="count(alarm)",
+            n_count_min="count_if(alarmed)",
         )
         return checkpoint(sizes)
 

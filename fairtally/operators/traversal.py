@@ -4,12 +4,12 @@ A traversal starts at the smallest eligible id and keeps adding the eligible poi
 its nearest center of any label, ties to the smallest id. A point is eligible while it is
 unchosen and its label has quota left. Unused quota is not passed on, and distance 0 qualifies.
 
-Groups are measured first. One that fits a task is traversed there. A larger one is cut into
-pieces and solved by guessing and checking: every piece follows the guessed centers and names,
-for each step, the points it would have picked; a traversal over the best of those is the next
-guess. The true pick after any correct prefix is among them, so each pass fixes at least one more
-center, and a guess that reproduces itself is the exact answer. That usually takes three to six
-passes, where choosing one center per pass would take as many passes as there are centers.
+A group that is measured to fit a task is traversed there. A larger group, or a whole table, stays
+where it is and is solved by guessing and checking. Every chunk of it follows the guessed centers
+and names, for each step, the points it would have picked; a traversal over the best of those is
+the next guess. The true pick after any correct prefix is among them, so each pass fixes at least
+one more center, and a guess that reproduces itself is the exact answer. That usually takes three
+to six scans, where choosing one center per scan would take as many as there are centers.
 """
 
 from __future__ import annotations
@@ -17,30 +17,25 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fairtally.functions.hashing import seeded_hash
-from fairtally.functions.kernels import Run, farthest_first_runs, whole_groups
-from fairtally.functions.sql import aggregate, empty_table
-from fairtally.plans.joins import join_on_keys, lookup
+from fairtally.functions.kernels import Run, challengers, chunks, farthest_first_runs, whole_groups
+from fairtally.functions.sql import aggregate
+from fairtally.plans.joins import lookup
 from fairtally.plans.limits import TASK_VALUES
-from fairtally.plans.staging import Snapshot, cached, checkpoint, snapshot
+from fairtally.plans.staging import Snapshot, snapshot
 
 Quotas = Mapping[str | int, int]
 
 # What a group of points weighs against TASK_VALUES: coordinates, id and label.
 GROUP_VALUES = "sum(array_size(features) + 2)"
 
-# A group above 1 / _FAIR_SHARE of the input is split even if it fits, to keep all cores busy.
-_FAIR_SHARE = 16
-
-# Each piece names one candidate per lane and step, and pieces compete in heats, so a guess is
-# made from at most _LANES * _HEATS points per step. More candidates mean fewer passes.
-_LANES = 64
-_HEATS = 8
+# The chunks' picks compete in this many heats per step, which bounds what a guess is made from.
+_HEATS = 512
 
 # A promised bound on rows is trusted for points of up to this many values.
 _WIDE_POINT = 512
@@ -83,19 +78,13 @@ def traverse_runs(
     run. A ``head_start`` column gives each point's distance to centers that exist already.
     ``max_group_rows`` is a bound known by construction, which can save measuring the groups.
     """
-    by = list(by)
     candidates = eligible(points, runs)
-    bounded = max_group_rows is not None and max_group_rows * _WIDE_POINT <= TASK_VALUES.of(points)
-    oversized = None if bounded else _oversized_groups(candidates, by)
-    if oversized is None:
-        centers = _traverse_whole(candidates, runs, by)
+    if max_group_rows is not None and max_group_rows * _WIDE_POINT <= TASK_VALUES.of(points):
+        centers = _traverse_gathered(candidates, runs, by)
+    elif by:
+        centers = _traverse_by_size(candidates, runs, by)
     else:
-        piece_counts, all_oversized = oversized
-        large = lookup(candidates, piece_counts, by)
-        centers = _traverse_in_pieces(large, runs, [*by, "_pieces"]).drop("_pieces")
-        if not all_oversized:
-            small = lookup(candidates, piece_counts, by, "anti")
-            centers = centers.unionByName(_traverse_whole(small, runs, by))
+        centers = _traverse_in_place(candidates.selectExpr("*", "0L AS _group"), runs)
 
     first_dist = "head_start" if "head_start" in points.columns else "NULL"
     dist = f"IF(center_rank = 1, {first_dist}, score) AS dist"
@@ -110,80 +99,91 @@ def eligible(points: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return points.where(F.col("grp").isin(sorted(labels)))
 
 
-def _oversized_groups(points: DataFrame, by: list[str]) -> tuple[Snapshot, bool] | None:
-    """Return the ``_pieces`` of each group that must be split, and whether that is every group."""
-    sizes = snapshot(
-        aggregate(points, by, _values=GROUP_VALUES),
-        total="coalesce(sum(_values), 0)",
-        smallest="min(_values)",
-        largest="coalesce(max(_values), 0)",
-    )
+def _traverse_by_size(points: DataFrame, runs: Sequence[Run], by: Sequence[str]) -> DataFrame:
+    """Gather the groups that fit a task and leave the others in place."""
     most = TASK_VALUES.of(points)
-    piece_values = min(most, max(most // 8 + 1, sizes.metrics["total"] // _FAIR_SHARE))
-    if sizes.metrics["largest"] <= piece_values:
-        return None
-    piece_counts = sizes.frame.where(f"_values > {piece_values}").selectExpr(
-        *by, f"ceil(_values / {piece_values}) AS _pieces"
-    )
-    return snapshot(piece_counts), sizes.metrics["smallest"] > piece_values
+    sizes = snapshot(aggregate(points, by, _size=GROUP_VALUES), large=f"count_if(_size > {most})")
+    if not sizes.metrics["large"]:
+        return _traverse_gathered(points, runs, by)
+    numbered = "monotonically_increasing_id() AS _group"
+    large = snapshot(sizes.frame.where(f"_size > {most}").selectExpr(*by, numbered))
+    centers = _traverse_in_place(lookup(points, large, by), runs)
+    if large.rows == sizes.rows:
+        return centers
+    return centers.unionByName(_traverse_gathered(lookup(points, large, by, "anti"), runs, by))
 
 
-def _center_schema(points: DataFrame, by: list[str]) -> T.StructType:
-    added = [] if "run" in by else [("run", T.IntegerType())]
-    added += [("center_rank", T.IntegerType()), ("score", T.DoubleType())]
-    return T.StructType([*points.schema, *(T.StructField(*field) for field in added)])
+def _pick_schema(points: DataFrame) -> T.StructType:
+    schema = T.StructType([field for field in points.schema if field.name != "run"])
+    return schema.add("center_rank", "integer").add("score", "double").add("run", "integer")
 
 
-def _traverse_whole(points: DataFrame, runs: Sequence[Run], by: list[str]) -> DataFrame:
+def _traverse_gathered(points: DataFrame, runs: Sequence[Run], by: Sequence[str]) -> DataFrame:
     """Traverse groups that are known to fit a task, many of them per NumPy call."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, by):
-            for centers in farthest_first_runs(table, by, runs):
-                yield from centers.to_batches()
+            yield from farthest_first_runs(table, by, runs)
 
     grouped = points.repartition(*by).sortWithinPartitions(*by) if by else points.repartition(1)
-    return grouped.mapInArrow(pick, _center_schema(points, by))
+    return grouped.mapInArrow(pick, _pick_schema(points))
 
 
-def _traverse_in_pieces(points: DataFrame, runs: Sequence[Run], by: list[str]) -> DataFrame:
-    """Improve a guess until it reproduces itself. The points are shuffled only once."""
-    piece_key = [*by, "_piece"]
-    run_key = by if "run" in by else [*by, "run"]
-    pieces = points.selectExpr(
-        "*",
-        "pmod(xxhash64(id), _pieces) AS _piece",
-        f"pmod(xxhash64(id, 1), {_LANES}) AS _lane",
+def _traverse_in_place(points: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Improve a guess for each ``_group`` until it reproduces itself."""
+    opening = snapshot(
+        _challenge(points, runs, None),
+        one_chunk="count_if(center_rank = 1) = size(collect_set(run))",
     )
-    with cached(pieces.repartition(*piece_key).sortWithinPartitions(*piece_key)) as pieces:
-        guess = empty_table(points.sparkSession, _center_schema(points, by).toNullable().toDDL())
-        while True:
-            finalists = _finalists(_challenge(pieces, guess, runs, by), run_key)
-            previous, guess = guess, checkpoint(_traverse_whole(finalists, runs, run_key))
-            if join_on_keys(guess, previous, [*run_key, "center_rank", "id"], "anti").isEmpty():
-                return guess
+    if opening.metrics["one_chunk"]:
+        return opening.frame.drop("_group")
+
+    picks, previous = opening.frame, None
+    while True:
+        guess = snapshot(
+            _traverse_gathered(_finalists(picks), runs, ["_group", "run"]),
+            checksum="bit_xor(xxhash64(_group, run, center_rank, id))",
+        )
+        if guess.metrics == previous:
+            return guess.frame.drop("_group")
+        picks, previous = _challenge(points, runs, guess), guess.metrics
+
+
+def _challenge(points: DataFrame, runs: Sequence[Run], guess: Snapshot | None) -> DataFrame:
+    """Return what each chunk of points would pick at each step of the guess."""
+    schema, most = _pick_schema(points), TASK_VALUES.of(points)
+    if guess is None or guess.fits_broadcast:
+        guessed = guess and guess.frame.toArrow()
+
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, 8 * most):
+                yield from challengers(chunk, runs, guessed)
+
+        return points.mapInArrow(pick, schema)
+
+    # So many groups are large that their guesses cannot travel with the tasks. Each group is
+    # shuffled into chunks instead, and every chunk meets a copy of its own group's guess.
+    arrow_schema = to_arrow_schema(schema)
 
+    def pick_paired(chunk: pa.Table, its_guess: pa.Table) -> pa.Table:
+        if not chunk:
+            return arrow_schema.empty_table()
+        picks = challengers(chunk.drop_columns("_chunk"), runs, its_guess)
+        return pa.Table.from_batches(picks).cast(arrow_schema)
 
-def _challenge(
-    pieces: DataFrame, guess: DataFrame, runs: Sequence[Run], by: list[str]
-) -> DataFrame:
-    """Send the guess to every piece and return each lane's own pick at each step."""
-    schema = _center_schema(pieces, by)
-    arrow_schema = to_arrow_schema(schema)
-    lanes = ["run", "_lane"] if "run" in by else ["_lane"]
+    counts = snapshot(aggregate(points, ["_group"], _chunks=f"ceil({GROUP_VALUES} / {most})"))
 
-    def pick(piece: pa.Table, guessed: pa.Table) -> pa.Table:
-        picks = [t.cast(arrow_schema) for t in farthest_first_runs(piece, lanes, runs, guessed)]
-        return pa.concat_tables([arrow_schema.empty_table(), *picks])
+    def by_chunk(rows: DataFrame, chunk: str) -> GroupedData:
+        numbered = lookup(rows, counts, ["_group"]).selectExpr(*rows.columns, f"{chunk} AS _chunk")
+        return numbered.groupBy("_group", "_chunk")
 
-    copies = guess.selectExpr("*", "explode(sequence(0L, _pieces - 1)) AS _piece")
-    paired = pieces.groupBy(*by, "_piece").cogroup(copies.groupBy(*by, "_piece"))
-    return paired.applyInArrow(pick, schema)
+    copies = by_chunk(guess.frame, "explode(sequence(0L, _chunks - 1))")
+    paired = by_chunk(points, "pmod(xxhash64(id), _chunks)").cogroup(copies)
+    return paired.applyInArrow(pick_paired, schema)
 
 
-def _finalists(picks: DataFrame, run_key: list[str]) -> DataFrame:
-    """Keep the best pick of each heat, lane and step; the overall best of a step is among them."""
-    contest = ", ".join([*run_key, f"_piece % {_HEATS}", "_lane", "center_rank"])
-    place = f"row_number() OVER (PARTITION BY {contest} ORDER BY score DESC, id) AS _place"
-    winners = picks.selectExpr("*", place).where("_place = 1")
-    return winners.drop("_place", "_piece", "_lane", "center_rank", "score")
+def _finalists(picks: DataFrame) -> DataFrame:
+    """Keep the winner of each heat of each step; the step's overall winner is among them."""
+    heat = f"_group, run, center_rank, pmod(xxhash64(id), {_HEATS})"
+    place = f"row_number() OVER (PARTITION BY {heat} ORDER BY score DESC, id) AS _place"
+    return picks.selectExpr("*", place).where("_place = 1").drop("_place", "center_rank", "score")

@@ -12,6 +12,9 @@ from fairtally.plans.staging import Snapshot, checkpoint, snapshot
 # A key outside the HOT_KEYS commonest ones holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 
+# The most values that are written into a filter instead of being joined.
+LISTED_VALUES = 500
+
 
 def lookup(rows: DataFrame, table: Snapshot, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows, whose keys may be skewed, to a table with few rows per key.
@@ -57,23 +60,30 @@ def unseen(delivered: Snapshot, stored: DataFrame, on: Sequence[str]) -> DataFra
 
 
 class Touched:
-    """The values of one column, such as days or minutes, that a delivery changes."""
+    """The non-null values of one column, such as days or minutes, that a delivery changes.
+
+    A short list becomes a filter, with which Parquet skips the rest of a long history.
+    """
 
     def __init__(self, delivery: DataFrame, column: str):
-        self._column = column
-        self._values = snapshot(
-            delivery.select(column).distinct(),
-            low=f"string(min({column}))",
-            high=f"string(max({column}))",
-        )
+        values = delivery.select(column).distinct()
+        listed = values.selectExpr(f"string({column})").take(LISTED_VALUES + 1)
+        self._column, self._table, self._filter = column, None, "false"
+        if len(listed) > LISTED_VALUES:
+            self._table = snapshot(values)
+        elif listed:
+            kind = delivery.schema[column].dataType.simpleString()
+            literals = ", ".join(f"CAST({text!r} AS {kind})" for (text,) in listed)
+            self._filter = f"{column} IN ({literals})"
 
     def select(self, stored: DataFrame) -> DataFrame:
-        """Return the stored rows with a touched value; the range lets Parquet skip the rest."""
-        kind = stored.schema[self._column].dataType
-        low, high = (F.lit(self._values.metrics[end]).cast(kind) for end in ("low", "high"))
-        in_range = stored.where(F.col(self._column).between(low, high))
-        return lookup(in_range, self._values, [self._column], "semi")
+        """Return the stored rows that have a touched value."""
+        if self._table:
+            return lookup(stored, self._table, [self._column], "semi")
+        return stored.where(self._filter)
 
     def replace(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """Return the stored rows with those of the touched values exchanged for fresh ones."""
-        return lookup(stored, self._values, [self._column], "anti").unionByName(fresh)
+        if self._table:
+            return lookup(stored, self._table, [self._column], "anti").unionByName(fresh)
+        return stored.where(f"NOT {self._filter}").unionByName(fresh)

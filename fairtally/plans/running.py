@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from fairtally.functions.sql import aggregate
 from fairtally.plans.joins import lookup
 from fairtally.plans.limits import SORT_ROWS
-from fairtally.plans.staging import snapshot
+from fairtally.plans.staging import checkpoint, snapshot
 
 # How two partial results of an aggregate combine; either may be null.
 _COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
 
-# One narrowing pass cuts a key's range into about 2 ** _SLICE_BITS slices.
-_SLICE_BITS = 9
+# A narrowing pass cuts a key's range into about 2 ** bits slices. Few slices combine better on
+# the map side, and many save passes on huge inputs.
+_FEWEST_BITS, _MOST_BITS = 4, 10
+
+# Rows that another pass will read are checkpointed once this many times fewer are left.
+_WORTH_CHECKPOINTING = 16
 
 
 def running_totals(rows: DataFrame, order: str, **totals: tuple[str, str]) -> DataFrame:
@@ -82,19 +86,24 @@ def first_reaching(
     extent = {"size": "count(*)"}
     extent |= {f"span_{c}": f"CAST(max({c}) AS DECIMAL(20)) - min({c})" for c in order}
     largest = aggregate(remaining, [], **extent).collect()[0].asDict()
+    scanned = left = largest["size"]
 
     while (largest["size"] or 0) > most_rows:
         column = next((c for c in order if largest[f"span_{c}"]), None)
         if column is None:
             break
-        shift = max(0, int(largest[f"span_{column}"]).bit_length() - _SLICE_BITS)
+        if left * _WORTH_CHECKPOINTING <= scanned:
+            remaining, scanned = checkpoint(remaining), left
+        bits = min(_MOST_BITS, max(_FEWEST_BITS, (2 * largest["size"] // most_rows).bit_length()))
+        shift = max(0, int(largest[f"span_{column}"]).bit_length() - bits)
         sliced = remaining.selectExpr("*", f"bigint({column}) >> {shift} AS _slice")
         crossed = snapshot(
             _crossing(sliced, by, ["_slice"], **extent).select(*by, "_slice", "_before", *extent),
             **{name: f"max({name})" for name in extent},
+            total="sum(size)",
         )
         remaining = lookup(sliced.drop("_before"), crossed, [*by, "_slice"]).drop("_slice", *extent)
-        largest = crossed.metrics
+        largest, left = crossed.metrics, crossed.metrics["total"]
     return _crossing(remaining, by, order).selectExpr(*by, *order, "_before + _weight AS running")
 
 

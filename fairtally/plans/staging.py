@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from fairtally.plans.limits import BROADCAST_BYTES
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 
 def shared_folder(spark: SparkSession) -> str:

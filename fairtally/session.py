@@ -6,9 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from fairtally.plans.staging import CLEANUP_SETTING
+
 RECOMMENDED_SETTINGS = {
     # Delete a checkpoint's files once no DataFrame uses them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    CLEANUP_SETTING: "true",
     # Recording a Python call site for every column expression dominates short micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

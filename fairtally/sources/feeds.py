@@ -5,24 +5,48 @@ A feed hands each micro-batch to one or more jobs, and stops when all have seen
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fairtally.plans.staging import scratch_folder
+from fairtally.plans.staging import CLEANUP_SETTING, cached, scratch_folder
 from fairtally.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 SOCKET_INTERVAL = "100 milliseconds"
 _POLL_SECONDS = 0.1
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The rows of one micro-batch or load, with a lower bound and the highest of their batches."""
+
+    rows: DataFrame
+    first_batch: int
+    last_batch: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Delivery | None:
+        """Measure rows that have a ``batch_id``; no rows are no delivery."""
+        ((first, last),) = rows.selectExpr("min(batch_id)", "max(batch_id)").collect()
+        return None if last is None else cls(rows, first, last)
+
+    @classmethod
+    def as_batch(cls, rows: DataFrame, batch_id: int) -> Delivery:
+        """Make unnumbered rows one batch. If they lack a ``seq``, they get one unique within it."""
+        seq = [] if "seq" in rows.columns else ["monotonically_increasing_id() AS seq"]
+        return cls(rows.selectExpr("*", f"{batch_id}L AS batch_id", *seq), batch_id, batch_id)
+
+
 class Consumer(Protocol):
     """What a feed needs of a job."""
 
@@ -35,7 +59,7 @@ class Consumer(Protocol):
     @property
     def finished(self) -> bool: ...
 
-    def absorb(self, rows: DataFrame) -> None: ...
+    def absorb(self, delivery: Delivery) -> None: ...
 
 
 class Feed(Protocol):
@@ -58,21 +82,27 @@ class LiveFeed:
     interval: str | None = None
     timeout: float | None = None
     resumable: bool = True
-    output_mode: str = "append"
 
     def send_to(self, *jobs: Consumer) -> None:
         """Run the stream. Its position is kept in the first job's folder."""
+        spark = self.rows.sparkSession
+        if self.interval and spark.conf.get(CLEANUP_SETTING, "false") != "true":
+            log.warning("set %s, or checkpoints will pile up while the feed runs", CLEANUP_SETTING)
         position, first_batch = f"{jobs[0].state_dir}/stream", 0
         if not self.resumable:
-            position = scratch_folder(self.rows.sparkSession, "stream")
+            position = scratch_folder(spark, "stream")
             taken = [job.last_batch for job in jobs if job.last_batch is not None]
             first_batch = max(taken, default=-1) + 1
 
         def deliver(rows: DataFrame, epoch: int) -> None:
-            _offer(number_rows(rows, first_batch + epoch), jobs)
+            with cached(rows):
+                if "batch_id" in rows.columns:
+                    _offer(Delivery.of(rows), jobs)
+                elif rows.count():
+                    _offer(Delivery.as_batch(rows, first_batch + epoch), jobs)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.rows.writeStream.trigger(**trigger)
         deadline = None if self.timeout is None else time.monotonic() + self.timeout
         with _running(writer, deliver, position) as query:
             while not query.awaitTermination(_POLL_SECONDS):
@@ -95,29 +125,30 @@ class Replay:
         """Run the stream to its end, or until the jobs finish."""
         spark = self.archive.sparkSession
         folder = Folder(spark, scratch_folder(spark, "replay"))
-        cuts = delivery_cuts(self.archive, self.deliveries)
-        delivery = " + ".join(["0", *(f"int(batch_id > {cut})" for cut in cuts)])
-        numbered = self.archive.selectExpr("*", f"{delivery} AS delivery")
+        loads = split_into_loads(self.archive, self.deliveries)
+        if not loads:
+            return
+        number = " + ".join(f"int(batch_id > {load.last_batch})" for load in loads)
+        numbered = self.archive.selectExpr("*", f"{number} AS delivery")
         try:
             numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
-            self._release_in_turn(folder, jobs)
+            self._release_in_turn(folder, loads, jobs)
         finally:
             folder.remove("")
 
-    def _release_in_turn(self, folder: Folder, jobs: Sequence[Consumer]) -> None:
-        waiting = sorted(folder.names("waiting"), key=lambda name: -int(name.partition("=")[2]))
+    def _release_in_turn(
+        self, folder: Folder, loads: Sequence[Delivery], jobs: Sequence[Consumer]
+    ) -> None:
+        def release(number: int) -> None:
+            if number < len(loads) and not all(job.finished for job in jobs):
+                folder.move(f"waiting/delivery={number}", f"released/{number}")
 
-        def release_next() -> None:
-            if waiting and not all(job.finished for job in jobs):
-                name = waiting.pop()
-                folder.move(f"waiting/{name}", f"released/{name}")
-
-        def deliver(rows: DataFrame, _epoch: int) -> None:
-            _offer(rows, jobs)
-            release_next()
+        def deliver(rows: DataFrame, epoch: int) -> None:
+            _offer(replace(loads[epoch], rows=rows), jobs)
+            release(epoch + 1)
 
         folder.make("released")
-        release_next()
+        release(0)
         reader = self.archive.sparkSession.readStream.schema(self.archive.schema)
         stream = reader.option("recursiveFileLookup", True).parquet(f"{folder.path}/released")
         with _running(stream.writeStream, deliver, f"{folder.path}/stream") as query:
@@ -144,34 +175,28 @@ def text_lines(
     return LiveFeed(spark.readStream.options(**options).text(folder).toDF("line"), interval, timeout)
 
 
-def number_rows(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add what a micro-batch lacks of ``batch_id`` and ``seq``, which is unique within it."""
-    numbers = {"batch_id": f"{batch_id}L", "seq": "monotonically_increasing_id()"}
-    missing = [f"{sql} AS {name}" for name, sql in numbers.items() if name not in rows.columns]
-    return rows.selectExpr("*", *missing)
-
-
-def delivery_cuts(archive: DataFrame, deliveries: int) -> list[int]:
-    """Return the batches after which to cut an archive into at most that many similar parts."""
-    if deliveries < 2:
+def split_into_loads(archive: DataFrame, loads: int) -> list[Delivery]:
+    """Cut an archive into at most that many non-empty ranges of whole batches, of similar size."""
+    if loads < 1:
+        raise ValueError(f"at least one load is needed, not {loads}")
+    shares = ", ".join(f"{number} / {loads}" for number in range(1, loads + 1))
+    quantiles = f"percentile_approx(batch_id, array({shares}), 1000)"
+    ((low, high, cuts),) = archive.selectExpr("min(batch_id)", "max(batch_id)", quantiles).collect()
+    if high is None:
         return []
-    shares = ", ".join(f"{number} / {deliveries}" for number in range(1, deliveries))
-    (row,) = archive.selectExpr(f"percentile_approx(batch_id, array({shares}), 1000)").collect()
-    return sorted(set(row[0] or []))
-
-
-def split_into_loads(archive: DataFrame, loads: int) -> list[DataFrame]:
-    """Cut an archive into ranges of whole batches, for jobs that run load by load."""
-    cuts = delivery_cuts(archive, loads)
-    lower = ["true", *(f"batch_id > {cut}" for cut in cuts)]
-    upper = [*(f"batch_id <= {cut}" for cut in cuts), "true"]
-    return [archive.where(f"{low} AND {high}") for low, high in zip(lower, upper, strict=True)]
-
-
-def _offer(rows: DataFrame, jobs: Sequence[Consumer]) -> None:
-    for job in jobs:
-        if not job.finished:
-            job.absorb(rows)
+    # Quantiles pass through doubles, so only a small one is sure to be a batch that exists.
+    ends = sorted({*(cut for cut in cuts if abs(cut) < 2**53), high})
+    starts = [low, *(end + 1 for end in ends[:-1])]
+    return [
+        Delivery(archive.where(f"batch_id BETWEEN {start} AND {end}"), start, end)
+        for start, end in zip(starts, ends, strict=True)
+    ]
+
+
+def _offer(delivery: Delivery | None, jobs: Sequence[Consumer]) -> None:
+    if delivery:
+        for job in jobs:
+            job.absorb(delivery)
 
 
 @contextmanager

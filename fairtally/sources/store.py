@@ -54,6 +54,7 @@ class Store:
         """Open a store. If ``settings`` are given, an existing store must have the same."""
         self._spark = spark
         self._folder = Folder(spark, root)
+        self._in_transaction = False
         self._own_parts: set[str] = set()
         self._own_commits: deque[tuple[str, set[str]]] = deque()
         wanted = json.loads(json.dumps(settings or {}))
@@ -92,7 +93,7 @@ class Store:
     def transaction(self) -> Iterator[None]:
         """Commit all changes made in the block, or none. Reads in the block see them at once."""
         committed = self._state
-        self._state = deepcopy(committed)
+        self._state, self._in_transaction = deepcopy(committed), True
         try:
             yield
             self._state["number"] += 1
@@ -101,6 +102,8 @@ class Store:
         except BaseException:
             self._state = committed
             raise
+        finally:
+            self._in_transaction = False
         self._expire(name)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -140,6 +143,8 @@ class Store:
         return aggregate(rows, table.key, **merged)
 
     def _write(self, table: Table, rows: DataFrame, generation: int) -> dict:
+        if not self._in_transaction:
+            raise RuntimeError(f"table {table.name} can be changed only within a transaction")
         folder = f"{table.name}/{uuid.uuid4().hex}"
         self._own_parts.add(folder)
         columns = [column.split()[0] for column in table.schema.split(",")]

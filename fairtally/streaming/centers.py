@@ -15,7 +15,7 @@ from fairtally.plans.staging import snapshot
 from fairtally.sources.feeds import LiveFeed
 from fairtally.sources.store import Table
 from fairtally.sources.tables import pickup_points
-from fairtally.streaming.job import Job, OrderedJob
+from fairtally.streaming.job import OrderedJob
 
 CORESET = Table("coreset", "batch_id bigint, id bigint, features array<double>, grp string")
 HISTORY = Table(
@@ -26,12 +26,11 @@ DAILY_CENTERS = Table(
     "daily_centers",
     "day date, center_rank int, id bigint, features array<double>, grp string, radius double",
 )
-# The stream emits running totals, which only grow, so the newest is the largest.
 DEPOT_LOAD = Table(
     "depot_load",
     "depot_id bigint, day date, n bigint, n_a bigint, n_b bigint, radius double",
     key=("depot_id", "day"),
-    combine=dict.fromkeys(["n", "n_a", "n_b", "radius"], "max"),
+    combine={"n": "sum", "n_a": "sum", "n_b": "sum", "radius": "max"},
 )
 
 
@@ -81,11 +80,12 @@ class DailyCentersJob(OrderedJob):
         return self.store.read(DAILY_CENTERS)
 
 
-class DepotLoadJob(Job):
+class DepotLoadJob(OrderedJob):
     """Keeps each depot's pickups per day, their group mix and their largest distance.
 
-    Uploads may come in any order, so Spark's state store holds the ids seen and the running
-    totals, with no watermark. Use the RocksDB state store for long histories.
+    Uploads may come in any order, so Spark's state store remembers the ids seen, with no
+    watermark, and each micro-batch of first sightings is one batch. Use the RocksDB state store
+    for long histories.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, depots: DataFrame):
@@ -97,14 +97,12 @@ class DepotLoadJob(Job):
         self, uploads: DataFrame, interval: str | None = None, timeout: float | None = None
     ) -> None:
         """Run on a stream of pickup uploads; see :class:`LiveFeed` for when it ends."""
-        pickups = pickup_points(uploads, dated=True)
-        served = nearest_center(pickups, self.depots, ["day", "grp"], "depot_id")
-        loads = aggregate(served, DEPOT_LOAD.key, **group_mix(), radius="max(dist)")
-        LiveFeed(loads, interval, timeout, output_mode="update").send_to(self)
+        LiveFeed(pickup_points(uploads, dated=True), interval, timeout).send_to(self)
 
-    def absorb(self, rows: DataFrame) -> None:
-        with self.store.transaction():
-            self.store.add(DEPOT_LOAD, rows.where("depot_id IS NOT NULL"))
+    def update(self, rows: DataFrame) -> None:
+        served = nearest_center(rows, self.depots, ["day", "grp"], "depot_id")
+        loads = aggregate(served, DEPOT_LOAD.key, **group_mix(), radius="max(dist)")
+        self.store.add(DEPOT_LOAD, loads.where("depot_id IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self.store.read(DEPOT_LOAD)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairtally.functions.parsing import reject_faults
 from fairtally.plans.joins import unseen
 from fairtally.plans.staging import concurrently, snapshot
+from fairtally.sources.feeds import Delivery
 from fairtally.sources.store import Table
 from fairtally.streaming.job import Job
 from fairtally.streaming.line_jobs import QUARANTINE, parse_once
@@ -28,25 +29,23 @@ class IngestItemsJob(Job):
         super().__init__(spark, state_dir)
         self.strict = strict
 
-    def absorb(self, rows: DataFrame) -> None:
-        lines = snapshot(
-            parse_once(rows), low="min(batch_id)", high="max(batch_id)", faults="count(fault)"
-        )
-        if not lines.rows:
-            return
-        low, high, faults = (lines.metrics[name] for name in ("low", "high", "faults"))
-        if faults and self.strict:
+    def absorb(self, delivery: Delivery) -> None:
+        lines = snapshot(parse_once(delivery.rows), faults="count(fault)")
+        if lines.metrics["faults"] and self.strict:
             reject_faults(lines.frame)
 
-        good, bad = (self.store.read(table).select(*_LINE_KEY) for table in (ITEMS, QUARANTINE))
-        nearby = good.union(bad).where(f"batch_id BETWEEN {low} AND {high}")
-        fresh = unseen(lines, nearby, _LINE_KEY).sortWithinPartitions("batch_id")
+        fresh, newest = lines.frame, delivery.last_batch
+        if self.last_batch is not None and delivery.first_batch <= self.last_batch:
+            good, bad = (self.store.read(table).select(*_LINE_KEY) for table in (ITEMS, QUARANTINE))
+            nearby = good.union(bad).where(f"batch_id BETWEEN {delivery.first_batch} AND {newest}")
+            fresh, newest = unseen(lines, nearby, _LINE_KEY), max(newest, self.last_batch)
+
         writes = [partial(self.store.add, ITEMS, fresh.where("fault IS NULL"))]
-        if faults:
+        if lines.metrics["faults"]:
             writes.append(partial(self.store.add, QUARANTINE, fresh.where("fault IS NOT NULL")))
         with self.store.transaction():
             concurrently(self.spark, *writes)
-            self.store.progress["last_batch"] = max(high, self.last_batch or high)
+            self.store.progress["last_batch"] = newest
 
     def result(self) -> DataFrame:
         """Return ``seq``, ``batch_id`` and ``item`` of every good line."""

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtally.functions.sql import aggregate
+from fairtally.sources.feeds import Delivery
 from fairtally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class Job(ABC):
         return False
 
     @abstractmethod
-    def absorb(self, rows: DataFrame) -> None:
+    def absorb(self, delivery: Delivery) -> None:
         """Take in one delivery. Taking it in again changes nothing."""
 
     @abstractmethod
@@ -51,17 +51,18 @@ class OrderedJob(Job):
     highest batch taken, counts every row once without any memory of the rows themselves.
     """
 
-    def absorb(self, rows: DataFrame) -> None:
-        is_new = "true" if self.last_batch is None else f"batch_id > {self.last_batch}"
-        (seen,) = aggregate(
-            rows, [], newest="max(batch_id)", new=f"count_if({is_new})", all="count(*)"
-        ).collect()
-        if seen.new < seen.all:
-            log.warning("skipping %d rows of batches taken before", seen.all - seen.new)
-        if seen.new:
-            with self.store.transaction():
-                self.update(rows.where(is_new))
-                self.store.progress["last_batch"] = seen.newest
+    def absorb(self, delivery: Delivery) -> None:
+        if self.finished:
+            return
+        rows, taken = delivery.rows, self.last_batch
+        if taken is not None and delivery.first_batch <= taken:
+            log.warning("skipping batches %d to %d, taken before", delivery.first_batch, taken)
+            if delivery.last_batch <= taken:
+                return
+            rows = rows.where(f"batch_id > {taken}")
+        with self.store.transaction():
+            self.update(rows)
+            self.store.progress["last_batch"] = delivery.last_batch
 
     @abstractmethod
     def update(self, rows: DataFrame) -> None:

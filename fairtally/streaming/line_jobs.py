@@ -17,8 +17,7 @@ from fairtally.operators.alarms import count_min_frequent_items
 from fairtally.operators.count_min import merge_sketches, sketch_of_counts
 from fairtally.operators.frequency import batch_reaching, keep_frequent
 from fairtally.operators.sticky import Sampling, extend_dictionary
-from fairtally.plans.staging import cached, checkpoint, concurrently, snapshot
-from fairtally.sources.feeds import Feed, socket_lines
+from fairtally.plans.staging import concurrently, snapshot
 from fairtally.sources.store import Table
 from fairtally.streaming.counters import DICTIONARY
 from fairtally.streaming.job import OrderedJob
@@ -61,25 +60,24 @@ class LineJob(OrderedJob):
         return self.processed >= self.limit
 
     def update(self, rows: DataFrame) -> None:
-        with cached(parse_once(rows)) as lines:
-            sizes = checkpoint(
-                aggregate(lines, ["batch_id"], batch_size="count(item)", faults="count(fault)")
-            )
+        lines = snapshot(parse_once(rows), items="count(item)", faults="count(fault)")
+        accepted, items, faults = lines.frame, lines.metrics["items"], lines.metrics["faults"]
+        if self.processed + items >= self.limit:
+            sizes = accepted.selectExpr("batch_id", "int(item IS NOT NULL) AS batch_size")
             last_batch = batch_reaching(sizes, self.limit - self.processed)
-            is_accepted = "true" if last_batch is None else f"batch_id <= {last_batch}"
-            accepted, sizes = lines.where(is_accepted), sizes.where(is_accepted)
-            ((items, faults),) = sizes.selectExpr("sum(batch_size)", "sum(faults)").collect()
-            if faults and self.strict:
-                reject_faults(accepted)
-
-            writes = [partial(self.store.add, BATCH_SIZES, sizes.where("batch_size > 0"))]
-            if faults:
-                writes.append(partial(self.store.add, QUARANTINE, accepted.where("item IS NULL")))
-            if items:
-                good = accepted.where("item IS NOT NULL").select("seq", "batch_id", "item")
-                writes += [partial(merge, good) for merge in self.merges()]
-            concurrently(self.spark, *writes)
-            self.store.progress["processed"] = self.processed + items
+            accepted = accepted.where(f"batch_id <= {last_batch}")
+            ((items, faults),) = accepted.selectExpr("count(item)", "count(fault)").collect()
+        if faults and self.strict:
+            reject_faults(accepted)
+
+        good = accepted.where("item IS NOT NULL").select("seq", "batch_id", "item")
+        sizes = aggregate(good, ["batch_id"], batch_size="count(*)")
+        writes = [partial(self.store.add, BATCH_SIZES, sizes)]
+        writes += [partial(merge, good) for merge in self.merges()]
+        if faults:
+            writes.append(partial(self.store.add, QUARANTINE, accepted.where("item IS NULL")))
+        concurrently(self.spark, *writes)
+        self.store.progress["processed"] = self.processed + items
 
     @abstractmethod
     def merges(self) -> list[Callable[[DataFrame], object]]:
@@ -136,7 +134,8 @@ class FrequentItemsJob(LineJob):
 
         def raise_alarms() -> None:
             threshold = self.sampling.frequent_from
-            alarmed = count_min_frequent_items(counts, self.shape, threshold, earlier)
+            carried = earlier.withColumn("batch_id", F.lit(self.last_batch).cast("bigint"))
+            alarmed = count_min_frequent_items(counts, self.shape, threshold, carried)
             self.store.add(ALARMED_ITEMS, alarmed)
 
         concurrently(self.spark, raise_alarms, partial(self.store.replace, SKETCH, merged))
@@ -147,7 +146,7 @@ class FrequentItemsJob(LineJob):
         The size is that of the whole dictionary, or of the Count-Min result set. A method that
         reports nothing has one row with a null item, so its size still shows.
         """
-        histogram = checkpoint(self.store.read(HISTOGRAM))
+        histogram = self.store.read(HISTOGRAM)
         dictionary, alarmed = self.store.read(DICTIONARY), self.store.read(ALARMED_ITEMS)
         sticky = dictionary.where(f"sticky_count >= {self.sampling.report_from}")
         exact = keep_frequent(histogram, "true_freq", self.sampling.phi, self.sampling.n)
@@ -164,27 +163,3 @@ class FrequentItemsJob(LineJob):
             size=[None, *concurrently(self.spark, dictionary.count, alarmed.count)],
         )
         return methods.join(reported, "method", "left").select("method", "item", "true_freq", "size")
-
-
-def both_reports(
-    spark: SparkSession, feed: Feed, state_dir: str, sampling: Sampling, shape: SketchShape
-) -> DataFrame:
-    """Run both jobs on one feed. The distinct-items report is the row of method 'distinct'."""
-    frequent = FrequentItemsJob(spark, f"{state_dir}/frequent", sampling, shape)
-    distinct = DistinctItemsJob(spark, f"{state_dir}/distinct", sampling.n)
-    feed.send_to(frequent, distinct)
-    summary = distinct.result().withColumn("method", F.lit("distinct"))
-    return frequent.result().unionByName(summary, allowMissingColumns=True)
-
-
-def socket_reports(
-    spark: SparkSession,
-    host: str,
-    port: int,
-    state_dir: str,
-    sampling: Sampling,
-    shape: SketchShape,
-    timeout: float | None = None,
-) -> DataFrame:
-    """Run both jobs on one connection to a text socket, until n items or the timeout."""
-    return both_reports(spark, socket_lines(spark, host, port, timeout), state_dir, sampling, shape)

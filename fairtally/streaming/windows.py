@@ -83,7 +83,9 @@ class SlidingTopItemsJob(OrderedJob):
         panes = Touched(changed.selectExpr(its_panes), "pane_start")
 
         # Partitioned by item first, the copies for each window are added up without a shuffle.
-        stored = panes.select(self.store.read_parts(PANE_COUNTS)).repartition("item")
+        # The count is explicit because Spark would size the partitions for one copy.
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        stored = panes.select(self.store.read_parts(PANE_COUNTS)).repartition(partitions, "item")
         copies = windows.select(stored.selectExpr(its_windows, "item", "cnt"))
         counts = aggregate(copies, ["window_start", "item"], cnt="sum(cnt)")
         # Spark keeps only each task's own leaders before it shuffles for this rank.

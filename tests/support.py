@@ -15,7 +15,12 @@ from fairtally.sources.tables import SCHEMAS
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 POINTS = "id bigint, features array<double>, grp string"
 ARRIVALS = "seq bigint, batch_id bigint, item bigint"
-TINY_LIMITS = {BROADCAST_BYTES.setting: 1, TASK_VALUES.setting: 200, SORT_ROWS.setting: 16}
+TINY_LIMITS = {
+    BROADCAST_BYTES.setting: 1,
+    TASK_VALUES.setting: 200,
+    SORT_ROWS.setting: 16,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 100,
+}
 
 _ARROW_TYPES = {
     "int": pa.int32(),
