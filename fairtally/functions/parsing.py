@@ -23,7 +23,8 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
 
     Fields are split at every comma, with no header or quoting, and the label is not trimmed.
     """
-    coordinates = "split(left(line, length(line) - length(substring_index(line, ',', -1)) - 1), ',')"
+    label = "substring_index(line, ',', -1)"
+    coordinates = f"split(left(line, length(line) - length({label}) - 1), ',')"
     numbers = f"IF(line RLIKE r'{_POINT_LINE}', CAST({coordinates} AS ARRAY<DOUBLE>), NULL)"
     fault = f"""CASE
         WHEN {all_finite("numbers")} THEN NULL
@@ -34,9 +35,9 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
         ELSE 'bad_number' END"""
     checked = lines.selectExpr("*", f"{numbers} AS numbers").selectExpr("*", f"{fault} AS fault")
     # A generator stops later filters from being pushed down with their own copy of the parsing.
-    outcome = """inline(array(struct(
+    outcome = f"""inline(array(struct(
         IF(fault IS NULL, numbers, NULL) AS features,
-        IF(fault IS NULL, substring_index(line, ',', -1), NULL) AS grp,
+        IF(fault IS NULL, {label}, NULL) AS grp,
         fault)))"""
     return checked.selectExpr(*lines.columns, outcome)
 

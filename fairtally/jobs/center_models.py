@@ -18,7 +18,9 @@ from fairtally.plans.staging import snapshot
 from fairtally.sources.store import Store, Table
 
 CENTERS = Table("centers", "center_rank int, id bigint, features array<double>, grp string")
-ASSIGNMENTS = Table("assignments", "id bigint, center_rank int, center_point_id bigint, dist double")
+ASSIGNMENTS = Table(
+    "assignments", "id bigint, center_rank int, center_point_id bigint, dist double"
+)
 CORESET = Table(
     "coreset",
     "id bigint, shard int, features array<double>, grp string, "

@@ -16,7 +16,7 @@ from fairtally.functions.sql import aggregate
 from fairtally.operators.count_min import CELL
 from fairtally.plans.joins import lookup
 from fairtally.plans.running import first_reaching
-from fairtally.plans.staging import concurrently, snapshot
+from fairtally.plans.staging import checkpoint, concurrently, snapshot
 
 
 def count_min_frequent_items(
@@ -64,21 +64,19 @@ def count_min_first_alarm(items: DataFrame, shape: SketchShape, threshold: int)
 
     ``items`` has one ``(seq, item)`` row per occurrence and is read several times.
     """
+    histogram = checkpoint(aggregate(items, ["item"], true_freq="count(*)"))
 
     def alarms() -> DataFrame:
-        updates = items.selectExpr("*", shape.cells())
-        reached = first_reaching(updates, CELL, ["seq"], "1", threshold)
-        gated = lookup(updates, snapshot(reached.selectExpr(*CELL, "seq AS gate")), CELL)
-        per_counter = aggregate(
-            gated, ["item", "hash_row"], passed="min(IF(seq >= gate, seq, NULL))", n="count(*)"
-        )
-        per_item = aggregate(
-            per_counter, ["item"], alarm_seq="max(passed)", true_freq="max(n)", open="count(passed)"
-        )
-        return per_item.where(f"open = {len(shape.pairs)}")
+        updates = items.selectExpr("seq", shape.cells())
+        gates = snapshot(first_reaching(updates, CELL, ["seq"], "1", threshold))
+        gated = lookup(histogram.selectExpr("*", shape.cells()), gates, CELL)
+        per_item = aggregate(gated, histogram.columns, gate="max(seq)", reached="count(*)")
+        suspects = snapshot(per_item.where(f"reached = {len(shape.pairs)}"))
+        past_gate = lookup(items, suspects, ["item"]).where("seq >= gate")
+        return aggregate(past_gate, histogram.columns, alarm_seq="min(seq)")
 
     def confirmations() -> DataFrame:
-        frequent = snapshot(items.groupBy("item").count().where(f"count >= {threshold}"))
+        frequent = snapshot(histogram.where(f"true_freq >= {threshold}"))
         theirs = lookup(items, frequent, ["item"], "semi")
         return first_reaching(theirs, ["item"], ["seq"], "1", threshold)
 

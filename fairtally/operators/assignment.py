@@ -21,10 +21,11 @@ from fairtally.functions.sql import aggregate
 from fairtally.operators.traversal import GROUP_VALUES
 from fairtally.plans.joins import lookup
 from fairtally.plans.limits import BROADCAST_BYTES, TASK_VALUES
+from fairtally.plans.ranking import top_rows
 from fairtally.plans.staging import snapshot
 
-# The size check fetches at most one center per this many bytes of the broadcast limit.
-_BYTES_PER_CENTER = 512
+# This many centers can be fetched to see their size; more are measured on the executors first.
+_FEW_CENTERS = 1024
 
 Matcher = Callable[[CenterSets, pa.RecordBatch], Iterator[tuple]]
 
@@ -78,10 +79,11 @@ def worst_served(
 
 def local_centers(centers: DataFrame) -> pa.Table | None:
     """Fetch the centers if they are small enough to send to every task."""
-    most_bytes = BROADCAST_BYTES.of(centers)
-    most_rows = most_bytes // _BYTES_PER_CENTER
-    table = centers.limit(most_rows + 1).toArrow()
-    return table if table.num_rows <= most_rows and table.nbytes <= most_bytes else None
+    few = centers.limit(_FEW_CENTERS + 1).toArrow()
+    if few.num_rows <= _FEW_CENTERS:
+        return few if few.nbytes <= BROADCAST_BYTES.of(centers) else None
+    measured = snapshot(centers)
+    return measured.frame.toArrow() if measured.fits_broadcast else None
 
 
 def _match_schema(points: DataFrame, centers: DataFrame, keep: Sequence[str]) -> T.StructType:
@@ -126,7 +128,9 @@ def _match_in_tiles(
     """Cut both sides into task-sized parts, match part with part and keep each point's best."""
     parts = f"ceil({GROUP_VALUES} / {TASK_VALUES.of(points)})"
     point_parts = snapshot(aggregate(points, shared_keys, _point_parts=parts))
-    center_parts = snapshot(aggregate(centers, shared_keys, _center_parts=parts))
+    center_parts = snapshot(
+        aggregate(centers, shared_keys, _center_parts=parts), most="max(_center_parts)"
+    )
     tile = [*shared_keys, "_point_part", "_center_part"]
 
     def in_tiles(rows: DataFrame, identity: str, own: str, other: str) -> DataFrame:
@@ -150,6 +154,7 @@ def _match_in_tiles(
 
     left = in_tiles(points, "_point", "_point_part", "_center_part").groupBy(*tile)
     right = in_tiles(centers, tie_break, "_center_part", "_point_part").groupBy(*tile)
-    rivals = f"PARTITION BY {', '.join(['_point', *set_keys])} ORDER BY dist, {tie_break}"
     matches = left.cogroup(right).applyInArrow(match, schema)
-    return matches.selectExpr("*", f"row_number() OVER ({rivals}) AS _place").where("_place = 1")
+    if center_parts.metrics["most"] == 1:
+        return matches
+    return top_rows(matches, ["_point", *set_keys], f"dist, {tie_break}", 1)

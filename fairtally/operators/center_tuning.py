@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.functions.kernels import Run
-from fairtally.functions.sql import aggregate, double, parameter_table
+from fairtally.functions.sql import aggregate, parameter_table
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.coresets import as_points, require_shards, shard_points
 from fairtally.operators.coverage import covering_radius, radius_curve
 from fairtally.operators.traversal import Quotas, eligible, traverse, traverse_runs
-from fairtally.plans.staging import checkpoint
+from fairtally.plans.staging import checkpoint, snapshot
 
 
 def quota_sweep(points: DataFrame, splits: Sequence[tuple[int, int]], shards: int) -> DataFrame:
@@ -56,39 +56,41 @@ def multi_start(points: DataFrame, quotas: Quotas, starts: int) -> DataFrame:
     smallest = eligible(points, [Run(quotas)]).select("id").orderBy("id").limit(starts)
     start_ids = [row.id for row in smallest.collect()]
     centers = checkpoint(traverse_runs(points, [Run(quotas, first_id=i) for i in start_ids]))
-    # One row per start bounds both the window and the broadcast.
-    ranked = covering_radius(points, centers, ["run"]).selectExpr(
-        "run",
-        f"bigint(array({', '.join(f'{i}L' for i in start_ids)})[run]) AS start_id",
-        "radius",
-        "row_number() OVER (ORDER BY radius, run) = 1 AS is_best",
+    radii = covering_radius(points, centers, ["run"]).select("radius", "run").collect()
+    outcomes = parameter_table(
+        points.sparkSession,
+        "run int, start_id bigint, radius double, is_best boolean",
+        run=[row.run for row in radii],
+        start_id=[start_ids[row.run] for row in radii],
+        radius=[row.radius for row in radii],
+        is_best=[row == min(radii) for row in radii],
     )
-    return centers.join(F.broadcast(ranked), "run").drop("run")
+    return centers.join(F.broadcast(outcomes), "run").drop("run")
 
 
 def price_of_fairness(points: DataFrame, quotas: Quotas) -> DataFrame:
     """Compare a traversal under the quotas with one that spends the same budget blindly."""
     runs = [Run(quotas), Run({}, others=sum(quotas.values()))]
     centers = traverse_runs(points, runs)
-    report = _score_runs(points, centers, "method string", method=["fair", "blind"])
-    return report.selectExpr(
+    report = checkpoint(_score_runs(points, centers, "method string", method=["fair", "blind"]))
+    blind_radius = report.where("method = 'blind'").select("radius").scalar()
+    return report.withColumn("blind_radius", blind_radius).selectExpr(
         "method",
         "centers_a",
         "centers_b",
         "centers - centers_a - centers_b AS centers_other",
         "radius",
-        "try_divide(radius, max(IF(method = 'blind', radius, NULL)) OVER ()) AS ratio",
+        "try_divide(radius, blind_radius) AS ratio",
     )
 
 
 def centers_for_target(points: DataFrame, quotas: Quotas, shrink: float) -> DataFrame:
     """Keep centers until the radius is at most ``shrink`` times that of the first one alone."""
-    curve = radius_curve(points, traverse(points, quotas))
-    # The curve has one row per center, so the quotas bound these windows.
-    target = f"{double(shrink)} * first(radius) OVER (ORDER BY center_rank)"
-    marked = curve.selectExpr("*", f"radius <= {target} AS reached")
-    counted = marked.selectExpr("*", "count_if(reached) OVER (ORDER BY center_rank) AS times")
-    return counted.where("times <= 1").drop("times")
+    curve = snapshot(radius_curve(points, traverse(points, quotas)), first="max(radius)")
+    target = shrink * (curve.metrics["first"] or 0.0)
+    marked = curve.frame.withColumn("reached", F.col("radius") <= target)
+    needed = marked.selectExpr("count_if(NOT reached) + 1").scalar()
+    return marked.where(F.col("center_rank") <= needed)
 
 
 def _score_runs(

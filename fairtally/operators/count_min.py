@@ -103,7 +103,7 @@ def estimate_periods(probes: DataFrame, by_minute: DataFrame, shape: SketchShape
     )
     asked = ends.selectExpr(*CELL, "minute", "0L AS cnt", "true AS asked")
     # One row per counter and minute, however many probes ask about the same item.
-    steps = aggregate(added.unionByName(asked), [*CELL, "minute"], cnt="sum(cnt)", asked="any(asked)")
+    steps = aggregate(added.union(asked), [*CELL, "minute"], cnt="sum(cnt)", asked="any(asked)")
     earlier = f"sum(cnt) OVER (PARTITION BY {', '.join(CELL)} ORDER BY minute) - cnt AS earlier"
     totals = steps.selectExpr("*", earlier).where("asked").select(*CELL, "minute", "earlier")
 

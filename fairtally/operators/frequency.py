@@ -78,9 +78,14 @@ def stream_prefix(arrivals: DataFrame, n: int, sizes: DataFrame | None = None) -
     return occurrences(accepted, "batch_id", "item")
 
 
+def frequent_from(phi: float, total: str | int) -> str:
+    """Return SQL for the smallest frequent count, with the product taken in doubles."""
+    return f"floor({double(phi)} * {total})"
+
+
 def reaches_share(count: str, phi: float, total: str | int) -> str:
-    """Return SQL for the exact frequency test, with the product taken in doubles."""
-    return f"({count} >= floor({double(phi)} * {total}))"
+    """Return SQL that tells whether a count is frequent."""
+    return f"({count} >= {frequent_from(phi, total)})"
 
 
 def with_total(counts: DataFrame, count: str) -> DataFrame:

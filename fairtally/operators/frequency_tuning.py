@@ -15,6 +15,7 @@ from fairtally.operators.alarms import mark_alarms
 from fairtally.operators.count_min import estimate_under_shapes
 from fairtally.operators.frequency import (
     count_occurrences,
+    frequent_from,
     item_histogram,
     reaches_share,
     with_total,
@@ -33,7 +34,7 @@ def threshold_sweep(arrivals: DataFrame, phis: Sequence[float]) -> DataFrame:
         rows.append(
             {
                 "phi": double(phi),
-                "threshold": f"floor({double(phi)} * coalesce(sum(true_freq), 0))",
+                "threshold": frequent_from(phi, "coalesce(sum(true_freq), 0)"),
                 "n_frequent": f"count_if({frequent})",
                 "covered": f"coalesce(sum(IF({frequent}, true_freq, 0)), 0)",
                 "min_freq": f"min(IF({frequent}, true_freq, NULL))",

@@ -47,7 +47,7 @@ def predict_groups(training: DataFrame, held_out: DataFrame, quotas: Quotas) ->
     members = assign_clusters(training.where("grp IN ('A', 'B')"), centers, keep=["grp"])
     # One row per center, so the quotas bound the broadcast.
     mix = aggregate(members, ["center_rank"], share_b="count_if(grp = 'B') / count(*)")
-    placed = assign_clusters(held_out, centers, keep=["id", "grp"])
-    return placed.join(F.broadcast(mix), "center_rank").selectExpr(
+    placed = assign_clusters(held_out, centers, keep=["id", "grp"]).where("dist IS NOT NULL")
+    return placed.join(F.broadcast(mix), "center_rank", "left").selectExpr(
         "id", "grp", "center_point_id", "share_b", "IF(share_b > 0.5, 'B', 'A') AS predicted"
     )

@@ -18,15 +18,10 @@ from fairtally.operators.frequency import occurrences
 from fairtally.plans.joins import lookup
 from fairtally.plans.staging import Snapshot, snapshot
 
-# After the admitting batch every occurrence counts. Within it, either only the draws count,
-# or everything from the first draw on.
-_COUNTS_PER_BATCH = "batch_id > admit_batch OR (batch_id = admit_batch AND drawn)"
-_COUNTS_PER_ITEM = "batch_id > admit_batch OR (batch_id = admit_batch AND seq >= first_seq)"
-
 
 @dataclass(frozen=True)
 class Sampling:
-    """A search for items with a share ``phi`` of ``n``, to accuracy ``epsilon``, at risk ``delta``."""
+    """A search for items with a share phi of n, to an accuracy epsilon and at a risk delta."""
 
     n: int
     phi: float
@@ -77,7 +72,7 @@ def sticky_sample(arrivals: DataFrame, sampling: Sampling) -> DataFrame:
         _marked(arrivals, _admissions(_draws(arrivals, sampling)), sampling),
         ["item", "admit_batch"],
         hits="count_if(batch_id = admit_batch AND drawn)",
-        sticky_count=f"count_if({_COUNTS_PER_BATCH})",
+        sticky_count="count_if(batch_id > admit_batch OR drawn)",
         true_freq="count(*)",
     )
 
@@ -88,19 +83,26 @@ def sticky_frequent_items(arrivals: DataFrame, sampling: Sampling) -> DataFrame:
     return reported.select("item", "sticky_count", "true_freq")
 
 
-def extend_dictionary(
-    dictionary: DataFrame, arrivals: DataFrame, sampling: Sampling, per_item: bool = False
-) -> DataFrame:
-    """Bring ``(item, admit_batch, first_seq, sticky_count)`` rows up to date with later batches.
+def extend_per_batch(dictionary: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add later ``(batch_id, item, cnt, hits)`` rows to ``(item, admit_batch, sticky_count)``."""
+    entry = ["item", "admit_batch"]
+    drawn = dictionary.select(*entry).union(counts.where("hits > 0").select("item", "batch_id"))
+    admitted = snapshot(aggregate(drawn, ["item"], admit_batch="min(admit_batch)"))
+    counted = lookup(counts, admitted, ["item"])
+    added = counted.selectExpr(*entry, "IF(batch_id > admit_batch, cnt, hits) AS sticky_count")
+    return aggregate(dictionary.unionByName(added), entry, sticky_count="sum(sticky_count)")
 
-    If ``per_item``, the admitting batch counts from the first draw on, not just its draws.
+
+def extend_per_item(dictionary: DataFrame, arrivals: DataFrame, sampling: Sampling) -> DataFrame:
+    """Add later batches to ``(item, admit_batch, first_seq, sticky_count)`` rows.
+
+    Every occurrence from an item's first draw on counts, in the order of batch and ``seq``.
     """
     known = dictionary.selectExpr("item", "admit_batch AS batch_id", "first_seq AS seq")
     admitted = _admissions(known.unionByName(_draws(arrivals, sampling)))
-    counted = _marked(arrivals, admitted, sampling).where(
-        _COUNTS_PER_ITEM if per_item else _COUNTS_PER_BATCH
-    )
+    from_first = "batch_id > admit_batch OR (batch_id = admit_batch AND seq >= first_seq)"
     entry = admitted.frame.columns
+    counted = _marked(arrivals, admitted, sampling).where(from_first)
     added = counted.selectExpr(*entry, "1L AS sticky_count")
     return aggregate(dictionary.unionByName(added), entry, sticky_count="sum(sticky_count)")
 

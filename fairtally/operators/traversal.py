@@ -27,6 +27,7 @@ from fairtally.functions.kernels import Run, challengers, chunks, farthest_first
 from fairtally.functions.sql import aggregate
 from fairtally.plans.joins import lookup
 from fairtally.plans.limits import TASK_VALUES
+from fairtally.plans.ranking import top_rows
 from fairtally.plans.staging import Snapshot, snapshot
 
 Quotas = Mapping[str | int, int]
@@ -184,6 +185,5 @@ def _challenge(points: DataFrame, runs: Sequence[Run], guess: Snapshot | None) -
 
 def _finalists(picks: DataFrame) -> DataFrame:
     """Keep the winner of each heat of each step; the step's overall winner is among them."""
-    heat = f"_group, run, center_rank, pmod(xxhash64(id), {_HEATS})"
-    place = f"row_number() OVER (PARTITION BY {heat} ORDER BY score DESC, id) AS _place"
-    return picks.selectExpr("*", place).where("_place = 1").drop("_place", "center_rank", "score")
+    heat = ["_group", "run", "center_rank", f"pmod(xxhash64(id), {_HEATS})"]
+    return top_rows(picks, heat, "score DESC, id", 1).drop("center_rank", "score")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.plans.staging import Snapshot, checkpoint, snapshot
+from fairtally.plans.staging import Snapshot, snapshot
 
 # A key outside the HOT_KEYS commonest ones holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
@@ -29,21 +29,25 @@ def lookup(rows: DataFrame, table: Snapshot, on: Sequence[str], how: str = "inne
         constants = {f.name: F.lit(entry[f.name]).cast(f.dataType) for f in table.frame.schema}
         return rows.withColumns(constants)
     if table.fits_broadcast:
-        return join_on_keys(rows, F.broadcast(table.frame), on, how)
+        return _join(rows, table, on, how, broadcast=True)
 
     commonest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot_keys = F.broadcast(checkpoint(commonest.select(*on)))
-    hot_entries = snapshot(join_on_keys(table.frame, hot_keys, on, "semi"))
-    hot = join_on_keys(join_on_keys(rows, hot_keys, on, "semi"), hot_entries.for_join(), on, how)
-    cold = join_on_keys(join_on_keys(rows, hot_keys, on, "anti"), table.frame, on, how)
-    return hot.unionByName(cold)
+    hot_keys = snapshot(commonest.select(*on))
+    hot_entries = snapshot(_join(table.frame, hot_keys, on, "semi", broadcast=True))
+    hot_rows = _join(rows, hot_keys, on, "semi", broadcast=True)
+    cold_rows = _join(rows, hot_keys, on, "anti", broadcast=True)
+    hot = _join(hot_rows, hot_entries, on, how, broadcast=hot_entries.fits_broadcast)
+    return hot.unionByName(_join(cold_rows, table, on, how, broadcast=False))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on equally named columns, with null equal to null, keeping the left side's keys."""
+def _join(
+    rows: DataFrame, table: Snapshot, on: Sequence[str], how: str, broadcast: bool
+) -> DataFrame:
     aliases = {key: f"_right_{key}" for key in on}
-    matching = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(matching), how)
+    # Plain equality hashes faster, and is the same wherever the table has no null key.
+    tests = (f"{k} {'<=>' if k in table.columns_with_nulls else '='} {aliases[k]}" for k in on)
+    right = table.frame.withColumnsRenamed(aliases)
+    joined = rows.join(F.broadcast(right) if broadcast else right, F.expr(" AND ".join(tests)), how)
     return joined.drop(*aliases.values())
 
 

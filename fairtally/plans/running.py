@@ -101,7 +101,11 @@ def first_reaching(
             _crossing(sliced, by, ["_slice"], **extent).select(*by, "_slice", "_before", *extent),
             **{name: f"max({name})" for name in extent},
             total="sum(size)",
+            low="coalesce(min(_slice), 0)",
+            high="coalesce(max(_slice), 0)",
         )
+        low, high = crossed.metrics["low"] << shift, ((crossed.metrics["high"] + 1) << shift) - 1
+        sliced = sliced.where(f"{column} BETWEEN {low} AND {high}")
         remaining = lookup(sliced.drop("_before"), crossed, [*by, "_slice"]).drop("_slice", *extent)
         largest, left = crossed.metrics, crossed.metrics["total"]
     return _crossing(remaining, by, order).selectExpr(*by, *order, "_before + _weight AS running")

@@ -20,6 +20,8 @@ from fairtally.plans.limits import BROADCAST_BYTES
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
+_CONCURRENT_ACTIONS = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
@@ -65,26 +67,26 @@ class Snapshot:
     frame: DataFrame
     rows: int
     size_bytes: int
+    columns_with_nulls: frozenset[str]
     metrics: dict[str, Any]
 
     @property
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_BYTES.of(self.frame)
 
-    def for_join(self) -> DataFrame:
-        """Return the frame, marked for broadcast if its measured size allows that."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
-
 
 def snapshot(frame: DataFrame, **metrics: str) -> Snapshot:
     """Checkpoint the frame and, in the same job, measure it and evaluate SQL aggregates on it."""
     row_bytes = " + ".join(_value_bytes(f"`{f.name}`", f.dataType) for f in frame.schema)
-    wanted = {"_rows": "count(*)", "_bytes": f"coalesce(sum(16L + {row_bytes}), 0)", **metrics}
+    filled = {f"_filled_{i}": f"count(`{name}`)" for i, name in enumerate(frame.columns)}
+    wanted = {"_rows": "count(*)", "_bytes": f"sum(16L + {row_bytes})", **filled, **metrics}
     observation = Observation()
     columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in wanted.items())
     stored = checkpoint(frame.observe(observation, *columns))
-    measured = dict(observation.get)
-    return Snapshot(stored, measured.pop("_rows"), measured.pop("_bytes"), measured)
+    seen = observation.get
+    rows = seen["_rows"]
+    with_nulls = frozenset(c for c, n in zip(frame.columns, filled, strict=True) if seen[n] < rows)
+    return Snapshot(stored, rows, seen["_bytes"] or 0, with_nulls, {m: seen[m] for m in metrics})
 
 
 def _value_bytes(value: str, kind: T.DataType) -> str:
@@ -98,6 +100,6 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

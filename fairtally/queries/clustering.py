@@ -157,7 +157,8 @@ def cluster_group_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn clusters from four fifths of the points and predict the group of the other fifth."""
     points = tables.points(spark, data_dir)
     training, held_out = points.where("id % 5 != 0"), points.where("id % 5 = 0")
-    return groups.predict_groups(training, held_out, MANY_CENTERS).withColumnRenamed("id", "point_id")
+    predicted = groups.predict_groups(training, held_out, MANY_CENTERS)
+    return predicted.withColumnRenamed("id", "point_id")
 
 
 def center_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def sticky_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sticky_batch_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how Sticky Sampling undercounts frequent items as batches get up to 10,000 times longer."""
+    """Show how Sticky Sampling undercounts frequent items as the batches get longer."""
     spans = [1, 10, 100, 1000, 10000]
     return sticky.sticky_by_batch_span(*_arrivals_and_sampling(spark, data_dir), spans)
 

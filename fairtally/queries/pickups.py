@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.operators import center_tuning, sites
-from fairtally.plans.staging import cached, checkpoint, scratch_folder
+from fairtally.plans.staging import cached, scratch_folder
 from fairtally.sources import tables
 from fairtally.sources.feeds import split_into_loads
 from fairtally.streaming.centers import DailyCentersJob, DepotLoadJob
@@ -16,7 +16,7 @@ SITES = {"A": 8, "B": 4}
 def price_of_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare 8 A and 8 B centers with 16 that are picked without regard to groups."""
     with cached(tables.pickups(spark, data_dir)) as pickups:
-        return checkpoint(center_tuning.price_of_fairness(pickups, {"A": 8, "B": 8}))
+        return center_tuning.price_of_fairness(pickups, {"A": 8, "B": 8})
 
 
 def pickup_daily_centers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,15 @@ from fairtally.sources import tables
 
 def fair_clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a 4-dimensional point set and report its counts, 4 A and 3 B centers and radius."""
-    lines, output_dir = tables.read(spark, data_dir, "point_lines"), scratch_folder(spark, "points")
+    lines = tables.read(spark, data_dir, "point_lines")
+    output_dir = scratch_folder(spark, "points")
     return point_files.clustering_report(lines, output_dir, FEW_CENTERS, SHARDS, dimension=4)
 
 
 def fair_clustering_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every uploaded file its own 4 A and 3 B centers and radius, from four shards."""
-    lines, output_dir = tables.read(spark, data_dir, "upload_lines"), scratch_folder(spark, "points")
+    lines = tables.read(spark, data_dir, "upload_lines")
+    output_dir = scratch_folder(spark, "points")
     return point_files.clustering_per_file(lines, output_dir, FEW_CENTERS, shards=4)
 
 

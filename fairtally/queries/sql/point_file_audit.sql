@@ -15,7 +15,8 @@ WITH fields AS (
 ), points AS (
     SELECT parsed.* FROM parsed JOIN dimensions USING (file_name) WHERE len(features) = dim
 ), places AS (
-    SELECT file_name, count(*) AS n, count(*) FILTER (grp = 'A') AS a, count(*) FILTER (grp = 'B') AS b
+    SELECT file_name, count(*) AS n, count(*) FILTER (grp = 'A') AS a,
+        count(*) FILTER (grp = 'B') AS b
     FROM points GROUP BY file_name, [x + 0 FOR x IN features]
 ), files AS (
     SELECT file_name, count(*) AS n_lines, count(features) AS n_parsed

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     CLEANUP_SETTING: "true",
     # Recording a Python call site for every column expression dominates short micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch can use more than the default 100 generated classes, and would recompile all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

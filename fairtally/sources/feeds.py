@@ -11,13 +11,14 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fairtally.plans.staging import CLEANUP_SETTING, cached, scratch_folder
+from fairtally.plans.staging import CLEANUP_SETTING, cached, concurrently, scratch_folder
 from fairtally.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -95,10 +96,11 @@ class LiveFeed:
             first_batch = max(taken, default=-1) + 1
 
         def deliver(rows: DataFrame, epoch: int) -> None:
+            if "batch_id" in rows.columns:
+                _offer(Delivery.of(rows), jobs)
+                return
             with cached(rows):
-                if "batch_id" in rows.columns:
-                    _offer(Delivery.of(rows), jobs)
-                elif rows.count():
+                if rows.count():
                     _offer(Delivery.as_batch(rows, first_batch + epoch), jobs)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -114,8 +116,8 @@ class LiveFeed:
 class Replay:
     """An archive, stored in any order, streamed as whole batches by ascending ``batch_id``.
 
-    The archive is split once, without a shuffle, into ``deliveries`` of about equal size. Each
-    is released to a file stream between two micro-batches, so none is ever seen in part.
+    The archive is copied, without a shuffle, into that many ``deliveries``. Each is released to
+    a file stream between two micro-batches, so none is ever seen in part.
     """
 
     archive: DataFrame
@@ -128,10 +130,12 @@ class Replay:
         loads = split_into_loads(self.archive, self.deliveries)
         if not loads:
             return
-        number = " + ".join(f"int(batch_id > {load.last_batch})" for load in loads)
-        numbered = self.archive.selectExpr("*", f"{number} AS delivery")
+        copies = [
+            partial(load.rows.write.parquet, f"{folder.path}/waiting/{number}")
+            for number, load in enumerate(loads)
+        ]
         try:
-            numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+            concurrently(spark, *copies)
             self._release_in_turn(folder, loads, jobs)
         finally:
             folder.remove("")
@@ -141,7 +145,7 @@ class Replay:
     ) -> None:
         def release(number: int) -> None:
             if number < len(loads) and not all(job.finished for job in jobs):
-                folder.move(f"waiting/delivery={number}", f"released/{number}")
+                folder.move(f"waiting/{number}", f"released/{number}")
 
         def deliver(rows: DataFrame, epoch: int) -> None:
             _offer(replace(loads[epoch], rows=rows), jobs)
@@ -172,16 +176,18 @@ def text_lines(
 ) -> LiveFeed:
     """Follow the lines of the text files that appear in a folder, oldest first."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return LiveFeed(spark.readStream.options(**options).text(folder).toDF("line"), interval, timeout)
+    lines = spark.readStream.options(**options).text(folder)
+    return LiveFeed(lines.toDF("line"), interval, timeout)
 
 
 def split_into_loads(archive: DataFrame, loads: int) -> list[Delivery]:
-    """Cut an archive into at most that many non-empty ranges of whole batches, of similar size."""
+    """Cut an archive into at most that many ranges with a similar number of whole batches."""
     if loads < 1:
         raise ValueError(f"at least one load is needed, not {loads}")
     shares = ", ".join(f"{number} / {loads}" for number in range(1, loads + 1))
     quantiles = f"percentile_approx(batch_id, array({shares}), 1000)"
-    ((low, high, cuts),) = archive.selectExpr("min(batch_id)", "max(batch_id)", quantiles).collect()
+    batches = archive.select("batch_id").distinct()
+    ((low, high, cuts),) = batches.selectExpr("min(batch_id)", "max(batch_id)", quantiles).collect()
     if high is None:
         return []
     # Quantiles pass through doubles, so only a small one is sure to be a batch that exists.

@@ -107,7 +107,7 @@ class Store:
         self._expire(name)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append rows or, if the table has a key, upsert one row per key. Returns them as stored."""
+        """Append rows, or upsert one row per key into a keyed table. Returns them as stored."""
         part = self._write(table, rows, generation=0)
         parts = [*self._parts(table), part]
         while len(parts) >= _PARTS_PER_GENERATION:

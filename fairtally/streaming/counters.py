@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fairtally.functions.hashing import SketchShape
 from fairtally.functions.sql import aggregate
 from fairtally.operators.count_min import CELL, build_sketch
-from fairtally.operators.frequency import occurrences
-from fairtally.operators.sticky import Sampling, extend_dictionary
+from fairtally.operators.frequency import count_occurrences, occurrences
+from fairtally.operators.sticky import Sampling, extend_per_item
 from fairtally.plans.joins import lookup, unseen
+from fairtally.plans.ranking import contenders
 from fairtally.plans.running import first_reaching
-from fairtally.plans.staging import snapshot
+from fairtally.plans.staging import checkpoint, snapshot
 from fairtally.sources.store import Table
 from fairtally.streaming.job import OrderedJob
 
@@ -25,7 +25,10 @@ PORT_HISTOGRAM = Table(
     combine={"true_freq": "sum", "first_batch": "min", "last_batch": "max"},
 )
 PORT_SKETCHES = Table(
-    "sketches", "port bigint, hash_row bigint, bucket int, cnt bigint", ("port", *CELL), {"cnt": "sum"}
+    "sketches",
+    "port bigint, hash_row bigint, bucket int, cnt bigint",
+    key=("port", *CELL),
+    combine={"cnt": "sum"},
 )
 DICTIONARY = Table(
     "dictionary", "item bigint, admit_batch bigint, first_seq bigint, sticky_count bigint"
@@ -75,7 +78,7 @@ class StickySamplingJob(OrderedJob):
 
     def update(self, rows: DataFrame) -> None:
         stored = self.store.read(DICTIONARY)
-        self.store.replace(DICTIONARY, extend_dictionary(stored, rows, self.sampling, per_item=True))
+        self.store.replace(DICTIONARY, extend_per_item(stored, rows, self.sampling))
 
     def result(self) -> DataFrame:
         """Return the dictionary, with the items to report marked as ``frequent``."""
@@ -109,19 +112,16 @@ class ThresholdAlertsJob(OrderedJob):
     def update(self, rows: DataFrame) -> None:
         earlier = self.store.read_parts(COUNTS).selectExpr("item", "cnt", "cnt AS earlier")
         parts = self.store.part_count(COUNTS) + 1
-        added = self.store.add(COUNTS, aggregate(occurrences(rows, "item"), ["item"], cnt="count(*)"))
+        added = self.store.add(COUNTS, count_occurrences(rows, ["item"]))
         counts = earlier.unionByName(added.selectExpr("item", "cnt", "0L AS earlier"))
-
-        # An item that reaches the threshold has at least an even share of it in one stored part,
-        # so the long tail of rare items is never added up.
-        heavy = counts.where(f"cnt >= {math.ceil(self.threshold / parts)}").select("item")
-        suspects = lookup(counts, snapshot(heavy), ["item"], "semi")
-        totals = aggregate(suspects, ["item"], earlier="sum(earlier)", cnt="sum(cnt)")
+        heavy = lookup(counts, contenders(counts, ["item"], parts, self.threshold), ["item"])
+        totals = aggregate(heavy, ["item"], earlier="sum(earlier)", cnt="sum(cnt)")
         crossing = snapshot(totals.where(f"earlier < {self.threshold} AND cnt >= {self.threshold}"))
         if crossing.rows:
-            theirs = occurrences(lookup(rows, crossing, ["item"]), "item", "earlier", "batch_id")
+            theirs, key = lookup(rows, crossing, ["item"]), ["item", "earlier"]
+            per_batch = checkpoint(count_occurrences(theirs, [*key, "batch_id"]))
             missing = f"{self.threshold} - earlier"
-            alerts = first_reaching(theirs, ["item", "earlier"], ["batch_id"], "1", missing)
+            alerts = first_reaching(per_batch, key, ["batch_id"], "cnt", missing)
             self.store.add(ALERTS, alerts.selectExpr("*", "earlier + running AS running_count"))
 
     def result(self) -> DataFrame:

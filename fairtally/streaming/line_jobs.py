@@ -16,16 +16,16 @@ from fairtally.functions.sql import aggregate, parameter_table
 from fairtally.operators.alarms import count_min_frequent_items
 from fairtally.operators.count_min import merge_sketches, sketch_of_counts
 from fairtally.operators.frequency import batch_reaching, keep_frequent
-from fairtally.operators.sticky import Sampling, extend_dictionary
+from fairtally.operators.sticky import Sampling, extend_per_batch
 from fairtally.plans.staging import concurrently, snapshot
 from fairtally.sources.store import Table
-from fairtally.streaming.counters import DICTIONARY
 from fairtally.streaming.job import OrderedJob
 
 QUARANTINE = Table("quarantine", "seq bigint, batch_id bigint, line string, fault string")
 BATCH_SIZES = Table("batch_sizes", "batch_id bigint, batch_size bigint")
 DISTINCT_ITEMS = Table("distinct_items", "item bigint", key=("item",))
 HISTOGRAM = Table("histogram", "item bigint, true_freq bigint", ("item",), {"true_freq": "sum"})
+DICTIONARY = Table("dictionary", "item bigint, admit_batch bigint, sticky_count bigint")
 SKETCH = Table("sketch", "hash_row bigint, bucket int, cnt bigint")
 ALARMED_ITEMS = Table("count_min_items", "item bigint", key=("item",))
 
@@ -60,28 +60,38 @@ class LineJob(OrderedJob):
         return self.processed >= self.limit
 
     def update(self, rows: DataFrame) -> None:
-        lines = snapshot(parse_once(rows), items="count(item)", faults="count(fault)")
-        accepted, items, faults = lines.frame, lines.metrics["items"], lines.metrics["faults"]
-        if self.processed + items >= self.limit:
-            sizes = accepted.selectExpr("batch_id", "int(item IS NOT NULL) AS batch_size")
+        # One row per batch and item, which all summaries are made from, and one per bad line.
+        keyed = parse_once(rows).selectExpr("*", "IF(fault IS NULL, NULL, seq) AS bad_seq")
+        key = ["batch_id", "item", "bad_seq", "line", "fault"]
+        totals = {"items": "coalesce(sum(cnt), 0)", "faults": "count(fault)"}
+        delivered = snapshot(aggregate(keyed, key, cnt="count(item)", **self.tallies()), **totals)
+
+        accepted, found = delivered.frame, delivered.metrics
+        if self.processed + found["items"] >= self.limit:
+            sizes = accepted.selectExpr("batch_id", "cnt AS batch_size")
             last_batch = batch_reaching(sizes, self.limit - self.processed)
             accepted = accepted.where(f"batch_id <= {last_batch}")
-            ((items, faults),) = accepted.selectExpr("count(item)", "count(fault)").collect()
-        if faults and self.strict:
+            (found,) = aggregate(accepted, [], **totals).collect()
+        if found["faults"] and self.strict:
             reject_faults(accepted)
 
-        good = accepted.where("item IS NOT NULL").select("seq", "batch_id", "item")
-        sizes = aggregate(good, ["batch_id"], batch_size="count(*)")
+        counts = accepted.where("fault IS NULL").select("batch_id", "item", "cnt", *self.tallies())
+        sizes = aggregate(counts, ["batch_id"], batch_size="sum(cnt)")
         writes = [partial(self.store.add, BATCH_SIZES, sizes)]
-        writes += [partial(merge, good) for merge in self.merges()]
-        if faults:
-            writes.append(partial(self.store.add, QUARANTINE, accepted.where("item IS NULL")))
+        writes += [partial(merge, counts) for merge in self.merges()]
+        if found["faults"]:
+            bad_lines = accepted.where("fault IS NOT NULL").withColumnRenamed("bad_seq", "seq")
+            writes.append(partial(self.store.add, QUARANTINE, bad_lines))
         concurrently(self.spark, *writes)
-        self.store.progress["processed"] = self.processed + items
+        self.store.progress["processed"] = self.processed + found["items"]
+
+    def tallies(self) -> dict[str, str]:
+        """Return the SQL aggregates that the summaries need per batch and item, beside ``cnt``."""
+        return {}
 
     @abstractmethod
     def merges(self) -> list[Callable[[DataFrame], object]]:
-        """Return independent steps that each merge the accepted occurrences into a summary."""
+        """Return independent steps that each merge the accepted counts into a summary."""
 
 
 class DistinctItemsJob(LineJob):
@@ -91,7 +101,7 @@ class DistinctItemsJob(LineJob):
         super().__init__(spark, state_dir, threshold, strict)
 
     def merges(self) -> list[Callable[[DataFrame], object]]:
-        return [lambda items: self.store.add(DISTINCT_ITEMS, items.select("item").distinct())]
+        return [lambda counts: self.store.add(DISTINCT_ITEMS, counts.select("item").distinct())]
 
     def result(self) -> DataFrame:
         """Return one row: items ``processed``, ``n_distinct`` and the ``largest_item``."""
@@ -118,18 +128,20 @@ class FrequentItemsJob(LineJob):
         super().__init__(spark, state_dir, sampling.n, strict, **settings)
         self.sampling, self.shape = sampling, shape
 
+    def tallies(self) -> dict[str, str]:
+        return {"hits": f"count_if({self.sampling.drawn})"}
+
     def merges(self) -> list[Callable[[DataFrame], object]]:
-        return [self._merge_histogram, self._merge_dictionary, self._merge_sketch]
+        return [self._merge_sketch, self._merge_dictionary, self._merge_histogram]
 
-    def _merge_histogram(self, items: DataFrame) -> None:
-        self.store.add(HISTOGRAM, aggregate(items, ["item"], true_freq="count(*)"))
+    def _merge_histogram(self, counts: DataFrame) -> None:
+        self.store.add(HISTOGRAM, aggregate(counts, ["item"], true_freq="sum(cnt)"))
 
-    def _merge_dictionary(self, items: DataFrame) -> None:
-        extended = extend_dictionary(self.store.read(DICTIONARY), items, self.sampling)
-        self.store.replace(DICTIONARY, extended)
+    def _merge_dictionary(self, counts: DataFrame) -> None:
+        self.store.replace(DICTIONARY, extend_per_batch(self.store.read(DICTIONARY), counts))
 
-    def _merge_sketch(self, items: DataFrame) -> None:
-        earlier, counts = self.store.read(SKETCH), items.selectExpr("batch_id", "item", "1 AS cnt")
+    def _merge_sketch(self, counts: DataFrame) -> None:
+        earlier, counts = self.store.read(SKETCH), counts.drop("hits")
         merged = merge_sketches(earlier.unionByName(sketch_of_counts(counts, self.shape)))
 
         def raise_alarms() -> None:
@@ -162,4 +174,5 @@ class FrequentItemsJob(LineJob):
             method=["exact", "sticky", "count_min"],
             size=[None, *concurrently(self.spark, dictionary.count, alarmed.count)],
         )
-        return methods.join(reported, "method", "left").select("method", "item", "true_freq", "size")
+        report = methods.join(reported, "method", "left")
+        return report.select("method", "item", "true_freq", "size")

@@ -6,14 +6,17 @@ windows that it touches.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.functions.clock import window_start
 from fairtally.functions.sql import aggregate
-from fairtally.operators.frequency import by_minute, count_occurrences, reaches_share
+from fairtally.operators.frequency import by_minute, count_occurrences, frequent_from, reaches_share
 from fairtally.plans.joins import Touched, lookup
-from fairtally.plans.staging import snapshot
+from fairtally.plans.ranking import PRUNED_RANKS, contenders, top_rows
+from fairtally.plans.staging import concurrently, snapshot
 from fairtally.sources.store import Table
 from fairtally.streaming.job import OrderedJob
 
@@ -47,9 +50,16 @@ class MinuteFrequentItemsJob(OrderedJob):
     def update(self, rows: DataFrame) -> None:
         delivered = count_occurrences(by_minute(rows), MINUTE_COUNTS.key)
         minutes = Touched(self.store.add(MINUTE_COUNTS, delivered), "minute_start")
-        parts = minutes.select(self.store.read_parts(MINUTE_COUNTS))
-        totals = snapshot(aggregate(parts, ["minute_start"], total="sum(cnt)"))
-        counts = lookup(aggregate(parts, MINUTE_COUNTS.key, cnt="sum(cnt)"), totals, ["minute_start"])
+        stored = minutes.select(self.store.read_parts(MINUTE_COUNTS))
+        totals = snapshot(aggregate(stored, ["minute_start"], total="sum(cnt)"))
+        heavy = contenders(
+            lookup(stored, totals, ["minute_start"]),
+            [*MINUTE_COUNTS.key, "total"],
+            self.store.part_count(MINUTE_COUNTS),
+            frequent_from(self.phi, "total"),
+        )
+        theirs = lookup(stored, heavy, MINUTE_COUNTS.key)
+        counts = aggregate(theirs, heavy.frame.columns, cnt="sum(cnt)")
         frequent = counts.where(reaches_share("cnt", self.phi, "total"))
         self.store.replace(MINUTE_FREQUENT, minutes.replace(self.result(), frequent))
 
@@ -69,29 +79,41 @@ class SlidingTopItemsJob(OrderedJob):
         super().__init__(spark, state_dir, {"length": length, "slide": slide, "top": top})
         self.length, self.slide, self.top = length, slide, top
 
-    def _shifts(self, start: str, sign: str) -> str:
-        steps = range(0, self.length, self.slide)
-        return f"explode(array({', '.join(f'{start} {sign} INTERVAL {s} SECONDS' for s in steps)}))"
-
     def update(self, rows: DataFrame) -> None:
         in_panes = rows.withColumn("pane_start", F.expr(window_start("sent_at", self.slide)))
         added = self.store.add(PANE_COUNTS, count_occurrences(in_panes, PANE_COUNTS.key))
-        its_windows = f"{self._shifts('pane_start', '-')} AS window_start"
-        its_panes = f"{self._shifts('window_start', '+')} AS pane_start"
-        changed = added.select("pane_start").distinct().selectExpr(its_windows)
-        windows = Touched(changed, "window_start")
-        panes = Touched(changed.selectExpr(its_panes), "pane_start")
-
-        # Partitioned by item first, the copies for each window are added up without a shuffle.
-        # The count is explicit because Spark would size the partitions for one copy.
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        stored = panes.select(self.store.read_parts(PANE_COUNTS)).repartition(partitions, "item")
-        copies = windows.select(stored.selectExpr(its_windows, "item", "cnt"))
-        counts = aggregate(copies, ["window_start", "item"], cnt="sum(cnt)")
-        # Spark keeps only each task's own leaders before it shuffles for this rank.
-        rank = "row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, item) AS item_rank"
-        leaders = counts.selectExpr("*", rank).where(f"item_rank <= {self.top}")
+        changed = self._in_windows(added.select("pane_start").distinct())
+        their_panes = changed.selectExpr(f"{self._slides('window_start', '+')} AS pane_start")
+        windows, panes = concurrently(
+            self.spark,
+            partial(Touched, changed, "window_start"),
+            partial(Touched, their_panes, "pane_start"),
+        )
+        stored = panes.select(self.store.read_parts(PANE_COUNTS))
+        parts = self.store.part_count(PANE_COUNTS)
+
+        # Ranking the panes' own leaders gives a count that a window's last place is sure to
+        # reach. Only the items that could reach it too are then added up in full.
+        sample = top_rows(stored, ["pane_start"], "cnt DESC", min(self.top * parts, PRUNED_RANKS))
+        last_places = self._leaders(sample, windows).where(f"item_rank = {self.top}")
+        bars = snapshot(last_places.selectExpr("window_start", "cnt AS bar"))
+        pieces = lookup(windows.select(self._in_windows(stored)), bars, ["window_start"], "left")
+        items = contenders(pieces, ["item"], parts * self.length // self.slide, "coalesce(bar, 0)")
+        leaders = self._leaders(lookup(stored, items, ["item"], "semi"), windows)
         self.store.replace(TOP_ITEMS, windows.replace(self.result(), leaders))
 
     def result(self) -> DataFrame:
         return self.store.read(TOP_ITEMS)
+
+    def _slides(self, start: str, sign: str) -> str:
+        offsets = range(0, self.length, self.slide)
+        shifted = (f"{start} {sign} INTERVAL {seconds} SECONDS" for seconds in offsets)
+        return f"explode(array({', '.join(shifted)}))"
+
+    def _in_windows(self, panes: DataFrame) -> DataFrame:
+        return panes.selectExpr("*", f"{self._slides('pane_start', '-')} AS window_start")
+
+    def _leaders(self, pane_counts: DataFrame, windows: Touched) -> DataFrame:
+        copies = windows.select(self._in_windows(pane_counts))
+        counts = aggregate(copies, ["window_start", "item"], cnt="sum(cnt)")
+        return top_rows(counts, ["window_start"], "cnt DESC, item", self.top, rank="item_rank")

@@ -87,7 +87,8 @@ def counters_of(item: int, shape) -> list[tuple[int, int]]:
 def run_count_min(occurrences, shape, threshold: float) -> tuple[Counter, set[int]]:
     """Return the finished sketch and the items that raised an alarm on the way."""
     sketch, alarmed = Counter(), set()
-    for (_, item), count in sorted(Counter((o["batch_id"], o["item"]) for o in occurrences).items()):
+    updates = Counter((row["batch_id"], row["item"]) for row in occurrences)
+    for (_, item), count in sorted(updates.items()):
         sketch.update(dict.fromkeys(counters_of(item, shape), count))
         if min(sketch[counter] for counter in counters_of(item, shape)) >= threshold:
             alarmed.add(item)

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from fairtally.plans.staging import checkpoint
+from fairtally.queries import reports
 from fairtally.session import build_session
 from tests import datasets
 from tests.support import TINY_LIMITS, settings
@@ -15,7 +18,9 @@ def spark():
     session = build_session(
         "fairtally-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
+            "spark.default.parallelism": "4",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows any slip from zoneless to zoned timestamps.
@@ -63,3 +68,28 @@ def split_plans(spark):
 def either_plan(request):
     if request.param == "split":
         request.getfixturevalue("split_plans")
+
+
+@pytest.fixture(scope="session")
+def outcomes(request, spark):
+    """Run the reports of all selected cases side by side, as each mostly waits on tiny jobs."""
+
+    def run(case, folder):
+        session = spark.newSession()
+        with settings(session, TINY_LIMITS if case.plan == "split" else {}):
+            return checkpoint(reports()[case.report](session, folder))
+
+    tests = [test for test in request.session.items if "outcome" in test.fixturenames]
+    cases = [test.callspec.params["case"] for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {c: pool.submit(run, c, request.getfixturevalue(f"{c.data}_dir")) for c in cases}
+
+
+@pytest.fixture
+def outcome(outcomes, case):
+    return outcomes[case].result()
+
+
+@pytest.fixture
+def case_dir(request, case) -> str:
+    return request.getfixturevalue(f"{case.data}_dir")

@@ -17,8 +17,8 @@ START = datetime(2025, 3, 9, 1, 57)
 LABELS = ["A"] * 12 + ["B"] * 5 + ["a", " A", "B ", "\N{GREEK CAPITAL LETTER ALPHA}", "", None]
 HASH_PAIRS = [(40, 8190, 8190), (3, 1, 0), (7, 4099, 17), (12, 77, 5000), (5, 2048, 1), (41, 9, 9)]
 
-BAD_ITEM_LINES = [None, "", " 7", "7 ", "7\n", "7.0", "0x7", "-", "+-7", "\N{FULLWIDTH DIGIT SEVEN}"]
-BAD_ITEM_LINES += [str(LONG_MAX + 1), str(LONG_MIN - 1), "9" * 3000]
+BAD_ITEM_LINES = [None, "", " 7", "7 ", "7\n", "7.0", "0x7", "-", "+-7"]
+BAD_ITEM_LINES += [str(LONG_MAX + 1), str(LONG_MIN - 1), "9" * 3000, "\N{FULLWIDTH DIGIT SEVEN}"]
 BAD_POINT_LINES = [None, "", "A", ",A", "x1,x2,x3,x4,label", "1;2;3;4;A", "1,2,3,4,", "1,,3,4,A"]
 BAD_POINT_LINES += ['"1",2,3,4,A', "NaN,2,3,4,A", "1e999,2,3,4,A", "1d,2,3,4,A", "\t1,2,3,4,A"]
 
@@ -78,14 +78,18 @@ def _item_tables(rng: random.Random) -> dict[str, list[tuple]]:
 
     def time():
         seconds = rng.choice([0, 60, 59.999999, rng.uniform(0, 240), rng.uniform(360, 480), 600])
-        return rng.choice([START + timedelta(seconds=seconds)] * 20 + [None, datetime(1969, 1, 1, 0, 0, 5)])
+        strange = [None, datetime(1969, 1, 1, 0, 0, 5)]
+        return rng.choice([START + timedelta(seconds=seconds)] * 20 + strange)
 
     def line():
         written = [str(item() or 0)] * 6 + ["+5", "0" * 300 + "5", "-0"]
         return rng.choice([*written, rng.choice(BAD_ITEM_LINES)])
 
     ports = [1] * 5 + [2, 2, -3]
-    arrivals = [(s, rng.choice(batches), rng.choice(ports), time(), item()) for s in _ids(rng, 4000)]
+    lines = [(seq, rng.choice(batches), line()) for seq in _ids(rng, 3000)]
+    arrivals = [
+        (seq, rng.choice(batches), rng.choice(ports), time(), item()) for seq in _ids(rng, 4000)
+    ]
     arrivals += [(9001, 4, 8, time(), 123_456), (9002, 5, 9, time(), None)]
     runs = [
         (1000, 0.02, 0.01, 0.1, 2, 40, 1),
@@ -102,7 +106,7 @@ def _item_tables(rng: random.Random) -> dict[str, list[tuple]]:
     ]
     return {
         "item_arrivals": _with_copies(rng, arrivals),
-        "item_lines": _with_copies(rng, [(s, rng.choice(batches), line()) for s in _ids(rng, 3000)]),
+        "item_lines": _with_copies(rng, lines),
         "item_probes": [(probe, item(), time(), time()) for probe in _ids(rng, 200)],
         "stream_runs": [(number, *run) for number, run in enumerate(runs)],
     }
@@ -124,15 +128,18 @@ def _point_tables(rng: random.Random) -> dict[str, list[tuple]]:
     files = [("big/one d.csv", 1)] * 3 + [("plan é.csv", 2), ("wide.csv", 40)]
     uploads = [(i, name, line(size)) for i in _ids(rng, 400) for name, size in [rng.choice(files)]]
     singular = [("tied.csv", "1,2,A"), ("tied.csv", "3,B"), ("bad.csv", None), ("other.csv", "1,C")]
+    deliveries = [-2, 0, 0, 3, 4, 50]
     proposals = [(i, rng.randrange(4), vector(8), rng.choice(LABELS)) for i in _ids(rng, 24)]
     return {
         "labelled_points": [
-            *((i, rng.choice([-2, 0, 0, 3, 4, 50]), vector(8), rng.choice(LABELS)) for i in _ids(rng, 900)),
+            *((i, rng.choice(deliveries), vector(8), rng.choice(LABELS)) for i in _ids(rng, 900)),
             (9001, -9, [1.0] * 8, None),
             (9002, 7, [2.0] * 8, "C"),
         ],
         "proposed_centers": [*proposals, (9001, 9, None, "A")],
-        "embeddings": [(i, vector(64), rng.choice([0, 0, -1, None, i % 45])) for i in _ids(rng, 200)],
+        "embeddings": [
+            (i, vector(64), rng.choice([0, 0, -1, None, i % 45])) for i in _ids(rng, 200)
+        ],
         "point_lines": [(i, f"part-{i % 3}", line(4)) for i in _ids(rng, 900)],
         "upload_lines": uploads + [(9001 + i, *row) for i, row in enumerate(singular)],
     }
@@ -140,7 +147,8 @@ def _point_tables(rng: random.Random) -> dict[str, list[tuple]]:
 
 def _city(rng: random.Random) -> dict[str, list[tuple]]:
     def degrees():
-        sound = rng.choice([0.005, 0.005, -0.0, rng.randrange(-6, 6) / 200, rng.randrange(99) / 100])
+        on_an_edge = rng.randrange(-6, 6) / 200
+        sound = rng.choice([0.005, 0.005, -0.0, on_an_edge, rng.randrange(99) / 100])
         return sound if rng.random() < 0.96 else rng.choice([None, nan, inf, -inf, 90.0, 181.0])
 
     def time():

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fairtally.plans.limits import BROADCAST_BYTES, SORT_ROWS, TASK_VALUES
 from fairtally.sources.tables import SCHEMAS
@@ -33,6 +35,21 @@ _ARROW_TYPES = {
 }
 
 
+class Case(NamedTuple):
+    """A report on one of the data folders, with its usual plans or its split ones."""
+
+    report: str
+    data: str
+    plan: str = "one_step"
+
+
+def report_cases(names, centerless, split):
+    cases = [Case(name, "awkward", "split") for name in split]
+    cases += [Case(name, data) for name in names for data in ("sample", "awkward", "barren")]
+    cases += [Case(name, "centerless") for name in centerless]
+    return pytest.mark.parametrize("case", cases, ids="-".join)
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
     rows = list(rows)

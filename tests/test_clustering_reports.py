@@ -4,8 +4,6 @@ from collections import Counter
 from datetime import timedelta
 from math import ceil, sqrt
 
-import pytest
-
 from fairtally.queries import reports
 from tests.brute_force import (
     Point,
@@ -18,7 +16,7 @@ from tests.brute_force import (
     traverse,
     two_stage,
 )
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, report_cases, table_rows
 
 FEW, MANY, SITES = {"A": 4, "B": 3}, {"A": 24, "B": 8}, {"A": 8, "B": 4}
 EXPECTED = {}
@@ -104,7 +102,8 @@ def fair_cluster_assignment(data_dir):
 @expects
 def farthest_points(data_dir):
     points = labelled(data_dir)
-    rows = sorted(placed(points, two_stage(points, MANY, 64)), key=lambda r: (-(r[3] or 0), r[0].id))
+    members = placed(points, two_stage(points, MANY, 64))
+    rows = sorted(members, key=lambda row: (-(row[3] or 0), row[0].id))
     return [(i + 1, p.id, p.grp, center, dist) for i, (p, _, center, dist) in enumerate(rows[:100])]
 
 
@@ -289,33 +288,21 @@ def fair_clustering_per_file(data_dir):
         yield from [(name, *row, len(points), reach) for row in ranked(centers)]
 
 
-def check(spark, data_dir, name):
-    assert_rows(reports()[name](spark, data_dir), EXPECTED[name](data_dir))
-
-
-@pytest.mark.parametrize("name", EXPECTED)
-def test_report_matches_brute_force(spark, data_dir, name):
-    check(spark, data_dir, name)
+CAN_SPLIT = [
+    "fair_fft",
+    "weighted_coreset",
+    "shard_count_sweep",
+    "multi_start_fair_fft",
+    "price_of_fairness",
+    "pickup_center_drift",
+    "extend_depots",
+    "fair_clustering_per_file",
+]
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_report_without_eligible_points(spark, centerless_dir, name):
-    check(spark, centerless_dir, name)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "shard_count_sweep",
-        "multi_start_fair_fft",
-        "price_of_fairness",
-        "pickup_center_drift",
-        "extend_depots",
-        "fair_clustering_per_file",
-    ],
-)
-def test_split_plan_matches_brute_force(spark, awkward_dir, split_plans, name):
-    check(spark, awkward_dir, name)
+@report_cases(EXPECTED, centerless=EXPECTED, split=CAN_SPLIT)
+def test_report_matches_brute_force(case, case_dir, outcome):
+    assert_rows(outcome, EXPECTED[case.report](case_dir))
 
 
 def test_shards_are_balanced_overall_and_within_groups(spark, data_dir):
@@ -330,11 +317,13 @@ def test_shards_are_balanced_overall_and_within_groups(spark, data_dir):
 def test_coverage_quantiles_lie_at_their_position(spark, data_dir):
     points = labelled(data_dir)
     proposals = [r for r in table_rows(data_dir, "proposed_centers") if is_usable(r["features"], 8)]
-    plans = grouped([Point(0, r["features"], None, r["plan_id"]) for r in proposals], lambda c: c.tag)
+    centers = [Point(0, row["features"], None, row["plan_id"]) for row in proposals]
+    plans = grouped(centers, lambda center: center.tag)
     rows = reports()["coverage_quantiles"](spark, data_dir).collect()
     assert len(rows) == (4 * len(plans) if points else 0)
     for row in rows:
         dists = sorted(nearest(point, plans[row.plan_id])[0] for point in points)
-        misses = [abs(i - row.n * row.permille / 1000) for i, d in enumerate(dists, 1) if d == row.dist]
+        wanted = row.n * row.permille / 1000
+        misses = [abs(place - wanted) for place, dist in enumerate(dists, 1) if dist == row.dist]
         assert row.n == len(points)
         assert min(misses) <= 0.0005 * row.n + 1

@@ -1,9 +1,7 @@
 """Every report that SQL can state returns what DuckDB returns for that statement."""
 
-import pytest
-
-from fairtally.queries import reports, statements
-from tests.support import assert_rows, sql_rows
+from fairtally.queries import statements
+from tests.support import assert_rows, report_cases, sql_rows
 
 USE_CENTERS = [
     "nearest_center",
@@ -22,29 +20,16 @@ CAN_SPLIT = [
     "frequent_item_changes",
     "count_min_estimate",
     "count_min_frequent_items",
+    "count_min_first_alarm",
     "count_min_range_estimate",
     "load_points",
     "stream_new_items",
+    "stream_minute_frequent_items",
 ]
 
 
-def check(spark, data_dir, name):
-    columns, expected = sql_rows(data_dir, statements()[name])
-    result = reports()[name](spark, data_dir)
-    assert result.columns == columns
-    assert_rows(result, expected)
-
-
-@pytest.mark.parametrize("name", statements())
-def test_report_matches_sql(spark, data_dir, name):
-    check(spark, data_dir, name)
-
-
-@pytest.mark.parametrize("name", USE_CENTERS)
-def test_report_matches_sql_without_centers(spark, centerless_dir, name):
-    check(spark, centerless_dir, name)
-
-
-@pytest.mark.parametrize("name", CAN_SPLIT)
-def test_split_plan_matches_sql(spark, awkward_dir, split_plans, name):
-    check(spark, awkward_dir, name)
+@report_cases(statements(), centerless=USE_CENTERS, split=CAN_SPLIT)
+def test_report_matches_sql(case, case_dir, outcome):
+    columns, expected = sql_rows(case_dir, statements()[case.report])
+    assert outcome.columns == columns
+    assert_rows(outcome, expected)

@@ -98,7 +98,8 @@ def test_stream_frequent_items(spark, data_dir):
     lines = {row["seq"]: row for row in table_rows(data_dir, "item_lines")}.values()
     numbers = [row for row in lines if re.fullmatch("[+-]?[0-9]+", row["line"] or "")]
     short = [row for row in numbers if len(row["line"].lstrip("+-0")) < 20]
-    stream = [{**r, "item": int(r["line"])} for r in short if LONG_MIN <= int(r["line"]) <= LONG_MAX]
+    parsed = [{**row, "item": int(row["line"])} for row in short]
+    stream = [row for row in parsed if LONG_MIN <= row["item"] <= LONG_MAX]
     n = floor(0.75 * len(stream))
     stream = brute_force.accepted_batches(stream, n)
     counts, shape = histogram(stream), tables.sketch_shape(spark, data_dir, 3, 64)

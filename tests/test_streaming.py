@@ -113,7 +113,8 @@ def test_sizes_and_bad_lines_are_recorded_for_accepted_batches_only(spark, tmp_p
 
 def test_ingest_takes_late_rows_and_late_copies_in_any_order(spark, tmp_path):
     job = IngestItemsJob(spark, tmp_path)
-    for rows in ([(5, 2, "1"), (6, 2, None)], [(9, 7, "1")], [(1, 0, "3"), (5, 2, "1"), (6, 2, None)]):
+    first = [(5, 2, "1"), (6, 2, None)]
+    for rows in (first, [(9, 7, "1")], [(1, 0, "3"), *first]):
         job.absorb(Delivery.of(frame(spark, rows, LINES)))
     assert rows_of(job.result()) == [(1, 0, 3), (5, 2, 1), (9, 7, 1)]
     assert rows_of(job.store.read(QUARANTINE)) == [(6, 2, None, "empty")]
