@@ -31,6 +31,12 @@ _POINTS_PER_PICK = 32
 _UNUSABLE = "points must have finite coordinates and one common dimension"
 
 
+def require_quotas(quotas: Mapping[str | int, int]) -> None:
+    """Reject a negative quota, or one for the null label."""
+    if None in quotas or any(quota < 0 for quota in quotas.values()):
+        raise ValueError(f"quotas need a label and must not be negative: {dict(quotas)}")
+
+
 @dataclass(frozen=True)
 class Run:
     """The rules of one farthest-first traversal.
@@ -44,10 +50,8 @@ class Run:
     first_id: int | None = None
 
     def __post_init__(self):
-        if any(quota < 0 for quota in self.limits):
-            raise ValueError(f"quotas must not be negative: {dict(self.quotas)}")
-        if None in self.quotas:
-            raise ValueError("a null label cannot have a quota of its own")
+        require_quotas(self.quotas)
+        require_quotas({"others": self.others})
 
     @property
     def limits(self) -> list[int]:

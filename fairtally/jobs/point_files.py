@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fairtally.functions.kernels import Run
+from fairtally.functions.kernels import require_quotas
 from fairtally.functions.parsing import parse_point_lines, reject_faults
 from fairtally.operators.coresets import coreset_centers, require_shards
 from fairtally.operators.coverage import with_radius, with_radius_within
@@ -59,7 +59,8 @@ def clustering_report(
 
     Every center's row also has the group counts and the covering radius.
     """
-    _check_arguments(quotas, shards)
+    require_quotas(quotas)
+    require_shards(shards)
     loaded = load_points(lines, output_dir, (), dimension, strict)
     points = loaded.selectExpr("line_id AS id", "features", "grp")
     centers = with_radius(points, coreset_centers(points, quotas, shards, seed))
@@ -79,16 +80,11 @@ def clustering_per_file(
     strict: bool = False,
 ) -> DataFrame:
     """Cluster every file alone, all in the same Spark jobs. One without centers has no rows."""
-    _check_arguments(quotas, shards)
+    require_quotas(quotas)
+    require_shards(shards)
     loaded = load_points(lines, output_dir, ["file_name"], dimension, strict)
     points = loaded.withColumnRenamed("line_id", "id")
     centers = coreset_centers(points, quotas, shards, seed, by=["file_name"])
     return with_radius_within(points, centers, "file_name").selectExpr(
         "file_name", "center_rank", "id AS line_id", "grp", "n", "radius"
     )
-
-
-def _check_arguments(quotas: Quotas, shards: int) -> None:
-    """Fail before any data is read."""
-    Run(quotas)
-    require_shards(shards)

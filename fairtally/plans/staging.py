@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,8 @@ from fairtally.plans.limits import BROADCAST_BYTES
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
+_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CACHE_SETTING_LOCK = threading.Lock()
 _CONCURRENT_ACTIONS = 8
 
 
@@ -55,11 +58,23 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
         return
     try:
-        yield frame.persist()
+        yield _persist_coalesced(frame)
     finally:
         frame.unpersist()
 
 
+def _persist_coalesced(frame: DataFrame) -> DataFrame:
+    """Let Spark merge small partitions of this one cache, which many passes are about to read."""
+    conf = frame.sparkSession.conf
+    with _CACHE_SETTING_LOCK:
+        before = conf.get(_CACHE_SETTING)
+        conf.set(_CACHE_SETTING, "true")
+        try:
+            return frame.persist()
+        finally:
+            conf.set(_CACHE_SETTING, before)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A checkpointed frame with the figures that were measured while it was written."""

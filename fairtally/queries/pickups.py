@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairtally.operators import center_tuning, sites
 from fairtally.plans.staging import cached, scratch_folder
 from fairtally.sources import tables
-from fairtally.sources.feeds import split_into_loads
+from fairtally.sources.feeds import LiveFeed, split_into_loads
 from fairtally.streaming.centers import DailyCentersJob, DepotLoadJob
 
 SITES = {"A": 8, "B": 4}
@@ -29,13 +29,13 @@ def pickup_daily_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_center_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well each day would have been served by the centers of the day before."""
-    return sites.center_drift(tables.pickups(spark, data_dir, dated=True), SITES)
+    return sites.center_drift(tables.pickups(spark, data_dir, "day"), SITES)
 
 
 def stream_depot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pickups to their nearest depot and give each depot's load per day."""
     job = DepotLoadJob(spark, scratch_folder(spark, "depot-load"), tables.depots(spark, data_dir))
-    job.follow(tables.read_stream(spark, data_dir, "pickups"))
+    LiveFeed(tables.read_stream(spark, data_dir, "pickups")).send_to(job)
     return job.result()
 
 

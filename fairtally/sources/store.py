@@ -22,6 +22,7 @@ from copy import deepcopy
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fairtally.functions.sql import aggregate, empty_table
 from fairtally.sources.files import Folder
@@ -147,8 +148,7 @@ class Store:
             raise RuntimeError(f"table {table.name} can be changed only within a transaction")
         folder = f"{table.name}/{uuid.uuid4().hex}"
         self._own_parts.add(folder)
-        columns = [column.split()[0] for column in table.schema.split(",")]
-        rows.select(*columns).write.parquet(f"{self.root}/{folder}")
+        rows.to(StructType.fromDDL(table.schema)).write.parquet(f"{self.root}/{folder}")
         return {"folder": folder, "generation": generation}
 
     def _expire(self, commit: str) -> None:

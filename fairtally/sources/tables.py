@@ -74,24 +74,21 @@ def depots(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.selectExpr("depot_id", "array(lat, lon) AS features")
 
 
-def pickup_points(uploads: DataFrame, dated: bool = False) -> DataFrame:
-    """Turn pickup uploads, a table or a stream, into points, each pickup once.
+def pickup_points(uploads: DataFrame, *extra: str) -> DataFrame:
+    """Turn pickup uploads into points, each pickup once, with the ``extra`` columns.
 
-    If ``dated``, points also get their ``day``, and pickups without a time are left out.
+    One of those may be ``day``, which leaves out the pickups without a time.
     """
-    usable, day = uploads.where(_USABLE_PLACE), []
-    if dated:
+    usable = uploads.where(_USABLE_PLACE)
+    if "day" in extra:
         usable = usable.where("picked_at IS NOT NULL").selectExpr("*", "date(picked_at) AS day")
-        day = ["day"]
-    rows = usable.select("pickup_id", "lat", "lon", "grp", *day)
-    # Copies are equal throughout. Stream state needs only the id; a table hashes whole rows.
-    once = rows.dropDuplicates(["pickup_id"]) if rows.isStreaming else rows.distinct()
-    return once.selectExpr("pickup_id AS id", "array(lat, lon) AS features", "grp", *day)
+    once = usable.select("pickup_id", "lat", "lon", "grp", *extra).distinct()
+    return once.selectExpr("pickup_id AS id", "array(lat, lon) AS features", "grp", *extra)
 
 
-def pickups(spark: SparkSession, data_dir: str, dated: bool = False) -> DataFrame:
+def pickups(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """Return the pickups table as points."""
-    return pickup_points(read(spark, data_dir, "pickups"), dated)
+    return pickup_points(read(spark, data_dir, "pickups"), *extra)
 
 
 def hash_pairs(spark: SparkSession, data_dir: str, depth: int) -> tuple[HashPair, ...]:

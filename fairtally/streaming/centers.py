@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtally.functions.kernels import Run
+from fairtally.functions.kernels import require_quotas
 from fairtally.functions.sql import aggregate
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.assignment import nearest_center
 from fairtally.operators.sites import daily_centers
 from fairtally.operators.traversal import Quotas, traverse
 from fairtally.plans.joins import Touched
-from fairtally.plans.staging import snapshot
-from fairtally.sources.feeds import LiveFeed
+from fairtally.plans.staging import concurrently, snapshot
 from fairtally.sources.store import Table
 from fairtally.sources.tables import pickup_points
-from fairtally.streaming.job import OrderedJob
+from fairtally.streaming.job import OrderedJob, UnorderedJob
 
 CORESET = Table("coreset", "batch_id bigint, id bigint, features array<double>, grp string")
 HISTORY = Table(
@@ -26,6 +27,7 @@ DAILY_CENTERS = Table(
     "daily_centers",
     "day date, center_rank int, id bigint, features array<double>, grp string, radius double",
 )
+COUNTED_PICKUPS = Table("counted_pickups", "batch_id bigint, id bigint")
 DEPOT_LOAD = Table(
     "depot_load",
     "depot_id bigint, day date, n bigint, n_a bigint, n_b bigint, radius double",
@@ -38,8 +40,9 @@ class FairCentersJob(OrderedJob):
     """Keeps only each batch's own centers, and records the centers of that coreset per batch."""
 
     def __init__(self, spark: SparkSession, state_dir: str, quotas: Quotas):
-        self.quotas = Run(quotas).quotas
+        require_quotas(quotas)
         super().__init__(spark, state_dir, {"quotas": dict(quotas)})
+        self.quotas = quotas
 
     def update(self, rows: DataFrame) -> None:
         points = rows.select("batch_id", "id", "features", "grp")
@@ -67,11 +70,12 @@ class DailyCentersJob(OrderedJob):
     """Keeps each day's centers. A load of uploads recomputes only the days that it touches."""
 
     def __init__(self, spark: SparkSession, state_dir: str, quotas: Quotas):
-        self.quotas = Run(quotas).quotas
+        require_quotas(quotas)
         super().__init__(spark, state_dir, {"quotas": dict(quotas)})
+        self.quotas = quotas
 
     def update(self, rows: DataFrame) -> None:
-        loaded = pickup_points(rows, dated=True).sortWithinPartitions("day")
+        loaded = pickup_points(rows, "day").sortWithinPartitions("day")
         days = Touched(self.store.add(PICKUPS, loaded), "day")
         centers = daily_centers(days.select(self.store.read(PICKUPS)), self.quotas)
         self.store.replace(DAILY_CENTERS, days.replace(self.result(), centers.drop("dist", "n")))
@@ -80,29 +84,28 @@ class DailyCentersJob(OrderedJob):
         return self.store.read(DAILY_CENTERS)
 
 
-class DepotLoadJob(OrderedJob):
-    """Keeps each depot's pickups per day, their group mix and their largest distance.
-
-    Uploads may come in any order, so Spark's state store remembers the ids seen, with no
-    watermark, and each micro-batch of first sightings is one batch. Use the RocksDB state store
-    for long histories.
-    """
+class DepotLoadJob(UnorderedJob):
+    """Keeps each depot's pickups per day, their group mix and their largest distance."""
 
     def __init__(self, spark: SparkSession, state_dir: str, depots: DataFrame):
         (fingerprint,) = depots.selectExpr("bit_xor(xxhash64(depot_id, features))").first()
         super().__init__(spark, state_dir, {"depots": fingerprint})
         self.depots = depots
 
-    def follow(
-        self, uploads: DataFrame, interval: str | None = None, timeout: float | None = None
-    ) -> None:
-        """Run on a stream of pickup uploads; see :class:`LiveFeed` for when it ends."""
-        LiveFeed(pickup_points(uploads, dated=True), interval, timeout).send_to(self)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return pickup_points(rows, "day", "batch_id")
+
+    def seen(self) -> DataFrame:
+        return self.store.read(COUNTED_PICKUPS)
 
     def update(self, rows: DataFrame) -> None:
         served = nearest_center(rows, self.depots, ["day", "grp"], "depot_id")
         loads = aggregate(served, DEPOT_LOAD.key, **group_mix(), radius="max(dist)")
-        self.store.add(DEPOT_LOAD, loads.where("depot_id IS NOT NULL"))
+        concurrently(
+            self.spark,
+            partial(self.store.add, DEPOT_LOAD, loads.where("depot_id IS NOT NULL")),
+            partial(self.store.add, COUNTED_PICKUPS, rows),
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(DEPOT_LOAD)

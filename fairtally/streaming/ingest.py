@@ -6,46 +6,43 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtally.functions.parsing import reject_faults
-from fairtally.plans.joins import unseen
-from fairtally.plans.staging import concurrently, snapshot
-from fairtally.sources.feeds import Delivery
+from fairtally.functions.parsing import parse_item_lines, reject_faults
+from fairtally.plans.staging import concurrently
 from fairtally.sources.store import Table
-from fairtally.streaming.job import Job
-from fairtally.streaming.line_jobs import QUARANTINE, parse_once
+from fairtally.streaming.job import UnorderedJob
 
 ITEMS = Table("items", "seq bigint, batch_id bigint, item bigint")
-_LINE_KEY = ["batch_id", "seq"]
+QUARANTINE = Table("quarantine", "seq bigint, batch_id bigint, line string, fault string")
 
 
-class IngestItemsJob(Job):
-    """Puts every line in the items table or the quarantine, once, in whatever order it comes.
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Parse item lines and remove copies. Only a bad line keeps its text."""
+    kept = ("seq", "batch_id", "item", "IF(fault IS NULL, NULL, line) AS line", "fault")
+    return parse_item_lines(lines).selectExpr(*kept).distinct()
 
-    The two tables are themselves the memory of what was seen. A copy lies in its original's
-    batch, so only the delivery's range of batches is looked up.
-    """
+
+class IngestItemsJob(UnorderedJob):
+    """Puts every line in the items table or, unless ``strict`` fails it, in the quarantine."""
 
     def __init__(self, spark: SparkSession, state_dir: str, strict: bool = False):
         super().__init__(spark, state_dir)
         self.strict = strict
 
-    def absorb(self, delivery: Delivery) -> None:
-        lines = snapshot(parse_once(delivery.rows), faults="count(fault)")
-        if lines.metrics["faults"] and self.strict:
-            reject_faults(lines.frame)
-
-        fresh, newest = lines.frame, delivery.last_batch
-        if self.last_batch is not None and delivery.first_batch <= self.last_batch:
-            good, bad = (self.store.read(table).select(*_LINE_KEY) for table in (ITEMS, QUARANTINE))
-            nearby = good.union(bad).where(f"batch_id BETWEEN {delivery.first_batch} AND {newest}")
-            fresh, newest = unseen(lines, nearby, _LINE_KEY), max(newest, self.last_batch)
-
-        writes = [partial(self.store.add, ITEMS, fresh.where("fault IS NULL"))]
-        if lines.metrics["faults"]:
-            writes.append(partial(self.store.add, QUARANTINE, fresh.where("fault IS NOT NULL")))
-        with self.store.transaction():
-            concurrently(self.spark, *writes)
-            self.store.progress["last_batch"] = newest
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return parse_once(rows)
+
+    def seen(self) -> DataFrame:
+        good, bad = (self.store.read(t).select("batch_id", "seq") for t in (ITEMS, QUARANTINE))
+        return good.union(bad)
+
+    def update(self, rows: DataFrame) -> None:
+        if self.strict:
+            reject_faults(rows)
+        concurrently(
+            self.spark,
+            partial(self.store.add, ITEMS, rows.where("fault IS NULL")),
+            partial(self.store.add, QUARANTINE, rows.where("fault IS NOT NULL")),
+        )
 
     def result(self) -> DataFrame:
         """Return ``seq``, ``batch_id`` and ``item`` of every good line."""

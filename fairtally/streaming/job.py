@@ -1,4 +1,4 @@
-"""What all incremental jobs share: a store, and the rule that a batch counts exactly once."""
+"""What all incremental jobs share: a store, and the rule that a row counts exactly once."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairtally.plans.joins import unseen
+from fairtally.plans.staging import checkpoint, snapshot
 from fairtally.sources.feeds import Delivery
 from fairtally.sources.store import Store
 
@@ -39,6 +41,10 @@ class Job(ABC):
     def absorb(self, delivery: Delivery) -> None:
         """Take in one delivery. Taking it in again changes nothing."""
 
+    @abstractmethod
+    def update(self, rows: DataFrame) -> None:
+        """Change the store's tables for rows that are new. A transaction is open."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """Return the result as of the last commit."""
@@ -64,6 +70,29 @@ class OrderedJob(Job):
             self.update(rows)
             self.store.progress["last_batch"] = delivery.last_batch
 
+
+class UnorderedJob(Job):
+    """A job for rows in any order, which remembers in a table the keys that it has seen.
+
+    Copies of a row share its batch, so only the delivery's range of batches is looked up, and
+    a delivery of new batches needs no lookup at all.
+    """
+
+    def absorb(self, delivery: Delivery) -> None:
+        delivered = snapshot(self.prepare(delivery.rows))
+        fresh, newest = delivered.frame, delivery.last_batch
+        if self.last_batch is not None and delivery.first_batch <= self.last_batch:
+            nearby = self.seen().where(f"batch_id BETWEEN {delivery.first_batch} AND {newest}")
+            fresh = checkpoint(unseen(delivered, nearby, nearby.columns))
+            newest = max(newest, self.last_batch)
+        with self.store.transaction():
+            self.update(fresh)
+            self.store.progress["last_batch"] = newest
+
     @abstractmethod
-    def update(self, rows: DataFrame) -> None:
-        """Change the store's tables for rows of new batches, within a transaction."""
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Turn delivered rows into the job's own, without copies."""
+
+    @abstractmethod
+    def seen(self) -> DataFrame:
+        """Return the key, ``batch_id`` included, of every row that :meth:`update` has had."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairtally.functions.hashing import SketchShape
-from fairtally.functions.parsing import parse_item_lines, reject_faults
+from fairtally.functions.parsing import reject_faults
 from fairtally.functions.sql import aggregate, parameter_table
 from fairtally.operators.alarms import count_min_frequent_items
 from fairtally.operators.count_min import merge_sketches, sketch_of_counts
@@ -19,9 +19,9 @@ from fairtally.operators.frequency import batch_reaching, keep_frequent
 from fairtally.operators.sticky import Sampling, extend_per_batch
 from fairtally.plans.staging import concurrently, snapshot
 from fairtally.sources.store import Table
+from fairtally.streaming.ingest import QUARANTINE, parse_once
 from fairtally.streaming.job import OrderedJob
 
-QUARANTINE = Table("quarantine", "seq bigint, batch_id bigint, line string, fault string")
 BATCH_SIZES = Table("batch_sizes", "batch_id bigint, batch_size bigint")
 DISTINCT_ITEMS = Table("distinct_items", "item bigint", key=("item",))
 HISTOGRAM = Table("histogram", "item bigint, true_freq bigint", ("item",), {"true_freq": "sum"})
@@ -30,12 +30,6 @@ SKETCH = Table("sketch", "hash_row bigint, bucket int, cnt bigint")
 ALARMED_ITEMS = Table("count_min_items", "item bigint", key=("item",))
 
 
-def parse_once(lines: DataFrame) -> DataFrame:
-    """Parse item lines and remove copies. Only a bad line keeps its text."""
-    kept = ("seq", "batch_id", "item", "IF(fault IS NULL, NULL, line) AS line", "fault")
-    return parse_item_lines(lines).selectExpr(*kept).distinct()
-
-
 class LineJob(OrderedJob):
     """Accepts each batch that fewer than ``limit`` items precede, so the last one counts whole.
 

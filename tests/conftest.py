@@ -13,6 +13,10 @@ from tests import datasets
 from tests.support import TINY_LIMITS, settings
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", help="the folder under TEST_DATA_DIR to test on (sf0.001)")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -33,8 +37,9 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_dir(pytestconfig) -> str:
+    sample = pytestconfig.getoption("sample", None) or "sf0.001"
+    return str(Path(os.environ["TEST_DATA_DIR"]) / sample)
 
 
 @pytest.fixture(scope="session")

@@ -189,7 +189,7 @@ def test_depot_load_ignores_a_copy_that_arrives_after_a_restart(spark, tmp_path)
     for upload in ([first], [first], [first, (2, 0, noon, 1.0, 0.0, "B")]):
         frame(spark, upload, schema).write.mode("append").parquet(f"{tmp_path}/pickups.parquet")
         job = centers.DepotLoadJob(spark, tmp_path / "state", depots)
-        job.follow(tables.read_stream(spark, str(tmp_path), "pickups"))
+        LiveFeed(tables.read_stream(spark, str(tmp_path), "pickups")).send_to(job)
     assert rows_of(job.result()) == [(1, noon.date(), 2, 1, 1, 5.0)]
     with pytest.raises(SettingsMismatch):
         centers.DepotLoadJob(spark, tmp_path / "state", depots.limit(0))
