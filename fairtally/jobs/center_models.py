@@ -8,12 +8,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairtally.functions.kernels.farthest import Quotas
 from fairtally.functions.sql import aggregate
 from fairtally.operators.assignment import nearest_center
 from fairtally.operators.coresets import coreset_centers, weighted_coreset
 from fairtally.operators.coverage import assign_clusters, covering_radius
 from fairtally.operators.frequency import batch_reaching
-from fairtally.operators.traversal import Quotas, traverse
+from fairtally.operators.traversal import traverse
 from fairtally.plans.staging import snapshot
 from fairtally.sources.store import Store, Table
 

@@ -7,12 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fairtally.functions.kernels import require_quotas
+from fairtally.functions.kernels.farthest import Quotas, require_quotas
 from fairtally.functions.parsing import parse_point_lines, reject_faults
 from fairtally.operators.coresets import coreset_centers, require_shards
 from fairtally.operators.coverage import with_radius, with_radius_within
 from fairtally.operators.groups import group_counts
-from fairtally.operators.traversal import Quotas
 from fairtally.plans.staging import cached, concurrently
 from fairtally.sources.point_files import check_dimension
 from fairtally.sources.store import Store, Table

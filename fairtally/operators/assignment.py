@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fairtally.functions.kernels import CenterSets
+from fairtally.functions.kernels.nearest import CenterSets, Matches
 from fairtally.functions.sql import aggregate
 from fairtally.operators.traversal import GROUP_VALUES
 from fairtally.plans.joins import lookup
@@ -27,7 +27,7 @@ from fairtally.plans.staging import snapshot
 # This many centers can be fetched to see their size; more are measured on the executors first.
 _FEW_CENTERS = 1024
 
-Matcher = Callable[[CenterSets, pa.RecordBatch], Iterator[tuple]]
+Matcher = Callable[[CenterSets, pa.RecordBatch], Iterator[Matches]]
 
 
 def nearest_center(

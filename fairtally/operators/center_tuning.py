@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairtally.functions.kernels import Run
+from fairtally.functions.kernels.farthest import Quotas, Run
 from fairtally.functions.sql import aggregate, parameter_table
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.coresets import as_points, require_shards, shard_points
 from fairtally.operators.coverage import covering_radius, radius_curve
-from fairtally.operators.traversal import Quotas, eligible, traverse, traverse_runs
+from fairtally.operators.traversal import eligible, traverse_runs
 from fairtally.plans.staging import checkpoint, snapshot
 
 
@@ -85,9 +85,17 @@ def price_of_fairness(points: DataFrame, quotas: Quotas) -> DataFrame:
 
 
 def centers_for_target(points: DataFrame, quotas: Quotas, shrink: float) -> DataFrame:
-    """Keep centers until the radius is at most ``shrink`` times that of the first one alone."""
-    curve = snapshot(radius_curve(points, traverse(points, quotas)), first="max(radius)")
-    target = shrink * (curve.metrics["first"] or 0.0)
+    """Add centers until the radius is at most ``shrink`` times that of the first one alone.
+
+    The traversal stops once the eligible points are that near. It is repeated to its end only if
+    a point without a quota is then still too far away.
+    """
+    for run in (Run(quotas, stop_share=shrink), Run(quotas)):
+        centers = traverse_runs(points, [run]).drop("run")
+        curve = snapshot(radius_curve(points, centers), first="max(radius)", last="min(radius)")
+        target = shrink * (curve.metrics["first"] or 0.0)
+        if curve.rows in (0, run.size) or curve.metrics["last"] <= target:
+            break
     marked = curve.frame.withColumn("reached", F.col("radius") <= target)
     needed = marked.selectExpr("count_if(NOT reached) + 1").scalar()
     return marked.where(F.col("center_rank") <= needed)

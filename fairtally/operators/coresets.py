@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.functions.hashing import seeded_hash
+from fairtally.functions.kernels.farthest import Quotas
 from fairtally.functions.sql import aggregate
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.assignment import nearest_within
-from fairtally.operators.traversal import Quotas, traverse
+from fairtally.operators.traversal import traverse
 from fairtally.plans.staging import checkpoint
 
 

@@ -7,7 +7,8 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fairtally.functions.kernels import coordinates, radius_after_each
+from fairtally.functions.kernels.batches import coordinates
+from fairtally.functions.kernels.nearest import radius_after_each
 from fairtally.functions.sql import aggregate, double
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.assignment import (

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairtally.functions.kernels.farthest import Quotas
 from fairtally.functions.sql import aggregate, parameter_table
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.coresets import coreset_centers
 from fairtally.operators.coverage import assign_clusters, with_radius
-from fairtally.operators.traversal import Quotas, traverse
+from fairtally.operators.traversal import traverse
 from fairtally.plans.staging import checkpoint
 
 

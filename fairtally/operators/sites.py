@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fairtally.functions.kernels.farthest import Quotas
 from fairtally.functions.sql import aggregate, double
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.assignment import nearest_center, nearest_within
 from fairtally.operators.coverage import radius_curve, with_radius_within
 from fairtally.operators.frequency import keep_frequent
-from fairtally.operators.traversal import Quotas, traverse
+from fairtally.operators.traversal import traverse
 from fairtally.plans.staging import cached, checkpoint
 
 

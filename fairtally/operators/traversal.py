@@ -14,7 +14,7 @@ to six scans, where choosing one center per scan would take as many as there are
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -23,15 +23,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fairtally.functions.hashing import seeded_hash
-from fairtally.functions.kernels import Run, challengers, chunks, farthest_first_runs, whole_groups
+from fairtally.functions.kernels.batches import chunks, whole_groups
+from fairtally.functions.kernels.farthest import Quotas, Run, challengers, farthest_first
 from fairtally.functions.sql import aggregate
 from fairtally.plans.joins import lookup
 from fairtally.plans.limits import TASK_VALUES
 from fairtally.plans.ranking import top_rows
 from fairtally.plans.staging import Snapshot, snapshot
 
-Quotas = Mapping[str | int, int]
-
 # What a group of points weighs against TASK_VALUES: coordinates, id and label.
 GROUP_VALUES = "sum(array_size(features) + 2)"
 
@@ -124,7 +123,7 @@ def _traverse_gathered(points: DataFrame, runs: Sequence[Run], by: Sequence[str]
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, by):
-            yield from farthest_first_runs(table, by, runs)
+            yield from farthest_first(table, by, runs)
 
     grouped = points.repartition(*by).sortWithinPartitions(*by) if by else points.repartition(1)
     return grouped.mapInArrow(pick, _pick_schema(points))
@@ -140,7 +139,7 @@ def _traverse_in_place(points: DataFrame, runs: Sequence[Run]) -> DataFrame:
         return opening.frame.drop("_group")
 
     picks, previous = opening.frame, None
-    while True:
+    for _ in range(max(run.size for run in runs) + 2):
         guess = snapshot(
             _traverse_gathered(_finalists(picks), runs, ["_group", "run"]),
             checksum="bit_xor(xxhash64(_group, run, center_rank, id))",
@@ -148,6 +147,7 @@ def _traverse_in_place(points: DataFrame, runs: Sequence[Run]) -> DataFrame:
         if guess.metrics == previous:
             return guess.frame.drop("_group")
         picks, previous = _challenge(points, runs, guess), guess.metrics
+    raise RuntimeError("the traversal did not settle, so the points changed between scans")
 
 
 def _challenge(points: DataFrame, runs: Sequence[Run], guess: Snapshot | None) -> DataFrame:

@@ -86,6 +86,8 @@ class LiveFeed:
 
     def send_to(self, *jobs: Consumer) -> None:
         """Run the stream. Its position is kept in the first job's folder."""
+        if all(job.finished for job in jobs):
+            return
         spark = self.rows.sparkSession
         if self.interval and spark.conf.get(CLEANUP_SETTING, "false") != "true":
             log.warning("set %s, or checkpoints will pile up while the feed runs", CLEANUP_SETTING)

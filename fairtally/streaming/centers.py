@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtally.functions.kernels import require_quotas
+from fairtally.functions.kernels.farthest import Quotas, require_quotas
 from fairtally.functions.sql import aggregate
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.assignment import nearest_center
 from fairtally.operators.sites import daily_centers
-from fairtally.operators.traversal import Quotas, traverse
+from fairtally.operators.traversal import traverse
 from fairtally.plans.joins import Touched
 from fairtally.plans.staging import concurrently, snapshot
 from fairtally.sources.store import Table

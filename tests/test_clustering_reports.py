@@ -290,6 +290,7 @@ def fair_clustering_per_file(data_dir):
 
 CAN_SPLIT = [
     "fair_fft",
+    "centers_for_target_radius",
     "weighted_coreset",
     "shard_count_sweep",
     "multi_start_fair_fft",

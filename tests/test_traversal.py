@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from fairtally.functions import kernels
-from fairtally.functions.kernels import Run
+from fairtally.functions.kernels import batches
+from fairtally.functions.kernels.farthest import Run, challengers, farthest_first
 from fairtally.operators import coresets, traversal
+from fairtally.operators.center_tuning import centers_for_target
 from fairtally.operators.coverage import with_radius
 from fairtally.plans.limits import BROADCAST_BYTES
 from fairtally.sources.frames import points_from
@@ -86,6 +87,21 @@ def test_one_shard_gives_the_plain_traversal(spark):
     assert in_order(coresets.coreset_centers(points, quotas, shards=10_000)) == plain
 
 
+@pytest.mark.parametrize(
+    ("stray", "reached"),
+    [
+        ([90.0, 0.0], [False, True]),
+        ([0.0, 40.0], [False, False, True]),
+        ([0.0, -90.0], [False, False, False, False]),
+    ],
+)
+def test_a_point_without_quota_can_hold_up_the_target(spark, stray, reached):
+    places = [[0.0, 0.0], [100.0, 0.0], [0.0, 20.0], [1.0, 0.0]]
+    points = frame(spark, [*((i, at, "A") for i, at in enumerate(places)), (9, stray, "C")], POINTS)
+    centers = centers_for_target(points, {"A": 9}, shrink=0.25)
+    assert rows_of(centers.select("id", "reached")) == list(enumerate(reached))
+
+
 def test_equal_points_all_qualify(spark):
     points = frame(spark, [(i, [1.0], "AB"[i % 2]) for i in range(9)], POINTS)
     assert in_order(traversal.fair_fft(points, {"A": 1, "B": 3})) == [0, 1, 3, 5]
@@ -136,8 +152,8 @@ def grid_points(grid, groups):
 def test_groups_stepping_together_match_each_group_alone(grid, quotas, groups):
     points = grid_points(grid, groups)
     table = arrow_table(points, f"{POINTS}, tag int")
-    batches = kernels.farthest_first_runs(table, ["tag"], [Run(quotas)])
-    picks = [row for batch in batches for row in batch.to_pylist()]
+    picked = farthest_first(table, ["tag"], [Run(quotas)])
+    picks = [row for batch in picked for row in batch.to_pylist()]
     for tag, members in brute_force.grouped(points, lambda p: p.tag).items():
         expected = brute_force.traverse(members, quotas)
         assert [row["id"] for row in picks if row["tag"] == tag] == [c.id for c in expected]
@@ -154,17 +170,17 @@ def test_chunks_name_the_true_center_after_any_correct_prefix(grid, quotas, chun
     named = {
         (row["center_rank"], row["id"])
         for start in range(0, len(table), chunk_rows)
-        for batch in kernels.challengers(table.slice(start, chunk_rows), [Run(quotas)], guess)
+        for batch in challengers(table.slice(start, chunk_rows), [Run(quotas)], guess)
         for row in batch.to_pylist()
     }
     assert {(rank, center.id) for rank, center in enumerate(truth[: known + 1], 1)} <= named
 
 
 def test_recut_batches_never_split_a_group(monkeypatch):
-    monkeypatch.setattr(kernels, "_CHUNK", 4)
+    monkeypatch.setattr(batches, "BLOCK", 4)
     keys = [None] * 3 + [1] * 11 + [2, 3, 3, 4] + [5] * 6
-    batches = pa.table({"key": keys}).to_batches(max_chunksize=3)
-    tables = [table["key"].to_pylist() for table in kernels.whole_groups(batches, ["key"])]
+    cut = pa.table({"key": keys}).to_batches(max_chunksize=3)
+    tables = [table["key"].to_pylist() for table in batches.whole_groups(cut, ["key"])]
     assert len(tables) > 2
     assert [key for table in tables for key in table] == keys
     assert sum(len(set(table)) for table in tables) == len(set(keys))
