@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fairtally.functions.kernels.batches import coordinates
 from fairtally.functions.kernels.nearest import radius_after_each
@@ -104,25 +106,28 @@ def plan_radii(points: DataFrame, proposals: DataFrame, usable: str) -> DataFram
     return sizes.join(radii, "plan_id", "left")
 
 
-def group_coverage(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """Show how each plan serves groups A and B, by any of its centers and by the group's own."""
-    scoped = centers.selectExpr(
-        "plan_id",
-        "explode(IF(grp IN ('A', 'B'), array('any', grp), array('any'))) AS scope",
-        "center_id",
-        "features",
-    )
-    matched = nearest_per_set(
-        points.where("grp IN ('A', 'B')"), scoped, ["plan_id", "scope"], ["grp"], "center_id"
-    )
-    served = aggregate(
-        matched.where("scope IN ('any', grp)"),
-        ["plan_id", "grp"],
-        n_points="count_if(scope = 'any')",
-        radius_any="max(dist) FILTER (WHERE scope = 'any')",
-        mean_any="avg(dist) FILTER (WHERE scope = 'any')",
-        radius_own="max(dist) FILTER (WHERE scope = grp)",
-    )
+def group_coverage(points: DataFrame, centers: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Show how each plan serves each label, by any of its centers and by the label's own."""
+
+    def serve(label: str) -> DataFrame:
+        has_label = F.col("grp") == label
+        sets = [
+            rows.selectExpr("plan_id", f"{is_own} AS is_own", "center_id", "features")
+            for rows, is_own in ((centers, False), (centers.where(has_label), True))
+        ]
+        matched = nearest_per_set(
+            points.where(has_label), DataFrame.union(*sets), ["plan_id", "is_own"], [], "center_id"
+        )
+        return aggregate(
+            matched,
+            ["plan_id"],
+            n_points="count_if(NOT is_own)",
+            radius_any="max(dist) FILTER (WHERE NOT is_own)",
+            mean_any="avg(dist) FILTER (WHERE NOT is_own)",
+            radius_own="max(dist) FILTER (WHERE is_own)",
+        ).withColumn("grp", F.lit(label))
+
+    served = reduce(DataFrame.union, map(serve, labels))
     own = aggregate(centers, ["plan_id", "grp"], n_centers="count(*)")
     return served.join(own, ["plan_id", "grp"], "left").selectExpr(
         "plan_id",

@@ -3,6 +3,7 @@
 A traversal starts at the smallest eligible id and keeps adding the eligible point farthest from
 its nearest center of any label, ties to the smallest id. A point is eligible while it is
 unchosen and its label has quota left. Unused quota is not passed on, and distance 0 qualifies.
+Rows that repeat an id are one point.
 
 A group that is measured to fit a task is traversed there. A larger group, or a whole table, stays
 where it is and is solved by guessing and checking. Every chunk of it follows the guessed centers
@@ -131,8 +132,9 @@ def _traverse_gathered(points: DataFrame, runs: Sequence[Run], by: Sequence[str]
 
 def _traverse_in_place(points: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """Improve a guess for each ``_group`` until it reproduces itself."""
+    # Without a guess each chunk is traversed alone. The shuffle packs the picks into few files.
     opening = snapshot(
-        _challenge(points, runs, None),
+        _challenge(points, runs, None).repartition("id"),
         one_chunk="count_if(center_rank = 1) = size(collect_set(run))",
     )
     if opening.metrics["one_chunk"]:

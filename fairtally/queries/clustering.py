@@ -74,7 +74,7 @@ def kcenter_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each proposed plan leaves each group, from any center and from its own."""
     centers = tables.proposed_centers(spark, data_dir)
-    return coverage.group_coverage(tables.points(spark, data_dir), centers)
+    return coverage.group_coverage(tables.points(spark, data_dir), centers, labels=["A", "B"])
 
 
 def coverage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.operators import center_tuning, sites
-from fairtally.plans.staging import cached, scratch_folder
+from fairtally.plans.staging import scratch_folder
 from fairtally.sources import tables
 from fairtally.sources.feeds import LiveFeed, split_into_loads
 from fairtally.streaming.centers import DailyCentersJob, DepotLoadJob
@@ -15,8 +15,8 @@ SITES = {"A": 8, "B": 4}
 
 def price_of_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare 8 A and 8 B centers with 16 that are picked without regard to groups."""
-    with cached(tables.pickups(spark, data_dir)) as pickups:
-        return center_tuning.price_of_fairness(pickups, {"A": 8, "B": 8})
+    pickups = tables.pickups(spark, data_dir, copies=True)
+    return center_tuning.price_of_fairness(pickups, {"A": 8, "B": 8})
 
 
 def pickup_daily_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_depot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_depots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose 8 A and 4 B new sites where today's depots are farthest away."""
-    pickups, depots = tables.pickups(spark, data_dir), tables.depots(spark, data_dir)
+    pickups, depots = tables.pickups(spark, data_dir, copies=True), tables.depots(spark, data_dir)
     chosen = sites.extend_depots(pickups, depots, SITES)
     return chosen.selectExpr("center_rank", "id AS pickup_id", "grp", "dist", "radius")
 

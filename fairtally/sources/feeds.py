@@ -91,14 +91,11 @@ class LiveFeed:
         spark = self.rows.sparkSession
         if self.interval and spark.conf.get(CLEANUP_SETTING, "false") != "true":
             log.warning("set %s, or checkpoints will pile up while the feed runs", CLEANUP_SETTING)
-        position, first_batch = f"{jobs[0].state_dir}/stream", 0
-        if not self.resumable:
-            position = scratch_folder(spark, "stream")
-            taken = [job.last_batch for job in jobs if job.last_batch is not None]
-            first_batch = max(taken, default=-1) + 1
+        home = Folder(spark, jobs[0].state_dir if self.resumable else scratch_folder(spark, "feed"))
+        first_batch = None if "batch_id" in self.rows.columns else _first_batch(home, jobs)
 
         def deliver(rows: DataFrame, epoch: int) -> None:
-            if "batch_id" in rows.columns:
+            if first_batch is None:
                 _offer(Delivery.of(rows), jobs)
                 return
             with cached(rows):
@@ -108,7 +105,7 @@ class LiveFeed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = self.rows.writeStream.trigger(**trigger)
         deadline = None if self.timeout is None else time.monotonic() + self.timeout
-        with _running(writer, deliver, position) as query:
+        with _running(writer, deliver, f"{home.path}/stream") as query:
             while not query.awaitTermination(_POLL_SECONDS):
                 if all(job.finished for job in jobs) or (deadline and time.monotonic() > deadline):
                     break
@@ -201,6 +198,14 @@ def split_into_loads(archive: DataFrame, loads: int) -> list[Delivery]:
     ]
 
 
+def _first_batch(home: Folder, jobs: Sequence[Consumer]) -> int:
+    """Number a new stream on from what the jobs have had, and a resumed one as it was before."""
+    if not home.names("numbering"):
+        taken = [job.last_batch for job in jobs if job.last_batch is not None]
+        home.publish_text("numbering/first_batch", str(max(taken, default=-1) + 1))
+    return int(home.read_text("numbering/first_batch"))
+
+
 def _offer(delivery: Delivery | None, jobs: Sequence[Consumer]) -> None:
     if delivery:
         for job in jobs:

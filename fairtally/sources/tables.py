@@ -74,21 +74,23 @@ def depots(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.selectExpr("depot_id", "array(lat, lon) AS features")
 
 
-def pickup_points(uploads: DataFrame, *extra: str) -> DataFrame:
-    """Turn pickup uploads into points, each pickup once, with the ``extra`` columns.
+def pickup_points(uploads: DataFrame, *extra: str, copies: bool = False) -> DataFrame:
+    """Turn pickup uploads into points with the ``extra`` columns.
 
-    One of those may be ``day``, which leaves out the pickups without a time.
+    One of those may be ``day``, which leaves out the pickups without a time. Work that counts
+    nothing can keep the ``copies`` of a pickup and so save a shuffle.
     """
     usable = uploads.where(_USABLE_PLACE)
     if "day" in extra:
         usable = usable.where("picked_at IS NOT NULL").selectExpr("*", "date(picked_at) AS day")
-    once = usable.select("pickup_id", "lat", "lon", "grp", *extra).distinct()
-    return once.selectExpr("pickup_id AS id", "array(lat, lon) AS features", "grp", *extra)
+    if not copies:
+        usable = usable.select("pickup_id", "lat", "lon", "grp", *extra).distinct()
+    return usable.selectExpr("pickup_id AS id", "array(lat, lon) AS features", "grp", *extra)
 
 
-def pickups(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+def pickups(spark: SparkSession, data_dir: str, *extra: str, copies: bool = False) -> DataFrame:
     """Return the pickups table as points."""
-    return pickup_points(read(spark, data_dir, "pickups"), *extra)
+    return pickup_points(read(spark, data_dir, "pickups"), *extra, copies=copies)
 
 
 def hash_pairs(spark: SparkSession, data_dir: str, depth: int) -> tuple[HashPair, ...]:

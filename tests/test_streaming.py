@@ -13,13 +13,8 @@ from fairtally.sources.feeds import Delivery, LiveFeed, Replay
 from fairtally.sources.files import Folder
 from fairtally.sources.store import SettingsMismatch
 from fairtally.streaming import centers, counters, windows
-from fairtally.streaming.ingest import IngestItemsJob
-from fairtally.streaming.line_jobs import (
-    BATCH_SIZES,
-    QUARANTINE,
-    DistinctItemsJob,
-    FrequentItemsJob,
-)
+from fairtally.streaming.ingest import QUARANTINE, IngestItemsJob
+from fairtally.streaming.line_jobs import BATCH_SIZES, DistinctItemsJob, FrequentItemsJob
 from tests.support import arrivals_of, frame, rows_of
 from tests.test_counting import BATCHES, SAMPLING, SHAPE
 
@@ -140,6 +135,14 @@ def test_a_source_that_cannot_be_resumed_adds_to_the_stored_state(spark, tmp_pat
     assert rows_of(report) == [(5, 3, 3)]
 
 
+def test_bare_lines_continue_after_a_replayed_archive(spark, tmp_path):
+    job = DistinctItemsJob(spark, tmp_path / "state", threshold=99)
+    Replay(frame(spark, [(1, 40, "7")], LINES)).send_to(job)
+    for start, batch in enumerate([[7, 8], [9]]):
+        feeds.text_lines(spark, write_batches(tmp_path / "in", [batch], start)).send_to(job)
+    assert rows_of(job.store.read(BATCH_SIZES)) == [(40, 1), (41, 2), (42, 1)]
+
+
 @pytest.mark.parametrize(("threshold", "timeout"), [(2, None), (99, 4)])
 def test_an_endless_feed_stops_at_the_threshold_or_the_timeout(spark, tmp_path, threshold, timeout):
     folder = write_batches(tmp_path / "in", [[1, 2, 2]])
