@@ -43,7 +43,8 @@ class Case(NamedTuple):
     plan: str = "one_step"
 
 
-def report_cases(names, centerless, split):
+def report_cases(names, centerless=(), split=()):
+    """Parametrize a test that takes ``case_dir`` and a report's ``outcome`` on that folder."""
     cases = [Case(name, "awkward", "split") for name in split]
     cases += [Case(name, data) for name in names for data in ("sample", "awkward", "barren")]
     cases += [Case(name, "centerless") for name in centerless]

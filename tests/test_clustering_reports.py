@@ -4,7 +4,6 @@ from collections import Counter
 from datetime import timedelta
 from math import ceil, sqrt
 
-from fairtally.queries import reports
 from tests.brute_force import (
     Point,
     coreset,
@@ -306,21 +305,23 @@ def test_report_matches_brute_force(case, case_dir, outcome):
     assert_rows(outcome, EXPECTED[case.report](case_dir))
 
 
-def test_shards_are_balanced_overall_and_within_groups(spark, data_dir):
-    rows = reports()["shard_points"](spark, data_dir).collect()
-    assert Counter(row[:2] for row in rows) == Counter((p.id, p.grp) for p in labelled(data_dir))
+@report_cases(["shard_points"])
+def test_shards_are_balanced_overall_and_within_groups(case_dir, outcome):
+    rows = outcome.collect()
+    assert Counter(row[:2] for row in rows) == Counter((p.id, p.grp) for p in labelled(case_dir))
     for members in (rows, *([row for row in rows if row.grp == label] for label in "AB")):
         sizes, mean = Counter(row.shard for row in members), len(members) / 64
         assert set(sizes) <= set(range(64))
         assert all(abs(sizes[shard] - mean) <= 6 * sqrt(mean) + 6 for shard in range(64))
 
 
-def test_coverage_quantiles_lie_at_their_position(spark, data_dir):
-    points = labelled(data_dir)
-    proposals = [r for r in table_rows(data_dir, "proposed_centers") if is_usable(r["features"], 8)]
+@report_cases(["coverage_quantiles"])
+def test_coverage_quantiles_lie_at_their_position(case_dir, outcome):
+    points = labelled(case_dir)
+    proposals = [r for r in table_rows(case_dir, "proposed_centers") if is_usable(r["features"], 8)]
     centers = [Point(0, row["features"], None, row["plan_id"]) for row in proposals]
     plans = grouped(centers, lambda center: center.tag)
-    rows = reports()["coverage_quantiles"](spark, data_dir).collect()
+    rows = outcome.collect()
     assert len(rows) == (4 * len(plans) if points else 0)
     for row in rows:
         dists = sorted(nearest(point, plans[row.plan_id])[0] for point in points)

@@ -6,10 +6,9 @@ from math import floor
 from operator import itemgetter
 
 from fairtally.operators.sticky import Sampling
-from fairtally.queries import items, streams
 from fairtally.sources import tables
 from tests import brute_force
-from tests.support import LONG_MAX, LONG_MIN, assert_rows, sql_rows, table_rows
+from tests.support import LONG_MAX, LONG_MIN, assert_rows, report_cases, sql_rows, table_rows
 
 
 def occurrences(data_dir):
@@ -26,53 +25,58 @@ def histogram(stream):
     return Counter(row["item"] for row in stream)
 
 
-def test_sticky_sample(spark, data_dir):
-    stream = occurrences(data_dir)
-    dictionary = brute_force.sticky_per_batch(stream, draws(spark, data_dir, len(stream)))
+@report_cases(["sticky_sample"])
+def test_sticky_sample(spark, case_dir, outcome):
+    stream = occurrences(case_dir)
+    dictionary = brute_force.sticky_per_batch(stream, draws(spark, case_dir, len(stream)))
     expected = [(item, *entry) for item, entry in dictionary.items()]
-    assert_rows(items.sticky_sample(spark, data_dir), expected)
+    assert_rows(outcome, expected)
 
 
-def test_sticky_frequent_items(spark, data_dir):
-    stream = occurrences(data_dir)
+@report_cases(["sticky_frequent_items"])
+def test_sticky_frequent_items(spark, case_dir, outcome):
+    stream = occurrences(case_dir)
     n, counts = len(stream), histogram(stream)
-    dictionary = brute_force.sticky_per_batch(stream, draws(spark, data_dir, n))
+    dictionary = brute_force.sticky_per_batch(stream, draws(spark, case_dir, n))
     rows = [(item, count, counts[item]) for item, (_, _, count) in dictionary.items()]
     expected = [row for row in rows if row[1] >= (0.015 - 0.005) * n]
-    assert_rows(items.sticky_frequent_items(spark, data_dir), expected)
+    assert_rows(outcome, expected)
 
 
-def test_sticky_batch_size_sweep(spark, data_dir):
-    stream = occurrences(data_dir)
-    n, drawn, expected = len(stream), draws(spark, data_dir, len(stream)), []
+@report_cases(["sticky_batch_size_sweep"])
+def test_sticky_batch_size_sweep(spark, case_dir, outcome):
+    stream = occurrences(case_dir)
+    n, drawn, expected = len(stream), draws(spark, case_dir, len(stream)), []
     for span in (1, 10, 100, 1000, 10000):
         dictionary = brute_force.sticky_per_batch(stream, drawn, span)
         for item, count in histogram(stream).items():
             entry = dictionary.get(item, (None, 0, 0))
             if count >= 0.015 * n:
                 expected.append((span, item, count, *entry, entry[2] >= (0.015 - 0.005) * n))
-    assert_rows(items.sticky_batch_size_sweep(spark, data_dir), expected)
+    assert_rows(outcome, expected)
 
 
-def test_sticky_epsilon_sweep(spark, data_dir):
-    stream = occurrences(data_dir)
+@report_cases(["sticky_epsilon_sweep"])
+def test_sticky_epsilon_sweep(spark, case_dir, outcome):
+    stream = occurrences(case_dir)
     n, counts, expected = len(stream), histogram(stream), []
     frequent = {item for item in counts if counts[item] >= 0.015 * n}
     for rate, epsilon in ((6503, 0.001), (2601, 0.0025), (1301, 0.005), (651, 0.01)):
-        kept = brute_force.sticky_per_item(stream, draws(spark, data_dir, n, epsilon))
+        kept = brute_force.sticky_per_item(stream, draws(spark, case_dir, n, epsilon))
         reported = {item for item in kept if kept[item][1] >= (0.015 - epsilon) * n}
         lost = max((counts[item] - kept.get(item, (0, 0))[1] for item in counts), default=0)
         sizes = map(len, (kept, reported, frequent, frequent - reported))
         expected.append((rate, epsilon, *sizes, lost))
-    assert_rows(items.sticky_epsilon_sweep(spark, data_dir), expected)
+    assert_rows(outcome, expected)
 
 
-def test_frequent_method_comparison(spark, data_dir):
-    stream, shape = occurrences(data_dir), tables.sketch_shape(spark, data_dir, 3, 64)
+@report_cases(["frequent_method_comparison"])
+def test_frequent_method_comparison(spark, case_dir, outcome):
+    stream, shape = occurrences(case_dir), tables.sketch_shape(spark, case_dir, 3, 64)
     n, counts = len(stream), histogram(stream)
     sketch, _ = brute_force.run_count_min(stream, shape, 0)
     estimates = {i: min(sketch[c] for c in brute_force.counters_of(i, shape)) for i in counts}
-    kept = brute_force.sticky_per_item(stream, draws(spark, data_dir, n))
+    kept = brute_force.sticky_per_item(stream, draws(spark, case_dir, n))
     true = {item for item in counts if counts[item] >= floor(0.015 * n)}
     near = {item for item in counts if counts[item] >= (0.015 - 0.005) * n} - true
     methods = {
@@ -83,27 +87,29 @@ def test_frequent_method_comparison(spark, data_dir):
         (method, *map(len, (true, found & true, found & near, found - true - near, true - found)))
         for method, found in methods.items()
     ]
-    assert_rows(items.frequent_method_comparison(spark, data_dir), expected)
+    assert_rows(outcome, expected)
 
 
-def test_stream_sticky_sampling(spark, data_dir):
-    stream = sorted(occurrences(data_dir), key=itemgetter("batch_id", "seq"))
-    kept = brute_force.sticky_per_item(stream, draws(spark, data_dir, len(stream)))
+@report_cases(["stream_sticky_sampling"])
+def test_stream_sticky_sampling(spark, case_dir, outcome):
+    stream = sorted(occurrences(case_dir), key=itemgetter("batch_id", "seq"))
+    kept = brute_force.sticky_per_item(stream, draws(spark, case_dir, len(stream)))
     threshold = (0.015 - 0.005) * len(stream)
     expected = [(item, seq, count, count >= threshold) for item, (seq, count) in kept.items()]
-    assert_rows(streams.stream_sticky_sampling(spark, data_dir), expected)
+    assert_rows(outcome, expected)
 
 
-def test_stream_frequent_items(spark, data_dir):
-    lines = {row["seq"]: row for row in table_rows(data_dir, "item_lines")}.values()
+@report_cases(["stream_frequent_items"])
+def test_stream_frequent_items(spark, case_dir, outcome):
+    lines = {row["seq"]: row for row in table_rows(case_dir, "item_lines")}.values()
     numbers = [row for row in lines if re.fullmatch("[+-]?[0-9]+", row["line"] or "")]
     short = [row for row in numbers if len(row["line"].lstrip("+-0")) < 20]
     parsed = [{**row, "item": int(row["line"])} for row in short]
     stream = [row for row in parsed if LONG_MIN <= row["item"] <= LONG_MAX]
     n = floor(0.75 * len(stream))
     stream = brute_force.accepted_batches(stream, n)
-    counts, shape = histogram(stream), tables.sketch_shape(spark, data_dir, 3, 64)
-    kept = brute_force.sticky_per_batch(stream, draws(spark, data_dir, n, table="item_lines"))
+    counts, shape = histogram(stream), tables.sketch_shape(spark, case_dir, 3, 64)
+    kept = brute_force.sticky_per_batch(stream, draws(spark, case_dir, n, table="item_lines"))
     _, alarmed = brute_force.run_count_min(stream, shape, 0.015 * n)
     methods = {
         "exact": ([item for item in counts if counts[item] >= floor(0.015 * n)], None),
@@ -115,19 +121,20 @@ def test_stream_frequent_items(spark, data_dir):
         for method, (found, size) in methods.items()
         for item in found or [None]
     ]
-    assert_rows(streams.stream_frequent_items(spark, data_dir), expected)
+    assert_rows(outcome, expected)
 
 
-def test_distinct_rollup_is_exact_but_for_its_estimate(spark, data_dir):
+@report_cases(["approx_distinct_rollup"])
+def test_distinct_rollup_is_exact_but_for_its_estimate(case_dir, outcome):
     _, exact = sql_rows(
-        data_dir,
+        case_dir,
         """SELECT port, date_trunc('minute', sent_at) AS minute, count(DISTINCT seq), max(item),
             count(DISTINCT item)
         FROM item_arrivals WHERE item IS NOT NULL AND sent_at IS NOT NULL
         GROUP BY CUBE (port, minute) HAVING count(*) > 0""",
     )
     expected = {row[:2]: row[2:] for row in exact}
-    rows = items.approx_distinct_rollup(spark, data_dir).collect()
+    rows = outcome.collect()
     assert len(rows) == len(expected)
     for row in rows:
         processed, largest, different = expected[row.port, row.minute_start]

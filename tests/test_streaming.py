@@ -1,7 +1,9 @@
 """Incremental jobs under restarts, crashes and repeated deliveries. Bad lines are made up."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -10,7 +12,6 @@ from fairtally.jobs import item_reports
 from fairtally.operators.sticky import Sampling
 from fairtally.sources import feeds, tables
 from fairtally.sources.feeds import Delivery, LiveFeed, Replay
-from fairtally.sources.files import Folder
 from fairtally.sources.store import SettingsMismatch
 from fairtally.streaming import centers, counters, windows
 from fairtally.streaming.ingest import QUARANTINE, IngestItemsJob
@@ -50,34 +51,47 @@ def lose_power(*_):
     raise OSError("power cut")
 
 
-@pytest.mark.parametrize(
-    ("kind", "table", "arguments", "other_arguments"), JOBS, ids=[j[0].__name__ for j in JOBS]
-)
-def test_a_crash_and_a_repeated_delivery_change_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, kind, table, arguments, other_arguments
-):
+def run_calm_and_troubled(spark, data_dir, folder, kind, table, arguments):
+    """Run a job on one delivery, and again with restarts, a crash and repeated deliveries."""
     if table == "points":
-        archive = tables.points(spark, awkward_dir, "batch_id")
+        archive = tables.points(spark, data_dir, "batch_id")
     else:
-        archive = tables.read(spark, awkward_dir, table)
+        archive = tables.read(spark, data_dir, table)
     everything, (early, late) = Delivery.of(archive), feeds.split_into_loads(archive, 2)
-    undisturbed = kind(spark, tmp_path / "once", *arguments)
-    undisturbed.absorb(everything)
+    calm = kind(spark, folder / "calm", *arguments)
+    calm.absorb(everything)
 
     def restarted():
-        return kind(spark, tmp_path / "troubled", *arguments)
+        return kind(spark, folder / "troubled", *arguments)
 
     restarted().absorb(early)
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Folder, "publish_text", lose_power)
-        restarted().absorb(late)
+    doomed = restarted()
+    doomed.store._folder.publish_text = lose_power
+    with pytest.raises(OSError, match="power cut"):
+        doomed.absorb(late)
     for delivery in (early, everything, late):
         restarted().absorb(delivery)
-    assert rows_of(restarted().result()) == rows_of(undisturbed.result()) != []
+    return calm, restarted()
 
-    if other_arguments:
-        with pytest.raises(SettingsMismatch):
-            kind(spark, tmp_path / "troubled", *other_arguments)
+
+@pytest.fixture(scope="module")
+def finished_jobs(spark, awkward_dir, tmp_path_factory):
+    run = partial(run_calm_and_troubled, spark, awkward_dir)
+    with ThreadPoolExecutor(4) as pool:
+        return {job[0]: pool.submit(run, tmp_path_factory.mktemp("job"), *job[:3]) for job in JOBS}
+
+
+@pytest.mark.parametrize("kind", [job[0] for job in JOBS])
+def test_a_crash_and_a_repeated_delivery_change_nothing(finished_jobs, kind):
+    calm, troubled = finished_jobs[kind].result()
+    assert rows_of(troubled.result()) == rows_of(calm.result()) != []
+
+
+@pytest.mark.parametrize(("kind", "others"), [(job[0], job[3]) for job in JOBS if job[3]])
+def test_a_job_refuses_to_resume_with_other_arguments(spark, finished_jobs, kind, others):
+    calm, _ = finished_jobs[kind].result()
+    with pytest.raises(SettingsMismatch):
+        kind(spark, calm.state_dir, *others)
 
 
 def test_hand_worked_stream_through_a_stop_and_a_restart(spark, tmp_path):
