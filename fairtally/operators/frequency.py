@@ -78,8 +78,15 @@ def stream_prefix(arrivals: DataFrame, n: int, sizes: DataFrame | None = None) -
     return occurrences(accepted, "batch_id", "item")
 
 
+def require_share(phi: float) -> None:
+    """Reject a frequency threshold that is not a proper fraction."""
+    if not 0 < phi < 1:
+        raise ValueError(f"phi must lie strictly between 0 and 1, not {phi}")
+
+
 def frequent_from(phi: float, total: str | int) -> str:
     """Return SQL for the smallest frequent count, with the product taken in doubles."""
+    require_share(phi)
     return f"floor({double(phi)} * {total})"
 
 

@@ -108,6 +108,10 @@ def first_reaching(
         sliced = sliced.where(f"{column} BETWEEN {low} AND {high}")
         remaining = lookup(sliced.drop("_before"), crossed, [*by, "_slice"]).drop("_slice", *extent)
         largest, left = crossed.metrics, crossed.metrics["total"]
+
+    if by and (largest["size"] or 0) <= most_rows:
+        # Every key is small by now, so one shuffle can serve both the sums and the window.
+        remaining = remaining.repartition(*by)
     return _crossing(remaining, by, order).selectExpr(*by, *order, "_before + _weight AS running")
 
 

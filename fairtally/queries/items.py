@@ -209,7 +209,8 @@ def count_min_range_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_items_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every submitted argument list, and run the sound ones on their port."""
     runs = tables.read(spark, data_dir, "stream_runs")
-    (deepest,) = runs.selectExpr("greatest(max(d), 1)").first()
+    available = tables.read(spark, data_dir, "hash_pairs").count()
+    (deepest,) = runs.where(f"d <= {available}").selectExpr("greatest(max(d), 1)").first()
     pairs = tables.hash_pairs(spark, data_dir, deepest)
     return frequency_tuning.evaluate_runs(runs, tables.arrivals(spark, data_dir), pairs)
 

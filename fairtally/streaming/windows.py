@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from fairtally.functions.clock import window_start
 from fairtally.functions.sql import aggregate
-from fairtally.operators.frequency import by_minute, count_occurrences, frequent_from, reaches_share
+from fairtally.operators.frequency import (
+    by_minute,
+    count_occurrences,
+    frequent_from,
+    reaches_share,
+    require_share,
+)
 from fairtally.plans.joins import Touched, lookup
 from fairtally.plans.ranking import PRUNED_RANKS, contenders, top_rows
 from fairtally.plans.staging import concurrently, snapshot
@@ -42,8 +48,7 @@ class MinuteFrequentItemsJob(OrderedJob):
     """Keeps the frequent items of each clock minute of ``sent_at``."""
 
     def __init__(self, spark: SparkSession, state_dir: str, phi: float):
-        if not 0 < phi < 1:
-            raise ValueError("phi must satisfy 0 < phi < 1")
+        require_share(phi)
         super().__init__(spark, state_dir, {"phi": phi})
         self.phi = phi
 
@@ -74,8 +79,10 @@ class SlidingTopItemsJob(OrderedJob):
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, length: int, slide: int, top: int):
-        if min(length, slide, top) < 1 or length % slide:
-            raise ValueError("sizes must be positive, and the length a multiple of the slide")
+        if min(length, slide) < 1 or length % slide:
+            raise ValueError("the length must be a multiple of the slide, and both positive")
+        if not 1 <= top <= PRUNED_RANKS:
+            raise ValueError(f"between 1 and {PRUNED_RANKS} items per window can be kept")
         super().__init__(spark, state_dir, {"length": length, "slide": slide, "top": top})
         self.length, self.slide, self.top = length, slide, top
 

@@ -102,7 +102,9 @@ def _item_tables(rng: random.Random) -> dict[str, list[tuple]]:
         (50, 0.1, 0.1, None, 3, 64, 1),
         (0, 0.1, 0.05, 1.0, 3, 64, 1),
         (50, 0.1, 0.05, 0.1, 7, 64, 1),
+        (50, 0.1, 0.05, 0.1, 2 * 10**9, 64, 1),
         (50, 0.1, 0.05, 0.1, 3, 0, 1),
+        (LONG_MAX, 0.1, 0.05, 0.1, 1, 2**31 - 1, 2),
     ]
     return {
         "item_arrivals": _with_copies(rng, arrivals),

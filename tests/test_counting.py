@@ -9,8 +9,10 @@ from fairtally.jobs import sketch_archive
 from fairtally.jobs.item_reports import search_arguments
 from fairtally.operators import alarms, count_min, distinct, frequency, sticky
 from fairtally.operators.sticky import Sampling
+from fairtally.sources.feeds import Delivery
 from fairtally.sources.frames import arrivals_from
 from fairtally.sources.store import SettingsMismatch
+from fairtally.streaming.counters import CountMinJob
 from tests.brute_force import counters_of
 from tests.support import LONG_MAX, LONG_MIN, arrivals_of, frame, rows_of
 
@@ -116,10 +118,11 @@ def test_unsound_search_arguments_are_rejected(change):
 
 def test_stored_sketches_merge_only_if_their_shapes_agree(spark, tmp_path):
     arrivals = arrivals_of(spark, *BATCHES).selectExpr("*", "seq % 2 AS port")
-    shapes = [SHAPE, SHAPE, SketchShape(SHAPE.pairs, 5), SketchShape((HashPair(0, 2, 0),), 4)]
+    shapes = [SHAPE, SketchShape(SHAPE.pairs, 5), SketchShape((HashPair(0, 2, 0),), 4)]
     folders = [f"{tmp_path}/{number}" for number in range(4)]
-    for port, (folder, shape) in enumerate(zip(folders, shapes)):
-        sketch_archive.save_port_sketches(arrivals.where(f"port = {port % 2}"), folder, shape)
+    CountMinJob(spark, folders[0], SHAPE).absorb(Delivery.of(arrivals.where("port = 0")))
+    for folder, shape in zip(folders[1:], shapes):
+        sketch_archive.save_port_sketches(arrivals.where("port = 1"), folder, shape)
 
     merged = sketch_archive.merge_port_sketches(spark, *folders[:2]).drop("n_ports")
     assert rows_of(merged) == rows_of(count_min.build_sketch(arrivals, SHAPE))
