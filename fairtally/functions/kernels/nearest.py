@@ -12,6 +12,10 @@ import pyarrow.compute as pc
 
 from fairtally.functions.kernels.batches import BLOCK, coordinates, distances, group_bounds
 
+# Below these sizes, comparing everything is cheaper than ruling centers out.
+_FEW_CENTERS = 512
+_FEW_PAIRS = BLOCK
+
 
 class Matches(NamedTuple):
     """Points, each with the row of its center and the distance to that."""
@@ -22,7 +26,41 @@ class Matches(NamedTuple):
 
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return each point's nearest center, the first on ties, and the distance to it."""
+    """Return each point's nearest center, the first on ties, and the distance to it.
+
+    With many centers the points are halved into ever smaller boxes, and each box is compared
+    only with the centers that could be nearest to something in it.
+    """
+    if centers.shape[1] <= _FEW_CENTERS:
+        return _compare_all(points, centers)
+    index, dist = np.empty(points.shape[1], np.int64), np.empty(points.shape[1])
+    boxes = [(np.arange(points.shape[1]), np.arange(centers.shape[1]))]
+    while boxes:
+        rows, rivals = boxes.pop()
+        inside = points.take(rows, axis=1)
+        low, high = inside.min(axis=1, keepdims=True), inside.max(axis=1, keepdims=True)
+        rivals = rivals[_could_be_nearest(low, high, centers.take(rivals, axis=1))]
+        if len(rows) == 1 or len(rows) * len(rivals) <= _FEW_PAIRS:
+            found, dist[rows] = _compare_all(inside, centers.take(rivals, axis=1))
+            index[rows] = rivals[found]
+        else:
+            widest, half = (high / 2 - low / 2).argmax(), len(rows) // 2
+            rows = rows[np.argpartition(inside[widest], half)]
+            boxes += [(rows[:half], rivals), (rows[half:], rivals)]
+    return index, dist
+
+
+def _could_be_nearest(low: np.ndarray, high: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Rule out the centers that are farther from a box than another is from all of its corners.
+
+    Floating-point subtraction, squaring and addition keep order, so the bounds need no slack.
+    """
+    with np.errstate(over="ignore"):
+        far_corner = np.where(centers - low > high - centers, low, high)
+    return distances(np.clip(centers, low, high), centers) <= distances(far_corner, centers).min()
+
+
+def _compare_all(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count = points.shape[1]
     index, dist = np.empty(count, np.int64), np.empty(count)
     stride = max(64, BLOCK // centers.shape[1])
