@@ -1,5 +1,6 @@
 """Jobs that keep stored results current as a feed delivers micro-batches.
 
-Create a job on a state folder, pass it to ``feed.send_to``, and read ``job.result()`` at any
-time. A job created on the same folder later resumes where the last commit ended.
+Create a job on a state folder, pass it to ``feed.send_to``, and read ``job.result()``. Another
+job created on the same folder sees the last commit: use one to resume, or to read results while
+the first is still running.
 """
