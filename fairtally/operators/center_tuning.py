@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fairtally.functions.kernels.farthest import Quotas, Run
 from fairtally.functions.sql import aggregate, parameter_table
 from fairtally.functions.vectors import group_mix
-from fairtally.operators.coresets import as_points, require_shards, shard_points
+from fairtally.operators.coresets import as_points, shard_of, shard_points
 from fairtally.operators.coverage import covering_radius, radius_curve
 from fairtally.operators.traversal import eligible, traverse_runs
 from fairtally.plans.staging import checkpoint, snapshot
@@ -32,15 +32,20 @@ def quota_sweep(points: DataFrame, splits: Sequence[tuple[int, int]], shards: in
 
 def shard_count_sweep(points: DataFrame, quotas: Quotas, shard_counts: Sequence[int]) -> DataFrame:
     """Give the coreset's size and the final radius for each number of shards."""
-    require_shards(min(shard_counts))
-    runs = [Run(quotas)] * len(shard_counts)
-    shards = ", ".join(f"pmod(id, {count})" for count in shard_counts)
-    sharded = points.selectExpr("*", f"posexplode(array({shards})) AS (run, shard)")
-    coresets = traverse_runs(sharded, runs, ["run", "shard"])
-    largest = max(shard_counts) * runs[0].size
+    shardings = [shard_of(shards) for shards in shard_counts]
+    coresets = _coreset_per_sharding(points, quotas, shardings)
+    largest = max(shard_counts) * sum(quotas.values())
     return _score_coresets(points, coresets, quotas, largest, "shards", shard_counts)
 
 
+def shard_seed_sweep(
+    points: DataFrame, quotas: Quotas, shards: int, seeds: Sequence[int]
+) -> DataFrame:
+    """Give the coreset's size and the final radius for each way of dealing points into shards."""
+    coresets = _coreset_per_sharding(points, quotas, [shard_of(shards, seed) for seed in seeds])
+    return _score_coresets(points, coresets, quotas, shards * sum(quotas.values()), "seed", seeds)
+
+
 def oversampling_sweep(
     points: DataFrame, quotas: Quotas, shards: int, factors: Sequence[int]
 ) -> DataFrame:
@@ -101,6 +106,11 @@ def centers_for_target(points: DataFrame, quotas: Quotas, shrink: float) -> Data
     return marked.where(F.col("center_rank") <= needed)
 
 
+def _coreset_per_sharding(points: DataFrame, quotas: Quotas, shardings: Sequence[str]) -> DataFrame:
+    sharded = points.selectExpr("*", f"posexplode(array({', '.join(shardings)})) AS (run, shard)")
+    return traverse_runs(sharded, [Run(quotas)] * len(shardings), ["run", "shard"])
+
+
 def _score_runs(
     points: DataFrame, centers: DataFrame, schema: str, **settings: Sequence
 ) -> DataFrame:

@@ -28,14 +28,19 @@ def require_shards(shards: int) -> None:
         raise ValueError(f"the shard count must be at least 1, not {shards}")
 
 
-def shard_points(points: DataFrame, shards: int, seed: int | None = None) -> DataFrame:
-    """Add ``shard``: the id's remainder or, given a seed, the remainder of its hash.
+def shard_of(shards: int, seed: int | None = None) -> str:
+    """Return SQL for a point's shard: the remainder of its id or, given a seed, of the id's hash.
 
     Use a seed when the ids follow a pattern that would fill the shards unevenly.
     """
     require_shards(shards)
     spread = "id" if seed is None else seeded_hash(seed, "id")
-    return points.withColumn("shard", F.expr(f"int(pmod({spread}, {shards}))"))
+    return f"int(pmod({spread}, {shards}))"
+
+
+def shard_points(points: DataFrame, shards: int, seed: int | None = None) -> DataFrame:
+    """Add each point's ``shard``; see :func:`shard_of`."""
+    return points.withColumn("shard", F.expr(shard_of(shards, seed)))
 
 
 def fair_coreset(

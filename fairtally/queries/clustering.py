@@ -127,6 +127,12 @@ def shard_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return center_tuning.shard_count_sweep(points, FEW_CENTERS, [4, 16, 64, 256, 1024])
 
 
+def shard_seed_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much the radius owes to chance, by dealing the points into 64 shards four ways."""
+    points = tables.points(spark, data_dir)
+    return center_tuning.shard_seed_sweep(points, FEW_CENTERS, SHARDS, seeds=[1, 2, 3, 4])
+
+
 def coreset_oversampling_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the radius when shards keep 1, 2, 4 or 8 times as many centers as are wanted."""
     points = tables.points(spark, data_dir)

@@ -4,6 +4,8 @@ from collections import Counter
 from datetime import timedelta
 from math import ceil, sqrt
 
+from fairtally.operators.coresets import shard_points
+from fairtally.sources import tables
 from tests.brute_force import (
     Point,
     coreset,
@@ -305,6 +307,18 @@ def test_report_matches_brute_force(case, case_dir, outcome):
     assert_rows(outcome, EXPECTED[case.report](case_dir))
 
 
+@report_cases(["shard_seed_sweep"])
+def test_each_seed_clusters_its_own_shards(spark, case_dir, outcome):
+    points, expected = labelled(case_dir), []
+    for seed in (1, 2, 3, 4):
+        sharded = shard_points(tables.points(spark, case_dir), 64, seed)
+        shard_of = dict(sharded.select("id", "shard").collect())
+        shards = grouped([p._replace(tag=shard_of[p.id]) for p in points], lambda p: p.tag)
+        union = [center for shard in shards.values() for center in traverse(shard, FEW)]
+        expected.append((seed, *finished(points, union)))
+    assert_rows(outcome, expected)
+
+
 @report_cases(["shard_points"])
 def test_shards_are_balanced_overall_and_within_groups(case_dir, outcome):
     rows = outcome.collect()
