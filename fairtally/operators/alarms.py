@@ -27,7 +27,7 @@ def count_min_frequent_items(
     ``earlier`` is the sketch of the batches before these, with the last of them as its
     ``batch_id``. The result's ``true_freq`` covers only the given counts.
     """
-    marked = mark_alarms(counts, shape.cells(), str(threshold), earlier=earlier)
+    marked = mark_alarms(counts, shape.cells(), str(max(threshold, 1)), earlier=earlier)
     return marked.where("alarmed").select("item", "true_freq")
 
 
@@ -64,6 +64,7 @@ def count_min_first_alarm(items: DataFrame, shape: SketchShape, threshold: int)
 
     ``items`` has one ``(seq, item)`` row per occurrence and is read several times.
     """
+    threshold = max(threshold, 1)
     histogram = checkpoint(aggregate(items, ["item"], true_freq="count(*)"))
 
     def alarms() -> DataFrame:

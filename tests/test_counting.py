@@ -60,6 +60,13 @@ def test_later_collisions_do_not_promote_an_item(prefix):
     assert rows_of(alarmed) == [(1, 5), (5, 1), (6, 1)]
 
 
+def test_a_threshold_of_zero_is_reached_by_every_first_occurrence(spark):
+    arrivals = arrivals_of(spark, [7, 7], [8])
+    counts, items = frequency.batch_item_counts(arrivals), frequency.occurrences(arrivals, "item")
+    assert rows_of(alarms.count_min_frequent_items(counts, SHAPE, 0)) == [(7, 2), (8, 1)]
+    assert rows_of(alarms.count_min_first_alarm(items, SHAPE, 0)) == [(7, 0, 0, 2), (8, 2, 2, 1)]
+
+
 def test_sampling_is_exact_when_the_rate_reaches_n(prefix):
     assert SAMPLING.rate == 17
     reported = sticky.sticky_frequent_items(prefix, SAMPLING)
