@@ -16,13 +16,16 @@ HOT_KEYS = 10_000
 LISTED_VALUES = 500
 
 
-def lookup(rows: DataFrame, table: Snapshot, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: Snapshot, on: Sequence[str], how: str = "inner", uses: str | None = None
+) -> DataFrame:
     """Join many rows, whose keys may be skewed, to a table with few rows per key.
 
     ``how`` is inner, left, semi or anti, and keys match as in ``groupBy``: null equals null.
     A small table is broadcast. Of a large one only the entries of the commonest keys are, and
     the other rows, now free of hot keys, take a shuffle join. Without keys the table must have
-    one row, whose values are added to every row.
+    one row, whose values are added to every row. If the table's column ``uses`` already counts
+    the rows of each key, an inner join need not count them again.
     """
     if not on:
         (entry,) = table.frame.take(2)
@@ -31,8 +34,8 @@ def lookup(rows: DataFrame, table: Snapshot, on: Sequence[str], how: str = "inne
     if table.fits_broadcast:
         return _join(rows, table, on, how, broadcast=True)
 
-    commonest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot_keys = snapshot(commonest.select(*on))
+    counted = table.frame if uses else rows.groupBy(*on).count()
+    hot_keys = snapshot(counted.orderBy(F.desc(uses or "count")).limit(HOT_KEYS).select(*on))
     hot_entries = snapshot(_join(table.frame, hot_keys, on, "semi", broadcast=True))
     hot_rows = _join(rows, hot_keys, on, "semi", broadcast=True)
     cold_rows = _join(rows, hot_keys, on, "anti", broadcast=True)
