@@ -2,6 +2,9 @@
 
 A report chooses tables and arguments and condenses an operator's output into lengths and
 digests. Where plain SQL can state one, ``sql/<report>.sql`` does so in DuckDB's dialect.
+
+The tables are ``documents (doc_id, text, source)``, ``labels (doc_id, quality, toxic)``,
+``pages (page_id, url)`` and ``embeddings (vec_id, embedding, label)``.
 """
 
 from __future__ import annotations
@@ -15,22 +18,35 @@ from fairtally.llm.bpe import encode_texts
 from fairtally.llm.embedding_dedup import embedding_groups
 from fairtally.llm.exact_dedup import exact_duplicates, normalised_text
 from fairtally.llm.packing import pack_sequences, sequence_pieces
+from fairtally.llm.passages import repeated_passages
 from fairtally.llm.plans.ids import id_and_text
 from fairtally.llm.sharding import assign_shards
 from fairtally.llm.simhash import simhash_groups
 from fairtally.llm.token_files import read_token_files, write_token_files
-from fairtally.plans.staging import scratch_folder
+from fairtally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from fairtally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, url_path
+from fairtally.plans.joins import lookup
+from fairtally.plans.staging import scratch_folder, snapshot
+
+# A document is taken for toxic from this score on.
+TOXIC_FROM = 0.7
+
+# A third of the labels is kept from the model, so that its scores can be judged on them.
+HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+
+SIMHASH = {"shingle_words": 4, "max_distance": 4}
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-}
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which has at least the columns in ``SCHEMAS``."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -81,9 +97,40 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that repeat, or nearly, one of an earlier document."""
+    return repeated_passages(documents(spark, data_dir))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit the toxicity model on the labelled documents that are not held out."""
+    labels = read(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return fit_toxicity(read(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say whether its label was kept from the model."""
+    scored = score_toxicity(documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", F.expr(f"{HELD_OUT} AS held_out"), "score", predicted)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by ``URL_RULES`` or, where none fits, by its host's templates.
+
+    The last number in a path names the document that the page shows. A page is known to be bad
+    if that document is labelled toxic or of low quality, and good if it is labelled neither.
+    """
+    shown = F.regexp_extract(url_path(), r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1).try_cast("bigint")
+    pages = read(spark, data_dir, "pages").select("page_id", "url", shown.alias("doc_id"))
+    labels = read(spark, data_dir, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
+    marks = snapshot(labels.agg(F.expr("bool_or(toxic = 1 OR quality = 0) AS bad")))
+    return judge_urls(lookup(pages, marks, ["doc_id"], "left"), URL_RULES).drop("url", "doc_id", "bad")
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints over four-word shingles are within four bits."""
-    groups = simhash_groups(documents(spark, data_dir), shingle_words=4, max_distance=4)
+    groups = simhash_groups(documents(spark, data_dir), **SIMHASH)
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
