@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.functions.hashing import DEFAULT_SEED, seeded_hash
-from fairtally.functions.sql import aggregate, parameter_table
+from fairtally.functions.sql import aggregate, empty_table, parameter_table
 from fairtally.llm.kernels.arrays import (
     binary_column,
     flatten,
@@ -79,8 +79,10 @@ def pack_sequences(
     chunks, schedule = _queues(
         stage(texts.mapInArrow(partial(_chunks, encoder), _CHUNKS)), weights, length * window
     )
+    if not schedule.total:
+        return empty_table(docs.sparkSession, _SEQUENCES)
     parts = max(shuffle_partitions(docs), math.ceil(schedule.total / _PART_TOKENS))
-    part_tokens = length * max(1, math.ceil(schedule.total / parts / length))
+    part_tokens = length * math.ceil(schedule.total / parts / length)
 
     def fill(key: tuple[pa.Scalar, ...], waiting: pa.Table) -> pa.Table:
         first = key[0].as_py() * part_tokens
@@ -157,7 +159,7 @@ def _route(chunks: DataFrame, schedule: DeficitRoundRobin, part_tokens: int, see
     tells where each cell starts in its queue, and so which parts draw on it.
     """
     per_part = _CELLS_PER_PART_AND_QUEUE * len(schedule.sizes)
-    cell_tokens = max(1, min(_PART_TOKENS, schedule.total // 256) // max(1, per_part))
+    cell_tokens = max(1, min(_PART_TOKENS, schedule.total // 256) // per_part)
     firsts = ", ".join(f"{n}L" for n in offsets_of(-(-schedule.sizes // cell_tokens)))
     low, high = f"array({firsts})[int(queue)]", f"array({firsts})[int(queue) + 1]"
     draw = seeded_hash(seed, "doc_id", "start", "doc_tokens")
