@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fairtally.llm.kernels.arrays import binary_column, flatten, offsets_of
+from fairtally.llm.kernels.arrays import binary_column, flatten
 
 # How operators return token ids: as bytes that ``numpy.frombuffer(ids, ID_TYPE)`` reads.
 ID_TYPE = "<u4"
@@ -26,8 +27,19 @@ MEMO_WORDS, MEMO_WORD_BYTES = 1_000_000, 40
 _STARTS_WORD = np.zeros(256, dtype=bool)
 _STARTS_WORD[0x21:0x7F] = _STARTS_WORD[0xC3:0xE1] = _STARTS_WORD[0xE4:0xF5] = True
 
+# The last two bytes of an ASCII or Latin-1 letter.
+_ENDS_LETTER = np.zeros((256, 256), dtype=bool)
+_ENDS_LETTER[:, :0x80] = [chr(code).isalpha() for code in range(0x80)]
+_ENDS_LETTER[0xC3, 0x80:0xC0] = [chr(code).isalpha() for code in range(0xC0, 0x100)]
+
+# The letters of the Latin, Greek and Cyrillic scripts.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
 # A tokenizer that encodes this word by word as it does whole is taken to respect word edges.
-_PROBE = "It's one of the  best.\nNew York,\n\n 12 345 \t x\r\n'll é́ ΟΔΟΣ Α  (y) - z\n# end "
+_PROBE = (
+    "It's one of the  best.\nNew York,\n\n 12 345 \t x\r\n'll é\u0301 ΟΔΟΣ Α\u00a0 (y) - z\n# end, "
+    "camelCase example.com café.) Straße слово pneumonoultramicroscopicsilicovolcanoconiosis "
+)
 
 
 def read_vocabulary(name: str) -> bytes:
@@ -47,13 +59,18 @@ def encode_by_word(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the ids of all texts and each text's offsets; ``encode`` sees only unknown words.
 
-    A word begins with the last space or line feed before a visible character. The split
-    patterns of byte-level BPE never match across that edge, so the ids are those of whole texts.
+    A word begins with the last space before a visible character. A line feed there is a word of
+    its own, and a full stop or comma after a letter begins one. The split patterns of byte-level
+    BPE never match across those edges, so the ids are those of whole texts.
     """
     content, offsets = flatten(texts)
     edge = np.zeros(len(content) + 1, dtype=bool)
-    blanks = np.flatnonzero((content[:-1] == 0x20) | (content[:-1] == 0x0A))
-    edge[blanks[_STARTS_WORD[content[blanks + 1]]]] = edge[offsets] = True
+    blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
+    blanks = blanks[_STARTS_WORD[content[blanks + 1]]]
+    stops = np.flatnonzero((content[2:] == ord(".")) | (content[2:] == ord(",")))
+    stops = stops[_ENDS_LETTER[content[stops], content[stops + 1]]] + 2
+    edge[offsets] = edge[blanks] = edge[stops] = True
+    edge[blanks[content[blanks] == ord("\n")] + 1] = True
     edges = np.flatnonzero(edge)
     words = binary_column(content, edges).dictionary_encode()
 
@@ -79,43 +96,63 @@ class DocumentEncoder:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
-        tokenizer = Tokenizer.from_buffer(read_vocabulary(tokenizer_file))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         if not 0 <= end_id < 2**31:
             raise ValueError("end_id must be from 0 to 2**31 - 1")
+        tokenizer = Tokenizer.from_buffer(read_vocabulary(tokenizer_file))
         self.end_id = end_id
         self.dtype = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else ID_TYPE
+        self._words = _WordEncoder(tokenizer, self.dtype)
         # A worker unpickles a broadcast once, so the memo in it serves all of that worker's tasks.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
-        def encode(texts: list[bytes]) -> list[bytes]:
-            return self._encode_each(tokenizer, texts)
-
-        by_word, _ = encode_by_word(pa.array([_PROBE]), {}, encode, self.dtype)
-        self._by_word = [by_word.tobytes()] == encode([_PROBE.encode()])
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, each followed by the end id, and each text's offsets."""
-        tokenizer, memo = self._shared.value
-        if self._by_word:
-            ids, offsets = encode_by_word(
-                texts, memo, lambda words: self._encode_each(tokenizer, words), self.dtype
-            )
-        else:
-            whole = self._encode_each(tokenizer, texts.cast(pa.large_binary()).to_pylist())
-            ids, offsets = flatten(pa.array(whole, pa.large_binary()), self.dtype)
+        ids, offsets = self._words.encode(texts, *self._shared.value)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _encode_each(self, tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+class _WordEncoder:
+    """The shortcuts that a tokenizer was found to allow; without them, texts are encoded whole.
+
+    A word of plain letters is one pre-token, spelled letter by letter as the tokenizer's own
+    normalizer and pre-tokenizer spell it. Handing that straight to its model is five times faster.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, dtype: str):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._dtype, self._code = dtype, np.dtype(dtype).char
+
+        def pre_tokens(text: str) -> list[str]:
+            normalizer, split = tokenizer.normalizer, tokenizer.pre_tokenizer
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return [text] if split is None else [piece for piece, _ in split.pre_tokenize_str(text)]
+
+        alone = {letter: "".join(pre_tokens(letter)) for letter in _LETTERS}
+        plain = {c: own for c, own in alone.items() if pre_tokens(f"a{c}a") == [own.join([alone["a"]] * 2)]}
+        space = "".join(pre_tokens(" a")).removesuffix(alone["a"])
+        self._spelling = str.maketrans({**plain, " ": space})
+        self._plain = re.compile(f" ?[a{''.join(plain)}]+")
+
+        self._by_word = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        found, _ = self.encode(pa.array([_PROBE]), tokenizer, {})
+        self._by_word &= found.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+
+    def encode(
+        self, texts: pa.Array, tokenizer: Tokenizer, memo: dict[bytes, bytes]
+    ) -> tuple[np.ndarray, np.ndarray]:
         tokenizer.encode_special_tokens = True
-        encoded = []
-        for start in range(0, len(texts), 1024):
-            some = [text.decode(errors="replace") for text in texts[start : start + 1024]]
-            lists = [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids = np.fromiter(chain.from_iterable(lists), self.dtype)
-            packed = binary_column(ids, offsets_of(list(map(len, lists))))
-            encoded += packed.to_numpy(zero_copy_only=False).tolist()
-        return encoded
+        merge, is_plain = tokenizer.model.tokenize, self._plain.fullmatch
+
+        def packed(raw: bytes) -> bytes:
+            text = raw.decode(errors="replace")
+            if self._by_word and is_plain(text):
+                ids = [token.id for token in merge(text.translate(self._spelling))]
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}{self._code}", *ids)
+
+        if self._by_word:
+            return encode_by_word(texts, memo, lambda words: list(map(packed, words)), self._dtype)
+        whole = map(packed, texts.cast(pa.large_binary()).to_pylist())
+        return flatten(pa.array(whole, pa.large_binary()), self._dtype)
