@@ -58,9 +58,9 @@ def batch_sizes(arrivals: DataFrame) -> DataFrame:
     return running_totals(sizes, "batch_id", processed=("sum", "batch_size"))
 
 
-def batch_reaching(sizes: DataFrame, n: int) -> int | None:
+def batch_reaching(sizes: DataFrame, n: int, most_rows: int | None = None) -> int | None:
     """Return the batch with which ``batch_size`` first adds up to n, if it ever does."""
-    reached = first_reaching(sizes, [], ["batch_id"], "batch_size", n).collect()
+    reached = first_reaching(sizes, [], ["batch_id"], "batch_size", n, most_rows).collect()
     return reached[0].batch_id if reached else None
 
 

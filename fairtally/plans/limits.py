@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Limit(NamedTuple):
@@ -16,9 +16,10 @@ class Limit(NamedTuple):
     setting: str
     default: int
 
-    def of(self, frame: DataFrame) -> int:
-        """Return the limit in force in the frame's session."""
-        value = int(frame.sparkSession.conf.get(self.setting, str(self.default)))
+    def of(self, owner: DataFrame | SparkSession) -> int:
+        """Return the limit in force in a session, or in a frame's."""
+        spark = owner.sparkSession if isinstance(owner, DataFrame) else owner
+        value = int(spark.conf.get(self.setting, str(self.default)))
         if value < 1:
             raise ValueError(f"{self.setting} must be at least 1, not {value}")
         return value
@@ -30,5 +31,9 @@ BROADCAST_BYTES = Limit("spark.fairtally.broadcastBytes", 32 << 20)
 # The most 8-byte values of one group of points that a Python worker holds.
 TASK_VALUES = Limit("spark.fairtally.taskValues", 1 << 23)
 
-# The most rows of one key that a window function sorts.
+# The most rows that one task is given to sort, be they those of one key or a whole small input.
 SORT_ROWS = Limit("spark.fairtally.sortRows", 1 << 18)
+
+# About the most rows of an archive, and bytes of a folder of files, that a job commits at once.
+DELIVERY_ROWS = Limit("spark.fairtally.deliveryRows", 1 << 26)
+DELIVERY_BYTES = Limit("spark.fairtally.deliveryBytes", 1 << 30)

@@ -5,24 +5,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fairtally.plans.staging import Snapshot, snapshot
 
 # Up to this rank, Spark by default drops the rows that lose within a task before it shuffles.
 PRUNED_RANKS = 1000
 
+# Beyond it, a group's rows first compete in this many heats, so that no task sorts them all.
+_HEATS = 256
+
 
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: str, count: int, rank: str | None = None
 ) -> DataFrame:
     """Keep the first rows of each group in a SQL order, numbered from 1 if ``rank`` is named."""
     if count > PRUNED_RANKS:
-        raise ValueError(f"at most {PRUNED_RANKS} rows per group can be kept, not {count}")
-    place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order}) AS _place"
-    kept = rows.selectExpr("*", place).where(f"_place <= {count}")
+        heats = rows.selectExpr("*", f"pmod(xxhash64(*), {_HEATS}) AS _heat")
+        rows = _first_places(heats, [*by, "_heat"], order, count).drop("_heat", "_place")
+    kept = _first_places(rows, by, order, count)
     return kept.withColumnRenamed("_place", rank) if rank else kept.drop("_place")
 
 
+def _first_places(rows: DataFrame, by: Sequence[str], order: str, count: int) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order}) AS _place"
+    return rows.selectExpr("*", place).where(f"_place <= {count}")
+
+
+def with_range(rows: DataFrame, key: str, cuts: Sequence[int], name: str) -> DataFrame:
+    """Add how many ascending cuts lie below an integer key, by binary search; null gets 0."""
+    listed = f"CAST(array({', '.join(f'{cut}L' for cut in cuts)}) AS ARRAY<BIGINT>)"
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        passed = f"get({listed}, {name} + {step - 1}) < `{key}`"
+        rows = rows.withColumn(name, F.expr(f"{name} + IF({passed}, {step}, 0)"))
+    return rows
+
+
 def contenders(pieces: DataFrame, key: Sequence[str], most: int, threshold: str | int) -> Snapshot:
     """List the keys whose ``cnt``, stored in at ``most`` pieces, could add up to a threshold.
 

@@ -41,10 +41,14 @@ def _totals_before(
     A window runs within each block of neighbouring positions. What earlier blocks carry in is
     the same problem on one row per block.
     """
-    bits = max(2, SORT_ROWS.of(rows).bit_length() - 1)
+    most_rows = SORT_ROWS.of(rows)
+    bits = max(2, most_rows.bit_length() - 1)
     stored = snapshot(rows, low=f"coalesce(min({order}), 0)", high=f"coalesce(max({order}), 0)")
     first_block, last_block = stored.metrics["low"] >> bits, stored.metrics["high"] >> bits
-    blocks = stored.frame.selectExpr("*", f"({order} >> {bits}) - {first_block}L AS _block")
+    # Few rows are one block, however far apart they lie.
+    last_block = first_block if stored.rows <= most_rows else last_block
+    block = f"least({order} >> {bits}, {last_block}L) - {first_block}L AS _block"
+    blocks = stored.compact().selectExpr("*", block)
     window = (
         f"PARTITION BY _block ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
@@ -66,7 +70,12 @@ def _totals_before(
 
 
 def first_reaching(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, target: str | int
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    weight: str,
+    target: str | int,
+    key_rows: int | None = None,
 ) -> DataFrame:
     """Find, for each key, the first position at which the running weight reaches a target.
 
@@ -77,7 +86,8 @@ def first_reaching(
 
     Large inputs are not sorted. Each pass adds up slices of the order on the map side and keeps
     the one slice per key in which the target is crossed, until those slices are small. The
-    input is read once per pass, so cache it if it is costly to compute.
+    input is read once per pass, so cache it if it is costly to compute. ``key_rows`` is a known
+    bound on the rows of one key, which can save measuring them.
     """
     most_rows = SORT_ROWS.of(rows)
     remaining = rows.selectExpr(
@@ -85,8 +95,17 @@ def first_reaching(
     )
     extent = {"size": "count(*)"}
     extent |= {f"span_{c}": f"CAST(max({c}) AS DECIMAL(20)) - min({c})" for c in order}
-    largest = aggregate(remaining, [], **extent).collect()[0].asDict()
-    scanned = left = largest["size"]
+    overall = {name: f"max({name})" for name in extent} | {"total": "sum(size)"}
+    largest = {"size": key_rows, "total": key_rows}
+    if key_rows is None or key_rows > most_rows:
+        keys = aggregate(remaining, by, **extent, reaches="sum(_weight) >= max(_target)")
+        reaching = snapshot(keys.where("reaches").drop("reaches"), **overall)
+        largest = reaching.metrics
+        if not reaching.rows:
+            remaining = remaining.limit(0)
+        elif by and largest["size"] <= most_rows:
+            remaining = lookup(remaining, reaching, by, "semi")
+    scanned = left = largest["total"]
 
     while (largest["size"] or 0) > most_rows:
         column = next((c for c in order if largest[f"span_{c}"]), None)
@@ -99,8 +118,7 @@ def first_reaching(
         sliced = remaining.selectExpr("*", f"bigint({column}) >> {shift} AS _slice")
         crossed = snapshot(
             _crossing(sliced, by, ["_slice"], **extent).select(*by, "_slice", "_before", *extent),
-            **{name: f"max({name})" for name in extent},
-            total="sum(size)",
+            **overall,
             low="coalesce(min(_slice), 0)",
             high="coalesce(max(_slice), 0)",
         )

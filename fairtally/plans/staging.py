@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fairtally.plans.limits import BROADCAST_BYTES
+from fairtally.plans.limits import BROADCAST_BYTES, SORT_ROWS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
@@ -29,14 +31,18 @@ _CONCURRENT_ACTIONS = 8
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it gets a temporary folder.
+    Only a local session may leave the setting out; it gets a temporary folder, which is removed
+    when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         root = spark.conf.get(CHECKPOINT_SETTING, None)
         if not root and context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="fairtally-"))
+        if not root:
+            root = tempfile.mkdtemp(prefix="fairtally-")
+            atexit.register(shutil.rmtree, root, ignore_errors=True)
+        context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 
@@ -51,6 +57,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def compact(frame: DataFrame, most_rows: int) -> DataFrame:
+    """Put rows that are known to be few into one partition, where grouping needs no shuffle."""
+    return frame.coalesce(1) if most_rows <= SORT_ROWS.of(frame) else frame
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a large frame for the length of a block. A caller's own cache is left alone."""
@@ -89,6 +100,10 @@ class Snapshot:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_BYTES.of(self.frame)
 
+    def compact(self) -> DataFrame:
+        """Return the frame, in one partition if it is small."""
+        return compact(self.frame, self.rows)
+
 
 def snapshot(frame: DataFrame, **metrics: str) -> Snapshot:
     """Checkpoint the frame and, in the same job, measure it and evaluate SQL aggregates on it."""

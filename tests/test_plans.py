@@ -93,6 +93,7 @@ def test_cached_releases_only_its_own_cache(spark):
 )
 def test_only_a_local_session_gets_a_temporary_folder(monkeypatch, master, setting, expected):
     monkeypatch.setattr(staging.tempfile, "mkdtemp", lambda prefix: "own")
+    monkeypatch.setattr(staging, "atexit", SimpleNamespace(register=lambda *_, **__: None))
     folders = [None]
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
