@@ -139,6 +139,8 @@ def _farthest_first(groups: _Groups, run: Run, guess: _Guess | None) -> pa.Table
         merit = score
         if step == 0 and run.first_id is not None:
             merit = np.where(score == _BARRED, _BARRED, points.ids == run.first_id)
+        elif step == 0 and "start_draw" in groups.table.column_names:
+            merit = np.where(score == _BARRED, _BARRED, groups.table["start_draw"].to_numpy())
         picks = groups.leaders(merit)
         if step == 1 and run.stop_share:
             too_near = run.stop_share * np.abs(merit[picks])
@@ -170,8 +172,9 @@ def farthest_first(
 
     Yields the picks with ``center_rank``, ``score`` (the distance to the nearest earlier center)
     and ``run``. Points that have a ``run`` already take part in that one alone, and ``head_start``
-    is their distance to existing centers. Where ``guesses`` has a center for a step, a group
-    reports its own pick but goes on from the guessed center.
+    is their distance to existing centers. The highest ``start_draw``, if they have one, goes
+    first. Where ``guesses`` has a center for a step, a group reports its own pick but goes on
+    from the guessed center.
     """
     guess_of = dict(split(guesses, guesses["run"])) if guesses else {}
     for alike in split_by_dimension(points, keys):

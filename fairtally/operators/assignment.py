@@ -24,7 +24,7 @@ from fairtally.plans.limits import BROADCAST_BYTES, TASK_VALUES
 from fairtally.plans.ranking import top_rows
 from fairtally.plans.staging import snapshot
 
-# This many centers can be fetched to see their size; more are measured on the executors first.
+# This many narrow centers are fetched at once; more or wider ones are measured first.
 _FEW_CENTERS = 1024
 
 Matcher = Callable[[CenterSets, pa.RecordBatch], Iterator[Matches]]
@@ -79,9 +79,11 @@ def worst_served(
 
 def local_centers(centers: DataFrame) -> pa.Table | None:
     """Fetch the centers if they are small enough to send to every task."""
-    few = centers.limit(_FEW_CENTERS + 1).toArrow()
-    if few.num_rows <= _FEW_CENTERS:
-        return few if few.nbytes <= BROADCAST_BYTES.of(centers) else None
+    widest = BROADCAST_BYTES.of(centers) // (8 * _FEW_CENTERS)
+    narrow = F.when(F.array_size("features") <= widest, F.col("features"))
+    few = centers.withColumn("features", narrow).limit(_FEW_CENTERS + 1).toArrow()
+    if few.num_rows <= _FEW_CENTERS and not few["features"].null_count:
+        return few
     measured = snapshot(centers)
     return measured.frame.toArrow() if measured.fits_broadcast else None
 

@@ -18,8 +18,9 @@ from fairtally.functions.kernels.farthest import Quotas
 from fairtally.functions.sql import aggregate
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.assignment import nearest_within
-from fairtally.operators.traversal import traverse
-from fairtally.plans.staging import checkpoint
+from fairtally.operators.traversal import traverse, with_start_draws
+from fairtally.plans.joins import lookup
+from fairtally.plans.staging import checkpoint, snapshot
 
 
 def require_shards(shards: int) -> None:
@@ -46,16 +47,36 @@ def shard_points(points: DataFrame, shards: int, seed: int | None = None) -> Dat
 def fair_coreset(
     points: DataFrame, quotas: Quotas, shards: int, seed: int | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Return every shard's own centers under the full quotas, for each point set of ``by``."""
-    return traverse(shard_points(points, shards, seed), quotas, [*by, "shard"])
+    """Return every shard's own centers under the full quotas, for each point set of ``by``.
+
+    A seed decides the shards and where each traversal starts.
+    """
+    sharded = with_start_draws(shard_points(points, shards, seed), seed)
+    return traverse(sharded, quotas, [*by, "shard"])
 
 
 def coreset_centers(
     points: DataFrame, quotas: Quotas, shards: int, seed: int | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Pick centers in two stages: per shard, then over the union of the shards' centers."""
-    coreset = as_points(fair_coreset(points, quotas, shards, seed, by))
-    return traverse(coreset, quotas, by, max_group_rows=shards * sum(quotas.values()))
+    return _second_stage(fair_coreset(points, quotas, shards, seed, by), quotas, shards, seed, by)
+
+
+def two_stage_ranks(
+    points: DataFrame, quotas: Quotas, shards: int, seed: int | None = None
+) -> DataFrame:
+    """Add each point's ``shard``, ``shard_rank`` and ``center_rank``, null if unchosen."""
+    coreset = checkpoint(fair_coreset(points, quotas, shards, seed))
+    centers = _second_stage(coreset, quotas, shards, seed).select("id", "center_rank")
+    ranks = coreset.selectExpr("id", "center_rank AS shard_rank").join(centers, "id", "left")
+    return lookup(shard_points(points, shards, seed), snapshot(ranks), ["id"], "left")
+
+
+def _second_stage(
+    coreset: DataFrame, quotas: Quotas, shards: int, seed: int | None, by: Sequence[str] = ()
+) -> DataFrame:
+    merged = with_start_draws(as_points(coreset), seed, stage=1)
+    return traverse(merged, quotas, by, max_group_rows=shards * sum(quotas.values()))
 
 
 def coreset_tree_centers(points: DataFrame, quotas: Quotas, levels: Sequence[int]) -> DataFrame:

@@ -14,6 +14,7 @@ from fairtally.functions.kernels.nearest import radius_after_each
 from fairtally.functions.sql import aggregate, double
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.assignment import (
+    local_centers,
     nearest_center,
     nearest_per_set,
     nearest_within,
@@ -52,11 +53,13 @@ def with_radius_within(points: DataFrame, centers: DataFrame, key: str) -> DataF
 def radius_curve(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Add to each center of one traversal the ``radius`` of it and the earlier ones together.
 
-    All radii come from one scan. A ``head_start`` column counts as a center that exists already.
+    All radii come from one scan, unless the centers are too large to broadcast at once. A
+    ``head_start`` column counts as a center that exists already.
     """
     centers = checkpoint(centers)
-    # The quotas bound the centers of one traversal, which has held them all in a task already.
-    local = centers.select("center_rank", "features").toArrow()
+    local = local_centers(centers.select("center_rank", "features"))
+    if local is None:
+        return _radius_curve_in_halves(points, centers)
     if not local.num_rows:
         return centers.selectExpr("*", "double(NULL) AS radius")
     local = local.sort_by("center_rank")
@@ -71,6 +74,21 @@ def radius_curve(points: DataFrame, centers: DataFrame) -> DataFrame:
     return centers.join(aggregate(partial, ["center_rank"], radius="max(dist)"), "center_rank")
 
 
+def _radius_curve_in_halves(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """Follow the earlier half of the centers, and then the later with those as a head start."""
+    ((first, last),) = centers.selectExpr("min(center_rank)", "max(center_rank)").collect()
+    is_early = F.col("center_rank") <= (first + last) // 2
+    early = centers.where(is_early)
+    if "head_start" not in points.columns:
+        points = points.selectExpr("*", "double(NULL) AS head_start")
+    served = nearest_center(points, early.select("center_rank", "features"), points.columns)
+    served = served.selectExpr("id", "features", "least(head_start, dist) AS head_start")
+    if first == last:
+        return early.withColumn("radius", served.selectExpr("max(head_start)").scalar())
+    later = radius_curve(checkpoint(served), centers.where(~is_early))
+    return radius_curve(points, early).unionByName(later)
+
+
 def assign_clusters(
     points: DataFrame, centers: DataFrame, keep: Sequence[str] = ("id",)
 ) -> DataFrame:

@@ -10,12 +10,14 @@ where it is and is solved by guessing and checking. Every chunk of it follows th
 and names, for each step, the points it would have picked; a traversal over the best of those is
 the next guess. The true pick after any correct prefix is among them, so each pass fixes at least
 one more center, and a guess that reproduces itself is the exact answer. That usually takes three
-to six scans, where choosing one center per scan would take as many as there are centers.
+to eight scans, where choosing one center per scan would take as many as there are centers. A group
+that has settled is left out of the passes that others still need.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -38,8 +40,10 @@ GROUP_VALUES = "sum(array_size(features) + 2)"
 # The chunks' picks compete in this many heats per step, which bounds what a guess is made from.
 _HEATS = 512
 
-# A promised bound on rows is trusted for points of up to this many values.
-_WIDE_POINT = 512
+_GUESS_FIGURES = {
+    "checksum": "bit_xor(xxhash64(_group, run, center_rank, id))",
+    "several": "min(_group) < max(_group)",
+}
 
 
 def fair_fft(
@@ -50,13 +54,22 @@ def fair_fft(
     The first center is ``first_id``, or a repeatable random eligible point if there is a
     ``seed``, or else the smallest eligible id. Labels missing from ``quotas`` get no center.
     """
-    run = Run(quotas)
-    candidates = eligible(points, [run])
-    if first_id is not None and candidates.where(f"id = {int(first_id)}").isEmpty():
+    run = Run(quotas, first_id=first_id)
+    if first_id is not None and eligible(points, [run]).where(f"id = {int(first_id)}").isEmpty():
         raise ValueError(f"point {first_id} is missing or its label has no quota")
-    if first_id is None and seed is not None:
-        first_id = candidates.selectExpr(f"min_by(id, {seeded_hash(seed, 'id')})").first()[0]
-    return traverse_runs(points, [Run(quotas, first_id=first_id)]).drop("run")
+    return traverse_runs(with_start_draws(points, seed), [run]).drop("run")
+
+
+def with_start_draws(points: DataFrame, seed: int | None, stage: int = 0) -> DataFrame:
+    """Make traversals start at a uniformly drawn eligible point, if there is a seed.
+
+    The draw depends on the seed, the stage and the id alone.
+    """
+    if seed is None:
+        return points
+    return points.selectExpr(
+        "*", f"double({seeded_hash(seed, str(stage), 'id')} >>> 11) start_draw"
+    )
 
 
 def traverse(
@@ -79,8 +92,12 @@ def traverse_runs(
     run. A ``head_start`` column gives each point's distance to centers that exist already.
     ``max_group_rows`` is a bound known by construction, which can save measuring the groups.
     """
-    candidates = eligible(points, runs)
-    if max_group_rows is not None and max_group_rows * _WIDE_POINT <= TASK_VALUES.of(points):
+    candidates, fits = eligible(points, runs), False
+    if max_group_rows is not None:
+        held = snapshot(candidates, widest="coalesce(max(array_size(features)), 0) + 2")
+        candidates = held.frame
+        fits = min(max_group_rows, held.rows) * held.metrics["widest"] <= TASK_VALUES.of(points)
+    if fits:
         centers = _traverse_gathered(candidates, runs, by)
     elif by:
         centers = _traverse_by_size(candidates, runs, by)
@@ -89,7 +106,7 @@ def traverse_runs(
 
     first_dist = "head_start" if "head_start" in points.columns else "NULL"
     dist = f"IF(center_rank = 1, {first_dist}, score) AS dist"
-    return centers.selectExpr("*", dist).drop("score", "head_start")
+    return centers.selectExpr("*", dist).drop("score", "head_start", "start_draw")
 
 
 def eligible(points: DataFrame, runs: Sequence[Run]) -> DataFrame:
@@ -126,7 +143,7 @@ def _traverse_gathered(points: DataFrame, runs: Sequence[Run], by: Sequence[str]
         for table in whole_groups(batches, by):
             yield from farthest_first(table, by, runs)
 
-    grouped = points.repartition(*by).sortWithinPartitions(*by) if by else points.repartition(1)
+    grouped = points.repartition(*by).sortWithinPartitions(*by) if by else points.coalesce(1)
     return grouped.mapInArrow(pick, _pick_schema(points))
 
 
@@ -140,15 +157,19 @@ def _traverse_in_place(points: DataFrame, runs: Sequence[Run]) -> DataFrame:
     if opening.metrics["one_chunk"]:
         return opening.frame.drop("_group")
 
-    picks, previous = opening.frame, None
+    picks, previous, unsettled, settled = opening.frame, None, points, []
     for _ in range(max(run.size for run in runs) + 2):
-        guess = snapshot(
-            _traverse_gathered(_finalists(picks), runs, ["_group", "run"]),
-            checksum="bit_xor(xxhash64(_group, run, center_rank, id))",
-        )
-        if guess.metrics == previous:
-            return guess.frame.drop("_group")
-        picks, previous = _challenge(points, runs, guess), guess.metrics
+        improved = _traverse_gathered(_finalists(picks), runs, ["_group", "run"])
+        guess = snapshot(improved, **_GUESS_FIGURES)
+        if previous and guess.metrics == previous.metrics:
+            return reduce(DataFrame.unionByName, settled, guess.frame).drop("_group")
+        if previous and guess.metrics["several"]:
+            both = guess.frame.union(previous.frame).groupBy("_group", "run", "center_rank", "id")
+            moving = snapshot(both.count().where("count = 1").select("_group").distinct())
+            settled.append(lookup(guess.frame, moving, ["_group"], "anti"))
+            guess = snapshot(lookup(guess.frame, moving, ["_group"], "semi"), **_GUESS_FIGURES)
+            unsettled = lookup(points, moving, ["_group"], "semi")
+        picks, previous = _challenge(unsettled, runs, guess), guess
     raise RuntimeError("the traversal did not settle, so the points changed between scans")
 
 

@@ -11,7 +11,7 @@ from fairtally.functions.kernels.farthest import Run, challengers, farthest_firs
 from fairtally.operators import coresets, traversal
 from fairtally.operators.center_tuning import centers_for_target
 from fairtally.operators.coverage import with_radius
-from fairtally.plans.limits import BROADCAST_BYTES
+from fairtally.plans.limits import BROADCAST_BYTES, TASK_VALUES
 from fairtally.sources.frames import points_from
 from tests import brute_force, support
 from tests.brute_force import Point
@@ -76,6 +76,7 @@ def test_seeded_start_and_shards_depend_on_the_seed_and_not_on_partitions(spark)
     for outcome in (
         lambda rows, seed: in_order(traversal.fair_fft(rows, {"B": 1}, seed=seed)),
         lambda rows, seed: rows_of(coresets.shard_points(rows, 8, seed)),
+        lambda rows, seed: in_order(coresets.coreset_centers(rows, {"A": 3}, 1, seed)),
     ):
         assert outcome(points, 1) == outcome(points.repartition(7), 1) != outcome(points, 2)
 
@@ -136,6 +137,33 @@ def test_a_spread_table_takes_far_fewer_scans_than_centers(spark, monkeypatch):
     assert 2 <= len(scans) <= 10
 
 
+def test_settled_shards_are_left_out_of_later_scans(spark, monkeypatch):
+    traversed, challenge = [], traversal._challenge
+
+    def counted(rows, *arguments):
+        traversed.append(rows.count())
+        return challenge(rows, *arguments)
+
+    monkeypatch.setattr(traversal, "_challenge", counted)
+    points, quotas = scattered(12_800), {"A": 4, "B": 3}
+    with support.settings(spark, {TASK_VALUES.setting: 400}):
+        coreset = coresets.fair_coreset(frame(spark, points, POINTS), quotas, shards=64)
+    support.assert_rows(
+        coreset.select("id"), [(c.id,) for c in brute_force.coreset(points, quotas, 64)]
+    )
+    assert len(traversed) <= 7 and sum(traversed) <= 4 * traversed[0]
+    assert 2 * traversed[-1] < traversed[0]
+
+
+def test_a_bound_on_rows_is_not_trusted_for_wide_points(spark, monkeypatch):
+    plans, in_place = [], traversal._traverse_in_place
+    monkeypatch.setattr(traversal, "_traverse_in_place", lambda *a: plans.append(1) or in_place(*a))
+    points = frame(spark, [(i, [float(i)] * 1000, "A") for i in range(4)], POINTS)
+    with support.settings(spark, {TASK_VALUES.setting: 3000}):
+        assert in_order(traversal.traverse(points, {"A": 2}, max_group_rows=4)) == [0, 3]
+    assert plans
+
+
 grids = st.lists(
     st.tuples(st.integers(0, 3), st.integers(0, 3), st.sampled_from(["A", "B", None])), min_size=1
 ).flatmap(lambda rows: st.tuples(st.just(rows), st.permutations(range(len(rows)))))
