@@ -14,14 +14,18 @@ from fairtally.operators.assignment import nearest_center
 from fairtally.operators.coresets import coreset_centers, weighted_coreset
 from fairtally.operators.coverage import assign_clusters, covering_radius
 from fairtally.operators.frequency import batch_reaching
+from fairtally.operators.outliers import centers_despite_outliers
 from fairtally.operators.traversal import traverse
-from fairtally.plans.staging import snapshot
+from fairtally.plans.staging import cached, snapshot
 from fairtally.sources.store import Store, Table
 
 CENTERS = Table("centers", "center_rank int, id bigint, features array<double>, grp string")
 ASSIGNMENTS = Table(
     "assignments", "id bigint, center_rank int, center_point_id bigint, dist double"
 )
+MARKED_ASSIGNMENTS = Table(
+    "assignments", f"{ASSIGNMENTS.schema}, is_outlier boolean, radius double"
+)
 CORESET = Table(
     "coreset",
     "id bigint, shard int, features array<double>, grp string, "
@@ -37,6 +41,23 @@ def publish_clusters(points: DataFrame, output_dir: str, quotas: Quotas, shards:
         return store.replace(ASSIGNMENTS, assign_clusters(points, centers))
 
 
+def publish_clusters_with_outliers(
+    points: DataFrame, output_dir: str, quotas: Quotas, share: Fraction
+) -> DataFrame:
+    """Store centers that may leave a ``share`` of the points uncovered, and every point's cluster.
+
+    Returns the assignments, with ``is_outlier`` and the ``radius`` that covers all other points.
+    """
+    if not 0 <= share < 1:
+        raise ValueError(f"the share of outliers must be at least 0 and below 1, not {share}")
+    store = Store(points.sparkSession, output_dir)
+    with cached(points) as points, store.transaction():
+        robust = centers_despite_outliers(points, quotas, math.floor(share * points.count()))
+        assigned = assign_clusters(points, store.replace(CENTERS, robust.centers))
+        marks = {"is_outlier": robust.is_outlier, "radius": F.lit(robust.radius).cast("double")}
+        return store.replace(MARKED_ASSIGNMENTS, assigned.withColumns(marks))
+
+
 def export_coreset(points: DataFrame, output_dir: str, quotas: Quotas, shards: int) -> DataFrame:
     """Store and return a weighted coreset, a small stand-in for the points."""
     store = Store(points.sparkSession, output_dir)
