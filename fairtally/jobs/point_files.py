@@ -12,7 +12,8 @@ from fairtally.functions.parsing import parse_point_lines, reject_faults
 from fairtally.operators.coresets import coreset_centers, require_shards
 from fairtally.operators.coverage import with_radius, with_radius_within
 from fairtally.operators.groups import group_counts
-from fairtally.plans.staging import cached, concurrently
+from fairtally.plans.joins import lookup
+from fairtally.plans.staging import cached, concurrently, snapshot
 from fairtally.sources.point_files import check_dimension
 from fairtally.sources.store import Store, Table
 
@@ -27,22 +28,36 @@ def load_points(
     dimension: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Store every line as a point or, with its fault, in the quarantine; return the points.
+    """Store every line as a point or, with its fault, in the quarantine; return all stored points.
 
-    Each point set of ``by`` has one ``dimension``, by default its commonest. In ``strict`` mode
-    any bad line fails the load, and nothing is stored.
+    A file that was loaded before is replaced and other files stay, so a line is identified by its
+    ``file_name`` and ``line_id``. Each point set of ``by`` has one ``dimension``, by default its
+    commonest. In ``strict`` mode any bad line fails the load, and nothing is stored.
     """
+    _load(lines, output_dir, by, dimension, strict)
+    return Store(lines.sparkSession, output_dir).read(POINTS)
+
+
+def _load(
+    lines: DataFrame, output_dir: str, by: Sequence[str], dimension: int | None, strict: bool
+) -> DataFrame:
+    """Do what :func:`load_points` does, but return only the points of these lines."""
     store = Store(lines.sparkSession, output_dir)
     with cached(parse_point_lines(lines)) as parsed, store.transaction():
         checked = check_dimension(parsed, by, dimension)
         if strict:
             reject_faults(checked)
-        concurrently(
+        if store.part_count(POINTS):
+            files = snapshot(parsed.select("file_name").distinct())
+            for table in (POINTS, QUARANTINE):
+                if not lookup(store.read(table), files, ["file_name"], "semi").isEmpty():
+                    store.replace(table, lookup(store.read(table), files, ["file_name"], "anti"))
+        points, _ = concurrently(
             lines.sparkSession,
-            partial(store.replace, POINTS, checked.where("fault IS NULL")),
-            partial(store.replace, QUARANTINE, checked.where("fault IS NOT NULL")),
+            partial(store.add, POINTS, checked.where("fault IS NULL")),
+            partial(store.add, QUARANTINE, checked.where("fault IS NOT NULL")),
         )
-    return store.read(POINTS)
+    return points
 
 
 def clustering_report(
@@ -60,7 +75,7 @@ def clustering_report(
     """
     require_quotas(quotas)
     require_shards(shards)
-    loaded = load_points(lines, output_dir, (), dimension, strict)
+    loaded = _load(lines, output_dir, (), dimension, strict)
     points = loaded.selectExpr("line_id AS id", "features", "grp")
     centers = with_radius(points, coreset_centers(points, quotas, shards, seed))
     counts = group_counts(points).selectExpr("struct(*)").scalar()
@@ -81,7 +96,7 @@ def clustering_per_file(
     """Cluster every file alone, all in the same Spark jobs. One without centers has no rows."""
     require_quotas(quotas)
     require_shards(shards)
-    loaded = load_points(lines, output_dir, ["file_name"], dimension, strict)
+    loaded = _load(lines, output_dir, ["file_name"], dimension, strict)
     points = loaded.withColumnRenamed("line_id", "id")
     centers = coreset_centers(points, quotas, shards, seed, by=["file_name"])
     return with_radius_within(points, centers, "file_name").selectExpr(

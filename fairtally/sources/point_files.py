@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fairtally.functions.sql import aggregate
 from fairtally.plans.joins import lookup
-from fairtally.plans.staging import checkpoint, snapshot
+from fairtally.plans.staging import snapshot
+from fairtally.sources.lines import file_lines
 from fairtally.sources.tables import SCHEMAS
 
 
@@ -23,21 +24,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file or a folder of them, numbering the lines from 0 in file name order.
 
-    The ids do not depend on how Spark splits the files. Only one row per split is sorted.
+    The ids do not depend on how Spark splits the files.
     """
-    lines = checkpoint(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-        )
-    )
-    split = ["file_name", "split"]
-    sizes = aggregate(lines, split, first="min(position)", size="count(*)")
-    shift = "sum(size) OVER (ORDER BY file_name, split) - size - first AS shift"
-    numbered = lookup(lines, snapshot(sizes.selectExpr(*split, shift)), split)
-    return numbered.selectExpr("position + shift AS line_id", "file_name", "line")
+    lines, _ = file_lines(spark, path)
+    return lines.withColumnRenamed("number", "line_id")
 
 
 def check_dimension(

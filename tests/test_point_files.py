@@ -62,6 +62,17 @@ def test_line_ids_do_not_depend_on_file_splits(spark, tmp_path, split_bytes):
         assert rows_of(lines) == [(number, f"{number},A") for number in range(900)]
 
 
+def test_a_load_replaces_only_its_own_files(spark, tmp_path):
+    for name, text in (("a", "1,A\nbad\n"), ("b", "2,B\nworse\n"), ("a", "3,A\n")):
+        (tmp_path / name).write_text(text)
+        lines = read_lines(spark, str(tmp_path / name))
+        points = point_files.load_points(lines, tmp_path / "out")
+    assert rows_of(points.select("features")) == [([2.0],), ([3.0],)]
+    quarantine = Store(spark, tmp_path / "out").read(point_files.QUARANTINE)
+    assert rows_of(quarantine.select("line")) == [("worse",)]
+    assert point_files.clustering_report(lines, tmp_path / "out", {"A": 1}, 1).first().n == 1
+
+
 def test_strict_load_stores_nothing(spark, folder, tmp_path):
     with pytest.raises(MalformedInput):
         point_files.load_points(read_lines(spark, folder), tmp_path / "out", strict=True)
