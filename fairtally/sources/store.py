@@ -90,6 +90,23 @@ class Store:
         """Return the rows as written: a key occurs once in each part that changed it."""
         return self._scan(table, self._parts(table))
 
+    def leftovers(self, *tables: Table) -> list[str]:
+        """List the old commits, and the parts of these tables that no recent commit uses.
+
+        A store deletes only what it wrote itself, so this is what a retention job may remove,
+        while no job is writing, of all that earlier or crashed runs have left.
+        """
+        commits = [f"commits/{name}" for name in self._folder.names("commits")]
+        recent = [json.loads(self._folder.read_text(name)) for name in commits[-_COMMITS_KEPT:]]
+        used = {
+            part["folder"] for state in recent for own in state["parts"].values() for part in own
+        }
+        parts = [
+            f"{table.name}/{name}" for table in tables for name in self._folder.names(table.name)
+        ]
+        unused = [*commits[:-_COMMITS_KEPT], *(part for part in parts if part not in used)]
+        return [f"{self.root}/{name}" for name in unused]
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit all changes made in the block, or none. Reads in the block see them at once."""

@@ -81,3 +81,11 @@ def test_parts_are_compacted_and_only_own_files_expire(spark, tmp_path, commit,
     assert store.part_count(TOTALS) == 2
     assert len(list((tmp_path / "totals").iterdir())) == 3
     assert inherited <= set(tmp_path.rglob("*"))
+
+
+def test_what_earlier_runs_left_is_listed_for_retention(spark, tmp_path, commit, monkeypatch):
+    monkeypatch.setattr(store_module, "_COMMITS_KEPT", 1)
+    commit(Store(spark, tmp_path), Store.replace, EVENTS, (1, 1))
+    earlier = [str(*tmp_path.glob(pattern)) for pattern in ("commits/*.json", "events/*")]
+    commit(Store(spark, tmp_path), Store.replace, EVENTS, (2, 2))
+    assert Store(spark, tmp_path).leftovers(EVENTS, TOTALS) == earlier
