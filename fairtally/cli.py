@@ -8,8 +8,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtally.functions.hashing import DEFAULT_SEED
+from fairtally.functions.hashing import DEFAULT_SEED, SketchShape
 from fairtally.jobs import item_reports, point_files
+from fairtally.operators.sticky import Sampling
 from fairtally.plans.staging import scratch_folder
 from fairtally.queries import reports
 from fairtally.session import build_session
@@ -34,7 +35,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.orderBy(*result.columns[:2]).show(args.show, truncate=False)
+        _print(result, args.show)
+
+
+def _print(result: DataFrame, most_rows: int | None) -> None:
+    """Print rows as they arrive, one partition at a time."""
+    ordered = result.orderBy(*result.columns[:2])
+    print("", *result.columns, "", sep="|")
+    for row in (ordered if most_rows is None else ordered.limit(most_rows)).toLocalIterator():
+        print("", *("NULL" if value is None else value for value in row), "", sep="|")
 
 
 def build_parser() -> ArgumentParser:
@@ -45,7 +54,7 @@ def build_parser() -> ArgumentParser:
     def command(name: str, run) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
-        sub.add_argument("--show", metavar="ROWS", type=int, default=1000, help="rows to print")
+        sub.add_argument("--show", metavar="ROWS", type=int, help="print only so many rows")
         sub.set_defaults(run=run)
         return sub
 
@@ -55,7 +64,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("k_b", type=int, help="centers for group B")
     sub.add_argument("shards", type=int, help="shards of the first stage")
     sub.add_argument("--output", metavar="DIR", help="where to keep the points and the quarantine")
-    sub.add_argument("--seed", type=int, help="shard by a seeded hash of the id, not its remainder")
+    sub.add_argument("--seed", type=int, help="draw the shards and each first center at random")
     sub.add_argument("--per-file", action="store_true", help="cluster every file alone")
 
     sub = command("load-points", _load_points)
@@ -63,16 +72,15 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("output", help="folder for the points and the quarantine")
 
     sub = command("frequent-items", _frequent_items)
-    sub.add_argument("n", type=int, help="items to take; the batch that crosses n counts whole")
-    sub.add_argument("phi", type=float, help="share of n that makes an item frequent")
-    sub.add_argument("epsilon", type=float, help="accuracy of Sticky Sampling, below phi")
-    sub.add_argument("delta", type=float, help="chance that Sticky Sampling misses an item")
-    sub.add_argument("d", type=int, help="rows of the Count-Min sketch")
-    sub.add_argument("w", type=int, help="counters in each row")
+    _add_search(sub, "items to take; the batch that crosses n counts whole")
     _add_item_source(sub)
-    sub.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of draws and hashes")
     sub.add_argument("--with-distinct", action="store_true", help="add the distinct-items report")
 
+    sub = command("text-reports", _text_reports)
+    _add_search(sub, "items to expect; all lines are taken")
+    sub.add_argument("folder", help="folder of text files with one integer per line")
+    sub.add_argument("--state", metavar="DIR", help="folder to resume from")
+
     sub = command("distinct-items", _distinct_items)
     _add_item_source(sub)
     sub.add_argument("threshold", type=int, help="items to take")
@@ -91,13 +99,29 @@ def _add_point_source(sub: ArgumentParser) -> None:
     sub.add_argument("--strict", action="store_true", help="fail on any bad line")
 
 
+def _add_search(sub: ArgumentParser, meaning_of_n: str) -> None:
+    sub.add_argument("n", type=int, help=meaning_of_n)
+    sub.add_argument("phi", type=float, help="share of n that makes an item frequent")
+    sub.add_argument("epsilon", type=float, help="accuracy of Sticky Sampling, below phi")
+    sub.add_argument("delta", type=float, help="chance that Sticky Sampling misses an item")
+    sub.add_argument("d", type=int, help="rows of the Count-Min sketch")
+    sub.add_argument("w", type=int, help="counters in each row")
+    sub.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of draws and hashes")
+
+
+def _search(args: Namespace) -> tuple[Sampling, SketchShape]:
+    return item_reports.search_arguments(
+        args.n, args.phi, args.epsilon, args.delta, args.d, args.w, args.seed
+    )
+
+
 def _add_item_source(sub: ArgumentParser, needs_state: bool = False) -> None:
     sub.add_argument("source", help=_ITEM_SOURCE)
     sub.add_argument("--state", metavar="DIR", required=needs_state, help="folder to resume from")
     sub.add_argument("--strict", action="store_true", help="fail on any bad line")
     sub.add_argument("--timeout", metavar="SECONDS", type=float, help="stop a live source early")
     sub.add_argument("--interval", help="keep following a folder, for example every '5 seconds'")
-    sub.add_argument("--files-per-batch", type=int, help="most text files in one batch")
+    sub.add_argument("--files-per-batch", type=int, help="default: each line is a batch")
 
 
 def _feed(spark: SparkSession, args: Namespace) -> Feed:
@@ -127,12 +151,15 @@ def _load_points(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _frequent_items(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find a stream's frequent items exactly, by Sticky Sampling and by Count-Min."""
-    search = item_reports.search_arguments(
-        args.n, args.phi, args.epsilon, args.delta, args.d, args.w, args.seed
-    )
     job = item_reports.both_reports if args.with_distinct else item_reports.frequent_items
     state_dir = args.state or scratch_folder(spark, "frequent")
-    return job(spark, _feed(spark, args), state_dir, *search, args.strict)
+    return job(spark, _feed(spark, args), state_dir, *_search(args), args.strict)
+
+
+def _text_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the frequent and distinct items of text files, accounting for every line."""
+    state_dir = args.state or scratch_folder(spark, "text-reports")
+    return item_reports.text_reports(spark, args.folder, state_dir, *_search(args))
 
 
 def _distinct_items(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.hashing import DEFAULT_SEED, SketchShape
 from fairtally.operators.sticky import Sampling
-from fairtally.sources.feeds import Feed, socket_lines
+from fairtally.sources.feeds import Feed, socket_lines, text_lines
 from fairtally.streaming.line_jobs import DistinctItemsJob, FrequentItemsJob
 
 
@@ -27,6 +27,7 @@ def frequent_items(
     strict: bool = False,
 ) -> DataFrame:
     """Follow the feed for about n items; report the exact, sampled and sketched answers."""
+    _require_items(sampling.n)
     job = FrequentItemsJob(spark, state_dir, sampling, shape, strict)
     feed.send_to(job)
     return job.result()
@@ -51,6 +52,7 @@ def both_reports(
     strict: bool = False,
 ) -> DataFrame:
     """Make both reports from one pass. The distinct-items report is the row of that method."""
+    _require_items(sampling.n)
     frequent = FrequentItemsJob(spark, f"{state_dir}/frequent", sampling, shape, strict)
     distinct = DistinctItemsJob(spark, f"{state_dir}/distinct", sampling.n, strict)
     feed.send_to(frequent, distinct)
@@ -58,6 +60,27 @@ def both_reports(
     return frequent.result().unionByName(summary, allowMissingColumns=True)
 
 
+def text_reports(
+    spark: SparkSession,
+    folder: str,
+    state_dir: str,
+    sampling: Sampling,
+    shape: SketchShape,
+    strict: bool = False,
+) -> DataFrame:
+    """Make both reports from every line of a folder of text files, item by item in their order.
+
+    Here n only sets the thresholds and the sampling rate. Each row of the frequent-items report
+    also has ``processed``, ``n_distinct``, ``largest_item`` and ``n_malformed``.
+    """
+    _require_items(sampling.n)
+    job = FrequentItemsJob(spark, state_dir, sampling, shape, strict, stop=False)
+    text_lines(spark, folder).send_to(job)
+    summary = job.summary().selectExpr(f"struct(*, {job.malformed}L AS n_malformed)").scalar()
+    report = job.result()
+    return report.withColumn("summary", summary).select(*report.columns, "summary.*")
+
+
 def socket_reports(
     spark: SparkSession,
     host: str,

@@ -13,22 +13,62 @@ from pyspark.sql import DataFrame
 
 from fairtally.functions.hashing import SketchShape
 from fairtally.functions.sql import aggregate
-from fairtally.operators.count_min import CELL
+from fairtally.operators.count_min import CELL, estimate
 from fairtally.plans.joins import lookup
+from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.running import first_reaching
-from fairtally.plans.staging import checkpoint, concurrently, snapshot
+from fairtally.plans.staging import Snapshot, checkpoint, compact, concurrently, snapshot
 
 
-def count_min_frequent_items(
-    counts: DataFrame, shape: SketchShape, threshold: int, earlier: DataFrame | None = None
-) -> DataFrame:
-    """Return the items that raise an alarm as ``(batch_id, item, cnt)`` rows enter the sketch.
+def count_min_frequent_items(counts: DataFrame, shape: SketchShape, threshold: int) -> DataFrame:
+    """Return the items that raise an alarm as ``(batch_id, item, cnt)`` rows enter the sketch."""
+    marked = mark_alarms(counts, shape.cells(), str(max(threshold, 1)))
+    return marked.where("alarmed").select("item", "true_freq")
 
-    ``earlier`` is the sketch of the batches before these, with the last of them as its
-    ``batch_id``. The result's ``true_freq`` covers only the given counts.
+
+def new_alarms(
+    counts: DataFrame,
+    most_rows: int,
+    sketch: DataFrame,
+    shape: SketchShape,
+    threshold: int,
+    known: DataFrame,
+) -> Snapshot:
+    """Return the items, not ``known`` already, that raised an alarm in a sketch's latest batches.
+
+    ``sketch`` holds the ``counts`` of those batches, at most so many rows, on top of all earlier
+    ones. Few updates are simply undone in order. Of many, none is looked at unless an item that
+    is not yet known has reached the threshold in all of its counters.
     """
-    marked = mark_alarms(counts, shape.cells(), str(max(threshold, 1)), earlier=earlier)
-    return marked.where("alarmed").select("item", "true_freq")
+    threshold, counts = max(threshold, 1), counts.select("batch_id", "item", "cnt")
+    if most_rows <= SORT_ROWS.of(counts):
+        estimates = _estimates_after_updates(counts, most_rows, sketch, shape)
+        alarmed = estimates.where(f"est_freq >= {threshold}").select("item").distinct()
+        return snapshot(alarmed.join(known, "item", "anti"))
+
+    unknown = estimate(counts.select("item").distinct().join(known, "item", "anti"), sketch, shape)
+    suspects = snapshot(unknown.where(f"est_freq >= {threshold}").select("item"))
+    if not suspects.rows:
+        return suspects
+    undone = counts.selectExpr(shape.cells(), "-cnt AS cnt", "batch_id")
+    both = undone.unionByName(sketch, allowMissingColumns=True)
+    earlier = checkpoint(aggregate(both, CELL, cnt="sum(cnt)", batch_id="min(batch_id)").dropna())
+    marked = mark_alarms(counts, shape.cells(), str(threshold), earlier=earlier)
+    return snapshot(lookup(marked.where("alarmed").select("item"), suspects, ["item"], "semi"))
+
+
+def _estimates_after_updates(
+    counts: DataFrame, most_rows: int, sketch: DataFrame, shape: SketchShape
+) -> DataFrame:
+    """Give each update its item's ``est_freq`` at the time, by taking the later ones back."""
+    rows = counts.selectExpr("*", shape.cells()).unionByName(
+        sketch.selectExpr(*CELL, "cnt AS final"), allowMissingColumns=True
+    )
+    rows = compact(rows, most_rows * len(shape.pairs) + shape.max_counters)
+    counter = f"PARTITION BY {', '.join(CELL)}"
+    later = f"sum(cnt) OVER ({counter} ORDER BY batch_id DESC, item DESC) - cnt"
+    levels = rows.selectExpr("*", f"max(final) OVER ({counter}) - ({later}) AS level")
+    return aggregate(levels, ["batch_id", "item"], est_freq="min(level)")
 
 
 def mark_alarms(
@@ -42,12 +82,13 @@ def mark_alarms(
 
     Within a batch, each item's whole count is added at once, by ascending item. Later additions
     by other items never promote an item. The SQL in ``cells`` and ``threshold`` may use further
-    columns that are constant within a sketch; the result keeps them.
+    columns that are constant within a sketch; the result keeps them. ``earlier`` has what each
+    counter held before its first ``batch_id``.
     """
     counter = [*by, *CELL]
     updates = counts.selectExpr("*", cells)
     if earlier is not None:
-        updates = updates.unionByName(earlier.selectExpr("*", "0L AS item"))
+        updates = updates.unionByName(earlier.selectExpr("*", f"{-(2**63)}L AS item"))
     reached = first_reaching(updates, counter, ["batch_id", "item"], "cnt", threshold)
     gates = snapshot(reached.selectExpr(*counter, "batch_id AS gate_batch", "item AS gate_item"))
 

@@ -54,9 +54,11 @@ def port_overlap(arrivals: DataFrame) -> DataFrame:
     ports = "sort_array(collect_set(port))"
     combinations = aggregate(aggregate(memberships, ["item"], ports=ports), ["ports"], n="count(*)")
     sizes = aggregate(memberships, ["port"], n="count(*)")
+    everyone = sizes.selectExpr(f"{ports} AS ports", "0L AS n")
+    firsts = "*", "posexplode(ports) AS (place, port_a)"
     pairs = (
-        combinations.unionByName(sizes.selectExpr(f"{ports} AS ports", "0L AS n"))
-        .selectExpr("*", "posexplode(ports) AS (place, port_a)")
+        combinations.selectExpr(*firsts)
+        .unionByName(everyone.selectExpr(*firsts).repartition("port_a"))
         .selectExpr("port_a", "explode(slice(ports, place + 2, size(ports))) AS port_b", "n")
     )
     return (

@@ -16,6 +16,7 @@ from fairtally.functions.hashing import DEFAULT_SEED, is_drawn
 from fairtally.functions.sql import aggregate
 from fairtally.operators.frequency import occurrences
 from fairtally.plans.joins import lookup
+from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.staging import Snapshot, snapshot
 
 
@@ -62,14 +63,15 @@ class Sampling:
         return math.ceil(self.phi * self.n)
 
 
-def sticky_sample(arrivals: DataFrame, sampling: Sampling) -> DataFrame:
+def sticky_sample(arrivals: DataFrame, sampling: Sampling, copies: bool = True) -> DataFrame:
     """Build the dictionary: ``admit_batch``, the ``hits`` there, ``sticky_count``, ``true_freq``.
 
     The admitting batch adds only its draws, so long batches undercount. With one item per batch
-    this is the per-item algorithm. The rate is fixed and nothing is evicted.
+    this is the per-item algorithm. The rate is fixed and nothing is evicted. Arrivals that are
+    known to hold no ``copies`` save a shuffle.
     """
     return aggregate(
-        _marked(arrivals, _admissions(_draws(arrivals, sampling)), sampling),
+        _marked(arrivals, _admissions(_draws(arrivals, sampling)), sampling, copies=copies),
         ["item", "admit_batch"],
         hits="count_if(batch_id = admit_batch AND drawn)",
         sticky_count="count_if(batch_id > admit_batch OR drawn)",
@@ -77,14 +79,30 @@ def sticky_sample(arrivals: DataFrame, sampling: Sampling) -> DataFrame:
     )
 
 
-def sticky_frequent_items(arrivals: DataFrame, sampling: Sampling) -> DataFrame:
+def sticky_frequent_items(
+    arrivals: DataFrame, sampling: Sampling, copies: bool = True
+) -> DataFrame:
     """Return the items whose ``sticky_count`` is at least ``(phi - epsilon) * n``."""
-    reported = sticky_sample(arrivals, sampling).where(f"sticky_count >= {sampling.report_from}")
+    dictionary = sticky_sample(arrivals, sampling, copies)
+    reported = dictionary.where(f"sticky_count >= {sampling.report_from}")
     return reported.select("item", "sticky_count", "true_freq")
 
 
-def extend_per_batch(dictionary: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add later ``(batch_id, item, cnt, hits)`` rows to ``(item, admit_batch, sticky_count)``."""
+def extend_per_batch(dictionary: DataFrame, counts: DataFrame, most_rows: int) -> DataFrame:
+    """Add later ``(batch_id, item, cnt, hits)`` rows to ``(item, admit_batch, sticky_count)``.
+
+    ``most_rows`` bounds both tables together; few rows need neither a shuffle nor a join.
+    """
+    if most_rows <= SORT_ROWS.of(counts):
+        # An entry acts as one batch in which all of its count was drawn.
+        known = dictionary.selectExpr("admit_batch", "item", "sticky_count", "sticky_count")
+        admit_batch = "min(IF(hits > 0, batch_id, NULL)) OVER (PARTITION BY item) AS admit_batch"
+        rows = counts.select("batch_id", "item", "cnt", "hits").union(known).coalesce(1)
+        return aggregate(
+            rows.selectExpr("*", admit_batch).dropna(),
+            ["item", "admit_batch"],
+            sticky_count="sum(IF(batch_id > admit_batch, cnt, hits))",
+        )
     entry = ["item", "admit_batch"]
     drawn = dictionary.select(*entry).union(counts.where("hits > 0").select("item", "batch_id"))
     admitted = snapshot(aggregate(drawn, ["item"], admit_batch="min(admit_batch)"))
@@ -113,10 +131,12 @@ def sticky_by_batch_span(
     """Show each truly frequent item's sticky count when ``span`` batches are taken as one."""
     per_span = {}
     for span in spans:
-        block, admit_block = (f"{b} - pmod({b}, {span})" for b in ("batch_id", "admit_batch"))
+        block, admit_block = (
+            f"{b} DIV {span} - IF({b} % {span} < 0, 1, 0)" for b in ("batch_id", "admit_batch")
+        )
         per_span[f"span_{span}"] = f"""struct(
             {span} AS span,
-            ({admit_block}) DIV {span} AS admit_block,
+            {admit_block} AS admit_block,
             count_if(drawn AND {block} = {admit_block}) AS hits,
             count_if({block} > {admit_block}) AS later)"""
     items = aggregate(
@@ -163,9 +183,13 @@ def _admissions(draws: DataFrame) -> Snapshot:
 
 
 def _marked(
-    arrivals: DataFrame, admitted: Snapshot, sampling: Sampling, how: str = "inner"
+    arrivals: DataFrame,
+    admitted: Snapshot,
+    sampling: Sampling,
+    how: str = "inner",
+    copies: bool = True,
 ) -> DataFrame:
     """Join occurrences, ``drawn`` or not, with their item's admission, before any shuffle."""
     joined = lookup(arrivals, admitted, ["item"], how)
-    once = occurrences(joined, "batch_id", *admitted.frame.columns)
+    once = occurrences(joined, "batch_id", *admitted.frame.columns) if copies else joined
     return once.selectExpr("*", f"{sampling.drawn} AS drawn")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairtally.functions.hashing import DEFAULT_SEED
 from fairtally.jobs import center_models
 from fairtally.operators import assignment, center_tuning, coresets, coverage, groups, traversal
+from fairtally.operators.certified import certified_centers
 from fairtally.plans.staging import scratch_folder
 from fairtally.sources import tables
 from fairtally.sources.feeds import Replay
@@ -50,6 +51,20 @@ def mr_fair_fft(spark: SparkSession, data_dir: str) -> DataFrame:
     return centers.selectExpr(*_CENTER, "shard")
 
 
+def seeded_fair_fft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster in two stages from seeded shards and starts, and show each point's part in both."""
+    points = tables.points(spark, data_dir)
+    ranked = coresets.two_stage_ranks(points, FEW_CENTERS, SHARDS, DEFAULT_SEED)
+    return ranked.selectExpr("id AS point_id", "grp", "shard", "shard_rank", "center_rank")
+
+
+def certified_fair_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick 12 A and 12 B centers whose radius is provably within three times the best."""
+    centers = certified_centers(tables.points(spark, data_dir), {"A": 12, "B": 12})
+    number = "row_number() OVER (PARTITION BY grp ORDER BY id) AS center_no"
+    return centers.selectExpr("grp", number, "id AS point_id", "radius", "lower_bound")
+
+
 def coreset_tree_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick centers by merging 4096 shards into 256, 16 and one, and give their radius."""
     points = tables.points(spark, data_dir)

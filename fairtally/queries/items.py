@@ -111,12 +111,13 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sticky_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the Sticky Sampling dictionary of the whole stream."""
-    return sticky.sticky_sample(*_arrivals_and_sampling(spark, data_dir)).drop("true_freq")
+    dictionary = sticky.sticky_sample(*_occurrences_and_sampling(spark, data_dir), copies=False)
+    return dictionary.drop("true_freq")
 
 
 def sticky_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items that Sticky Sampling reports, with their true frequency."""
-    return sticky.sticky_frequent_items(*_arrivals_and_sampling(spark, data_dir))
+    return sticky.sticky_frequent_items(*_occurrences_and_sampling(spark, data_dir), copies=False)
 
 
 def sticky_batch_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +157,11 @@ def count_min_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_min_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items that a 3 x 64 sketch calls frequent while the batches come in."""
     shape = tables.sketch_shape(spark, data_dir, depth=3, width=64)
-    with cached(frequency.batch_item_counts(tables.arrivals(spark, data_dir))) as counts:
-        (n,) = counts.selectExpr("coalesce(sum(cnt), 0)").first()
-        return checkpoint(alarms.count_min_frequent_items(counts, shape, math.ceil(PHI * n)))
+    per_batch = frequency.batch_item_counts(tables.arrivals(spark, data_dir))
+    counts = snapshot(per_batch, n="coalesce(sum(cnt), 0)")
+    return alarms.count_min_frequent_items(
+        counts.frame, shape, math.ceil(PHI * counts.metrics["n"])
+    )
 
 
 def count_min_first_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,3 +221,11 @@ def frequent_items_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _arrivals_and_sampling(spark: SparkSession, data_dir: str) -> tuple[DataFrame, sticky.Sampling]:
     arrivals = tables.arrivals(spark, data_dir)
     return arrivals, standard_sampling(frequency.stream_length(arrivals))
+
+
+def _occurrences_and_sampling(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, sticky.Sampling]:
+    """Remove copies once, learning the length of the stream on the way."""
+    items = snapshot(frequency.occurrences(tables.arrivals(spark, data_dir), "batch_id", "item"))
+    return items.frame, standard_sampling(items.rows)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtally.operators import center_tuning, sites
+from fairtally.jobs import center_models
+from fairtally.operators import center_tuning, neighbours, sites
 from fairtally.plans.staging import scratch_folder
 from fairtally.sources import tables
-from fairtally.sources.feeds import LiveFeed, split_into_loads
+from fairtally.sources.deliveries import split_into_loads
+from fairtally.sources.feeds import LiveFeed
 from fairtally.streaming.centers import DailyCentersJob, DepotLoadJob
 
 SITES = {"A": 8, "B": 4}
@@ -19,10 +23,25 @@ def price_of_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     return center_tuning.price_of_fairness(pickups, {"A": 8, "B": 8})
 
 
+def fair_clustering_with_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick 8 A and 4 B centers that may leave 1% of the pickups out, and assign every pickup."""
+    pickups, folder = tables.pickups(spark, data_dir), scratch_folder(spark, "clusters")
+    assigned = center_models.publish_clusters_with_outliers(
+        pickups, folder, SITES, Fraction(1, 100)
+    )
+    return assigned.withColumnsRenamed({"id": "pickup_id", "center_point_id": "center_pickup_id"})
+
+
+def nearest_other_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match every A pickup with the nearest B pickup, and the other way."""
+    matched = neighbours.nearest_other_group(tables.pickups(spark, data_dir), ("A", "B"))
+    return matched.withColumnsRenamed({"id": "pickup_id", "other_id": "other_pickup_id"})
+
+
 def pickup_daily_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the uploads in three loads and keep 8 A and 4 B service points for each day."""
+    """Take the uploads in bounded loads and keep 8 A and 4 B service points for each day."""
     job = DailyCentersJob(spark, scratch_folder(spark, "daily-centers"), SITES)
-    for load in split_into_loads(tables.read(spark, data_dir, "pickups"), 3):
+    for load in split_into_loads(tables.read(spark, data_dir, "pickups"), at_least=3):
         job.absorb(load)
     return job.result().selectExpr("day", "center_rank", "id AS pickup_id", "grp", "radius")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairtally.functions.parsing import parse_item_lines
 from fairtally.operators.frequency import stream_length
 from fairtally.plans.staging import scratch_folder
-from fairtally.queries.items import PHI, STOP_SHARE, standard_sampling
+from fairtally.queries.items import EPSILON, PHI, STOP_SHARE, standard_sampling
 from fairtally.sources import tables
 from fairtally.sources.feeds import LiveFeed, Replay
 from fairtally.streaming import counters, windows
@@ -26,7 +26,7 @@ def stopping_point(lines: DataFrame) -> int:
 def stream_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw lines and report frequent items exactly, by sampling and by a sketch."""
     lines = tables.read(spark, data_dir, "item_lines")
-    sampling = standard_sampling(stopping_point(lines))
+    sampling = standard_sampling(max(1, stopping_point(lines)))
     shape = tables.sketch_shape(spark, data_dir, depth=3, width=64)
     job = FrequentItemsJob(spark, scratch_folder(spark, "frequent"), sampling, shape)
     return _replay(lines, job)
@@ -67,6 +67,13 @@ def stream_sticky_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(arrivals, job)
 
 
+def stream_open_ended_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each port's frequent items in 200 counters, without knowing how long it will run."""
+    state_dir = scratch_folder(spark, "open-ended")
+    job = counters.OpenEndedFrequentItemsJob(spark, state_dir, PHI, EPSILON)
+    return _replay(tables.arrivals(spark, data_dir).drop("sent_at"), job)
+
+
 def stream_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each item when it first appears."""
     job = counters.NewItemsJob(spark, scratch_folder(spark, "new-items"))

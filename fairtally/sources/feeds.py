@@ -1,51 +1,37 @@
 """Feeds: the Structured Streaming side of incremental jobs.
 
-A feed hands each micro-batch to one or more jobs, and stops when all have seen enough.
+A feed hands its input to one or more jobs in deliveries of bounded size, and stops when all have
+seen enough.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fairtally.plans.staging import CLEANUP_SETTING, cached, concurrently, scratch_folder
+from fairtally.plans.limits import DELIVERY_BYTES
+from fairtally.plans.ranking import with_range
+from fairtally.plans.staging import CLEANUP_SETTING, scratch_folder
+from fairtally.sources.deliveries import Delivery, split_into_loads
 from fairtally.sources.files import Folder
+from fairtally.sources.lines import file_lines, partition_lines
+from fairtally.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 SOCKET_INTERVAL = "100 milliseconds"
 _POLL_SECONDS = 0.1
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """The rows of one micro-batch or load, with a lower bound and the highest of their batches."""
-
-    rows: DataFrame
-    first_batch: int
-    last_batch: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Delivery | None:
-        """Measure rows that have a ``batch_id``; no rows are no delivery."""
-        ((first, last),) = rows.selectExpr("min(batch_id)", "max(batch_id)").collect()
-        return None if last is None else cls(rows, first, last)
-
-    @classmethod
-    def as_batch(cls, rows: DataFrame, batch_id: int) -> Delivery:
-        """Make unnumbered rows one batch. If they lack a ``seq``, they get one unique within it."""
-        seq = [] if "seq" in rows.columns else ["monotonically_increasing_id() AS seq"]
-        return cls(rows.selectExpr("*", f"{batch_id}L AS batch_id", *seq), batch_id, batch_id)
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Consumer(Protocol):
@@ -60,6 +46,8 @@ class Consumer(Protocol):
     @property
     def finished(self) -> bool: ...
 
+    def highest_key(self) -> int | None: ...
+
     def absorb(self, delivery: Delivery) -> None: ...
 
 
@@ -71,12 +59,13 @@ class Feed(Protocol):
 
 @dataclass(frozen=True)
 class LiveFeed:
-    """Any streaming DataFrame.
+    """Any streaming DataFrame; its own options bound a micro-batch.
 
     With an ``interval`` the feed runs until the jobs finish or ``timeout`` seconds pass; without
-    one it ends with the input that is there now. Rows that lack a ``batch_id`` are numbered: one
-    batch per micro-batch. A source that cannot be read again, such as a socket, is not
-    ``resumable``: a restarted job keeps its state and goes on with whatever arrives next.
+    one it ends with the input that is there now. Rows that lack a ``batch_id`` are one batch per
+    micro-batch, and those that also lack a ``seq`` are numbered in their order. A source that
+    cannot be read again, such as a socket, is not ``resumable``: a restarted job keeps its state
+    and goes on with whatever arrives next.
     """
 
     rows: DataFrame
@@ -86,55 +75,84 @@ class LiveFeed:
 
     def send_to(self, *jobs: Consumer) -> None:
         """Run the stream. Its position is kept in the first job's folder."""
-        if all(job.finished for job in jobs):
+        if _all_finished(jobs):
             return
         spark = self.rows.sparkSession
         if self.interval and spark.conf.get(CLEANUP_SETTING, "false") != "true":
             log.warning("set %s, or checkpoints will pile up while the feed runs", CLEANUP_SETTING)
-        home = Folder(spark, jobs[0].state_dir if self.resumable else scratch_folder(spark, "feed"))
-        first_batch = None if "batch_id" in self.rows.columns else _first_batch(home, jobs)
+        home = jobs[0].state_dir if self.resumable else scratch_folder(spark, "feed")
+        numbering = _Numbering(Store(spark, f"{home}/numbering"), jobs)
 
         def deliver(rows: DataFrame, epoch: int) -> None:
-            if first_batch is None:
+            if "batch_id" in rows.columns:
                 _offer(Delivery.of(rows), jobs)
-                return
-            with cached(rows):
-                if rows.count():
-                    _offer(Delivery.as_batch(rows, first_batch + epoch), jobs)
+            else:
+                self._deliver_bare(rows, epoch, numbering)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = self.rows.writeStream.trigger(**trigger)
         deadline = None if self.timeout is None else time.monotonic() + self.timeout
-        with _running(writer, deliver, f"{home.path}/stream") as query:
+        with _running(writer, deliver, f"{home}/stream") as query:
             while not query.awaitTermination(_POLL_SECONDS):
-                if all(job.finished for job in jobs) or (deadline and time.monotonic() > deadline):
+                if _all_finished(jobs) or (deadline and time.monotonic() > deadline):
                     break
 
+    def _deliver_bare(self, rows: DataFrame, epoch: int, numbering: _Numbering) -> None:
+        if not numbering.done(epoch):
+            numbering.offer(*partition_lines(rows), epoch, parts=1, per_row=False)
+
+
+@dataclass(frozen=True)
+class TextFolder(LiveFeed):
+    """A stream of the names of text files, whose lines are delivered; see :func:`text_lines`."""
+
+    files_per_batch: int | None = None
+
+    def _deliver_bare(self, rows: DataFrame, epoch: int, numbering: _Numbering) -> None:
+        waiting = sorted(rows.collect())[numbering.done(epoch) :]
+        most_bytes, per_row = DELIVERY_BYTES.of(rows), self.files_per_batch is None
+        paths, size = [], 0
+        for count, (path, length) in enumerate(waiting, 1):
+            paths.append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path))
+            size += length
+            full = size >= most_bytes if per_row else len(paths) == self.files_per_batch
+            if full or count == len(waiting):
+                lines = file_lines(self.rows.sparkSession, paths)
+                numbering.offer(*lines, epoch, len(paths), per_row)
+                if _all_finished(numbering.jobs):
+                    return
+                paths, size = [], 0
+
 
 @dataclass(frozen=True)
 class Replay:
     """An archive, stored in any order, streamed as whole batches by ascending ``batch_id``.
 
-    The archive is copied, without a shuffle, into that many ``deliveries``. Each is released to
-    a file stream between two micro-batches, so none is ever seen in part.
+    It comes in at least that many ``deliveries``; see :func:`split_into_loads`. However many
+    there are, one scan measures the batches and one copies, without a shuffle, those that the
+    jobs have not had. Each delivery is released to a file stream between two micro-batches, so
+    none is ever seen in part. The jobs' commits are the position from which a replay resumes.
     """
 
     archive: DataFrame
-    deliveries: int = 3
+    deliveries: int = 4
 
     def send_to(self, *jobs: Consumer) -> None:
         """Run the stream to its end, or until the jobs finish."""
-        spark = self.archive.sparkSession
-        folder = Folder(spark, scratch_folder(spark, "replay"))
-        loads = split_into_loads(self.archive, self.deliveries)
+        pending, reached = self.archive, [job.last_batch for job in jobs if not job.finished]
+        if not reached:
+            return
+        if None not in reached:
+            # Rows may have been added to earlier batches since; the jobs tell them by their keys.
+            _offer(Delivery.of(pending.where(f"batch_id <= {min(reached)}")), jobs)
+            pending = pending.where(f"batch_id > {min(reached)}")
+        loads = split_into_loads(pending, self.deliveries)
         if not loads:
             return
-        copies = [
-            partial(load.rows.write.parquet, f"{folder.path}/waiting/{number}")
-            for number, load in enumerate(loads)
-        ]
+        folder = Folder(pending.sparkSession, scratch_folder(pending.sparkSession, "replay"))
         try:
-            concurrently(spark, *copies)
+            dealt = with_range(pending, "batch_id", [load.last_batch for load in loads], "load")
+            dealt.write.parquet(f"{folder.path}/waiting", partitionBy="load")
             self._release_in_turn(folder, loads, jobs)
         finally:
             folder.remove("")
@@ -143,8 +161,8 @@ class Replay:
         self, folder: Folder, loads: Sequence[Delivery], jobs: Sequence[Consumer]
     ) -> None:
         def release(number: int) -> None:
-            if number < len(loads) and not all(job.finished for job in jobs):
-                folder.move(f"waiting/{number}", f"released/{number}")
+            if number < len(loads) and not _all_finished(jobs):
+                folder.move(f"waiting/load={number}", f"released/{number}")
 
         def deliver(rows: DataFrame, epoch: int) -> None:
             _offer(replace(loads[epoch], rows=rows), jobs)
@@ -172,38 +190,62 @@ def text_lines(
     files_per_batch: int | None = None,
     interval: str | None = None,
     timeout: float | None = None,
-) -> LiveFeed:
-    """Follow the lines of the text files that appear in a folder, oldest first."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    lines = spark.readStream.options(**options).text(folder)
-    return LiveFeed(lines.toDF("line"), interval, timeout)
-
-
-def split_into_loads(archive: DataFrame, loads: int) -> list[Delivery]:
-    """Cut an archive into at most that many ranges with a similar number of whole batches."""
-    if loads < 1:
-        raise ValueError(f"at least one load is needed, not {loads}")
-    shares = ", ".join(f"{number} / {loads}" for number in range(1, loads + 1))
-    quantiles = f"percentile_approx(batch_id, array({shares}), 1000)"
-    batches = archive.select("batch_id").distinct()
-    ((low, high, cuts),) = batches.selectExpr("min(batch_id)", "max(batch_id)", quantiles).collect()
-    if high is None:
-        return []
-    # Quantiles pass through doubles, so only a small one is sure to be a batch that exists.
-    ends = sorted({*(cut for cut in cuts if abs(cut) < 2**53), high})
-    starts = [low, *(end + 1 for end in ends[:-1])]
-    return [
-        Delivery(archive.where(f"batch_id BETWEEN {start} AND {end}"), start, end)
-        for start, end in zip(starts, ends, strict=True)
-    ]
-
-
-def _first_batch(home: Folder, jobs: Sequence[Consumer]) -> int:
-    """Number a new stream on from what the jobs have had, and a resumed one as it was before."""
-    if not home.names("numbering"):
-        taken = [job.last_batch for job in jobs if job.last_batch is not None]
-        home.publish_text("numbering/first_batch", str(max(taken, default=-1) + 1))
-    return int(home.read_text("numbering/first_batch"))
+) -> TextFolder:
+    """Follow the text files that appear in a folder; those found together go by their names.
+
+    Every line gets the next ``seq`` and is a batch of its own, so answers depend on the order
+    of the lines and not on where files, splits or deliveries end. A delivery takes whole files
+    until it has reached the limit on its bytes. With ``files_per_batch``, so many files are one
+    batch and one delivery instead.
+    """
+    if files_per_batch is not None and files_per_batch < 1:
+        raise ValueError(f"a batch needs at least one file, not {files_per_batch}")
+    files = spark.readStream.format("binaryFile").schema(_FILE_LISTING).load(str(folder))
+    return TextFolder(files.select("path", "length"), interval, timeout, True, files_per_batch)
+
+
+class _Numbering:
+    """The next ``seq`` and ``batch_id`` of a bare stream, and how far it has been delivered.
+
+    This is committed after the jobs are. What a crash in between leaves open gets the same
+    numbers again, by which the jobs know it.
+    """
+
+    def __init__(self, store: Store, jobs: Sequence[Consumer]):
+        self._store, self.jobs = store, jobs
+
+    def done(self, epoch: int) -> int:
+        """Return how many parts of a micro-batch have been delivered."""
+        progress = self._store.progress
+        return progress["parts"] if progress.get("epoch") == epoch else 0
+
+    def offer(self, lines: DataFrame, count: int, epoch: int, parts: int, per_row: bool) -> None:
+        """Deliver further parts of a micro-batch, whose lines have a ``number`` from 0."""
+        if not self._store.progress:
+            self._commit(
+                seq=_after([job.highest_key() for job in self.jobs]),
+                batch=_after([job.last_batch for job in self.jobs]),
+            )
+        seq, first = self._store.progress["seq"], self._store.progress["batch"]
+        last = first + (count if per_row else min(count, 1)) - 1
+        if count:
+            columns = [f"{first}L + {'number' if per_row else 0} AS batch_id"]
+            columns += [] if "seq" in lines.columns else [f"{seq}L + number AS seq"]
+            rows = lines.selectExpr("*", *columns).drop("number")
+            _offer(Delivery(rows, first, last, count, per_row), self.jobs)
+        self._commit(seq=seq + count, batch=last + 1, epoch=epoch, parts=self.done(epoch) + parts)
+
+    def _commit(self, **progress: int) -> None:
+        with self._store.transaction():
+            self._store.progress.update(progress)
+
+
+def _after(numbers: Sequence[int | None]) -> int:
+    return max((number for number in numbers if number is not None), default=-1) + 1
+
+
+def _all_finished(jobs: Sequence[Consumer]) -> bool:
+    return all(job.finished for job in jobs)
 
 
 def _offer(delivery: Delivery | None, jobs: Sequence[Consumer]) -> None:

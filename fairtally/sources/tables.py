@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.hashing import DEFAULT_PRIME, HashPair, SketchShape
 from fairtally.functions.vectors import is_point
+from fairtally.plans.limits import DELIVERY_BYTES
 
 _TEXT_LINES = "line_id bigint, file_name string, line string"
 
@@ -41,8 +42,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream a table's files as they lie. The pattern lets the table be a single file too."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    """Stream a table's files as they lie, in micro-batches of whole files up to the byte limit."""
+    reader = spark.readStream.option("maxBytesPerTrigger", DELIVERY_BYTES.of(spark))
+    # The pattern lets the table be a single file too.
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +97,11 @@ def pickups(spark: SparkSession, data_dir: str, *extra: str, copies: bool = Fals
 
 
 def hash_pairs(spark: SparkSession, data_dir: str, depth: int) -> tuple[HashPair, ...]:
-    """Return the first ``depth`` hash pairs, or all of them if there are fewer."""
-    first = read(spark, data_dir, "hash_pairs").orderBy("hash_row").limit(depth)
-    return tuple(HashPair(*row) for row in first.collect())
+    """Return the first ``depth`` hash pairs; it is an error if there are fewer."""
+    first = read(spark, data_dir, "hash_pairs").orderBy("hash_row").take(depth)
+    if len(first) < depth:
+        raise ValueError(f"{depth} hash pairs are needed, but the table has {len(first)}")
+    return tuple(HashPair(*row) for row in first)
 
 
 def sketch_shape(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.kernels.farthest import Quotas, require_quotas
@@ -13,10 +11,12 @@ from fairtally.operators.assignment import nearest_center
 from fairtally.operators.sites import daily_centers
 from fairtally.operators.traversal import traverse
 from fairtally.plans.joins import Touched
-from fairtally.plans.staging import concurrently, snapshot
+from fairtally.plans.running import running_totals
+from fairtally.plans.staging import snapshot
+from fairtally.sources.deliveries import Delivery
 from fairtally.sources.store import Table
 from fairtally.sources.tables import pickup_points
-from fairtally.streaming.job import OrderedJob, UnorderedJob
+from fairtally.streaming.job import Job, OrderedJob
 
 CORESET = Table("coreset", "batch_id bigint, id bigint, features array<double>, grp string")
 HISTORY = Table(
@@ -27,7 +27,6 @@ DAILY_CENTERS = Table(
     "daily_centers",
     "day date, center_rank int, id bigint, features array<double>, grp string, radius double",
 )
-COUNTED_PICKUPS = Table("counted_pickups", "batch_id bigint, id bigint")
 DEPOT_LOAD = Table(
     "depot_load",
     "depot_id bigint, day date, n bigint, n_a bigint, n_b bigint, radius double",
@@ -39,13 +38,15 @@ DEPOT_LOAD = Table(
 class FairCentersJob(OrderedJob):
     """Keeps only each batch's own centers, and records the centers of that coreset per batch."""
 
+    key = "id"
+
     def __init__(self, spark: SparkSession, state_dir: str, quotas: Quotas):
         require_quotas(quotas)
         super().__init__(spark, state_dir, {"quotas": dict(quotas)})
         self.quotas = quotas
 
-    def update(self, rows: DataFrame) -> None:
-        points = rows.select("batch_id", "id", "features", "grp")
+    def update(self, fresh: Delivery) -> None:
+        points = fresh.rows.select("batch_id", "id", "features", "grp")
         self.store.add(CORESET, traverse(points, self.quotas, ["batch_id"]))
 
         # The coreset as it stood after each new batch is one group, so all are traversed at once.
@@ -58,7 +59,11 @@ class FairCentersJob(OrderedJob):
             "grp",
         )
         centers = traverse(standing, self.quotas, ["batch_id"], max_group_rows=coreset.rows)
-        sizes = aggregate(standing, ["batch_id"], coreset_size="count(*)")
+        members = coreset.frame.selectExpr("batch_id", "1 AS n").union(
+            points.selectExpr("batch_id", "0")
+        )
+        added = aggregate(members, ["batch_id"], n="sum(n)")
+        sizes = running_totals(added, "batch_id", coreset_size=("sum", "n"))
         self.store.add(HISTORY, centers.join(sizes, "batch_id"))
 
     def result(self) -> DataFrame:
@@ -66,16 +71,18 @@ class FairCentersJob(OrderedJob):
         return self.store.read(HISTORY)
 
 
-class DailyCentersJob(OrderedJob):
+class DailyCentersJob(Job):
     """Keeps each day's centers. A load of uploads recomputes only the days that it touches."""
 
+    key = "pickup_id"
+
     def __init__(self, spark: SparkSession, state_dir: str, quotas: Quotas):
         require_quotas(quotas)
         super().__init__(spark, state_dir, {"quotas": dict(quotas)})
         self.quotas = quotas
 
-    def update(self, rows: DataFrame) -> None:
-        loaded = pickup_points(rows, "day").sortWithinPartitions("day")
+    def update(self, fresh: Delivery) -> None:
+        loaded = pickup_points(fresh.rows, "day").sortWithinPartitions("day")
         days = Touched(self.store.add(PICKUPS, loaded), "day")
         centers = daily_centers(days.select(self.store.read(PICKUPS)), self.quotas)
         self.store.replace(DAILY_CENTERS, days.replace(self.result(), centers.drop("dist", "n")))
@@ -84,28 +91,21 @@ class DailyCentersJob(OrderedJob):
         return self.store.read(DAILY_CENTERS)
 
 
-class DepotLoadJob(UnorderedJob):
+class DepotLoadJob(Job):
     """Keeps each depot's pickups per day, their group mix and their largest distance."""
 
+    key = "pickup_id"
+
     def __init__(self, spark: SparkSession, state_dir: str, depots: DataFrame):
         (fingerprint,) = depots.selectExpr("bit_xor(xxhash64(depot_id, features))").first()
         super().__init__(spark, state_dir, {"depots": fingerprint})
         self.depots = depots
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return pickup_points(rows, "day", "batch_id")
-
-    def seen(self) -> DataFrame:
-        return self.store.read(COUNTED_PICKUPS)
-
-    def update(self, rows: DataFrame) -> None:
-        served = nearest_center(rows, self.depots, ["day", "grp"], "depot_id")
+    def update(self, fresh: Delivery) -> None:
+        pickups = pickup_points(fresh.rows, "day")
+        served = nearest_center(pickups, self.depots, ["day", "grp"], "depot_id")
         loads = aggregate(served, DEPOT_LOAD.key, **group_mix(), radius="max(dist)")
-        concurrently(
-            self.spark,
-            partial(self.store.add, DEPOT_LOAD, loads.where("depot_id IS NOT NULL")),
-            partial(self.store.add, COUNTED_PICKUPS, rows),
-        )
+        self.store.add(DEPOT_LOAD, loads.where("depot_id IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self.store.read(DEPOT_LOAD)

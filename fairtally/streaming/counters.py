@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.hashing import SketchShape
-from fairtally.functions.sql import aggregate
+from fairtally.functions.sql import aggregate, double
 from fairtally.operators.count_min import CELL, build_sketch
 from fairtally.operators.frequency import count_occurrences, occurrences
 from fairtally.operators.sticky import Sampling, extend_per_item
-from fairtally.plans.joins import lookup, unseen
-from fairtally.plans.ranking import contenders
+from fairtally.plans.joins import Touched, lookup, unseen
+from fairtally.plans.ranking import top_rows
 from fairtally.plans.running import first_reaching
-from fairtally.plans.staging import checkpoint, snapshot
+from fairtally.plans.staging import snapshot
+from fairtally.sources.deliveries import Delivery
 from fairtally.sources.store import Table
-from fairtally.streaming.job import OrderedJob
+from fairtally.streaming.job import Job, OrderedJob
 
 PORT_HISTOGRAM = Table(
     "histogram",
@@ -36,14 +38,19 @@ DICTIONARY = Table(
 FIRST_SEEN = Table("new_items", "item bigint, batch_id bigint, seq bigint, port bigint")
 COUNTS = Table("counts", "item bigint, cnt bigint", ("item",), {"cnt": "sum"})
 ALERTS = Table("alerts", "item bigint, batch_id bigint, running_count bigint")
+PORT_LENGTHS = Table("lengths", "port bigint, processed bigint", ("port",), {"processed": "sum"})
+PORT_COUNTERS = Table("counters", "port bigint, item bigint, est_freq bigint")
+PORT_FREQUENT = Table(
+    "frequent_items", "port bigint, item bigint, est_freq bigint, processed bigint"
+)
 
 
-class HistogramJob(OrderedJob):
+class HistogramJob(Job):
     """Keeps each item's exact frequency on each port, with its first and last batch."""
 
-    def update(self, rows: DataFrame) -> None:
+    def update(self, fresh: Delivery) -> None:
         counts = aggregate(
-            occurrences(rows, "port", "item", "batch_id"),
+            occurrences(fresh.rows, "port", "item", "batch_id"),
             PORT_HISTOGRAM.key,
             true_freq="count(*)",
             first_batch="min(batch_id)",
@@ -55,15 +62,15 @@ class HistogramJob(OrderedJob):
         return self.store.read(PORT_HISTOGRAM)
 
 
-class CountMinJob(OrderedJob):
+class CountMinJob(Job):
     """Keeps one sketch per port, whose size does not grow with the stream."""
 
     def __init__(self, spark: SparkSession, state_dir: str, shape: SketchShape):
         super().__init__(spark, state_dir, {"sketch": shape.settings()})
         self.shape = shape
 
-    def update(self, rows: DataFrame) -> None:
-        self.store.add(PORT_SKETCHES, build_sketch(rows, self.shape, ["port"]))
+    def update(self, fresh: Delivery) -> None:
+        self.store.add(PORT_SKETCHES, build_sketch(fresh.rows, self.shape, ["port"]))
 
     def result(self) -> DataFrame:
         return self.store.read(PORT_SKETCHES)
@@ -76,9 +83,9 @@ class StickySamplingJob(OrderedJob):
         super().__init__(spark, state_dir, {"sampling": asdict(sampling)})
         self.sampling = sampling
 
-    def update(self, rows: DataFrame) -> None:
+    def update(self, fresh: Delivery) -> None:
         stored = self.store.read(DICTIONARY)
-        self.store.replace(DICTIONARY, extend_per_item(stored, rows, self.sampling))
+        self.store.replace(DICTIONARY, extend_per_item(stored, fresh.rows, self.sampling))
 
     def result(self) -> DataFrame:
         """Return the dictionary, with the items to report marked as ``frequent``."""
@@ -89,10 +96,9 @@ class StickySamplingJob(OrderedJob):
 class NewItemsJob(OrderedJob):
     """Appends each item once, with the batch, ``seq`` and port of its first occurrence."""
 
-    def update(self, rows: DataFrame) -> None:
-        firsts = aggregate(
-            rows.where("item IS NOT NULL"), ["item"], first="min(struct(batch_id, seq, port))"
-        )
+    def update(self, fresh: Delivery) -> None:
+        items = fresh.rows.where("item IS NOT NULL")
+        firsts = aggregate(items, ["item"], first="min(struct(batch_id, seq, port))")
         delivered = snapshot(firsts.select("item", "first.*"))
         self.store.add(FIRST_SEEN, unseen(delivered, self.store.read(FIRST_SEEN), ["item"]))
 
@@ -101,7 +107,12 @@ class NewItemsJob(OrderedJob):
 
 
 class ThresholdAlertsJob(OrderedJob):
-    """Appends one alert per item, for the batch in which its count reaches the threshold."""
+    """Appends one alert per item, for the batch in which its count reaches the threshold.
+
+    An item that gets there has an even share of the threshold in some part of the stored counts.
+    Parquet statistics skip the long tail below that share, and only delivered items that have
+    such a part and no alert yet are added up.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str, threshold: int):
         if threshold < 1:
@@ -109,20 +120,61 @@ class ThresholdAlertsJob(OrderedJob):
         super().__init__(spark, state_dir, {"threshold": threshold})
         self.threshold = threshold
 
-    def update(self, rows: DataFrame) -> None:
+    def update(self, fresh: Delivery) -> None:
         earlier = self.store.read_parts(COUNTS).selectExpr("item", "cnt", "cnt AS earlier")
-        parts = self.store.part_count(COUNTS) + 1
-        added = self.store.add(COUNTS, count_occurrences(rows, ["item"]))
+        share = math.ceil(self.threshold / (self.store.part_count(COUNTS) + 1))
+        delivered = count_occurrences(fresh.rows, ["item"])
+        added = self.store.add(COUNTS, delivered.sortWithinPartitions(delivered.cnt > 1, "item"))
         counts = earlier.unionByName(added.selectExpr("item", "cnt", "0L AS earlier"))
-        heavy = lookup(counts, contenders(counts, ["item"], parts, self.threshold), ["item"])
-        totals = aggregate(heavy, ["item"], earlier="sum(earlier)", cnt="sum(cnt)")
-        crossing = snapshot(totals.where(f"earlier < {self.threshold} AND cnt >= {self.threshold}"))
+        heavy = snapshot(
+            counts.where(f"cnt >= {share}").select("item").subtract(self.result().select("item"))
+        )
+        if not heavy.rows:
+            return
+        waiting = Touched(lookup(added, heavy, ["item"], "semi"), "item")
+        totals = aggregate(waiting.select(counts), ["item"], earlier="sum(earlier)", cnt="sum(cnt)")
+        crossing = snapshot(totals.where(f"cnt >= {self.threshold}"))
         if crossing.rows:
-            theirs, key = lookup(rows, crossing, ["item"]), ["item", "earlier"]
-            per_batch = checkpoint(count_occurrences(theirs, [*key, "batch_id"]))
+            theirs, key = lookup(fresh.rows, crossing, ["item"]), ["item", "earlier"]
+            per_batch = snapshot(count_occurrences(theirs, [*key, "batch_id"]))
             missing = f"{self.threshold} - earlier"
-            alerts = first_reaching(per_batch, key, ["batch_id"], "cnt", missing)
+            alerts = first_reaching(
+                per_batch.frame, key, ["batch_id"], "cnt", missing, per_batch.rows
+            )
             self.store.add(ALERTS, alerts.selectExpr("*", "earlier + running AS running_count"))
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS)
+
+
+class OpenEndedFrequentItemsJob(Job):
+    """Keeps each port's frequent items in ``ceil(1 / epsilon)`` counters, however long it runs.
+
+    The counters are a mergeable Misra-Gries summary (Agarwal et al., 2012). An estimate is never
+    too high, and at most ``epsilon * processed`` too low. Items are reported from
+    ``(phi - epsilon) * processed`` on, so none that has a share of ``phi`` is missed.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, phi: float, epsilon: float):
+        if not 0 < epsilon < phi < 1:
+            raise ValueError("phi and epsilon must satisfy 0 < epsilon < phi < 1")
+        super().__init__(spark, state_dir, {"phi": phi, "epsilon": epsilon})
+        self.counters, self.report_share = math.ceil(1 / epsilon), phi - epsilon
+
+    def update(self, fresh: Delivery) -> None:
+        added = snapshot(count_occurrences(fresh.rows, ["port", "item"], "est_freq")).compact()
+        self.store.add(PORT_LENGTHS, aggregate(added, ["port"], processed="sum(est_freq)"))
+
+        both = self.store.read(PORT_COUNTERS).unionByName(added)
+        merged = aggregate(both, ["port", "item"], cnt="sum(est_freq)")
+        leaders = top_rows(merged, ["port"], "cnt DESC, item", self.counters + 1, rank="place")
+        toll = f"max(IF(place > {self.counters}, cnt, 0)) OVER (PARTITION BY port)"
+        lowered = leaders.selectExpr("port", "item", f"cnt - {toll} AS est_freq")
+        counters = self.store.replace(PORT_COUNTERS, lowered.where("est_freq > 0"))
+
+        measured = counters.join(self.store.read(PORT_LENGTHS), "port")
+        frequent = measured.where(f"est_freq >= {double(self.report_share)} * processed")
+        self.store.replace(PORT_FREQUENT, frequent)
+
+    def result(self) -> DataFrame:
+        return self.store.read(PORT_FREQUENT)

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.parsing import parse_item_lines, reject_faults
-from fairtally.plans.staging import concurrently
+from fairtally.plans.staging import cached, concurrently
+from fairtally.sources.deliveries import Delivery
 from fairtally.sources.store import Table
-from fairtally.streaming.job import UnorderedJob
+from fairtally.streaming.job import Job
 
 ITEMS = Table("items", "seq bigint, batch_id bigint, item bigint")
 QUARANTINE = Table("quarantine", "seq bigint, batch_id bigint, line string, fault string")
@@ -21,28 +22,22 @@ def parse_once(lines: DataFrame) -> DataFrame:
     return parse_item_lines(lines).selectExpr(*kept).distinct()
 
 
-class IngestItemsJob(UnorderedJob):
+class IngestItemsJob(Job):
     """Puts every line in the items table or, unless ``strict`` fails it, in the quarantine."""
 
     def __init__(self, spark: SparkSession, state_dir: str, strict: bool = False):
         super().__init__(spark, state_dir)
         self.strict = strict
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return parse_once(rows)
-
-    def seen(self) -> DataFrame:
-        good, bad = (self.store.read(t).select("batch_id", "seq") for t in (ITEMS, QUARANTINE))
-        return good.union(bad)
-
-    def update(self, rows: DataFrame) -> None:
-        if self.strict:
-            reject_faults(rows)
-        concurrently(
-            self.spark,
-            partial(self.store.add, ITEMS, rows.where("fault IS NULL")),
-            partial(self.store.add, QUARANTINE, rows.where("fault IS NOT NULL")),
-        )
+    def update(self, fresh: Delivery) -> None:
+        with cached(parse_once(fresh.rows)) as rows:
+            if self.strict:
+                reject_faults(rows)
+            concurrently(
+                self.spark,
+                partial(self.store.add, ITEMS, rows.where("fault IS NULL")),
+                partial(self.store.add, QUARANTINE, rows.where("fault IS NOT NULL")),
+            )
 
     def result(self) -> DataFrame:
         """Return ``seq``, ``batch_id`` and ``item`` of every good line."""

@@ -5,19 +5,37 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtally.plans.joins import unseen
-from fairtally.plans.staging import checkpoint, snapshot
-from fairtally.sources.feeds import Delivery
-from fairtally.sources.store import Store
+from fairtally.functions.sql import aggregate
+from fairtally.plans.joins import lookup
+from fairtally.plans.staging import compact, concurrently, snapshot
+from fairtally.sources.deliveries import Delivery
+from fairtally.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
+# One bit for every row that a job has had, 64 consecutive keys to a word.
+LEDGER = Table("ledger", "word bigint, bits bigint, first_batch bigint, last_batch bigint")
+LATE_ROWS = Table("late_rows", "batch_id bigint, key bigint, row string")
+
+
+class LateInput(ValueError):
+    """A job in strict mode got new rows for a batch that it had closed."""
+
 
 class Job(ABC):
-    """A job whose state lies in a store. It refuses to resume with other settings."""
+    """A job whose state lies in a store. It refuses to resume with other settings.
+
+    Rows may come in any order, and a batch in pieces. They are identified by the integer column
+    ``key``, and copies of a row share its batch. So the ledger is consulted only for batches
+    that were seen before, and only for their range.
+    """
+
+    key = "seq"
 
     def __init__(self, spark: SparkSession, state_dir: str, settings: Mapping | None = None):
         self.spark = spark
@@ -37,13 +55,62 @@ class Job(ABC):
         """Whether the job wants no more input."""
         return False
 
-    @abstractmethod
+    def highest_key(self) -> int | None:
+        """Return the highest key taken in so far."""
+        if self.last_batch is None:
+            return None
+        highest = "max((word << 6) + (length(bin(bits)) - 1))"
+        return self.store.read(LEDGER).selectExpr(highest).first()[0]
+
     def absorb(self, delivery: Delivery) -> None:
-        """Take in one delivery. Taking it in again changes nothing."""
+        """Take in one delivery. Taking any of its rows in again changes nothing."""
+        if self.finished:
+            return
+        keys = compact(delivery.rows, delivery.size).selectExpr("*", f"{self.key} >> 6 AS word")
+        words = aggregate(
+            keys,
+            ["word"],
+            bits=f"bit_or({self._bit})",
+            first_batch="min(batch_id)",
+            last_batch="max(batch_id)",
+        )
+        rows, newest = delivery.rows, delivery.last_batch
+        if self.last_batch is not None and delivery.first_batch <= self.last_batch:
+            unseen = snapshot(self._unseen(words, delivery), newest="max(last_batch)")
+            if not unseen.rows:
+                return
+            rows = lookup(keys, unseen, ["word"]).where(f"(bits & {self._bit}) != 0")
+            words, newest = unseen.frame, max(unseen.metrics["newest"], self.last_batch)
+        fresh = replace(delivery, rows=compact(rows.select(delivery.rows.columns), delivery.size))
+
+        with self.store.transaction():
+            steps = partial(self._take, fresh), partial(self.store.add, LEDGER, words)
+            concurrently(self.spark, *steps)
+            self.store.progress["last_batch"] = newest
+
+    @property
+    def _bit(self) -> str:
+        return f"(1L << int({self.key} & 63))"
+
+    def _unseen(self, words: DataFrame, delivery: Delivery) -> DataFrame:
+        nearby = self.store.read(LEDGER).where(
+            f"last_batch >= {delivery.first_batch} AND first_batch <= {delivery.last_batch}"
+        )
+        both = words.unionByName(nearby.selectExpr("word", "bits AS had"), allowMissingColumns=True)
+        return aggregate(
+            both,
+            ["word"],
+            bits="bit_or(bits) & ~coalesce(bit_or(had), 0)",
+            first_batch="min(first_batch)",
+            last_batch="max(last_batch)",
+        ).where("bits != 0")
+
+    def _take(self, fresh: Delivery) -> None:
+        self.update(fresh)
 
     @abstractmethod
-    def update(self, rows: DataFrame) -> None:
-        """Change the store's tables for rows that are new. A transaction is open."""
+    def update(self, fresh: Delivery) -> None:
+        """Change the store's tables for new rows, which may hold copies. A transaction is open."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -51,48 +118,31 @@ class Job(ABC):
 
 
 class OrderedJob(Job):
-    """A job for deliveries of whole batches in ``batch_id`` order.
+    """A job whose answer depends on the order of batches, so that a batch is closed once taken.
 
-    Copies of a row share its batch. So removing copies within a delivery, and remembering the
-    highest batch taken, counts every row once without any memory of the rows themselves.
+    A row that it has never had cannot join a closed batch. It is kept in :meth:`late_rows` or,
+    if the job is ``strict``, fails the delivery.
     """
 
-    def absorb(self, delivery: Delivery) -> None:
-        if self.finished:
-            return
-        rows, taken = delivery.rows, self.last_batch
-        if taken is not None and delivery.first_batch <= taken:
-            log.warning("skipping batches %d to %d, taken before", delivery.first_batch, taken)
-            if delivery.last_batch <= taken:
-                return
-            rows = rows.where(f"batch_id > {taken}")
-        with self.store.transaction():
-            self.update(rows)
-            self.store.progress["last_batch"] = delivery.last_batch
+    strict = False
 
+    def late_rows(self) -> DataFrame:
+        """Return the ``batch_id``, ``key`` and JSON text of each row that came too late."""
+        return self.store.read(LATE_ROWS)
 
-class UnorderedJob(Job):
-    """A job for rows in any order, which remembers in a table the keys that it has seen.
-
-    Copies of a row share its batch, so only the delivery's range of batches is looked up, and
-    a delivery of new batches needs no lookup at all.
-    """
-
-    def absorb(self, delivery: Delivery) -> None:
-        delivered = snapshot(self.prepare(delivery.rows))
-        fresh, newest = delivered.frame, delivery.last_batch
-        if self.last_batch is not None and delivery.first_batch <= self.last_batch:
-            nearby = self.seen().where(f"batch_id BETWEEN {delivery.first_batch} AND {newest}")
-            fresh = checkpoint(unseen(delivered, nearby, nearby.columns))
-            newest = max(newest, self.last_batch)
-        with self.store.transaction():
+    def _take(self, fresh: Delivery) -> None:
+        closed = self.last_batch
+        if closed is None or fresh.first_batch > closed:
             self.update(fresh)
-            self.store.progress["last_batch"] = newest
-
-    @abstractmethod
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Turn delivered rows into the job's own, without copies."""
-
-    @abstractmethod
-    def seen(self) -> DataFrame:
-        """Return the key, ``batch_id`` included, of every row that :meth:`update` has had."""
+            return
+        described = "batch_id", f"{self.key} AS key", "to_json(struct(*)) AS row"
+        late = snapshot(fresh.rows.where(f"batch_id <= {closed}").selectExpr(*described).distinct())
+        if late.rows:
+            message = f"{late.rows} new rows belong to batches up to {closed}, which are closed"
+            if self.strict:
+                raise LateInput(message)
+            log.warning("%s; they are kept in the table %s", message, LATE_ROWS.name)
+            self.store.add(LATE_ROWS, late.frame)
+        if fresh.last_batch > closed:
+            timely = fresh.rows.where(f"batch_id > {closed}")
+            self.update(replace(fresh, rows=timely, first_batch=closed + 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import asdict
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from fairtally.functions.hashing import SketchShape
 from fairtally.functions.parsing import reject_faults
 from fairtally.functions.sql import aggregate, parameter_table
-from fairtally.operators.alarms import count_min_frequent_items
+from fairtally.operators.alarms import new_alarms
 from fairtally.operators.count_min import merge_sketches, sketch_of_counts
 from fairtally.operators.frequency import batch_reaching, keep_frequent
 from fairtally.operators.sticky import Sampling, extend_per_batch
-from fairtally.plans.staging import concurrently, snapshot
+from fairtally.plans.staging import compact, concurrently, snapshot
+from fairtally.sources.deliveries import Delivery
 from fairtally.sources.store import Table
 from fairtally.streaming.ingest import QUARANTINE, parse_once
 from fairtally.streaming.job import OrderedJob
@@ -27,65 +29,83 @@ DISTINCT_ITEMS = Table("distinct_items", "item bigint", key=("item",))
 HISTOGRAM = Table("histogram", "item bigint, true_freq bigint", ("item",), {"true_freq": "sum"})
 DICTIONARY = Table("dictionary", "item bigint, admit_batch bigint, sticky_count bigint")
 SKETCH = Table("sketch", "hash_row bigint, bucket int, cnt bigint")
-ALARMED_ITEMS = Table("count_min_items", "item bigint", key=("item",))
+ALARMED_ITEMS = Table("count_min_items", "item bigint")
+
+Merge = Callable[[DataFrame, int], object]
 
 
 class LineJob(OrderedJob):
     """Accepts each batch that fewer than ``limit`` items precede, so the last one counts whole.
 
-    Bad lines of accepted batches are quarantined or, if ``strict``, fail the job.
+    Bad lines of accepted batches are quarantined or, if ``strict``, fail the job. The size of a
+    batch is recorded unless the feed makes every line a batch. Without a limit all are accepted.
     """
 
     def __init__(
-        self, spark: SparkSession, state_dir: str, limit: int, strict: bool, **settings: object
+        self, spark: SparkSession, state_dir: str, limit: int | None, strict: bool, **settings
     ):
-        if limit < 0:
+        if limit is not None and limit < 0:
             raise ValueError(f"the number of items must not be negative, not {limit}")
         super().__init__(spark, state_dir, {"limit": limit, **settings})
-        self.limit, self.strict = limit, strict
+        self.limit, self.strict = math.inf if limit is None else limit, strict
 
     @property
     def processed(self) -> int:
         """The number of items accepted so far."""
         return self.store.progress.get("processed", 0)
 
+    @property
+    def malformed(self) -> int:
+        """The number of lines quarantined so far."""
+        return self.store.progress.get("malformed", 0)
+
     @property
     def finished(self) -> bool:
         return self.processed >= self.limit
 
-    def update(self, rows: DataFrame) -> None:
+    def update(self, fresh: Delivery) -> None:
         # One row per batch and item, which all summaries are made from, and one per bad line.
-        keyed = parse_once(rows).selectExpr("*", "IF(fault IS NULL, NULL, seq) AS bad_seq")
+        keyed = parse_once(fresh.rows).selectExpr("*", "IF(fault IS NULL, NULL, seq) AS bad_seq")
         key = ["batch_id", "item", "bad_seq", "line", "fault"]
         totals = {"items": "coalesce(sum(cnt), 0)", "faults": "count(fault)"}
         delivered = snapshot(aggregate(keyed, key, cnt="count(item)", **self.tallies()), **totals)
 
-        accepted, found = delivered.frame, delivered.metrics
-        if self.processed + found["items"] >= self.limit:
+        accepted, found = delivered.compact(), delivered.metrics
+        if self.processed + found["items"] >= self.limit and fresh.first_batch < fresh.last_batch:
             sizes = accepted.selectExpr("batch_id", "cnt AS batch_size")
-            last_batch = batch_reaching(sizes, self.limit - self.processed)
+            last_batch = batch_reaching(sizes, self.limit - self.processed, delivered.rows)
             accepted = accepted.where(f"batch_id <= {last_batch}")
             (found,) = aggregate(accepted, [], **totals).collect()
         if found["faults"] and self.strict:
             reject_faults(accepted)
 
         counts = accepted.where("fault IS NULL").select("batch_id", "item", "cnt", *self.tallies())
-        sizes = aggregate(counts, ["batch_id"], batch_size="sum(cnt)")
-        writes = [partial(self.store.add, BATCH_SIZES, sizes)]
-        writes += [partial(merge, counts) for merge in self.merges()]
+        writes = [
+            partial(merge, counts, delivered.rows) for merge in self.merges() if found["items"]
+        ]
+        if found["items"] and not fresh.per_row:
+            sizes = aggregate(counts, ["batch_id"], batch_size="sum(cnt)")
+            writes.append(partial(self.store.add, BATCH_SIZES, sizes))
         if found["faults"]:
             bad_lines = accepted.where("fault IS NOT NULL").withColumnRenamed("bad_seq", "seq")
             writes.append(partial(self.store.add, QUARANTINE, bad_lines))
         concurrently(self.spark, *writes)
-        self.store.progress["processed"] = self.processed + found["items"]
+        self.store.progress.update(
+            processed=self.processed + found["items"], malformed=self.malformed + found["faults"]
+        )
 
     def tallies(self) -> dict[str, str]:
         """Return the SQL aggregates that the summaries need per batch and item, beside ``cnt``."""
         return {}
 
     @abstractmethod
-    def merges(self) -> list[Callable[[DataFrame], object]]:
-        """Return independent steps that each merge the accepted counts into a summary."""
+    def merges(self) -> list[Merge]:
+        """Return independent steps that each merge counts, at most so many rows, into a summary."""
+
+    def _summary(self, items: DataFrame) -> DataFrame:
+        return items.selectExpr(
+            f"{self.processed}L AS processed", "count(*) AS n_distinct", "max(item) AS largest_item"
+        )
 
 
 class DistinctItemsJob(LineJob):
@@ -94,20 +114,19 @@ class DistinctItemsJob(LineJob):
     def __init__(self, spark: SparkSession, state_dir: str, threshold: int, strict: bool = False):
         super().__init__(spark, state_dir, threshold, strict)
 
-    def merges(self) -> list[Callable[[DataFrame], object]]:
-        return [lambda counts: self.store.add(DISTINCT_ITEMS, counts.select("item").distinct())]
+    def merges(self) -> list[Merge]:
+        return [lambda rows, _: self.store.add(DISTINCT_ITEMS, rows.select("item").distinct())]
 
     def result(self) -> DataFrame:
         """Return one row: items ``processed``, ``n_distinct`` and the ``largest_item``."""
-        return self.store.read(DISTINCT_ITEMS).selectExpr(
-            f"{self.processed}L AS processed", "count(*) AS n_distinct", "max(item) AS largest_item"
-        )
+        return self._summary(self.store.read(DISTINCT_ITEMS))
 
 
 class FrequentItemsJob(LineJob):
     """Finds frequent items in one pass three ways: exactly, by Sticky Sampling and by Count-Min.
 
-    All thresholds use the requested ``sampling.n``, however many items are finally accepted.
+    All thresholds use the requested ``sampling.n``, however many items are finally accepted. Unless
+    it is to ``stop`` at n, the job takes all of its input.
     """
 
     def __init__(
@@ -117,34 +136,40 @@ class FrequentItemsJob(LineJob):
         sampling: Sampling,
         shape: SketchShape,
         strict: bool = False,
+        stop: bool = True,
     ):
         settings = {"sampling": asdict(sampling), "sketch": shape.settings()}
-        super().__init__(spark, state_dir, sampling.n, strict, **settings)
+        super().__init__(spark, state_dir, sampling.n if stop else None, strict, **settings)
         self.sampling, self.shape = sampling, shape
 
     def tallies(self) -> dict[str, str]:
         return {"hits": f"count_if({self.sampling.drawn})"}
 
-    def merges(self) -> list[Callable[[DataFrame], object]]:
+    def merges(self) -> list[Merge]:
         return [self._merge_sketch, self._merge_dictionary, self._merge_histogram]
 
-    def _merge_histogram(self, counts: DataFrame) -> None:
+    def _merge_histogram(self, counts: DataFrame, _: int) -> None:
         self.store.add(HISTOGRAM, aggregate(counts, ["item"], true_freq="sum(cnt)"))
 
-    def _merge_dictionary(self, counts: DataFrame) -> None:
-        self.store.replace(DICTIONARY, extend_per_batch(self.store.read(DICTIONARY), counts))
-
-    def _merge_sketch(self, counts: DataFrame) -> None:
-        earlier, counts = self.store.read(SKETCH), counts.drop("hits")
-        merged = merge_sketches(earlier.unionByName(sketch_of_counts(counts, self.shape)))
-
-        def raise_alarms() -> None:
-            threshold = self.sampling.frequent_from
-            carried = earlier.withColumn("batch_id", F.lit(self.last_batch).cast("bigint"))
-            alarmed = count_min_frequent_items(counts, self.shape, threshold, carried)
-            self.store.add(ALARMED_ITEMS, alarmed)
+    def _merge_dictionary(self, counts: DataFrame, most_rows: int) -> None:
+        # The dictionary has no more entries than there were draws, and twice their mean is ample.
+        entries = math.ceil(2 * self.processed * self.sampling.probability)
+        extended = extend_per_batch(self.store.read(DICTIONARY), counts, most_rows + entries)
+        self.store.replace(DICTIONARY, extended)
+
+    def _merge_sketch(self, counts: DataFrame, most_rows: int) -> None:
+        both = self.store.read(SKETCH).unionByName(sketch_of_counts(counts, self.shape))
+        merged = merge_sketches(compact(both, most_rows + self.shape.max_counters))
+        sketch, known = self.store.replace(SKETCH, merged), self.store.read(ALARMED_ITEMS)
+        raised = new_alarms(
+            counts, most_rows, sketch, self.shape, self.sampling.frequent_from, known
+        )
+        if raised.rows:
+            self.store.add(ALARMED_ITEMS, raised.frame)
 
-        concurrently(self.spark, raise_alarms, partial(self.store.replace, SKETCH, merged))
+    def summary(self) -> DataFrame:
+        """Return the distinct-items report, which the histogram holds too."""
+        return self._summary(self.store.read(HISTOGRAM))
 
     def result(self) -> DataFrame:
         """Return each method's items with their true frequency, and the ``size`` of its summary.

@@ -23,8 +23,9 @@ from fairtally.operators.frequency import (
 from fairtally.plans.joins import Touched, lookup
 from fairtally.plans.ranking import PRUNED_RANKS, contenders, top_rows
 from fairtally.plans.staging import concurrently, snapshot
+from fairtally.sources.deliveries import Delivery
 from fairtally.sources.store import Table
-from fairtally.streaming.job import OrderedJob
+from fairtally.streaming.job import Job
 
 MINUTE_COUNTS = Table(
     "minute_counts",
@@ -44,7 +45,7 @@ PANE_COUNTS = Table(
 TOP_ITEMS = Table("top_items", "window_start timestamp_ntz, item_rank int, item bigint, cnt bigint")
 
 
-class MinuteFrequentItemsJob(OrderedJob):
+class MinuteFrequentItemsJob(Job):
     """Keeps the frequent items of each clock minute of ``sent_at``."""
 
     def __init__(self, spark: SparkSession, state_dir: str, phi: float):
@@ -52,8 +53,8 @@ class MinuteFrequentItemsJob(OrderedJob):
         super().__init__(spark, state_dir, {"phi": phi})
         self.phi = phi
 
-    def update(self, rows: DataFrame) -> None:
-        delivered = count_occurrences(by_minute(rows), MINUTE_COUNTS.key)
+    def update(self, fresh: Delivery) -> None:
+        delivered = count_occurrences(by_minute(fresh.rows), MINUTE_COUNTS.key)
         minutes = Touched(self.store.add(MINUTE_COUNTS, delivered), "minute_start")
         stored = minutes.select(self.store.read_parts(MINUTE_COUNTS))
         totals = snapshot(aggregate(stored, ["minute_start"], total="sum(cnt)"))
@@ -72,7 +73,7 @@ class MinuteFrequentItemsJob(OrderedJob):
         return self.store.read(MINUTE_FREQUENT)
 
 
-class SlidingTopItemsJob(OrderedJob):
+class SlidingTopItemsJob(Job):
     """Keeps the ``top`` items of windows ``length`` seconds long that start every ``slide``.
 
     An occurrence is stored once, in a pane one slide long, and not once per window.
@@ -81,13 +82,13 @@ class SlidingTopItemsJob(OrderedJob):
     def __init__(self, spark: SparkSession, state_dir: str, length: int, slide: int, top: int):
         if min(length, slide) < 1 or length % slide:
             raise ValueError("the length must be a multiple of the slide, and both positive")
-        if not 1 <= top <= PRUNED_RANKS:
-            raise ValueError(f"between 1 and {PRUNED_RANKS} items per window can be kept")
+        if top < 1:
+            raise ValueError(f"at least one item per window must be kept, not {top}")
         super().__init__(spark, state_dir, {"length": length, "slide": slide, "top": top})
         self.length, self.slide, self.top = length, slide, top
 
-    def update(self, rows: DataFrame) -> None:
-        in_panes = rows.withColumn("pane_start", F.expr(window_start("sent_at", self.slide)))
+    def update(self, fresh: Delivery) -> None:
+        in_panes = fresh.rows.withColumn("pane_start", F.expr(window_start("sent_at", self.slide)))
         added = self.store.add(PANE_COUNTS, count_occurrences(in_panes, PANE_COUNTS.key))
         changed = self._in_windows(added.select("pane_start").distinct())
         their_panes = changed.selectExpr(f"{self._slides('window_start', '+')} AS pane_start")

@@ -70,7 +70,7 @@ def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _item_tables(rng: random.Random) -> dict[str, list[tuple]]:
-    batches = [LONG_MIN + 10_000, -3, -1, 0, 1, 2, 9, 10, 11, 950, 2**40, LONG_MAX]
+    batches = [LONG_MIN, -3, -1, 0, 1, 2, 9, 10, 11, 950, 2**40, LONG_MAX]
 
     def item():
         special = [0, -1, 5 + 8191, 5 - 8191, LONG_MIN, LONG_MAX, LONG_MAX - 1, None]

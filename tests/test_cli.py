@@ -41,6 +41,7 @@ def test_frequent_and_distinct_items(run):
         ("load-points @/points.csv @/loaded", 6),
         ("ingest-items @/items --state @/state", 4),
         ("distinct-items @/items 2", 1),
+        ("text-reports 4 0.5 0.1 0.1 3 64 @/items", 3),
     ],
 )
 def test_other_commands(run, command, rows):
@@ -52,6 +53,13 @@ def test_a_report_is_printed(spark, sample_dir, capsys):
     assert "|n_a|" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("flags", "rows"), [([], 1500), (["--show", "7"], 7)])
+def test_every_row_is_printed_unless_fewer_are_asked_for(spark, tmp_path, capsys, flags, rows):
+    (tmp_path / "points.csv").write_text("1,A\n" * 1500)
+    main(["load-points", f"{tmp_path}/points.csv", f"{tmp_path}/loaded", *flags])
+    assert capsys.readouterr().out.count("|[1.0]|A|") == rows
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -2,13 +2,14 @@
 
 from collections import Counter
 from datetime import timedelta
-from math import ceil, sqrt
+from math import ceil, inf, sqrt
 
 from fairtally.operators.coresets import shard_points
 from fairtally.sources import tables
 from tests.brute_force import (
     Point,
     coreset,
+    distance,
     grouped,
     is_usable,
     nearest,
@@ -289,7 +290,32 @@ def fair_clustering_per_file(data_dir):
         yield from [(name, *row, len(points), reach) for row in ranked(centers)]
 
 
+@expects
+def fair_clustering_with_outliers(data_dir):
+    points, seats, centers = pickups(data_dir), dict(SITES), []
+    skipped, covered = len(points) // 100, sorted(points)
+    while following := [p for p in covered if seats.get(p.grp) and p not in centers]:
+        centers.append(following[0])
+        seats[following[0].grp] -= 1
+        covered = sorted(points, key=lambda p: (-nearest(p, centers)[0], p.id))[skipped:]
+    inside, reach = {p.id for p in covered}, radius(covered, centers)
+    return [
+        (point.id, *place, point.id not in inside if centers else None, reach)
+        for point, *place in placed(points, centers)
+    ]
+
+
+@expects
+def nearest_other_group(data_dir):
+    groups, rows = grouped(sorted(pickups(data_dir)), lambda p: p.grp), []
+    for ours, theirs in ("AB", "BA"):
+        matched = placed(groups.get(ours, []), groups.get(theirs, []))
+        rows += [(point.id, ours, other, dist) for point, _, other, dist in matched]
+    return rows
+
+
 CAN_SPLIT = [
+    "nearest_other_group",
     "fair_fft",
     "centers_for_target_radius",
     "weighted_coreset",
@@ -319,6 +345,50 @@ def test_each_seed_clusters_its_own_shards(spark, case_dir, outcome):
     assert_rows(outcome, expected)
 
 
+@report_cases(["seeded_fair_fft"], centerless=["seeded_fair_fft"], split=["seeded_fair_fft"])
+def test_seeded_traversals_go_farthest_first_from_their_starts(case_dir, outcome):
+    points, rows = labelled(case_dir), {row.point_id: row for row in outcome.collect()}
+    assert outcome.count() == len(points) and all(rows[p.id].grp == p.grp for p in points)
+
+    def chosen(members, rank):
+        picks = sorted((p for p in members if rows[p.id][rank]), key=lambda p: rows[p.id][rank])
+        assert picks == traverse(members, FEW, picks[0].id if picks else None)
+        return picks
+
+    shards = grouped([p for p in points if p.grp in FEW], lambda p: rows[p.id].shard).values()
+    firsts = [chosen(shard, "shard_rank") for shard in shards]
+    chosen([center for own in firsts for center in own], "center_rank")
+    assert sum(own[0] == min(shard) for own, shard in zip(firsts, shards) if len(shard) > 5) <= 20
+
+
+@report_cases(["certified_fair_centers"], centerless=["certified_fair_centers"])
+def test_certified_centers_are_within_three_times_their_bound(case_dir, outcome):
+    points, rows = labelled(case_dir), sorted(outcome.collect())
+    groups = [[p for p in points if p.grp == label] for label in "AB"]
+    pivots = traverse([p._replace(grp="any") for p in points], {"any": 25})
+    offers = [[min((distance(v, p) for p in own), default=inf) for own in groups] for v in pivots]
+
+    def fits(prefix, reach):
+        needs = Counter((a <= reach, b <= reach) for a, b in prefix)
+        return len(prefix) <= 24 and not needs[False, False] and max(
+            needs[True, False], needs[False, True]
+        ) <= 12
+
+    bounds = []
+    for count, pivot in enumerate(pivots, 1):
+        reach = min((r for own in offers for r in own if fits(offers[:count], r)), default=inf)
+        bounds.append(min(reach, nearest(pivot, pivots[: count - 1])[0] / 2 if count > 1 else inf))
+    centers = [p for p in sorted(points) if p.id in {row.point_id for row in rows}]
+    assert mix(centers)[1:] == tuple(min(12, len(own)) for own in groups)
+    reached = radius(points, centers)
+    assert rows == [
+        (label, number, center.id, reached, max(bounds))
+        for label in "AB"
+        for number, center in enumerate((c for c in centers if c.grp == label), 1)
+    ]
+    assert not rows or max(bounds) <= reached <= 3 * max(bounds)
+
+
 @report_cases(["shard_points"])
 def test_shards_are_balanced_overall_and_within_groups(case_dir, outcome):
     rows = outcome.collect()

@@ -9,7 +9,7 @@ from fairtally.jobs import sketch_archive
 from fairtally.jobs.item_reports import search_arguments
 from fairtally.operators import alarms, count_min, distinct, frequency, sticky
 from fairtally.operators.sticky import Sampling
-from fairtally.sources.feeds import Delivery
+from fairtally.sources.deliveries import Delivery
 from fairtally.sources.frames import arrivals_from
 from fairtally.sources.store import SettingsMismatch
 from fairtally.streaming.counters import CountMinJob

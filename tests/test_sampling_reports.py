@@ -99,14 +99,14 @@ def test_stream_sticky_sampling(spark, case_dir, outcome):
     assert_rows(outcome, expected)
 
 
-@report_cases(["stream_frequent_items"])
+@report_cases(["stream_frequent_items"], split=["stream_frequent_items"])
 def test_stream_frequent_items(spark, case_dir, outcome):
     lines = {row["seq"]: row for row in table_rows(case_dir, "item_lines")}.values()
     numbers = [row for row in lines if re.fullmatch("[+-]?[0-9]+", row["line"] or "")]
     short = [row for row in numbers if len(row["line"].lstrip("+-0")) < 20]
     parsed = [{**row, "item": int(row["line"])} for row in short]
     stream = [row for row in parsed if LONG_MIN <= row["item"] <= LONG_MAX]
-    n = floor(0.75 * len(stream))
+    n = max(1, floor(0.75 * len(stream)))
     stream = brute_force.accepted_batches(stream, n)
     counts, shape = histogram(stream), tables.sketch_shape(spark, case_dir, 3, 64)
     kept = brute_force.sticky_per_batch(stream, draws(spark, case_dir, n, table="item_lines"))
@@ -124,6 +124,18 @@ def test_stream_frequent_items(spark, case_dir, outcome):
     assert_rows(outcome, expected)
 
 
+@report_cases(["stream_open_ended_frequent_items"])
+def test_open_ended_estimates_keep_their_bounds(case_dir, outcome):
+    ports, rows = brute_force.grouped(occurrences(case_dir), itemgetter("port")), outcome.collect()
+    counts = {port: histogram(stream) for port, stream in ports.items()}
+    for port, item, estimate, processed in rows:
+        assert processed == len(ports[port])
+        assert counts[port][item] - 0.005 * processed <= estimate <= counts[port][item]
+        assert estimate >= (0.015 - 0.005) * processed
+    frequent = {(p, i) for p in ports for i, n in counts[p].items() if n >= 0.015 * len(ports[p])}
+    assert frequent <= {row[:2] for row in rows} and len({row[:2] for row in rows}) == len(rows)
+
+
 @report_cases(["approx_distinct_rollup"])
 def test_distinct_rollup_is_exact_but_for_its_estimate(case_dir, outcome):
     _, exact = sql_rows(

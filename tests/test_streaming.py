@@ -11,7 +11,8 @@ from fairtally.functions.parsing import MalformedInput
 from fairtally.jobs import item_reports
 from fairtally.operators.sticky import Sampling
 from fairtally.sources import feeds, tables
-from fairtally.sources.feeds import Delivery, LiveFeed, Replay
+from fairtally.sources.deliveries import Delivery, split_into_loads
+from fairtally.sources.feeds import LiveFeed, Replay
 from fairtally.sources.store import SettingsMismatch
 from fairtally.streaming import centers, counters, windows
 from fairtally.streaming.ingest import QUARANTINE, IngestItemsJob
@@ -51,13 +52,16 @@ def lose_power(*_):
     raise OSError("power cut")
 
 
+def archive_of(spark, data_dir, table):
+    if table == "points":
+        return tables.points(spark, data_dir, "batch_id")
+    return tables.read(spark, data_dir, table)
+
+
 def run_calm_and_troubled(spark, data_dir, folder, kind, table, arguments):
     """Run a job on one delivery, and again with restarts, a crash and repeated deliveries."""
-    if table == "points":
-        archive = tables.points(spark, data_dir, "batch_id")
-    else:
-        archive = tables.read(spark, data_dir, table)
-    everything, (early, late) = Delivery.of(archive), feeds.split_into_loads(archive, 2)
+    archive = archive_of(spark, data_dir, table)
+    everything, (early, late) = Delivery.of(archive), split_into_loads(archive, 2)
     calm = kind(spark, folder / "calm", *arguments)
     calm.absorb(everything)
 
@@ -153,14 +157,15 @@ def test_bare_lines_continue_after_a_replayed_archive(spark, tmp_path):
     job = DistinctItemsJob(spark, tmp_path / "state", threshold=99)
     Replay(frame(spark, [(1, 40, "7")], LINES)).send_to(job)
     for start, batch in enumerate([[7, 8], [9]]):
-        feeds.text_lines(spark, write_batches(tmp_path / "in", [batch], start)).send_to(job)
+        folder = write_batches(tmp_path / "in", [batch], start)
+        feeds.text_lines(spark, folder, files_per_batch=1).send_to(job)
     assert rows_of(job.store.read(BATCH_SIZES)) == [(40, 1), (41, 2), (42, 1)]
 
 
 @pytest.mark.parametrize(("threshold", "timeout"), [(2, None), (99, 4)])
 def test_an_endless_feed_stops_at_the_threshold_or_the_timeout(spark, tmp_path, threshold, timeout):
     folder = write_batches(tmp_path / "in", [[1, 2, 2]])
-    feed = feeds.text_lines(spark, folder, interval=feeds.SOCKET_INTERVAL, timeout=timeout)
+    feed = feeds.text_lines(spark, folder, 1, interval=feeds.SOCKET_INTERVAL, timeout=timeout)
     report = item_reports.distinct_items(spark, feed, tmp_path / "state", threshold)
     assert rows_of(report) == [(3, 2, 2)]
     assert not spark.streams.active
@@ -174,7 +179,7 @@ def test_socket_feed_is_declared_without_connecting(spark):
 
 def test_replay_delivers_whole_batches_in_order(spark):
     class Recorder:
-        finished, seen = False, []
+        finished, last_batch, seen = False, None, []
 
         def absorb(self, delivery):
             batches = sorted(row.batch_id for row in delivery.rows.collect())
@@ -210,3 +215,29 @@ def test_depot_load_ignores_a_copy_that_arrives_after_a_restart(spark, tmp_path)
     assert rows_of(job.result()) == [(1, noon.date(), 2, 1, 1, 5.0)]
     with pytest.raises(SettingsMismatch):
         centers.DepotLoadJob(spark, tmp_path / "state", depots.limit(0))
+
+
+def test_open_ended_counters_stay_few_as_the_frequent_item_changes(spark, tmp_path):
+    schema, results = "seq bigint, batch_id bigint, port bigint, item bigint", []
+    for batch, items in enumerate([[1] * 6 + [2, 2, 3, 4, 5], [9] * 20 + [6, 7, 8]]):
+        rows = frame(spark, [(99 * batch + n, batch, 7, x) for n, x in enumerate(items)], schema)
+        for _ in range(2):
+            job = counters.OpenEndedFrequentItemsJob(spark, tmp_path, phi=0.5, epsilon=0.25)
+            job.absorb(Delivery.of(rows))
+        results.append(rows_of(job.result()))
+    assert results == [[(7, 1, 5, 11)], [(7, 9, 19, 34)]]
+    assert rows_of(job.store.read(counters.PORT_COUNTERS)) == [(7, 1, 4), (7, 9, 19)]
+
+
+def test_more_than_a_thousand_top_items(spark, tmp_path):
+    rows = spark.range(2000).selectExpr(
+        "id AS seq",
+        "0L AS batch_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS sent_at",
+        "-(id % 1500) AS item",
+    )
+    job = windows.SlidingTopItemsJob(spark, tmp_path, length=10, slide=10, top=1200)
+    job.absorb(Delivery.of(rows))
+    ranked = [*((item, 2) for item in range(-499, 1)), *((item, 1) for item in range(-1499, -799))]
+    expected = [(rank, *entry) for rank, entry in enumerate(ranked, 1)]
+    assert rows_of(job.result().drop("window_start")) == expected
