@@ -44,4 +44,5 @@ def tiled(rows: DataFrame, guest: str | None = None) -> DataFrame:
         "greatest(_slice, _partner) AS high",
         "_slice > _partner AS second",
     )
-    return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "second")
+    # With a total order, a task that is run again finds the very same spanning forest.
+    return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "second", "node")
