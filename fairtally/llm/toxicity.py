@@ -26,8 +26,12 @@ from fairtally.plans.staging import Snapshot, snapshot
 
 _FOLDS = 5
 
-# A toxic text is explained by its strongest terms, so many of them; others earn nothing from it.
-_TERMS_CREDITED = 2
+# A toxic text is explained by so many of its strongest terms, and by those with this share of the
+# strongest one's evidence. Other terms earn nothing from it.
+_TERMS_CREDITED, _SHARE_CREDITED = 2, 0.4
+
+# Near copies are known by agreeing in so many min-hashes of their word pairs.
+_FAMILY_HASHES = 2
 
 _LONGEST_TERM = 64
 _COUNTS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
@@ -81,8 +85,9 @@ def fit_toxicity(
     use a lexicon learned on other folds, and the calibration uses trees fitted on other folds,
     so neither step is shown an answer that it has already seen.
 
-    Null ids and labels teach nothing. An id or a text that occurs twice counts once, and as toxic
-    if either label says so. With no toxic example, or no labels at all, every score is 0.
+    Null ids and labels teach nothing. An id that occurs twice counts once, as toxic if either
+    label says so, and so do copies and most near copies with one label. With no toxic example,
+    or no labels at all, every score is 0.
     """
     if sample_rows < 1 or lexicon_terms < 1:
         raise ValueError("sample_rows and lexicon_terms must be at least 1")
@@ -91,7 +96,7 @@ def fit_toxicity(
 
     describe = partial(_describe, lexicon, evidence)
     rows = sample.frame.mapInArrow(describe, "toxic int, draw bigint, fold int, row array<double>")
-    rows = rows.toArrow().sort_by("draw")
+    rows = rows.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
     width = Words(pa.array([""])).features(lexicon, evidence, np.zeros(1, np.intp)).shape[1]
     features = rows["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     toxic, folds = rows["toxic"].to_numpy(), rows["fold"].to_numpy()
@@ -103,7 +108,7 @@ def fit_toxicity(
 
 
 def _sample(docs: DataFrame, labels: DataFrame, most: int, seed: int) -> Snapshot:
-    """Return different labelled texts as ``(text, toxic, draw, fold)``."""
+    """Return one labelled text of each family as ``(text, toxic, draw, fold)``."""
     texts = id_and_text(docs)
     marks = labels.selectExpr("bigint(doc_id) AS doc_id", "int(boolean(toxic)) AS toxic").dropna()
     marks = aggregate(marks, ["doc_id"], toxic="max(toxic)")
@@ -112,9 +117,11 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int, seed: int) -> Snapsho
 
     labelled = join_by_id(texts, chosen, "inner").withColumn("text", F.make_valid_utf8("text"))
     single = aggregate(labelled, ["doc_id", "toxic"], text="max(text)")
-    draw = seeded_hash(seed, "text")
-    different = aggregate(single, ["text"], toxic="max(toxic)").selectExpr(
-        "*", f"{draw} AS draw", f"int(pmod({draw}, {_FOLDS})) AS fold"
+    pairs = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1)))"
+    family = seeded_hash(seed, f"slice(sort_array(array_distinct({pairs})), 1, {_FAMILY_HASHES})")
+    split = single.selectExpr("*", "split(text, ' ') AS words").selectExpr("*", f"{family} AS draw")
+    different = aggregate(split, ["draw", "toxic"], text="max(text)").selectExpr(
+        "text", "toxic", "draw", f"int(pmod(draw, {_FOLDS})) AS fold"
     )
     sizes = {name: f"count_if(2 * fold + toxic = {i})" for i, name in enumerate(_COUNTS)}
     return snapshot(different, **sizes)
@@ -181,8 +188,11 @@ def _credit_terms(
             usable = (batch["fold"].to_numpy()[rows] != variant) & (weights[entries] > 0)
             row, entry = rows[usable], entries[usable]
             ranked = entry[np.lexsort((-weights[entry], row))]
-            best = np.unique(ranked[np.arange(len(row)) - np.searchsorted(row, row) < _TERMS_CREDITED])
-            yield pa.record_batch({"variant": np.full(len(best), variant), "entry": best.astype(np.int32)})
+            first = np.searchsorted(row, row)
+            leading = np.arange(len(row)) - first < _TERMS_CREDITED
+            close = weights[ranked] >= _SHARE_CREDITED * weights[ranked[first]]
+            best = np.unique(ranked[leading | close]).astype(np.int32)
+            yield pa.record_batch({"variant": np.full(len(best), variant), "entry": best})
 
 
 def _describe(

@@ -28,12 +28,14 @@ def text_of(seed, toxic):
 def model(spark):
     docs = [*ODD_DOCUMENTS, *((n, text_of(n, n % 5 == 0)) for n in range(100, 500))]
     marks = [(n, int(n % 5 == 0)) for n in range(100, 500)]
+    docs += [(n, f"{text_of(1, True)} {prose(2, 99)} edit{n}") for n in range(600, 900)]
+    marks += [(n, 1) for n in range(600, 900)]
     marks += [(3, 0), (11, 0), (7, None), (None, 1), (100, 0), (9999, 1)]
     texts = with_clashing_columns(documents(spark, [*docs, docs[-1], (None, "stray")]))
     return fit_toxicity(texts, frame(spark, marks, LABELS))
 
 
-def test_the_lexicon_is_just_the_insults(model):
+def test_the_lexicon_is_just_the_insults_despite_a_flood_of_near_copies(model):
     assert sorted(model.lexicon.to_pylist()) == sorted(INSULTS)
 
 
