@@ -167,9 +167,9 @@ def _route(chunks: DataFrame, schedule: DeficitRoundRobin, part_tokens: int, see
 
     cells = snapshot(aggregate(placed, ["cell", "queue"], tokens="sum(length)")).frame
     blocks = KeyRanges(cells, "cell")
-    carried, _ = blocks.starts(cells.groupBy(blocks.index).sum("tokens"), "block")
+    carried, _ = blocks.starts(blocks.labelled("block").groupBy("block").sum("tokens"), "block")
     within = F.expr("sum(tokens) OVER (PARTITION BY block ORDER BY cell) - tokens")
-    cells = blocks.partition(cells, "block").withColumn("cell_start", carried + within)
+    cells = blocks.partitioned("block").withColumn("cell_start", carried + within)
 
     @F.arrow_udf("int")
     def part_of(token: pa.Array) -> pa.Array:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairtally.llm.plans.ids import unused_name
+from fairtally.plans.ranking import with_range
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -16,10 +17,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _longs(values: Iterable[int]) -> str:
-    return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)"
-
-
 class KeyRanges:
     """Ascending ranges of a key with about equally many rows, one per shuffle partition.
 
@@ -30,28 +27,27 @@ class KeyRanges:
         wanted = shuffle_partitions(rows)
         shares = ", ".join(f"{(i + 1) / wanted!r}D" for i in range(wanted))
         quantiles = f"percentile_approx(bigint(`{key}`), array({shares}), {100 * wanted})"
-        cuts = sorted(set(rows.selectExpr(quantiles).first()[0] or []))[:-1]
-        steps = ", ".join(str(1 << bit) for bit in range(len(cuts).bit_length(), -1, -1))
-        search = f"(low, step) -> IF(get({_longs(cuts)}, low + step - 1) < id, low + step, low)"
-        self.count = len(cuts) + 1
-        self.index = F.expr(
-            f"transform(array(bigint(`{key}`)), id -> aggregate(array({steps}), 0, {search}))[0]"
-        )
-
-    def partition(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's range as a column, and give every range a partition of its own."""
-        return rows.withColumn(name, self.index).repartitionById(self.count, F.col(name))
+        self._rows, self._key = rows, key
+        self._cuts = sorted(set(rows.selectExpr(quantiles).first()[0] or []))[:-1]
+
+    def labelled(self, name: str) -> DataFrame:
+        """Return the rows with the number of their range."""
+        return with_range(self._rows, self._key, self._cuts, name)
+
+    def partitioned(self, name: str) -> DataFrame:
+        """Return the :meth:`labelled` rows, with every range in a partition of its own."""
+        return self.labelled(name).repartitionById(len(self._cuts) + 1, F.col(name))
 
     def starts(self, totals: DataFrame, name: str) -> tuple[Column, int]:
         """From ``(range, total)`` rows, return the sum before the named range, and of them all."""
         sizes = dict(totals.collect())
-        *before, total = accumulate((sizes.get(i, 0) for i in range(self.count)), initial=0)
-        return F.expr(f"{_longs(before)}[{name}]"), total
+        *before, total = accumulate((sizes.get(i, 0) for i in range(len(self._cuts) + 1)), initial=0)
+        return F.expr(f"array({', '.join(f'{start}L' for start in before)})[{name}]"), total
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0 by an integer key and further tie-breakers, and count them."""
     ranges, part = KeyRanges(rows, order[0]), unused_name(rows, "_range")
-    start, total = ranges.starts(rows.groupBy(ranges.index).count(), part)
+    start, total = ranges.starts(ranges.labelled(part).groupBy(part).count(), part)
     place = F.row_number().over(Window.partitionBy(part).orderBy(*order))
-    return ranges.partition(rows, part).withColumn(name, start + place - 1).drop(part), total
+    return ranges.partitioned(part).withColumn(name, start + place - 1).drop(part), total

@@ -149,5 +149,6 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and give each text's digest."""
-    docs = documents(spark, data_dir).withColumn("text_sha256", F.sha2(normalised_text(), 256))
+    digest = F.sha2(normalised_text(), 256)
+    docs = read(spark, data_dir, "documents").withColumn("text_sha256", digest)
     return exact_duplicates(docs, carry=["text_sha256"])

@@ -78,7 +78,7 @@ def write_token_files(
         raise ValueError("block_tokens, lanes and checkpoint_steps must be at least 1")
     spark, texts = docs.sparkSession, id_and_text(docs)
     encoder, parts = DocumentEncoder(spark, tokenizer_file, end_id), KeyRanges(texts, "doc_id")
-    ordered = parts.partition(texts, "part").sortWithinPartitions("doc_id", "text")
+    ordered = parts.partitioned("part").sortWithinPartitions("doc_id", "text")
     tokenized = ordered.mapInArrow(partial(_plain_blocks, encoder, block_tokens), _PLAIN_BLOCKS)
 
     scratch = Folder(spark, scratch_folder(spark, "token-blocks"))
