@@ -37,6 +37,9 @@ _CHUNK_TOKENS, _PART_TOKENS = 1 << 15, 1 << 22
 # A cell that straddles two parts goes to both; with this many, about that share is sent twice.
 _CELLS_PER_PART_AND_QUEUE = 16
 
+# Cells are sized for this many parts at least, and this many fit the default broadcast limit.
+_FEWEST_PARTS, _BROADCAST_CELLS = 256, 650_000
+
 _CHUNKS = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PIECE = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, offset bigint"
 _SEQUENCES = f"sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<{_PIECE}>>"
@@ -66,7 +69,8 @@ def pack_sequences(
     Every row is packed, whatever its id, and a repeated row twice. A null or empty text is the
     end id alone, null is a source like any other, and further columns are ignored. The result
     is that of one sequential pass on any partitioning. Tokens are shuffled once, from a table
-    that is left under ``spark.checkpoint.dir``.
+    that is left under ``spark.checkpoint.dir``, or twice if the corpus is so large that the
+    offsets of its cells pass the broadcast limit.
     """
     weights = dict(weights or {})
     if length < 1 or window < 1:
@@ -94,17 +98,11 @@ def pack_sequences(
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """List the pieces of packed sequences, with the CRC-32 of the ids that lie at each."""
-    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(substring(ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "source",
-    )
+    """List the pieces of packed sequences, with the ``ids`` that lie at each and their CRC-32."""
+    own = F.expr("substring(ids, int(4 * offset + 1), int(4 * length))")
+    pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)").withColumn("ids", own)
+    place = "doc_tokens", "sequence_id", "offset"
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place, "source", "ids")
 
 
 def _chunks(encoder: DocumentEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +156,7 @@ def _route(chunks: DataFrame, schedule: DeficitRoundRobin, part_tokens: int, see
     Queues are hashed into small cells, and only the cells' totals are summed up in order. That
     tells where each cell starts in its queue, and so which parts draw on it.
     """
-    per_part = _CELLS_PER_PART_AND_QUEUE * len(schedule.sizes)
-    cell_tokens = max(1, min(_PART_TOKENS, schedule.total // 256) // per_part)
-    firsts = ", ".join(f"{n}L" for n in offsets_of(-(-schedule.sizes // cell_tokens)))
+    firsts = ", ".join(f"{n}L" for n in offsets_of(-(-schedule.sizes // _cell_tokens(schedule))))
     low, high = f"array({firsts})[int(queue)]", f"array({firsts})[int(queue) + 1]"
     draw = seeded_hash(seed, "doc_id", "start", "doc_tokens")
     placed = chunks.selectExpr("*", f"{low} + pmod({draw}, {high} - {low}) AS cell")
@@ -182,6 +178,16 @@ def _route(chunks: DataFrame, schedule: DeficitRoundRobin, part_tokens: int, see
     )
 
 
+def _cell_tokens(schedule: DeficitRoundRobin) -> int:
+    """Size cells finely, or coarser if that saves a shuffle for less than it sends twice.
+
+    The size decides the order of a queue, so it depends on the corpus and on no setting.
+    """
+    drawn = min(_PART_TOKENS, schedule.total // _FEWEST_PARTS) // len(schedule.sizes)
+    fitting = schedule.total // _BROADCAST_CELLS
+    return max(1, drawn // _CELLS_PER_PART_AND_QUEUE, fitting if 2 * fitting <= drawn else 0)
+
+
 def _fill(
     waiting: pa.Table,
     turns: tuple[np.ndarray, np.ndarray],

@@ -70,7 +70,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus so that every sequence has the corpus's own mixture of sources."""
-    return packed_pieces(documents(spark, data_dir))
+    return packed_pieces(documents(spark, data_dir)).drop("ids")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
