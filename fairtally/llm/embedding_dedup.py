@@ -39,7 +39,7 @@ _PLACED = "node bigint, copies bigint, vector array<{}>, space binary, pivot big
 def embedding_groups(
     vectors: DataFrame, min_cosine: float, within: str | None = "label", cell_rows: int = 1024
 ) -> DataFrame:
-    """Return ``(vec_id, n_links, component_id, kept)`` for rows with a ``vec_id`` and ``embedding``.
+    """Return ``(vec_id, n_links, component_id, kept)`` for ``(vec_id, embedding)`` rows.
 
     Vectors link if their cosine is at least ``min_cosine`` and they agree in length and in the
     column ``within``, if one is named. ``component_id`` is the smallest reachable id, whose row
@@ -69,10 +69,9 @@ def embedding_groups(
 
     pivots = vectors.sparkSession.sparkContext.broadcast(_draw_pivots(different, cell_rows))
     reach = math.sqrt(2 - 2 * min_cosine) + _SLACK
-    placed = (
-        different.frame.select("node", "copies", "vector", "space")
-        .mapInArrow(partial(_place, pivots, reach), _PLACED.format(element))
-        .selectExpr("node", "copies", "vector", "guest", "concat(space, binary(string(pivot))) cell")
+    nodes = different.frame.select("node", "copies", "vector", "space")
+    placed = nodes.mapInArrow(partial(_place, pivots, reach), _PLACED.format(element)).selectExpr(
+        "node", "copies", "vector", "guest", "concat(space, binary(string(pivot))) AS cell"
     )
 
     def join_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
@@ -100,7 +99,7 @@ def embedding_groups(
 
 
 def _keyed(vectors: DataFrame, within: str | None, element: str) -> DataFrame:
-    """Add digests of the ``space`` in which a vector is compared and, if usable, its ``content``."""
+    """Add digests of the ``space`` a vector is compared in and, if usable, of its ``content``."""
     rows = vectors.where("vec_id IS NOT NULL").select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").cast(f"array<{element}>").alias("vector"),

@@ -37,7 +37,10 @@ def boost(
     base = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     inner, rows = 2**depth - 1, np.arange(len(labels))
     model = Trees(
-        base, np.zeros((trees, inner), np.intp), np.zeros((trees, inner)), np.zeros((trees, inner + 1))
+        base,
+        np.zeros((trees, inner), np.intp),
+        np.zeros((trees, inner)),
+        np.zeros((trees, inner + 1)),
     )
     margin = np.full(len(labels), base)
     for tree in range(trees):
@@ -71,7 +74,8 @@ def _best_splits(
 
     def sides(values: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         weights = None if values is None else np.repeat(values, count)
-        left = np.bincount(cells, weights, width * count * _BINS).reshape(width, count, -1).cumsum(2)
+        histogram = np.bincount(cells, weights, width * count * _BINS)
+        left = histogram.reshape(width, count, _BINS).cumsum(axis=2)
         return left, left[..., -1:] - left
 
     gain = sum(s**2 / (c + _RIDGE) for s, c in zip(sides(slope), sides(curve), strict=True))
@@ -83,7 +87,8 @@ def isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     """Return the knots of the best non-decreasing fit, by pooling adjacent violators."""
     values, place = np.unique(margins, return_inverse=True)
     pools: list[tuple[float, float, float, float]] = []
-    for high, hits, size in zip(values, np.bincount(place, labels), np.bincount(place), strict=True):
+    tallies = np.bincount(place, labels), np.bincount(place)
+    for high, hits, size in zip(values, *tallies, strict=True):
         low = high
         while pools and pools[-1][2] * size >= hits * pools[-1][3]:
             low, _, more_hits, more = pools.pop()

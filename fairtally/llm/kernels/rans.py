@@ -69,7 +69,8 @@ class Coder:
             state[:] = (quotient << _SCALE) + remainder + self._below[row]
             if start % (lanes * steps) == 0:
                 segment = ids[start : start + lanes * steps].astype("<u4")
-                marks.append((words, states.astype("<u8").tobytes(), len(segment), zlib.crc32(segment)))
+                saved = states.astype("<u8").tobytes()
+                marks.append((words, saved, len(segment), zlib.crc32(segment)))
         payload = np.concatenate(emitted[::-1]).astype("<u4").tobytes()
         return payload, [Checkpoint(words - later, *rest) for later, *rest in reversed(marks)]
 

@@ -19,7 +19,9 @@ SECOND_PERSON = """
 """.split()
 
 # Characters that are written in place of letters.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOKALIKES = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"
+}
 
 # The lexicon is used whole, and from these amounts of evidence on.
 TIERS = (0.0, 10.0, 20.0)
@@ -55,7 +57,8 @@ class Words:
         edges = np.flatnonzero(np.append(opens[inside], True))
         words = binary_column(self._bytes[inside], edges).view(pa.string()).dictionary_encode()
         self.code, spellings = words.indices.to_numpy().astype(np.intp), words.dictionary
-        self._shouted = np.asarray(pc.utf8_is_upper(spellings)) & (np.diff(flatten(spellings)[1]) > 3)
+        is_long = pc.binary_length(spellings).to_numpy() > 3
+        self._shouted = np.asarray(pc.utf8_is_upper(spellings)) & is_long
         self.terms, self._disguised = _undisguise(pc.utf8_trim(pc.utf8_lower(spellings), _TRIMMED))
 
     def _count(self, marked_bytes: np.ndarray) -> np.ndarray:
@@ -67,7 +70,7 @@ class Words:
         return np.flatnonzero(entry >= 0), entry[entry >= 0]
 
     def features(self, lexicon: pa.Array, evidence: np.ndarray, variant: np.ndarray) -> np.ndarray:
-        """Return a row of features per text, whose terms weigh as in its ``variant`` of evidence."""
+        """Return a row of features per text, weighing terms by its ``variant`` of evidence."""
         at, entry = self.find(lexicon)
         weight = evidence[variant[self.row[at]], entry]
         at, entry, weight = at[weight > 0], entry[weight > 0], weight[weight > 0]

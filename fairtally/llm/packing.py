@@ -40,8 +40,9 @@ _CELLS_PER_PART_AND_QUEUE = 16
 # Cells are sized for this many parts at least, and this many fit the default broadcast limit.
 _FEWEST_PARTS, _BROADCAST_CELLS = 256, 650_000
 
-_CHUNKS = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, ids binary"
-_PIECE = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, offset bigint"
+_STRETCH = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint"
+_CHUNKS = f"{_STRETCH}, ids binary"
+_PIECE = f"{_STRETCH}, offset bigint"
 _SEQUENCES = f"sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<{_PIECE}>>"
 
 
@@ -102,10 +103,14 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
     own = F.expr("substring(ids, int(4 * offset + 1), int(4 * length))")
     pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)").withColumn("ids", own)
     place = "doc_tokens", "sequence_id", "offset"
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place, "source", "ids")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place, "source", "ids"
+    )
 
 
-def _chunks(encoder: DocumentEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(
+    encoder: DocumentEncoder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         ids, offsets = encoder.encode(batch["text"])
         doc_tokens = np.diff(offsets)
@@ -150,7 +155,9 @@ def _queues(
     return queued.fillna({"queue": len(own)}), DeficitRoundRobin(sizes, shares, window_tokens)
 
 
-def _route(chunks: DataFrame, schedule: DeficitRoundRobin, part_tokens: int, seed: int) -> DataFrame:
+def _route(
+    chunks: DataFrame, schedule: DeficitRoundRobin, part_tokens: int, seed: int
+) -> DataFrame:
     """Give each chunk the ``part`` or parts of the output that may need it.
 
     Queues are hashed into small cells, and only the cells' totals are summed up in order. That
@@ -171,8 +178,9 @@ def _route(chunks: DataFrame, schedule: DeficitRoundRobin, part_tokens: int, see
     def part_of(token: pa.Array) -> pa.Array:
         return pa.array(schedule.position_of(token.to_numpy()) // part_tokens, pa.int32())
 
-    ends = part_of("cell_start").alias("low"), part_of(F.expr("cell_start + tokens - 1")).alias("high")
-    routed = lookup(placed, snapshot(cells.select("cell", "cell_start", *ends)), ["cell"])
+    ends = {"low": part_of("cell_start"), "high": part_of(F.expr("cell_start + tokens - 1"))}
+    routes = snapshot(cells.withColumns(ends).select("cell", "cell_start", *ends))
+    routed = lookup(placed, routes, ["cell"])
     return routed.selectExpr("*", "explode(sequence(low, high)) AS part").drop(
         "queue", "cell", "low", "high"
     )

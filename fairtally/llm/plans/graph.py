@@ -35,7 +35,8 @@ def _contract(links: Snapshot, step: int) -> DataFrame:
         return links.frame.coalesce(1).mapInArrow(_solve, "node bigint, component bigint")
 
     sides = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
-    ranked = ", ".join(f"struct(xxhash64({step}, {n}) AS draw, {n} AS id)" for n in ("node", "other"))
+    draw = f"struct(xxhash64({step}, {{0}}) AS draw, {{0}} AS id)"
+    ranked = ", ".join(map(draw.format, ("node", "other")))
     leaders = snapshot(
         aggregate(links.frame.selectExpr(sides), ["node"], leader=f"min(least({ranked})).id")
     )

@@ -40,8 +40,8 @@ class KeyRanges:
 
     def starts(self, totals: DataFrame, name: str) -> tuple[Column, int]:
         """From ``(range, total)`` rows, return the sum before the named range, and of them all."""
-        sizes = dict(totals.collect())
-        *before, total = accumulate((sizes.get(i, 0) for i in range(len(self._cuts) + 1)), initial=0)
+        sizes, every = dict(totals.collect()), range(len(self._cuts) + 1)
+        *before, total = accumulate((sizes.get(i, 0) for i in every), initial=0)
         return F.expr(f"array({', '.join(f'{start}L' for start in before)})[{name}]"), total
 
 

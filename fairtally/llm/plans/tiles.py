@@ -31,7 +31,8 @@ def tiled(rows: DataFrame, guest: str | None = None) -> DataFrame:
         _visiting=f"ceil(count_if({is_guest}) / {most})",
     )
     crowded = snapshot(slices.where("_own > 1 OR _visiting > 1"))
-    sized = lookup(rows, crowded, ["cell"], "left").fillna({"_own": 1, "_visiting": int(bool(guest))})
+    uncrowded = {"_own": 1, "_visiting": 1 if guest else 0}
+    sized = lookup(rows, crowded, ["cell"], "left").fillna(uncrowded)
     draw = "xxhash64(cell, node)"
     paired = sized.selectExpr(
         *rows.columns,

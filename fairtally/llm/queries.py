@@ -125,7 +125,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages").select("page_id", "url", shown.alias("doc_id"))
     labels = read(spark, data_dir, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
     marks = snapshot(labels.agg(F.expr("bool_or(toxic = 1 OR quality = 0) AS bad")))
-    return judge_urls(lookup(pages, marks, ["doc_id"], "left"), URL_RULES).drop("url", "doc_id", "bad")
+    judged = judge_urls(lookup(pages, marks, ["doc_id"], "left"), URL_RULES)
+    return judged.drop("url", "doc_id", "bad")
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

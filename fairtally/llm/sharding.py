@@ -92,4 +92,5 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
         raise ValueError("rows_per_file must be at least 1")
     file = ["shard", "slot_block"]
     blocks = assigned.withColumn("slot_block", F.expr(f"slot DIV {rows_per_file}"))
-    blocks.repartition(*file).sortWithinPartitions(*file, "slot").write.parquet(path, partitionBy=file)
+    ordered = blocks.repartition(*file).sortWithinPartitions(*file, "slot")
+    ordered.write.parquet(path, partitionBy=file)

@@ -107,20 +107,23 @@ def _key_masks(radius: int, cells_wanted: float) -> list[int]:
     keyed = 1
     while keyed < _MOST_KEY_BLOCKS and 2 ** (64 * keyed / (radius + keyed)) < cells_wanted:
         keyed += 1
-    blocks = [sum(1 << b for b in range(first, 64, radius + keyed)) for first in range(radius + keyed)]
+    count = radius + keyed
+    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, keyed)]
 
 
 def _forest(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each row with the later rows of its tile, or with its second side if it has one."""
     for tiles in whole_groups(batches, TILE):
         bounds = group_bounds(tiles, TILE)
         sizes, rows = np.diff(bounds), np.arange(tiles.num_rows)
         second, end = tiles["second"].to_numpy(), np.repeat(bounds[1:], sizes)
         facing = np.where(second, 0, np.repeat(np.add.reduceat(second, bounds[:-1]), sizes))
-        first = np.where(tiles["low"].to_numpy() == tiles["high"].to_numpy(), rows + 1, end - facing)
+        diagonal = tiles["low"].to_numpy() == tiles["high"].to_numpy()
+        first = np.where(diagonal, rows + 1, end - facing)
 
-        roots = rows.copy()
-        for pairs in close_pairs(tiles["fingerprint"].to_numpy().view(np.uint64), first, end, radius):
+        roots, fingerprints = rows.copy(), tiles["fingerprint"].to_numpy().view(np.uint64)
+        for pairs in close_pairs(fingerprints, first, end, radius):
             unite(roots, *pairs)
         nodes, linked = tiles["node"].to_numpy(), roots != rows
         yield pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]]})

@@ -84,8 +84,8 @@ def write_token_files(
     scratch = Folder(spark, scratch_folder(spark, "token-blocks"))
     try:
         plain = stage(tokenized, scratch.path)
-        uses = aggregate(plain.selectExpr("inline(arrays_zip(used, uses))"), ["used"], n="sum(uses)")
-        counts = uses.toArrow().sort_by("used").to_pydict()
+        uses = plain.selectExpr("inline(arrays_zip(used, uses))")
+        counts = aggregate(uses, ["used"], n="sum(uses)").toArrow().sort_by("used").to_pydict()
         table = {"id": counts["used"], "frequency": scaled_frequencies(counts["n"])}
         before, _ = parts.starts(plain.groupBy("part").sum("n_tokens"), "part")
 
@@ -95,7 +95,8 @@ def write_token_files(
         coded = placed.mapInArrow(compress, _CODED_BLOCKS).sortWithinPartitions("part", "start")
         writer = coded.write.options(**LONG_ROWS).partitionBy("part")
         writer.parquet(f"{path}/blocks", compression="none")
-        parameter_table(spark, _FREQUENCIES, **table).coalesce(1).write.parquet(f"{path}/frequencies")
+        frequencies = parameter_table(spark, _FREQUENCIES, **table)
+        frequencies.coalesce(1).write.parquet(f"{path}/frequencies")
     finally:
         scratch.remove("")
 
@@ -124,7 +125,9 @@ def _plain_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize one sorted part into blocks, whose ``start`` counts from the part's own."""
     tokenized = (
-        batch.drop_columns("text").append_column("ids", binary_column(*encoder.encode(batch["text"])))
+        batch.drop_columns("text").append_column(
+            "ids", binary_column(*encoder.encode(batch["text"]))
+        )
         for batch in small_batches(batches)
     )
     start = 0
@@ -165,8 +168,9 @@ def _compress(
             payload, checkpoints = coder.encode(ids, used, -(-len(ids) // (used * segments)))
             index = batch.drop_columns("ids")[row : row + 1]
             marks = pa.RecordBatch.from_pylist([c._asdict() for c in checkpoints]).to_struct_array()
+            listed = pa.ListArray.from_arrays([0, len(marks)], marks)
             coded = index.append_column("payload", pa.array([payload]))
-            yield coded.append_column("checkpoints", pa.ListArray.from_arrays([0, len(marks)], marks))
+            yield coded.append_column("checkpoints", listed)
 
 
 def _expand(
@@ -174,7 +178,8 @@ def _expand(
 ) -> Iterator[pa.RecordBatch]:
     coder = Coder(table.value["id"], table.value["frequency"])
     for block in (block for batch in batches for block in batch.to_struct_array()):
-        doc_ids, offsets = block["doc_ids"].values, offsets_of(block["doc_tokens"].values.to_numpy())
+        doc_ids = block["doc_ids"].values
+        offsets = offsets_of(block["doc_tokens"].values.to_numpy())
         if between:
             named = doc_ids.drop_null().to_numpy()
             first = doc_ids.null_count + np.searchsorted(named, between[0])
@@ -185,7 +190,8 @@ def _expand(
 
         checkpoints = [Checkpoint(**fields) for fields in block["checkpoints"].as_py()]
         edges = offsets_of([checkpoint.n_tokens for checkpoint in checkpoints])
-        low, high = np.searchsorted(edges, offsets[0], "right") - 1, np.searchsorted(edges, offsets[-1])
+        low = np.searchsorted(edges, offsets[0], "right") - 1
+        high = np.searchsorted(edges, offsets[-1])
         payload = block["payload"].as_py()
         ids = np.concatenate([coder.decode(payload, c) for c in checkpoints[low:high]])
         yield pa.record_batch(

@@ -129,12 +129,14 @@ class _WordEncoder:
             return [text] if split is None else [piece for piece, _ in split.pre_tokenize_str(text)]
 
         alone = {letter: "".join(pre_tokens(letter)) for letter in _LETTERS}
-        plain = {c: own for c, own in alone.items() if pre_tokens(f"a{c}a") == [own.join([alone["a"]] * 2)]}
+        around = [alone["a"]] * 2
+        plain = {c: own for c, own in alone.items() if pre_tokens(f"a{c}a") == [own.join(around)]}
         space = "".join(pre_tokens(" a")).removesuffix(alone["a"])
         self._spelling = str.maketrans({**plain, " ": space})
         self._plain = re.compile(f" ?[a{''.join(plain)}]+")
 
-        self._by_word = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._by_word = all(token.special for token in added)
         found, _ = self.encode(pa.array([_PROBE]), tokenizer, {})
         self._by_word &= found.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 

@@ -129,7 +129,8 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int, seed: int) -> Snapsho
 
 def _learn_lexicon(sample: Snapshot, most: int) -> tuple[pa.Array, np.ndarray]:
     """Return terms and their evidence: a row learned without each fold, and a last one on all."""
-    counted = sample.frame.mapInArrow(_count_terms, f"term string, {' bigint, '.join(_COUNTS)} bigint")
+    schema = ", ".join(["term string", *(f"{name} bigint" for name in _COUNTS)])
+    counted = sample.frame.mapInArrow(_count_terms, schema)
     counted = counted.where(f"octet_length(term) BETWEEN 1 AND {_LONGEST_TERM}")
     totals = aggregate(counted, ["term"], **{name: f"sum({name})" for name in _COUNTS})
     variants = ", ".join(_evidence(sample.metrics, without) for without in range(_FOLDS + 1))
@@ -159,7 +160,8 @@ def _evidence(sizes: dict[str, int], without: int) -> str:
     toxic, clean = (f"({' + '.join(f'{kind}_{f}' for f in folds)})" for kind in ("toxic", "clean"))
     bad, good = (sum(sizes[f"{kind}_{f}"] for f in folds) + 0.5 for kind in ("toxic", "clean"))
     usual, share = double(bad / (bad + good)), f"({toxic} / greatest({toxic} + {clean}, 1))"
-    ratio = f"{toxic} * ln({share} / {usual}) + coalesce({clean} * ln((1 - {share}) / (1 - {usual})), 0)"
+    against = f"coalesce({clean} * ln((1 - {share}) / (1 - {usual})), 0)"
+    ratio = f"{toxic} * ln({share} / {usual}) + {against}"
     return f"IF({toxic} > 1 AND 2 * {share} >= 1 + {usual}, {ratio}, 0D)"
 
 
@@ -168,12 +170,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words(batch["text"])
         terms = words.terms.dictionary_encode()
-        pairs = np.sort(terms.indices.to_numpy()[words.code].astype(np.int64) * len(batch) + words.row)
+        codes = terms.indices.to_numpy().astype(np.int64)[words.code]
+        pairs = np.sort(codes * len(batch) + words.row)
         term, row = np.divmod(pairs[run_bounds(pairs)[:-1]], len(batch))
         kind = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
         size = len(terms.dictionary)
         counts = np.bincount(kind[row] * size + term, minlength=len(_COUNTS) * size)
-        yield pa.record_batch([terms.dictionary, *np.split(counts, len(_COUNTS))], ["term", *_COUNTS])
+        columns = [terms.dictionary, *np.split(counts, len(_COUNTS))]
+        yield pa.record_batch(columns, ["term", *_COUNTS])
 
 
 def _credit_terms(

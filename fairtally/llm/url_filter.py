@@ -31,6 +31,10 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    def precedence(self) -> tuple[int, int, bool]:
+        """Return a key that is highest for the rule that wins."""
+        return len(self.host + self.path), len(self.host), self.verdict == BLOCK
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -72,7 +76,10 @@ def url_path() -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = (), label: str = "bad", tree: TemplateTree | None = None
+    pages: DataFrame,
+    rules: Sequence[Rule] = (),
+    label: str = "bad",
+    tree: TemplateTree | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` to each page.
 
@@ -107,11 +114,10 @@ def _ruling(rules: Sequence[Rule]) -> Column:
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {unknown.pop()}")
     ruling = F.when(F.lit(False), F.lit(None).cast("struct<rule string, verdict string>"))
-    for verdict, host, path in sorted(
-        rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True
-    ):
-        fits = F.concat(F.lit("."), "host").endswith(f".{host.lower()}") & F.col("path").startswith(path)
-        ruling = ruling.when(fits, F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict")))
+    for verdict, host, path in sorted(rules, key=Rule.precedence, reverse=True):
+        on_host = F.concat(F.lit("."), "host").endswith(f".{host.lower()}")
+        outcome = F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))
+        ruling = ruling.when(on_host & F.col("path").startswith(path), outcome)
     return ruling
 
 
@@ -131,7 +137,11 @@ def _with_segment(level: int, segment: str) -> str:
 def _templates(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """Return ``(host, shape, template, purity, rejected)``. A host is never gathered in a task."""
     counted = aggregate(
-        parsed, ["host", "shape"], pages="count(*)", labelled="count(is_bad)", bad="count_if(is_bad)"
+        parsed,
+        ["host", "shape"],
+        pages="count(*)",
+        labelled="count(is_bad)",
+        bad="count_if(is_bad)",
     )
     levels = "IF(shape = '', 0, size(split(shape, '/'))) AS levels"
     measured = snapshot(
@@ -163,7 +173,8 @@ def _generalise(leaves: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
     branched = leaves.withColumn("branch", F.substring_index("template", "/", level))
     sizes = aggregate(branched.where(f"levels >= {level}"), ["host", "branch"], size="sum(pages)")
     fixed = snapshot(sizes.where(f"size >= {tree.min_pages}"))
-    template = F.expr(f"IF(levels < {level} OR size IS NOT NULL, template, {_with_segment(level, '*')})")
+    stays = f"levels < {level} OR size IS NOT NULL"
+    template = F.expr(f"IF({stays}, template, {_with_segment(level, '*')})")
     known = lookup(branched, fixed, ["host", "branch"], "left")
     return checkpoint(known.withColumn("template", template).select(*leaves.columns))
 
@@ -189,4 +200,5 @@ def _merge_similar(leaves: DataFrame, level: int, tree: TemplateTree) -> DataFra
     if not renames.rows:
         return leaves
     renamed = lookup(leaves, renames, ["host", "template"], "left")
-    return checkpoint(renamed.withColumn("template", F.coalesce("anchor", "template")).drop("anchor"))
+    template = F.coalesce("anchor", "template")
+    return checkpoint(renamed.withColumn("template", template).drop("anchor"))

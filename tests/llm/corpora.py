@@ -23,7 +23,9 @@ CLASHING = """
 
 def words(seed: int, count: int) -> list[str]:
     draw = random.Random(seed)
-    return ["".join(draw.choices("bdfgklmnprstaeiouéß", k=draw.randint(2, 8))) for _ in range(count)]
+    return [
+        "".join(draw.choices("bdfgklmnprstaeiouéß", k=draw.randint(2, 8))) for _ in range(count)
+    ]
 
 
 def prose(seed: int, count: int) -> str:

@@ -36,10 +36,15 @@ def scattered():
     vectors += (1 + 0.3 * draw.normal(size=(40, 16))).tolist()
     vectors += [None, [], [0.0, -0.0, 0.0], [1.0, None, 3.0], [1.0, math.nan, 3.0]] * 4
     vectors += [[-math.inf, 2.0, 3.0], [1e300, 2e300, 3e300], [1e-300, 2e-300, 3e-300]] * 4
-    return [(7 * n % 353, vector, [0, 1, 0, 0, None][n % 5 if n % 7 else 0]) for n, vector in enumerate(vectors)]
+    return [
+        (7 * n % 353, vector, [0, 1, 0, 0, None][n % 5 if n % 7 else 0])
+        for n, vector in enumerate(vectors)
+    ]
 
 
-@pytest.mark.parametrize(("min_cosine", "cell_rows", "tile_rows"), [(0.93, 1024, 4096), (0.98, 8, 5), (-0.2, 30, 20)])
+@pytest.mark.parametrize(
+    ("min_cosine", "cell_rows", "tile_rows"), [(0.93, 1024, 4096), (0.98, 8, 5), (-0.2, 30, 20)]
+)
 def test_links_and_groups_equal_brute_force(spark, min_cosine, cell_rows, tile_rows):
     rows = scattered()
     with settings(spark, {TILE_ROWS.setting: tile_rows}):

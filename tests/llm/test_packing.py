@@ -42,7 +42,9 @@ def assert_complete(sequences, rows, length):
             at += piece.length
         assert at == sequence.n_tokens and ids[at:] == [0] * (length - at)
     encoded = [(doc_id, source, token_ids(TOKENIZER, text, 1)) for doc_id, text, source in rows]
-    assert found == Counter((*doc, len(ids), *place) for *doc, ids in encoded for place in enumerate(ids))
+    assert found == Counter(
+        (*doc, len(ids), *place) for *doc, ids in encoded for place in enumerate(ids)
+    )
 
 
 def tokens_of(sequences, source):
@@ -85,13 +87,18 @@ def test_weights_hold_for_each_window_until_a_queue_runs_dry(spark):
     weights = {"web": 1, "code": 6, "books": 1, "absent": 5}
     sequences = pack(documents(spark, MIXED), length=50, window=8, weights=weights)
     assert_complete(sequences, MIXED, 50)
-    code, books = (np.add.reduceat(tokens_of(sequences, s), range(0, len(sequences), 8)) for s in ("code", "books"))
+    code, books = (
+        np.add.reduceat(tokens_of(sequences, s), range(0, len(sequences), 8))
+        for s in ("code", "books")
+    )
     dry = np.flatnonzero(code)[-1]
     assert dry > 5 and np.abs(code[:dry] - 300).max() < 3
     assert np.abs(books[dry + 1 : dry + 6] - 200).max() < 3
 
 
-def test_odd_rows_are_all_packed_even_with_more_sources_than_queues(spark, monkeypatch, split_plans):
+def test_odd_rows_are_all_packed_even_with_more_sources_than_queues(
+    spark, monkeypatch, split_plans
+):
     monkeypatch.setattr(packing, "MOST_QUEUES", 3)
     rows = [*ODD_DOCUMENTS, ODD_DOCUMENTS[4], (None, "no id", None), (None, "so it", None)]
     sequences = pack(with_clashing_columns(documents(spark, rows)), weights={None: 2})

@@ -42,7 +42,9 @@ def test_every_odd_row_gets_a_slot_of_its_own(spark):
     assigned = assign_shards(with_clashing_columns(docs).selectExpr("*", "'old' AS shard"), 3)
     places = sorted(3 * slot + shard for shard, slot in assigned.select("shard", "slot").collect())
     assert places == list(range(14))
-    assert rows_of(assigned.select(*docs.columns, *CLASHING)) == rows_of(with_clashing_columns(docs))
+    assert rows_of(assigned.select(*docs.columns, *CLASHING)) == rows_of(
+        with_clashing_columns(docs)
+    )
 
 
 def test_files_hold_their_slots_in_order(spark, tmp_path):
@@ -50,7 +52,9 @@ def test_files_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assigned, f"{tmp_path}/shards", rows_per_file=5)
     (last,) = tmp_path.glob("shards/shard=0/slot_block=2/*.parquet")
     assert pq.ParquetFile(last).read()["slot"].to_pylist() == [10, 11, 12]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/shards").select(assigned.columns)) == rows_of(assigned)
+    assert rows_of(
+        spark.read.parquet(f"{tmp_path}/shards").select(assigned.columns)
+    ) == rows_of(assigned)
 
 
 def test_an_empty_table(spark):

@@ -29,7 +29,9 @@ def plain_fingerprint(text, size):
 
 def brute_force(rows, size=4, radius=4):
     marks = {doc_id: plain_fingerprint(text, size) for doc_id, text, *_ in rows}
-    links = [(a, b) for a, b in combinations(marks, 2) if (marks[a] ^ marks[b]).bit_count() <= radius]
+    links = [
+        (a, b) for a, b in combinations(marks, 2) if (marks[a] ^ marks[b]).bit_count() <= radius
+    ]
     return sorted((doc, marks[doc], root) for doc, root in smallest_reachable(marks, links).items())
 
 

@@ -31,7 +31,9 @@ def coder_for(ids):
 
 def expected_rows():
     start = 0
-    for doc_id, text, *_ in sorted(ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text, *_ in sorted(
+        ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or "")
+    ):
         ids = token_ids(TOKENIZER, text, 2)
         yield doc_id, start, len(ids), packed(ids)
         start += len(ids)
@@ -41,12 +43,18 @@ def expected_rows():
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("tokens") / "corpus"
     docs = with_clashing_columns(documents(spark, ROWS)).repartition(3)
-    write_token_files(docs, str(path), TOKENIZER, 2, block_tokens=900, lanes=16, checkpoint_steps=20)
+    write_token_files(
+        docs, str(path), TOKENIZER, 2, block_tokens=900, lanes=16, checkpoint_steps=20
+    )
     return path
 
 
 @examples(deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 1, 1, 255, 70_000]), min_size=1), st.integers(1, 9), st.integers(1, 9))
+@given(
+    st.lists(st.sampled_from([0, 1, 1, 1, 255, 70_000]), min_size=1),
+    st.integers(1, 9),
+    st.integers(1, 9),
+)
 def test_every_segment_decodes_on_its_own(ids, lanes, steps):
     coder = coder_for(ids)
     payload, checkpoints = coder.encode(np.array(ids), lanes, steps)
@@ -80,7 +88,9 @@ def test_a_range_of_documents_is_read_alone(spark, folder, between):
 def test_a_flipped_bit_fails_the_read(spark, folder, tmp_path):
     # The damage is made up for the test.
     blocks = spark.read.parquet(f"{folder}/blocks")
-    damaged = blocks.selectExpr("* EXCEPT (payload)", "overlay(payload PLACING X'5A' FROM 9) AS payload")
+    damaged = blocks.selectExpr(
+        "* EXCEPT (payload)", "overlay(payload PLACING X'5A' FROM 9) AS payload"
+    )
     damaged.write.parquet(f"{tmp_path}/blocks")
     spark.read.parquet(f"{folder}/frequencies").write.parquet(f"{tmp_path}/frequencies")
     with pytest.raises(PythonException, match="corrupt"):

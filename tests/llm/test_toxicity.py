@@ -41,11 +41,15 @@ def test_the_lexicon_is_just_the_insults_despite_a_flood_of_near_copies(model):
 
 def test_unseen_texts_are_told_apart(spark, model):
     docs = documents(spark, [(n, text_of(n, n % 2)) for n in range(1000, 1200)])
-    assert all((row.score >= 0.7) == row.doc_id % 2 for row in score_toxicity(docs, model).collect())
+    assert all(
+        (row.score >= 0.7) == row.doc_id % 2 for row in score_toxicity(docs, model).collect()
+    )
 
 
 def test_disguises_and_the_end_of_a_long_text_count(spark, model):
-    rude = [(50, "you ZH0W!X, qu@x.o.y!!"), (51, f"{prose(1, 400_000)} wyvoch cuzhox"), (None, "zhowix")]
+    rude = [
+        (50, "you ZH0W!X, qu@x.o.y!!"), (51, f"{prose(1, 400_000)} wyvoch cuzhox"), (None, "zhowix")
+    ]
     clean = [*ODD_DOCUMENTS, ODD_DOCUMENTS[4], (None, "fine", None)]
     kept = drop_toxic(with_clashing_columns(documents(spark, [*rude, *clean])), model, 0.7)
     assert rows_of(kept) == rows_of(with_clashing_columns(documents(spark, clean)))

@@ -20,7 +20,13 @@ RULED = [
     ("HTTP://M.Example.COM/en/A?x#y", "m.example.com", "/en/A", "example.com/en/", "block"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
     ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
-    ("http://a.www.example.com/en/#/x", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+    (
+        "http://a.www.example.com/en/#/x",
+        "a.www.example.com",
+        "/en/",
+        "www.example.com/en/",
+        "allow",
+    ),
     ("x://É.net/fr/\nb?u=http://a.com/", "É.net", "/fr/\nb", "net/fr/", "block"),
     ("http://a.net:80/es/", "a.net:80", "/es/", None, "allow"),
     ("http://a.net/es", "a.net", "/es", None, "allow"),
@@ -38,7 +44,9 @@ def test_the_longest_fitting_rule_decides_for_every_odd_row(spark):
     pages = with_clashing_columns(spark.createDataFrame([(row[0], None) for row in rows], PAGES))
     judged = judge_urls(pages.selectExpr("*", "1 AS host", "2 AS verdict"), URL_RULES)
     found = judged.select("url", "host", "path", "rule", "verdict", "shape", "page").collect()
-    assert sorted(map(tuple, found), key=str) == sorted(((*r, "theirs", "theirs") for r in rows), key=str)
+    assert sorted(map(tuple, found), key=str) == sorted(
+        ((*r, "theirs", "theirs") for r in rows), key=str
+    )
 
 
 def test_templates_generalise_merge_and_are_rejected_by_smoothed_purity(spark):
@@ -49,7 +57,9 @@ def test_templates_generalise_merge_and_are_rejected_by_smoothed_purity(spark):
     rows += branch("shop.org/promo", 6, 0) + branch("shop.org/forum", 12, 8)
     rows += branch("other.org/promo", 6, 0) + branch("shop.org/ads/kept", 30, 0)
     judged = judge_urls(spark.createDataFrame(rows, PAGES), [Rule("allow", "org", "/ads/kept/")])
-    unlabelled = rows_of(judged.where("bad IS NULL").select("host", "template", "verdict", "purity"))
+    unlabelled = rows_of(
+        judged.where("bad IS NULL").select("host", "template", "verdict", "purity")
+    )
 
     def purity(bad, labelled):
         return pytest.approx((bad + 5 * 126 / 194) / (labelled + 5))
@@ -67,7 +77,10 @@ def test_templates_generalise_merge_and_are_rejected_by_smoothed_purity(spark):
 
 def test_few_labels_reject_only_beside_a_similar_branch(spark, either_plan):
     rows = branch("a.org/ads", 30, 0) + branch("a.org/promo", 5, 0) + branch("b.org/promo", 5, 0)
-    judged = judge_urls(spark.createDataFrame(rows + branch("b.org/news", 0, 200), PAGES), tree=TemplateTree(depth=1))
+    judged = judge_urls(
+        spark.createDataFrame(rows + branch("b.org/news", 0, 200), PAGES),
+        tree=TemplateTree(depth=1),
+    )
     assert rows_of(judged.where("bad IS NULL").select("host", "template", "verdict")) == [
         *[("a.org", "/ads/**", "block")] * 2,
         ("b.org", "/news/**", "allow"),
