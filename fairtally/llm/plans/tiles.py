@@ -24,15 +24,15 @@ def tiled(rows: DataFrame, guest: str | None = None) -> DataFrame:
     once. Rows for which the SQL condition ``guest`` holds meet the members but not each other.
     """
     most, is_guest = TILE_ROWS.of(rows), guest or "false"
+    fewest = {"_own": 1, "_visiting": 1 if guest else 0}
     slices = aggregate(
         rows,
         ["cell"],
-        _own=f"greatest(1, ceil(count_if(NOT {is_guest}) / {most}))",
-        _visiting=f"ceil(count_if({is_guest}) / {most})",
+        _own=f"greatest({fewest['_own']}, ceil(count_if(NOT {is_guest}) / {most}))",
+        _visiting=f"greatest({fewest['_visiting']}, ceil(count_if({is_guest}) / {most}))",
     )
     crowded = snapshot(slices.where("_own > 1 OR _visiting > 1"))
-    uncrowded = {"_own": 1, "_visiting": 1 if guest else 0}
-    sized = lookup(rows, crowded, ["cell"], "left").fillna(uncrowded)
+    sized = lookup(rows, crowded, ["cell"], "left").fillna(fewest)
     draw = "xxhash64(cell, node)"
     paired = sized.selectExpr(
         *rows.columns,
