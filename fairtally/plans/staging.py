@@ -110,15 +110,27 @@ def snapshot(frame: DataFrame, **metrics: str) -> Snapshot:
     row_bytes = " + ".join(_value_bytes(f"`{f.name}`", f.dataType) for f in frame.schema)
     filled = {f"_filled_{i}": f"count(`{name}`)" for i, name in enumerate(frame.columns)}
     wanted = {"_rows": "count(*)", "_bytes": f"sum(16L + {row_bytes})", **filled, **metrics}
-    observation = Observation()
-    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in wanted.items())
-    stored = checkpoint(frame.observe(observation, *columns))
+    observed, observation = _observed(frame, wanted)
+    stored = checkpoint(observed)
     seen = observation.get
     rows = seen["_rows"]
     with_nulls = frozenset(c for c, n in zip(frame.columns, filled, strict=True) if seen[n] < rows)
     return Snapshot(stored, rows, seen["_bytes"] or 0, with_nulls, {m: seen[m] for m in metrics})
 
 
+def measure(frame: DataFrame, **metrics: str) -> dict[str, Any]:
+    """Evaluate SQL aggregates in one job, without a shuffle."""
+    observed, observation = _observed(frame, metrics)
+    observed.write.format("noop").mode("append").save()
+    return observation.get
+
+
+def _observed(frame: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items())
+    return frame.observe(observation, *columns), observation
+
+
 def _value_bytes(value: str, kind: T.DataType) -> str:
     """Return SQL for the approximate size of a scalar or of an array of numbers."""
     if isinstance(kind, (T.StringType, T.BinaryType)):

@@ -8,16 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fairtally.functions.sql import aggregate
-from fairtally.plans.limits import DELIVERY_ROWS
+from fairtally.plans.limits import DELIVERY_ROWS, SORT_ROWS
 from fairtally.plans.running import running_totals
-from fairtally.plans.staging import snapshot
+from fairtally.plans.staging import checkpoint, measure, snapshot
 
 
 @dataclass(frozen=True)
 class Delivery:
     """The rows of one micro-batch or load, with bounds on their batches and on their number.
 
-    If ``per_row``, every row is a batch of its own.
+    One task reads a small delivery, so its rows must not be a filter on something large. If
+    ``per_row``, every row is a batch of its own.
     """
 
     rows: DataFrame
@@ -29,10 +30,12 @@ class Delivery:
     @classmethod
     def of(cls, rows: DataFrame) -> Delivery | None:
         """Measure rows that have a ``batch_id``; no rows are no delivery."""
-        ((first, last, size),) = rows.selectExpr(
-            "min(batch_id)", "max(batch_id)", "count(*)"
-        ).collect()
-        return cls(rows, first, last, size) if size else None
+        batches = rows.select("batch_id")
+        seen = measure(batches, first="min(batch_id)", last="max(batch_id)", size="count(*)")
+        if not seen["size"]:
+            return None
+        held = checkpoint(rows) if seen["size"] <= SORT_ROWS.of(rows) else rows
+        return cls(held, seen["first"], seen["last"], seen["size"])
 
 
 def split_into_loads(archive: DataFrame, at_least: int = 1) -> list[Delivery]:
@@ -55,7 +58,10 @@ def split_into_loads(archive: DataFrame, at_least: int = 1) -> list[Delivery]:
         last="max(batch_id)",
         size="sum(size)",
     )
-    return [
-        Delivery(archive.where(f"batch_id BETWEEN {first} AND {last}"), first, last, size)
-        for _, first, last, size in sorted(loads.collect())
-    ]
+    return [_load(archive, *bounds) for _, *bounds in sorted(loads.collect())]
+
+
+def _load(archive: DataFrame, first: int, last: int, size: int) -> Delivery:
+    rows = archive.where(f"batch_id BETWEEN {first} AND {last}")
+    gathered = rows.repartition(1) if size <= SORT_ROWS.of(archive) else rows
+    return Delivery(gathered, first, last, size)

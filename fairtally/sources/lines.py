@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.sql import aggregate
 from fairtally.plans.joins import lookup
+from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.staging import snapshot
 
 
@@ -29,9 +30,12 @@ def partition_lines(lines: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _number(lines: DataFrame, split: Sequence[str]) -> tuple[DataFrame, int]:
-    """Number lines that one task reads in order for each split. Only a row per split is sorted."""
+    """Number lines that are in order within a split. Of many, only a row per split is sorted."""
     read = snapshot(lines.selectExpr("*", "monotonically_increasing_id() AS position"))
-    sizes = aggregate(read.compact(), split, first="min(position)", size="count(*)")
+    if read.rows <= SORT_ROWS.of(lines):
+        number = f"row_number() OVER (ORDER BY {', '.join(split)}, position) - 1L AS number"
+        return read.compact().selectExpr(number, *lines.columns), read.rows
+    sizes = aggregate(read.frame, split, first="min(position)", size="count(*)")
     shift = f"sum(size) OVER (ORDER BY {', '.join(split)}) - size - first AS shift"
     shifted = lookup(read.frame, snapshot(sizes.selectExpr(*split, shift)), split)
     return shifted.selectExpr("position + shift AS number", *lines.columns), read.rows

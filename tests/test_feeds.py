@@ -146,10 +146,10 @@ def test_a_table_of_many_files_is_streamed_in_bounded_batches(spark, tmp_path):
 def test_a_small_batch_takes_few_spark_jobs_and_writes_no_empty_part(spark, tmp_path):
     job = FrequentItemsJob(spark, tmp_path, Sampling(100, 0.05, 0.04, 0.5), SHAPE)
     scheduler = spark.sparkContext._jsc.sc().dagScheduler()
-    for batch, lines in enumerate([["1"] * 6, ["1", "2"], ["2"] * 5 + ["bad"]]):
+    for batch, lines in enumerate([["1"] * 6, ["1", "2", "bad"], ["2"] * 5]):
         rows = frame(spark, [(9 * batch + n, batch, line) for n, line in enumerate(lines)], LINES)
-        delivery, before = Delivery.of(rows), scheduler.numTotalJobs()
-        job.absorb(delivery)
+        before = scheduler.numTotalJobs()
+        job.absorb(Delivery.of(rows))
         assert scheduler.numTotalJobs() - before <= 11
     assert rows_of(job.store.read(ALARMED_ITEMS)) == [(1,), (2,)]
     assert [job.store.part_count(table) for table in (ALARMED_ITEMS, QUARANTINE)] == [2, 1]

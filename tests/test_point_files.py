@@ -54,7 +54,7 @@ def test_text_files_load_once_with_every_line_accounted_for(spark, folder, tmp_p
 
 
 @pytest.mark.parametrize("split_bytes", [333, 1 << 20])
-def test_line_ids_do_not_depend_on_file_splits(spark, tmp_path, split_bytes):
+def test_line_ids_do_not_depend_on_file_splits(spark, tmp_path, either_plan, split_bytes):
     for name, numbers in (("a.csv", range(100)), ("b.csv", range(100, 900))):
         (tmp_path / name).write_text("".join(f"{number},A\n" for number in numbers))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
