@@ -181,28 +181,53 @@ def cells_of(units: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.nd
 
 def _join_tile(tile: pa.Table, diagonal: bool, min_cosine: float) -> pa.Table:
     """Return each linked node with its link count in the tile and the root of its tree."""
-    matrix, copies = _matrix(tile), tile["copies"].to_numpy()
-    units, second = _unit(matrix), tile["second"].to_numpy()
-    ours, theirs = np.flatnonzero(~second), np.flatnonzero(~second if diagonal else second)
+    matrix, copies, second = _matrix(tile), tile["copies"].to_numpy(), tile["second"].to_numpy()
+    ours, theirs, core = ~second, ~second if diagonal else second, _core(matrix, min_cosine)
     roots, links = np.arange(tile.num_rows), np.zeros(tile.num_rows, dtype=np.int64)
 
-    step = max(1, _MATRIX_VALUES // (4 * len(theirs) + 1))
+    if (core & ours).any() and (core & theirs).any():
+        roots[core] = core.argmax()
+        links[core & ours] = copies[core & theirs].sum()
+        links[core & theirs] = copies[core & ours].sum() - diagonal * copies[core & theirs]
+
+    rest = [(ours & ~core, theirs & ~core, diagonal), (ours & ~core, theirs & core, False)]
+    rest += [] if diagonal else [(ours & core, theirs & ~core, False)]
+    for sides in rest:
+        for left, right in _close_pairs(matrix, *sides, min_cosine):
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            unite(roots, left, right)
+
+    nodes, linked = tile["node"].to_numpy(), links > 0
+    return pa.table({"node": nodes[linked], "other": nodes[roots[linked]], "links": links[linked]})
+
+
+def _core(matrix: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Mark vectors within half the linking angle of a central one, all of which must link.
+
+    A flood of near copies is thus counted, and never compared pair by pair.
+    """
+    units = _unit(matrix)
+    central = units[(units @ units.sum(axis=0)).argmax()]
+    return units @ central >= math.sqrt((1 + min_cosine) / 2) + _SLACK
+
+
+def _close_pairs(
+    matrix: np.ndarray, ours: np.ndarray, theirs: np.ndarray, same: bool, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, in portions, the links between two marked sets of rows, or within the ``same`` one."""
+    ours, theirs = np.flatnonzero(ours), np.flatnonzero(theirs)
+    facing, step = _unit(matrix[theirs]), max(1, _MATRIX_VALUES // (4 * len(theirs) + 1))
     for start in range(0, len(ours), step):
-        rows, columns = ours[start : start + step], theirs[start if diagonal else 0 :]
-        cosines = units[rows] @ units[columns].T
+        rows, skipped = ours[start : start + step], start if same else 0
+        cosines = _unit(matrix[rows]) @ facing[skipped:].T
         close = cosines >= min_cosine - _DOUBT
-        row, column = np.nonzero(np.triu(close, 1) if diagonal else close)
-        left, right = rows[row], columns[column]
+        row, column = np.nonzero(np.triu(close, 1) if same else close)
+        left, right = rows[row], theirs[skipped + column]
         sure = cosines[row, column] >= min_cosine + _DOUBT
         for pair in np.flatnonzero(~sure):
             sure[pair] = _cosine(matrix[left[pair]], matrix[right[pair]]) >= min_cosine
-        left, right = left[sure], right[sure]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        unite(roots, left, right)
-
-    nodes, linked = tile["node"].to_numpy(), links > 0
-    return pa.table({"node": nodes[linked], "other": nodes[roots[linked]], "links": links[linked]})
+        yield left[sure], right[sure]
 
 
 def _cosine(left: np.ndarray, right: np.ndarray) -> float:

@@ -3,9 +3,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fairtally.llm.embedding_dedup import cells_of, embedding_groups
+from fairtally.llm.embedding_dedup import _core, _join_tile, cells_of, embedding_groups
 from fairtally.llm.plans.tiles import TILE_ROWS
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 from tests.support import frame, rows_of, settings
@@ -52,6 +53,21 @@ def test_links_and_groups_equal_brute_force(spark, min_cosine, cell_rows, tile_r
     assert rows_of(groups) == brute_force(rows, min_cosine)
 
 
+@pytest.mark.parametrize("diagonal", [True, False])
+def test_a_flood_of_near_copies_is_counted_like_any_other_tile(diagonal):
+    draw = np.random.default_rng(4)
+    vectors = 1 + draw.normal(size=(900, 8)) * draw.choice([0.01, 0.2, 0.4], size=(900, 1))
+    copies, second = draw.integers(1, 5, 900), (np.arange(900) >= 400) & (not diagonal)
+    tile = pa.table(
+        {"node": range(900), "vector": list(vectors), "copies": copies, "second": second}
+    )
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    meet = ~np.eye(900, dtype=bool) if diagonal else second[:, None] != second
+    expected = ((units @ units.T >= 0.93) & meet) @ copies
+    assert _core(vectors, 0.93).sum() > 300
+    assert _join_tile(tile, diagonal, 0.93)["links"].to_pylist() == expected[expected > 0].tolist()
+
+
 def test_only_vectors_near_a_border_are_replicated():
     angles = np.linspace(0, 2 * np.pi, 1000, endpoint=False)
     units = np.column_stack([np.cos(angles), np.sin(angles)])
