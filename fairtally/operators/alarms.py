@@ -29,48 +29,35 @@ def count_min_frequent_items(counts: DataFrame, shape: SketchShape, threshold: i
 def new_alarms(
     counts: DataFrame,
     most_rows: int,
-    sketch: DataFrame,
+    earlier: DataFrame,
     shape: SketchShape,
     threshold: int,
     known: DataFrame,
 ) -> Snapshot:
-    """Return the items, not ``known`` already, that raised an alarm in a sketch's latest batches.
+    """Return the items, not ``known`` already, that raise an alarm as counts enter a sketch.
 
-    ``sketch`` holds the ``counts`` of those batches, at most so many rows, on top of all earlier
-    ones. Few updates are simply undone in order. Of many, none is looked at unless an item that
-    is not yet known has reached the threshold in all of its counters.
+    ``earlier`` is the sketch of the batches before these, and ``most_rows`` bounds the counts.
+    Few updates are simply added in order. Of many, none is looked at unless an item that is not
+    yet known ends with all of its counters at the threshold.
     """
     threshold, counts = max(threshold, 1), counts.select("batch_id", "item", "cnt")
+    updates = counts.selectExpr("*", shape.cells()).unionByName(earlier, allowMissingColumns=True)
     if most_rows <= SORT_ROWS.of(counts):
-        estimates = _estimates_after_updates(counts, most_rows, sketch, shape)
-        alarmed = estimates.where(f"est_freq >= {threshold}").select("item").distinct()
-        return snapshot(alarmed.join(known, "item", "anti"))
-
-    unknown = estimate(counts.select("item").distinct().join(known, "item", "anti"), sketch, shape)
-    suspects = snapshot(unknown.where(f"est_freq >= {threshold}").select("item"))
+        level = f"sum(cnt) OVER (PARTITION BY {', '.join(CELL)} ORDER BY batch_id, item) AS level"
+        few = compact(updates, most_rows * len(shape.pairs) + shape.max_counters)
+        full = few.selectExpr("*", level).where(f"level >= {threshold} AND item IS NOT NULL")
+        alarmed = full.groupBy("batch_id", "item").count().where(f"count = {len(shape.pairs)}")
+        return snapshot(alarmed.select("item").distinct().join(known, "item", "anti"))
+
+    unknown = counts.select("item").distinct().join(known, "item", "anti")
+    estimated = estimate(unknown, aggregate(updates, CELL, cnt="sum(cnt)"), shape)
+    suspects = snapshot(estimated.where(f"est_freq >= {threshold}").select("item"))
     if not suspects.rows:
         return suspects
-    undone = counts.selectExpr(shape.cells(), "-cnt AS cnt", "batch_id")
-    both = undone.unionByName(sketch, allowMissingColumns=True)
-    earlier = checkpoint(aggregate(both, CELL, cnt="sum(cnt)", batch_id="min(batch_id)").dropna())
     marked = mark_alarms(counts, shape.cells(), str(threshold), earlier=earlier)
     return snapshot(lookup(marked.where("alarmed").select("item"), suspects, ["item"], "semi"))
 
 
-def _estimates_after_updates(
-    counts: DataFrame, most_rows: int, sketch: DataFrame, shape: SketchShape
-) -> DataFrame:
-    """Give each update its item's ``est_freq`` at the time, by taking the later ones back."""
-    rows = counts.selectExpr("*", shape.cells()).unionByName(
-        sketch.selectExpr(*CELL, "cnt AS final"), allowMissingColumns=True
-    )
-    rows = compact(rows, most_rows * len(shape.pairs) + shape.max_counters)
-    counter = f"PARTITION BY {', '.join(CELL)}"
-    later = f"sum(cnt) OVER ({counter} ORDER BY batch_id DESC, item DESC) - cnt"
-    levels = rows.selectExpr("*", f"max(final) OVER ({counter}) - ({later}) AS level")
-    return aggregate(levels, ["batch_id", "item"], est_freq="min(level)")
-
-
 def mark_alarms(
     counts: DataFrame,
     cells: str,
@@ -82,13 +69,14 @@ def mark_alarms(
 
     Within a batch, each item's whole count is added at once, by ascending item. Later additions
     by other items never promote an item. The SQL in ``cells`` and ``threshold`` may use further
-    columns that are constant within a sketch; the result keeps them. ``earlier`` has what each
-    counter held before its first ``batch_id``.
+    columns that are constant within a sketch; the result keeps them. ``earlier`` is the sketch of
+    the batches before these.
     """
     counter = [*by, *CELL]
     updates = counts.selectExpr("*", cells)
     if earlier is not None:
-        updates = updates.unionByName(earlier.selectExpr("*", f"{-(2**63)}L AS item"))
+        first = (f"{-(2**63)}L AS {name}" for name in ("batch_id", "item"))
+        updates = updates.unionByName(earlier.selectExpr("*", *first))
     reached = first_reaching(updates, counter, ["batch_id", "item"], "cnt", threshold)
     gates = snapshot(reached.selectExpr(*counter, "batch_id AS gate_batch", "item AS gate_item"))
 

@@ -146,7 +146,9 @@ class FrequentItemsJob(LineJob):
         return {"hits": f"count_if({self.sampling.drawn})"}
 
     def merges(self) -> list[Merge]:
-        return [self._merge_sketch, self._merge_dictionary, self._merge_histogram]
+        earlier = self.store.read(SKETCH)
+        on_sketch = (partial(step, earlier) for step in (self._raise_alarms, self._merge_sketch))
+        return [*on_sketch, self._merge_dictionary, self._merge_histogram]
 
     def _merge_histogram(self, counts: DataFrame, _: int) -> None:
         self.store.add(HISTOGRAM, aggregate(counts, ["item"], true_freq="sum(cnt)"))
@@ -157,13 +159,14 @@ class FrequentItemsJob(LineJob):
         extended = extend_per_batch(self.store.read(DICTIONARY), counts, most_rows + entries)
         self.store.replace(DICTIONARY, extended)
 
-    def _merge_sketch(self, counts: DataFrame, most_rows: int) -> None:
-        both = self.store.read(SKETCH).unionByName(sketch_of_counts(counts, self.shape))
+    def _merge_sketch(self, earlier: DataFrame, counts: DataFrame, most_rows: int) -> None:
+        both = earlier.unionByName(sketch_of_counts(counts, self.shape))
         merged = merge_sketches(compact(both, most_rows + self.shape.max_counters))
-        sketch, known = self.store.replace(SKETCH, merged), self.store.read(ALARMED_ITEMS)
-        raised = new_alarms(
-            counts, most_rows, sketch, self.shape, self.sampling.frequent_from, known
-        )
+        self.store.replace(SKETCH, merged)
+
+    def _raise_alarms(self, earlier: DataFrame, counts: DataFrame, most_rows: int) -> None:
+        threshold, known = self.sampling.frequent_from, self.store.read(ALARMED_ITEMS)
+        raised = new_alarms(counts, most_rows, earlier, self.shape, threshold, known)
         if raised.rows:
             self.store.add(ALARMED_ITEMS, raised.frame)
 
