@@ -77,6 +77,8 @@ def write_token_files(
     if min(block_tokens, lanes, checkpoint_steps) < 1:
         raise ValueError("block_tokens, lanes and checkpoint_steps must be at least 1")
     spark, texts = docs.sparkSession, id_and_text(docs)
+    if Folder(spark, path).names():
+        raise FileExistsError(f"{path} already exists and is not empty")
     encoder, parts = DocumentEncoder(spark, tokenizer_file, end_id), KeyRanges(texts, "doc_id")
     ordered = parts.partitioned("part").sortWithinPartitions("doc_id", "text")
     tokenized = ordered.mapInArrow(partial(_plain_blocks, encoder, block_tokens), _PLAIN_BLOCKS)

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
 from fairtally.llm.kernels.rans import SCALE_BITS, Coder, scaled_frequencies
 from fairtally.llm.token_files import read_token_files, write_token_files
@@ -100,5 +100,5 @@ def test_a_flipped_bit_fails_the_read(spark, folder, tmp_path):
 def test_an_empty_table_and_a_folder_that_is_taken(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), TOKENIZER, 2)
     assert rows_of(read_token_files(spark, str(tmp_path))) == []
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_token_files(documents(spark, [(1, "a")]), str(tmp_path), TOKENIZER, 2)
