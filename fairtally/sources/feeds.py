@@ -23,7 +23,7 @@ from fairtally.plans.limits import DELIVERY_BYTES
 from fairtally.plans.ranking import with_range
 from fairtally.plans.staging import CLEANUP_SETTING, scratch_folder
 from fairtally.sources.deliveries import Delivery, split_into_loads
-from fairtally.sources.files import Folder
+from fairtally.sources.files import FILES_OF_ANY_AGE, Folder
 from fairtally.sources.lines import file_lines, partition_lines
 from fairtally.sources.store import Store
 
@@ -109,7 +109,8 @@ class TextFolder(LiveFeed):
     files_per_batch: int | None = None
 
     def _deliver_bare(self, rows: DataFrame, epoch: int, numbering: _Numbering) -> None:
-        waiting = sorted(rows.collect())[numbering.done(epoch) :]
+        # Spark lists a micro-batch's files more than once if one has a wildcard in its name.
+        waiting = sorted(set(rows.collect()))[numbering.done(epoch) :]
         most_bytes, per_row = DELIVERY_BYTES.of(rows), self.files_per_batch is None
         paths, size = [], 0
         for count, (path, length) in enumerate(waiting, 1):
@@ -200,15 +201,15 @@ def text_lines(
     """
     if files_per_batch is not None and files_per_batch < 1:
         raise ValueError(f"a batch needs at least one file, not {files_per_batch}")
-    files = spark.readStream.format("binaryFile").schema(_FILE_LISTING).load(str(folder))
+    files = spark.readStream.load(str(folder), "binaryFile", _FILE_LISTING, **FILES_OF_ANY_AGE)
     return TextFolder(files.select("path", "length"), interval, timeout, True, files_per_batch)
 
 
 class _Numbering:
     """The next ``seq`` and ``batch_id`` of a bare stream, and how far it has been delivered.
 
-    This is committed after the jobs are. What a crash in between leaves open gets the same
-    numbers again, by which the jobs know it.
+    A delivery is opened before the jobs commit it and closed after. What a crash leaves open gets
+    the same numbers again, by which the jobs know it; all else follows on from what they have had.
     """
 
     def __init__(self, store: Store, jobs: Sequence[Consumer]):
@@ -221,19 +222,24 @@ class _Numbering:
 
     def offer(self, lines: DataFrame, count: int, epoch: int, parts: int, per_row: bool) -> None:
         """Deliver further parts of a micro-batch, whose lines have a ``number`` from 0."""
-        if not self._store.progress:
-            self._commit(
-                seq=_after([job.highest_key() for job in self.jobs]),
-                batch=_after([job.last_batch for job in self.jobs]),
-            )
+        progress, batch = self._store.progress, _after([job.last_batch for job in self.jobs])
+        if not progress.get("open"):
+            undisturbed = progress.get("batch") == batch
+            seq = progress["seq"] if undisturbed else _after([j.highest_key() for j in self.jobs])
+            self._commit(open=True, seq=seq, batch=batch)
         seq, first = self._store.progress["seq"], self._store.progress["batch"]
         last = first + (count if per_row else min(count, 1)) - 1
         if count:
             columns = [f"{first}L + {'number' if per_row else 0} AS batch_id"]
-            columns += [] if "seq" in lines.columns else [f"{seq}L + number AS seq"]
+            if "seq" in lines.columns:
+                # Such a row may be a copy of one that was given any earlier batch.
+                first = -(2**63)
+            else:
+                columns.append(f"{seq}L + number AS seq")
             rows = lines.selectExpr("*", *columns).drop("number")
             _offer(Delivery(rows, first, last, count, per_row), self.jobs)
-        self._commit(seq=seq + count, batch=last + 1, epoch=epoch, parts=self.done(epoch) + parts)
+        parts += self.done(epoch)
+        self._commit(open=False, seq=seq + count, batch=last + 1, epoch=epoch, parts=parts)
 
     def _commit(self, **progress: int) -> None:
         with self._store.transaction():

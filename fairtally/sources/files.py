@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over a new file that is dated a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""

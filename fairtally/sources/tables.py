@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairtally.functions.hashing import DEFAULT_PRIME, HashPair, SketchShape
 from fairtally.functions.vectors import is_point
 from fairtally.plans.limits import DELIVERY_BYTES
+from fairtally.sources.files import FILES_OF_ANY_AGE
 
 _TEXT_LINES = "line_id bigint, file_name string, line string"
 
@@ -43,7 +44,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files as they lie, in micro-batches of whole files up to the byte limit."""
-    reader = spark.readStream.option("maxBytesPerTrigger", DELIVERY_BYTES.of(spark))
+    most_bytes = DELIVERY_BYTES.of(spark)
+    reader = spark.readStream.options(maxBytesPerTrigger=most_bytes, **FILES_OF_ANY_AGE)
     # The pattern lets the table be a single file too.
     return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -156,15 +156,31 @@ def test_a_small_batch_takes_few_spark_jobs_and_writes_no_empty_part(spark, tmp_
 
 
 def test_equal_bare_lines_all_count_across_files_and_restarts(spark, tmp_path):
-    for start in (0, 2):
+    for start, lines in ((0, 5), (2, 10)):
         folder = write_batches(tmp_path / "in", [[7, 7], [7, 8]], start)
         (tmp_path / "in" / f"{start}*[odd] {{name}}.txt").write_text("7\n")
         job = IngestItemsJob(spark, tmp_path / "state")
         feeds.text_lines(spark, folder, files_per_batch=2).send_to(job)
-    assert rows_of(job.result().select("seq")) == [(seq,) for seq in range(10)]
+        assert rows_of(job.result().select("seq")) == [(seq,) for seq in range(lines)]
     assert rows_of(item_histogram(job.result())) == [(7, 8), (8, 2)]
 
 
+def test_two_bare_feeds_that_take_turns_never_share_a_seq(spark, tmp_path):
+    job = IngestItemsJob(spark, tmp_path / "state")
+    other = spark.readStream.text(write_batches(tmp_path / "other", [[2, 3]])).toDF("line")
+    feeds.text_lines(spark, write_batches(tmp_path / "in", [[1]])).send_to(job)
+    LiveFeed(other, resumable=False).send_to(job)
+    feeds.text_lines(spark, write_batches(tmp_path / "in", [[4]], start=1)).send_to(job)
+    assert rows_of(job.result().drop("batch_id")) == [(0, 1), (1, 2), (2, 3), (3, 4)]
+
+
+def test_rows_with_a_seq_but_no_batch_count_once(spark, tmp_path):
+    folder = write_batches(tmp_path / "in", [["1,7", "2,7"], ["2,7", "3,8"]])
+    rows = spark.readStream.option("maxFilesPerTrigger", 1).csv(folder, "seq bigint, line string")
+    report = item_reports.distinct_items(spark, LiveFeed(rows), tmp_path / "state", 99)
+    assert rows_of(report) == [(3, 2, 8)]
+
+
 def test_a_text_folder_stops_at_exactly_n_items(spark, tmp_path):
     feed = feeds.text_lines(spark, write_batches(tmp_path / "in", [[1, "x", 2, 3, 4], [5]]))
     assert rows_of(item_reports.distinct_items(spark, feed, tmp_path / "state", 3)) == [(3, 3, 3)]
