@@ -25,6 +25,8 @@ def spark():
             "spark.master": "local[8]",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows any slip from zoneless to zoned timestamps.
