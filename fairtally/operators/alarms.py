@@ -72,17 +72,26 @@ def mark_alarms(
     columns that are constant within a sketch; the result keeps them. ``earlier`` is the sketch of
     the batches before these.
     """
-    counter = [*by, *CELL]
-    updates = counts.selectExpr("*", cells)
+    counter, per_item = [*by, *CELL], [c for c in counts.columns if c not in ("batch_id", "cnt")]
+    items = checkpoint(
+        aggregate(counts, per_item, true_freq="sum(cnt)", last="max(batch_id)", steps="count(*)")
+    )
+    updates, totals = counts.selectExpr("*", cells), items.selectExpr(
+        "*", "true_freq AS cnt", cells
+    )
     if earlier is not None:
         first = (f"{-(2**63)}L AS {name}" for name in ("batch_id", "item"))
         updates = updates.unionByName(earlier.selectExpr("*", *first))
-    reached = first_reaching(updates, counter, ["batch_id", "item"], "cnt", threshold)
+        totals = totals.unionByName(earlier, allowMissingColumns=True)
+
+    # The items' totals tell which counters ever get there, and how many updates each one has.
+    ends = aggregate(totals, counter, steps="sum(steps) + 1", full=f"sum(cnt) >= max({threshold})")
+    full = snapshot(ends.where("full"), longest="coalesce(max(steps), 1)")
+    theirs, order = lookup(updates, full, counter, "semi"), ["batch_id", "item"]
+    reached = first_reaching(theirs, counter, order, "cnt", threshold, full.metrics["longest"])
     gates = snapshot(reached.selectExpr(*counter, "batch_id AS gate_batch", "item AS gate_item"))
 
     # An item's estimate is highest at its last update, so that is the only one to test.
-    per_item = [column for column in counts.columns if column not in ("batch_id", "cnt")]
-    items = aggregate(counts, per_item, true_freq="sum(cnt)", last="max(batch_id)")
     is_past = "last > gate_batch OR (last = gate_batch AND item >= gate_item)"
     tested = lookup(items.selectExpr("*", cells), gates, counter, "left")
     return aggregate(tested, [*per_item, "true_freq"], alarmed=f"every(({is_past}) IS TRUE)")

@@ -15,7 +15,7 @@ from fairtally.functions.clock import window_start
 from fairtally.functions.sql import aggregate, double
 from fairtally.plans.joins import lookup
 from fairtally.plans.running import first_reaching, running_totals
-from fairtally.plans.staging import checkpoint, snapshot
+from fairtally.plans.staging import Snapshot, checkpoint, snapshot
 
 
 def occurrences(arrivals: DataFrame, *columns: str) -> DataFrame:
@@ -64,7 +64,7 @@ def batch_reaching(sizes: DataFrame, n: int, most_rows: int | None = None) -> in
     return reached[0].batch_id if reached else None
 
 
-def stream_prefix(arrivals: DataFrame, n: int, sizes: DataFrame | None = None) -> DataFrame:
+def stream_prefix(arrivals: DataFrame, n: int, sizes: Snapshot | None = None) -> DataFrame:
     """Keep the occurrences of every batch that fewer than n occurrences precede.
 
     The batch that crosses n is kept whole. Pass the batch ``sizes`` if they are known already.
@@ -72,8 +72,8 @@ def stream_prefix(arrivals: DataFrame, n: int, sizes: DataFrame | None = None) -
     if n < 1:
         return occurrences(arrivals, "batch_id", "item").limit(0)
     if sizes is None:
-        sizes = checkpoint(count_occurrences(arrivals, ["batch_id"], "batch_size"))
-    last_batch = batch_reaching(sizes, n)
+        sizes = snapshot(count_occurrences(arrivals, ["batch_id"], "batch_size"))
+    last_batch = batch_reaching(sizes.compact(), n, sizes.rows)
     accepted = arrivals if last_batch is None else arrivals.where(f"batch_id <= {last_batch}")
     return occurrences(accepted, "batch_id", "item")
 

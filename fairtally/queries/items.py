@@ -36,7 +36,7 @@ def stream_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
         length="coalesce(sum(batch_size), 0)",
     )
     n = math.floor(STOP_SHARE * sizes.metrics["length"])
-    return frequency.stream_prefix(arrivals, n, sizes.frame)
+    return frequency.stream_prefix(arrivals, n, sizes)
 
 
 def batch_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ from fairtally.session import build_session
 from tests import datasets
 from tests.support import TINY_LIMITS, settings
 
+# Tiny jobs hardly repay the optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--sample", help="the folder under TEST_DATA_DIR to test on (sf0.001)")
@@ -25,8 +28,7 @@ def spark():
             "spark.master": "local[8]",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows any slip from zoneless to zoned timestamps.
