@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from collections.abc import Iterator
+from functools import cache
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from fairtally.llm.kernels.arrays import binary_column, flatten, text_slices
 from fairtally.llm.plans.ids import unused_name, whole_text
 from fairtally.llm.tokenizing import ID_TYPE, MEMO_WORD_BYTES, encode_by_word, read_vocabulary
 
-# The pattern that cuts text into pre-tokens for the public byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern that cuts text into pre-tokens for the public byte-level rank files, and its classes.
+_PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+
+# Unicode has no letter, digit or space beyond its first four planes.
+_CODE_POINTS = range(0xD800), range(0xE000, 0x40000)
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, round_trip: bool = False) -> DataFrame:
@@ -30,13 +37,13 @@ def encode_texts(docs: DataFrame, ranks_file: str, round_trip: bool = False) ->
     the ids stand for. Every row is encoded on its own, without a shuffle, whatever its other
     columns hold; a null or empty text has no ids.
     """
-    shared = _share_ranks(docs, ranks_file)
+    shared, pattern = _share_ranks(docs, ranks_file), pre_token_pattern()
     added = ["ids", "decoded"] if round_trip else ["ids"]
 
     @F.arrow_udf(", ".join(f"{name} binary" for name in added))
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks, tokens, memo = shared.value
-        merger = RankQueueMerger(ranks, memo)
+        merger = RankQueueMerger(ranks, memo, pattern)
         for texts in columns:
             for rows in text_slices(texts):
                 ids = encode_by_word(texts[rows], memo, merger.encode, ID_TYPE)
@@ -73,6 +80,22 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
     return ranks
 
 
+@cache
+def pre_token_pattern() -> re.Pattern:
+    """Compile the split pattern, with its classes spelled out as ranges of characters.
+
+    What counts as a letter depends on the Unicode version. The ranges are read from the
+    ``tokenizers`` library, which agrees with tiktoken where Python's own tables do not.
+    """
+    characters = "".join(chr(code) for codes in _CODE_POINTS for code in codes)
+
+    def spelled(members: str) -> str:
+        runs = Replace(Regex(f"[^{members}]+"), "-").normalize_str(characters).split("-")
+        return "".join(f"{run[0]}-{run[-1]}" for run in runs if run)
+
+    return re.compile(_PRE_TOKEN.format(**{name: spelled(own) for name, own in _CLASSES.items()}))
+
+
 def _share_ranks(rows: DataFrame, ranks_file: str) -> Broadcast:
     """Broadcast the ranks, the tokens by id, and an empty memo that each worker fills."""
     ranks = read_ranks(ranks_file)
@@ -98,9 +121,8 @@ class RankQueueMerger:
     stay in their bucket and are skipped when they come up.
     """
 
-    def __init__(self, ranks: dict[bytes, int], memo: dict[bytes, bytes]):
-        self._ranks, self._memo = ranks, memo
-        self._split = regex.compile(SPLIT_PATTERN).findall
+    def __init__(self, ranks: dict[bytes, int], memo: dict[bytes, bytes], pattern: re.Pattern):
+        self._ranks, self._memo, self._split = ranks, memo, pattern.findall
         self._leaves = [0] * (max(ranks.values()) // 256 + 1)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
