@@ -168,8 +168,8 @@ def _route(
     draw = seeded_hash(seed, "doc_id", "start", "doc_tokens")
     placed = chunks.selectExpr("*", f"{low} + pmod({draw}, {high} - {low}) AS cell")
 
-    cells = snapshot(aggregate(placed, ["cell", "queue"], tokens="sum(length)")).frame
-    blocks = KeyRanges(cells, "cell")
+    totals = snapshot(aggregate(placed, ["cell", "queue"], tokens="sum(length)"))
+    blocks = KeyRanges(totals.frame, "cell", totals.rows)
     carried, _ = blocks.starts(blocks.labelled("block").groupBy("block").sum("tokens"), "block")
     within = F.expr("sum(tokens) OVER (PARTITION BY block ORDER BY cell) - tokens")
     cells = blocks.partitioned("block").withColumn("cell_start", carried + within)

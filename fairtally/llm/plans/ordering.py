@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -9,8 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairtally.llm.plans.ids import unused_name
+from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.ranking import with_range
 
+# With so many drawn keys to a range, range sizes vary by about a tenth.
+_DRAWS_PER_RANGE = 100
+
+# Cut points are written into the plan, so from this many on the ranges grow instead.
+_MOST_RANGES = 1 << 16
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Return the number of partitions that the session gives a shuffle."""
@@ -18,17 +26,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 class KeyRanges:
-    """Ascending ranges of a key with about equally many rows, one per shuffle partition.
+    """Ascending ranges of a key with about equally many rows.
 
-    The cut points are fixed once, from the key column alone. Null keys lie in the first range.
+    There is one for each shuffle partition, or more if a range would pass the sort limit. The cut
+    points are fixed once, from keys drawn by their hash, so that the task which merges the
+    quantiles gets some for each range and not all. Null keys lie in the first range.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        wanted = shuffle_partitions(rows)
+    def __init__(self, rows: DataFrame, key: str, size: int | None = None):
+        """Cut the rows into ranges; a known ``size`` saves counting them."""
+        keys = rows.selectExpr(f"bigint(`{key}`) AS key")
+        size = keys.count() if size is None else size
+        needed = min(math.ceil(size / SORT_ROWS.of(rows)), _MOST_RANGES)
+        wanted = max(shuffle_partitions(rows), needed)
+        draws = _DRAWS_PER_RANGE * wanted
+        drawn = keys.where(f"pmod(xxhash64(key), {max(1, size // draws)}) = 0")
         shares = ", ".join(f"{(i + 1) / wanted!r}D" for i in range(wanted))
-        quantiles = f"percentile_approx(bigint(`{key}`), array({shares}), {100 * wanted})"
+        quantiles = drawn.selectExpr(f"percentile_approx(key, array({shares}), {draws})")
         self._rows, self._key = rows, key
-        self._cuts = sorted(set(rows.selectExpr(quantiles).first()[0] or []))[:-1]
+        self._cuts = sorted(set(quantiles.first()[0] or []))[:-1]
 
     def labelled(self, name: str) -> DataFrame:
         """Return the rows with the number of their range."""

@@ -6,7 +6,7 @@ import pytest
 
 from fairtally.llm.plans.graph import components
 from fairtally.llm.plans.ids import flag_likely, one_row_per_id
-from fairtally.llm.plans.ordering import number_rows
+from fairtally.llm.plans.ordering import KeyRanges, number_rows
 from fairtally.llm.plans.tiles import TILE_ROWS, tiled
 from fairtally.plans.limits import BROADCAST_BYTES, SORT_ROWS
 from fairtally.plans.staging import snapshot
@@ -59,3 +59,10 @@ def test_rows_are_numbered_along_keys_that_doubles_cannot_tell_apart(spark):
     rows = frame(spark, [(key,) for key in reversed(keys)], "key bigint").repartition(3)
     numbered, total = number_rows(rows, ["key"], "number")
     assert (rows_of(numbered), total) == (list(zip(keys, range(99))), len(keys))
+
+
+def test_ranges_stay_near_the_sort_limit_however_few_shuffle_partitions_there_are(spark):
+    rows = spark.range(100_000).selectExpr("id * id * id AS key")
+    with settings(spark, {SORT_ROWS.setting: 2000}):
+        sizes = dict(KeyRanges(rows, "key").labelled("part").groupBy("part").count().collect())
+    assert sorted(sizes) == list(range(50)) and max(sizes.values()) < 3000
