@@ -10,7 +10,8 @@ from fairtally.functions.vectors import group_mix
 from fairtally.operators.assignment import nearest_center
 from fairtally.operators.sites import daily_centers
 from fairtally.operators.traversal import traverse
-from fairtally.plans.joins import Touched
+from fairtally.plans.joins import Touched, lookup
+from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.running import running_totals
 from fairtally.plans.staging import snapshot
 from fairtally.sources.deliveries import Delivery
@@ -49,28 +50,38 @@ class FairCentersJob(OrderedJob):
         points = fresh.rows.select("batch_id", "id", "features", "grp")
         self.store.add(CORESET, traverse(points, self.quotas, ["batch_id"]))
 
-        # The coreset as it stood after each new batch is one group, so all are traversed at once.
-        coreset = snapshot(self.store.read(CORESET))
-        batches = points.selectExpr("collect_set(batch_id)").scalar()
-        standing = coreset.frame.withColumn("batches", batches).selectExpr(
-            "explode(filter(batches, later -> later >= batch_id)) AS batch_id",
-            "id",
-            "features",
-            "grp",
+        # The new batches are steps 1, 2, ..., and all earlier ones step 0.
+        coreset = self.store.read(CORESET)
+        members = coreset.selectExpr("batch_id", "1 AS n", "0 AS is_new").union(
+            points.selectExpr("batch_id", "0", "1")
         )
-        centers = traverse(standing, self.quotas, ["batch_id"], max_group_rows=coreset.rows)
-        members = coreset.frame.selectExpr("batch_id", "1 AS n").union(
-            points.selectExpr("batch_id", "0")
+        added = aggregate(members, ["batch_id"], n="sum(n)", is_new="max(is_new)")
+        steps = snapshot(
+            running_totals(added, "batch_id", coreset_size=("sum", "n"), step=("sum", "is_new")),
+            last="max(step)",
+            largest="max(coreset_size)",
         )
-        added = aggregate(members, ["batch_id"], n="sum(n)")
-        sizes = running_totals(added, "batch_id", coreset_size=("sum", "n"))
-        self.store.add(HISTORY, centers.join(sizes, "batch_id"))
+        if not steps.metrics["last"]:
+            return
+
+        # The coreset as it stood after each step is one group, so all are traversed at once.
+        standing = _from_own_step_on(lookup(coreset, steps, ["batch_id"]), steps.metrics["last"])
+        centers = traverse(standing, self.quotas, ["step"], max_group_rows=steps.metrics["largest"])
+        self.store.add(HISTORY, lookup(centers, steps, ["step"]))
 
     def result(self) -> DataFrame:
         """Return the centers that were current after each batch."""
         return self.store.read(HISTORY)
 
 
+def _from_own_step_on(points: DataFrame, last: int) -> DataFrame:
+    """Repeat each point for every step from its own to the last, a stretch of steps at a time."""
+    point, stretch = ("id", "features", "grp"), SORT_ROWS.of(points)
+    firsts = f"explode(sequence(greatest(step, 1), {last}L, {stretch}L)) AS first"
+    steps = f"explode(sequence(first, least(first + {stretch - 1}, {last}L))) AS step"
+    return points.selectExpr(firsts, *point).selectExpr(steps, *point)
+
+
 class DailyCentersJob(Job):
     """Keeps each day's centers. A load of uploads recomputes only the days that it touches."""
 
