@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.staging import Snapshot, snapshot
 
 # A key outside the HOT_KEYS commonest ones holds less than 1 / HOT_KEYS of the rows.
@@ -22,10 +23,10 @@ def lookup(
     """Join many rows, whose keys may be skewed, to a table with few rows per key.
 
     ``how`` is inner, left, semi or anti, and keys match as in ``groupBy``: null equals null.
-    A small table is broadcast. Of a large one only the entries of the commonest keys are, and
-    the other rows, now free of hot keys, take a shuffle join. Without keys the table must have
-    one row, whose values are added to every row. If the table's column ``uses`` already counts
-    the rows of each key, an inner join need not count them again.
+    A small table is broadcast. Of a large one only the entries of hot keys are, which have more
+    rows than a task should sort, and the other rows take a shuffle join. Without keys the table
+    must have one row, whose values are added to every row. If the table's column ``uses`` already
+    counts the rows of each key, an inner join need not count them again.
     """
     if not on:
         (entry,) = table.frame.take(2)
@@ -34,8 +35,11 @@ def lookup(
     if table.fits_broadcast:
         return _join(rows, table, on, how, broadcast=True)
 
-    counted = table.frame if uses else rows.groupBy(*on).count()
-    hot_keys = snapshot(counted.orderBy(F.desc(uses or "count")).limit(HOT_KEYS).select(*on))
+    counted, count = (table.frame, uses) if uses else (rows.groupBy(*on).count(), "count")
+    crowded = counted.where(F.col(count) > SORT_ROWS.of(rows))
+    hot_keys = snapshot(crowded.orderBy(F.desc(count)).limit(HOT_KEYS).select(*on))
+    if not hot_keys.rows:
+        return _join(rows, table, on, how, broadcast=False)
     hot_entries = snapshot(_join(table.frame, hot_keys, on, "semi", broadcast=True))
     hot_rows = _join(rows, hot_keys, on, "semi", broadcast=True)
     cold_rows = _join(rows, hot_keys, on, "anti", broadcast=True)

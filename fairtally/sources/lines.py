@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairtally.functions.sql import aggregate
 from fairtally.plans.joins import lookup
 from fairtally.plans.limits import SORT_ROWS
+from fairtally.plans.running import running_totals
 from fairtally.plans.staging import snapshot
 
 
@@ -36,6 +37,8 @@ def _number(lines: DataFrame, split: Sequence[str]) -> tuple[DataFrame, int]:
         number = f"row_number() OVER (ORDER BY {', '.join(split)}, position) - 1L AS number"
         return read.compact().selectExpr(number, *lines.columns), read.rows
     sizes = aggregate(read.frame, split, first="min(position)", size="count(*)")
-    shift = f"sum(size) OVER (ORDER BY {', '.join(split)}) - size - first AS shift"
-    shifted = lookup(read.frame, snapshot(sizes.selectExpr(*split, shift)), split)
+    ordered = sizes.orderBy(*split).selectExpr("*", "monotonically_increasing_id() AS place")
+    ends = running_totals(ordered, "place", lines_so_far=("sum", "size"))
+    shifts = snapshot(ends.selectExpr(*split, "lines_so_far - size - first AS shift"))
+    shifted = lookup(read.frame, shifts, split)
     return shifted.selectExpr("position + shift AS number", *lines.columns), read.rows

@@ -7,6 +7,7 @@ import pytest
 from fairtally.plans import joins, staging
 from fairtally.plans.running import first_reaching, running_totals
 from fairtally.plans.staging import cached, snapshot
+from fairtally.sources.lines import file_lines
 from tests.brute_force import grouped
 from tests.support import LONG_MAX, LONG_MIN, assert_rows, frame, rows_of
 
@@ -28,6 +29,14 @@ def test_lookup_with_hot_cold_missing_and_null_keys(spark, either_plan, monkeypa
     assert_rows(joins.lookup(rows, table, ["key"], how), expected[how])
 
 
+@pytest.mark.parametrize(("keys", "is_split"), [(2, True), (50, False)])
+def test_lookup_in_a_large_table_is_split_only_for_a_hot_key(spark, split_plans, keys, is_split):
+    rows = spark.range(100).selectExpr(f"id % {keys} AS id")
+    joined = joins.lookup(rows, snapshot(spark.range(keys)), ["id"])
+    assert joined.count() == 100
+    assert ("Union" in joined._jdf.queryExecution().analyzed().toString()) == is_split
+
+
 @pytest.mark.parametrize("listed", [1, 500])
 def test_touched_values_are_selected_and_replaced(spark, monkeypatch, listed):
     monkeypatch.setattr(joins, "LISTED_VALUES", listed)
@@ -47,6 +56,15 @@ def test_running_totals_carry_across_blocks(spark, either_plan):
     assert rows_of(result) == list(zip(keys, values, accumulate(values), accumulate(values, max)))
 
 
+def test_lines_are_numbered_through_more_files_than_a_task_sorts(spark, split_plans, tmp_path):
+    files = {f"{n:02}.txt": [f"{n}:{line}" for line in range(n % 4)] for n in range(40)}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    numbered, count = file_lines(spark, str(tmp_path))
+    expected = list(enumerate(line for lines in files.values() for line in lines))
+    assert (rows_of(numbered.drop("file_name")), count) == (expected, len(expected))
+
+
 def test_first_reaching_with_a_hot_position_and_extreme_orders(spark, either_plan):
     rng = random.Random(2)
     majors = [LONG_MIN, -1, 7, 7, 7, 8, LONG_MAX]
