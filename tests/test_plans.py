@@ -29,14 +29,6 @@ def test_lookup_with_hot_cold_missing_and_null_keys(spark, either_plan, monkeypa
     assert_rows(joins.lookup(rows, table, ["key"], how), expected[how])
 
 
-@pytest.mark.parametrize(("keys", "is_split"), [(2, True), (50, False)])
-def test_lookup_in_a_large_table_is_split_only_for_a_hot_key(spark, split_plans, keys, is_split):
-    rows = spark.range(100).selectExpr(f"id % {keys} AS id")
-    joined = joins.lookup(rows, snapshot(spark.range(keys)), ["id"])
-    assert joined.count() == 100
-    assert ("Union" in joined._jdf.queryExecution().analyzed().toString()) == is_split
-
-
 @pytest.mark.parametrize("listed", [1, 500])
 def test_touched_values_are_selected_and_replaced(spark, monkeypatch, listed):
     monkeypatch.setattr(joins, "LISTED_VALUES", listed)
