@@ -8,10 +8,16 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-from fairtally.llm.kernels.arrays import ranges, run_bounds, seeded_keys
+from fairtally.llm.kernels.arrays import offsets_of, ranges, run_bounds, seeded_keys
 
 _POSITION = np.uint64(2**32 - 1)
 
+# Bounds are this much too generous, so that rounding never rules out a stretch on the threshold.
+_ROUNDING = 1e-5
+
+# So many stretches are bounded at once, from so many running counts of the shingles that recur.
+_BLOCK_STRETCHES, _TALLIES = 1 << 14, 64
+
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """Hash each word to 64 bits."""
@@ -98,31 +104,94 @@ def deep_overlaps(
 
 
 def similar_stretches(
-    ours: np.ndarray, theirs: np.ndarray, shift: int, least: int, similarity: float
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    shift: int,
+    least: int,
+    similarity: float,
+    wanted: np.ndarray | None = None,
 ) -> Iterator[tuple[int, int, int, float]]:
     """Yield ``(start, end, their_start, score)`` for our long stretches that resemble theirs.
 
     Each of our shingles is aligned with the equal one nearest to ``shift`` places on. A stretch
-    begins and ends with aligned shingles. One that scores too low, or holds much new text in a
-    row, is split where the alignment is worst.
+    begins and ends with aligned shingles. It is compared with what all its partners span, and
+    failing that with what lies between the partners of its ends. Every start is tried, and the
+    stretches yielded, which may overlap, together cover all that are similar enough. If
+    ``wanted`` lists some of our shingles in order, only those are sure to be covered.
     """
     at, partner = _align(ours, theirs, shift)
-    pending = [(0, len(at))] if len(at) else []
-    while pending:
-        low, high = pending.pop()
-        start, end = int(at[low]), int(at[high - 1]) + 1
-        if end - start < least:
-            continue
-        gaps, matched = np.diff(at[low:high]) - 1, partner[low:high]
-        if gaps.max(initial=0) <= least // 2:
-            score = bag_jaccard(ours[start:end], theirs[matched.min() : matched.max() + 1])
+    if not len(at):
+        return
+    ahead = np.append(at if wanted is None else wanted[wanted < len(ours)], len(ours))
+    nearest = np.searchsorted(at, np.maximum(at + least - 1, ahead[np.searchsorted(ahead, at)]))
+    if nearest[0] == len(at):
+        return
+    score = bag_jaccard(ours[at[0] : at[-1] + 1], theirs[partner.min() : partner.max() + 1])
+    if score >= similarity:
+        yield int(at[0]), int(at[-1]) + 1, int(partner.min()), score
+        return
+
+    counted = np.arange(len(at))
+    farthest = np.minimum(
+        _farthest(counted - similarity * at, similarity),
+        _farthest((1 + similarity) * counted - similarity * (at + partner), similarity),
+    )
+    hopeful, block, found = counted[nearest <= farthest], 1, []
+    tallies = _tallies(ours, theirs) if len(hopeful) else None
+    while len(hopeful := hopeful[nearest[hopeful] <= farthest[hopeful]]):
+        tried = _stretch_pairs(at, partner, hopeful[:block], nearest, farthest)
+        hopeful, block = hopeful[block:], min(4 * block, _BLOCK_STRETCHES // len(at) + 1)
+        starts, ends, lows, highs = tried
+        most = sum(np.minimum(a[ends] - a[starts], b[highs] - b[lows]) for a, b in tallies)
+        tried = tried[:, most / (ends - starts + highs - lows - most) >= similarity]
+        tried = tried[:, np.lexsort((-tried[1], tried[0]))]
+        while tried.size:
+            (start, end, low, high), tried = tried[:, 0].tolist(), tried[:, 1:]
+            score = bag_jaccard(ours[start:end], theirs[low:high])
             if score >= similarity:
-                yield start, end, int(matched.min()), score
-                continue
-        flaws = gaps if gaps.any() else np.abs(np.diff(matched) - 1)
-        worst = np.flatnonzero(flaws == flaws.max())
-        cut = low + 1 + int(worst[len(worst) // 2])
-        pending += [(cut, high), (low, cut)]
+                if len(found) > 1 and found[-2][1] >= start:
+                    found.pop()
+                found.append((start, end, low, score))
+                uncovered = ahead[np.searchsorted(ahead, end)]
+                tried = tried[:, tried[1] > uncovered]
+                nearest = np.maximum(nearest, np.searchsorted(at, uncovered))
+    yield from found
+
+
+def _stretch_pairs(
+    at: np.ndarray, partner: np.ndarray, firsts: np.ndarray, near: np.ndarray, far: np.ndarray
+) -> np.ndarray:
+    """Return our starts and ends, and theirs, for these first matches and all their last ones."""
+    lasts, column = np.arange(firsts[0], far[firsts].max() + 1), firsts[:, None]
+    matched = partner[np.maximum(lasts, column)]
+    chosen = np.nonzero((near[column] <= lasts) & (lasts <= far[column]))
+    first, last = firsts[chosen[0]], lasts[chosen[1]]
+    low, high = (way.accumulate(matched, axis=1)[chosen] for way in (np.minimum, np.maximum))
+    spanned = np.stack([at[first], at[last] + 1, low, high + 1])
+    between = partner[last] - partner[first]
+    narrower = (between >= 0) & (between < high - low)
+    first, last = first[narrower], last[narrower]
+    return np.hstack([spanned, [at[first], at[last] + 1, partner[first], partner[last] + 1]])
+
+
+def _farthest(balance: np.ndarray, similarity: float) -> np.ndarray:
+    """Return for each start the last end that a running balance of matches does not rule out."""
+    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
+    return np.searchsorted(-best_ahead, 1 - similarity + _ROUNDING - balance, "right") - 1
+
+
+def _tallies(ours: np.ndarray, theirs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Return both sides' running counts of the shingles that they share, in a few classes.
+
+    Two stretches have no more in common than the smaller count of each class. Shingles that
+    recur are classed apart, which keeps that bound tight in periodic text.
+    """
+    kinds, codes = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
+    sides = codes[: len(ours)], codes[len(ours) :]
+    pairs = np.multiply(*(np.bincount(side, minlength=len(kinds)) for side in sides))
+    classes = np.where(pairs > 1, 2 + np.cumsum(pairs > 1) % _TALLIES, pairs)
+    own, other = (classes[side] for side in sides)
+    return [(offsets_of(own == n), offsets_of(other == n)) for n in np.unique(own[own > 0])]
 
 
 def _align(ours: np.ndarray, theirs: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
