@@ -103,6 +103,20 @@ def deep_overlaps(
     return starts >> 32, starts & 0xFFFFFFFF, (ends & 0xFFFFFFFF) - 1
 
 
+def possible_stretches(
+    known: np.ndarray, wanted: np.ndarray, least: int, similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the starts and ends of the longest stretches that could resemble some other text.
+
+    ``known`` lists in order the shingles that any such text has. A stretch begins and ends with
+    those, has ``similarity`` as their least share, and holds a shingle that ``wanted`` marks.
+    """
+    ends = known[_farthest(np.arange(len(known)) - similarity * known, similarity)] + 1
+    before = offsets_of(wanted)
+    possible = (ends - known >= least) & (before[ends] > before[known])
+    return known[possible], ends[possible]
+
+
 def similar_stretches(
     ours: np.ndarray,
     theirs: np.ndarray,
