@@ -28,7 +28,7 @@ from fairtally.llm.tokenizing import ID_TYPE, DocumentEncoder
 from fairtally.plans.joins import lookup
 from fairtally.plans.staging import snapshot
 
-# The largest sources get a queue each, and any beyond this many share one.
+# The largest sources get a queue each, and any beyond this many are spread evenly through one.
 MOST_QUEUES = 256
 
 # The most tokens of one document that wait in a queue together, and that a task packs at once.
@@ -65,7 +65,8 @@ def pack_sequences(
     every ``window`` of sequences with the sources in proportion to ``weights``. A source without
     a weight has its share of all tokens as one. Every token is packed once, so when a queue runs
     dry the others divide its room. A window of one mixes within each sequence; a longer one, such
-    as a training batch, cuts documents less often.
+    as a training batch, cuts documents less often. Sources beyond the ``MOST_QUEUES`` largest
+    take turns in one queue, where each keeps its proportion to within about one document.
 
     Every row is packed, whatever its id, and a repeated row twice. A null or empty text is the
     end id alone, null is a source like any other, and further columns are ignored. The result
@@ -161,12 +162,19 @@ def _route(
     """Give each chunk the ``part`` or parts of the output that may need it.
 
     Queues are hashed into small cells, and only the cells' totals are summed up in order. That
-    tells where each cell starts in its queue, and so which parts draw on it.
+    tells where each cell starts in its queue, and so which parts draw on it. A shared queue is
+    ordered by ``progress`` instead, both across its cells and within them.
     """
     firsts = ", ".join(f"{n}L" for n in offsets_of(-(-schedule.sizes // _cell_tokens(schedule))))
     low, high = f"array({firsts})[int(queue)]", f"array({firsts})[int(queue) + 1]"
     draw = seeded_hash(seed, "doc_id", "start", "doc_tokens")
-    placed = chunks.selectExpr("*", f"{low} + pmod({draw}, {high} - {low}) AS cell")
+    cell = f"{low} + pmod({draw}, {high} - {low}) AS cell"
+    placed = chunks.selectExpr("*", "0D AS progress", cell)
+    if len(schedule.sizes) > MOST_QUEUES:
+        cell = f"least({low} + floor(progress * ({high} - {low})), {high} - 1) AS cell"
+        shared = _with_progress(chunks.where(f"queue = {MOST_QUEUES}"), draw, seed)
+        shared = stage(shared.selectExpr("*", cell))
+        placed = placed.where(f"queue < {MOST_QUEUES}").unionByName(shared)
 
     totals = snapshot(aggregate(placed, ["cell", "queue"], tokens="sum(length)"))
     blocks = KeyRanges(totals.frame, "cell", totals.rows)
@@ -186,6 +194,20 @@ def _route(
     )
 
 
+def _with_progress(chunks: DataFrame, draw: str, seed: int) -> DataFrame:
+    """Add each chunk's running share of its own source's tokens, in seeded order.
+
+    Each source reads that share at a seeded point within its chunks. With one point for all, the
+    sources that have a single chunk would come in one lump.
+    """
+    order = f"ORDER BY {draw}, doc_id, start, doc_tokens, ids"
+    rows = f"PARTITION BY source {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    point = f"pmod({seeded_hash(seed, 'source')}, {1 << 52}) / {1 << 52}"
+    reached = f"sum(length) OVER ({rows} CURRENT ROW) - {point} * length"
+    total = f"sum(length) OVER ({rows} UNBOUNDED FOLLOWING)"
+    return chunks.selectExpr("*", f"({reached}) / {total} AS progress")
+
+
 def _cell_tokens(schedule: DeficitRoundRobin) -> int:
     """Size cells finely, or coarser if that saves a shuffle for less than it sends twice.
 
@@ -205,7 +227,7 @@ def _fill(
     dtype: str,
 ) -> pa.Table:
     """Serve the turns of one part from its chunks, and cut the outcome into sequences."""
-    order = ("cell_start", "doc_id", "start", "doc_tokens", "source", "ids")
+    order = ("cell_start", "progress", "doc_id", "start", "doc_tokens", "source", "ids")
     waiting = waiting.sort_by([(name, "ascending") for name in order]).combine_chunks()
     held, offsets = flatten(waiting["ids"].chunk(0), dtype)
     cell_starts, first_chunks = np.unique(waiting["cell_start"].to_numpy(), return_index=True)

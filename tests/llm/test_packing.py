@@ -105,6 +105,21 @@ def test_odd_rows_are_all_packed_even_with_more_sources_than_queues(
     assert_complete(sequences, rows, 2048)
 
 
+def test_sources_that_share_a_queue_each_keep_their_proportion(spark):
+    large = [(prose(n, 100), f"large-{n}") for n in range(packing.MOST_QUEUES)]
+    small = [("a b c", f"small-{n % 8}") for n in range(400)]
+    lone = [("a b c", f"lone-{n}") for n in range(100)]
+    rows = [(doc_id, *row) for doc_id, row in enumerate(large + small + lone)]
+    sequences = pack(documents(spark, rows))
+    assert_complete(sequences, rows, 2048)
+    filled = np.cumsum([sequence.n_tokens for sequence in sequences])
+    for n in range(8):
+        served = tokens_of(sequences, f"small-{n}").cumsum()
+        two_documents = 2 * served[-1] / 50
+        assert np.abs(served - filled * served[-1] / filled[-1]).max() < two_documents
+    assert pack(documents(spark, rows[::-1]).repartition(5)) == sequences
+
+
 def test_an_empty_table(spark):
     assert rows_of(pack_sequences(documents(spark, []), TOKENIZER, end_id=1)) == []
 
