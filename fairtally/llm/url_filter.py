@@ -21,6 +21,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A whole segment of hex digits and hyphens, long and with a digit, is a machine-made identifier.
 _IDENTIFIER = r"(?<=/)(?=[a-fA-F-]*[0-9])[0-9a-fA-F-]{16,}(?=[/.]|\z)"
 
+# Down to this level even a rare branch tells paths apart by their length.
+_SHALLOW_LEVELS = 8
+
 _ADDED = ("host", "path", "rule", "verdict", "template", "purity")
 
 
@@ -42,7 +45,9 @@ class TemplateTree:
 
     Numbers and identifiers are always variable. Going down the tree, so is any segment that
     fewer than ``min_pages`` pages have under its parent: it becomes ``*``, and the subtrees of
-    all such segments become one. What lies deeper than ``depth`` is ``**``.
+    all such segments become one. The tree goes on for as long as a branch has ``min_pages`` pages;
+    beyond the eighth level, the tails of one with fewer are ``**``. If a ``depth`` is given, so
+    is all that lies deeper.
 
     Going up again, templates that differ in one segment and lean the same way merge into the
     best-labelled of them, if both have ``min_labels`` labels and a two-proportion test puts
@@ -53,14 +58,15 @@ class TemplateTree:
     """
 
     min_pages: int = 5
-    depth: int = 8
+    depth: int | None = None
     min_labels: int = 5
     max_z: float = 2.0
     smoothing: float = 5.0
     reject_from: float = 0.8
 
     def __post_init__(self):
-        if min(self.min_pages, self.depth, self.min_labels) < 1 or self.smoothing <= 0:
+        depth = 1 if self.depth is None else self.depth
+        if min(self.min_pages, depth, self.min_labels) < 1 or self.smoothing <= 0:
             raise ValueError("min_pages, depth, min_labels and smoothing must be positive")
 
 
@@ -121,11 +127,11 @@ def _ruling(rules: Sequence[Rule]) -> Column:
     return ruling
 
 
-def _shape(depth: int) -> Column:
-    """Return the path's segments, with identifiers, numbers and the deep tail generalised."""
+def _shape(depth: int | None) -> Column:
+    """Return the path's segments, with identifiers, numbers and all past ``depth`` generalised."""
     masked = F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
     tidy = F.btrim(F.regexp_replace(masked, "//+", "/"), F.lit("/"))
-    return F.regexp_replace(tidy, f"(?s)^((?:[^/]++/){{{depth}}}).+", "$1**")
+    return F.regexp_replace(tidy, f"(?s)^((?:[^/]++/){{{depth}}}).+", "$1**") if depth else tidy
 
 
 def _with_segment(level: int, segment: str) -> str:
@@ -149,10 +155,16 @@ def _templates(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
         deepest="coalesce(max(levels), 0)",
         usual="coalesce(try_divide(sum(bad), sum(labelled)), 0)",
     )
-    leaves, depth = measured.frame, min(tree.depth, measured.metrics["deepest"])
-    for level in range(1, depth + 1):
+    leaves, deepest = measured.frame, measured.metrics["deepest"]
+    level, depth, visited = 1, min(tree.depth or deepest, deepest), []
+    while level is not None and level <= depth:
         leaves = _generalise(leaves, level, tree)
-    for level in range(depth, 0, -1):
+        visited.append(level)
+        if _SHALLOW_LEVELS <= level < depth:
+            leaves, level = _follow_tails(leaves, level, tree)
+        else:
+            level += 1
+    for level in reversed(visited):
         leaves = _merge_similar(leaves, level, tree)
 
     imagined = double(tree.smoothing * measured.metrics["usual"])
@@ -179,6 +191,35 @@ def _generalise(leaves: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
     return checkpoint(known.withColumn("template", template).select(*leaves.columns))
 
 
+def _follow_tails(
+    leaves: DataFrame, level: int, tree: TemplateTree
+) -> tuple[DataFrame, int | None]:
+    """End the branches with too few pages below a level, and find the next level where one forks.
+
+    Nothing can change at the levels between, so a long path costs no more steps than a short one.
+    """
+    branched = leaves.withColumn("branch", F.substring_index("template", "/", level))
+    tails = aggregate(
+        branched.where(f"levels > {level}"),
+        ["host", "branch"],
+        size="sum(pages)",
+        low="min(split(template, '/'))",
+        high="max(split(template, '/'))",
+    )
+    fork = "array_position(zip_with(low, high, (one, other) -> one <=> other), false) AS fork"
+    tails = snapshot(
+        tails.selectExpr("host", "branch", f"size < {tree.min_pages} AS rare", fork),
+        next="min(IF(fork > 0 AND NOT rare, fork, NULL))",
+    )
+    ends = f"rare AND levels > {level}"
+    changes = {
+        "template": F.expr(f"IF({ends}, concat(branch, '/**'), template)"),
+        "levels": F.expr(f"IF({ends}, {level}, levels)"),
+    }
+    ended = lookup(branched, tails, ["host", "branch"], "left").withColumns(changes)
+    return checkpoint(ended.select(*leaves.columns)), tails.metrics["next"]
+
+
 def _merge_similar(leaves: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
     """Merge templates that differ only at one level, and whose labels do not tell them apart."""
     branches = aggregate(

@@ -88,6 +88,21 @@ def test_few_labels_reject_only_beside_a_similar_branch(spark, either_plan):
     ]
 
 
+def test_branches_are_told_apart_at_any_depth_and_only_rare_tails_are_pooled(spark):
+    near, far = "/seg" * 8, "/seg" * 300
+    rows = branch(f"a.org{near}/ads", 30, 0) + branch(f"a.org{near}/news", 0, 30)
+    rows += branch(f"b.org{far}/ads", 30, 0) + branch(f"b.org{far}/news", 0, 30)
+    rows += branch(f"b.org{far}/promo", 5, 0) + branch(f"c.org{far}", 0, 0)
+    judged = judge_urls(spark.createDataFrame(rows, PAGES))
+    assert rows_of(judged.where("bad IS NULL").select("host", "template", "verdict")) == [
+        ("a.org", near + "/ads/{n}.html", "block"),
+        ("a.org", near + "/news/{n}.html", "allow"),
+        *[("b.org", far + "/ads/{n}.html", "block")] * 2,
+        ("b.org", far + "/news/{n}.html", "allow"),
+        ("c.org", "/*" * 8 + "/**", "allow"),
+    ]
+
+
 def test_an_empty_table_and_an_unknown_verdict(spark):
     assert rows_of(judge_urls(spark.createDataFrame([], PAGES))) == []
     with pytest.raises(ValueError, match="not maybe"):
