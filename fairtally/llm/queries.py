@@ -3,7 +3,7 @@
 A report chooses tables and arguments and condenses an operator's output into lengths and
 digests. Where plain SQL can state one, ``sql/<report>.sql`` does so in DuckDB's dialect.
 
-The tables are ``documents (doc_id, text, source)``, ``labels (doc_id, quality, toxic)``,
+The tables are ``documents (doc_id, text, lang, source)``, ``labels (doc_id, quality, toxic)``,
 ``pages (page_id, url)`` and ``embeddings (vec_id, embedding, label)``.
 """
 
@@ -14,9 +14,11 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairtally.llm import divergence
 from fairtally.llm.bpe import encode_texts
 from fairtally.llm.embedding_dedup import embedding_groups
 from fairtally.llm.exact_dedup import exact_duplicates, normalised_text
+from fairtally.llm.line_dedup import LineRule, drop_repeated_lines
 from fairtally.llm.packing import pack_sequences, sequence_pieces
 from fairtally.llm.passages import repeated_passages
 from fairtally.llm.plans.ids import id_and_text
@@ -153,3 +155,15 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(normalised_text(), 256)
     docs = read(spark, data_dir, "documents").withColumn("text_sha256", digest)
     return exact_duplicates(docs, carry=["text_sha256"])
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of a language, the other sources and its 50 most overused terms."""
+    return divergence.source_divergence(documents(spark, data_dir))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep long lines that five documents share only in the last, and digest what is left."""
+    rule = LineRule(min_chars=40, min_docs=5, keep="last")
+    cut = drop_repeated_lines(id_and_text(documents(spark, data_dir)), rule)
+    return cut.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
