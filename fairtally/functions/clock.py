@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+_EPOCH, _MICROSECOND = "TIMESTAMP_NTZ '1970-01-01 00:00:00'", "INTERVAL '0.000001' SECOND"
+
 
 def window_start(time: str, seconds: int) -> str:
     """Return SQL for the start of the clock window holding the time. It drops null times."""
@@ -12,3 +16,20 @@ def minutes_started_before(time: str) -> str:
     """Return SQL that numbers a time by how many clock minutes began strictly before it."""
     elapsed = f"{time} - TIMESTAMP_NTZ '0001-01-01 00:00:00'"
     return f"(({elapsed} + INTERVAL '59.999999' SECOND) DIV INTERVAL '1' MINUTE)"
+
+
+def to_micros(time: str) -> str:
+    """Return SQL for a time as microseconds since 1970."""
+    return f"(({time} - {_EPOCH}) DIV {_MICROSECOND})"
+
+
+def from_micros(micros: str) -> str:
+    """Return SQL that undoes :func:`to_micros`."""
+    return f"({_EPOCH} + {micros} * {_MICROSECOND})"
+
+
+def micros_in(length: timedelta) -> int:
+    """Return the microseconds in a length of time, which must be from 0 to ten thousand years."""
+    if not timedelta(0) <= length <= timedelta(days=3_652_425):
+        raise ValueError(f"a length of time must be from 0 to ten thousand years, not {length}")
+    return length // timedelta(microseconds=1)

@@ -13,7 +13,7 @@ from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.staging import checkpoint, snapshot
 
 # How two partial results of an aggregate combine; either may be null.
-_COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
+COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
 
 # A narrowing pass cuts a key's range into about 2 ** bits slices. Few slices combine better on
 # the map side, and many save passes on huge inputs.
@@ -26,13 +26,19 @@ _WORTH_CHECKPOINTING = 16
 def running_totals(rows: DataFrame, order: str, **totals: tuple[str, str]) -> DataFrame:
     """Add running aggregates, given as ``name=("sum" or "max", column)``, along a unique order."""
     inclusive = {
-        name: F.expr(_COMBINE[function].format(f"_before_{name}", column))
+        name: F.expr(COMBINE[function].format(f"_before_{name}", column))
         for name, (function, column) in totals.items()
     }
     earlier = _totals_before(rows, order, totals)
     return earlier.withColumns(inclusive).drop(*(f"_before_{name}" for name in totals))
 
 
+def totals_before(rows: DataFrame, order: str, **totals: tuple[str, str]) -> DataFrame:
+    """Add :func:`running_totals` that leave out the row itself."""
+    earlier = _totals_before(rows, order, totals)
+    return earlier.withColumnsRenamed({f"_before_{name}": name for name in totals})
+
+
 def _totals_before(
     rows: DataFrame, order: str, totals: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
@@ -63,7 +69,7 @@ def _totals_before(
         ).selectExpr("_position AS _block", *(f"_before_{n} AS _carried_{n}" for n in totals))
         blocks = blocks.join(carried, "_block")
         before = {
-            name: _COMBINE[fn].format(f"_carried_{name}", before[name])
+            name: COMBINE[fn].format(f"_carried_{name}", before[name])
             for name, (fn, _) in totals.items()
         }
     return blocks.selectExpr(*rows.columns, *(f"{sql} AS _before_{n}" for n, sql in before.items()))

@@ -25,6 +25,7 @@ CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 _CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _CACHE_SETTING_LOCK = threading.Lock()
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CONCURRENT_ACTIONS = 8
 
 
@@ -57,6 +58,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark delete each action's shuffle files as soon as it has ended.
+
+    A chain of checkpoints then needs the disk of its largest step and not that of all of them,
+    which would otherwise lie there until the driver happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def compact(frame: DataFrame, most_rows: int) -> DataFrame:
     """Put rows that are known to be few into one partition, where grouping needs no shuffle."""
     return frame.coalesce(1) if most_rows <= SORT_ROWS.of(frame) else frame
@@ -100,6 +117,10 @@ class Snapshot:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_BYTES.of(self.frame)
 
+    def join_side(self) -> DataFrame:
+        """Return the frame for a join on keys that are not skewed, broadcast if it is small."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
     def compact(self) -> DataFrame:
         """Return the frame, in one partition if it is small."""
         return compact(self.frame, self.rows)
@@ -132,7 +153,9 @@ def _observed(frame: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Obs
 
 
 def _value_bytes(value: str, kind: T.DataType) -> str:
-    """Return SQL for the approximate size of a scalar or of an array of numbers."""
+    """Return SQL for the approximate size of a scalar, a struct or an array of numbers."""
+    if isinstance(kind, T.StructType):
+        return " + ".join(["16", *(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"8 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.ArrayType):
