@@ -57,10 +57,16 @@ def _join(
 def unseen(delivered: Snapshot, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """Return the delivered rows whose key is not stored yet. Keys are unique on both sides.
 
-    A small delivery probes the stored table in place, so a long history is never shuffled.
+    A small delivery probes the stored table in place, so a long history is never shuffled. A few
+    integer keys become a filter too, with which a table indexed on them is hardly read.
     """
     keys = list(on)
     known = stored.select(*keys)
+    if 0 < delivered.rows <= LISTED_VALUES and known.dtypes == [(keys[0], "bigint")]:
+        values = [f"{value}L" for (value,) in delivered.frame.select(*keys).dropna().collect()]
+        # Parquet skips pages for each equality, but only outside the whole range of a list.
+        each = " OR ".join(["false", *(f"{keys[0]} = {value}" for value in values)])
+        known = known.where(f"{keys[0]} IN ({', '.join(['NULL', *values])}) AND ({each})")
     if delivered.fits_broadcast:
         known = F.broadcast(known.join(F.broadcast(delivered.frame.select(*keys)), keys, "semi"))
     return delivered.frame.join(known, keys, "anti")

@@ -38,11 +38,16 @@ class Delivery:
         return cls(held, seen["first"], seen["last"], seen["size"])
 
 
-def split_into_loads(archive: DataFrame, at_least: int = 1) -> list[Delivery]:
+def split_into_loads(
+    archive: DataFrame, at_least: int = 1, growing: bool = False
+) -> list[Delivery]:
     """Cut an archive into ascending ranges of whole batches with about equally many rows.
 
     There are ``at_least`` that many where the batches allow it, and as many more as it takes to
-    keep each, but for its last batch, within the limit on a delivery's rows.
+    keep each, but for its last batch, within the limit on a delivery's rows. ``growing`` loads
+    pass that limit to stay an eighth of all before them, so that a job which scans its history for
+    each does work in proportion to the archive. Each load is a filter on the whole archive; use
+    :class:`fairtally.sources.feeds.Replay` to read that only once.
     """
     if at_least < 1:
         raise ValueError(f"at least one load is needed, not {at_least}")
@@ -51,8 +56,11 @@ def split_into_loads(archive: DataFrame, at_least: int = 1) -> list[Delivery]:
         return []
     share = min(DELIVERY_ROWS.of(archive), math.ceil(batches.metrics["total"] / at_least))
     counted = running_totals(batches.frame, "batch_id", through=("sum", "size"))
+    load = f"(through - size) DIV {share}"
+    if growing:
+        load = f"IF({load} < 8, {load}, 8 + floor(log(1.125D, ({load}) / 8)))"
     loads = aggregate(
-        counted.selectExpr("*", f"(through - size) DIV {share} AS load"),
+        counted.selectExpr("*", f"{load} AS load"),
         ["load"],
         first="min(batch_id)",
         last="max(batch_id)",

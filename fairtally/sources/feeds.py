@@ -13,6 +13,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol
 
 from pyspark.errors import StreamingQueryException
@@ -78,8 +79,6 @@ class LiveFeed:
         if _all_finished(jobs):
             return
         spark = self.rows.sparkSession
-        if self.interval and spark.conf.get(CLEANUP_SETTING, "false") != "true":
-            log.warning("set %s, or checkpoints will pile up while the feed runs", CLEANUP_SETTING)
         home = jobs[0].state_dir if self.resumable else scratch_folder(spark, "feed")
         numbering = _Numbering(Store(spark, f"{home}/numbering"), jobs)
 
@@ -89,13 +88,8 @@ class LiveFeed:
             else:
                 self._deliver_bare(rows, epoch, numbering)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = self.rows.writeStream.trigger(**trigger)
-        deadline = None if self.timeout is None else time.monotonic() + self.timeout
-        with _running(writer, deliver, f"{home}/stream") as query:
-            while not query.awaitTermination(_POLL_SECONDS):
-                if _all_finished(jobs) or (deadline and time.monotonic() > deadline):
-                    break
+        finished = partial(_all_finished, jobs)
+        follow(self.rows, deliver, f"{home}/stream", self.interval, self.timeout, finished)
 
     def _deliver_bare(self, rows: DataFrame, epoch: int, numbering: _Numbering) -> None:
         if not numbering.done(epoch):
@@ -130,13 +124,14 @@ class Replay:
     """An archive, stored in any order, streamed as whole batches by ascending ``batch_id``.
 
     It comes in at least that many ``deliveries``; see :func:`split_into_loads`. However many
-    there are, one scan measures the batches and one copies, without a shuffle, those that the
-    jobs have not had. Each delivery is released to a file stream between two micro-batches, so
+    there are, one scan measures the batches and one copies those that the jobs have not had, into
+    full-sized files. Each delivery is released to a file stream between two micro-batches, so
     none is ever seen in part. The jobs' commits are the position from which a replay resumes.
     """
 
     archive: DataFrame
     deliveries: int = 4
+    growing: bool = False
 
     def send_to(self, *jobs: Consumer) -> None:
         """Run the stream to its end, or until the jobs finish."""
@@ -147,12 +142,13 @@ class Replay:
             # Rows may have been added to earlier batches since; the jobs tell them by their keys.
             _offer(Delivery.of(pending.where(f"batch_id <= {min(reached)}")), jobs)
             pending = pending.where(f"batch_id > {min(reached)}")
-        loads = split_into_loads(pending, self.deliveries)
+        loads = split_into_loads(pending, self.deliveries, self.growing)
         if not loads:
             return
         folder = Folder(pending.sparkSession, scratch_folder(pending.sparkSession, "replay"))
         try:
             dealt = with_range(pending, "batch_id", [load.last_batch for load in loads], "load")
+            dealt = dealt.hint("rebalance", "load")
             dealt.write.parquet(f"{folder.path}/waiting", partitionBy="load")
             self._release_in_turn(folder, loads, jobs)
         finally:
@@ -177,6 +173,25 @@ class Replay:
             query.processAllAvailable()
 
 
+def follow(
+    rows: DataFrame,
+    deliver: Callable[[DataFrame, int], None],
+    position: str,
+    interval: str | None = None,
+    timeout: float | None = None,
+    finished: Callable[[], bool] = lambda: False,
+) -> None:
+    """Deliver a stream's micro-batches until it ends, the work is finished or the time is up."""
+    if interval and rows.sparkSession.conf.get(CLEANUP_SETTING, "false") != "true":
+        log.warning("set %s, or checkpoints will pile up while the feed runs", CLEANUP_SETTING)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    deadline = None if timeout is None else time.monotonic() + timeout
+    with _running(rows.writeStream.trigger(**trigger), deliver, position) as query:
+        while not query.awaitTermination(_POLL_SECONDS):
+            if finished() or (deadline and time.monotonic() > deadline):
+                break
+
+
 def socket_lines(
     spark: SparkSession, host: str, port: int, timeout: float | None = None
 ) -> LiveFeed:

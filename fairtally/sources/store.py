@@ -14,6 +14,7 @@ micro-batch costs what it brings, not what is stored. One job writes to a store
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections import deque
 from collections.abc import Iterator, Mapping
@@ -33,6 +34,9 @@ _PARTS_PER_GENERATION = 8
 # A reader may lag this many commits behind the writer.
 _COMMITS_KEPT = 20
 
+# A lookup in an indexed table reads a page of so many rows for each value and part.
+_INDEXED_PAGE_ROWS = 1024
+
 
 class SettingsMismatch(ValueError):
     """Stored results were made with other settings than the ones given now."""
@@ -40,12 +44,17 @@ class SettingsMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key``, ``combine`` names the aggregate of each other column."""
+    """A stored table. With a ``key``, ``combine`` names the aggregate of each other column.
+
+    Parts are sorted by the ``index`` column, if there is one, and have small pages, of which
+    Parquet reads only those that can hold a wanted value.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     combine: Mapping[str, str] = field(default_factory=dict)
+    index: str | None = None
 
 
 class Store:
@@ -124,19 +133,30 @@ class Store:
             self._in_transaction = False
         self._expire(name)
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append rows, or upsert one row per key into a keyed table. Returns them as stored."""
-        part = self._write(table, rows, generation=0)
+    def add(self, table: Table, rows: DataFrame, expires: int | None = None) -> DataFrame:
+        """Append rows, or upsert one row per key into a keyed table. Returns them as stored.
+
+        Rows that ``expires`` gives a time, on any clock of the caller's, can be evicted from then.
+        """
+        part = self._write(table, rows, generation=0, expires=expires)
         parts = [*self._parts(table), part]
         while len(parts) >= _PARTS_PER_GENERATION:
             older, newest = parts[:-_PARTS_PER_GENERATION], parts[-_PARTS_PER_GENERATION:]
             generation = newest[-1]["generation"]
             if newest[0]["generation"] != generation:
                 break
-            parts = [*older, self._write(table, self._combined(table, newest), generation + 1)]
+            last = max(newest, key=_expiry).get("expires")
+            merged = self._write(table, self._combined(table, newest), generation + 1, last)
+            parts = [*older, merged]
         self._state["parts"][table.name] = parts
         return self._scan(table, [part])
 
+    def evict(self, table: Table, now: int) -> None:
+        """Drop the parts whose rows have all expired. Nothing is read or rewritten."""
+        self._require_transaction(table)
+        alive = [part for part in self._parts(table) if _expiry(part) > now]
+        self._state["parts"][table.name] = alive
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content. Returns them as stored."""
         self._state["parts"][table.name] = [self._write(table, rows, generation=0)]
@@ -160,13 +180,23 @@ class Store:
         merged = {column: f"{function}({column})" for column, function in table.combine.items()}
         return aggregate(rows, table.key, **merged)
 
-    def _write(self, table: Table, rows: DataFrame, generation: int) -> dict:
+    def _require_transaction(self, table: Table) -> None:
         if not self._in_transaction:
             raise RuntimeError(f"table {table.name} can be changed only within a transaction")
-        folder = f"{table.name}/{uuid.uuid4().hex}"
+
+    def _write(
+        self, table: Table, rows: DataFrame, generation: int, expires: int | None = None
+    ) -> dict:
+        self._require_transaction(table)
+        folder, options = f"{table.name}/{uuid.uuid4().hex}", {}
         self._own_parts.add(folder)
-        rows.to(StructType.fromDDL(table.schema)).write.parquet(f"{self.root}/{folder}")
-        return {"folder": folder, "generation": generation}
+        rows = rows.to(StructType.fromDDL(table.schema))
+        if table.index:
+            rows = rows.orderBy(table.index)
+            options[f"parquet.enable.dictionary#{table.index}"] = "false"
+            options["parquet.page.row.count.limit"] = str(_INDEXED_PAGE_ROWS)
+        rows.write.options(**options).parquet(f"{self.root}/{folder}")
+        return {"folder": folder, "generation": generation, "expires": expires}
 
     def _expire(self, commit: str) -> None:
         """Delete what this object wrote and no recent commit lists. Older files are left alone."""
@@ -177,3 +207,7 @@ class Store:
             old_commit, superseded = self._own_commits.popleft()
             for name in (old_commit, *superseded):
                 self._folder.remove(name)
+
+
+def _expiry(part: dict) -> float:
+    return math.inf if part.get("expires") is None else part["expires"]

@@ -35,7 +35,9 @@ PORT_SKETCHES = Table(
 DICTIONARY = Table(
     "dictionary", "item bigint, admit_batch bigint, first_seq bigint, sticky_count bigint"
 )
-FIRST_SEEN = Table("new_items", "item bigint, batch_id bigint, seq bigint, port bigint")
+FIRST_SEEN = Table(
+    "new_items", "item bigint, batch_id bigint, seq bigint, port bigint", index="item"
+)
 COUNTS = Table("counts", "item bigint, cnt bigint", ("item",), {"cnt": "sum"})
 ALERTS = Table("alerts", "item bigint, batch_id bigint, running_count bigint")
 PORT_LENGTHS = Table("lengths", "port bigint, processed bigint", ("port",), {"processed": "sum"})
@@ -94,7 +96,11 @@ class StickySamplingJob(OrderedJob):
 
 
 class NewItemsJob(OrderedJob):
-    """Appends each item once, with the batch, ``seq`` and port of its first occurrence."""
+    """Appends each item once, with the batch, ``seq`` and port of its first occurrence.
+
+    A delivery of a few hundred items reads a few pages of the history for each. A larger one scans
+    the stored items, so replay a long archive in ``growing`` loads.
+    """
 
     def update(self, fresh: Delivery) -> None:
         items = fresh.rows.where("item IS NOT NULL")

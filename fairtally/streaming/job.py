@@ -84,7 +84,7 @@ class Job(ABC):
         fresh = replace(delivery, rows=compact(rows.select(delivery.rows.columns), delivery.size))
 
         with self.store.transaction():
-            steps = partial(self._take, fresh), partial(self.store.add, LEDGER, words)
+            steps = partial(self._take, fresh), partial(self._enter, words, newest)
             concurrently(self.spark, *steps)
             self.store.progress["last_batch"] = newest
 
@@ -105,6 +105,9 @@ class Job(ABC):
             last_batch="max(last_batch)",
         ).where("bits != 0")
 
+    def _enter(self, words: DataFrame, newest: int) -> None:
+        self.store.add(LEDGER, words)
+
     def _take(self, fresh: Delivery) -> None:
         self.update(fresh)
 
