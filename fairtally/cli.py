@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import timedelta
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from fairtally.functions.hashing import DEFAULT_SEED, SketchShape
 from fairtally.jobs import item_reports, point_files
 from fairtally.operators.sticky import Sampling
+from fairtally.plans.limits import DELIVERY_BYTES
 from fairtally.plans.staging import scratch_folder
 from fairtally.queries import reports
 from fairtally.session import build_session
-from fairtally.sources.feeds import Feed, Replay, socket_lines, text_lines
+from fairtally.sources.feeds import Feed, LiveFeed, Replay, socket_lines, text_lines
+from fairtally.sources.files import FILES_OF_ANY_AGE
 from fairtally.sources.point_files import read_lines
 from fairtally.sources.tables import SCHEMAS
 from fairtally.streaming.ingest import IngestItemsJob
+from fairtally.streaming.matches import CrossPortMatchesJob
+from fairtally.streaming.recent import RecentCountsJob
 
 _POINT_SOURCE = "text file or folder of 'x1,...,xD,label' lines, or a .parquet table of such lines"
 _ITEM_SOURCE = "tcp://HOST:PORT, a folder of text files, or a .parquet archive of numbered lines"
@@ -87,6 +92,21 @@ def build_parser() -> ArgumentParser:
 
     _add_item_source(command("ingest-items", _ingest_items), needs_state=True)
 
+    sub = command("expiring-distinct", _expiring_distinct)
+    _add_arrival_source(sub)
+    sub.add_argument("delay", type=_seconds, help="seconds for which a silent item is remembered")
+
+    sub = command("cross-port-matches", _cross_port_matches)
+    _add_arrival_source(sub)
+    sub.add_argument("window", type=_seconds, help="seconds by which a partner may come first")
+    sub.add_argument("delay", type=_seconds, help="seconds by which an arrival may be late")
+
+    sub = command("recent-counts", _recent_counts)
+    _add_arrival_source(sub)
+    sub.add_argument("lookbacks", type=int, nargs="+", help="seconds to look back")
+    sub.add_argument("--horizon", type=int, default=300, help="the longest look-back ever wanted")
+    sub.add_argument("--epsilon", type=float, default=0.05, help="the largest relative error")
+
     sub = command("report", _report)
     sub.add_argument("name", choices=sorted(reports()), metavar="NAME", help="one of %(choices)s")
     sub.add_argument("data_dir", help="folder of the input tables")
@@ -135,6 +155,25 @@ def _feed(spark: SparkSession, args: Namespace) -> Feed:
     return text_lines(spark, args.source, args.files_per_batch, args.interval, args.timeout)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _add_arrival_source(sub: ArgumentParser) -> None:
+    sub.add_argument("source", help="Parquet archive of (seq, batch_id, port, sent_at, item)")
+    sub.add_argument("--state", metavar="DIR", required=True, help="folder to resume from")
+    sub.add_argument("--interval", help="follow a folder whose files bring whole batches in order")
+    sub.add_argument("--timeout", metavar="SECONDS", type=float, help="stop following it")
+
+
+def _arrival_feed(spark: SparkSession, args: Namespace) -> Feed:
+    if not args.interval:
+        return Replay(spark.read.schema(SCHEMAS["item_arrivals"]).parquet(args.source))
+    reader = spark.readStream.schema(SCHEMAS["item_arrivals"])
+    reader = reader.options(maxBytesPerTrigger=DELIVERY_BYTES.of(spark), **FILES_OF_ANY_AGE)
+    return LiveFeed(reader.parquet(args.source), args.interval, args.timeout)
+
+
 def _cluster(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pick fair centers for labelled points and report the covering radius."""
     job = point_files.clustering_per_file if args.per_file else point_files.clustering_report
@@ -175,6 +214,25 @@ def _ingest_items(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+def _expiring_distinct(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Suppress recent repeats in bounded state, and say what became of every arrival."""
+    return item_reports.expiring_distinct(spark, _arrival_feed(spark, args), args.state, args.delay)
+
+
+def _cross_port_matches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the arrivals whose item another port sent shortly before."""
+    job = CrossPortMatchesJob(spark, args.state, args.window, args.delay)
+    _arrival_feed(spark, args).send_to(job)
+    return job.result()
+
+
+def _recent_counts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Estimate how often each item arrived in the last so many seconds."""
+    job = RecentCountsJob(spark, args.state, args.horizon, args.epsilon)
+    _arrival_feed(spark, args).send_to(job)
+    return job.estimates(args.lookbacks)
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made report on a folder of tables."""
     return reports()[args.name](spark, args.data_dir)

@@ -1,12 +1,15 @@
-"""The frequent-items and distinct-items reports of a stream of text lines."""
+"""The frequent-items and distinct-items reports of a stream."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.hashing import DEFAULT_SEED, SketchShape
 from fairtally.operators.sticky import Sampling
 from fairtally.sources.feeds import Feed, socket_lines, text_lines
+from fairtally.streaming.expiring import ExpiringDistinctJob
 from fairtally.streaming.line_jobs import DistinctItemsJob, FrequentItemsJob
 
 
@@ -43,6 +46,15 @@ def distinct_items(
     return job.result()
 
 
+def expiring_distinct(
+    spark: SparkSession, feed: Feed, state_dir: str, delay: timedelta
+) -> DataFrame:
+    """Follow arrivals in bounded state; say which were emitted, repeats, late or invalid."""
+    job = ExpiringDistinctJob(spark, state_dir, delay)
+    feed.send_to(job)
+    return job.result()
+
+
 def both_reports(
     spark: SparkSession,
     feed: Feed,

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.parsing import parse_item_lines
+from fairtally.jobs.item_reports import expiring_distinct
 from fairtally.operators.frequency import stream_length
 from fairtally.plans.staging import scratch_folder
 from fairtally.queries.items import EPSILON, PHI, STOP_SHARE, standard_sampling
 from fairtally.sources import tables
 from fairtally.sources.feeds import LiveFeed, Replay
 from fairtally.streaming import counters, windows
+from fairtally.streaming.deduplication import DeduplicationJob
 from fairtally.streaming.ingest import IngestItemsJob
 from fairtally.streaming.job import Job
 from fairtally.streaming.line_jobs import DistinctItemsJob, FrequentItemsJob
+from fairtally.streaming.matches import CrossPortMatchesJob
+from fairtally.streaming.recent import RecentCountsJob
 
 
 def stopping_point(lines: DataFrame) -> int:
@@ -77,7 +82,8 @@ def stream_open_ended_frequent_items(spark: SparkSession, data_dir: str) -> Data
 def stream_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each item when it first appears."""
     job = counters.NewItemsJob(spark, scratch_folder(spark, "new-items"))
-    return _replay(tables.arrivals(spark, data_dir).drop("sent_at"), job)
+    Replay(tables.arrivals(spark, data_dir).drop("sent_at"), growing=True).send_to(job)
+    return job.result()
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +107,35 @@ def stream_sliding_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(tables.arrivals(spark, data_dir).drop("port"), job)
 
 
+def stream_expiring_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppress items sent within the last 30 seconds, and say what became of every arrival."""
+    feed, state_dir = Replay(tables.arrivals(spark, data_dir)), scratch_folder(spark, "expiring")
+    return expiring_distinct(spark, feed, state_dir, timedelta(seconds=30))
+
+
+def stream_deduplicated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the archive as it lies, and drop its copies under a watermark of five minutes."""
+    arrivals = tables.read_stream(spark, data_dir, "item_arrivals")
+    state_dir = scratch_folder(spark, "deduplicated")
+    job = DeduplicationJob(arrivals, state_dir, ["seq"], "sent_at", timedelta(minutes=5))
+    job.run()
+    return job.result()
+
+
+def stream_cross_port_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the arrivals whose item another port sent up to five seconds before."""
+    window, delay = timedelta(seconds=5), timedelta(minutes=5)
+    job = CrossPortMatchesJob(spark, scratch_folder(spark, "matches"), window, delay)
+    return _replay(tables.arrivals(spark, data_dir), job)
+
+
+def stream_recent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, to within 5%, each item's arrivals in the last 10, 60 and 300 seconds."""
+    job = RecentCountsJob(spark, scratch_folder(spark, "recent"), horizon=300, epsilon=0.05)
+    Replay(tables.arrivals(spark, data_dir).drop("port", "sent_at")).send_to(job)
+    return job.estimates([10, 60, 300])
+
+
 def _replay(archive: DataFrame, job: Job) -> DataFrame:
     Replay(archive).send_to(job)
     return job.result()

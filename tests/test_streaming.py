@@ -2,7 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -14,7 +14,7 @@ from fairtally.sources import feeds, tables
 from fairtally.sources.deliveries import Delivery, split_into_loads
 from fairtally.sources.feeds import LiveFeed, Replay
 from fairtally.sources.store import SettingsMismatch
-from fairtally.streaming import centers, counters, windows
+from fairtally.streaming import centers, counters, expiring, matches, recent, windows
 from fairtally.streaming.ingest import QUARANTINE, IngestItemsJob
 from fairtally.streaming.line_jobs import BATCH_SIZES, DistinctItemsJob, FrequentItemsJob
 from tests.support import arrivals_of, frame, rows_of
@@ -37,6 +37,13 @@ JOBS = [
     (centers.DailyCentersJob, "pickups", (QUOTAS,), ({"A": 3},)),
     (centers.FairCentersJob, "points", (QUOTAS,), ({"A": 3},)),
 ]
+SECOND = timedelta(seconds=1)
+ALL_JOBS = [
+    *JOBS,
+    (expiring.ExpiringDistinctJob, "item_arrivals", (200 * SECOND,), (SECOND,)),
+    (matches.CrossPortMatchesJob, "item_arrivals", (SECOND, 300 * SECOND), (SECOND, SECOND)),
+    (recent.RecentCountsJob, "item_arrivals", (300, 0.05), (300, 0.1)),
+]
 
 
 def write_batches(folder, batches, start=0):
@@ -82,16 +89,18 @@ def run_calm_and_troubled(spark, data_dir, folder, kind, table, arguments):
 def finished_jobs(spark, awkward_dir, tmp_path_factory):
     run = partial(run_calm_and_troubled, spark, awkward_dir)
     with ThreadPoolExecutor(4) as pool:
-        return {job[0]: pool.submit(run, tmp_path_factory.mktemp("job"), *job[:3]) for job in JOBS}
+        return {
+            job[0]: pool.submit(run, tmp_path_factory.mktemp("job"), *job[:3]) for job in ALL_JOBS
+        }
 
 
-@pytest.mark.parametrize("kind", [job[0] for job in JOBS])
+@pytest.mark.parametrize("kind", [job[0] for job in ALL_JOBS])
 def test_a_crash_and_a_repeated_delivery_change_nothing(finished_jobs, kind):
     calm, troubled = finished_jobs[kind].result()
     assert rows_of(troubled.result()) == rows_of(calm.result()) != []
 
 
-@pytest.mark.parametrize(("kind", "others"), [(job[0], job[3]) for job in JOBS if job[3]])
+@pytest.mark.parametrize(("kind", "others"), [(job[0], job[3]) for job in ALL_JOBS if job[3]])
 def test_a_job_refuses_to_resume_with_other_arguments(spark, finished_jobs, kind, others):
     calm, _ = finished_jobs[kind].result()
     with pytest.raises(SettingsMismatch):
