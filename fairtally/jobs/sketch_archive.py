@@ -1,4 +1,4 @@
-"""Stored sketches, which are merged and queried without reading the items again."""
+"""Stored sketches, which are merged and queried without reading their input again."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.hashing import SketchShape
+from fairtally.operators.assignment import nearest_center
+from fairtally.operators.churn import item_churn, minute_item_sets
 from fairtally.operators.count_min import build_sketch, estimate_periods, merge_sketches
 from fairtally.operators.distinct import distinct_summaries, roll_up_summaries
 from fairtally.operators.frequency import by_minute
+from fairtally.operators.quantiles import daily_summaries
 from fairtally.sources.store import SettingsMismatch, Store, Table
 from fairtally.streaming.counters import PORT_SKETCHES
 
@@ -20,6 +23,10 @@ DISTINCT_SUMMARIES = Table(
     "distinct_summaries",
     "port bigint, minute_start timestamp_ntz, processed bigint, items binary, largest_item bigint",
 )
+ITEM_SETS = Table("item_sets", "minute_start timestamp_ntz, items binary")
+DAILY_DISTANCES = Table(
+    "daily_distances", "day date, scope string, n bigint, radius double, dists binary"
+)
 
 
 def save_port_sketches(arrivals: DataFrame, folder: str, shape: SketchShape) -> None:
@@ -57,6 +64,38 @@ def roll_up_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return roll_up_summaries(Store(spark, folder).read(DISTINCT_SUMMARIES))
 
 
+def save_item_sets(arrivals: DataFrame, folder: str) -> None:
+    """Store a sketch of each clock minute's items, beside those that the folder has already.
+
+    Late arrivals can be added at any time, and to add an arrival twice changes nothing.
+    """
+    store = Store(arrivals.sparkSession, folder)
+    with store.transaction():
+        store.add(ITEM_SETS, minute_item_sets(arrivals))
+
+
+def stored_item_churn(spark: SparkSession, folder: str, minutes: int = 1) -> DataFrame:
+    """Estimate from the stored sketches how many items each period kept, gained and lost."""
+    return item_churn(Store(spark, folder).read(ITEM_SETS), minutes)
+
+
+def save_daily_distances(pickups: DataFrame, depots: DataFrame, folder: str) -> None:
+    """Store summaries of each day's distances to the nearest depot, beside those there already.
+
+    Late pickups can be added at any time, but each only once. Other depots are refused.
+    """
+    (fingerprint,) = depots.selectExpr("bit_xor(xxhash64(depot_id, features))").first()
+    store = Store(pickups.sparkSession, folder, {"depots": fingerprint})
+    measured = nearest_center(pickups, depots, ["day", "grp"], "depot_id")
+    with store.transaction():
+        store.add(DAILY_DISTANCES, daily_summaries(measured))
+
+
+def stored_daily_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the stored summaries, for the functions of :mod:`fairtally.operators.quantiles`."""
+    return Store(spark, folder).read(DAILY_DISTANCES)
+
+
 def _save(sketches: DataFrame, table: Table, folder: str, shape: SketchShape) -> None:
     store = Store(sketches.sparkSession, folder, {"sketch": shape.settings()})
     with store.transaction():

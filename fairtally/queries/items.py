@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.hashing import LARGEST_PRIME, SketchShape
 from fairtally.jobs import sketch_archive
-from fairtally.operators import alarms, count_min, distinct, frequency, frequency_tuning, sticky
+from fairtally.operators import (
+    alarms,
+    as_of,
+    count_min,
+    distinct,
+    frequency,
+    frequency_tuning,
+    sessions,
+    sticky,
+)
 from fairtally.plans.staging import cached, checkpoint, scratch_folder, snapshot
 from fairtally.sources import tables
 
@@ -109,6 +119,24 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketch_archive.roll_up_distinct(spark, folder)
 
 
+def approx_item_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each minute's items, and estimate how many each kept, gained and lost."""
+    folder = scratch_folder(spark, "item-sets")
+    sketch_archive.save_item_sets(tables.arrivals(spark, data_dir), folder)
+    return sketch_archive.stored_item_churn(spark, folder)
+
+
+def item_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each item's arrivals on each port wherever it is silent for over five seconds."""
+    return sessions.item_bursts(tables.arrivals(spark, data_dir), timedelta(seconds=5))
+
+
+def probe_last_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every probe when, and on which port, its item was last sent before its period ends."""
+    probes = tables.read(spark, data_dir, "item_probes").drop("from_at")
+    return as_of.last_arrivals(probes, tables.arrivals(spark, data_dir)).drop("to_at")
+
+
 def sticky_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the Sticky Sampling dictionary of the whole stream."""
     dictionary = sticky.sticky_sample(*_occurrences_and_sampling(spark, data_dir), copies=False)

@@ -6,12 +6,11 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtally.jobs import center_models
-from fairtally.operators import center_tuning, neighbours, sites
+from fairtally.jobs import center_models, sketch_archive
+from fairtally.operators import center_tuning, density, neighbours, quantiles, sites
 from fairtally.plans.staging import scratch_folder
 from fairtally.sources import tables
-from fairtally.sources.deliveries import split_into_loads
-from fairtally.sources.feeds import LiveFeed
+from fairtally.sources.feeds import LiveFeed, Replay
 from fairtally.streaming.centers import DailyCentersJob, DepotLoadJob
 
 SITES = {"A": 8, "B": 4}
@@ -41,8 +40,7 @@ def nearest_other_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_daily_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the uploads in bounded loads and keep 8 A and 4 B service points for each day."""
     job = DailyCentersJob(spark, scratch_folder(spark, "daily-centers"), SITES)
-    for load in split_into_loads(tables.read(spark, data_dir, "pickups"), at_least=3):
-        job.absorb(load)
+    Replay(tables.read(spark, data_dir, "pickups"), deliveries=3).send_to(job)
     return job.result().selectExpr("day", "center_rank", "id AS pickup_id", "grp", "radius")
 
 
@@ -69,3 +67,17 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cells of 1/200 degree that hold 0.2% of the pickups, and their nearest depot."""
     pickups, depots = tables.pickups(spark, data_dir), tables.depots(spark, data_dir)
     return sites.hotspots(pickups, depots, cells_per_degree=200, share=0.002)
+
+
+def pickup_neighbour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each pickup's neighbours within 0.00205 degrees, in all and of either group."""
+    counted = density.neighbour_counts(tables.pickups(spark, data_dir), radius=0.00205)
+    return counted.withColumnRenamed("id", "pickup_id")
+
+
+def pickup_period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily sketches of the way to the nearest depot, and give every period's quantiles."""
+    pickups, folder = tables.pickups(spark, data_dir, "day"), scratch_folder(spark, "distances")
+    sketch_archive.save_daily_distances(pickups, tables.depots(spark, data_dir), folder)
+    summaries = sketch_archive.stored_daily_distances(spark, folder)
+    return quantiles.quantiles_of_all_periods(summaries, [500, 900, 990])

@@ -25,6 +25,9 @@ CAN_SPLIT = [
     "load_points",
     "stream_new_items",
     "stream_minute_frequent_items",
+    "item_bursts",
+    "probe_last_arrival",
+    "pickup_neighbour_counts",
 ]
 
 
