@@ -13,6 +13,7 @@ from fairtally.functions.sql import aggregate
 from fairtally.operators.assignment import nearest_center
 from fairtally.operators.coresets import coreset_centers, weighted_coreset
 from fairtally.operators.coverage import assign_clusters, covering_radius
+from fairtally.operators.fair_means import fair_centroids, group_costs
 from fairtally.operators.frequency import batch_reaching
 from fairtally.operators.outliers import centers_despite_outliers
 from fairtally.operators.traversal import traverse
@@ -26,6 +27,10 @@ ASSIGNMENTS = Table(
 MARKED_ASSIGNMENTS = Table(
     "assignments", f"{ASSIGNMENTS.schema}, is_outlier boolean, radius double"
 )
+CENTROIDS = Table("centroids", "center_rank int, features array<double>")
+COSTED_ASSIGNMENTS = Table(
+    "assignments", "id bigint, grp string, center_rank int, group_cost double"
+)
 CORESET = Table(
     "coreset",
     "id bigint, shard int, features array<double>, grp string, "
@@ -58,6 +63,20 @@ def publish_clusters_with_outliers(
         return store.replace(MARKED_ASSIGNMENTS, assigned.withColumns(marks))
 
 
+def publish_fair_means(
+    points: DataFrame, output_dir: str, quotas: Quotas, rounds: int
+) -> DataFrame:
+    """Refine a traversal's centers into fair centroids, and store them and every point's cluster.
+
+    Returns the assignments, with the cost of each point's group.
+    """
+    store = Store(points.sparkSession, output_dir)
+    with store.transaction():
+        centroids = fair_centroids(points, traverse(points, quotas), rounds)
+        costed = group_costs(points, store.replace(CENTROIDS, centroids))
+        return store.replace(COSTED_ASSIGNMENTS, costed)
+
+
 def export_coreset(points: DataFrame, output_dir: str, quotas: Quotas, shards: int) -> DataFrame:
     """Store and return a weighted coreset, a small stand-in for the points."""
     store = Store(points.sparkSession, output_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairtally.functions.hashing import DEFAULT_SEED
 from fairtally.jobs import center_models
 from fairtally.operators import assignment, center_tuning, coresets, coverage, groups, traversal
+from fairtally.operators.balanced import balanced_clusters
 from fairtally.operators.certified import certified_centers
 from fairtally.plans.staging import scratch_folder
 from fairtally.sources import tables
@@ -200,3 +201,17 @@ def stream_fair_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _points_and_centers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     points = tables.points(spark, data_dir)
     return points, coresets.coreset_centers(points, MANY_CENTERS, SHARDS)
+
+
+def group_balanced_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick 4 A and 3 B centers, and give each cluster 0.8 to 1.25 times the overall share of B."""
+    points = tables.points(spark, data_dir)
+    assigned = balanced_clusters(points, traversal.fair_fft(points, FEW_CENTERS))
+    return assigned.withColumnRenamed("id", "point_id")
+
+
+def fair_mean_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move 24 A and 8 B centers for ten rounds, to lower the worse-served group's mean cost."""
+    points, folder = tables.points(spark, data_dir), scratch_folder(spark, "fair-means")
+    assigned = center_models.publish_fair_means(points, folder, MANY_CENTERS, rounds=10)
+    return assigned.withColumnRenamed("id", "point_id")
