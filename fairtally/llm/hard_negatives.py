@@ -97,8 +97,9 @@ def mine_hard_negatives(
     windows = aggregate(positives, ["anchor_id"], windows=f"sort_array(collect_list({window}))")
     windows = snapshot(windows).frame
 
-    limits = windows.selectExpr("anchor_id", "windows.high AS highs", "array_min(windows.low) AS low")
-    asking = snapshot(anchors.frame.join(limits, "anchor_id"), values=_VALUES)
+    limits = "windows.high AS highs", "array_min(windows.low) AS low"
+    asking = anchors.frame.join(windows.selectExpr("anchor_id", *limits), "anchor_id")
+    asking = snapshot(asking, values=_VALUES)
     slotted = _search(asking, rows, _pick_slotted, mining.negatives, mining.scale)
     best = top_rows(slotted, ["anchor_id", "slot"], "score DESC, vec_id", mining.negatives)
     return _merge_suffixes(windows, best, mining.negatives)

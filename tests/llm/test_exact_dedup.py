@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pytest
 
 from fairtally.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -29,6 +32,16 @@ def test_the_longest_of_equal_texts_stays_and_ties_go_to_the_smallest_id(spark,
     assert rows_of(exact_duplicates(documents(spark, ROWS).repartition(3))) == EXPECTED
 
 
+def test_random_texts_are_grouped_as_by_a_dictionary(spark):
+    draw, groups = random.Random(1), defaultdict(list)
+    rows = [(n, "".join(draw.choices("aé😀 \n", k=draw.randint(0, 9)))) for n in range(2000)]
+    for doc_id, text in rows:
+        groups["".join(text.split())].append((-len(text), doc_id))
+    assert rows_of(exact_duplicates(documents(spark, rows), prefix_chars=2)) == sorted(
+        (n, min(own)[1], len(own), n == min(own)[1]) for own in groups.values() for _, n in own
+    )
+
+
 def test_repeated_rows_count_once_and_rows_without_an_id_are_left_out(spark):
     docs = with_clashing_columns(documents(spark, [*ROWS, ROWS[0], ROWS[3], (None, "abc")]))
     report = exact_duplicates(docs, prefix_chars=1, carry=["digest", "kept"])

@@ -28,11 +28,25 @@ def test_the_permutation_scatters_neighbours_even_among_trillions():
         FeistelPermutation(size).forward([size])
 
 
+def plain_position(number, size, seed):
+    def mix(value):
+        for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    side = next(2**bits for bits in range(33) if 4**bits >= size)
+    left, right = divmod(number, side)
+    for step in range(1, 9):
+        left, right = right, left ^ mix(right ^ mix((mix(seed) + step) % 2**64)) % side
+    number = right * side + left
+    return number if number < size else plain_position(number, size, seed)
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_shard_and_slot_follow_from_the_rank_of_the_id(spark, partitions):
     ids = [n**3 - 500 for n in range(101)]
     docs = documents(spark, [(doc_id, "same") for doc_id in ids]).repartition(partitions)
-    slots, shards = np.divmod(FeistelPermutation(len(ids), 9).forward(range(len(ids))), 8)
+    slots, shards = np.divmod([plain_position(n, len(ids), 9) for n in range(len(ids))], 8)
     assigned = assign_shards(docs, 8, seed=9).select("doc_id", "shard", "slot")
     assert rows_of(assigned) == list(zip(ids, shards, slots))
 
