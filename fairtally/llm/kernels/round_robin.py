@@ -2,64 +2,101 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from fairtally.llm.kernels.arrays import offsets_of
+from fairtally.llm.kernels.arrays import offsets_of, ranges
+
+
+class Queues(NamedTuple):
+    """The tokens, the weight and the opening deficit, from 0 to below 1, of some queues."""
+
+    size: np.ndarray
+    weight: np.ndarray
+    deficit: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Queues:
+        """Return the queues at these places."""
+        return Queues(*(values[rows] for values in self))
 
 
 class DeficitRoundRobin:
-    """The order in which the tokens of several queues are served.
+    """When the tokens of any number of queues are served.
 
     For each window, every queue that still has tokens is credited a quantum: its weight's share
     of the window. The queues then take turns to send as many whole tokens as their credit
     covers, and the rest is the deficit that they carry on. Credit is a known function of the
     window number, so a partition starts with exactly the deficits that its predecessors leave,
-    without waiting for them. No queue is ever a whole token behind its credit.
+    without waiting for them or knowing the other queues. No queue is ever a whole token behind.
 
-    Tokens are numbered through the queues laid end to end, and positions through the output.
+    The schedule needs only the totals of the classes of queues that run dry together.
     """
 
     def __init__(self, sizes: Sequence[int], weights: Sequence[float], window_tokens: int):
-        self.sizes = np.array(sizes, dtype=np.int64)
-        self.total = int(self.sizes.sum())
-        self._weights, self._window = np.array(weights, dtype=np.float64), window_tokens
-        self._firsts = offsets_of(self.sizes)
-
-        # One phase ends whenever a queue runs dry.
-        drying = np.argsort(self.sizes / self._weights, kind="stable")
-        self._spent = offsets_of(self.sizes[drying])[:-1]
-        self._active = np.cumsum(self._weights[drying][::-1])[::-1]
-        ends = self._spent + (self.sizes / self._weights)[drying] * self._active
-        self._phase_ends = np.maximum.accumulate(ends[:-1])
-
-    def sent(self, windows: np.ndarray, queues: np.ndarray) -> np.ndarray:
+        sizes, weights = np.array(sizes, dtype=np.int64), np.array(weights, dtype=np.float64)
+        self.total, self.window_tokens = int(sizes.sum()), window_tokens
+        self.windows = -(-self.total // window_tokens)
+
+        # One phase ends whenever a class runs dry. A level is the credit for a weight of 1.
+        drying = np.argsort(sizes / weights, kind="stable")
+        self._levels = np.r_[0, (sizes / weights)[drying]]
+        self._spent = offsets_of(sizes[drying])[:-1]
+        self._active = np.cumsum(weights[drying][::-1])[::-1]
+        self._phase_ends = np.maximum.accumulate(self._spent + self._levels[1:] * self._active)[:-1]
+
+    def sent(self, windows: np.ndarray, queues: Queues) -> np.ndarray:
         """Return how many tokens the queues have sent after so many windows."""
-        credited = windows * self._window
+        credited = windows * self.window_tokens
         phase = np.searchsorted(self._phase_ends, credited)
-        credit = (credited - self._spent[phase]) * self._weights[queues] / self._active[phase]
-        whole = np.minimum(credit, self.sizes[queues]).astype(np.int64)
-        return np.where(credited >= self.total, self.sizes[queues], whole)
-
-    def turns(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return the first token and the size of each turn between two positions."""
-        queues = np.arange(len(self.sizes))
-        windows = np.arange(start // self._window, (end + len(queues)) // self._window + 2)
-        sent = self.sent(windows[:, None], queues)
-        edges = sent[0].sum() + offsets_of(np.diff(sent, axis=0).ravel())
-        inside = np.clip(edges, start, end)
-        heads = (self._firsts[:-1] + sent[:-1]).ravel() + (inside - edges)[:-1]
-        sizes = np.diff(inside)
-        return heads[sizes > 0], sizes[sizes > 0]
-
-    def position_of(self, tokens: np.ndarray) -> np.ndarray:
-        """Return where in the output each token lands."""
-        queue = np.searchsorted(self._firsts, tokens, "right") - 1
-        ahead = tokens - self._firsts[queue]
+        level = (credited - self._spent[phase]) / self._active[phase]
+        credit = level.clip(self._levels[phase], self._levels[phase + 1]) * queues.weight
+        whole = np.minimum(credit + queues.deficit, queues.size).astype(np.int64)
+        return np.where(credited >= self.total, queues.size, whole)
+
+    def drift(self, queues: int) -> int:
+        """Return by how many windows all queues together can be ahead of their credit, or behind.
+
+        Each is off by under a token. With independent, uniform opening deficits, the chance that
+        the sum passes six square roots of their number is below 1e-30 (Hoeffding, 1963).
+        """
+        return math.ceil((min(queues, 6 * math.sqrt(queues)) + 1) / self.window_tokens)
+
+    def turns(
+        self, queues: Queues, first: np.ndarray, end: np.ndarray, stride: int = 1, margin: int = 0
+    ) -> tuple[np.ndarray, ...]:
+        """Cut a range of each queue's tokens by when it is sent, into ``(row, span, first, end)``.
+
+        Span s has the ``stride`` windows from ``s * stride`` on, and ``margin`` more on each side.
+        """
+        low, high = self._spans(queues, first, end - 1, stride, margin)
+        # A queue that sends in few of its spans is followed token by token.
+        sparse = end - first <= high - low
+        row = np.repeat(np.arange(len(first)), np.where(sparse, end - first, 1))
+        low, high, tokens = low[row], high[row], ranges(first[sparse], (end - first)[sparse])
+        singly = sparse[row]
+        spans = self._spans(queues.take(row[singly]), tokens, tokens, stride, margin)
+        low[singly], high[singly] = spans
+        low[1:] = np.where(row[1:] == row[:-1], np.maximum(low[1:], high[:-1] + 1), low[1:])
+
+        row, span = np.repeat(row, high - low + 1), ranges(low, high - low + 1)
+        own = queues.take(row)
+        first = np.maximum(first[row], self.sent(span * stride - margin, own))
+        end = np.minimum(end[row], self.sent((span + 1) * stride + margin, own))
+        return tuple(values[first < end] for values in (row, span, first, end))
+
+    def _spans(
+        self, queues: Queues, first: np.ndarray, last: np.ndarray, stride: int, margin: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        earliest = self._window_of(first, queues)
+        latest = earliest if last is first else self._window_of(last, queues)
+        reach = np.maximum(earliest - margin, 0), np.minimum(latest + margin, self.windows - 1)
+        return reach[0] // stride, reach[1] // stride
+
+    def _window_of(self, tokens: np.ndarray, queues: Queues) -> np.ndarray:
         window = np.zeros_like(tokens)
-        for bit in reversed(range((self.total // self._window).bit_length())):
-            window += (self.sent(window + (1 << bit), queue) <= ahead) * (1 << bit)
-        for other in range(len(self.sizes)):
-            ahead += (other != queue) * self.sent(window + (other < queue), other)
-        return ahead
+        for bit in reversed(range(self.windows.bit_length())):
+            window += (self.sent(window + (1 << bit), queues) <= tokens) * (1 << bit)
+        return window

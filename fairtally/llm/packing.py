@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairtally.functions.hashing import DEFAULT_SEED, seeded_hash
+from fairtally.functions.kernels.batches import group_bounds
 from fairtally.functions.sql import aggregate, empty_table, parameter_table
 from fairtally.llm.kernels.arrays import (
     binary_column,
@@ -19,29 +21,34 @@ from fairtally.llm.kernels.arrays import (
     offsets_of,
     ranges,
     small_batches,
+    stretches,
 )
-from fairtally.llm.kernels.round_robin import DeficitRoundRobin
+from fairtally.llm.kernels.round_robin import DeficitRoundRobin, Queues
 from fairtally.llm.plans.ids import id_and_text
-from fairtally.llm.plans.ordering import KeyRanges, shuffle_partitions
+from fairtally.llm.plans.ordering import shuffle_partitions
 from fairtally.llm.plans.storage import stage
 from fairtally.llm.tokenizing import ID_TYPE, DocumentEncoder
 from fairtally.plans.joins import lookup
-from fairtally.plans.staging import snapshot
-
-# The largest sources get a queue each, and any beyond this many are spread evenly through one.
-MOST_QUEUES = 256
+from fairtally.plans.limits import BROADCAST_BYTES, SORT_ROWS
+from fairtally.plans.running import running_totals
+from fairtally.plans.staging import Snapshot, checkpoint, snapshot
 
 # The most tokens of one document that wait in a queue together, and that a task packs at once.
 _CHUNK_TOKENS, _PART_TOKENS = 1 << 15, 1 << 22
 
-# A cell that straddles two parts goes to both; with this many, about that share is sent twice.
-_CELLS_PER_PART_AND_QUEUE = 16
+# A task that packs many short turns makes about this many pieces at most.
+_PART_PIECES = 1 << 19
 
-# Cells are sized for this many parts at least, and this many fit the default broadcast limit.
-_FEWEST_PARTS, _BROADCAST_CELLS = 256, 650_000
+# A cell that straddles two parts goes to both, so a queue has from this few to this many cells
+# for each part: as many as let their routes, of about so many bytes each, be broadcast.
+_FEWEST_CELLS, _MOST_CELLS, _ROUTE_BYTES = 2, 16, 128
 
 _STRETCH = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint"
 _CHUNKS = f"{_STRETCH}, ids binary"
+_ROUTES = (
+    "source string, cell bigint, cell_start bigint, tokens bigint, size bigint, weight double, "
+    "part int, first bigint, end bigint, own bigint"
+)
 _PIECE = f"{_STRETCH}, offset bigint"
 _SEQUENCES = f"sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<{_PIECE}>>"
 
@@ -65,38 +72,41 @@ def pack_sequences(
     every ``window`` of sequences with the sources in proportion to ``weights``. A source without
     a weight has its share of all tokens as one. Every token is packed once, so when a queue runs
     dry the others divide its room. A window of one mixes within each sequence; a longer one, such
-    as a training batch, cuts documents less often. Sources beyond the ``MOST_QUEUES`` largest
-    take turns in one queue, where each keeps its proportion to within about one document.
+    as a training batch, cuts documents less often. However many sources there are, each has a
+    deficit of its own. It opens at a seeded value, so that small sources do not all send at once.
 
     Every row is packed, whatever its id, and a repeated row twice. A null or empty text is the
-    end id alone, null is a source like any other, and further columns are ignored. The result
-    is that of one sequential pass on any partitioning. Tokens are shuffled once, from a table
-    that is left under ``spark.checkpoint.dir``, or twice if the corpus is so large that the
-    offsets of its cells pass the broadcast limit.
+    end id alone, null is a source like any other and the only one without a ``source`` column,
+    and further columns are ignored. The result is that of one sequential pass on any
+    partitioning. Tokens are shuffled once, from a table that is left under
+    ``spark.checkpoint.dir``, or twice if the routes of its cells pass the broadcast limit.
     """
     weights = dict(weights or {})
     if length < 1 or window < 1:
         raise ValueError("length and window must be at least 1")
-    if len(weights) > MOST_QUEUES or not all(0 < w < math.inf for w in weights.values()):
-        raise ValueError(f"weights must be positive and finite, and at most {MOST_QUEUES}")
+    if not all(0 < weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be positive and finite")
 
     encoder = DocumentEncoder(docs.sparkSession, tokenizer_file, end_id)
-    texts = id_and_text(docs, F.col("source").cast("string").alias("source"))
-    chunks, schedule = _queues(
-        stage(texts.mapInArrow(partial(_chunks, encoder), _CHUNKS)), weights, length * window
-    )
+    source = F.col("source") if "source" in map(str.lower, docs.columns) else F.lit(None)
+    texts = id_and_text(docs, source.cast("string").alias("source"))
+    draw = f"{seeded_hash(seed, 'doc_id', 'start', 'doc_tokens', 'ids')} >>> 1 AS draw"
+    chunks = stage(texts.mapInArrow(partial(_chunks, encoder), _CHUNKS).selectExpr("*", draw))
+    queues, schedule = _queues(chunks, weights, length * window)
     if not schedule.total:
         return empty_table(docs.sparkSession, _SEQUENCES)
-    parts = max(shuffle_partitions(docs), math.ceil(schedule.total / _PART_TOKENS))
-    part_tokens = length * math.ceil(schedule.total / parts / length)
 
-    def fill(key: tuple[pa.Scalar, ...], waiting: pa.Table) -> pa.Table:
-        first = key[0].as_py() * part_tokens
-        turns = schedule.turns(first, min(first + part_tokens, schedule.total))
-        return _fill(waiting, turns, first // length, length, pad_id, encoder.dtype)
+    turns = min(queues.rows, schedule.window_tokens)
+    fitting = min(_PART_TOKENS // schedule.window_tokens, _PART_PIECES // turns)
+    stride = max(1, min(fitting, math.ceil(schedule.windows / shuffle_partitions(docs))))
+    parts = _Parts(schedule, stride, schedule.drift(queues.rows))
+
+    def fill(waiting: pa.Table) -> pa.Table:
+        return _fill(*parts.serve(waiting, encoder.dtype), length, pad_id, encoder.dtype)
 
-    routed = _route(chunks, schedule, part_tokens, seed).repartitionById(parts, F.col("part"))
-    return routed.groupBy("part").applyInArrow(fill, _SEQUENCES)
+    deficit = f"({seeded_hash(seed, 'source')} >>> 40) / {1 << 24} AS deficit"
+    routed = _route(chunks, queues, parts, deficit).repartitionById(parts.count, F.col("part"))
+    return routed.selectExpr("*", deficit).groupBy("part").applyInArrow(fill, _SEQUENCES)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
@@ -133,108 +143,144 @@ def _chunks(
 
 def _queues(
     chunks: DataFrame, weights: dict[str | None, float], window_tokens: int
-) -> tuple[DataFrame, DeficitRoundRobin]:
-    """Add each chunk's ``queue``, and plan the service of those queues."""
-    sources = snapshot(
-        aggregate(chunks, ["source"], tokens="sum(length)"), total="coalesce(sum(tokens), 0)"
-    )
-    total, named = sources.metrics["total"], [name for name in weights if name is not None]
-    weighted = F.when(F.isnull("source"), None in weights).otherwise(F.col("source").isin(named))
-    own = sources.frame.orderBy(weighted.desc(), F.desc("tokens"), "source").take(MOST_QUEUES)
-
-    sizes = [tokens for _, tokens in own]
-    shares = [weights.get(source, tokens / total) for source, tokens in own]
-    if rest := total - sum(sizes):
-        sizes, shares = [*sizes, rest], [*shares, rest / total]
-    numbers = parameter_table(
+) -> tuple[Snapshot, DeficitRoundRobin]:
+    """Return each source's ``size`` and ``weight``, and the plan of their service.
+
+    Sources without a given weight run dry together, so only their sum is gathered.
+    """
+    given = parameter_table(
         chunks.sparkSession,
-        "name string, queue bigint",
-        name=[source for source, _ in own],
-        queue=range(len(own)),
+        "named string, given double",
+        named=weights,
+        given=map(float, weights.values()),
     )
-    queued = chunks.join(F.broadcast(numbers), F.expr("source <=> name"), "left").drop("name")
-    return queued.fillna({"queue": len(own)}), DeficitRoundRobin(sizes, shares, window_tokens)
-
-
-def _route(
-    chunks: DataFrame, schedule: DeficitRoundRobin, part_tokens: int, seed: int
-) -> DataFrame:
-    """Give each chunk the ``part`` or parts of the output that may need it.
-
-    Queues are hashed into small cells, and only the cells' totals are summed up in order. That
-    tells where each cell starts in its queue, and so which parts draw on it. A shared queue is
-    ordered by ``progress`` instead, both across its cells and within them.
+    sizes = aggregate(chunks, ["source"], size="sum(length)")
+    sizes = checkpoint(sizes.join(given, F.expr("source <=> named"), "left"))
+    classes = sorted(aggregate(sizes, ["named", "given"], size="sum(size)").collect(), key=str)
+    total = sum(one.size for one in classes)
+    shares = [one.given or one.size / total for one in classes]
+    weighed = sizes.selectExpr("source", "size", f"coalesce(given, size / {total or 1}L) AS weight")
+    schedule = DeficitRoundRobin([one.size for one in classes], shares, window_tokens)
+    return snapshot(weighed), schedule
+
+
+def _route(chunks: DataFrame, queues: Snapshot, parts: _Parts, deficit: str) -> DataFrame:
+    """Send each ``part`` of the output the ids that it may need, and a row with its ``position``.
+
+    A queue is cut into cells by its seeded order, and only the cells' totals are summed up. That
+    tells where each cell starts in its queue, and so which parts draw on which of its ids. A chunk
+    is sent without the ``skip`` ids before those, and without the ids after them.
     """
-    firsts = ", ".join(f"{n}L" for n in offsets_of(-(-schedule.sizes // _cell_tokens(schedule))))
-    low, high = f"array({firsts})[int(queue)]", f"array({firsts})[int(queue) + 1]"
-    draw = seeded_hash(seed, "doc_id", "start", "doc_tokens")
-    cell = f"{low} + pmod({draw}, {high} - {low}) AS cell"
-    placed = chunks.selectExpr("*", "0D AS progress", cell)
-    if len(schedule.sizes) > MOST_QUEUES:
-        cell = f"least({low} + floor(progress * ({high} - {low})), {high} - 1) AS cell"
-        shared = _with_progress(chunks.where(f"queue = {MOST_QUEUES}"), draw, seed)
-        shared = stage(shared.selectExpr("*", cell))
-        placed = placed.where(f"queue < {MOST_QUEUES}").unionByName(shared)
-
-    totals = snapshot(aggregate(placed, ["cell", "queue"], tokens="sum(length)"))
-    blocks = KeyRanges(totals.frame, "cell", totals.rows)
-    carried, _ = blocks.starts(blocks.labelled("block").groupBy("block").sum("tokens"), "block")
-    within = F.expr("sum(tokens) OVER (PARTITION BY block ORDER BY cell) - tokens")
-    cells = blocks.partitioned("block").withColumn("cell_start", carried + within)
-
-    @F.arrow_udf("int")
-    def part_of(token: pa.Array) -> pa.Array:
-        return pa.array(schedule.position_of(token.to_numpy()) // part_tokens, pa.int32())
-
-    ends = {"low": part_of("cell_start"), "high": part_of(F.expr("cell_start + tokens - 1"))}
-    routes = snapshot(cells.withColumns(ends).select("cell", "cell_start", *ends))
-    routed = lookup(placed, routes, ["cell"])
-    return routed.selectExpr("*", "explode(sequence(low, high)) AS part").drop(
-        "queue", "cell", "low", "high"
+    room = BROADCAST_BYTES.of(chunks) // (_ROUTE_BYTES * queues.rows * parts.count) - 1
+    per_queue = parts.count * (room if _FEWEST_CELLS <= room < _MOST_CELLS else _MOST_CELLS)
+    placed = chunks.selectExpr("*", f"draw DIV {2**63 // per_queue + 1}L AS cell")
+    cells = _with_starts(aggregate(placed, ["source", "cell"], tokens="sum(length)"))
+    cells = lookup(cells, queues, ["source"]).selectExpr("*", deficit)
+    routes = snapshot(cells.mapInArrow(parts.routes, _ROUTES))
+
+    sums = aggregate(routes.frame, ["part"], own="sum(own)")
+    positions = running_totals(sums, "part", through=("sum", "own"))
+    skip = "greatest(0, first - cell_start - (tokens - length))"
+    routed = lookup(placed, routes, ["source", "cell"])
+    routed = routed.selectExpr("*", "octet_length(ids) DIV length AS width", f"{skip} AS skip")
+    wanted = "least(length, end - cell_start) - skip"
+    needed = F.expr(f"substring(ids, int(width * skip + 1), int(width * ({wanted})))")
+    routed = routed.withColumn("ids", needed).drop("cell", "tokens", "first", "end", "own", "width")
+    headers = positions.selectExpr("part", "through - own AS position")
+    return routed.unionByName(headers, allowMissingColumns=True)
+
+
+def _with_starts(cells: DataFrame) -> DataFrame:
+    """Add each ``cell_start`` in two levels, so that no task sorts all the cells of a source."""
+    blocks = checkpoint(cells.selectExpr("*", f"cell DIV {SORT_ROWS.of(cells)} AS block"))
+    carried = aggregate(blocks, ["source", "block"], tokens="sum(tokens)").selectExpr(
+        "source AS of_source",
+        "block AS of_block",
+        "sum(tokens) OVER (PARTITION BY source ORDER BY block) - tokens AS carried",
     )
+    within = "sum(tokens) OVER (PARTITION BY source, block ORDER BY cell) - tokens"
+    joined = blocks.join(carried, F.expr("source <=> of_source AND block = of_block"))
+    return joined.selectExpr(*cells.columns, f"carried + {within} AS cell_start")
 
 
-def _with_progress(chunks: DataFrame, draw: str, seed: int) -> DataFrame:
-    """Add each chunk's running share of its own source's tokens, in seeded order.
+def _queues_of(rows: pa.Table | pa.RecordBatch) -> Queues:
+    return Queues(*(rows[name].to_numpy() for name in Queues._fields))
 
-    Each source reads that share at a seeded point within its chunks. With one point for all, the
-    sources that have a single chunk would come in one lump.
-    """
-    order = f"ORDER BY {draw}, doc_id, start, doc_tokens, ids"
-    rows = f"PARTITION BY source {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    point = f"pmod({seeded_hash(seed, 'source')}, {1 << 52}) / {1 << 52}"
-    reached = f"sum(length) OVER ({rows} CURRENT ROW) - {point} * length"
-    total = f"sum(length) OVER ({rows} UNBOUNDED FOLLOWING)"
-    return chunks.selectExpr("*", f"({reached}) / {total} AS progress")
 
+@dataclass(frozen=True)
+class _Parts:
+    """The output in parts of ``stride`` windows, each of which is packed by one task.
 
-def _cell_tokens(schedule: DeficitRoundRobin) -> int:
-    """Size cells finely, or coarser if that saves a shuffle for less than it sends twice.
-
-    The size decides the order of a queue, so it depends on the corpus and on no setting.
+    Queues send whole tokens, so what they have sent drifts a little from their credit. A part is
+    therefore given the turns of ``margin`` more windows on each side, and cuts its own from those.
     """
-    drawn = min(_PART_TOKENS, schedule.total // _FEWEST_PARTS) // len(schedule.sizes)
-    fitting = schedule.total // _BROADCAST_CELLS
-    return max(1, drawn // _CELLS_PER_PART_AND_QUEUE, fitting if 2 * fitting <= drawn else 0)
+
+    schedule: DeficitRoundRobin
+    stride: int
+    margin: int
+
+    @property
+    def count(self) -> int:
+        return math.ceil(self.schedule.windows / self.stride)
+
+    def routes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yield the range of each cell that a part is given; the next lacks its ``own`` tokens."""
+        for batch in batches:
+            for rows in stretches(batch["tokens"].to_numpy(), _PART_PIECES):
+                yield self._routes(batch[rows])
+
+    def _routes(self, cells: pa.RecordBatch) -> pa.RecordBatch:
+        queues, start = _queues_of(cells), cells["cell_start"].to_numpy()
+        bounds = start, start + cells["tokens"].to_numpy()
+        row, part, first, end = self.schedule.turns(queues, *bounds, self.stride, self.margin)
+        later = self.schedule.sent((part + 1) * self.stride - self.margin, queues.take(row))
+        added = part.astype(np.int32), first, end, later.clip(first, end) - first
+        kept = cells.select(["source", "cell", "cell_start", "tokens", "size", "weight"])
+        names = [*kept.column_names, "part", "first", "end", "own"]
+        return pa.record_batch([*kept.take(row).columns, *added], names)
+
+    def serve(self, given: pa.Table, dtype: str) -> tuple[pa.Table, np.ndarray, np.ndarray, int]:
+        """Return a part's chunks, the head and size of its turns in their ids, and its position."""
+        position = given["position"].drop_null()[0].as_py()
+        order = ("source", "draw", "doc_id", "start")
+        waiting = given.filter(given["ids"].is_valid()).sort_by([(n, "ascending") for n in order])
+        waiting = waiting.combine_chunks()
+        cells = group_bounds(waiting, ["source", "cell_start"])
+        before = offsets_of(waiting["length"].to_numpy())
+        first = waiting["cell_start"].to_numpy() + waiting["skip"].to_numpy()
+        first += before[:-1] - np.repeat(before[cells[:-1]], np.diff(cells))
+        _, held = flatten(waiting["ids"].chunk(0), dtype)
+
+        schedule, queues = self.schedule, _queues_of(waiting)
+        windows = self.stride * (given["part"][0].as_py() + np.arange(2))
+        low = np.maximum(first, schedule.sent(windows[0] - self.margin, queues))
+        high = np.minimum(first + np.diff(held), schedule.sent(windows[1] + self.margin, queues))
+        used = np.flatnonzero(low < high)
+        row, window, head, end = schedule.turns(queues.take(used), low[used], high[used])
+        served = np.argsort(window, kind="stable")
+        edges = position + offsets_of((end - head)[served])
+
+        start, stop = np.minimum(windows * schedule.window_tokens, schedule.total)
+        if edges[0] > start or edges[-1] < stop:
+            raise RuntimeError("the queues drifted further from their credit than is possible")
+        inside = edges.clip(start, stop)
+        heads = (head + (held[:-1] - first)[used[row]])[served] + (inside - edges)[:-1]
+        sizes = np.diff(inside)
+        return waiting, heads[sizes > 0], sizes[sizes > 0], start
 
 
 def _fill(
     waiting: pa.Table,
-    turns: tuple[np.ndarray, np.ndarray],
-    first_sequence: int,
+    heads: np.ndarray,
+    sizes: np.ndarray,
+    position: int,
     length: int,
     pad_id: int,
     dtype: str,
 ) -> pa.Table:
-    """Serve the turns of one part from its chunks, and cut the outcome into sequences."""
-    order = ("cell_start", "progress", "doc_id", "start", "doc_tokens", "source", "ids")
-    waiting = waiting.sort_by([(name, "ascending") for name in order]).combine_chunks()
+    """Take the turns of one part from its chunks, and cut the outcome into sequences."""
     held, offsets = flatten(waiting["ids"].chunk(0), dtype)
-    cell_starts, first_chunks = np.unique(waiting["cell_start"].to_numpy(), return_index=True)
-
-    heads, sizes = turns
-    cell = np.searchsorted(cell_starts, heads, "right") - 1
-    taken = ranges(offsets[first_chunks[cell]] + heads - cell_starts[cell], sizes)
+    taken = ranges(heads, sizes)
     ids = np.full(-(-len(taken) // length) * length, pad_id, dtype=ID_TYPE)
     ids[: len(taken)] = held[taken]
 
@@ -253,7 +299,7 @@ def _fill(
     pieces = {
         "doc_id": of_chunk("doc_id"),
         "source": of_chunk("source"),
-        "start": of_chunk("start").to_numpy() + taken[at] - offsets[chunk],
+        "start": np.add(of_chunk("start"), of_chunk("skip")) + taken[at] - offsets[chunk],
         "length": np.diff(at, append=len(taken)),
         "doc_tokens": of_chunk("doc_tokens"),
         "offset": at % length,
@@ -261,7 +307,7 @@ def _fill(
     edges = np.arange(0, len(ids) + 1, length)
     return pa.table(
         {
-            "sequence_id": first_sequence + np.arange(len(edges) - 1),
+            "sequence_id": position // length + np.arange(len(edges) - 1),
             "n_tokens": np.diff(np.minimum(edges, len(taken))),
             "ids": binary_column(ids, edges),
             "pieces": pa.ListArray.from_arrays(

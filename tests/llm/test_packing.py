@@ -6,9 +6,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from fairtally.llm import packing
-from fairtally.llm.kernels.arrays import ranges
-from fairtally.llm.kernels.round_robin import DeficitRoundRobin
+from fairtally.llm.kernels.round_robin import DeficitRoundRobin, Queues
 from fairtally.llm.packing import pack_sequences
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
@@ -22,7 +20,8 @@ from tests.support import rows_of
 
 TOKENIZER = "byte_bpe_50k.json"
 MIXED = [(n, prose(n, 5 + n % 60), ["web", "web", "code", "books"][n % 4]) for n in range(200)]
-QUEUES = st.lists(st.tuples(st.integers(1, 300), st.floats(1e-6, 1e6)), min_size=1, max_size=12)
+QUEUE = st.tuples(st.integers(1, 300), st.floats(1e-6, 1e6), st.floats(0, 0.999))
+QUEUES = st.lists(QUEUE, min_size=1, max_size=12)
 
 
 def pack(docs, **options):
@@ -51,24 +50,47 @@ def tokens_of(sequences, source):
     return np.array([sum(p.length for p in s.pieces if p.source == source) for s in sequences])
 
 
-def test_the_schedule_is_that_of_a_sequential_pass_with_deficit_counters():
-    quanta, deficits, order = [4.625, 2.25, 0.875, 0.25], [0.0] * 4, []
-    for _ in range(16):
+def sequential_order(quanta, deficits, windows):
+    order, deficits = [], list(deficits)
+    for _ in range(windows):
         for queue, quantum in enumerate(quanta):
             sent, deficits[queue] = divmod(deficits[queue] + quantum, 1)
             order += [queue] * int(sent)
+    return order
+
+
+def served_tokens(schedule, queues, first, end, *spans):
+    turns = zip(*schedule.turns(queues, first, end, *spans))
+    return sorted((span, row, token) for row, span, *ends in turns for token in range(*ends))
+
+
+@pytest.mark.parametrize("deficits", [[0, 0, 0, 0], [0.5, 0.875, 0, 0.75]])
+def test_the_schedule_is_that_of_a_sequential_pass_with_deficit_counters(deficits):
+    quanta = [4.625, 2.25, 0.875, 0.25]
+    order = sequential_order(quanta, deficits, 16)
     sizes = np.bincount(order)
-    tokens = ranges(*DeficitRoundRobin(sizes, quanta, 8).turns(0, len(order)))
-    assert np.searchsorted(sizes.cumsum(), tokens, "right").tolist() == order
+    queues = Queues(sizes, np.array(quanta), np.array(deficits))
+    served = served_tokens(DeficitRoundRobin(sizes, quanta, 8), queues, 0 * sizes, sizes)
+    assert [queue for _, queue, _ in served] == order
 
 
 @examples(deadline=None, max_examples=300)
-@given(QUEUES, st.integers(1, 40), st.floats(0, 1))
-def test_a_schedule_serves_every_token_once_wherever_it_is_taken_up(queues, window, cut):
-    schedule = DeficitRoundRobin(*zip(*queues), window)
-    total, cut = schedule.total, int(cut * schedule.total)
-    tokens = np.r_[ranges(*schedule.turns(0, cut)), ranges(*schedule.turns(cut, total))]
-    assert sorted(tokens) == schedule.position_of(tokens).tolist() == list(range(total))
+@given(QUEUES, st.integers(1, 40), st.integers(1, 9), st.integers(0, 3))
+def test_a_schedule_serves_every_token_once_wherever_it_is_taken_up(some, window, stride, margin):
+    queues = Queues(*map(np.array, zip(*some)))
+    schedule = DeficitRoundRobin(queues.size, queues.weight, window)
+    served = served_tokens(schedule, queues, 0 * queues.size, queues.size)
+    for queue, size in enumerate(queues.size):
+        assert [token for _, own, token in served if own == queue] == list(range(size))
+    drift = schedule.drift(len(some))
+    assert all(abs(position // window - at) <= drift for position, (at, *_) in enumerate(served))
+    assert served_tokens(schedule, queues, 0 * queues.size, queues.size, stride, margin) == sorted(
+        {
+            (near // stride, *token)
+            for at, *token in served
+            for near in range(max(0, at - margin), min(at + margin + 1, schedule.windows))
+        }
+    )
 
 
 def test_every_sequence_has_the_corpus_mixture_on_any_partitioning(spark):
@@ -96,17 +118,14 @@ def test_weights_hold_for_each_window_until_a_queue_runs_dry(spark):
     assert np.abs(books[dry + 1 : dry + 6] - 200).max() < 3
 
 
-def test_odd_rows_are_all_packed_even_with_more_sources_than_queues(
-    spark, monkeypatch, split_plans
-):
-    monkeypatch.setattr(packing, "MOST_QUEUES", 3)
+def test_odd_rows_are_all_packed(spark, split_plans):
     rows = [*ODD_DOCUMENTS, ODD_DOCUMENTS[4], (None, "no id", None), (None, "so it", None)]
     sequences = pack(with_clashing_columns(documents(spark, rows)), weights={None: 2})
     assert_complete(sequences, rows, 2048)
 
 
-def test_sources_that_share_a_queue_each_keep_their_proportion(spark):
-    large = [(prose(n, 100), f"large-{n}") for n in range(packing.MOST_QUEUES)]
+def test_small_sources_among_many_large_ones_each_keep_their_proportion(spark):
+    large = [(prose(n, 100), f"large-{n}") for n in range(256)]
     small = [("a b c", f"small-{n % 8}") for n in range(400)]
     lone = [("a b c", f"lone-{n}") for n in range(100)]
     rows = [(doc_id, *row) for doc_id, row in enumerate(large + small + lone)]
@@ -115,11 +134,34 @@ def test_sources_that_share_a_queue_each_keep_their_proportion(spark):
     filled = np.cumsum([sequence.n_tokens for sequence in sequences])
     for n in range(8):
         served = tokens_of(sequences, f"small-{n}").cumsum()
-        two_documents = 2 * served[-1] / 50
-        assert np.abs(served - filled * served[-1] / filled[-1]).max() < two_documents
+        share = served[-1] / filled[-1]
+        assert np.abs(served - filled * share).max() < 2048 * share + 1 < 8
     assert pack(documents(spark, rows[::-1]).repartition(5)) == sequences
 
 
+@pytest.mark.parametrize("count", [400, 5000])
+def test_every_source_stays_within_a_turn_of_a_sequential_pass(spark, count):
+    text, size = " a" * 499, 500
+    weights = {f"{n:04}": 1.0 for n in range(count)}
+    docs = documents(spark, [(n, text, source) for n, source in enumerate(weights)])
+    packed = pack_sequences(docs, TOKENIZER, end_id=1, weights=weights)
+    pieces = packed.selectExpr("sequence_id", "inline(arrays_zip(pieces.doc_id, pieces.length))")
+    sequence, source, length = (column.to_numpy() for column in pieces.toArrow().columns)
+    served = np.zeros((sequence.max() + 1, count), dtype=int)
+    np.add.at(served, (sequence, source), length)
+    assert (served.sum(axis=0) == size).all() and (served.sum(axis=1)[:-1] == 2048).all()
+
+    order = sequential_order([2048 / count] * count, [0] * count, len(served) + 3)[: count * size]
+    expected = np.zeros_like(served)
+    np.add.at(expected, (np.arange(len(order)) // 2048, order), 1)
+    assert np.abs((served - expected).cumsum(axis=0)).max() <= 2048 // count + 2
+
+
+def test_documents_without_a_source_column_are_one_source(spark):
+    rows = [(doc_id, text, None) for doc_id, text, _ in MIXED]
+    assert_complete(pack(documents(spark, rows).drop("source"), length=64), rows, 64)
+
+
 def test_an_empty_table(spark):
     assert rows_of(pack_sequences(documents(spark, []), TOKENIZER, end_id=1)) == []
 
