@@ -29,12 +29,17 @@ class Trees:
 
 
 def boost(
-    features: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.25
+    features: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray | float = 1.0,
+    trees: int = 40,
+    depth: int = 3,
+    rate: float = 0.25,
 ) -> Trees:
     """Fit each tree to the gradient of those before it, level by level from histograms."""
     edges = np.array([_bin_edges(column) for column in features.T])
     bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, features.T, strict=True)])
-    base = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+    base = float(np.log((np.sum(weights * labels) + 0.5) / (np.sum(weights * (1 - labels)) + 0.5)))
     inner, rows = 2**depth - 1, np.arange(len(labels))
     model = Trees(
         base,
@@ -45,7 +50,8 @@ def boost(
     margin = np.full(len(labels), base)
     for tree in range(trees):
         chance = 1 / (1 + np.exp(-margin))
-        slope, curve, node = labels - chance, chance * (1 - chance), np.zeros(len(labels), np.intp)
+        slope, curve = weights * (labels - chance), weights * chance * (1 - chance)
+        node = np.zeros(len(labels), np.intp)
         for width in (2**level for level in range(depth)):
             feature, cut = _best_splits(bins, node, width, slope, curve)
             model.feature[tree, width - 1 : 2 * width - 1] = feature
@@ -83,11 +89,13 @@ def _best_splits(
     return np.divmod(gain.reshape(width, -1).argmax(axis=1), _BINS)
 
 
-def isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def isotonic(
+    margins: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Return the knots of the best non-decreasing fit, by pooling adjacent violators."""
     values, place = np.unique(margins, return_inverse=True)
     pools: list[tuple[float, float, float, float]] = []
-    tallies = np.bincount(place, labels), np.bincount(place)
+    tallies = (np.bincount(place, weights * each) for each in (labels, np.ones(len(labels))))
     for high, hits, size in zip(values, *tallies, strict=True):
         low = high
         while pools and pools[-1][2] * size >= hits * pools[-1][3]:

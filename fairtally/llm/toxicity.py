@@ -22,7 +22,8 @@ from fairtally.llm.kernels.arrays import run_bounds, small_batches, text_slices
 from fairtally.llm.kernels.boosting import Trees, boost, isotonic
 from fairtally.llm.kernels.text_features import Words
 from fairtally.llm.plans.ids import id_and_text, join_by_id, whole_text
-from fairtally.plans.staging import Snapshot, snapshot
+from fairtally.plans.joins import lookup
+from fairtally.plans.staging import checkpoint, measure, snapshot
 
 _FOLDS = 5
 
@@ -30,10 +31,13 @@ _FOLDS = 5
 # strongest one's evidence. Other terms earn nothing from it.
 _TERMS_CREDITED, _SHARE_CREDITED = 2, 0.4
 
-# Near copies are known by agreeing in so many min-hashes of their word pairs.
-_FAMILY_HASHES = 2
+# Texts are taken for a family if they agree in so many min-hashes of their word pairs, and in
+# their length to so many words.
+_FAMILY_HASHES, _FAMILY_WORDS = 2, 16
+
+# The weight that the members of a family share. Whole numbers add up alike in any order.
+_FAMILY_WEIGHT = 1 << 30
 
-_LONGEST_TERM = 64
 _COUNTS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
 
 
@@ -72,89 +76,99 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_rows: int = 20_000,
-    lexicon_terms: int = 10_000,
-    seed: int = DEFAULT_SEED,
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, seed: int = DEFAULT_SEED
 ) -> ToxicityModel:
-    """Fit a model on at most ``sample_rows`` documents that ``(doc_id, toxic)`` labels mark.
-
-    The sample is drawn by a hash of the id. Its texts stay on the executors; only the counts of
-    the ``lexicon_terms`` best terms and one row of features per text are gathered. Those rows
-    use a lexicon learned on other folds, and the calibration uses trees fitted on other folds,
-    so neither step is shown an answer that it has already seen.
+    """Fit a model on the :func:`labelled_sample`; ``sample_rows`` is its only bound.
 
-    Null ids and labels teach nothing. An id that occurs twice counts once, as toxic if either
-    label says so, and so do copies and most near copies with one label. With no toxic example,
-    or no labels at all, every score is 0.
+    The texts stay on the executors; only the lexicon and one row of features per text are
+    gathered. Those rows use a lexicon learned on other folds, and the calibration uses trees
+    fitted on other folds, so neither step is shown an answer that it has already seen. With no
+    toxic example, or no labels at all, every score is 0.
     """
-    if sample_rows < 1 or lexicon_terms < 1:
-        raise ValueError("sample_rows and lexicon_terms must be at least 1")
-    sample = _sample(docs, labels, sample_rows, seed)
-    lexicon, evidence = _learn_lexicon(sample, lexicon_terms)
-
-    describe = partial(_describe, lexicon, evidence)
-    rows = sample.frame.mapInArrow(describe, "toxic int, draw bigint, fold int, row array<double>")
-    rows = rows.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    sample = labelled_sample(docs, labels, sample_rows, seed)
+    lexicon, evidence = _learn_lexicon(sample)
+
+    schema = "doc_id bigint, toxic int, fold int, weight bigint, row array<double>"
+    rows = sample.mapInArrow(partial(_describe, lexicon, evidence), schema)
+    rows = rows.toArrow().sort_by("doc_id")
     width = Words(pa.array([""])).features(lexicon, evidence, np.zeros(1, np.intp)).shape[1]
     features = rows["row"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     toxic, folds = rows["toxic"].to_numpy(), rows["fold"].to_numpy()
+    weights = rows["weight"].to_numpy() / _FAMILY_WEIGHT
 
     margins = np.empty(len(toxic))
     for held in (folds == fold for fold in range(_FOLDS)):
-        margins[held] = boost(features[~held], toxic[~held]).margins(features[held])
-    return ToxicityModel(lexicon, evidence[-1], boost(features, toxic), isotonic(margins, toxic))
+        margins[held] = boost(features[~held], toxic[~held], weights[~held]).margins(features[held])
+    trees, calibration = boost(features, toxic, weights), isotonic(margins, toxic, weights)
+    return ToxicityModel(lexicon, evidence[-1], trees, calibration)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, most: int, seed: int) -> Snapshot:
-    """Return one labelled text of each family as ``(text, toxic, draw, fold)``."""
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, sample_rows: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw, by a hash of the id, at most so many documents that ``(doc_id, toxic)`` labels mark.
+
+    The columns are ``(text, doc_id, toxic, fold, weight)``, and every drawn document is there.
+    Likely near copies lie in one fold, and those with one label share the weight of one text, so
+    that a flood does not drown the other examples. Null ids and labels teach nothing. An id that
+    occurs twice counts once, as toxic if either label says so.
+    """
+    if sample_rows < 1:
+        raise ValueError("sample_rows must be at least 1")
     texts = id_and_text(docs)
     marks = labels.selectExpr("bigint(doc_id) AS doc_id", "int(boolean(toxic)) AS toxic").dropna()
     marks = aggregate(marks, ["doc_id"], toxic="max(toxic)")
     present = marks.join(texts.select("doc_id").distinct(), "doc_id")
-    chosen = snapshot(present.orderBy(F.expr(seeded_hash(seed, "doc_id"))).limit(most))
+    chosen = snapshot(present.orderBy(F.expr(seeded_hash(seed, "doc_id"))).limit(sample_rows))
 
     labelled = join_by_id(texts, chosen, "inner").withColumn("text", F.make_valid_utf8("text"))
     single = aggregate(labelled, ["doc_id", "toxic"], text="max(text)")
     pairs = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1)))"
-    family = seeded_hash(seed, f"slice(sort_array(array_distinct({pairs})), 1, {_FAMILY_HASHES})")
-    split = single.selectExpr("*", "split(text, ' ') AS words").selectExpr("*", f"{family} AS draw")
-    different = aggregate(split, ["draw", "toxic"], text="max(text)").selectExpr(
-        "text", "toxic", "draw", f"int(pmod(draw, {_FOLDS})) AS fold"
+    least = f"slice(sort_array(array_distinct({pairs})), 1, {_FAMILY_HASHES})"
+    family = f"{seeded_hash(seed, least, f'size(words) DIV {_FAMILY_WORDS}')} AS family"
+    related = single.selectExpr("*", "split(text, ' ') AS words").selectExpr("*", family)
+    related = checkpoint(related.drop("words"))
+    shares = aggregate(related, ["family", "toxic"], weight=f"{_FAMILY_WEIGHT} DIV count(*)")
+    return lookup(related, snapshot(shares), ["family", "toxic"]).selectExpr(
+        "text", "doc_id", "toxic", f"int(pmod(family, {_FOLDS})) AS fold", "weight"
     )
-    sizes = {name: f"count_if(2 * fold + toxic = {i})" for i, name in enumerate(_COUNTS)}
-    return snapshot(different, **sizes)
 
 
-def _learn_lexicon(sample: Snapshot, most: int) -> tuple[pa.Array, np.ndarray]:
-    """Return terms and their evidence: a row learned without each fold, and a last one on all."""
+def _learn_lexicon(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """Return terms and their evidence: a row learned without each fold, and a last one on all.
+
+    Only the strongest terms of a toxic text are credited, so that their mere companions drop out.
+    """
+    share = f"coalesce(sum(IF(2 * fold + toxic = {{}}, weight, 0)), 0) / {_FAMILY_WEIGHT}"
+    sizes = measure(sample, **{name: share.format(i) for i, name in enumerate(_COUNTS)})
     schema = ", ".join(["term string", *(f"{name} bigint" for name in _COUNTS)])
-    counted = sample.frame.mapInArrow(_count_terms, schema)
-    counted = counted.where(f"octet_length(term) BETWEEN 1 AND {_LONGEST_TERM}")
-    totals = aggregate(counted, ["term"], **{name: f"sum({name})" for name in _COUNTS})
-    variants = ", ".join(_evidence(sample.metrics, without) for without in range(_FOLDS + 1))
+    counted = sample.mapInArrow(_count_terms, schema).where("term != ''")
+    totals = aggregate(counted, ["term"], **{n: f"sum({n}) / {_FAMILY_WEIGHT}" for n in _COUNTS})
+    variants = ", ".join(_evidence(sizes, without) for without in range(_FOLDS + 1))
     weighed = totals.where(f"{' + '.join(_COUNTS[1::2])} > 1").selectExpr(
-        "term", f"array({variants}) AS evidence"
+        "term", f"posexplode(array({variants})) AS (variant, evidence)"
     )
-    best = weighed.where("array_max(evidence) > 0").orderBy(F.array_max("evidence").desc(), "term")
-    best = best.limit(most).toArrow()
-    terms = best["term"].combine_chunks()
-    evidence = best["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1).T
 
-    credits = sample.frame.where("toxic = 1").mapInArrow(
-        partial(_credit_terms, terms, evidence), "variant bigint, entry int"
-    )
-    earned = np.zeros(evidence.shape, dtype=bool)
-    earned[tuple(column.to_numpy() for column in credits.distinct().toArrow().columns)] = True
-    kept = earned.any(axis=0)
-    return terms.filter(pa.array(kept)), (evidence * earned)[:, kept]
+    held = sample.where("toxic = 1").mapInArrow(_list_terms, "doc_id bigint, fold int, term string")
+    rivals = "OVER (PARTITION BY doc_id, variant ORDER BY evidence DESC, term)"
+    leading = f"row_number() {rivals} <= {_TERMS_CREDITED}"
+    close = f"evidence >= {double(_SHARE_CREDITED)} * max(evidence) {rivals}"
+    suspects = lookup(held, snapshot(weighed.where("evidence > 0")), ["term"])
+    credits = suspects.where("fold != variant").selectExpr("*", f"{leading} OR {close} AS credited")
+    earned = credits.where("credited").select("term", "variant", "evidence").distinct().toArrow()
+
+    earned = earned.sort_by("term")
+    terms = earned["term"].combine_chunks().dictionary_encode()
+    evidence = np.zeros((_FOLDS + 1, len(terms.dictionary)))
+    evidence[earned["variant"].to_numpy(), terms.indices.to_numpy()] = earned["evidence"]
+    return terms.dictionary, evidence
 
 
-def _evidence(sizes: dict[str, int], without: int) -> str:
+def _evidence(sizes: dict[str, float], without: int) -> str:
     """Return SQL for the log-likelihood ratio of a term's toxic share against that of all texts.
 
-    It is 0 unless the term is in two toxic texts, and its share is halfway from the usual to 1.
+    It is 0 unless over one toxic family has the term, and its share is halfway from the usual
+    to 1.
     """
     folds = [fold for fold in range(_FOLDS) if fold != without]
     toxic, clean = (f"({' + '.join(f'{kind}_{f}' for f in folds)})" for kind in ("toxic", "clean"))
@@ -165,38 +179,29 @@ def _evidence(sizes: dict[str, int], without: int) -> str:
     return f"IF({toxic} > 1 AND 2 * {share} >= 1 + {usual}, {ratio}, 0D)"
 
 
+def _holders(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Return the different terms, and each pair of a term and a row that has it."""
+    words = Words(texts)
+    terms = words.terms.dictionary_encode()
+    codes = terms.indices.to_numpy().astype(np.int64)[words.code]
+    pairs = np.sort(codes * len(texts) + words.row)
+    return terms.dictionary, *np.divmod(pairs[run_bounds(pairs)[:-1]], len(texts))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the texts of each fold and label that hold each term."""
+    """Add up the weights of the texts of each fold and label that hold each term."""
     for batch in small_batches(batches):
-        words = Words(batch["text"])
-        terms = words.terms.dictionary_encode()
-        codes = terms.indices.to_numpy().astype(np.int64)[words.code]
-        pairs = np.sort(codes * len(batch) + words.row)
-        term, row = np.divmod(pairs[run_bounds(pairs)[:-1]], len(batch))
-        kind = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        size = len(terms.dictionary)
-        counts = np.bincount(kind[row] * size + term, minlength=len(_COUNTS) * size)
-        columns = [terms.dictionary, *np.split(counts, len(_COUNTS))]
+        terms, term, row = _holders(batch["text"])
+        cell = (2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy())[row] * len(terms) + term
+        counts = np.bincount(cell, batch["weight"].to_numpy()[row], len(_COUNTS) * len(terms))
+        columns = [terms, *np.split(counts.astype(np.int64), len(_COUNTS))]
         yield pa.record_batch(columns, ["term", *_COUNTS])
 
 
-def _credit_terms(
-    terms: pa.Array, evidence: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Name the strongest terms of each toxic text, so that their mere companions drop out."""
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        words = Words(batch["text"])
-        at, entries = words.find(terms)
-        rows, entries = np.unique(np.stack([words.row[at], entries]), axis=1)
-        for variant, weights in enumerate(evidence):
-            usable = (batch["fold"].to_numpy()[rows] != variant) & (weights[entries] > 0)
-            row, entry = rows[usable], entries[usable]
-            ranked = entry[np.lexsort((-weights[entry], row))]
-            first = np.searchsorted(row, row)
-            leading = np.arange(len(row)) - first < _TERMS_CREDITED
-            close = weights[ranked] >= _SHARE_CREDITED * weights[ranked[first]]
-            best = np.unique(ranked[leading | close]).astype(np.int32)
-            yield pa.record_batch({"variant": np.full(len(best), variant), "entry": best})
+        terms, term, row = _holders(batch["text"])
+        yield batch.select(["doc_id", "fold"]).take(row).append_column("term", terms.take(term))
 
 
 def _describe(

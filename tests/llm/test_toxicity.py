@@ -1,5 +1,6 @@
 """The insults in these tests are made up."""
 
+import math
 import random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from fairtally.llm.kernels.boosting import boost, isotonic
 from fairtally.llm.kernels.text_features import Words
-from fairtally.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from fairtally.llm.toxicity import drop_toxic, fit_toxicity, labelled_sample, score_toxicity
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, with_clashing_columns, words
 from tests.support import frame, rows_of
 
@@ -66,6 +67,60 @@ def test_nothing_is_toxic_without_labels(spark):
     assert score_toxicity(documents(spark, [(1, "zhowix")]), untaught).first().score == 0
 
 
+def test_a_shared_footer_costs_no_example_and_a_long_term_is_learned(spark):
+    footer, insult = prose(3, 1000), "zhowix" * 20
+    rows = [(n, f"{text_of(n, False)} {insult * (n % 5 == 0)} {footer}") for n in range(300)]
+    docs = documents(spark, rows)
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n, _ in rows], LABELS)
+    assert rows_of(labelled_sample(docs, labels, 300).select("doc_id", "text")) == rows
+    assert labelled_sample(docs, labels, 120).count() == 120
+    fitted = fit_toxicity(docs, labels)
+    assert fitted.lexicon[fitted.evidence.argmax()].as_py() == insult
+
+
+def test_boosting_equals_trying_every_split():
+    draw = random.Random(2)
+    rows = [[draw.randint(0, 9) for _ in range(3)] for _ in range(150)]
+    labels = [int(row[0] + row[2] + draw.randint(0, 6) > 12) for row in rows]
+    weights = [draw.random() for _ in rows]
+    toxic = sum(weight * label for weight, label in zip(weights, labels))
+    margins = [math.log((toxic + 0.5) / (sum(weights) - toxic + 0.5))] * len(rows)
+
+    def sums(some):
+        slope = sum(weights[n] * (labels[n] - chances[n]) for n in some)
+        return slope, 1 + sum(weights[n] * chances[n] * (1 - chances[n]) for n in some)
+
+    def grow(some, depth):
+        if not depth:
+            for n in some:
+                margins[n] += 0.25 * sums(some)[0] / sums(some)[1]
+            return
+        splits = [
+            [[n for n in some if (rows[n][feature] > cut) == side] for side in (False, True)]
+            for feature in range(3)
+            for cut in range(9)
+        ]
+        splits = [sides for sides in splits if min(map(len, sides)) >= 2] + [[some]]
+        for side in max(splits, key=lambda sides: sum(g * g / h for g, h in map(sums, sides))):
+            grow(side, depth - 1)
+
+    for _ in range(4):
+        chances = [1 / (1 + math.exp(-margin)) for margin in margins]
+        grow(range(len(rows)), 3)
+    features = np.array(rows, dtype=float)
+    trees = boost(features, np.array(labels), np.array(weights), trees=4)
+    assert trees.margins(features).tolist() == pytest.approx(margins)
+
+
+def test_calibration_equals_the_max_min_formula():
+    draw = np.random.default_rng(5)
+    margins, weights = np.sort(draw.random(40)), draw.random(40)
+    labels = (draw.random(40) < margins).astype(int)
+    means = [[np.average(labels[i:j], None, weights[i:j]) for i in range(j)] for j in range(1, 41)]
+    expected = [max(min(row[i] for row in means[at:]) for i in range(at + 1)) for at in range(40)]
+    assert np.interp(margins, *isotonic(margins, labels, weights)) == pytest.approx(expected)
+
+
 def test_features_of_a_hand_worked_text():
     texts = pa.array(["YOU are a b4d, bad fool!", "bad", "you"])
     lexicon, evidence = pa.array(["bad", "fool"]), np.array([[15.0, 4.0]])
