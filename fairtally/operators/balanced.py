@@ -108,8 +108,8 @@ def _smallest_radius(
     """Narrow down the radius from which the bounds can be met, and give the classes under it."""
     covering, shortest, longest = map(measured.metrics.get, ("covering", "shortest", "longest"))
     has_range = shortest is not None and covering < math.inf
-    between = np.geomspace(max(covering, shortest), longest, _RADII_PER_PASS) if has_range else []
-    radii = sorted({covering, *map(float, between), math.inf})
+    between = _radii(max(covering, shortest), longest) if has_range else []
+    radii = sorted({covering, *between, math.inf})
     while True:
         sizes = _class_sizes(measured.frame, radii, bounds.centers)
         first = bisect_left(sizes, True, key=lambda own: bounds.divide(own) is not None)
@@ -117,7 +117,11 @@ def _smallest_radius(
         exact = first == 0 or radii[first - 1] == 0 or radii[first] == math.inf
         if exact or radii[first] <= (1 + tolerance) * radii[first - 1]:
             return radii[first], sizes[first]
-        radii = np.geomspace(radii[first - 1], radii[first], _RADII_PER_PASS).tolist()
+        radii = _radii(radii[first - 1], radii[first])
+
+
+def _radii(low: float, high: float) -> list[float]:
+    return np.geomspace(low, high, _RADII_PER_PASS).clip(low, high).tolist()
 
 
 def _class_sizes(

@@ -118,8 +118,8 @@ class Snapshot:
         return self.size_bytes <= BROADCAST_BYTES.of(self.frame)
 
     def join_side(self) -> DataFrame:
-        """Return the frame for a join on keys that are not skewed, broadcast if it is small."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+        """Return the frame for a join: to be broadcast if it is small, and else to be merged."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame.hint("merge")
 
     def compact(self) -> DataFrame:
         """Return the frame, in one partition if it is small."""

@@ -87,6 +87,13 @@ def test_points_are_exchanged_over_the_shortest_way_that_balances(spark, either_
     assert rows_of(balanced_clusters(points.repartition(5), centers)) == found
 
 
+@pytest.mark.parametrize(("places", "radius"), [([0.0], 5.0), ([0.0, 5.0], 5.0), ([5.0, 2.5], 2.5)])
+def test_groups_that_lie_on_two_spots(spark, places, radius):
+    points = frame(spark, [(n, [5.0 * (n % 2)], "AB"[n % 2]) for n in range(40)], POINTS)
+    centers = frame(spark, [(n + 1, n, [x]) for n, x in enumerate(places)], CENTERS)
+    assert rows_of(balanced_clusters(points, centers).select("radius")) == [(radius,)] * 40
+
+
 def test_unsound_bounds_and_too_many_centers(spark):
     with pytest.raises(ValueError, match="bounds"):
         Balance(low=Fraction(3, 2))
