@@ -103,20 +103,6 @@ def deep_overlaps(
     return starts >> 32, starts & 0xFFFFFFFF, (ends & 0xFFFFFFFF) - 1
 
 
-def possible_stretches(
-    known: np.ndarray, wanted: np.ndarray, least: int, similarity: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the starts and ends of the longest stretches that could resemble some other text.
-
-    ``known`` lists in order the shingles that any such text has. A stretch begins and ends with
-    those, has ``similarity`` as their least share, and holds a shingle that ``wanted`` marks.
-    """
-    ends = known[_farthest(np.arange(len(known)) - similarity * known, similarity)] + 1
-    before = offsets_of(wanted)
-    possible = (ends - known >= least) & (before[ends] > before[known])
-    return known[possible], ends[possible]
-
-
 def similar_stretches(
     ours: np.ndarray,
     theirs: np.ndarray,
@@ -140,21 +126,28 @@ def similar_stretches(
     nearest = np.searchsorted(at, np.maximum(at + least - 1, ahead[np.searchsorted(ahead, at)]))
     if nearest[0] == len(at):
         return
-    score = bag_jaccard(ours[at[0] : at[-1] + 1], theirs[partner.min() : partner.max() + 1])
+    aligned = ours[at[0] : at[-1] + 1], theirs[partner.min() : partner.max() + 1]
+    score = bag_jaccard(*aligned)
     if score >= similarity:
         yield int(at[0]), int(at[-1]) + 1, int(partner.min()), score
         return
 
-    counted = np.arange(len(at))
-    farthest = np.minimum(
-        _farthest(counted - similarity * at, similarity),
-        _farthest((1 + similarity) * counted - similarity * (at + partner), similarity),
+    # No stretch has more in common than the whole, which keeps those of periodic text short.
+    common, counted = sum(map(len, aligned)) * score / (1 + score), np.arange(len(at))
+    farthest = np.minimum.reduce(
+        [
+            _farthest(counted - similarity * at, similarity),
+            _farthest((1 + similarity) * counted - similarity * (at + partner), similarity),
+            np.searchsorted(at, at + common / similarity - 1 + _ROUNDING, "right") - 1,
+        ]
     )
     hopeful, block, found = counted[nearest <= farthest], 1, []
+    most_starts = _BLOCK_STRETCHES // max(least, (farthest - counted).max()) + 1
     tallies = _tallies(ours, theirs) if len(hopeful) else None
     while len(hopeful := hopeful[nearest[hopeful] <= farthest[hopeful]]):
-        tried = _stretch_pairs(at, partner, hopeful[:block], nearest, farthest)
-        hopeful, block = hopeful[block:], min(4 * block, _BLOCK_STRETCHES // len(at) + 1)
+        firsts, hopeful = np.split(hopeful, [hopeful.searchsorted(hopeful[0] + block)])
+        tried = _stretch_pairs(at, partner, firsts, nearest, farthest)
+        block = min(8 * block, most_starts)
         starts, ends, lows, highs = tried
         most = sum(np.minimum(a[ends] - a[starts], b[highs] - b[lows]) for a, b in tallies)
         tried = tried[:, most / (ends - starts + highs - lows - most) >= similarity]
