@@ -26,7 +26,7 @@ from fairtally.llm.kernels.arrays import run_bounds
 from fairtally.llm.plans.ids import one_row_per_id
 from fairtally.plans.limits import TASK_VALUES
 from fairtally.plans.ranking import top_rows
-from fairtally.plans.staging import Snapshot, measure, snapshot
+from fairtally.plans.staging import Snapshot, checkpoint, measure, snapshot
 
 # A task takes this many bytes of vectors at a time, and holds this many scores.
 _CHUNK_BYTES, _BLOCK_SCORES = 4 << 20, 1 << 20
@@ -95,7 +95,7 @@ def mine_hard_negatives(
     low, high = limit("ceil", mining.low_percent), limit("floor", mining.high_percent)
     window = f"struct(slot, vec_id, score, {low} AS low, {high} AS high)"
     windows = aggregate(positives, ["anchor_id"], windows=f"sort_array(collect_list({window}))")
-    windows = snapshot(windows).frame
+    windows = checkpoint(windows)
 
     limits = "windows.high AS highs", "array_min(windows.low) AS low"
     asking = anchors.frame.join(windows.selectExpr("anchor_id", *limits), "anchor_id")

@@ -20,7 +20,7 @@ from fairtally.llm.embedding_dedup import embedding_groups
 from fairtally.llm.exact_dedup import exact_duplicates, normalised_text
 from fairtally.llm.line_dedup import LineRule, drop_repeated_lines
 from fairtally.llm.packing import pack_sequences, sequence_pieces
-from fairtally.llm.passages import repeated_passages
+from fairtally.llm.passages import PassageSearch, repeated_passages
 from fairtally.llm.plans.ids import id_and_text
 from fairtally.llm.sharding import assign_shards
 from fairtally.llm.simhash import simhash_groups
@@ -37,6 +37,8 @@ TOXIC_FROM = 0.7
 HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
 SIMHASH = {"shingle_words": 4, "max_distance": 4}
+PASSAGES = PassageSearch()
+PACKING = {"tokenizer_file": "byte_bpe_50k.json", "end_id": 1, "length": 2048}
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -67,7 +69,7 @@ def statement(report: str) -> str:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2048 byte-level ids, and list where each piece lies."""
-    return sequence_pieces(pack_sequences(docs, "byte_bpe_50k.json", end_id=1, length=2048))
+    return sequence_pieces(pack_sequences(docs, **PACKING))
 
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the passages of 50 words or more that repeat, or nearly, one of an earlier document."""
-    return repeated_passages(documents(spark, data_dir))
+    return repeated_passages(documents(spark, data_dir), PASSAGES)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

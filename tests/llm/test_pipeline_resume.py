@@ -1,8 +1,11 @@
 """The pipeline's commits and command line, with stand-ins for its stages."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from fairtally.llm import queries
 from fairtally.sources.store import SettingsMismatch
 from tests.llm.corpora import documents
 from tests.llm.test_toxicity import LABELS
@@ -46,3 +49,21 @@ def test_a_folder_made_from_other_files_is_refused(spark, corpus, tmp_path, monk
     documents(spark, [(4, "four")]).write.parquet(f"{corpus}/documents.parquet", mode="append")
     with pytest.raises(SettingsMismatch):
         corpus_pipeline.main([corpus, f"{tmp_path}/state"])
+
+
+def test_a_file_rewritten_under_its_name_is_refused(spark, corpus, tmp_path, monkeypatch):
+    use_filters(monkeypatch, only="true")
+    path = f"{corpus}/documents.parquet/rewritten.parquet"
+    pq.write_table(pa.table({"doc_id": [8], "text": ["old"]}), path)
+    corpus_pipeline.main([corpus, f"{tmp_path}/state"])
+    pq.write_table(pa.table({"doc_id": [9], "text": ["new"]}), path)
+    with pytest.raises(SettingsMismatch):
+        corpus_pipeline.main([corpus, f"{tmp_path}/state"])
+
+
+def test_another_threshold_is_refused(spark, corpus, tmp_path, monkeypatch):
+    use_filters(monkeypatch, only="true")
+    corpus_pipeline.main([corpus, f"{tmp_path}/state"])
+    monkeypatch.setattr(queries, "TOXIC_FROM", 0.5)
+    with pytest.raises(SettingsMismatch):
+        corpus_pipeline.main([corpus, f"{tmp_path}/state"])
