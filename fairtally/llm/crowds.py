@@ -15,7 +15,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fairtally.functions.sql import aggregate
 from fairtally.llm.kernels.arrays import (
