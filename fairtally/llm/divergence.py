@@ -107,7 +107,8 @@ def source_divergence(docs: DataFrame, audit: DivergenceAudit | None = None) ->
     tallies, vocabulary = _kept_terms(_stored_tallies(texts, audit), audit)
 
     entries = tallies.selectExpr(*_TERM, "lang", "inline(by_source)")
-    counts = aggregate(lookup(entries, sources, ["lang", "source"]), [*_TERM, "grp"], cnt="sum(cnt)")
+    entries = lookup(entries, sources, ["lang", "source"])
+    counts = aggregate(entries, [*_TERM, "grp"], cnt="sum(cnt)")
     counts = checkpoint(counts.join(vocabulary.select(*_TERM, "uses"), _TERM))
     groups = _measured(sources.frame, counts, vocabulary)
     shares = lookup(counts, groups, ["grp"]).selectExpr("*", f"{audit.share('cnt', 'total')} AS p")
@@ -217,8 +218,8 @@ def _overused_terms(
     excess = shares.selectExpr("grp", *_TERM, value).where("value > 0")
     leading = top_rows(excess.select("grp", "value"), ["grp"], "value DESC", audit.top_terms)
     bars = snapshot(aggregate(leading, ["grp"], bar="min(value)"))
-    contenders = lookup(excess, bars, ["grp"]).where("value >= bar")
-    named = contenders.join(vocabulary.selectExpr(*_TERM, "term AS item"), _TERM)
+    contenders = snapshot(lookup(excess, bars, ["grp"]).where("value >= bar"))
+    named = vocabulary.selectExpr(*_TERM, "term AS item").join(contenders.join_side(), _TERM)
     ranked = top_rows(named, ["grp"], "value DESC, item", audit.top_terms, "rank")
     return lookup(ranked, groups, ["grp"])
 
@@ -227,11 +228,14 @@ def _distances(shares: DataFrame, groups: DataFrame, audit: DivergenceAudit) ->
     """Sum the distances of sources over tiles: two blocks of sources on one slice of the terms.
 
     Only the terms that a source uses travel. A header row tells each of its tiles the share that
-    it has of all the others.
+    it has of all the others. Every language has enough slices to give each task a part.
     """
-    slices = f"greatest(1, ceil(terms / {TILE_TERMS.of(shares)}))"
+    tasks = shuffle_partitions(shares)
+    busy = f"least(terms, ceil({tasks} / pow(ceil(sources / {TILE_SOURCES.of(shares)}), 2)))"
+    slices = f"greatest(1, {busy}, ceil(terms / {TILE_TERMS.of(shares)}))"
     common = "lang", "grp", f"ceil(sources / {TILE_SOURCES.of(shares)}) AS blocks"
-    used = shares.selectExpr(*common, *_TERM, "p", f"pmod(hash(digest, variant), {slices}) AS slice")
+    own_slice = f"pmod(hash(digest, variant), {slices}) AS slice"
+    used = shares.selectExpr(*common, *_TERM, "p", own_slice)
     headers = groups.selectExpr(
         *common,
         "source",
@@ -243,9 +247,11 @@ def _distances(shares: DataFrame, groups: DataFrame, audit: DivergenceAudit) ->
         "*", "pmod(xxhash64(grp), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS partner"
     )
     tile = "lang", "slice", "low", "high"
-    tiles = dealt.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-    tiles = tiles.drop("blocks", "partner").repartition(shuffle_partitions(shares), *tile)
-    parts = tiles.groupBy(*tile).applyInArrow(
+    sides = "least(block, partner) AS low", "greatest(block, partner) AS high"
+    tiles = dealt.selectExpr("*", *sides).drop("blocks", "partner")
+    task = f"int(pmod(slice + hash(lang, low, high), {tasks})) AS task"
+    tiles = tiles.selectExpr("*", task).repartitionById(tasks, "task")
+    parts = tiles.groupBy("task", *tile).applyInArrow(
         _tile_distances, "lang string, source string, item string, value bigint"
     )
     return aggregate(parts, ["lang", "source", "item"], value="sum(value)")

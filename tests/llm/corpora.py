@@ -18,7 +18,7 @@ CLASHING = """
     _other_id _place _range _cuts _rest _word _bits _encoded _right_doc_id count length prefix
     digest suspect carried whole place fingerprint node cell part queue start ids signature low
     high likely page shape kept keep_id fold draw toxic _flips _lines _kept flips position i term
-    grp value rank item slot anchor_id is_anchor x
+    grp value rank item anchor_id is_anchor x
 """.split()
 
 

@@ -83,6 +83,11 @@ def test_shares_of_huge_counts_are_exact(spark):
     assert rows_of(share) == [(1 + 10**9 * (count + 5) // (total + 15),)]
 
 
+def test_sources_without_any_term_are_no_distance_apart(spark):
+    found = source_divergence(frame(spark, [("en", "a", None), ("en", "b", "1, 2")], SCHEMA))
+    assert rows_of(found) == [("en", "a", "pair", "b", 0, 1), ("en", "b", "pair", "a", 0, 1)]
+
+
 def test_an_empty_table(spark):
     found = source_divergence(frame(spark, [], SCHEMA))
     assert found.dtypes[-2:] == [("value", "bigint"), ("rank", "int")] and rows_of(found) == []
