@@ -21,9 +21,6 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A whole segment of hex digits and hyphens, long and with a digit, is a machine-made identifier.
 _IDENTIFIER = r"(?<=/)(?=[a-fA-F-]*[0-9])[0-9a-fA-F-]{16,}(?=[/.]|\z)"
 
-# Down to this level even a rare branch tells paths apart by their length.
-_SHALLOW_LEVELS = 8
-
 _ADDED = ("host", "path", "rule", "verdict", "template", "purity")
 
 
@@ -46,8 +43,8 @@ class TemplateTree:
     Numbers and identifiers are always variable. Going down the tree, so is any segment that
     fewer than ``min_pages`` pages have under its parent: it becomes ``*``, and the subtrees of
     all such segments become one. The tree goes on for as long as a branch has ``min_pages`` pages;
-    beyond the eighth level, the tails of one with fewer are ``**``. If a ``depth`` is given, so
-    is all that lies deeper.
+    at any level, the tails of one with fewer are ``**``. If a ``depth`` is given, so is all that
+    lies deeper.
 
     Going up again, templates that differ in one segment and lean the same way merge into the
     best-labelled of them, if both have ``min_labels`` labels and a two-proportion test puts
@@ -160,10 +157,7 @@ def _templates(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     while level is not None and level <= depth:
         leaves = _generalise(leaves, level, tree)
         visited.append(level)
-        if _SHALLOW_LEVELS <= level < depth:
-            leaves, level = _follow_tails(leaves, level, tree)
-        else:
-            level += 1
+        leaves, level = _follow_tails(leaves, level, tree) if level < depth else (leaves, None)
     for level in reversed(visited):
         leaves = _merge_similar(leaves, level, tree)
 
@@ -200,7 +194,7 @@ def _follow_tails(
     """
     branched = leaves.withColumn("branch", F.substring_index("template", "/", level))
     tails = aggregate(
-        branched.where(f"levels > {level}"),
+        branched.where(f"levels >= {level}"),
         ["host", "branch"],
         size="sum(pages)",
         low="min(split(template, '/'))",

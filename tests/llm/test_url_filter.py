@@ -1,11 +1,16 @@
 """The addresses in these tests are made up."""
 
+import math
+import random
+import re
+from collections import defaultdict
+
 import pytest
 
-from fairtally.llm.queries import URL_RULES
+from fairtally.llm.queries import URL_RULES, url_verdicts
 from fairtally.llm.url_filter import Rule, TemplateTree, judge_urls
 from tests.llm.corpora import with_clashing_columns, words
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 PAGES = "url string, bad boolean"
 DEEP = "/seg" * 20_000
@@ -99,10 +104,83 @@ def test_branches_are_told_apart_at_any_depth_and_only_rare_tails_are_pooled(spa
         ("a.org", near + "/news/{n}.html", "allow"),
         *[("b.org", far + "/ads/{n}.html", "block")] * 2,
         ("b.org", far + "/news/{n}.html", "allow"),
-        ("c.org", "/*" * 8 + "/**", "allow"),
+        ("c.org", "/*/**", "allow"),
     ]
 
 
+def plain_tree(rows, tree):
+    """Judge ``(host, path, bad)`` rows with a recursive tree."""
+    labels = [bad for *_, bad in rows if bad is not None]
+    members = defaultdict(list)
+
+    def descend(template, pages):
+        children, wild = defaultdict(list), []
+        for row, rest in pages:
+            if rest and (len(pages) >= tree.min_pages or len(template) == 1):
+                children[rest[0]].append((row, rest[1:]))
+            else:
+                members[(*template, "**") if rest else template].append(row)
+        for segment, own in children.items():
+            if len(own) >= tree.min_pages:
+                descend((*template, segment), own)
+            else:
+                wild += own
+        if wild:
+            descend((*template, "*"), wild)
+
+    def tally(template):
+        known = [bad for *_, bad in members[template] if bad is not None]
+        return len(known), sum(known)
+
+    for host in {row[0] for row in rows}:
+        own = [row for row in rows if row[0] == host]
+        descend((host,), [(row, re.findall("[^/]+", re.sub(r"\d+", "{n}", row[1]))) for row in own])
+    for level in range(max(map(len, members)), 0, -1):
+        families = defaultdict(list)
+        for template in members:
+            n, bad = tally(template)
+            if template[level:] and template[level] != "**" and n >= tree.min_labels:
+                family = 2 * bad > n, template[:level], template[level + 1 :]
+                families[family].append((n, "/".join(template), bad, template))
+        for *others, (most, _, worst, anchor) in map(sorted, families.values()):
+            for n, _, bad, template in others:
+                pooled = (bad + worst) / (n + most)
+                error = math.sqrt(pooled * (1 - pooled) * (1 / n + 1 / most))
+                if abs(bad / n - worst / most) <= tree.max_z * error:
+                    members[anchor] += members.pop(template)
+    for template, own in members.items():
+        n, bad = tally(template)
+        purity = (bad + tree.smoothing * sum(labels) / len(labels)) / (n + tree.smoothing)
+        verdict = "block" if bad and purity >= tree.reject_from else "allow"
+        yield from ((*row, "/" + "/".join(template[1:]), verdict, purity) for row in own)
+
+
+def test_random_sites_are_judged_as_by_a_plain_tree(spark):
+    draw, rows = random.Random(9), []
+    for _ in range(3000):
+        names = ["ads", "news", "x", "7", *words(draw.random(), 1)]
+        segments = draw.choices(names, [9, 9, 3, 3, 2], k=5)
+        path = "/" + "/".join(segments[: draw.randint(0, 5)])
+        bad = draw.choice([None, draw.random() < (0.95 if "ads" in path else 0.2)])
+        rows.append((draw.choices(["a.org", "b.org", "c.org"], [500, 30, 1])[0], path, bad))
+    urls = [(f"http://{host}{path}", bad) for host, path, bad in rows]
+    pages = spark.createDataFrame(urls, PAGES)
+    judged = judge_urls(pages).select("host", "path", "bad", "template", "verdict", "purity")
+    assert_rows(judged, plain_tree(rows, TemplateTree()))
+
+
+def test_the_report_blocks_a_template_whose_documents_are_labelled_bad(spark, tmp_path):
+    pages = [(n, f"http://a.org/{'news' if n % 2 else 'spam'}/{n}.html") for n in range(100)]
+    labels = [(n, int(n % 4 != 0), int(n % 4 == 2)) for n in range(60)]
+    for name, rows, schema in [
+        ("pages", pages, "page_id bigint, url string"),
+        ("labels", labels, "doc_id bigint, quality int, toxic int"),
+    ]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    verdicts = url_verdicts(spark, str(tmp_path)).select("page_id", "rule", "verdict")
+    assert rows_of(verdicts) == [(n, None, "allow" if n % 2 else "block") for n in range(100)]
+
+
 def test_an_empty_table_and_an_unknown_verdict(spark):
     assert rows_of(judge_urls(spark.createDataFrame([], PAGES))) == []
     with pytest.raises(ValueError, match="not maybe"):
