@@ -32,7 +32,9 @@ def tile_sums(
         places = np.repeat(np.arange(len(sizes)), sizes), x, y
         weighed = np.column_stack([table[name].to_numpy()[counts] for name in weights])
         strips = _Strips(*(values[counts] for values in places), weighed)
-        tiles, x, y = (values[asks] for values in places)
+        # Places that follow each other in y search the same parts of the strips.
+        by_y = np.lexsort((y, places[0]))
+        tiles, x, y = (values[by_y[asks[by_y]]] for values in places)
         yield pa.record_batch([x, y, *strips.sums(tiles, x, y, radius).T], ["x", "y", *weights])
 
 
@@ -51,6 +53,11 @@ def _spread(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield row, starts[row] + np.arange(len(row)) + before[low] - before[row]
 
 
+def _add(sums: np.ndarray, ascending_rows: np.ndarray, values: np.ndarray) -> None:
+    firsts = np.flatnonzero(np.diff(ascending_rows, prepend=-1))
+    sums[ascending_rows[firsts]] += np.add.reduceat(values, firsts)
+
+
 class _Strips:
     """The weighted places of some tiles, in strips of about twice the root of a tile's size."""
 
@@ -79,11 +86,11 @@ class _Strips:
                 for reach, side in zip((-outer, -inner, inner, outer), ("left", "right") * 2)
             )
             inner_high = np.maximum(inner_low, inner_high)
-            np.add.at(sums, row, self._before[inner_high] - self._before[inner_low])
+            _add(sums, row, self._before.take(inner_high, 0) - self._before.take(inner_low, 0))
 
             for rim in (low, inner_low), (inner_high, high):
                 for pair, place in _spread(*rim):
                     ours, theirs = row[pair], (self._x[place], self._y.imag[place])
                     close = distances((x[ours], y[ours]), theirs) <= radius
-                    np.add.at(sums, ours[close], self._weights[place[close]])
+                    _add(sums, ours[close], self._weights.take(place[close], 0))
         return sums

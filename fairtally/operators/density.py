@@ -17,8 +17,8 @@ from fairtally.plans.staging import Snapshot, checkpoint, snapshot
 # A cell's side, in radii. A place is near the border of 1.25 other cells on average.
 _CELL_RADII = 4
 
-# About the values that a task holds for each place of a slice.
-_VALUES_PER_PLACE = 16
+# About the values that a task holds, working copies included, for each place of a slice.
+_VALUES_PER_PLACE = 64
 
 _CELL = ["column", "row"]
 _TILE = [*_CELL, "low", "high"]

@@ -16,7 +16,7 @@ def all_pairs(places, labels, radius):
     return [(n, label, *own) for n, (label, own) in enumerate(zip(labels, counts.tolist()))]
 
 
-@pytest.mark.parametrize("task_values", [16 * 150, 1 << 23])
+@pytest.mark.parametrize("task_values", [64 * 150, 1 << 23])
 def test_counts_equal_all_pairs_on_rims_in_crowds_and_far_out(spark, task_values):
     draw = np.random.default_rng(1)
     on_rims = np.mgrid[-15:15, -15:15].reshape(2, -1).T / 10
