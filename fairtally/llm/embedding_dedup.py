@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from fairtally.functions.kernels.batches import group_bounds
 from fairtally.functions.sql import aggregate
-from fairtally.llm.kernels.arrays import unite
+from fairtally.llm.kernels.arrays import run_bounds, unite
 from fairtally.llm.plans.graph import components
 from fairtally.llm.plans.ids import one_row_per_id
-from fairtally.llm.plans.tiles import TILE, tiled
+from fairtally.llm.plans.tiles import TILE, TILE_ROWS, tiled
 from fairtally.plans.joins import lookup
-from fairtally.plans.limits import BROADCAST_BYTES
+from fairtally.plans.limits import BROADCAST_BYTES, TASK_VALUES
 from fairtally.plans.staging import Snapshot, checkpoint, snapshot
 
 # Distance bounds are widened by this much, which is far more than their rounding error.
@@ -33,7 +33,16 @@ _DOUBT = 1e-12
 # The most similarities, or copied coordinates, that a task holds at a time.
 _MATRIX_VALUES = 1 << 21
 
-_PLACED = "node bigint, copies bigint, vector array<{}>, space binary, pivot bigint, guest boolean"
+# Matrix products are cheap beside a shuffle, so tiles of vectors are larger than others.
+_TILE_VECTORS = TILE_ROWS._replace(default=1 << 15)
+
+# So many pivots of a space are placed among the others, to measure how well those separate it.
+_PROBES = 32
+
+_PLACED = (
+    "node bigint, copies bigint, vector array<{}>, space binary, "
+    "cells array<struct<pivot bigint, guest boolean>>"
+)
 
 
 def embedding_groups(
@@ -50,8 +59,9 @@ def embedding_groups(
     Each vector belongs to the cell of its nearest pivot, one pivot being drawn for about every
     ``cell_rows`` vectors, and visits those other cells in which the triangle inequality allows
     it a neighbour. Cells then join on their own, in tiles that report link counts and a spanning
-    forest. No link is missed. The saving depends on the data: vectors without clusters visit
-    about half the cells of their label, and the work is then quadratic in its size.
+    forest. No link is missed. The saving depends on the data, and is measured: vectors without
+    clusters visit about half the cells of their label, so such a label gets cells as large as a
+    task can hold. Its work is still quadratic in its size.
     """
     if not -1 <= min_cosine <= 1 or cell_rows < 1:
         raise ValueError("min_cosine must be from -1 to 1, and cell_rows at least 1")
@@ -67,17 +77,22 @@ def embedding_groups(
         widest="coalesce(max(size(vector)), 1)",
     )
 
-    pivots = vectors.sparkSession.sparkContext.broadcast(_draw_pivots(different, cell_rows))
+    held = TASK_VALUES.of(rows) // (4 * different.metrics["widest"])
+    side = min(_TILE_VECTORS.of(rows), max(held, cell_rows))
     reach = math.sqrt(2 - 2 * min_cosine) + _SLACK
+    drawn = _draw_pivots(different, cell_rows).items()
+    pivots = {space: useful_pivots(own, reach, side / cell_rows) for space, own in drawn}
+    place = partial(_place, vectors.sparkSession.sparkContext.broadcast(pivots), reach)
     nodes = different.frame.select("node", "copies", "vector", "space")
-    placed = nodes.mapInArrow(partial(_place, pivots, reach), _PLACED.format(element)).selectExpr(
+    placed = checkpoint(nodes.mapInArrow(place, _PLACED.format(element)))
+    placed = placed.selectExpr("*", "inline(cells)").selectExpr(
         "node", "copies", "vector", "guest", "concat(space, binary(string(pivot))) AS cell"
     )
 
     def join_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         return _join_tile(tile, key[1] == key[2], min_cosine)
 
-    tiles = tiled(placed, guest="guest").groupBy(*TILE)
+    tiles = tiled(placed, "guest", side).groupBy(*TILE)
     found = checkpoint(tiles.applyInArrow(join_tile, "node bigint, other bigint, links bigint"))
     classes = (
         different.frame.select("content", "node", "copies")
@@ -149,17 +164,30 @@ def _draw_pivots(different: Snapshot, cell_rows: int) -> dict[bytes, np.ndarray]
     return {space: _unit(_matrix(rows)) for space, rows in _by_space(drawn)}
 
 
+def useful_pivots(pivots: np.ndarray, reach: float, cells_per_tile: float) -> np.ndarray:
+    """Return a space's pivots, or just one for each tile's worth of vectors if that copies fewer.
+
+    Some pivots stand in for the vectors, and show how many cells each would be in. With one cell
+    to a tile, a vector is in at most about half of them however the data lie.
+    """
+    few, probes = math.ceil(len(pivots) / cells_per_tile), min(_PROBES, len(pivots) // 2)
+    if not probes:
+        return pivots
+    copies = [len(cells_of(one[None], pivots[probes:], reach)[0]) for one in pivots[:probes]]
+    return pivots if np.mean(copies) <= (few + 1) / 2 else pivots[:few]
+
+
 def _place(
     pivots: Broadcast, reach: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Emit each vector once for every cell that it is in. A space without pivots is one cell."""
+    """List the cells that each vector is in. A space without pivots is one cell."""
     for batch in batches:
         for space, rows in _by_space(pa.Table.from_batches([batch])):
             own = pivots.value[space] if space in pivots.value else _unit(_matrix(rows[:1]))
             for some in rows.to_batches(max(1, _MATRIX_VALUES // own.size)):
                 row, pivot, guest = cells_of(_unit(_matrix(some)), own, reach)
-                placed = some.take(row).append_column("pivot", pa.array(pivot))
-                yield placed.append_column("guest", pa.array(guest))
+                cells = pa.StructArray.from_arrays([pivot, guest], ["pivot", "guest"])
+                yield some.append_column("cells", pa.ListArray.from_arrays(run_bounds(row), cells))
 
 
 def cells_of(units: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:

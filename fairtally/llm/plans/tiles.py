@@ -15,24 +15,24 @@ TILE_ROWS = Limit("spark.fairtally.tileRows", 4096)
 TILE = ("cell", "low", "high")
 
 
-def tiled(rows: DataFrame, guest: str | None = None) -> DataFrame:
+def tiled(rows: DataFrame, guest: str | None = None, side: int | None = None) -> DataFrame:
     """Deal rows with a ``cell`` and a ``node`` id into tiles, sorted by ``TILE`` and ``second``.
 
     The members of a cell are hashed into slices, and a tile holds the slices ``low`` and
     ``high``. If those are the same, its rows are to be compared with each other; otherwise
     those that are not ``second`` with those that are. Every pair of a cell then meets exactly
     once. Rows for which the SQL condition ``guest`` holds meet the members but not each other.
+    A slice has about ``side`` rows at most, or ``TILE_ROWS``. The rows are read twice.
     """
-    most, is_guest = TILE_ROWS.of(rows), guest or "false"
-    fewest = {"_own": 1, "_visiting": 1 if guest else 0}
+    most, is_guest = side or TILE_ROWS.of(rows), guest or "false"
     slices = aggregate(
         rows,
         ["cell"],
-        _own=f"greatest({fewest['_own']}, ceil(count_if(NOT {is_guest}) / {most}))",
-        _visiting=f"greatest({fewest['_visiting']}, ceil(count_if({is_guest}) / {most}))",
+        _own=f"greatest(1, ceil(count_if(NOT {is_guest}) / {most}))",
+        _visiting=f"ceil(count_if({is_guest}) / {most})",
     )
-    crowded = snapshot(slices.where("_own > 1 OR _visiting > 1"))
-    sized = lookup(rows, crowded, ["cell"], "left").fillna(fewest)
+    several = snapshot(slices.where("_own + _visiting > 1"))
+    sized = lookup(rows, several, ["cell"], "left").fillna({"_own": 1, "_visiting": 0})
     draw = "xxhash64(cell, node)"
     paired = sized.selectExpr(
         *rows.columns,

@@ -6,7 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fairtally.llm.embedding_dedup import _core, _join_tile, cells_of, embedding_groups
+from fairtally.llm.embedding_dedup import (
+    _core,
+    _join_tile,
+    cells_of,
+    embedding_groups,
+    useful_pivots,
+)
 from fairtally.llm.plans.tiles import TILE_ROWS
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 from tests.support import frame, rows_of, settings
@@ -75,6 +81,15 @@ def test_only_vectors_near_a_border_are_replicated():
     assert (~guest).sum() == 1000 and 50 < guest.sum() < 100
 
 
+def test_cells_grow_only_where_pivots_do_not_separate_the_vectors():
+    draw = np.random.default_rng(6)
+    even = draw.normal(size=(128, 64))
+    clustered = draw.normal(size=(40, 64))[np.arange(128) % 40] + even / 20
+    for vectors, kept in (even, 4), (clustered, 128):
+        pivots = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        assert len(useful_pivots(pivots, reach=0.375, cells_per_tile=32)) == kept
+
+
 def test_a_cosine_on_the_threshold_links_and_repeated_rows_count_once(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [3.0, 4.0], 2), (3, [3.0, -4.0000001], None)]
     vectors = with_clashing_columns(frame(spark, [*rows, rows[0], (None, [1.0, 0.0], 1)], VECTORS))
