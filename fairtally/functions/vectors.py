@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from fairtally.functions.sql import double
+
+# Up to this dimension a distance is written out term by term, which Spark compiles.
+_WRITTEN_OUT = 16
+
 
 def all_finite(vector: str) -> str:
     """Return SQL that is true only if every element of the array is a finite number.
@@ -16,6 +23,16 @@ def is_point(vector: str, dimension: int) -> str:
     return f"(array_size({vector}) = {dimension} AND {all_finite(vector)})"
 
 
+def distance_to(vector: str, place: Sequence[float]) -> str:
+    """Return SQL for the distance to a fixed place, with the squares added in coordinate order."""
+    if 0 < len(place) <= _WRITTEN_OUT:
+        gaps = [f"({vector}[{axis}] - {double(x)})" for axis, x in enumerate(place)]
+        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+    other = f"CAST(array({', '.join(map(double, place))}) AS ARRAY<DOUBLE>)"
+    squares = f"zip_with({vector}, {other}, (a, b) -> (a - b) * (a - b))"
+    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+
+
 def group_mix(name: str = "n") -> dict[str, str]:
     """Return aggregates that count all rows and those labelled exactly A and exactly B."""
     return {

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fairtally.functions.kernels.farthest import Quotas, Run
-from fairtally.operators.assignment import nearest_center
+from fairtally.functions.vectors import distance_to, is_point
 from fairtally.operators.traversal import eligible
 from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.running import first_reaching
-from fairtally.plans.staging import cached
+from fairtally.plans.staging import cached, checkpoint
+
+# The running minimum is stored after so many centers, and those are never measured again.
+_CENTERS_PER_CHECKPOINT = 8
 
 
 class RobustCenters(NamedTuple):
@@ -35,28 +38,36 @@ def centers_despite_outliers(points: DataFrame, quotas: Quotas, outliers: int) -
     """Traverse as usual, but at each step pass over the ``outliers`` worst-served points.
 
     Those may have any label, and ties go to the smallest id. Each step depends on an exact order
-    statistic of the one before, so the points, whose ids must be unique, are read once per
-    center: cache them.
+    statistic of the one before, so the points, whose ids must be unique, are read twice per
+    center: cache them. A point that is not finite, or of another dimension, is an error.
     """
     if outliers < 0:
         raise ValueError(f"the number of outliers must not be negative, not {outliers}")
     points = points.select("id", "features", "grp")
     schema = points.selectExpr("*", "0 AS center_rank").schema
-    seats, chosen, edge = dict(quotas), [], (None, None)
-
-    def centers() -> DataFrame:
-        table = pa.Table.from_pylist(chosen, to_arrow_schema(schema))
-        return points.sparkSession.createDataFrame(table, schema)
+    seats, chosen, served, edge = dict(quotas), [], None, (None, None)
 
     following = eligible(points, [Run(seats)]).orderBy("id").take(1)
     while following:
-        chosen.append({**following[0].asDict(), "center_rank": len(chosen) + 1})
-        seats[following[0].grp] -= 1
-        with cached(nearest_center(points, centers().drop("id", "grp"), points.columns)) as served:
-            edge = _worst_but(served, outliers)
-            covered = served.where(~_beyond(*edge) & ~F.col("id").isin([c["id"] for c in chosen]))
-            following = eligible(covered, [Run(seats)]).orderBy(F.desc("dist"), "id").take(1)
-    return RobustCenters(centers(), *edge)
+        center = following[0]
+        chosen.append({**center.asDict(), "center_rank": len(chosen) + 1})
+        seats[center.grp] -= 1
+        served = _unserved(points, len(center.features)) if served is None else served
+        nearer = f"least(dist, {distance_to('features', center.features)})"
+        served = served.withColumn("dist", F.expr(nearer))
+        if len(chosen) % _CENTERS_PER_CHECKPOINT == 0:
+            served = checkpoint(served)
+        edge = _worst_but(served, outliers)
+        covered = served.where(~_beyond(*edge) & ~F.col("id").isin([c["id"] for c in chosen]))
+        following = eligible(covered, [Run(seats)]).orderBy(F.desc("dist"), "id").take(1)
+    table = pa.Table.from_pylist(chosen, to_arrow_schema(schema))
+    return RobustCenters(points.sparkSession.createDataFrame(table, schema), *edge)
+
+
+def _unserved(points: DataFrame, dimension: int) -> DataFrame:
+    refusal = f"raise_error('points must have {dimension} finite coordinates')"
+    infinite = f"IF({is_point('features', dimension)}, double('inf'), {refusal})"
+    return points.selectExpr("*", f"{infinite} AS dist")
 
 
 def _beyond(dist: float | None, point_id: int | None) -> Column:

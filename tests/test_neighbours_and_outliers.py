@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from fairtally.operators.neighbours import nearest_other_group
 from fairtally.operators.outliers import centers_despite_outliers
@@ -31,3 +32,27 @@ def test_strays_take_no_center_and_ties_at_the_edge_go_by_id(spark, either_plan)
     robust = centers_despite_outliers(points, {"A": 2}, outliers=2)
     assert rows_of(robust.centers.select("center_rank", "id")) == [(1, 0), (2, 2)]
     assert (robust.radius, robust.farthest_id) == (4.0, 5)
+
+
+@pytest.mark.parametrize("dimension", [3, 40])
+def test_the_running_minimum_is_exact_over_many_centers(spark, dimension):
+    draw, seats = random.Random(6), {"A": 13, "B": 5}
+    places = [[draw.uniform(-9, 9) for _ in range(dimension)] for _ in range(50)] * 2
+    points = [Point(n, place, draw.choice("AABC")) for n, place in enumerate(places)]
+    robust = centers_despite_outliers(frame(spark, points, POINTS), seats, outliers=7)
+
+    chosen, covered = [], points
+    while following := [p for p in covered if seats.get(p.grp) and p not in chosen]:
+        chosen.append(following[0])
+        seats[following[0].grp] -= 1
+        covered = sorted(points, key=lambda p: (-nearest(p, chosen)[0], p.id))[7:]
+    ranked = [(rank, center.id) for rank, center in enumerate(chosen, 1)]
+    assert len(ranked) == 18 and rows_of(robust.centers.select("center_rank", "id")) == ranked
+    assert (robust.radius, robust.farthest_id) == (nearest(covered[0], chosen)[0], covered[0].id)
+
+
+@pytest.mark.parametrize("features", [[1.0, 2.0], [float("nan")], None])
+def test_unsound_points_are_refused(spark, features):
+    points = frame(spark, [(0, [0.0], "A"), (1, features, "A")], POINTS)
+    with pytest.raises(SparkRuntimeException, match="finite coordinates"):
+        centers_despite_outliers(points, {"A": 2}, outliers=0)
