@@ -13,7 +13,11 @@ from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.staging import checkpoint, snapshot
 
 # How two partial results of an aggregate combine; either may be null.
-COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
+COMBINE = {
+    "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
+    "max": "greatest({0}, {1})",
+    "min": "least({0}, {1})",
+}
 
 # A narrowing pass cuts a key's range into about 2 ** bits slices. Few slices combine better on
 # the map side, and many save passes on huge inputs.

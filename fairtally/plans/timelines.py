@@ -25,7 +25,8 @@ class Timelines:
     its rows bunch. Each slice is sorted on its own, and starts from what the earlier ones add up
     to. Rows of one key and time cannot be parted, so aggregate them first.
 
-    Totals are given as ``name=("sum" or "max", SQL)``. A sum of nothing is 0, and a maximum null.
+    Totals are given as ``name=("sum", "min" or "max", SQL)``. Of nothing, a sum is 0 and the
+    others are null.
     """
 
     sliced: DataFrame
@@ -72,13 +73,17 @@ class Timelines:
         order = ", ".join([self.time, *ties])
         return self._running(self.key, f"ORDER BY {order} {_EARLIER_ROWS}", totals)
 
+    def after(self, **totals: tuple[str, str]) -> Timelines:
+        """Add totals of the key's rows after a row. No two rows of a key may share a time."""
+        return self._running(self.key, f"ORDER BY {self.time} DESC {_EARLIER_ROWS}", totals, "DESC")
+
     def _running(
-        self, key: Sequence[str], frame: str, totals: Mapping[str, tuple[str, str]]
+        self, key: Sequence[str], frame: str, totals: Mapping[str, tuple[str, str]], way: str = ""
     ) -> Timelines:
         rows, piece = self.sliced, [*key, "_slice"]
         aggregates = {name: f"{function}({sql})" for name, (function, sql) in totals.items()}
         if self.has_slices:
-            across = f"OVER (PARTITION BY {', '.join(key)} ORDER BY _slice {_EARLIER_ROWS})"
+            across = f"OVER (PARTITION BY {', '.join(key)} ORDER BY _slice {way} {_EARLIER_ROWS})"
             carried = (f"{totals[name][0]}({name}) {across} AS _carried_{name}" for name in totals)
             slices = aggregate(rows.where("_slice IS NOT NULL"), piece, **aggregates)
             rows = lookup(rows, snapshot(slices.selectExpr(*piece, *carried)), piece, "left")

@@ -1,12 +1,14 @@
-"""Timelines, sessions and the as-of join, against plain loops."""
+"""Timelines, sessions, and the as-of and period joins, against plain loops."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
 from fairtally.functions.clock import from_micros, to_micros
 from fairtally.operators.as_of import as_of_join
+from fairtally.operators.periods import period_join
 from fairtally.operators.sessions import sessions
 from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.timelines import Timelines
@@ -86,6 +88,49 @@ def test_each_request_gets_the_last_event_before_it(spark, inclusive, tolerance)
     assert_rows(found, [(*row, *last(*row[1:])) for row in requests])
 
 
+REQUESTS = "key bigint, since timestamp_ntz, until timestamp_ntz, cnt string"
+EVENTS = "n bigint, key bigint, at timestamp_ntz, amount bigint"
+
+
+@pytest.mark.parametrize("identity", [[], ["n"]])
+def test_each_request_gets_the_totals_of_its_period(spark, either_plan, identity):
+    draw = random.Random(5)
+
+    def key():
+        return draw.choice([0, 0, 0, None, draw.randrange(30)])
+
+    def time():
+        usual = START + draw.randrange(120) * MICROSECOND
+        return draw.choice([None, None, datetime.min, datetime.max, *[usual] * 20])
+
+    events = [(n, key(), time(), draw.choice([None, draw.randint(-9, 9)])) for n in range(400)]
+    events += events[:60]
+    requests = [(key(), time(), time(), "replaced") for _ in range(300)] * 2
+
+    def totals(key, since, until, _):
+        own = [
+            (at, amount or 0)
+            for _, other, at, amount in (set(events) if identity else events)
+            if key is not None and key == other and at
+            if (since is None or since <= at) and (until is None or at < until)
+        ]
+        times = sorted(at for at, _ in own) or [None]
+        return key, since, until, len(own), sum(n for _, n in own), times[0], times[-1]
+
+    sides = frame(spark, requests, REQUESTS), frame(spark, events, EVENTS)
+    found = period_join(*sides, ["key"], ("since", "until"), "at", {"total": "amount"}, identity)
+    assert found.columns == ["key", "since", "until", "cnt", "total", "first_at", "last_at"]
+    rows = Counter(tuple(row.values()) for row in found.toArrow().to_pylist())
+    assert rows == Counter(totals(*request) for request in requests)
+
+
+@pytest.mark.parametrize("requests", [[], [(1, None, None, "")]])
+def test_periods_without_any_event(spark, requests):
+    sides = frame(spark, requests, REQUESTS), frame(spark, [], EVENTS)
+    found = period_join(*sides, ["key"], ("since", "until"), "at")
+    assert rows_of(found) == [(*request[:3], 0, None, None) for request in requests]
+
+
 def test_a_negative_gap_is_refused(spark):
     with pytest.raises(ValueError, match="length of time"):
         sessions(frame(spark, [], "at timestamp_ntz"), [], "at", -MICROSECOND)
