@@ -20,6 +20,7 @@ from fairtally.sources.feeds import Feed, LiveFeed, Replay, socket_lines, text_l
 from fairtally.sources.files import FILES_OF_ANY_AGE
 from fairtally.sources.point_files import read_lines
 from fairtally.sources.tables import SCHEMAS
+from fairtally.streaming.bursts import BurstsJob
 from fairtally.streaming.ingest import IngestItemsJob
 from fairtally.streaming.matches import CrossPortMatchesJob
 from fairtally.streaming.recent import RecentCountsJob
@@ -96,6 +97,11 @@ def build_parser() -> ArgumentParser:
     _add_arrival_source(sub)
     sub.add_argument("delay", type=_seconds, help="seconds for which a silent item is remembered")
 
+    sub = command("bursts", _bursts)
+    _add_arrival_source(sub)
+    sub.add_argument("gap", type=_seconds, help="the most seconds of silence within a burst")
+    sub.add_argument("delay", type=_seconds, help="seconds by which an arrival may be late")
+
     sub = command("cross-port-matches", _cross_port_matches)
     _add_arrival_source(sub)
     sub.add_argument("window", type=_seconds, help="seconds by which a partner may come first")
@@ -219,6 +225,13 @@ def _expiring_distinct(spark: SparkSession, args: Namespace) -> DataFrame:
     return item_reports.expiring_distinct(spark, _arrival_feed(spark, args), args.state, args.delay)
 
 
+def _bursts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Split each item's arrivals on each port into bursts, and close those that are over."""
+    job = BurstsJob(spark, args.state, args.gap, args.delay)
+    _arrival_feed(spark, args).send_to(job)
+    return job.result()
+
+
 def _cross_port_matches(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the arrivals whose item another port sent shortly before."""
     job = CrossPortMatchesJob(spark, args.state, args.window, args.delay)

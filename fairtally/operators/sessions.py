@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from fairtally.functions.sql import aggregate
 from fairtally.operators.frequency import occurrences
 from fairtally.plans.limits import SORT_ROWS
 
+_MERGED = {"_low": "min(_low)", "_high": "max(_high)", "cnt": "sum(cnt)"}
+
 
 def sessions(events: DataFrame, by: Sequence[str], time: str, gap: timedelta) -> DataFrame:
     """Return the ``by`` columns, ``first_at``, ``last_at`` and ``cnt`` of every session.
@@ -23,28 +26,54 @@ def sessions(events: DataFrame, by: Sequence[str], time: str, gap: timedelta) ->
     anyway, and are counted on the map side. The counts are joined up within blocks of time, and
     only the sessions at the edge of a block meet those of other blocks.
     """
-    longest = micros_in(gap)
-    timed = events.where(f"{time} IS NOT NULL").selectExpr(*by, f"{to_micros(time)} AS _at")
-    ticks = timed.selectExpr("*", f"_at - pmod(_at, {longest + 1}L) AS _tick")
-    spans = aggregate(ticks, [*by, "_tick"], _low="min(_at)", _high="max(_at)", cnt="count(*)")
-
-    length = (longest + 1) * min(SORT_ROWS.of(events), 2**62 // (longest + 1))
-    blocks = spans.selectExpr("*", f"_tick - pmod(_tick, {length}L) AS _block")
-    partial = _joined_up(blocks, [*by, "_block"], longest)
-    at_edge = f"_low - _block < {longest}L OR _block + {length}L - _high <= {longest}L"
-    # A session inside a block gets a group to itself, in which it stays as it is.
-    grouped = partial.selectExpr("*", f"IF({at_edge}, NULL, _low) AS _inner")
-    return _joined_up(grouped, [*by, "_inner"], longest).selectExpr(
-        *by, f"{from_micros('_low')} AS first_at", f"{from_micros('_high')} AS last_at", "cnt"
-    )
+    spans = SessionSpans(by, micros_in(gap))
+    single = spans.of(events.where(f"{time} IS NOT NULL"), to_micros(time))
+    return spans.with_times(spans.stitched(single))
+
+
+@dataclass(frozen=True)
+class SessionSpans:
+    """Parts of sessions, as rows of the ``by`` columns, ``_low``, ``_high`` and ``cnt``.
+
+    Times are microseconds, and ``longest`` is the longest silence within a session. The clock is
+    cut into ticks so short that the events of one always share a session. A span must lie within
+    one tick, except that a key's earliest may reach back any length of time.
+    """
+
+    by: Sequence[str]
+    longest: int
+
+    def of(self, events: DataFrame, at: str) -> DataFrame:
+        """Make each event a span of its own."""
+        return events.selectExpr(*self.by, f"{at} AS _low", f"{at} AS _high", "1L AS cnt")
+
+    def counted(self, spans: DataFrame) -> DataFrame:
+        """Merge the spans that end in the same tick, which takes no sorting."""
+        ticks = spans.selectExpr("*", f"_high - pmod(_high, {self.longest + 1}L) AS _tick")
+        return aggregate(ticks, [*self.by, "_tick"], **_MERGED).drop("_tick")
+
+    def stitched(self, spans: DataFrame) -> DataFrame:
+        """Merge spans into whole sessions."""
+        longest = self.longest
+        length = (longest + 1) * min(SORT_ROWS.of(spans), 2**62 // (longest + 1))
+        blocks = self.counted(spans).selectExpr("*", f"_high - pmod(_high, {length}L) AS _block")
+        partial = _joined_up(blocks, [*self.by, "_block"], longest)
+        at_edge = f"_low - _block < {longest}L OR _block + {length}L - _high <= {longest}L"
+        # A session inside a block gets a group to itself, in which it stays as it is.
+        grouped = partial.selectExpr("*", f"IF({at_edge}, NULL, _low) AS _inner")
+        return _joined_up(grouped, [*self.by, "_inner"], longest).drop("_inner")
+
+    def with_times(self, spans: DataFrame) -> DataFrame:
+        """Return the ``by`` columns, the timestamps ``first_at`` and ``last_at``, and ``cnt``."""
+        ends = f"{from_micros('_low')} AS first_at", f"{from_micros('_high')} AS last_at"
+        return spans.selectExpr(*self.by, *ends, "cnt")
 
 
 def _joined_up(spans: DataFrame, by: Sequence[str], longest: int) -> DataFrame:
     along = f"OVER (PARTITION BY {', '.join(by)} ORDER BY _low)"
     marked = spans.selectExpr("*", f"_low - lag(_high) {along} > {longest}L AS _opens")
     numbered = marked.selectExpr("*", f"count_if(_opens) {along} AS _session")
-    merged = {"_low": "min(_low)", "_high": "max(_high)", "cnt": "sum(cnt)"}
-    return aggregate(numbered, [*by, "_session"], **merged).drop("_session")
+    return aggregate(numbered, [*by, "_session"], **_MERGED).drop("_session")
 
 
 def item_bursts(arrivals: DataFrame, gap: timedelta) -> DataFrame:

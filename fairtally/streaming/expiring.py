@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 
 _ARRIVAL = "seq bigint, batch_id bigint, port bigint, sent_at timestamp_ntz, item bigint"
 
+# Why an arrival is set aside, or null if it is not.
+REASON = "IF(item IS NULL OR sent IS NULL, 'invalid', IF(sent < cutoff, 'late', NULL))"
+
 QUARANTINE = Table("quarantine", f"{_ARRIVAL}, reason string")
 EMITTED = Table("emitted", _ARRIVAL)
 REPEATS = Table("repeats", "seq bigint, batch_id bigint, item bigint")
@@ -114,8 +117,7 @@ class ExpiringDistinctJob(WatermarkedJob):
     """
 
     def update(self, fresh: Delivery) -> None:
-        reason = "IF(item IS NULL OR sent IS NULL, 'invalid', IF(sent < cutoff, 'late', NULL))"
-        rows = self._advance(fresh.rows).selectExpr("*", f"{reason} AS reason")
+        rows = self._advance(fresh.rows).selectExpr("*", f"{REASON} AS reason")
         timely = rows.where("reason IS NULL")
 
         # Within a batch all but an item's first are repeats, so a hot item is one row per batch.

@@ -7,6 +7,8 @@ from fairtally.sources.tables import SCHEMAS
 from tests.datasets import START
 from tests.support import frame, rows_of
 
+LATER = START + timedelta(seconds=2)
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -85,11 +87,12 @@ def test_unsound_arguments_exit_with_a_message(run, command, capsys):
     ("command", "expected"),
     [
         ("expiring-distinct @/in 30", [(1, 0, 7, "emitted"), (2, 0, 7, "repeat")]),
+        ("bursts @/in 1 0", [(1, 7, START, START, 1, False), (2, 7, LATER, LATER, 1, True)]),
         ("cross-port-matches @/in 2 60", [(2, 7, 2, 1, 1, 1)]),
         ("recent-counts @/in 1 5", [(1, 7, 0, 2), (5, 7, 0, 2)]),
     ],
 )
 def test_jobs_on_arrivals(spark, run, tmp_path, command, expected):
-    rows = [(1, 0, 1, START, 7), (2, 0, 2, START + timedelta(seconds=2), 7)]
+    rows = [(1, 0, 1, START, 7), (2, 0, 2, LATER, 7)]
     frame(spark, rows, SCHEMAS["item_arrivals"]).write.parquet(f"{tmp_path}/in")
     assert rows_of(run(f"{command} --state @/state")) == expected
