@@ -16,6 +16,7 @@ from fairtally.operators import (
     distinct,
     frequency,
     frequency_tuning,
+    periods,
     sessions,
     sticky,
 )
@@ -137,6 +138,12 @@ def probe_last_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_of.last_arrivals(probes, tables.arrivals(spark, data_dir)).drop("to_at")
 
 
+def probe_period_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every probe exactly how often its item was sent in its period, and first and last."""
+    probes, arrivals = tables.read(spark, data_dir, "item_probes"), tables.arrivals(spark, data_dir)
+    return periods.period_arrivals(probes, arrivals).drop("from_at", "to_at")
+
+
 def sticky_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the Sticky Sampling dictionary of the whole stream."""
     dictionary = sticky.sticky_sample(*_occurrences_and_sampling(spark, data_dir), copies=False)

@@ -15,6 +15,7 @@ from fairtally.queries.items import EPSILON, PHI, STOP_SHARE, standard_sampling
 from fairtally.sources import tables
 from fairtally.sources.feeds import LiveFeed, Replay
 from fairtally.streaming import counters, windows
+from fairtally.streaming.bursts import BurstsJob
 from fairtally.streaming.deduplication import DeduplicationJob
 from fairtally.streaming.ingest import IngestItemsJob
 from fairtally.streaming.job import Job
@@ -122,6 +123,13 @@ def stream_deduplicated_arrivals(spark: SparkSession, data_dir: str) -> DataFram
     return job.result()
 
 
+def stream_item_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close each burst after five seconds of silence, waiting 30 seconds for late arrivals."""
+    gap, delay = timedelta(seconds=5), timedelta(seconds=30)
+    job = BurstsJob(spark, scratch_folder(spark, "bursts"), gap, delay)
+    return _replay(tables.arrivals(spark, data_dir), job)
+
+
 def stream_cross_port_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the arrivals whose item another port sent up to five seconds before."""
     window, delay = timedelta(seconds=5), timedelta(minutes=5)

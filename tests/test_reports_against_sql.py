@@ -26,7 +26,9 @@ CAN_SPLIT = [
     "stream_new_items",
     "stream_minute_frequent_items",
     "item_bursts",
+    "stream_item_bursts",
     "probe_last_arrival",
+    "probe_period_arrivals",
     "pickup_neighbour_counts",
 ]
 
