@@ -30,7 +30,13 @@ from fairtally.llm.plans.ordering import shuffle_partitions
 from fairtally.plans.joins import lookup
 from fairtally.plans.limits import Limit
 from fairtally.plans.ranking import top_rows
-from fairtally.plans.staging import Snapshot, checkpoint, scratch_folder, snapshot
+from fairtally.plans.staging import (
+    Snapshot,
+    checkpoint,
+    releasing_shuffles,
+    scratch_folder,
+    snapshot,
+)
 
 # About the most sources on either side of a tile, and the most terms on which it compares them.
 TILE_SOURCES = Limit("spark.fairtally.tileSources", 128)
@@ -94,7 +100,6 @@ def source_divergence(docs: DataFrame, audit: DivergenceAudit | None = None) ->
     apart. Every row is a document, repeated or not, and other columns are ignored. The tallies are
     left in a table under ``spark.checkpoint.dir``.
     """
-    audit = audit or DivergenceAudit()
     given = {"text", *(name.lower() for name in docs.columns)}
     texts = docs.selectExpr(
         *(
@@ -102,6 +107,11 @@ def source_divergence(docs: DataFrame, audit: DivergenceAudit | None = None) ->
             for name in ("lang", "source", "text")
         )
     )
+    with releasing_shuffles(docs.sparkSession):
+        return _report(texts, audit or DivergenceAudit())
+
+
+def _report(texts: DataFrame, audit: DivergenceAudit) -> DataFrame:
     sources = texts.select("lang", "source").distinct().sortWithinPartitions("lang", "source")
     sources = snapshot(sources.selectExpr("*", "monotonically_increasing_id() AS grp"))
     tallies, vocabulary = _kept_terms(_stored_tallies(texts, audit), audit)
