@@ -89,7 +89,7 @@ def mine_hard_negatives(
 
     # The anchor is among the best of its own label, so one more is picked.
     count = mining.positives + 1
-    alike = _search(anchors, rows, partial(_pick_alike, count), count, mining.scale)
+    alike = _search(anchors, rows, _pick_alike, count, mining.scale)
     alike = alike.where("vec_id != anchor_id").drop("slot")
     positives = top_rows(alike, ["anchor_id"], "score DESC, vec_id", mining.positives, "slot")
     low, high = limit("ceil", mining.low_percent), limit("floor", mining.high_percent)
@@ -158,7 +158,7 @@ def _combine(
     for chunk in chunks(batches, _CHUNK_BYTES):
         for rows, matrix in _quantised(chunk, scale):
             if asking := by_length.get(matrix.shape[1]):
-                found = (_best(picks, count) for picks in _picks(pick, *asking, rows, matrix))
+                found = (_best(some, count) for some in _picks(pick, count, *asking, rows, matrix))
                 held = _best(np.hstack([held, *found]), count)
     return pa.table(list(held), _FOUND)
 
@@ -175,7 +175,12 @@ def _quantised(vectors: pa.Table, scale: int) -> Iterator[tuple[pa.Table, np.nda
 
 
 def _picks(
-    pick: Picker, anchors: pa.Table, ours: np.ndarray, rows: pa.Table, theirs: np.ndarray
+    pick: Picker,
+    count: int,
+    anchors: pa.Table,
+    ours: np.ndarray,
+    rows: pa.Table,
+    theirs: np.ndarray,
 ) -> Iterator[np.ndarray]:
     # Doubles multiply much faster, and are exact while no partial sum can pass 2**53.
     if max(np.square(side).sum(axis=1).max() for side in (ours, theirs)) >= 2.0**52:
@@ -188,13 +193,33 @@ def _picks(
         block = slice(start, start + step)
         scores = (ours[block] @ theirs.T).astype(np.int64)
         anchor, row, slot = pick(anchors[block], scores, own[block, None] == other)
+        cell = anchor * (slot.max(initial=0) + 1) + slot
+        kept = _contenders(cell, scores[anchor, row], vec_ids[row], count)
+        anchor, row, slot = anchor[kept], row[kept], slot[kept]
         yield np.stack([anchor_ids[block][anchor], slot, scores[anchor, row], vec_ids[row]])
 
 
-def _pick_alike(count: int, _: pa.Table, scores: np.ndarray, alike: np.ndarray) -> tuple:
-    place = max(0, scores.shape[1] - count)
-    bar = np.partition(np.where(alike, scores, scores.min()), place, axis=1)[:, [place]]
-    anchor, row = np.nonzero(alike & (scores >= bar))
+def _contenders(cell: np.ndarray, score: np.ndarray, vec_id: np.ndarray, count: int) -> np.ndarray:
+    """Return the places of the picks that may be among a cell's best, without sorting any.
+
+    A cell's picks are dealt into ``count`` lanes, and one goes if every lane has a better one.
+    That leaves only a few, also of a flood of copies that all tie.
+    """
+    limits, size = np.iinfo(np.int64), (cell.max(initial=0) + 1) * count
+    if len(cell) <= size:
+        return np.arange(len(cell))
+    lane = cell * count + np.arange(len(cell)) % count
+    tops, firsts = np.full(size, limits.min), np.full(size, limits.max)
+    np.maximum.at(tops, lane, score)
+    bar = tops.reshape(-1, count).min(axis=1)[cell]
+    reach = np.flatnonzero(score >= bar)
+    np.minimum.at(firsts, lane[reach], vec_id[reach])
+    last_tie = firsts.reshape(-1, count).max(axis=1)[cell[reach]]
+    return reach[(score[reach] > bar[reach]) | (vec_id[reach] <= last_tie)]
+
+
+def _pick_alike(anchors: pa.Table, scores: np.ndarray, alike: np.ndarray) -> tuple:
+    anchor, row = np.divmod(np.flatnonzero(alike), scores.shape[1])
     return anchor, row, np.zeros_like(row)
 
 
@@ -205,7 +230,7 @@ def _pick_slotted(anchors: pa.Table, scores: np.ndarray, alike: np.ndarray) -> t
     limits = np.full((len(sizes), sizes.max()), np.iinfo(np.int64).min)
     limits[np.arange(sizes.max()) < sizes[:, None]] = highs.flatten().to_numpy()
     inside = (scores >= anchors["low"].to_numpy()[:, None]) & (scores <= limits[:, :1])
-    anchor, row = np.nonzero(inside & ~alike)
+    anchor, row = np.divmod(np.flatnonzero(inside & ~alike), scores.shape[1])
     picked = scores[anchor, row]
     return anchor, row, sum(limit[anchor] >= picked for limit in limits.T)
 

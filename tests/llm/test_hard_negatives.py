@@ -53,6 +53,19 @@ def test_triplets_equal_brute_force(spark, either_plan, mining):
     assert_rows(mine_hard_negatives(given, F.expr("vec_id % 4 = 0"), mining), expected)
 
 
+@pytest.mark.parametrize("mining", [NegativeMining(), NegativeMining(1, 1, 0, 200)])
+def test_floods_of_equal_and_nearly_equal_vectors_in_any_order(spark, mining):
+    draw = random.Random(8)
+    near = [[(100 + draw.randint(0, 2)) / 256 for _ in "xy"] for _ in range(1500)]
+    every = [*near, *[[0.75, 0.0]] * 1500, *([draw.random(), -draw.random()] for _ in range(900))]
+    rows = [(n, vector, draw.choice("aab")) for n, vector in enumerate(every)]
+    draw.shuffle(rows)
+    found = mine_hard_negatives(frame(spark, rows, SCHEMA), F.expr("vec_id % 50 = 0"), mining)
+    expected = list(brute_force(rows, 50, mining))
+    assert len({row[0] for row in expected}) == 78
+    assert_rows(found, expected)
+
+
 def test_a_crowded_slot_does_not_hide_the_negatives_of_a_lower_window(spark):
     scores = {"a": [1, 100, 90], "b": [101, 99, 98, 97, 96, 90, 72, 71]}
     rows = [(score, label) for label, own in scores.items() for score in own]
