@@ -31,7 +31,7 @@ def tile_sums(
         x, y, asks, counts = (table[name].to_numpy() for name in ("x", "y", "asks", "counts"))
         places = np.repeat(np.arange(len(sizes)), sizes), x, y
         weighed = np.column_stack([table[name].to_numpy()[counts] for name in weights])
-        strips = _Strips(*(values[counts] for values in places), weighed)
+        strips = Strips(*(values[counts] for values in places), weighed)
         # Places that follow each other in y search the same parts of the strips.
         by_y = np.lexsort((y, places[0]))
         tiles, x, y = (values[by_y[asks[by_y]]] for values in places)
@@ -43,7 +43,7 @@ def _keys(group: np.ndarray, value: np.ndarray) -> np.ndarray:
     return np.column_stack([group, value]).view(np.complex128)[:, 0]
 
 
-def _spread(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def spread(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield every ``(row, number)`` with the number in the row's range, a block at a time."""
     sizes = np.maximum(ends - starts, 0)
     before = np.cumsum(sizes) - sizes
@@ -58,7 +58,7 @@ def _add(sums: np.ndarray, ascending_rows: np.ndarray, values: np.ndarray) -> No
     sums[ascending_rows[firsts]] += np.add.reduceat(values, firsts)
 
 
-class _Strips:
+class Strips:
     """The weighted places of some tiles, in strips of about twice the root of a tile's size."""
 
     def __init__(self, tile: np.ndarray, x: np.ndarray, y: np.ndarray, weights: np.ndarray):
@@ -77,7 +77,7 @@ class _Strips:
         sums = np.zeros((len(x), self._weights.shape[1]), dtype=np.int64)
         wide, narrow = radius * (1 + SLACK), radius * (1 - SLACK)
         first = self._right.searchsorted(_keys(tile, x - wide))
-        for row, strip in _spread(first, self._left.searchsorted(_keys(tile, x + wide), "right")):
+        for row, strip in spread(first, self._left.searchsorted(_keys(tile, x + wide), "right")):
             left, right = self._left.imag[strip] - x[row], self._right.imag[strip] - x[row]
             near, far = np.maximum(left, -right).clip(0, wide), np.maximum(-left, right)
             outer, inner = np.sqrt(wide**2 - near**2), np.sqrt(narrow**2 - far.clip(0, narrow) ** 2)
@@ -89,7 +89,7 @@ class _Strips:
             _add(sums, row, self._before.take(inner_high, 0) - self._before.take(inner_low, 0))
 
             for rim in (low, inner_low), (inner_high, high):
-                for pair, place in _spread(*rim):
+                for pair, place in spread(*rim):
                     ours, theirs = row[pair], (self._x[place], self._y.imag[place])
                     close = distances((x[ours], y[ours]), theirs) <= radius
                     _add(sums, ours[close], self._weights.take(place[close], 0))

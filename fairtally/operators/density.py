@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,9 @@ _CELL_RADII = 4
 # About the values that a task holds, working copies included, for each place of a slice.
 _VALUES_PER_PLACE = 64
 
+PLACE = ["x", "y"]
 _CELL = ["column", "row"]
-_TILE = [*_CELL, "low", "high"]
+TILE = [*_CELL, "low", "high"]
 
 
 def neighbour_counts(points: DataFrame, radius: float) -> DataFrame:
@@ -34,23 +36,32 @@ def neighbour_counts(points: DataFrame, radius: float) -> DataFrame:
     cell of a grid, and is lent to the cells whose border it is near. A cell with more places than
     a task can hold is cut into tiles.
     """
+    located = in_plane(points, radius)
+    places = snapshot(aggregate(located, PLACE, **group_mix()))
+    around = snapshot(sums_around(places, list(group_mix()), radius))
+    return lookup(located, around, PLACE).selectExpr(
+        "id", "grp", "n - 1 AS n", "n_a - int(grp <=> 'A') AS n_a", "n_b - int(grp <=> 'B') AS n_b"
+    )
+
+
+def in_plane(points: DataFrame, radius: float) -> DataFrame:
+    """Check the points and the radius of a search, and store the points as ``(id, grp, x, y)``."""
     if not 1e-150 <= radius <= 1e150:
         raise ValueError(f"the radius must be from 1e-150 to 1e150, not {radius}")
     refusal = "raise_error('points must have two finite coordinates')"
     x = f"IF({is_point('features', 2)}, features[0], {refusal}) AS x"
-    located = checkpoint(points.selectExpr("id", "grp", x, "get(features, 1) AS y"))
-    mix = list(group_mix())
-    places = snapshot(aggregate(located, ["x", "y"], **group_mix()))
-
-    tiles = _tiles(places, radius).repartition(*_TILE).sortWithinPartitions(*_TILE)
-    sums = tiles.mapInArrow(partial(tile_sums, _TILE, mix, radius), places.frame.schema)
-    around = snapshot(aggregate(sums, ["x", "y"], **{name: f"sum({name})" for name in mix}))
-    return lookup(located, around, ["x", "y"]).selectExpr(
-        "id", "grp", "n - 1 AS n", "n_a - int(grp <=> 'A') AS n_a", "n_b - int(grp <=> 'B') AS n_b"
-    )
+    return checkpoint(points.selectExpr("id", "grp", x, "get(features, 1) AS y"))
+
+
+def sums_around(places: Snapshot, weights: Sequence[str], radius: float) -> DataFrame:
+    """Give each place the sums of the ``weights`` within the radius, its own included."""
+    dealt = tiles(places, radius).repartition(*TILE).sortWithinPartitions(*TILE)
+    schema = places.frame.select(*PLACE, *weights).schema
+    sums = dealt.mapInArrow(partial(tile_sums, TILE, weights, radius), schema)
+    return aggregate(sums, PLACE, **{name: f"sum({name})" for name in weights})
 
 
-def _tiles(places: Snapshot, radius: float) -> DataFrame:
+def tiles(places: Snapshot, radius: float) -> DataFrame:
     """Deal places into tiles, so that each ``asks`` once about every near one that ``counts``.
 
     A cell's places are hashed into slices. In a tile, the slice ``low`` asks about ``high``.
@@ -75,4 +86,4 @@ def _tiles(places: Snapshot, radius: float) -> DataFrame:
     both_ways = "array(struct(own AS low, other AS high), struct(other AS low, own AS high))"
     dealt = paired.selectExpr("*", f"inline(array_distinct({both_ways}))")
     roles = "across + down = 0 AND low = own AS asks", "high = own AS counts"
-    return dealt.selectExpr(*places.frame.columns, *_TILE, *roles).where("asks OR counts")
+    return dealt.selectExpr(*places.frame.columns, *TILE, *roles).where("asks OR counts")
