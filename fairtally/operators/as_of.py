@@ -1,4 +1,4 @@
-"""The as-of join: for each request, the last event of its key before its time."""
+"""As-of joins: for each request, the event of its key just before, just after or nearest to it."""
 
 from __future__ import annotations
 
@@ -40,13 +40,7 @@ def as_of_join(
     event = ", ".join(dict.fromkeys([*order, *carried]))
     asked = f"coalesce({to_micros(until)} - {int(not inclusive)}, {_END_OF_TIME}L) AS _at"
     timed = requests.selectExpr("*", asked)
-    moments = timed.select(*on, "_at").dropna()
-
-    keys = snapshot(moments.select(*on).distinct())
-    wanted = lookup(events.dropna(subset=[time]), keys, on, "semi")
-    wanted = wanted.selectExpr(*on, f"{to_micros(time)} AS _at", f"struct({event}) AS _event")
-    both = wanted.unionByName(moments, allowMissingColumns=True)
-    both = aggregate(both, [*on, "_at"], _asked="bool_or(_event IS NULL)", _event="max(_event)")
+    both = _moments(timed, events, on, time, event)
     answers = Timelines.of(both, on, "_at").through(_last=("max", "_event")).rows
     answers = answers.where("_asked AND _last IS NOT NULL")
     if tolerance is not None:
@@ -57,7 +51,61 @@ def as_of_join(
     return lookup(timed, snapshot(answers), [*on, "_at"], "left").drop("_at")
 
 
+def nearest_join(
+    requests: DataFrame,
+    events: DataFrame,
+    on: Sequence[str],
+    at: str,
+    order: Sequence[str],
+    back: timedelta | None = None,
+    ahead: timedelta | None = None,
+    prefix: str = "nearest_",
+) -> DataFrame:
+    """Add to every request the columns, with a ``prefix``, of the event nearest to its time ``at``.
+
+    An event may lie up to ``back`` before that time and ``ahead`` after it, ends included, and None
+    sets no bound. So a ``back`` of zero asks for the next event. Of two equally near times the
+    earlier wins. ``order`` is as for :func:`as_of_join`. Null keys and times match nothing, and no
+    match gives nulls.
+
+    As there, nothing is paired: events are carried both ways along one timeline per key.
+    """
+    time, carried = order[0], [name for name in events.columns if name not in on]
+    event = ", ".join([f"{to_micros(time)} AS _at", *dict.fromkeys([*order, *carried])])
+    timed = requests.selectExpr("*", f"{to_micros(at)} AS _at")
+    lines = Timelines.of(_moments(timed, events, on, time, event), on, "_at")
+    around = lines.through(_last=("max", "_event")).after(_next=("min", "_event")).rows
+
+    def distance(gap: str, bound: timedelta | None) -> str:
+        return gap if bound is None else f"IF({gap} <= {micros_in(bound)}L, {gap}, NULL)"
+
+    before, after = distance("_at - _last._at", back), distance("_next._at - _at", ahead)
+    choice = f"CASE least({before}, {after}) WHEN {before} THEN _last WHEN {after} THEN _next END"
+    answers = around.where("_asked").selectExpr(*on, "_at", f"{choice} AS _near")
+    columns = (f"_near.{name} AS {prefix}{name}" for name in carried)
+    answers = answers.where("_near IS NOT NULL").selectExpr(*on, "_at", *columns)
+    return lookup(timed, snapshot(answers), [*on, "_at"], "left").drop("_at")
+
+
+def _moments(
+    timed: DataFrame, events: DataFrame, on: Sequence[str], time: str, event: str
+) -> DataFrame:
+    """Return a row per key and time ``_at``: whether it is ``_asked``, and its ``_event``."""
+    moments = timed.select(*on, "_at").dropna()
+    keys = snapshot(moments.select(*on).distinct())
+    wanted = lookup(events.dropna(subset=[time]), keys, on, "semi")
+    wanted = wanted.selectExpr(*on, f"{to_micros(time)} AS _at", f"struct({event}) AS _event")
+    both = wanted.unionByName(moments, allowMissingColumns=True)
+    return aggregate(both, [*on, "_at"], _asked="bool_or(_event IS NULL)", _event="max(_event)")
+
+
 def last_arrivals(probes: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Give each probe the ``seq``, port and time of its item's last arrival before ``to_at``."""
     sent = arrivals.select("item", "seq", "port", "sent_at")
     return as_of_join(probes, sent, ["item"], "to_at", ["sent_at", "seq"])
+
+
+def nearest_arrivals(probes: DataFrame, arrivals: DataFrame, within: timedelta) -> DataFrame:
+    """Give each probe the ``seq``, port and time of its item's arrival nearest to ``from_at``."""
+    sent = arrivals.select("item", "seq", "port", "sent_at")
+    return nearest_join(probes, sent, ["item"], "from_at", ["sent_at", "seq"], within, within)

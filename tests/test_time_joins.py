@@ -1,4 +1,4 @@
-"""Timelines, sessions, and the as-of and period joins, against plain loops."""
+"""Timelines, sessions, overlaps, and the as-of and period joins, against plain loops."""
 
 import random
 from collections import Counter
@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from fairtally.functions.clock import from_micros, to_micros
-from fairtally.operators.as_of import as_of_join
+from fairtally.operators.as_of import as_of_join, nearest_join
+from fairtally.operators.overlaps import overlaps
 from fairtally.operators.periods import period_join
 from fairtally.operators.sessions import sessions
 from fairtally.plans.limits import SORT_ROWS
@@ -88,6 +89,61 @@ def test_each_request_gets_the_last_event_before_it(spark, inclusive, tolerance)
     assert_rows(found, [(*row, *last(*row[1:])) for row in requests])
 
 
+@pytest.mark.parametrize(("back", "ahead"), [(None, None), (0, None), (3, 1)])
+def test_each_request_gets_the_nearest_event_in_its_bounds(spark, back, ahead):
+    draw = random.Random(4)
+
+    def key_and_time():
+        usual = START + draw.randrange(600) * MICROSECOND
+        time = draw.choice([None, datetime.min, datetime.max, *[usual] * 30])
+        return draw.choice([0, 0, None, draw.randrange(40)]), time
+
+    events, requests = ([(n, *key_and_time()) for n in range(count)] for count in (400, 300))
+
+    def nearest(key, asked):
+        if key is None or asked is None:
+            return None
+        own = [((at - asked) // MICROSECOND, n) for n, other, at in events if at and other == key]
+        own = [(gap, n) for gap, n in own if back is None or -back <= gap]
+        own = [(abs(gap), gap, -n) for gap, n in own if ahead is None or gap <= ahead]
+        return -min(own)[2] if own else None
+
+    asked = frame(spark, requests * 2, "id bigint, key bigint, at timestamp_ntz")
+    happened = frame(spark, events + events[:50], "n bigint, key bigint, at timestamp_ntz")
+    bounds = (None if micros is None else micros * MICROSECOND for micros in (back, ahead))
+    with settings(spark, {SORT_ROWS.setting: 32}):
+        found = nearest_join(asked, happened, ["key"], "at", ["at", "n"], *bounds)
+    assert found.columns == ["id", "key", "at", "nearest_n", "nearest_at"]
+    assert_rows(found.select("id", "nearest_n"), [(n, nearest(*own)) for n, *own in requests * 2])
+
+
+@pytest.mark.parametrize(("at_least", "sort_rows"), [(1, 1 << 18), (2, 16), (4, 1 << 18)])
+def test_overlaps_equal_a_count_at_every_instant(spark, at_least, sort_rows):
+    draw = random.Random(6)
+    starts = [(draw.choice([1, 1, 1, 2, None]), draw.randrange(-200, 200)) for _ in range(300)]
+    spans = [(key, start, start + draw.choice([-1, 0, 1, 3, 20])) for key, start in starts]
+    spans += [(3, 0, 4), (3, 5, 9), (3, 9, 9)] * 2
+
+    expected = []
+    for key, own in grouped(spans, lambda span: span[0]).items():
+        stretch = []
+        for time in (half / 2 for half in range(-400, 450)):
+            held = {n for n, (_, first, last) in enumerate(own) if first <= time <= last}
+            if len(held) >= at_least:
+                stretch.append((EPOCH + time * MICROSECOND, held))
+            elif stretch:
+                times, sets = zip(*stretch)
+                sizes = max(map(len, sets)), len(set().union(*sets))
+                expected.append((key, times[0], times[-1], *sizes))
+                stretch = []
+
+    rows = [(key, *(EPOCH + tick * MICROSECOND for tick in ticks)) for key, *ticks in spans]
+    rows += [(1, None, EPOCH), (1, EPOCH, None)]
+    given = frame(spark, rows, "key bigint, since timestamp_ntz, until timestamp_ntz")
+    with settings(spark, {SORT_ROWS.setting: sort_rows}):
+        assert_rows(overlaps(given, ["key"], ("since", "until"), at_least), expected)
+
+
 REQUESTS = "key bigint, since timestamp_ntz, until timestamp_ntz, cnt string"
 EVENTS = "n bigint, key bigint, at timestamp_ntz, amount bigint"
 
