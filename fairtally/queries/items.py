@@ -16,6 +16,8 @@ from fairtally.operators import (
     distinct,
     frequency,
     frequency_tuning,
+    lateness,
+    overlaps,
     periods,
     sessions,
     sticky,
@@ -132,12 +134,28 @@ def item_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.item_bursts(tables.arrivals(spark, data_dir), timedelta(seconds=5))
 
 
+def item_joint_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when an item is in a burst on three ports or more at once, as in a shared flood."""
+    return overlaps.joint_bursts(tables.arrivals(spark, data_dir), timedelta(seconds=5), ports=3)
+
+
+def watermark_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the shortest delays that let in 90%, 99%, 99.9% and all of each port's occurrences."""
+    return lateness.port_delays(tables.arrivals(spark, data_dir), [900, 990, 999, 1000])
+
+
 def probe_last_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell every probe when, and on which port, its item was last sent before its period ends."""
     probes = tables.read(spark, data_dir, "item_probes").drop("from_at")
     return as_of.last_arrivals(probes, tables.arrivals(spark, data_dir)).drop("to_at")
 
 
+def probe_nearest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every probe its item's arrival nearest to the start of its period, within a minute."""
+    probes, arrivals = tables.read(spark, data_dir, "item_probes"), tables.arrivals(spark, data_dir)
+    return as_of.nearest_arrivals(probes, arrivals, timedelta(minutes=1)).drop("from_at", "to_at")
+
+
 def probe_period_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell every probe exactly how often its item was sent in its period, and first and last."""
     probes, arrivals = tables.read(spark, data_dir, "item_probes"), tables.arrivals(spark, data_dir)

@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.jobs import center_models, sketch_archive
-from fairtally.operators import center_tuning, density, neighbours, quantiles, sites
-from fairtally.plans.staging import scratch_folder
+from fairtally.operators import areas, center_tuning, density, neighbours, quantiles, sites
+from fairtally.plans.staging import scratch_folder, snapshot
 from fairtally.sources import tables
 from fairtally.sources.feeds import LiveFeed, Replay
 from fairtally.streaming.centers import DailyCentersJob, DepotLoadJob
@@ -75,6 +75,13 @@ def pickup_neighbour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumnRenamed("id", "pickup_id")
 
 
+def pickup_dense_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put pickups into areas where 0.05% of them, and at least 4, are within 0.00205 degrees."""
+    pickups = snapshot(tables.pickups(spark, data_dir))
+    found = areas.dense_areas(pickups.frame, 0.00205, min_points=max(4, pickups.rows // 2000))
+    return found.selectExpr("id AS pickup_id", "grp", "role", "area_id")
+
+
 def pickup_period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of the way to the nearest depot, and give every period's quantiles."""
     pickups, folder = tables.pickups(spark, data_dir, "day"), scratch_folder(spark, "distances")

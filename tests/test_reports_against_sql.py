@@ -30,6 +30,10 @@ CAN_SPLIT = [
     "probe_last_arrival",
     "probe_period_arrivals",
     "pickup_neighbour_counts",
+    "pickup_dense_areas",
+    "item_joint_bursts",
+    "probe_nearest_arrival",
+    "watermark_delays",
 ]
 
 
