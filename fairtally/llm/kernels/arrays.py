@@ -75,16 +75,3 @@ def seeded_keys(seed: int, count: int) -> np.ndarray:
     """Derive unrelated unsigned 64-bit keys from a seed."""
     base = scramble(np.array([seed % 2**64], dtype=np.uint64))
     return scramble(base + np.arange(1, count + 1, dtype=np.uint64))
-
-
-def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the sets of each pair; ``roots`` maps every index to the smallest of its set."""
-    while True:
-        left, right = roots[left], roots[right]
-        apart = left != right
-        if not apart.any():
-            return
-        left, right = left[apart], right[apart]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := roots[roots], roots):
-            roots[:] = above
