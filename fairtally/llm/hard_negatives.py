@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,16 @@ _CHUNK_BYTES, _BLOCK_SCORES = 4 << 20, 1 << 20
 _FOUND = ("anchor_id", "slot", "score", "vec_id")
 _VALUES = "coalesce(sum(array_size(embedding) + 1L), 0)"
 
-# From a block of anchors, their scores and where labels agree: the anchor, row and slot of picks.
-Picker = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# From a block of anchors, its scores and both sides' labels: the anchor, row and slot of picks.
+Picker = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+
+
+class _Scan(NamedTuple):
+    """What a pass over the rows picks, how many it keeps per slot, and which labels it scores."""
+
+    pick: Picker
+    keep: int
+    own_label_only: bool
 
 
 @dataclass(frozen=True)
@@ -89,7 +98,8 @@ def mine_hard_negatives(
 
     # The anchor is among the best of its own label, so one more is picked.
     count = mining.positives + 1
-    alike = _search(anchors, rows, _pick_alike, count, mining.scale)
+    scan = _Scan(partial(_pick_alike, count), count, own_label_only=True)
+    alike = _search(anchors, rows, scan, mining.scale)
     alike = alike.where("vec_id != anchor_id").drop("slot")
     positives = top_rows(alike, ["anchor_id"], "score DESC, vec_id", mining.positives, "slot")
     low, high = limit("ceil", mining.low_percent), limit("floor", mining.high_percent)
@@ -100,7 +110,8 @@ def mine_hard_negatives(
     limits = "windows.high AS highs", "array_min(windows.low) AS low"
     asking = anchors.frame.join(windows.selectExpr("anchor_id", *limits), "anchor_id")
     asking = snapshot(asking, values=_VALUES)
-    slotted = _search(asking, rows, _pick_slotted, mining.negatives, mining.scale)
+    scan = _Scan(_pick_slotted, mining.negatives, own_label_only=False)
+    slotted = _search(asking, rows, scan, mining.scale)
     best = top_rows(slotted, ["anchor_id", "slot"], "score DESC, vec_id", mining.negatives)
     return _merge_suffixes(windows, best, mining.negatives)
 
@@ -122,17 +133,17 @@ def _merge_suffixes(windows: DataFrame, best: DataFrame, count: int) -> DataFram
     )
 
 
-def _search(anchors: Snapshot, rows: DataFrame, pick: Picker, count: int, scale: int) -> DataFrame:
-    """Score every anchor against every row, and return each task's best picks for each slot."""
+def _search(anchors: Snapshot, rows: DataFrame, scan: _Scan, scale: int) -> DataFrame:
+    """Take every anchor past every row, and return each task's best picks for each slot."""
     schema = ", ".join(f"{name} bigint" for name in _FOUND)
-    combine = partial(_combine, pick, count, scale)
+    combine = partial(_combine, scan, scale)
     if anchors.fits_broadcast:
         shipped = rows.sparkSession.sparkContext.broadcast(anchors.frame.toArrow())
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from combine(shipped.value, batches).to_batches()
 
-        return rows.mapInArrow(scan, schema)
+        return rows.mapInArrow(in_place, schema)
 
     sizes = anchors.metrics["values"], measure(rows, values=_VALUES)["values"]
     down, across = (max(1, math.ceil(2 * size / TASK_VALUES.of(rows))) for size in sizes)
@@ -150,16 +161,16 @@ def _search(anchors: Snapshot, rows: DataFrame, pick: Picker, count: int, scale:
 
 
 def _combine(
-    pick: Picker, count: int, scale: int, anchors: pa.Table, batches: Iterable[pa.RecordBatch]
+    scan: _Scan, scale: int, anchors: pa.Table, batches: Iterable[pa.RecordBatch]
 ) -> pa.Table:
-    """Stream rows past the anchors, holding only the best ``count`` of each anchor and slot."""
+    """Stream rows past the anchors, holding only the best few of each anchor and slot."""
     by_length = {matrix.shape[1]: (some, matrix) for some, matrix in _quantised(anchors, scale)}
     held = np.empty((len(_FOUND), 0), dtype=np.int64)
     for chunk in chunks(batches, _CHUNK_BYTES):
         for rows, matrix in _quantised(chunk, scale):
             if asking := by_length.get(matrix.shape[1]):
-                found = (_best(some, count) for some in _picks(pick, count, *asking, rows, matrix))
-                held = _best(np.hstack([held, *found]), count)
+                found = (_best(some, scan.keep) for some in _picks(scan, *asking, rows, matrix))
+                held = _best(np.hstack([held, *found]), scan.keep)
     return pa.table(list(held), _FOUND)
 
 
@@ -175,28 +186,39 @@ def _quantised(vectors: pa.Table, scale: int) -> Iterator[tuple[pa.Table, np.nda
 
 
 def _picks(
-    pick: Picker,
-    count: int,
-    anchors: pa.Table,
-    ours: np.ndarray,
-    rows: pa.Table,
-    theirs: np.ndarray,
+    scan: _Scan, anchors: pa.Table, ours: np.ndarray, rows: pa.Table, theirs: np.ndarray
 ) -> Iterator[np.ndarray]:
-    # Doubles multiply much faster, and are exact while no partial sum can pass 2**53.
-    if max(np.square(side).sum(axis=1).max() for side in (ours, theirs)) >= 2.0**52:
-        ours, theirs = ours.astype(np.int64), theirs.astype(np.int64)
-    labels = pc.unique(anchors["label"])
-    own, other = (pc.index_in(s["label"], labels).fill_null(-1).to_numpy() for s in (anchors, rows))
+    """Score in blocks. Both sides are sorted by label, so a block's own labels are one span."""
+    labels, kind = pc.unique(anchors["label"]), _exact_type(ours, theirs)
+    anchors, ours, own = _by_label(labels, anchors, ours.astype(kind))
+    rows, theirs, other = _by_label(labels, rows, theirs.astype(kind))
     anchor_ids, vec_ids = anchors["anchor_id"].to_numpy(), rows["vec_id"].to_numpy()
     step = max(1, _BLOCK_SCORES // len(rows))
     for start in range(0, len(anchors), step):
-        block = slice(start, start + step)
-        scores = (ours[block] @ theirs.T).astype(np.int64)
-        anchor, row, slot = pick(anchors[block], scores, own[block, None] == other)
-        cell = anchor * (slot.max(initial=0) + 1) + slot
-        kept = _contenders(cell, scores[anchor, row], vec_ids[row], count)
-        anchor, row, slot = anchor[kept], row[kept], slot[kept]
-        yield np.stack([anchor_ids[block][anchor], slot, scores[anchor, row], vec_ids[row]])
+        block, span = slice(start, start + step), slice(0, len(rows))
+        if scan.own_label_only:
+            span = slice(*other.searchsorted([own[start], own[block][-1] + 1]))
+        if span.start == span.stop:
+            continue
+        scores = ours[block] @ theirs[span].T
+        anchor, row, slot = scan.pick(anchors[block], scores, own[block], other[span])
+        score, vec_id = scores[anchor, row].astype(np.int64), vec_ids[span][row]
+        kept = _contenders(anchor * (slot.max(initial=0) + 1) + slot, score, vec_id, scan.keep)
+        yield np.stack([anchor_ids[block][anchor[kept]], slot[kept], score[kept], vec_id[kept]])
+
+
+def _exact_type(*sides: np.ndarray) -> type:
+    """Return the fastest type in which no partial sum of a score can be rounded."""
+    largest = max(np.square(side).sum(axis=1).max() for side in sides)
+    return np.float32 if largest < 2.0**23 else np.float64 if largest < 2.0**52 else np.int64
+
+
+def _by_label(
+    labels: pa.Array, vectors: pa.Table, matrix: np.ndarray
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    codes = pc.index_in(vectors["label"], labels).fill_null(-1).to_numpy()
+    order = np.argsort(codes, kind="stable")
+    return vectors.drop_columns("embedding").take(order), matrix[order], codes[order]
 
 
 def _contenders(cell: np.ndarray, score: np.ndarray, vec_id: np.ndarray, count: int) -> np.ndarray:
@@ -218,20 +240,31 @@ def _contenders(cell: np.ndarray, score: np.ndarray, vec_id: np.ndarray, count:
     return reach[(score[reach] > bar[reach]) | (vec_id[reach] <= last_tie)]
 
 
-def _pick_alike(anchors: pa.Table, scores: np.ndarray, alike: np.ndarray) -> tuple:
-    anchor, row = np.divmod(np.flatnonzero(alike), scores.shape[1])
+def _pick_alike(
+    count: int, anchors: pa.Table, scores: np.ndarray, own: np.ndarray, other: np.ndarray
+) -> tuple:
+    """Pick the best ``count`` rows of each anchor's label, and all that tie with them."""
+    alike, place = own[:, None] == other, max(0, len(other) - count)
+    bar = np.partition(np.where(alike, scores, scores.min()), place, axis=1)[:, [place]]
+    anchor, row = np.divmod(np.flatnonzero(alike & (scores >= bar)), len(other))
     return anchor, row, np.zeros_like(row)
 
 
-def _pick_slotted(anchors: pa.Table, scores: np.ndarray, alike: np.ndarray) -> tuple:
+def _pick_slotted(
+    anchors: pa.Table, scores: np.ndarray, own: np.ndarray, other: np.ndarray
+) -> tuple:
     """Pick the negatives within the windows. A slot is the number of limits at or above a score."""
     highs = anchors["highs"].combine_chunks()
     sizes = highs.value_lengths().to_numpy()
     limits = np.full((len(sizes), sizes.max()), np.iinfo(np.int64).min)
     limits[np.arange(sizes.max()) < sizes[:, None]] = highs.flatten().to_numpy()
-    inside = (scores >= anchors["low"].to_numpy()[:, None]) & (scores <= limits[:, :1])
-    anchor, row = np.divmod(np.flatnonzero(inside & ~alike), scores.shape[1])
-    picked = scores[anchor, row]
+    # A limit that the scores' type must round is beyond all of them, and stays so.
+    low, high = (end.astype(scores.dtype) for end in (anchors["low"].to_numpy(), limits[:, 0]))
+    inside = (scores >= low[:, None]) & (scores <= high[:, None])
+    anchor, row = np.divmod(np.flatnonzero(inside), len(other))
+    negative = own[anchor] != other[row]
+    anchor, row = anchor[negative], row[negative]
+    picked = scores[anchor, row].astype(np.int64)
     return anchor, row, sum(limit[anchor] >= picked for limit in limits.T)
 
 

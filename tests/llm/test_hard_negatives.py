@@ -66,6 +66,17 @@ def test_floods_of_equal_and_nearly_equal_vectors_in_any_order(spark, mining):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("labels", [2, 90])
+def test_scores_stay_exact_around_the_end_of_single_precision(spark, labels):
+    draw = random.Random(9)
+    shapes = [(1, 2880.0), (2, 2040.0), (3, 2365.0), (4, 5000.0)] * 150
+    every = [[size + draw.randrange(9) for _ in range(length)] for length, size in shapes]
+    rows = [(n, vector, str(draw.randrange(labels))) for n, vector in enumerate(every)]
+    given, mining = frame(spark, rows, SCHEMA).repartition(7), NegativeMining(scale=1)
+    found = mine_hard_negatives(given, F.expr("vec_id % 7 = 0"), mining)
+    assert_rows(found, brute_force(rows, 7, mining))
+
+
 def test_a_crowded_slot_does_not_hide_the_negatives_of_a_lower_window(spark):
     scores = {"a": [1, 100, 90], "b": [101, 99, 98, 97, 96, 90, 72, 71]}
     rows = [(score, label) for label, own in scores.items() for score in own]
