@@ -24,7 +24,8 @@ from fairtally.functions.kernels.batches import chunks, split
 from fairtally.functions.sql import aggregate
 from fairtally.functions.vectors import all_finite
 from fairtally.llm.kernels.arrays import run_bounds
-from fairtally.llm.plans.ids import one_row_per_id
+from fairtally.llm.plans.ids import join_by_id, one_row_per_id
+from fairtally.plans.joins import lookup
 from fairtally.plans.limits import TASK_VALUES
 from fairtally.plans.ranking import top_rows
 from fairtally.plans.staging import Snapshot, checkpoint, measure, snapshot
@@ -116,6 +117,37 @@ def mine_hard_negatives(
     return _merge_suffixes(windows, best, mining.negatives)
 
 
+def training_examples(mined: DataFrame, texts: DataFrame) -> DataFrame:
+    """Turn mined rows into one example for each anchor and positive, with the texts of their ids.
+
+    An example is ``(anchor_id, anchor, positive_id, positive, positive_score, negatives)``, the
+    last a list of ``(rank, id, score, text)`` in order of rank. ``texts`` has ``(vec_id, text)``.
+    An id that it lacks gets a null text, of its rows that share an id the last text in order
+    counts, and its other columns are ignored.
+
+    Only the mined ids' texts are stored. A row that is a negative of very many anchors, as the hubs
+    of an embedding space are, is joined as a hot key.
+    """
+    mined = checkpoint(mined)
+    ids = mined.selectExpr("explode(array(anchor_id, positive_id, negative_id)) AS vec_id")
+    given = texts.selectExpr("bigint(vec_id) AS vec_id", "string(text) AS text")
+    wanted = checkpoint(join_by_id(given, snapshot(ids.distinct()), "semi", "vec_id"))
+    table = snapshot(one_row_per_id(wanted, "vec_id"))
+
+    example = "anchor_id", "positive_id", "positive_score"
+    negatives = mined.selectExpr(*example, "rank", "negative_id AS vec_id", "negative_score")
+    negative = "struct(rank, vec_id AS id, negative_score AS score, text)"
+    negatives = lookup(negatives, table, ["vec_id"], "left")
+    examples = aggregate(negatives, example, negatives=f"sort_array(collect_list({negative}))")
+    pairs = mined.select(*example).distinct()
+    for role in "anchor", "positive":
+        pairs = lookup(pairs.selectExpr("*", f"{role}_id AS vec_id"), table, ["vec_id"], "left")
+        pairs = pairs.drop("vec_id").withColumnRenamed("text", role)
+    return pairs.join(examples.hint("merge"), list(example)).select(
+        "anchor_id", "anchor", "positive_id", "positive", "positive_score", "negatives"
+    )
+
+
 def _merge_suffixes(windows: DataFrame, best: DataFrame, count: int) -> DataFrame:
     """Answer each window. Slots descend and are disjoint, so to merge them is to chain them."""
     chain = "sort_array(collect_list(struct(slot, -score AS order, vec_id, score)))"

@@ -4,11 +4,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fairtally.llm.hard_negatives import NegativeMining, mine_hard_negatives
+from fairtally.llm.hard_negatives import NegativeMining, mine_hard_negatives, training_examples
 from tests.llm.corpora import with_clashing_columns
 from tests.support import LONG_MAX, LONG_MIN, assert_rows, frame, rows_of
 
 SCHEMA = "vec_id bigint, embedding array<double>, label string"
+MINED = (
+    "anchor_id bigint, positive_id bigint, rank int, negative_id bigint, "
+    "positive_score bigint, negative_score bigint"
+)
 
 
 def brute_force(rows, every, mining):
@@ -92,6 +96,20 @@ def test_tables_without_a_triplet(spark, either_plan, rows):
     assert rows_of(mine_hard_negatives(frame(spark, rows, SCHEMA), F.expr("vec_id = 0"))) == []
 
 
+def test_examples_get_their_texts_despite_a_hub_and_missing_and_repeated_ids(spark, either_plan):
+    texts = {**{n: f"text {n}" for n in range(60)}, 1: "", 2: None, 3: "long " * 50_000, 99: "hub"}
+    negatives = {n: [(1, 99, 8), (2, n + 30, 7)] for n in range(40)}
+    rows = [(n, n + 1, rank, other, 9, s) for n in negatives for rank, other, s in negatives[n]]
+    table = [*texts.items(), (99, "hub"), (5, "an earlier text"), (None, "nobody's")]
+    given = with_clashing_columns(frame(spark, table, "vec_id bigint, text string"))
+    mined = frame(spark, rows[::-1], MINED).selectExpr("*", "'theirs' AS text", "0 AS vec_id")
+    assert rows_of(training_examples(mined, given)) == [
+        (n, texts[n], n + 1, texts[n + 1], 9, [(*one, texts.get(one[1])) for one in own])
+        for n, own in negatives.items()
+    ]
+    assert rows_of(training_examples(frame(spark, [], MINED), given)) == []
+
+
 @pytest.mark.parametrize("options", [{"positives": 0}, {"scale": 0}, {"low_percent": 101}])
 def test_unsound_arguments(options):
     with pytest.raises(ValueError, match="must be"):
