@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.hashing import DEFAULT_SEED, SketchShape
 from fairtally.jobs import item_reports, point_files
+from fairtally.operators.areas import area_profiles, dense_areas
+from fairtally.operators.lateness import port_delays
 from fairtally.operators.sticky import Sampling
 from fairtally.plans.limits import DELIVERY_BYTES
 from fairtally.plans.staging import scratch_folder
@@ -18,6 +20,7 @@ from fairtally.queries import reports
 from fairtally.session import build_session
 from fairtally.sources.feeds import Feed, LiveFeed, Replay, socket_lines, text_lines
 from fairtally.sources.files import FILES_OF_ANY_AGE
+from fairtally.sources.frames import points_from
 from fairtally.sources.point_files import read_lines
 from fairtally.sources.tables import SCHEMAS
 from fairtally.streaming.bursts import BurstsJob
@@ -27,6 +30,7 @@ from fairtally.streaming.recent import RecentCountsJob
 
 _POINT_SOURCE = "text file or folder of 'x1,...,xD,label' lines, or a .parquet table of such lines"
 _ITEM_SOURCE = "tcp://HOST:PORT, a folder of text files, or a .parquet archive of numbered lines"
+_ARRIVAL_SOURCE = "Parquet archive of (seq, batch_id, port, sent_at, item)"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -113,6 +117,17 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--horizon", type=int, default=300, help="the longest look-back ever wanted")
     sub.add_argument("--epsilon", type=float, default=0.05, help="the largest relative error")
 
+    sub = command("delays", _delays)
+    sub.add_argument("source", help=_ARRIVAL_SOURCE)
+    sub.add_argument("permilles", type=int, nargs="+", help="shares to let in, from 1 to 1000")
+
+    sub = command("dense-areas", _dense_areas)
+    sub.add_argument("source", help="Parquet table of points with unique ids")
+    sub.add_argument("radius", type=float, help="the distance up to which points are near")
+    sub.add_argument("min_points", type=int, help="near points, itself included, of a core point")
+    sub.add_argument("--columns", nargs=4, default=["id", "x", "y", "grp"], help="%(default)s")
+    sub.add_argument("--profiles", action="store_true", help="describe the areas, not the points")
+
     sub = command("report", _report)
     sub.add_argument("name", choices=sorted(reports()), metavar="NAME", help="one of %(choices)s")
     sub.add_argument("data_dir", help="folder of the input tables")
@@ -166,7 +181,7 @@ def _seconds(text: str) -> timedelta:
 
 
 def _add_arrival_source(sub: ArgumentParser) -> None:
-    sub.add_argument("source", help="Parquet archive of (seq, batch_id, port, sent_at, item)")
+    sub.add_argument("source", help=_ARRIVAL_SOURCE)
     sub.add_argument("--state", metavar="DIR", required=True, help="folder to resume from")
     sub.add_argument("--interval", help="follow a folder whose files bring whole batches in order")
     sub.add_argument("--timeout", metavar="SECONDS", type=float, help="stop following it")
@@ -246,6 +261,20 @@ def _recent_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.estimates(args.lookbacks)
 
 
+def _delays(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tell from an archive how long a job must wait to let in a share of the arrivals."""
+    archive = spark.read.schema(SCHEMAS["item_arrivals"]).parquet(args.source)
+    return port_delays(archive, args.permilles)
+
+
+def _dense_areas(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put points in the plane into dense areas of any shape, and set the strays aside."""
+    key, *axes, label = args.columns
+    points = points_from(spark.read.parquet(args.source), key, axes, label)
+    assigned = dense_areas(points, args.radius, args.min_points)
+    return area_profiles(assigned) if args.profiles else assigned
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made report on a folder of tables."""
     return reports()[args.name](spark, args.data_dir)

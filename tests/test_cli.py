@@ -96,3 +96,17 @@ def test_jobs_on_arrivals(spark, run, tmp_path, command, expected):
     rows = [(1, 0, 1, START, 7), (2, 0, 2, LATER, 7)]
     frame(spark, rows, SCHEMAS["item_arrivals"]).write.parquet(f"{tmp_path}/in")
     assert rows_of(run(f"{command} --state @/state")) == expected
+
+
+def test_delays(spark, run, tmp_path):
+    rows = [(1, 0, 1, LATER, 7), (2, 1, 1, START, 7)]
+    frame(spark, rows, SCHEMAS["item_arrivals"]).write.parquet(f"{tmp_path}/in")
+    assert rows_of(run("delays @/in 1000")) == [(port, 1000, 2_000_000, 2, 0) for port in (None, 1)]
+
+
+def test_dense_areas(spark, run, tmp_path):
+    rows = [(1, 0.0, 0.0, "A"), (2, 0.0, 1.0, "B"), (3, 5.0, 5.0, "A"), (4, None, 0.0, "A")]
+    shops = frame(spark, rows, "shop bigint, lat double, lon double, chain string")
+    shops.write.parquet(f"{tmp_path}/in")
+    profiles = run("dense-areas @/in 1 2 --columns shop lat lon chain --profiles")
+    assert rows_of(profiles.select("area_id", "n", "n_b")) == [(None, 1, 0), (1, 2, 1)]
