@@ -18,7 +18,7 @@ from fairtally.functions.kernels.discs import Strips, spread
 from fairtally.functions.kernels.forests import unite
 
 # A square's side in radii. Its diagonal is within one, and near places are two squares off at most.
-_SIDE, _REACH = 0.7, 2
+SIDE, _REACH = 0.7, 2
 
 # One of each two opposite steps to a square in reach, the shortest first.
 _STEPS = sorted(
@@ -103,7 +103,7 @@ def _lanes(tile: np.ndarray, values: np.ndarray, radius: float) -> np.ndarray:
     with np.errstate(over="ignore"):
         opens = np.r_[True, (np.diff(tile[order]) != 0) | (np.diff(ordered) > 2 * radius)]
     start = ordered[opens][np.cumsum(opens) - 1]
-    within = ((ordered - start) / (_SIDE * radius)).astype(np.int64)
+    within = ((ordered - start) / (SIDE * radius)).astype(np.int64)
     lanes = np.empty_like(within)
     lanes[order] = np.cumsum(np.where(opens, _REACH + 1, np.diff(within, prepend=0)))
     return lanes

@@ -10,8 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fairtally.functions.kernels.areas import tile_borders, tile_leaders
-from fairtally.functions.sql import aggregate
+from fairtally.functions.kernels.areas import SIDE, tile_borders, tile_leaders
+from fairtally.functions.sql import aggregate, double
 from fairtally.functions.vectors import group_mix
 from fairtally.operators.density import PLACE, TILE, in_plane, sums_around, tiles
 from fairtally.plans.graph import components
@@ -34,8 +34,7 @@ def dense_areas(points: DataFrame, radius: float, min_points: int) -> DataFrame:
         raise ValueError(f"min_points must be at least 1, not {min_points}")
     located = in_plane(points, radius)
     places = snapshot(aggregate(located, PLACE, id="min(id)", n="count(*)"))
-    around = sums_around(places, ["n"], radius).withColumnRenamed("n", "around")
-    counted = checkpoint(places.frame.join(around.hint("merge"), PLACE))
+    counted = checkpoint(_counted(places, radius, min_points))
 
     crowded = snapshot(counted.where(f"around >= {min_points}").select(*PLACE, "id"))
     sparse = counted.where(f"around < {min_points} AND around > n").select(*PLACE)
@@ -53,6 +52,23 @@ def area_profiles(assigned: DataFrame) -> DataFrame:
     return aggregate(assigned, ["area_id"], **group_mix(), n_core="count_if(role = 'core')", **box)
 
 
+def _counted(places: Snapshot, radius: float, enough: int) -> DataFrame:
+    """Add the points ``around`` each place, exactly if they are fewer than ``enough``.
+
+    The points of a small square are all near each other, so in a full one nobody has to count.
+    """
+    side, square = double(SIDE * radius), ["square_x", "square_y"]
+    squared = places.frame.selectExpr("*", *(f"floor({a} / {side}) AS square_{a}" for a in PLACE))
+    # Far out, rounding puts distant places into one square.
+    small = f"greatest(max(x) - min(x), max(y) - min(y)) <= {side}"
+    full = aggregate(squared, square, is_full=f"sum(n) >= {enough} AND {small}").where("is_full")
+    marked = snapshot(lookup(squared, snapshot(full), square, "left").drop(*square))
+    sums = sums_around(marked, ["n"], radius, "is_full IS NULL").withColumnRenamed("n", "around")
+    doubted = marked.frame.where("is_full IS NULL").join(sums.hint("merge"), PLACE)
+    certain = marked.frame.where("is_full").selectExpr("*", f"{enough}L AS around")
+    return doubted.unionByName(certain)
+
+
 def _chained(cores: Snapshot, radius: float) -> DataFrame:
     """Return each core place with its ``area_id``. It has a leader in each of its few tiles."""
     dealt = tiles(cores, radius).repartition(*TILE).sortWithinPartitions(*TILE)
@@ -64,7 +80,7 @@ def _chained(cores: Snapshot, radius: float) -> DataFrame:
 
 
 def _borders(known: Snapshot, radius: float) -> DataFrame:
-    dealt = tiles(known, radius).where("IF(area_id IS NULL, asks, counts)")
+    dealt = tiles(known, radius, asking="area_id IS NULL", counting="area_id IS NOT NULL")
     dealt = dealt.repartition(*TILE).sortWithinPartitions(*TILE, "area_id")
     reached = dealt.mapInArrow(partial(tile_borders, TILE, radius), known.frame.schema)
     return aggregate(reached, PLACE, area_id="min(area_id)")

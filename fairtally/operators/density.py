@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fairtally.functions.kernels.discs import SLACK, tile_sums
 from fairtally.functions.sql import aggregate, double
@@ -53,18 +52,24 @@ def in_plane(points: DataFrame, radius: float) -> DataFrame:
     return checkpoint(points.selectExpr("id", "grp", x, "get(features, 1) AS y"))
 
 
-def sums_around(places: Snapshot, weights: Sequence[str], radius: float) -> DataFrame:
-    """Give each place the sums of the ``weights`` within the radius, its own included."""
-    dealt = tiles(places, radius).repartition(*TILE).sortWithinPartitions(*TILE)
+def sums_around(
+    places: Snapshot, weights: Sequence[str], radius: float, asking: str = "true"
+) -> DataFrame:
+    """Give each ``asking`` place the sums of the ``weights`` within the radius, its own too."""
+    dealt = tiles(places, radius, asking).repartition(*TILE).sortWithinPartitions(*TILE)
     schema = places.frame.select(*PLACE, *weights).schema
     sums = dealt.mapInArrow(partial(tile_sums, TILE, weights, radius), schema)
     return aggregate(sums, PLACE, **{name: f"sum({name})" for name in weights})
 
 
-def tiles(places: Snapshot, radius: float) -> DataFrame:
+def tiles(
+    places: Snapshot, radius: float, asking: str = "true", counting: str = "true"
+) -> DataFrame:
     """Deal places into tiles, so that each ``asks`` once about every near one that ``counts``.
 
-    A cell's places are hashed into slices. In a tile, the slice ``low`` asks about ``high``.
+    Two SQL conditions choose the places that take either role. A cell's places are hashed into
+    slices for each role apart, so a crowd that few ask about is dealt only once. In a tile, the
+    slice ``low`` asks about ``high``.
     """
     side, reach = double(_CELL_RADII * radius), double(radius * (1 + SLACK))
 
@@ -74,16 +79,21 @@ def tiles(places: Snapshot, radius: float) -> DataFrame:
 
     lent = places.frame.selectExpr("*", f"{cells('x')} AS (across, column)")
     lent = lent.selectExpr("*", f"{cells('y')} AS (down, row)")
+    at_home = "across + down = 0"
+    lent = lent.selectExpr("*", f"{at_home} AND ({asking}) AS asks", f"{counting} AS counts")
     most = max(1, TASK_VALUES.of(lent) // _VALUES_PER_PLACE)
     if places.rows <= most:
-        sliced = lent.withColumn("slices", F.lit(1))
+        sliced = lent.selectExpr("*", "1L AS lows", "1L AS highs")
     else:
-        crowded = aggregate(lent, _CELL, slices=f"ceil(count(*) / {most})").where("slices > 1")
-        sliced = lookup(lent, snapshot(crowded), _CELL, "left").fillna({"slices": 1})
-
-    partners = "explode(sequence(0L, slices - 1)) AS other"
-    paired = sliced.selectExpr("*", "pmod(xxhash64(x, y), slices) AS own", partners)
-    both_ways = "array(struct(own AS low, other AS high), struct(other AS low, own AS high))"
-    dealt = paired.selectExpr("*", f"inline(array_distinct({both_ways}))")
-    roles = "across + down = 0 AND low = own AS asks", "high = own AS counts"
+        lows, highs = (f"ceil(count_if({role}) / {most})" for role in ("asks", "counts"))
+        crowded = aggregate(lent, _CELL, lows=lows, highs=highs).where("lows > 1 OR highs > 1")
+        sliced = lookup(lent, snapshot(crowded), _CELL, "left").fillna(1, ["lows", "highs"])
+
+    own = (f"pmod(xxhash64(x, y), {end}s) AS own_{end}" for end in ("low", "high"))
+    # A place walks along its row of the cell's tiles, and then through the rest of its column.
+    steps = "explode(sequence(0L, lows + highs - 2)) AS step"
+    walked = sliced.where("lows > 0 AND highs > 0").selectExpr("*", *own, steps)
+    low = "(own_low + greatest(0, step - highs + 1)) % lows AS low"
+    dealt = walked.selectExpr("*", low, "IF(step < highs, step, own_high) AS high")
+    roles = "asks AND low = own_low AS asks", "counts AND high = own_high AS counts"
     return dealt.selectExpr(*places.frame.columns, *TILE, *roles).where("asks OR counts")

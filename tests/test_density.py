@@ -3,8 +3,9 @@ import pyarrow as pa
 import pytest
 
 from fairtally.functions.kernels import discs
-from fairtally.operators.density import neighbour_counts
+from fairtally.operators.density import neighbour_counts, tiles
 from fairtally.plans.limits import TASK_VALUES
+from fairtally.plans.staging import snapshot
 from tests.support import POINTS, assert_rows, frame, settings
 
 
@@ -45,6 +46,13 @@ def test_a_dense_tile_measures_few_of_its_pairs(monkeypatch):
     assert sum(measured) < sums["n"].to_numpy().sum() / 10
 
 
+def test_a_crowd_that_few_ask_about_is_dealt_once(spark):
+    places = snapshot(spark.range(3000).selectExpr("id", "2 + id / 1e5 AS x", "2D AS y"))
+    with settings(spark, {TASK_VALUES.setting: 64 * 100}):
+        dealt = tiles(places, 1.0, asking="id < 5")
+    assert dealt.selectExpr("count_if(counts)", "count_if(asks)").first() == (3000, 5 * 30)
+
+
 def test_unusable_points_and_radii_are_refused(spark):
     points = frame(spark, [(1, [1.0, 2.0, 3.0], "A")], POINTS)
     with pytest.raises(ValueError, match="radius"):
