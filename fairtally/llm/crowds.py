@@ -4,7 +4,8 @@ To compare such a passage with every earlier holder of its min-hashes would be q
 of near copies. Instead the passages are put into classes whose members are similar by
 construction: those that are equal, and those that are equal but for one word. The first of a
 class is its representative, and a source for all the others. A passage lies in a bounded number
-of classes, so the work is in proportion to the text, and no holder is left out.
+of classes, so the work is in proportion to the text. Sources that are farther away are left to
+:mod:`fairtally.llm.hidden_sources`.
 """
 
 from __future__ import annotations

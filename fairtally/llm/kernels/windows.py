@@ -13,7 +13,7 @@ from fairtally.llm.kernels.arrays import offsets_of, ranges, run_bounds, seeded_
 _POSITION = np.uint64(2**32 - 1)
 
 # Bounds are this much too generous, so that rounding never rules out a stretch on the threshold.
-_ROUNDING = 1e-5
+ROUNDING = 1e-5
 
 # So many stretches are bounded at once, from so many running counts of the shingles that recur.
 _BLOCK_STRETCHES, _TALLIES = 1 << 14, 64
@@ -138,7 +138,7 @@ def similar_stretches(
         [
             _farthest(counted - similarity * at, similarity),
             _farthest((1 + similarity) * counted - similarity * (at + partner), similarity),
-            np.searchsorted(at, at + common / similarity - 1 + _ROUNDING, "right") - 1,
+            np.searchsorted(at, at + common / similarity - 1 + ROUNDING, "right") - 1,
         ]
     )
     hopeful, block, found = counted[nearest <= farthest], 1, []
@@ -184,7 +184,7 @@ def _stretch_pairs(
 def _farthest(balance: np.ndarray, similarity: float) -> np.ndarray:
     """Return for each start the last end that a running balance of matches does not rule out."""
     best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
-    return np.searchsorted(-best_ahead, 1 - similarity + _ROUNDING - balance, "right") - 1
+    return np.searchsorted(-best_ahead, 1 - similarity + ROUNDING - balance, "right") - 1
 
 
 def _tallies(ours: np.ndarray, theirs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from fairtally.llm import passages
+from fairtally.llm import hidden_sources, passages
 from fairtally.llm.kernels.arrays import offsets_of
 from fairtally.llm.kernels.windows import compact_windows, deep_overlaps, similar_stretches
 from fairtally.llm.passages import PassageSearch, cut_repeated_passages, repeated_passages
@@ -233,6 +233,34 @@ def test_a_source_one_word_away_is_found_behind_the_first_holders_of_both_halves
     assert found_words(spark, texts) == expected
 
 
+def texts_with_hidden_sources():
+    """Return fours of texts: two that hold the halves, then a passage and its edited copy."""
+    texts = []
+    for n in range(12):
+        left, right = words(400 + n, 46), words(500 + n, 46)
+        texts += [[*left, *words(600 + n, 40)], [*words(700 + n, 40), *right]]
+        texts += [[*left, "a", "b", "c", *right], [*left, "x", "y", "z", *right]]
+    return texts
+
+
+def test_a_source_several_words_away_is_found_behind_the_first_holders(spark, either_plan):
+    docs = documents(spark, enumerate(map(" ".join, texts_with_hidden_sources())))
+    expected = [(n, 0, 95, n - 1, 0, 84 / 98) for n in range(3, 48, 4)]
+    assert rows_of(repeated_passages(docs)) == expected
+
+
+def test_a_flood_loses_no_word_however_its_holders_are_cut_into_blocks(spark, monkeypatch):
+    texts = flood(120, changed)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    whole = repeated_passages(docs).collect()
+    found = {(doc_id, word) for doc_id, own in covered(whole).items() for word in own}
+    assert found == set(similar_words(texts))
+
+    monkeypatch.setattr(hidden_sources, "_BLOCK_VALUES", 2000)
+    monkeypatch.setattr(hidden_sources, "_SLICE_VALUES", 300)
+    assert sorted(repeated_passages(docs.repartition(3)).collect()) == sorted(whole)
+
+
 def test_a_long_text_in_a_crowd_is_verified_section_by_section(spark):
     texts = [words(8, 40_000) for _ in range(4)]
     for n, text in enumerate(texts):
