@@ -311,6 +311,12 @@ def test_cutting_keeps_the_first_occurrence_and_all_other_columns(spark):
     ]
 
 
+def test_cutting_drops_an_edited_copy_whose_source_lies_behind_the_first_holders(spark):
+    rows = list(enumerate(map(" ".join, texts_with_hidden_sources())))
+    cut = cut_repeated_passages(documents(spark, rows))
+    assert rows_of(cut.select("doc_id", "text")) == [row for row in rows if row[0] % 4 != 3]
+
+
 def test_an_empty_table(spark):
     assert rows_of(repeated_passages(documents(spark, []))) == []
 
