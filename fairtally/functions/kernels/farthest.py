@@ -28,6 +28,9 @@ _BARRED = -1.0
 _LANES = 64
 _POINTS_PER_PICK = 32
 
+# Each further chunk of a task gets half as many lanes, down to this many.
+_LATER_LANES = 4
+
 
 def require_quotas(quotas: Quotas) -> None:
     """Reject a negative quota, or one for the null label."""
@@ -198,7 +201,7 @@ def _groups_per_run(
 
 
 def challengers(
-    chunk: pa.Table, runs: Sequence[Run], guesses: pa.Table | None
+    chunk: pa.Table, runs: Sequence[Run], guesses: pa.Table | None, earlier_chunks: int = 0
 ) -> Iterator[pa.RecordBatch]:
     """Name the points of a chunk that could beat the guessed center of each step.
 
@@ -207,7 +210,8 @@ def challengers(
     """
     groups = chunk["_group"].to_numpy()
     picks_per_lane = len(np.unique(groups)) * max(run.size for run in runs)
-    lanes = np.clip(len(chunk) // (picks_per_lane * _POINTS_PER_PICK), 1, _LANES) if guesses else 1
+    most = max(_LANES >> earlier_chunks, _LATER_LANES) if guesses else 1
+    lanes = np.clip(len(chunk) // (picks_per_lane * _POINTS_PER_PICK), 1, most)
     lane = (np.arange(len(chunk)) % lanes).astype(np.uint8)
     dealt = chunk.append_column("_lane", [lane]).take(np.lexsort((lane, groups)))
     for picks in farthest_first(dealt, ["_group", "_lane"], runs, guesses):

@@ -40,6 +40,9 @@ GROUP_VALUES = "sum(array_size(features) + 2)"
 # The chunks' picks compete in this many heats per step, which bounds what a guess is made from.
 _HEATS = 512
 
+# A worker needs several times the size of a chunk, so it takes a partition in small ones.
+_CHUNK_BYTES = 8 << 20
+
 _GUESS_FIGURES = {
     "checksum": "bit_xor(xxhash64(_group, run, center_rank, id))",
     "several": "min(_group) < max(_group)",
@@ -180,8 +183,8 @@ def _challenge(points: DataFrame, runs: Sequence[Run], guess: Snapshot | None) -
         guessed = guess and guess.frame.toArrow()
 
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, 8 * most):
-                yield from challengers(chunk, runs, guessed)
+            for earlier, chunk in enumerate(chunks(batches, min(8 * most, _CHUNK_BYTES))):
+                yield from challengers(chunk, runs, guessed, earlier)
 
         return points.mapInArrow(pick, schema)
 
