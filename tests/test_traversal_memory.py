@@ -4,6 +4,7 @@ import pytest
 
 from fairtally.jobs.center_models import publish_fair_means
 from fairtally.operators import traversal
+from fairtally.operators.sites import extend_depots
 
 LAST = 599_999
 
@@ -31,3 +32,9 @@ def test_fair_means_take_a_long_partition_in_small_chunks(line, tmp_path):
     assigned = publish_fair_means(line, str(tmp_path), {"A": 2}, rounds=1)
     sizes = assigned.groupBy("center_rank").count().collect()
     assert sorted(sizes) == [(1, 300_000), (2, 300_000)]
+
+
+def test_new_depots_take_a_long_partition_in_small_chunks(spark, line):
+    depots = spark.sql("SELECT 1L AS depot_id, array(0D, 0D) AS features")
+    sites = extend_depots(line, depots, {"A": 2}).select("center_rank", "id", "dist", "radius")
+    assert sorted(sites.collect()) == [(1, LAST, LAST, 299_999), (2, 299_999, 299_999, 150_000)]
