@@ -38,3 +38,8 @@ def test_new_depots_take_a_long_partition_in_small_chunks(spark, line):
     depots = spark.sql("SELECT 1L AS depot_id, array(0D, 0D) AS features")
     sites = extend_depots(line, depots, {"A": 2}).select("center_rank", "id", "dist", "radius")
     assert sorted(sites.collect()) == [(1, LAST, LAST, 299_999), (2, 299_999, 299_999, 150_000)]
+
+
+def test_a_traversal_takes_a_long_partition_in_small_chunks(line):
+    centers = traversal.fair_fft(line, {"A": 3}).select("center_rank", "id", "dist")
+    assert sorted(centers.collect()) == [(1, 0, None), (2, LAST, LAST), (3, 299_999, 299_999)]
