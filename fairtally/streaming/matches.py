@@ -8,9 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.functions.clock import micros_in
+from fairtally.functions.kernels.partners import count_partners
 from fairtally.functions.sql import aggregate
 from fairtally.plans.joins import lookup
-from fairtally.plans.staging import concurrently, snapshot
+from fairtally.plans.limits import SORT_ROWS, TASK_VALUES
+from fairtally.plans.staging import concurrently, measure, snapshot
 from fairtally.plans.timelines import Timelines
 from fairtally.sources.deliveries import Delivery
 from fairtally.sources.store import Table
@@ -26,6 +28,13 @@ MATCHES = Table(
 )
 
 _MOMENT = ["item", "port", "sent"]
+_PERIOD_MOMENT = ["period", *_MOMENT]
+
+# A timeline is cut into periods of so many windows, each with a copy of the window before it.
+_PERIOD_WINDOWS = 4
+
+# Periods are hashed into buckets of about so many rows, which weigh that much against TASK_VALUES.
+_BUCKET_ROWS, _ROW_VALUES = 1 << 14, 5
 
 
 class CrossPortMatchesJob(WatermarkedJob):
@@ -47,25 +56,27 @@ class CrossPortMatchesJob(WatermarkedJob):
         timely = rows.where("cutoff IS NULL OR sent >= cutoff").select(*_MOMENT, "seq")
         concurrently(
             self.spark,
-            partial(self._match, timely, self.store.read(WAITING)),
+            partial(self._match, timely, self.store.read(WAITING), fresh.size),
             partial(self.store.add, QUARANTINE, late),
             partial(self._hold, WAITING, timely.sortWithinPartitions("sent"), self.window),
         )
 
-    def _match(self, timely: DataFrame, waiting: DataFrame) -> None:
+    def _match(self, timely: DataFrame, waiting: DataFrame, size: int) -> None:
         """Add all partners of the new occurrences, and the new partners of the waiting ones."""
         ends = {"low": f"min(sent) - {self.window}L", "high": f"max(sent) + {self.window}L"}
-        reach = snapshot(aggregate(timely, ["item"], **ends), low="min(low)", high="max(high)")
-        if not reach.rows:
+        if size <= SORT_ROWS.of(timely):
+            # A small delivery picks its items out of the state, so that the rest is not shuffled.
+            reach = snapshot(aggregate(timely, ["item"], **ends), low="min(low)", high="max(high)")
+            waiting = lookup(waiting, reach, ["item"]).where("sent BETWEEN low AND high")
+            span = reach.metrics
+        else:
+            span = measure(timely.select("sent"), **ends)
+        if span["low"] is None:
             return
-        near = waiting.where("sent BETWEEN {low} AND {high}".format(**reach.metrics))
-        near = lookup(near, reach, ["item"]).where("sent BETWEEN low AND high")
+        near = waiting.where("sent BETWEEN {low} AND {high}".format(**span))
         both = timely.selectExpr("*", "true AS is_new")
-        both = snapshot(both.union(near.selectExpr(*timely.columns, "false"))).compact()
-
-        matched = lookup(both, snapshot(_partners(both, self.window)), _MOMENT)
-        matched = matched.selectExpr("*", "IF(is_new, partners, new_partners) AS n_partners")
-        self.store.add(MATCHES, matched.where("n_partners > 0"))
+        both = both.union(near.selectExpr(*timely.columns, "false"))
+        self.store.add(MATCHES, _matches(both, self.window))
 
     def result(self) -> DataFrame:
         """Return each matched occurrence with its number of partners and the one sent last."""
@@ -73,6 +84,34 @@ class CrossPortMatchesJob(WatermarkedJob):
         return self.store.read(MATCHES).selectExpr(*MATCHES.key, "n_partners", *partner)
 
 
+def _matches(occurrences: DataFrame, window: int) -> DataFrame:
+    """Return the rows of :data:`MATCHES` that the new occurrences add.
+
+    Every period of an item can be matched on its own, so that one shuffle is enough and a hot item
+    is spread over tasks. Only a bucket that is measured not to fit a task, or that has nulls, takes
+    the dearer way along sliced timelines.
+    """
+    length, size = max(1, _PERIOD_WINDOWS * window), occurrences.count()
+    own, later = (f"{at} - pmod({at}, {length}L)" for at in ("sent", f"sent + {window}L"))
+    periods = f"explode(IF({own} = {later}, array({own}), array({own}, {later}))) AS period"
+    bucket = f"pmod(xxhash64(item, period), {size // _BUCKET_ROWS + 1}) AS bucket"
+    rows = occurrences.selectExpr("*", periods).selectExpr("*", "sent >= period AS is_own", bucket)
+
+    most = TASK_VALUES.of(rows) // _ROW_VALUES
+    buckets = aggregate(rows, ["bucket"], fits=f"count(*) <= least(count(port, seq), {most})")
+    crowded = snapshot(buckets.where("NOT fits").select("bucket"))
+    fitting = lookup(rows, crowded, ["bucket"], "anti") if crowded.rows else rows
+    gathered = fitting.repartition("bucket").sortWithinPartitions("bucket")
+    matches = gathered.mapInArrow(partial(count_partners, window), MATCHES.schema)
+    if not crowded.rows:
+        return matches
+
+    rest = snapshot(lookup(rows, crowded, ["bucket"], "semi")).compact()
+    matched = lookup(rest.where("is_own"), snapshot(_partners(rest, window)), _PERIOD_MOMENT)
+    matched = matched.selectExpr("*", "IF(is_new, partners, new_partners) AS n_partners")
+    return matches.union(matched.where("n_partners > 0").select(matches.columns))
+
+
 def _partners(occurrences: DataFrame, window: int) -> DataFrame:
     """Give each item, port and time that has any its ``partners``, new ones, and last ``partner``.
 
@@ -80,9 +119,10 @@ def _partners(occurrences: DataFrame, window: int) -> DataFrame:
     its ends. The last is the item's latest occurrence or, if that is of the own port, the one
     before the item last changed ports.
     """
-    moments = aggregate(occurrences, _MOMENT, n="count(*)", new="count_if(is_new)", seq="max(seq)")
+    counts = {"n": "count(*)", "new": "count_if(is_new)", "seq": "max(seq)"}
+    moments = aggregate(occurrences, _PERIOD_MOMENT, **counts)
     ends = moments.selectExpr("*", "explode(array(1, -1)) AS sign").selectExpr(
-        *_MOMENT,
+        *_PERIOD_MOMENT,
         "sign",
         f"IF(sign = 1, sent, sent - {window + 1}L) AS at",
         "IF(sign = 1, n, 0) AS n",
@@ -90,7 +130,7 @@ def _partners(occurrences: DataFrame, window: int) -> DataFrame:
         "IF(sign = 1, struct(sent, seq, port), NULL) AS event",
     )
     read = (
-        Timelines.of(ends, ["item"], "at")
+        Timelines.of(ends, ["item", "period"], "at")
         .before(["event"], previous=("max", "event"))
         .through(
             everywhere=("sum", "n"),
@@ -102,7 +142,7 @@ def _partners(occurrences: DataFrame, window: int) -> DataFrame:
     )
     return aggregate(
         read.rows,
-        _MOMENT,
+        _PERIOD_MOMENT,
         partners="sum(sign * (everywhere - here))",
         new_partners="sum(sign * (new_everywhere - new_here))",
         partner="max(IF(latest.port != port, latest, before_change))",
