@@ -1,6 +1,6 @@
 """The sources that neither the first holder of a min-hash nor the first of a class stands for.
 
-Whatever those leave standing in a crowd meets every earlier holder that could cover it, however
+Whatever those leave standing in shared text meets every earlier holder that could cover it, however
 many edits lie between them. The pairs are never listed: holders lie in blocks of bounded size, and
 a stretch in doubt visits the blocks that have one of its anchors, the shingles of which any source
 must have one.

@@ -15,7 +15,7 @@ import numpy as np
 
 from fairtally.llm.kernels.arrays import offsets_of, ranges, run_bounds, scramble, stretches
 from fairtally.llm.kernels.gaps import running_sums
-from fairtally.llm.kernels.windows import ROUNDING, similar_stretches
+from fairtally.llm.kernels.windows import ROUNDING, deep_overlaps, similar_stretches
 
 # Holders are bounded side by side in matrices of about so many cells.
 _CELLS = 1 << 16
@@ -48,6 +48,29 @@ class Threshold:
         balance = held.cumsum(axis=-1) - self.similarity * np.arange(held.shape[-1])
         return _recovers(held, balance - 1 + self.similarity, balance, nearest)
 
+    def between(self, rows: np.ndarray, lone: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return ``(row, start, size)`` wherever a passage, or its source, has room.
+
+        ``lone`` lists places of shingles that no other text has, and the size of each row. Rows
+        are numbered from 0. The stretches are in order and do not overlap.
+        """
+        stops = np.sort(np.r_[rows << 32 | lone + 1, np.arange(rows.max() + 1) << 32])
+        row, place = stops >> 32, stops & 0xFFFFFFFF
+        bounds = run_bounds(row)
+        held = place - ranges(np.zeros_like(bounds[1:]), np.diff(bounds))
+        # Each row's balance lies below all of the one before, so that no stretch reaches into it.
+        sizes = place[bounds[1:] - 1] + 1
+        balance = held - self.similarity * place - (2 * sizes.cumsum() - sizes)[row]
+        best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
+        needed = balance - self.similarity - ROUNDING
+        first = np.flatnonzero(best_ahead[1:] >= needed[:-1])
+        last = np.searchsorted(-best_ahead, -needed[first], "right") - 1
+        enough = held[last] - held[first] + ROUNDING >= self.similarity * self.least
+        first, last = first[enough], last[enough]
+        found = row[first], place[first], place[last] - 2, np.ones_like(first)
+        row, low, high = deep_overlaps(*found, 1, self.width)
+        return row, low, high - low + 1
+
     def anchors(self, uses: np.ndarray, standing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return shingles of which any source has one, and all at which a passage can begin or end.
 

@@ -6,9 +6,17 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
-from fairtally.llm.kernels.arrays import offsets_of, ranges, run_bounds, seeded_keys
+from fairtally.llm.kernels.arrays import (
+    flatten,
+    offsets_of,
+    ranges,
+    run_bounds,
+    scramble,
+    seeded_keys,
+)
 
 _POSITION = np.uint64(2**32 - 1)
 
@@ -24,6 +32,23 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def rough_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash all words of some texts, with A-Z lower-cased, and return each text's offsets too.
+
+    Only a word's length and its eight bytes at either end count, which is enough for a sieve.
+    """
+    content, offsets = flatten(texts)
+    inside = np.r_[False, (content != ord(" ")) & (content - np.uint8(ord("\t")) > 4), False]
+    joined = inside[:-1] & inside[1:]
+    joined[offsets] = False
+    starts, ends = np.flatnonzero(inside[1:] ^ joined), np.flatnonzero(inside[:-1] ^ joined)
+    eights = np.ndarray(len(content), "<u8", content.tobytes().lower() + bytes(8), strides=(1,))
+    sizes, long = ends - starts, np.flatnonzero(ends - starts > 8)
+    hashes = eights[starts] << (8 * np.maximum(8 - sizes, 0)).view(np.uint64)
+    hashes[long] = scramble(hashes[long]) ^ eights[ends[long] - 8]
+    return scramble(hashes) + sizes.view(np.uint64), starts.searchsorted(offsets)
+
+
 class RunHasher:
     """Hashes every run of so many consecutive hashes, as a sum with fixed odd factors."""
 

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
@@ -10,7 +11,13 @@ from hypothesis import strategies as st
 
 from fairtally.llm import hidden_sources, passages
 from fairtally.llm.kernels.arrays import offsets_of
-from fairtally.llm.kernels.windows import compact_windows, deep_overlaps, similar_stretches
+from fairtally.llm.kernels.holders import Threshold
+from fairtally.llm.kernels.windows import (
+    compact_windows,
+    deep_overlaps,
+    rough_word_hashes,
+    similar_stretches,
+)
 from fairtally.llm.passages import PassageSearch, cut_repeated_passages, repeated_passages
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, with_clashing_columns, words
 from tests.support import rows_of
@@ -317,6 +324,54 @@ def test_cutting_drops_an_edited_copy_whose_source_lies_behind_the_first_holders
     assert rows_of(cut.select("doc_id", "text")) == [row for row in rows if row[0] % 4 != 3]
 
 
+def barely_similar_pairs(pairs):
+    """Return texts that hold a short passage each, and then its copy with one word changed."""
+    sources, copies = [], []
+    for pair in range(pairs):
+        passage = words(1000 + pair, 52)
+        sources.append([*words(2000 + pair, pair % 70), *passage, *words(3000 + pair, pair % 3)])
+        copies.append([*passage[: 10 + pair % 30], "changed", *passage[11 + pair % 30 :]])
+    return list(enumerate(map(" ".join, sources + copies)))
+
+
+def test_cutting_drops_edited_copies_whose_min_hashes_disagree(spark, either_plan):
+    rows = barely_similar_pairs(400)
+    cut = cut_repeated_passages(documents(spark, rows).repartition(3))
+    assert rows_of(cut.select("doc_id", "text")) == rows[:400]
+
+
+def test_no_passage_is_lost_when_hardly_any_is_a_candidate(spark):
+    search = PassageSearch(hashes=16, collisions=16)
+    found = repeated_passages(documents(spark, barely_similar_pairs(90)), search)
+    assert rows_of(found) == [(90 + n, 0, 52, n, n % 70, 43 / 53) for n in range(90)]
+
+
+def test_the_sieve_keeps_every_stretch_with_enough_shared_shingles():
+    rule, draw = Threshold(3, 10, 0.8), np.random.default_rng(1)
+    held = [draw.random(draw.integers(1, 60)) < draw.random() ** 0.3 for _ in range(300)]
+    lone = [(n, at) for n, own in enumerate(held) for at in (*np.flatnonzero(~own), len(own))]
+    kept = zip(*rule.between(*np.array(lone).T), strict=True)
+    kept = {(n, at) for n, start, size in kept for at in range(start, start + size)}
+    expected = {
+        (n, at)
+        for n, own in enumerate(held)
+        for first, last in combinations(np.flatnonzero(own), 2)
+        if 5 * own[first : last + 1].sum() >= 4 * max(10, last - first + 1)
+        for at in range(first, last + 1)
+    }
+    assert expected <= kept and {n for n, _ in kept} == {n for n, _ in expected}
+
+
+@examples(deadline=None)
+@given(st.lists(st.text("aAé \t\n\v\f\r\x00\x08\x0e", max_size=8), min_size=1))
+def test_the_sieve_takes_the_same_words_for_equal(texts):
+    split = [text.encode().lower().split() for text in texts]
+    hashes, offsets = rough_word_hashes(pa.array(texts))
+    assert np.diff(offsets).tolist() == list(map(len, split))
+    every = sum(split, [])
+    assert len(set(zip(every, hashes))) == len(set(every)) == len(set(hashes))
+
+
 def test_an_empty_table(spark):
     assert rows_of(repeated_passages(documents(spark, []))) == []
 
