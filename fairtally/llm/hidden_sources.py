@@ -3,7 +3,8 @@
 Whatever those leave standing in shared text meets every earlier holder that could cover it, however
 many edits lie between them. The pairs are never listed: holders lie in blocks of bounded size, and
 a stretch in doubt visits the blocks that have one of its anchors, the shingles of which any source
-must have one.
+must have one. Holders that are asked for the same shingle share blocks, so a stretch visits few of
+them however many there are.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ PASSAGE = {
 # A task counts about this many shingles at a time, and a block of holders has about that many.
 _SLICE_VALUES, _BLOCK_VALUES = 1 << 18, 1 << 21
 
+# A large family of holders is cut into parts, of which so many fill a block.
+_PARTS_PER_BLOCK = 4
+
 # A shingle is common if one slice has it so often, and then counts as having that many uses.
 _COMMON_FROM, _COMMON_USES = 16, 1 << 20
 
@@ -69,11 +73,11 @@ def edited_repeats(crowds: DataFrame, covered: DataFrame, rule: Threshold) -> Da
     size = measure(crowds, size="sum(size(shingles))")["size"]
     if not size:
         return None
+    near = "filter(spans, one -> one.start BETWEEN start - one.length AND start + size) AS spans"
+    extents = crowds.selectExpr(*_STRETCH, f"size(shingles) + {rule.width} AS size")
+    spans = extents.join(covered.hint("merge"), "doc_id").selectExpr(*_STRETCH, near)
     marked = crowds.join(_earlier_uses(crowds, size, rule).hint("merge"), _STRETCH)
-    near = f"one.start BETWEEN start - one.length AND start + size(shingles) + {rule.width}"
-    marked = marked.join(covered.hint("merge"), "doc_id", "left").selectExpr(
-        *marked.columns, f"filter(spans, one -> {near}) AS spans"
-    )
+    marked = marked.join(spans.hint("merge"), _STRETCH, "left")
     doubts = snapshot(marked.mapInArrow(partial(_doubts, rule), from_arrow_schema(_DOUBTS)))
     if not doubts.rows:
         return None
@@ -98,16 +102,15 @@ def _earlier_uses(crowds: DataFrame, size: int, rule: Threshold) -> DataFrame:
 def _covers(doubts: DataFrame, crowds: DataFrame, rule: Threshold) -> DataFrame:
     """Compare each stretch in doubt with all earlier holders of its anchors, block by block."""
     asked = doubts.selectExpr(*_STRETCH, "explode(anchors) AS key")
-    anchors = snapshot(aggregate(asked, ["key"], last="max(doc_id)"))
+    anchors = snapshot(aggregate(asked, ["key"], last="max(doc_id)", asks="count(*)"))
     held = crowds.selectExpr(*_STRETCH, "size(shingles) AS size", "shingles")
     held = held.selectExpr(*_STRETCH, "size", "explode(shingles) AS key")
     if not anchors.fits_broadcast:
         held = flag_likely(held, anchors, ["key"], "likely").where("likely")
     held = lookup(held, anchors, ["key"]).where("doc_id < last")
-    held = snapshot(aggregate(held, [*_STRETCH, "size"], keys="collect_set(key)"), all="sum(size)")
+    family = "max(struct(asks, key)).key"
+    held = _in_blocks(aggregate(held, [*_STRETCH, "size"], keys="collect_set(key)", family=family))
 
-    blocks = math.ceil(held.metrics["all"] / _BLOCK_VALUES)
-    held = held.frame.selectExpr(*_STRETCH, "keys", f"pmod(xxhash64(doc_id), {blocks}) AS block")
     offers = held.selectExpr("doc_id", "block", "explode(keys) AS key")
     offers = snapshot(aggregate(offers, ["key", "block"], first="min(doc_id)"))
     visits = lookup(asked, offers, ["key"]).where("first < doc_id")
@@ -130,6 +133,17 @@ def _covers(doubts: DataFrame, crowds: DataFrame, rule: Threshold) -> DataFrame:
     return paired.applyInArrow(lambda a, b: _compare(rule, a, b), from_arrow_schema(_COVERS))
 
 
+def _in_blocks(held: DataFrame) -> DataFrame:
+    """Give the holders of a ``family`` one ``block``, or as many as their ``size`` calls for."""
+    sized = snapshot(held, all="sum(size)")
+    blocks = math.ceil((sized.metrics["all"] or 1) / _BLOCK_VALUES)
+    parts = f"ceil({_PARTS_PER_BLOCK} * sum(size) / {_BLOCK_VALUES})"
+    large = snapshot(aggregate(sized.frame, ["family"], parts=parts).where("parts > 1"))
+    part = "pmod(xxhash64(doc_id, start), coalesce(parts, 1))"
+    block = f"((xxhash64(family) >>> 2) + {part}) % {blocks} AS block"
+    return lookup(sized.frame, large, ["family"], "left").selectExpr(*_STRETCH, "keys", block)
+
+
 def _values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 

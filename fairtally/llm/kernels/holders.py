@@ -23,6 +23,9 @@ _CELLS = 1 << 16
 # The numbers of uses at which rare shingles are told from common ones.
 _RARITIES = np.array([2, 3, 5, 8, 16, 64, 1024])
 
+# So many anchors are not worth thinning out.
+_FEW_ANCHORS = 32
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -97,8 +100,36 @@ class Threshold:
                 inside = np.arange(ends[0], ends[-1] + 1)
                 rare = inside[held[inside] & (uses[inside] <= _RARITIES[needed][0])]
                 anchors = rare if uses[rare].max(initial=0) < uses[anchors].max() else anchors
+        if len(anchors) > _FEW_ANCHORS:
+            fewer = self._spoilers(held, held & (uses <= uses[anchors].max()), nearest)
+            if fewer and uses[fewer].sum() < uses[anchors].sum():
+                anchors = np.array(fewer)
         return anchors, ends
 
+    def _spoilers(self, held: np.ndarray, rare: np.ndarray, nearest: np.ndarray) -> list[int]:
+        """Return few ``rare`` shingles without which the held ones make no passage, if it can.
+
+        Whenever a passage would close, the latest rare shingle in it is taken out.
+        """
+        kept, nearest, spare, taken = held.tolist(), [*nearest.tolist(), len(held)], [], []
+        openings, balance, lowest, start = [], 0.0, np.inf, 0
+        for place, is_rare in enumerate(rare.tolist()):
+            openings.append(balance - ROUNDING)
+            balance += kept[place] - self.similarity
+            if is_rare:
+                spare.append(place)
+            while nearest[start] <= place:
+                if kept[start] and openings[start] < lowest:
+                    lowest = openings[start]
+                start += 1
+            while kept[place] and balance >= lowest:
+                if not spare or spare[-1] < max(start, place - self.least):
+                    return []
+                taken.append(latest := spare.pop())
+                kept[latest], balance = False, balance - 1
+                openings[latest + 1 :] = [opening - 1 for opening in openings[latest + 1 :]]
+        return taken
+
     def similar(
         self, ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray
     ) -> Iterator[tuple[int, int, int, float]]:

@@ -26,6 +26,9 @@ ROUNDING = 1e-5
 # So many stretches are bounded at once, from so many running counts of the shingles that recur.
 _BLOCK_STRETCHES, _TALLIES = 1 << 14, 64
 
+# However few ends they have, the stretches of no more starts are bounded at once.
+_BLOCK_STARTS = 128
+
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """Hash each word to 64 bits."""
@@ -159,20 +162,28 @@ def similar_stretches(
 
     # No stretch has more in common than the whole, which keeps those of periodic text short.
     common, counted = sum(map(len, aligned)) * score / (1 + score), np.arange(len(at))
+    balances = counted - similarity * at, (1 + similarity) * counted - similarity * (at + partner)
     farthest = np.minimum.reduce(
         [
-            _farthest(counted - similarity * at, similarity),
-            _farthest((1 + similarity) * counted - similarity * (at + partner), similarity),
+            *(_farthest(balance, similarity) for balance in balances),
             np.searchsorted(at, at + common / similarity - 1 + ROUNDING, "right") - 1,
         ]
     )
-    hopeful, block, found = counted[nearest <= farthest], 1, []
-    most_starts = _BLOCK_STRETCHES // max(least, (farthest - counted).max()) + 1
-    tallies = _tallies(ours, theirs) if len(hopeful) else None
+    closing, opening = np.array(balances), np.array(balances) - (1 - similarity + ROUNDING)
+    hopeful, block, found, tallies = counted, 1, [], None
     while len(hopeful := hopeful[nearest[hopeful] <= farthest[hopeful]]):
-        firsts, hopeful = np.split(hopeful, [hopeful.searchsorted(hopeful[0] + block)])
-        tried = _stretch_pairs(at, partner, firsts, nearest, farthest)
-        block = min(8 * block, most_starts)
+        # One stray partner puts the farthest end far off, so the ends between are bounded too.
+        near, far = nearest[hopeful[0]], farthest[hopeful[:block]].max()
+        lowest = opening[:, hopeful[:block]].min(axis=1, keepdims=True)
+        lasts = near + np.flatnonzero((closing[:, near : far + 1] >= lowest).all(axis=0))
+        block = min(block, _BLOCK_STRETCHES // max(len(lasts), 1) + 1)
+        firsts, hopeful, block = hopeful[:block], hopeful[block:], min(8 * block, _BLOCK_STARTS)
+        possible = (closing[:, None, lasts] >= opening[:, firsts, None]).all(axis=0)
+        possible &= (nearest[firsts, None] <= lasts) & (lasts <= farthest[firsts, None])
+        if not possible.any():
+            continue
+        tried = _stretch_pairs(at, partner, firsts, lasts, possible)
+        tallies = tallies or _tallies(ours, theirs)
         starts, ends, lows, highs = tried
         most = sum(np.minimum(a[ends] - a[starts], b[highs] - b[lows]) for a, b in tallies)
         tried = tried[:, most / (ends - starts + highs - lows - most) >= similarity]
@@ -191,14 +202,17 @@ def similar_stretches(
 
 
 def _stretch_pairs(
-    at: np.ndarray, partner: np.ndarray, firsts: np.ndarray, near: np.ndarray, far: np.ndarray
+    at: np.ndarray, partner: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, possible: np.ndarray
 ) -> np.ndarray:
-    """Return our starts and ends, and theirs, for these first matches and all their last ones."""
-    lasts, column = np.arange(firsts[0], far[firsts].max() + 1), firsts[:, None]
-    matched = partner[np.maximum(lasts, column)]
-    chosen = np.nonzero((near[column] <= lasts) & (lasts <= far[column]))
-    first, last = firsts[chosen[0]], lasts[chosen[1]]
-    low, high = (way.accumulate(matched, axis=1)[chosen] for way in (np.minimum, np.maximum))
+    """Return our starts and ends, and theirs, for the possible pairs of first and last matches."""
+    (row, column), cuts = np.nonzero(possible), np.sort(np.concatenate([firsts, lasts + 1]))
+    first, last, cuts = firsts[row], lasts[column], cuts[run_bounds(cuts)[:-1]]
+    pieces = np.maximum(np.arange(len(cuts) - 1), cuts.searchsorted(firsts)[:, None])
+    cell = row * pieces.shape[1] + (cuts.searchsorted(lasts + 1) - 1)[column]
+    low, high = (
+        way.accumulate(way.reduceat(partner[: cuts[-1]], cuts[:-1])[pieces], axis=1).take(cell)
+        for way in (np.minimum, np.maximum)
+    )
     spanned = np.stack([at[first], at[last] + 1, low, high + 1])
     between = partner[last] - partner[first]
     narrower = (between >= 0) & (between < high - low)

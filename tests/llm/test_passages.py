@@ -10,6 +10,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from fairtally.llm import hidden_sources, passages
+from fairtally.llm.kernels import windows
 from fairtally.llm.kernels.arrays import offsets_of
 from fairtally.llm.kernels.holders import Threshold
 from fairtally.llm.kernels.windows import (
@@ -372,6 +373,53 @@ def test_the_sieve_takes_the_same_words_for_equal(texts):
     assert len(set(zip(every, hashes))) == len(set(every)) == len(set(hashes))
 
 
+def test_a_stretch_visits_few_blocks_however_many_there_are(spark, monkeypatch):
+    rows = [(n, 0, list(range(100 * (n % 12), 100 * (n % 12) + 60))) for n in range(96)]
+    shared = spark.createDataFrame(rows, "doc_id bigint, start bigint, shingles array<bigint>")
+    covered = spark.sql("SELECT -1L AS doc_id, array(struct(0L AS start, 0L AS length)) AS spans")
+    compare, visits = hidden_sources._compare, spark.sparkContext.accumulator(0)
+
+    def counting(rule, doubts, block):
+        visits.add(len(doubts))
+        return compare(rule, doubts, block)
+
+    monkeypatch.setattr(hidden_sources, "_compare", counting)
+    monkeypatch.setattr(hidden_sources, "_BLOCK_VALUES", 1700)
+    found = hidden_sources.edited_repeats(shared, covered, PassageSearch().threshold)
+    assert rows_of(found) == [(n, 0, 64, n % 12, 0, 1.0) for n in range(12, 96)]
+    assert visits.value == 84
+
+
+def test_few_anchors_are_enough_to_lie_in_every_passage():
+    rule, draw = PassageSearch().threshold, np.random.default_rng(2)
+    assert len(rule.anchors(np.full(500, 2), np.ones(504, dtype=bool))[0]) < 150
+    for _ in range(300):
+        uses = draw.choice([2, 2, 2, 3, 40], 200) * (draw.random(200) < draw.uniform(0.7, 1))
+        standing = np.repeat(draw.random(17) < draw.random(), 12)
+        held = uses > 0
+        held[rule.anchors(uses, standing)[0]] = False
+        first, last = np.triu_indices(200, 45)
+        before, words_before = offsets_of(held), offsets_of(standing)
+        enough = 5 * (before[last + 1] - before[first]) >= 4 * (last - first + 1)
+        wanted = words_before[last + 5] > words_before[first]
+        assert not (enough & wanted & held[first] & held[last]).any()
+
+
+def test_a_moved_phrase_does_not_make_a_long_copy_try_all_its_stretches(monkeypatch):
+    theirs, tried, pairs = np.arange(3000, dtype=np.uint64), [], windows._stretch_pairs
+    ours = np.where(theirs % 30 < 5, theirs + 5000, theirs)
+    ours[-1] = theirs[0]
+
+    def counting(*arguments):
+        found = pairs(*arguments)
+        tried.append(found.shape[1])
+        return found
+
+    monkeypatch.setattr(windows, "_stretch_pairs", counting)
+    assert list(similar_stretches(ours, theirs, 0, 60, 0.8)) == []
+    assert sum(tried) < 3 * len(ours)
+
+
 def test_an_empty_table(spark):
     assert rows_of(repeated_passages(documents(spark, []))) == []
 
