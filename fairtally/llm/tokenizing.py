@@ -65,11 +65,12 @@ def encode_by_word(
     """
     content, offsets = flatten(texts)
     edge = np.zeros(len(content) + 1, dtype=bool)
+    edge[offsets] = True
     blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-    blanks = blanks[_STARTS_WORD[content[blanks + 1]]]
+    blanks = blanks[_STARTS_WORD[content[blanks + 1]] & ~edge[blanks + 1]]
     stops = np.flatnonzero((content[2:] == ord(".")) | (content[2:] == ord(",")))
     stops = stops[_ENDS_LETTER[content[stops], content[stops + 1]]] + 2
-    edge[offsets] = edge[blanks] = edge[stops] = True
+    edge[blanks] = edge[stops] = True
     edge[blanks[content[blanks] == ord("\n")] + 1] = True
     edges = np.flatnonzero(edge)
     words = binary_column(content, edges).dictionary_encode()
