@@ -23,6 +23,12 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return stretches(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks of this worker freed, which its allocators would each hoard."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut batches so that each has about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:

@@ -20,13 +20,14 @@ from fairtally.llm.kernels.arrays import (
     flatten,
     offsets_of,
     ranges,
+    release_memory,
     small_batches,
     stretches,
 )
 from fairtally.llm.kernels.round_robin import DeficitRoundRobin, Queues
 from fairtally.llm.plans.ids import id_and_text
 from fairtally.llm.plans.ordering import shuffle_partitions
-from fairtally.llm.plans.storage import stage
+from fairtally.llm.plans.storage import short_batches, stage
 from fairtally.llm.tokenizing import ID_TYPE, DocumentEncoder
 from fairtally.plans.joins import lookup
 from fairtally.plans.limits import BROADCAST_BYTES, SORT_ROWS
@@ -91,7 +92,8 @@ def pack_sequences(
     source = F.col("source") if "source" in map(str.lower, docs.columns) else F.lit(None)
     texts = id_and_text(docs, source.cast("string").alias("source"))
     draw = f"{seeded_hash(seed, 'doc_id', 'start', 'doc_tokens', 'ids')} >>> 1 AS draw"
-    chunks = stage(texts.mapInArrow(partial(_chunks, encoder), _CHUNKS).selectExpr("*", draw))
+    with short_batches(docs.sparkSession):
+        chunks = stage(texts.mapInArrow(partial(_chunks, encoder), _CHUNKS).selectExpr("*", draw))
     queues, schedule = _queues(chunks, weights, length * window)
     if not schedule.total:
         return empty_table(docs.sparkSession, _SEQUENCES)
@@ -102,6 +104,7 @@ def pack_sequences(
     parts = _Parts(schedule, stride, schedule.drift(queues.rows))
 
     def fill(waiting: pa.Table) -> pa.Table:
+        release_memory()
         return _fill(*parts.serve(waiting, encoder.dtype), length, pad_id, encoder.dtype)
 
     deficit = f"({seeded_hash(seed, 'source')} >>> 40) / {1 << 24} AS deficit"
@@ -123,6 +126,7 @@ def _chunks(
     encoder: DocumentEncoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
+        release_memory()
         ids, offsets = encoder.encode(batch["text"])
         doc_tokens = np.diff(offsets)
         counts = -(-doc_tokens // _CHUNK_TOKENS)

@@ -61,6 +61,7 @@ from fairtally.llm.plans.ids import (
     one_row_per_id,
     unused_name,
 )
+from fairtally.llm.plans.storage import short_batches
 from fairtally.llm.shared_text import shared_extents, shared_stretches, with_texts
 from fairtally.plans.joins import lookup
 from fairtally.plans.staging import checkpoint, releasing_shuffles, snapshot
@@ -180,7 +181,7 @@ def _cut(text: bytes, spans: list[int]) -> str:
 
 
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), short_batches(docs.sparkSession):
         return _search(id_and_text(docs).where("doc_id IS NOT NULL"), search)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from fairtally.plans.staging import scratch_folder
 
@@ -14,6 +17,21 @@ LONG_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+# Spark cuts batches for Python by their rows, so those of long rows take tens of megabytes.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"
+
+
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark hand Python a few megabytes at a time, however long rows are."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before != _BATCH_BYTES:
+            spark.conf.set(_BATCH_SETTING, before)
+
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to a new shared folder and read them again.

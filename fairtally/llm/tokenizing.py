@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,7 +21,7 @@ ID_TYPE = "<u4"
 # A vocabulary is sent to every executor, so its file may be no larger than this.
 MOST_VOCABULARY_BYTES = 64 << 20
 
-# A worker remembers this many words of at most this many bytes, in about 150 MB.
+# A worker remembers this many words of at most this many bytes; a dictionary of them has 150 MB.
 MEMO_WORDS, MEMO_WORD_BYTES = 1_000_000, 40
 
 # The first bytes of those UTF-8 characters that are never white space.
@@ -53,7 +54,7 @@ def read_vocabulary(name: str) -> bytes:
 
 def encode_by_word(
     texts: pa.Array,
-    memo: dict[bytes, bytes],
+    memo: dict[bytes, bytes] | None,
     encode: Callable[[list[bytes]], list[bytes]],
     dtype: str,
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -75,18 +76,55 @@ def encode_by_word(
     edges = np.flatnonzero(edge)
     words = binary_column(content, edges).dictionary_encode()
 
+    different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    encoded = encode(different) if memo is None else _recalled(different, memo, encode)
+    ids, word_offsets = flatten(pa.array(encoded, pa.large_binary()).take(words.indices), dtype)
+    return ids, word_offsets[np.searchsorted(edges, offsets)]
+
+
+def _recalled(
+    different: list[bytes], memo: dict[bytes, bytes], encode: Callable[[list[bytes]], list[bytes]]
+) -> list[bytes]:
     if len(memo) > MEMO_WORDS:
         memo.clear()
-    different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
     encoded = list(map(memo.get, different))
     unknown = [place for place, ids in enumerate(encoded) if ids is None]
     for place, ids in zip(unknown, encode([different[place] for place in unknown]), strict=True):
         encoded[place] = ids
         if len(different[place]) <= MEMO_WORD_BYTES:
             memo[different[place]] = ids
+    return encoded
 
-    ids, word_offsets = flatten(pa.array(encoded, pa.large_binary()).take(words.indices), dtype)
-    return ids, word_offsets[np.searchsorted(edges, offsets)]
+
+class WordMemo:
+    """Words and their ids in flat arrays, which take a fraction of the memory of a dictionary."""
+
+    def __init__(self):
+        self._clear()
+
+    def _clear(self) -> None:
+        self._words = self._ids = pa.array([b""])
+        self._hashes, self._rows = np.array([hash(b"")]), np.zeros(1, np.int32)
+
+    def encode(self, words: list[bytes], encode: Callable[[bytes], bytes]) -> list[bytes]:
+        """Return the ids of different words; ``encode`` sees only the unknown ones."""
+        if len(self._rows) > MEMO_WORDS:
+            self._clear()
+        hashes, asked = np.fromiter(map(hash, words), np.int64), pa.array(words, pa.binary())
+        rows = self._rows[self._hashes[:-1].searchsorted(hashes)]
+        encoded = self._ids.take(rows).to_numpy(zero_copy_only=False).tolist()
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(rows), asked))
+        for place in unknown.tolist():
+            encoded[place] = encode(words[place])
+
+        new = unknown[pc.binary_length(asked).to_numpy()[unknown] <= MEMO_WORD_BYTES]
+        new = new[np.argsort(hashes[new])]
+        at, ids = self._hashes.searchsorted(hashes[new]), [encoded[n] for n in new.tolist()]
+        self._hashes = np.insert(self._hashes, at, hashes[new])
+        self._rows = np.insert(self._rows, at, len(self._rows) + np.arange(len(new)))
+        self._words = pa.concat_arrays([self._words, asked.take(new)])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.binary())])
+        return encoded
 
 
 class DocumentEncoder:
@@ -142,7 +180,7 @@ class _WordEncoder:
         self._by_word &= found.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
     def encode(
-        self, texts: pa.Array, tokenizer: Tokenizer, memo: dict[bytes, bytes]
+        self, texts: pa.Array, tokenizer: Tokenizer, kept: dict[str, WordMemo]
     ) -> tuple[np.ndarray, np.ndarray]:
         tokenizer.encode_special_tokens = True
         merge, is_plain = tokenizer.model.tokenize, self._plain.fullmatch
@@ -156,6 +194,8 @@ class _WordEncoder:
             return struct.pack(f"<{len(ids)}{self._code}", *ids)
 
         if self._by_word:
-            return encode_by_word(texts, memo, lambda words: list(map(packed, words)), self._dtype)
+            # A broadcast cannot carry this package's classes, so the worker adds the memo itself.
+            memo = kept.setdefault("memo", WordMemo())
+            return encode_by_word(texts, None, lambda some: memo.encode(some, packed), self._dtype)
         whole = map(packed, texts.cast(pa.large_binary()).to_pylist())
         return flatten(pa.array(whole, pa.large_binary()), self._dtype)

@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from fairtally.llm import packing
 from fairtally.llm.kernels.round_robin import DeficitRoundRobin, Queues
 from fairtally.llm.packing import pack_sequences
 from tests.llm.corpora import (
@@ -170,3 +171,20 @@ def test_an_empty_table(spark):
 def test_unsound_arguments(spark, options):
     with pytest.raises(ValueError, match="must be"):
         pack(documents(spark, []), **options)
+
+
+def test_a_long_partition_is_tokenized_a_few_megabytes_at_a_time(spark, monkeypatch):
+    recut, setting = packing.small_batches, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 5 << 20:
+                raise MemoryError(f"a worker holds {batch.nbytes} bytes of text")
+            yield from recut([batch])
+
+    monkeypatch.setattr(packing, "small_batches", checked)
+    text, before = prose(3, 1000), spark.conf.get(setting)
+    docs = spark.range(1500, numPartitions=1).selectExpr("id AS doc_id", f"'{text}' AS text")
+    (packed,) = pack_sequences(docs, TOKENIZER, end_id=1).selectExpr("sum(n_tokens)").first()
+    assert packed == 1500 * len(token_ids(TOKENIZER, text, 1))
+    assert spark.conf.get(setting) == before
