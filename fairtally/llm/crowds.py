@@ -28,8 +28,8 @@ from fairtally.llm.kernels.arrays import (
 )
 from fairtally.llm.kernels.gaps import GappedPassages, Gaps, running_sums, skipped
 from fairtally.llm.plans.ids import flag_likely
+from fairtally.llm.plans.storage import stored
 from fairtally.plans.joins import lookup
-from fairtally.plans.staging import checkpoint, snapshot
 
 # The first sieve looks only at the shingles whose hash begins with so many zero bits.
 _SIEVE_BITS = 3
@@ -60,7 +60,7 @@ def verbatim_repeats(unsettled: DataFrame, least: int) -> DataFrame:
     runs = zipped.selectExpr("doc_id", "start + pos AS start", "col.*")
     earliest = "min(struct(doc_id AS source_doc_id, start AS source_start, context AS usual))"
     firsts = aggregate(runs, ["run"], first=earliest, last="max(doc_id)", uses="count(*)")
-    shared = snapshot(firsts.where("first.source_doc_id < last").select("run", "first.*", "uses"))
+    shared = stored(firsts.where("first.source_doc_id < last").select("run", "first.*", "uses"))
     marks = lookup(runs, shared, ["run"], uses="uses").where(
         f"doc_id > source_doc_id AND (context = 0 OR context != usual OR start % {least} = 0)"
     )
@@ -107,23 +107,23 @@ def single_edit_sources(
     sampled = _shingles(crowds).where(f"key >>> {64 - _SIEVE_BITS} = 0")
     sieved = _tagged(crowds, sampled, _ASKED, "left").join(spans.hint("merge"), _STRETCH, "left")
     hopeful = sieved.mapInArrow(partial(_trim, shape), f"{_FLAGGED}, doubted array<boolean>")
-    hopeful = snapshot(hopeful)
+    hopeful = stored(hopeful)
     if not hopeful.rows:
         return None
 
     flagged = _tagged(hopeful.frame.drop("doubted"), _shingles(hopeful.frame), _ASKED)
     flagged = flagged.mapInArrow(partial(_flag_shared, shape), f"{_FLAGGED}, asks boolean")
-    flagged = snapshot(flagged, doubts="count_if(asks)")
+    flagged = stored(flagged, doubts="count_if(asks)")
     if not flagged.metrics["doubts"]:
         return None
 
     bridges = flagged.frame.mapInArrow(partial(_bridges, shape), _BRIDGES)
     bridged = _tagged(flagged.frame, bridges, f"{_ASKED} AND min(content) < max(content)")
-    members = checkpoint(bridged).mapInArrow(partial(_members, shape), _MEMBERS)
-    members = checkpoint(_with_company(members, _ASKED).drop("uses"))
+    members = stored(bridged).frame.mapInArrow(partial(_members, shape), _MEMBERS)
+    members = stored(_with_company(members, _ASKED).drop("uses")).frame
     firsts = aggregate(members, ["key"], first="min(struct(doc_id, low))", uses="count(*)")
     firsts = firsts.selectExpr("key", "first.doc_id AS source", "first.low AS source_low", "uses")
-    matches = lookup(members.where("asks"), snapshot(firsts), ["key"], uses="uses")
+    matches = lookup(members.where("asks"), stored(firsts), ["key"], uses="uses")
     earliest = "min(struct(source, source_low - low AS shift))"
     best = aggregate(matches.where("source < doc_id"), ["doc_id", "low"], best=earliest)
     return best.select("doc_id", "low", "best.*")
@@ -137,7 +137,7 @@ def _shingles(some: DataFrame) -> DataFrame:
 def _with_company(probes: DataFrame, condition: str) -> DataFrame:
     """Keep the probes of each ``key`` whose probes together meet an aggregate condition."""
     keys = aggregate(probes, ["key"], met=condition, uses="count(*)").where("met").drop("met")
-    keys = snapshot(keys)
+    keys = stored(keys)
     if not keys.fits_broadcast:
         probes = flag_likely(probes, keys, ["key"], "likely").where("likely").drop("likely")
     return lookup(probes, keys, ["key"], uses="uses")

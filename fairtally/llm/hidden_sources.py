@@ -24,8 +24,9 @@ from fairtally.functions.sql import aggregate
 from fairtally.llm.kernels.arrays import offsets_of, ranges, run_bounds, scramble, stretches
 from fairtally.llm.kernels.holders import Holders, Threshold
 from fairtally.llm.plans.ids import flag_likely
+from fairtally.llm.plans.storage import stored
 from fairtally.plans.joins import lookup
-from fairtally.plans.staging import checkpoint, measure, snapshot
+from fairtally.plans.staging import measure
 
 PASSAGE = {
     "doc_id": pa.int64(),
@@ -78,11 +79,12 @@ def edited_repeats(crowds: DataFrame, covered: DataFrame, rule: Threshold) -> Da
     spans = extents.join(covered.hint("merge"), "doc_id").selectExpr(*_STRETCH, near)
     marked = crowds.join(_earlier_uses(crowds, size, rule).hint("merge"), _STRETCH)
     marked = marked.join(spans.hint("merge"), _STRETCH, "left")
-    doubts = snapshot(marked.mapInArrow(partial(_doubts, rule), from_arrow_schema(_DOUBTS)))
+    doubts = stored(marked.mapInArrow(partial(_doubts, rule), from_arrow_schema(_DOUBTS)))
     if not doubts.rows:
         return None
 
-    each = _covers(doubts.frame, crowds, rule).selectExpr(*PASSAGE, "explode(words) AS word")
+    covers = _covers(doubts.frame, crowds, rule).repartition("doc_id")
+    each = covers.selectExpr(*PASSAGE, "explode(words) AS word")
     earliest = "min(struct(source_doc_id, source_start, start, length, similarity))"
     best = aggregate(each, ["doc_id", "word"], best=earliest)
     return best.select("doc_id", "best.*").select(*PASSAGE).distinct()
@@ -96,13 +98,13 @@ def _earlier_uses(crowds: DataFrame, size: int, rule: Threshold) -> DataFrame:
     dealt = crowds.mapInArrow(partial(_deal, math.ceil(size / _SLICE_VALUES)), _DEALT)
     marks = dealt.groupBy("block").applyInArrow(_mark, _MARKS).repartition(*_STRETCH)
     marks = aggregate(marks, _STRETCH, marks="flatten(collect_list(marks))")
-    return checkpoint(marks.where(f"size(marks) >= {math.floor(rule.similarity * rule.least)}"))
+    return stored(marks.where(f"size(marks) >= {math.floor(rule.similarity * rule.least)}")).frame
 
 
 def _covers(doubts: DataFrame, crowds: DataFrame, rule: Threshold) -> DataFrame:
     """Compare each stretch in doubt with all earlier holders of its anchors, block by block."""
     asked = doubts.selectExpr(*_STRETCH, "explode(anchors) AS key")
-    anchors = snapshot(aggregate(asked, ["key"], last="max(doc_id)", asks="count(*)"))
+    anchors = stored(aggregate(asked, ["key"], last="max(doc_id)", asks="count(*)"))
     held = crowds.selectExpr(*_STRETCH, "size(shingles) AS size", "shingles")
     held = held.selectExpr(*_STRETCH, "size", "explode(shingles) AS key")
     if not anchors.fits_broadcast:
@@ -112,15 +114,15 @@ def _covers(doubts: DataFrame, crowds: DataFrame, rule: Threshold) -> DataFrame:
     held = _in_blocks(aggregate(held, [*_STRETCH, "size"], keys="collect_set(key)", family=family))
 
     offers = held.selectExpr("doc_id", "block", "explode(keys) AS key")
-    offers = snapshot(aggregate(offers, ["key", "block"], first="min(doc_id)"))
+    offers = stored(aggregate(offers, ["key", "block"], first="min(doc_id)"))
     visits = lookup(asked, offers, ["key"]).where("first < doc_id")
     visits = aggregate(visits, _STRETCH, blocks="collect_set(block)")
-    visits = checkpoint(doubts.join(visits.hint("merge"), _STRETCH))
+    visits = stored(doubts.join(visits.hint("merge"), _STRETCH)).frame
     visits = visits.selectExpr(*doubts.columns, "explode(blocks) AS block")
 
     # A block with many visitors is copied into lanes, which bounds both sides of a comparison.
     lanes = aggregate(visits, ["block"], lanes=f"ceil(sum(size(shingles)) / {_BLOCK_VALUES})")
-    lanes = snapshot(lanes)
+    lanes = stored(lanes)
     holders = crowds.join(held.drop("keys").hint("merge"), _STRETCH)
     ours, theirs = (
         lookup(side, lanes, ["block"]).selectExpr(*side.columns, f"{lane} AS lane")
@@ -135,10 +137,10 @@ def _covers(doubts: DataFrame, crowds: DataFrame, rule: Threshold) -> DataFrame:
 
 def _in_blocks(held: DataFrame) -> DataFrame:
     """Give the holders of a ``family`` one ``block``, or as many as their ``size`` calls for."""
-    sized = snapshot(held, all="sum(size)")
+    sized = stored(held, all="sum(size)")
     blocks = math.ceil((sized.metrics["all"] or 1) / _BLOCK_VALUES)
     parts = f"ceil({_PARTS_PER_BLOCK} * sum(size) / {_BLOCK_VALUES})"
-    large = snapshot(aggregate(sized.frame, ["family"], parts=parts).where("parts > 1"))
+    large = stored(aggregate(sized.frame, ["family"], parts=parts).where("parts > 1"))
     part = "pmod(xxhash64(doc_id, start), coalesce(parts, 1))"
     block = f"((xxhash64(family) >>> 2) + {part}) % {blocks} AS block"
     return lookup(sized.frame, large, ["family"], "left").selectExpr(*_STRETCH, "keys", block)

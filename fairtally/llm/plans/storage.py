@@ -1,13 +1,15 @@
-"""Parquet tables of token data, whose rows can be megabytes long."""
+"""Tables that are kept between the steps of a job; their rows can be megabytes long."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairtally.plans.staging import scratch_folder
+from fairtally.plans.staging import Snapshot, scratch_folder, snapshot
 
 # Row groups are kept small, and measured often, so that writers and readers hold little.
 LONG_ROWS = {
@@ -20,6 +22,9 @@ LONG_ROWS = {
 # Spark cuts batches for Python by their rows, so those of long rows take tens of megabytes.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"
 
+# A task reads about this much of a stored table.
+_READ_BYTES = 8 << 20
+
 
 @contextmanager
 def short_batches(spark: SparkSession) -> Iterator[None]:
@@ -41,3 +46,15 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_folder(rows.sparkSession, "tokens")
     rows.write.options(**LONG_ROWS).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, **metrics: str) -> Snapshot:
+    """Take a :func:`snapshot` that is read by as many tasks as its size and the cores call for.
+
+    Spark merges the small files of a table but not those of a checkpoint. Every later pass would
+    start a task for each, and write a shuffle block from each to every partition.
+    """
+    kept = snapshot(rows, **metrics)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2 * cores, math.ceil(kept.size_bytes / _READ_BYTES))
+    return replace(kept, frame=kept.frame.coalesce(tasks))

@@ -29,7 +29,8 @@ from fairtally.llm.kernels.holders import Threshold
 from fairtally.llm.kernels.windows import RunHasher, rough_word_hashes, word_hashes
 from fairtally.llm.plans.ids import flag_likely, join_by_id
 from fairtally.llm.plans.ordering import shuffle_partitions
-from fairtally.plans.staging import Snapshot, checkpoint, measure, snapshot
+from fairtally.llm.plans.storage import stored
+from fairtally.plans.staging import Snapshot, measure
 
 # A block counts the shingles of about this much text.
 _BLOCK_BYTES = 1 << 22
@@ -52,7 +53,7 @@ def shared_extents(texts: DataFrame, rule: Threshold) -> DataFrame:
 
     dealt = texts.mapInArrow(partial(_deal, rule, blocks), f"{_PLACES}, key binary")
     lone = by_block(dealt).applyInArrow(lambda block: _lone(blocks, block), _PLACES)
-    return checkpoint(by_block(lone).applyInArrow(lambda block: _extents(rule, block), _EXTENTS))
+    return stored(by_block(lone).applyInArrow(lambda block: _extents(rule, block), _EXTENTS)).frame
 
 
 def shared_stretches(
@@ -67,8 +68,8 @@ def shared_stretches(
     copied = f"one.similarity = 1 AND one.start <= own.start AND {end} <= one.start + one.length"
     original = f"filter(extents, own -> exists(spans, one -> {copied}) IS NOT TRUE) AS extents"
     wanted = extents.join(covered.hint("merge"), "doc_id", "left").selectExpr("doc_id", original)
-    involved = with_texts(snapshot(wanted.where("size(extents) > 0")), texts)
-    return checkpoint(involved.mapInArrow(partial(_stretches, rule), _STRETCHES))
+    involved = with_texts(stored(wanted.where("size(extents) > 0")), texts)
+    return stored(involved.mapInArrow(partial(_stretches, rule), _STRETCHES)).frame
 
 
 def with_texts(wanted: Snapshot, texts: DataFrame) -> DataFrame:
