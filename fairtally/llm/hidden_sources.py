@@ -20,8 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fairtally.functions.kernels.batches import group_bounds, whole_groups
 from fairtally.functions.sql import aggregate
-from fairtally.llm.kernels.arrays import offsets_of, ranges, run_bounds, scramble, stretches
+from fairtally.llm.kernels.arrays import (
+    binary_column,
+    flatten,
+    offsets_of,
+    python_rows,
+    ranges,
+    run_bounds,
+    scramble,
+    stretches,
+)
 from fairtally.llm.kernels.holders import Holders, Threshold
 from fairtally.llm.plans.ids import flag_likely
 from fairtally.llm.plans.storage import stored
@@ -40,6 +50,9 @@ PASSAGE = {
 # A task counts about this many shingles at a time, and a block of holders has about that many.
 _SLICE_VALUES, _BLOCK_VALUES = 1 << 18, 1 << 21
 
+# A task holds about so many shingles of its visitors against one holder each.
+_LANE_CELLS = 1 << 28
+
 # A large family of holders is cut into parts, of which so many fill a block.
 _PARTS_PER_BLOCK = 4
 
@@ -47,10 +60,8 @@ _PARTS_PER_BLOCK = 4
 _COMMON_FROM, _COMMON_USES = 16, 1 << 20
 
 _STRETCH = ["doc_id", "start"]
-_DEALT = (
-    "block bigint, key array<bigint>, doc_id array<bigint>, start array<int>, place array<int>, "
-    "common array<boolean>"
-)
+_PACKED = {"key": "i8", "doc_id": "i8", "start": "i4", "place": "i4", "common": "?"}
+_DEALT = ", ".join(["block bigint", *(f"{name} binary" for name in _PACKED)])
 _MARKS = "doc_id bigint, start bigint, marks array<bigint>"
 _DOUBTS = pa.schema(
     {
@@ -84,10 +95,10 @@ def edited_repeats(crowds: DataFrame, covered: DataFrame, rule: Threshold) -> Da
         return None
 
     covers = _covers(doubts.frame, crowds, rule).repartition("doc_id")
-    each = covers.selectExpr(*PASSAGE, "explode(words) AS word")
-    earliest = "min(struct(source_doc_id, source_start, start, length, similarity))"
-    best = aggregate(each, ["doc_id", "word"], best=earliest)
-    return best.select("doc_id", "best.*").select(*PASSAGE).distinct()
+    ranked = covers.sortWithinPartitions(
+        "doc_id", "source_doc_id", "source_start", "start", "length", "similarity"
+    )
+    return ranked.mapInArrow(_earliest, from_arrow_schema(pa.schema(PASSAGE)))
 
 
 def _earlier_uses(crowds: DataFrame, size: int, rule: Threshold) -> DataFrame:
@@ -106,7 +117,7 @@ def _covers(doubts: DataFrame, crowds: DataFrame, rule: Threshold) -> DataFrame:
     asked = doubts.selectExpr(*_STRETCH, "explode(anchors) AS key")
     anchors = stored(aggregate(asked, ["key"], last="max(doc_id)", asks="count(*)"))
     held = crowds.selectExpr(*_STRETCH, "size(shingles) AS size", "shingles")
-    held = held.selectExpr(*_STRETCH, "size", "explode(shingles) AS key")
+    held = held.selectExpr(*_STRETCH, "size", "explode(array_distinct(shingles)) AS key")
     if not anchors.fits_broadcast:
         held = flag_likely(held, anchors, ["key"], "likely").where("likely")
     held = lookup(held, anchors, ["key"]).where("doc_id < last")
@@ -114,20 +125,21 @@ def _covers(doubts: DataFrame, crowds: DataFrame, rule: Threshold) -> DataFrame:
     held = _in_blocks(aggregate(held, [*_STRETCH, "size"], keys="collect_set(key)", family=family))
 
     offers = held.selectExpr("doc_id", "block", "explode(keys) AS key")
-    offers = stored(aggregate(offers, ["key", "block"], first="min(doc_id)"))
+    offers = stored(aggregate(offers, ["key", "block"], first="min(doc_id)", holders="count(*)"))
     visits = lookup(asked, offers, ["key"]).where("first < doc_id")
-    visits = aggregate(visits, _STRETCH, blocks="collect_set(block)")
+    visits = aggregate(visits, _STRETCH, offers="collect_set(struct(block, holders))")
     visits = stored(doubts.join(visits.hint("merge"), _STRETCH)).frame
-    visits = visits.selectExpr(*doubts.columns, "explode(blocks) AS block")
+    visits = visits.selectExpr("*", "explode(array_distinct(offers.block)) AS block")
 
-    # A block with many visitors is copied into lanes, which bounds both sides of a comparison.
-    lanes = aggregate(visits, ["block"], lanes=f"ceil(sum(size(shingles)) / {_BLOCK_VALUES})")
-    lanes = stored(lanes)
+    # A block with many visitors is copied into lanes, which bounds a task's rows and its work.
+    met = "array_max(filter(offers, one -> one.block = block).holders)"
+    load = f"size(shingles) * greatest(1 / {_BLOCK_VALUES}, {met} / {_LANE_CELLS})"
+    lanes = stored(aggregate(visits, ["block"], lanes=f"least(count(*), ceil(sum({load})))"))
     holders = crowds.join(held.drop("keys").hint("merge"), _STRETCH)
     ours, theirs = (
         lookup(side, lanes, ["block"]).selectExpr(*side.columns, f"{lane} AS lane")
         for side, lane in (
-            (visits, "pmod(xxhash64(start, doc_id), lanes)"),
+            (visits.drop("offers"), "pmod(xxhash64(start, doc_id), lanes)"),
             (holders, "explode(sequence(0L, lanes - 1))"),
         )
     )
@@ -189,12 +201,13 @@ def _deal(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             block = (block % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
             order = np.argsort(block, kind="stable")
             bounds = run_bounds(block[order])
-            lists = {n: pa.ListArray.from_arrays(bounds, v[order]) for n, v in columns.items()}
+            lists = {n: binary_column(v[order], bounds) for n, v in columns.items()}
             yield pa.record_batch({"block": block[order[bounds[:-1]]].astype(np.int64), **lists})
 
 
 def _mark(block: pa.Table) -> pa.Table:
-    keys, doc_ids, starts, places, common = map(_values, block.drop_columns("block").columns)
+    lists = (flatten(block[name].combine_chunks(), kind)[0] for name, kind in _PACKED.items())
+    keys, doc_ids, starts, places, common = lists
     uses = np.where(common, _COMMON_USES, _uses(keys, doc_ids))
     seen = np.flatnonzero(uses)
     bounds = run_bounds(doc_ids[seen], starts[seen])
@@ -211,11 +224,11 @@ def _mark(block: pa.Table) -> pa.Table:
 def _doubts(rule: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut stretches down to what all earlier documents together could cover, and anchor that."""
     for batch in batches:
-        listed, rows = (batch[name].to_pylist() for name in (*_STRETCH, "spans")), []
+        listed, rows = (python_rows(batch[name]) for name in (*_STRETCH, "spans")), []
         each = zip(*listed, _rows(batch["shingles"]), _rows(batch["marks"]), strict=True)
         for doc_id, start, spans, shingles, marks in each:
             standing = np.ones(len(shingles) + rule.width - 1, dtype=bool)
-            for span in spans or []:
+            for span in spans:
                 first = span["start"] - start
                 standing[max(0, first) : first + span["length"]] = False
             uses = np.zeros_like(shingles)
@@ -240,3 +253,12 @@ def _compare(rule: Threshold, doubts: pa.Table, block: pa.Table) -> pa.Table:
             source = sources[row], source_starts[row] + at
             rows.append((doc_id, first + start, length, *source, score, first + words))
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(_COVERS)))
+
+
+def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each document's passages, in the order given, keep those that are first to have a word."""
+    for covers in whole_groups(batches, ["doc_id"]):
+        row = np.repeat(np.arange(len(covers)), _sizes(covers["words"]))
+        doc = group_bounds(covers, ["doc_id"]).searchsorted(row, "right")
+        _, first = np.unique(doc << 32 | _values(covers["words"]), return_index=True)
+        yield from covers.select(list(PASSAGE)).take(np.unique(row[first])).to_batches()

@@ -50,6 +50,22 @@ def binary_column(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(content)])
 
 
+def python_rows(values: pa.Array) -> list:
+    """Turn nested values into lists and dicts a column at a time; a null list becomes empty.
+
+    Arrow itself makes a scalar of every value at every level, which is several times slower.
+    """
+    if pa.types.is_struct(values.type):
+        names, columns = [field.name for field in values.type], map(python_rows, values.flatten())
+        return [dict(zip(names, row)) for row in zip(*columns, strict=True)]
+    if pa.types.is_list(values.type):
+        items, sizes = python_rows(values.flatten()), values.value_lengths().fill_null(0).to_numpy()
+        return [items[start:end] for start, end in pairwise(offsets_of(sizes).tolist())]
+    if values.null_count:
+        return values.to_pylist()
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Return where each of consecutive items starts, followed by their total size."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

@@ -10,15 +10,21 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from fairtally.llm.kernels.arrays import offsets_of, ranges, run_bounds, scramble, stretches
 from fairtally.llm.kernels.gaps import running_sums
-from fairtally.llm.kernels.windows import ROUNDING, deep_overlaps, similar_stretches
+from fairtally.llm.kernels.windows import ROUNDING, TextPair, aligned_stretches, deep_overlaps
 
-# Holders are bounded side by side in matrices of about so many cells.
-_CELLS = 1 << 16
+# Holders are bounded side by side in matrices of about so many cells, and the first few in fewer.
+_CELLS, _FIRST_CELLS = 1 << 16, 1 << 12
+
+# Reading an entry of the index is worth it if that may spare so many cells.
+_CELLS_PER_POSTING = 3
 
 # The numbers of uses at which rare shingles are told from common ones.
 _RARITIES = np.array([2, 3, 5, 8, 16, 64, 1024])
@@ -131,26 +137,32 @@ class Threshold:
         return taken
 
     def similar(
-        self, ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray
-    ) -> Iterator[tuple[int, int, int, float]]:
-        """Yield the :func:`similar_stretches` under each way to line the two texts up."""
-        for shift in self._shifts(ours, theirs, wanted):
-            found = similar_stretches(ours, theirs, shift, self.least, self.similarity, wanted)
-            for start, end, their_start, score in found:
-                wanted = wanted[(wanted < start) | (wanted >= end)]
-                yield start, end, their_start, score
-
-    def _shifts(self, ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray) -> list[int]:
+        self, ours: np.ndarray, theirs: np.ndarray, wanted: np.ndarray, left: np.ndarray
+    ) -> Iterator[list[tuple[int, int, int, float]]]:
+        """Yield the list of :func:`similar_stretches` for each way to line the two texts up.
+
+        Further ways are tried as long as one could cover any of the wanted shingles still ``left``.
+        """
+        pair, shifts = TextPair(ours, theirs), [0]
+        if (places := pair.counts[pair.ours]).max() > 1:
+            left = left[pair.coverable(self.least, self.similarity)[left]]
+            shifts = self._shifts(ours, theirs, places, wanted) if len(left) else []
+        for shift in shifts:
+            found = list(aligned_stretches(pair, shift, self.least, self.similarity, wanted))
+            yield found
+            for start, end, *_ in found:
+                wanted, left = (some[(some < start) | (some >= end)] for some in (wanted, left))
+            if not len(left):
+                return
+
+    def _shifts(
+        self, ours: np.ndarray, theirs: np.ndarray, places: np.ndarray, wanted: np.ndarray
+    ) -> list[int]:
         """Return the shifts that lay the ends of our shared runs, near wanted shingles, on theirs.
 
         Besides the commonest, a shift matters only if it chooses among the places of a shingle that
         recurs in their text. Of places with like surroundings one is taken.
         """
-        kinds, counts = np.unique(theirs, return_counts=True)
-        kind = kinds[:-1].searchsorted(ours)
-        places = counts[kind] * (kinds[kind] == ours)
-        if places.max() < 2:
-            return [0]
         runs, equal = run_bounds(places > 0), run_bounds(theirs)
         sums, shifts, choices = running_sums(theirs.view(np.uint64)), Counter([0]), set()
         for edges, others in ((runs[:-1], equal[:-1]), (runs[1:] - 1, equal[1:] - 1)):
@@ -176,12 +188,25 @@ def _recovers(
     return held & (best[..., nearest] >= opening - ROUNDING)
 
 
+class _Partners(NamedTuple):
+    """The ``places`` of our shingles in some rows that are laid end to end.
+
+    For each row and different shingle, ``first`` and ``last`` point into those. The last of a
+    shingle that the row lacks is -1.
+    """
+
+    places: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
 class Holders:
     """Stretches of shingles, laid end to end in the order of their documents, and indexed."""
 
     def __init__(self, rule: Threshold, shingles: np.ndarray, offsets: np.ndarray):
         self.rule, self.shingles, self.offsets = rule, shingles, offsets
-        parts = [self._postings(rows) for rows in stretches(np.diff(offsets), _CELLS)]
+        self._sizes = np.diff(offsets)
+        parts = [self._postings(rows) for rows in stretches(self._sizes, _CELLS)]
         kinds, rows, counts = map(np.concatenate, zip(*parts, strict=True))
         order = np.argsort(kinds)
         self._kinds, self._rows, self._counts = kinds[order], rows[order], counts[order]
@@ -206,21 +231,29 @@ class Holders:
         rule, standing, wanted = self.rule, standing.copy(), self.rule.wanted(standing)
         kinds, codes = np.unique(ours, return_inverse=True)
         rows = self._candidates(kinds, codes, anchors, wanted, earlier)
-        for part in stretches(self.offsets[rows + 1] - self.offsets[rows] + len(ours), _CELLS):
-            first, last = self._partners(kinds, codes, rows[part])
-            hopeful = np.flatnonzero(self._hopeful(first, last, standing))
+        # The first few rows often cover all, so they are bounded apart.
+        cells = self._sizes[rows] + len(ours)
+        cells[:1] += _CELLS - _FIRST_CELLS
+        for part in stretches(cells, _CELLS):
+            partners = self._partners(kinds, rows[part])
+            hopeful = self._hopeful(partners, np.arange(len(rows[part])), codes, standing)
             while len(hopeful):
-                row, hopeful, before = rows[part][hopeful[0]], hopeful[1:], standing.sum()
+                tried, row = hopeful[0], rows[part][hopeful[0]]
                 theirs = self.shingles[self.offsets[row] : self.offsets[row + 1]]
-                for start, end, their_start, score in rule.similar(ours, theirs, wanted):
-                    length = end - start + rule.width - 1
-                    if len(words := start + np.flatnonzero(standing[start : start + length])):
-                        standing[words] = False
-                        yield words, start, length, row, their_start, score
+                for found in rule.similar(ours, theirs, wanted, rule.wanted(standing)):
+                    before = np.count_nonzero(standing)
+                    for start, end, their_start, score in found:
+                        length = end - start + rule.width - 1
+                        if len(words := start + np.flatnonzero(standing[start : start + length])):
+                            standing[words] = False
+                            yield words, start, length, row, their_start, score
                     if not standing.any():
                         return
-                if standing.sum() < before:
-                    hopeful = hopeful[self._hopeful(first[hopeful], last[hopeful], standing)]
+                    if np.count_nonzero(standing) < before:
+                        hopeful = self._hopeful(partners, hopeful, codes, standing)
+                        if tried not in hopeful:
+                            break
+                hopeful = hopeful[hopeful > tried]
 
     def _candidates(
         self,
@@ -230,17 +263,24 @@ class Holders:
         wanted: np.ndarray,
         earlier: int,
     ) -> np.ndarray:
-        """Return the rows whose share of our shingles could make a passage, wherever they lie.
+        """Return the rows with an anchor, less some whose share of our shingles makes no passage.
 
-        This needs only the index, and rows that have the same of our shingles are judged once.
+        That needs only the index, and rows that have the same of our shingles are judged once. But
+        where a crowd has our other shingles, the rows are quicker to read than the index is.
         """
+        low, high = (self._kinds.searchsorted(anchors, side) for side in ("left", "right"))
+        rows = np.flatnonzero(np.bincount(self._rows[ranges(low, high - low)])[:earlier])
+        cells = self._sizes[rows].sum() + len(rows) * len(codes)
+        if cells <= _FIRST_CELLS:
+            return rows
         low, high = (self._kinds.searchsorted(kinds, side) for side in ("left", "right"))
+        if cells <= _CELLS_PER_POSTING * (high - low).sum():
+            return rows
+
         hits, kind = ranges(low, high - low), np.repeat(np.arange(len(kinds)), high - low)
-        rule, row, anchored = self.rule, self._rows[hits], np.zeros(len(kinds), dtype=bool)
-        anchored[kinds.searchsorted(anchors)] = True
+        rule, row = self.rule, self._rows[hits]
         common = np.bincount(row, np.minimum(self._counts[hits], np.bincount(codes)[kind]))
-        enough = common + ROUNDING >= rule.similarity * rule.least
-        rows = np.flatnonzero((enough & (np.bincount(row, anchored[kind]) > 0))[:earlier])
+        rows = rows[common[rows] + ROUNDING >= rule.similarity * rule.least]
         if not len(rows):
             return rows
 
@@ -258,28 +298,41 @@ class Holders:
             possible.append(rule.starts(held.take(codes, axis=1), nearest).any(axis=1))
         return rows[np.concatenate(possible)[share]]
 
-    def _partners(
-        self, kinds: np.ndarray, codes: np.ndarray, rows: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Return where each row has each of our shingles first and last; the last of none is -1."""
-        sizes = self.offsets[rows + 1] - self.offsets[rows]
-        places = ranges(self.offsets[rows], sizes)
-        kind = kinds[:-1].searchsorted(self.shingles[places])
-        hits = np.flatnonzero(kinds[kind] == self.shingles[places])
-        row = np.repeat(np.arange(len(rows)), sizes)[hits]
-
-        def partners(way: np.ufunc, missing: int) -> np.ndarray:
+    def _partners(self, kinds: np.ndarray, rows: np.ndarray) -> _Partners:
+        """Find our different shingles in these rows."""
+        sizes = self._sizes[rows]
+        shingles = self.shingles[ranges(self.offsets[rows], sizes)]
+        kind = pc.index_in(pa.array(shingles), pa.array(kinds))
+        places = np.flatnonzero(kind.is_valid().to_numpy(zero_copy_only=False))
+        cell = np.repeat(len(kinds) * np.arange(len(rows)), sizes)[places]
+        cell += kind.drop_null().to_numpy()
+
+        def outermost(way: np.ufunc, missing: int) -> np.ndarray:
             cells = np.full(len(rows) * len(kinds), missing)
-            way.at(cells, row * len(kinds) + kind[hits], places[hits] - self.offsets[rows[row]])
-            return cells.reshape(len(rows), -1).take(codes, axis=1)
-
-        return partners(np.minimum, sizes.max()), partners(np.maximum, -1)
-
-    def _hopeful(self, first: np.ndarray, last: np.ndarray, standing: np.ndarray) -> np.ndarray:
-        """Return for each row whether the shingles that either side lacks leave it a passage."""
-        rule, held, place = self.rule, last >= 0, np.arange(last.shape[1])
-        nearest = rule.nearest_ends(len(place), rule.wanted(standing))
-        balance = (1 + rule.similarity) * held.cumsum(axis=1) - rule.similarity * place
-        opening = balance - 1 - rule.similarity * (last - 1)
-        both = _recovers(held, opening, balance - rule.similarity * first, nearest)
-        return (both & rule.starts(held, nearest)).any(axis=1)
+            way.at(cells, cell, np.arange(len(cell)))
+            return cells.reshape(len(rows), -1)
+
+        return _Partners(places, outermost(np.minimum, len(cell) - 1), outermost(np.maximum, -1))
+
+    def _hopeful(
+        self, partners: _Partners, rows: np.ndarray, codes: np.ndarray, standing: np.ndarray
+    ) -> np.ndarray:
+        """Return the rows that are left a passage by the shingles that either side lacks.
+
+        Between the partners of a passage's ends, a row is charged for the shingles that we lack,
+        then for none, and then for all beyond our matches. Only the first is tight if ours recur.
+        """
+        rule, places = self.rule, partners.places
+        nearest = rule.nearest_ends(len(codes), rule.wanted(standing))
+        length = rule.similarity * np.arange(len(codes))
+        lacking = places - np.arange(len(places))
+        for charged, gain in ((lacking, 1), (0 * places, 1), (places, 1 + rule.similarity)):
+            first, last = partners.first[rows], partners.last[rows]
+            held = (last >= 0).take(codes, axis=1)
+            balance = gain * held.cumsum(axis=1) - length
+            opening = balance - (1 + rule.similarity * (charged[last] - 1)).take(codes, axis=1)
+            closing = balance - (rule.similarity * charged[first]).take(codes, axis=1)
+            rows = rows[_recovers(held, opening, closing, nearest).any(axis=1)]
+            if not len(rows):
+                break
+        return rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,9 @@ _BLOCK_STRETCHES, _TALLIES = 1 << 14, 64
 # However few ends they have, the stretches of no more starts are bounded at once.
 _BLOCK_STARTS = 128
 
+# All pairs of pieces of a text are bounded if it has no more than so many.
+_FEW_PIECES = 128
+
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """Hash each word to 64 bits."""
@@ -131,6 +135,124 @@ def deep_overlaps(
     return starts >> 32, starts & 0xFFFFFFFF, (ends & 0xFFFFFFFF) - 1
 
 
+class TextPair:
+    """Two sequences of shingles, numbered once for all their alignments and comparisons.
+
+    Numbers follow the order in which their text first has each shingle, and all that it lacks get
+    the next. ``at`` lists the places of our shingles that it has, and ``counts`` how often it does.
+    """
+
+    def __init__(self, ours: np.ndarray, theirs: np.ndarray):
+        codes = pa.array(np.concatenate([theirs, ours])).dictionary_encode().indices
+        codes = codes.to_numpy().astype(np.int64)
+        self.theirs = codes[: len(theirs)]
+        self._kinds = int(self.theirs.max(initial=-1)) + 1
+        self.ours = np.minimum(codes[len(theirs) :], self._kinds)
+        self.at = np.flatnonzero(self.ours < self._kinds)
+        self.counts = self._bag(self.theirs)
+
+    def _bag(self, codes: np.ndarray) -> np.ndarray:
+        return np.bincount(codes, minlength=self._kinds + 1)
+
+    @cached_property
+    def _meetings(self) -> np.ndarray:
+        """For each number, the ways to pair one of our shingles with one of theirs."""
+        return self._bag(self.ours) * self.counts
+
+    @cached_property
+    def _places(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Their places by number, and for each shingle ``at`` the first and last that have it."""
+        places = np.sort(self.theirs << 32 | np.arange(len(self.theirs)))
+        ends, kind = self.counts.cumsum(), self.ours[self.at]
+        return places, (ends - self.counts)[kind], ends[kind] - 1
+
+    def partners(self, shift: int) -> np.ndarray:
+        """Return for each shingle ``at`` the equal one of theirs nearest to ``shift`` places on."""
+        kind = self.ours[self.at]
+        if self._kinds == len(self.theirs):
+            return kind
+        (places, low, high), aim = self._places, (kind << 32) + np.maximum(self.at + shift, 0)
+        place = places.searchsorted(aim)
+        below, above = places[np.maximum(place - 1, low)], places[np.minimum(place, high)]
+        return np.where(aim - below < above - aim, below, above) & 0xFFFFFFFF
+
+    def overlap(self, start: int, end: int, low: int, high: int) -> tuple[int, float]:
+        """Return how many shingles two stretches share, and the Jaccard similarity of the bags."""
+        bags = self._bag(self.ours[start:end]), self._bag(self.theirs[low:high])
+        common = int(np.minimum(*bags).sum())
+        return common, common / (end - start + high - low - common)
+
+    def coverable(self, least: int, similarity: float) -> np.ndarray:
+        """Return for each of our shingles whether some alignment may put it in a similar stretch.
+
+        Their shingles count only where enough lie close together. Ours are cut into pieces that
+        lie alike in their text, and stretches are bounded by the pieces in which they end.
+        """
+        shared = np.flatnonzero(self._meetings[self.theirs])
+        rank = np.arange(len(shared))
+        reach = _farthest(rank - similarity * shared, similarity)
+        reach[reach - rank + 1 + ROUNDING < similarity * least] = -1
+        close = rank <= np.maximum.accumulate(reach)
+        offered, lacking = self.theirs[shared[close]], (shared - rank)[close]
+        counts = self._bag(offered)
+        first, last = np.full_like(counts, len(self.theirs)), np.zeros_like(counts)
+        np.minimum.at(first, offered, lacking)
+        np.maximum.at(last, offered, lacking)
+
+        at = np.flatnonzero(counts[self.ours])
+        kind, gaps = self.ours[at], at - np.arange(len(at))
+        bounds = run_bounds(gaps, first[kind], last[kind])
+        heads = bounds[:-1]
+        if not 0 < len(heads) <= _FEW_PIECES:
+            return np.full(len(self.ours), len(heads) > 0)
+        surplus = _surplus(kind, counts, bounds)
+        apart = first[kind[heads]] - last[kind[heads], None]
+        common = bounds[1:] - heads[:, None] - surplus
+        unmatched = gaps[heads] - gaps[heads, None] + np.maximum(np.maximum(apart, apart.T), 0)
+        unmatched[:-1, 1:] += surplus[1:, :-1]
+        enough = common + ROUNDING >= similarity * np.maximum(common + unmatched, least)
+        ends = np.zeros_like(self.ours)
+        ends[at[heads]] = (enough * (at[bounds[1:] - 1] + 1)).max(axis=1)
+        return np.arange(len(ends)) < np.maximum.accumulate(ends)
+
+    def balances(self, partner: np.ndarray, similarity: float) -> np.ndarray:
+        """Return running sums that fall by ``1 - similarity`` at most along a similar stretch.
+
+        Where shingles recur, many of ours can have one partner. Two more sums then tell how many
+        shared shingles the partners pass over, and how many that we lack lie between them.
+        """
+        counted = np.arange(len(partner))
+        matched = counted - similarity * self.at
+        balances = [matched, matched + similarity * (counted - partner)]
+        if self._meetings.max() > 1:
+            shared = (self._meetings[self.theirs] > 0).cumsum()[partner]
+            balances.append(offsets_of(np.abs(shared[1:] - shared[:-1])) - similarity * self.at)
+            balances.append(matched + similarity * (shared - partner))
+        return np.array(balances)
+
+    @cached_property
+    def tallies(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Both sides' running counts of the shingles that they share, in a few classes.
+
+        Two stretches have no more in common than the smaller count of each class. Shingles that
+        recur are classed apart, which keeps that bound tight in periodic text.
+        """
+        pairs = self._meetings
+        classes = np.where(pairs > 1, 2 + np.cumsum(pairs > 1) % _TALLIES, pairs)
+        own, other, used = classes[self.ours], classes[self.theirs], np.bincount(classes)[1:]
+        return [(offsets_of(own == n), offsets_of(other == n)) for n in 1 + np.flatnonzero(used)]
+
+
+def _surplus(kind: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Return how many shingles from each piece to each other exceed the count of their kind."""
+    pieces, order = len(bounds) - 1, np.argsort(kind, kind="stable")
+    kind, piece = kind[order], np.repeat(np.arange(pieces), np.diff(bounds))[order]
+    earlier = np.arange(len(kind)) - counts[kind]
+    beyond = (earlier >= 0) & (kind.take(earlier, mode="clip") == kind)
+    cells = np.bincount(piece[earlier[beyond]] * pieces + piece[beyond], minlength=pieces**2)
+    return cells.reshape(pieces, pieces)[::-1].cumsum(axis=0)[::-1].cumsum(axis=1)
+
+
 def similar_stretches(
     ours: np.ndarray,
     theirs: np.ndarray,
@@ -147,30 +269,39 @@ def similar_stretches(
     stretches yielded, which may overlap, together cover all that are similar enough. If
     ``wanted`` lists some of our shingles in order, only those are sure to be covered.
     """
-    at, partner = _align(ours, theirs, shift)
+    if shift or not np.array_equal(ours, theirs):
+        yield from aligned_stretches(TextPair(ours, theirs), shift, least, similarity, wanted)
+    elif len(ours) >= least and (wanted is None or (wanted < len(ours)).any()):
+        yield 0, len(ours), 0, 1.0
+
+
+def aligned_stretches(
+    pair: TextPair, shift: int, least: int, similarity: float, wanted: np.ndarray | None
+) -> Iterator[tuple[int, int, int, float]]:
+    """Yield the :func:`similar_stretches` of a pair, which may be tried under many shifts."""
+    at, size = pair.at, len(pair.ours)
     if not len(at):
         return
-    ahead = np.append(at if wanted is None else wanted[wanted < len(ours)], len(ours))
-    nearest = np.searchsorted(at, np.maximum(at + least - 1, ahead[np.searchsorted(ahead, at)]))
+    ahead = np.append(at if wanted is None else wanted[wanted < size], size)
+    nearest = at.searchsorted(np.maximum(at + (least - 1), ahead[ahead.searchsorted(at)]))
     if nearest[0] == len(at):
         return
-    aligned = ours[at[0] : at[-1] + 1], theirs[partner.min() : partner.max() + 1]
-    score = bag_jaccard(*aligned)
+    partner = pair.partners(shift)
+    whole = int(at[0]), int(at[-1]) + 1, int(partner.min()), int(partner.max()) + 1
+    common, score = pair.overlap(*whole)
     if score >= similarity:
-        yield int(at[0]), int(at[-1]) + 1, int(partner.min()), score
+        yield *whole[:3], score
+        return
+    if common + ROUNDING < similarity * least:
         return
 
     # No stretch has more in common than the whole, which keeps those of periodic text short.
-    common, counted = sum(map(len, aligned)) * score / (1 + score), np.arange(len(at))
-    balances = counted - similarity * at, (1 + similarity) * counted - similarity * (at + partner)
-    farthest = np.minimum.reduce(
-        [
-            *(_farthest(balance, similarity) for balance in balances),
-            np.searchsorted(at, at + common / similarity - 1 + ROUNDING, "right") - 1,
-        ]
-    )
-    closing, opening = np.array(balances), np.array(balances) - (1 - similarity + ROUNDING)
-    hopeful, block, found, tallies = counted, 1, [], None
+    closing = pair.balances(partner, similarity)
+    opening = closing - (1 - similarity + ROUNDING)
+    farthest = at.searchsorted(at + int(common / similarity - 1 + ROUNDING), "right") - 1
+    for balance in closing:
+        np.minimum(farthest, _farthest(balance, similarity), out=farthest)
+    hopeful, block, found = np.arange(len(at)), 1, []
     while len(hopeful := hopeful[nearest[hopeful] <= farthest[hopeful]]):
         # One stray partner puts the farthest end far off, so the ends between are bounded too.
         near, far = nearest[hopeful[0]], farthest[hopeful[:block]].max()
@@ -183,14 +314,13 @@ def similar_stretches(
         if not possible.any():
             continue
         tried = _stretch_pairs(at, partner, firsts, lasts, possible)
-        tallies = tallies or _tallies(ours, theirs)
         starts, ends, lows, highs = tried
-        most = sum(np.minimum(a[ends] - a[starts], b[highs] - b[lows]) for a, b in tallies)
+        most = sum(np.minimum(a[ends] - a[starts], b[highs] - b[lows]) for a, b in pair.tallies)
         tried = tried[:, most / (ends - starts + highs - lows - most) >= similarity]
         tried = tried[:, np.lexsort((-tried[1], tried[0]))]
         while tried.size:
             (start, end, low, high), tried = tried[:, 0].tolist(), tried[:, 1:]
-            score = bag_jaccard(ours[start:end], theirs[low:high])
+            _, score = pair.overlap(start, end, low, high)
             if score >= similarity:
                 if len(found) > 1 and found[-2][1] >= start:
                     found.pop()
@@ -224,40 +354,3 @@ def _farthest(balance: np.ndarray, similarity: float) -> np.ndarray:
     """Return for each start the last end that a running balance of matches does not rule out."""
     best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
     return np.searchsorted(-best_ahead, 1 - similarity + ROUNDING - balance, "right") - 1
-
-
-def _tallies(ours: np.ndarray, theirs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Return both sides' running counts of the shingles that they share, in a few classes.
-
-    Two stretches have no more in common than the smaller count of each class. Shingles that
-    recur are classed apart, which keeps that bound tight in periodic text.
-    """
-    kinds, codes = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
-    sides = codes[: len(ours)], codes[len(ours) :]
-    pairs = np.multiply(*(np.bincount(side, minlength=len(kinds)) for side in sides))
-    classes = np.where(pairs > 1, 2 + np.cumsum(pairs > 1) % _TALLIES, pairs)
-    own, other = (classes[side] for side in sides)
-    return [(offsets_of(own == n), offsets_of(other == n)) for n in np.unique(own[own > 0])]
-
-
-def _align(ours: np.ndarray, theirs: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(theirs, kind="stable")
-    ranked = theirs[order]
-    low, high = np.searchsorted(ranked, ours), np.searchsorted(ranked, ours, "right") - 1
-    at = np.flatnonzero(low <= high)
-    low, high, aim = low[at], high[at], np.maximum(at + shift, 0)
-    if (low == high).all():
-        return at, order[low]
-    place = np.searchsorted((np.searchsorted(ranked, ranked) << 32) + order, (low << 32) + aim)
-    below, above = order[np.clip(place - 1, low, high)], order[np.clip(place, low, high)]
-    return at, np.where(aim - below < above - aim, below, above)
-
-
-def bag_jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
-    """Return the Jaccard similarity of two bags of hashes; repeats count."""
-    if np.array_equal(ours, theirs):
-        return 1.0
-    kinds, codes = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
-    counts = (np.bincount(side, minlength=len(kinds)) for side in np.split(codes, [len(ours)]))
-    common = int(np.minimum(*counts).sum())
-    return common / (len(codes) - common)
