@@ -27,6 +27,7 @@ from fairtally.llm.kernels.arrays import (
     stretches,
 )
 from fairtally.llm.kernels.gaps import GappedPassages, Gaps, running_sums, skipped
+from fairtally.llm.plans.first_holders import with_first_holders
 from fairtally.llm.plans.ids import flag_likely
 from fairtally.llm.plans.storage import stored
 from fairtally.plans.joins import lookup
@@ -37,6 +38,9 @@ _SIEVE_BITS = 3
 # A task works on about this many shingles, or passages, at a time.
 _SLICE_VALUES = 1 << 18
 
+# A block of classes has about this many members if every gap has all the passages that it can.
+_BLOCK_MEMBERS = 1 << 20
+
 # Flags of a shingle: a doubted passage and an earlier document have it; the passage from it is in
 # doubt; that passage is not a verbatim copy, and so may be a representative.
 _SHARED, _ASKS, _ORIGINAL = 1, 2, 4
@@ -44,7 +48,7 @@ _SHARED, _ASKS, _ORIGINAL = 1, 2, 4
 _STRETCH = ["doc_id", "start"]
 _FLAGGED = "doc_id bigint, start bigint, shingles array<bigint>, flags binary"
 _BRIDGES = "doc_id bigint, start bigint, tag bigint, key bigint, content bigint, asks boolean"
-_MEMBERS = "doc_id bigint, low bigint, key bigint, asks boolean"
+_MATCHES = pa.schema(dict.fromkeys(["doc_id", "low", "source", "shift"], pa.int64()))
 _ASKED = "min(doc_id) < max(IF(asks, doc_id, NULL))"
 
 
@@ -119,13 +123,11 @@ def single_edit_sources(
 
     bridges = flagged.frame.mapInArrow(partial(_bridges, shape), _BRIDGES)
     bridged = _tagged(flagged.frame, bridges, f"{_ASKED} AND min(content) < max(content)")
-    members = stored(bridged).frame.mapInArrow(partial(_members, shape), _MEMBERS)
-    members = stored(_with_company(members, _ASKED).drop("uses")).frame
-    firsts = aggregate(members, ["key"], first="min(struct(doc_id, low))", uses="count(*)")
-    firsts = firsts.selectExpr("key", "first.doc_id AS source", "first.low AS source_low", "uses")
-    matches = lookup(members.where("asks"), stored(firsts), ["key"], uses="uses")
-    earliest = "min(struct(source, source_low - low AS shift))"
-    best = aggregate(matches.where("source < doc_id"), ["doc_id", "low"], best=earliest)
+    bridged = stored(bridged, gaps="sum(size(tags))")
+    blocks = (bridged.metrics["gaps"] or 0) * shape.matched // _BLOCK_MEMBERS + 1
+    members = partial(_members, shape)
+    matches = with_first_holders(bridged.frame, members, {"asks": "?"}, blocks, _asking, _MATCHES)
+    best = aggregate(matches, ["doc_id", "low"], best="min(struct(source, shift))")
     return best.select("doc_id", "low", "best.*")
 
 
@@ -282,8 +284,16 @@ def _members(shape: GappedPassages, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch(
                 {
                     "doc_id": some.doc_ids(low),
-                    "low": low + some.to_words[some.row[low]],
+                    "place": low + some.to_words[some.row[low]],
                     "key": keys[once],
                     "asks": asks[low],
                 }
             )
+
+
+def _asking(members: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Yield where the representative of each doubted passage lies, if in an earlier document."""
+    names = "doc_id", "place", "source", "source_place"
+    doc_id, low, source, at = (members[name].to_numpy().astype(np.int64) for name in names)
+    matches = pa.record_batch([doc_id, low, source, at - low], schema=_MATCHES)
+    yield matches.filter(members["asks"].to_numpy() & (source < doc_id))

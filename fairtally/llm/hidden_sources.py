@@ -24,7 +24,6 @@ from fairtally.functions.kernels.batches import group_bounds, whole_groups
 from fairtally.functions.sql import aggregate
 from fairtally.llm.kernels.arrays import (
     binary_column,
-    flatten,
     offsets_of,
     python_rows,
     ranges,
@@ -33,6 +32,7 @@ from fairtally.llm.kernels.arrays import (
     stretches,
 )
 from fairtally.llm.kernels.holders import Holders, Threshold
+from fairtally.llm.plans.blocks import bundled, unpacked
 from fairtally.llm.plans.ids import flag_likely
 from fairtally.llm.plans.storage import stored
 from fairtally.plans.joins import lookup
@@ -62,6 +62,7 @@ _COMMON_FROM, _COMMON_USES = 16, 1 << 20
 _STRETCH = ["doc_id", "start"]
 _PACKED = {"key": "i8", "doc_id": "i8", "start": "i4", "place": "i4", "common": "?"}
 _DEALT = ", ".join(["block bigint", *(f"{name} binary" for name in _PACKED)])
+_RUNS = "block int, doc_id binary, start binary, size binary, marks binary"
 _MARKS = "doc_id bigint, start bigint, marks array<bigint>"
 _DOUBTS = pa.schema(
     {
@@ -106,10 +107,11 @@ def _earlier_uses(crowds: DataFrame, size: int, rule: Threshold) -> DataFrame:
 
     A mark has the shingle's place in its upper half, and about how common it is in the lower.
     """
-    dealt = crowds.mapInArrow(partial(_deal, math.ceil(size / _SLICE_VALUES)), _DEALT)
-    marks = dealt.groupBy("block").applyInArrow(_mark, _MARKS).repartition(*_STRETCH)
-    marks = aggregate(marks, _STRETCH, marks="flatten(collect_list(marks))")
-    return stored(marks.where(f"size(marks) >= {math.floor(rule.similarity * rule.least)}")).frame
+    blocks, enough = math.ceil(size / _SLICE_VALUES), math.floor(rule.similarity * rule.least)
+    dealt = crowds.mapInArrow(partial(_deal, blocks), _DEALT)
+    runs = dealt.groupBy("block").applyInArrow(lambda block: _mark(blocks, block), _RUNS)
+    marks = runs.groupBy("block").applyInArrow(lambda block: _gather(enough, block), _MARKS)
+    return stored(marks).frame
 
 
 def _covers(doubts: DataFrame, crowds: DataFrame, rule: Threshold) -> DataFrame:
@@ -120,13 +122,14 @@ def _covers(doubts: DataFrame, crowds: DataFrame, rule: Threshold) -> DataFrame:
     held = held.selectExpr(*_STRETCH, "size", "explode(array_distinct(shingles)) AS key")
     if not anchors.fits_broadcast:
         held = flag_likely(held, anchors, ["key"], "likely").where("likely")
-    held = lookup(held, anchors, ["key"]).where("doc_id < last")
+    # Plain joins on the key read their rows once, and Spark's skew join spreads a hot anchor.
+    held = held.join(anchors.join_side(), "key").where("doc_id < last")
     family = "max(struct(asks, key)).key"
     held = _in_blocks(aggregate(held, [*_STRETCH, "size"], keys="collect_set(key)", family=family))
 
     offers = held.selectExpr("doc_id", "block", "explode(keys) AS key")
     offers = stored(aggregate(offers, ["key", "block"], first="min(doc_id)", holders="count(*)"))
-    visits = lookup(asked, offers, ["key"]).where("first < doc_id")
+    visits = asked.join(offers.join_side(), "key").where("first < doc_id")
     visits = aggregate(visits, _STRETCH, offers="collect_set(struct(block, holders))")
     visits = stored(doubts.join(visits.hint("merge"), _STRETCH)).frame
     visits = visits.selectExpr("*", "explode(array_distinct(offers.block)) AS block")
@@ -205,20 +208,35 @@ def _deal(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.record_batch({"block": block[order[bounds[:-1]]].astype(np.int64), **lists})
 
 
-def _mark(block: pa.Table) -> pa.Table:
-    lists = (flatten(block[name].combine_chunks(), kind)[0] for name, kind in _PACKED.items())
-    keys, doc_ids, starts, places, common = lists
+def _mark(blocks: int, bundles: pa.Table) -> pa.Table:
+    """Deal a block's marks by their documents, in runs that each belong to one stretch."""
+    keys, doc_ids, starts, places, common = unpacked(bundles, **_PACKED)
     uses = np.where(common, _COMMON_USES, _uses(keys, doc_ids))
     seen = np.flatnonzero(uses)
+    block = scramble(doc_ids[seen].view(np.uint64)) % np.uint64(blocks)
+    order = np.argsort(block.astype(np.min_scalar_type(blocks)), kind="stable")
+    seen, block = seen[order], block[order]
     bounds = run_bounds(doc_ids[seen], starts[seen])
     first, marks = seen[bounds[:-1]], places[seen].astype(np.int64) << 32 | uses[seen]
+    sizes = np.diff(bounds).astype(np.int32)
+    runs = bundled(block[bounds[:-1]], doc_id=doc_ids[first], start=starts[first], size=sizes)
+    return runs.append_column("marks", binary_column(marks, run_bounds(block)))
+
+
+def _gather(enough: int, runs: pa.Table) -> pa.Table:
+    """Join the runs of each stretch that has ``enough`` marks."""
+    doc_ids, starts, sizes, marks = unpacked(runs, doc_id="i8", start="i4", size="i4", marks="i8")
+    order = np.lexsort((starts, doc_ids))
+    bounds = run_bounds(doc_ids[order], starts[order])
+    marks = marks[ranges(offsets_of(sizes)[order], sizes[order])]
+    first, offsets = order[bounds[:-1]], offsets_of(sizes[order])[bounds]
     return pa.table(
         {
             "doc_id": doc_ids[first],
             "start": starts[first].astype(np.int64),
-            "marks": pa.ListArray.from_arrays(bounds, marks),
+            "marks": pa.ListArray.from_arrays(offsets, marks),
         }
-    )
+    ).filter(np.diff(offsets) >= enough)
 
 
 def _doubts(rule: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,29 +68,34 @@ def python_rows(values: pa.Array) -> list:
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Return where each of consecutive items starts, followed by their total size."""
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return np.add.accumulate(offsets, out=offsets)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Concatenate ``arange(start, start + size)`` for every start and size."""
     offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    return (starts - offsets[:-1]).repeat(sizes) + np.arange(offsets[-1])
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Return where each run of equal keys starts, followed by the number of items."""
     edge = np.zeros(len(keys[0]) + 1, dtype=bool)
-    edge[[0, -1]] = True
+    edge[0] = edge[-1] = True
     for key in keys:
         edge[1:-1] |= key[1:] != key[:-1]
-    return np.flatnonzero(edge)
+    return edge.nonzero()[0]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values one to one. The constants are those of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def seeded_keys(seed: int, count: int) -> np.ndarray:

@@ -7,14 +7,12 @@ A passage begins and ends with shingles that its source has, and is of interest
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from fairtally.llm.kernels.arrays import offsets_of, ranges, run_bounds, scramble, stretches
 from fairtally.llm.kernels.gaps import running_sums
@@ -32,6 +30,9 @@ _RARITIES = np.array([2, 3, 5, 8, 16, 64, 1024])
 # So many anchors are not worth thinning out.
 _FEW_ANCHORS = 32
 
+# An odd factor, which spreads any values over the leading bits and keeps them apart.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -44,7 +45,7 @@ class Threshold:
     def wanted(self, standing: np.ndarray) -> np.ndarray:
         """Return the places of the shingles that have a standing word."""
         before = offsets_of(standing)
-        return np.flatnonzero(before[self.width :] > before[: -self.width])
+        return (before[self.width :] > before[: -self.width]).nonzero()[0]
 
     def nearest_ends(self, size: int, wanted: np.ndarray) -> np.ndarray:
         """Return the first shingle at which a passage from each start can end, or ``size``."""
@@ -89,15 +90,13 @@ class Threshold:
         """
         size, held = len(uses), uses > 0
         anchors, ends = np.zeros((2, size), dtype=bool)
+        forwards, backwards = self._starts_reaching(held), self._starts_reaching(held[::-1])
         for first, stop in pairwise(run_bounds(standing).tolist()):
-            if standing[first]:
-                wanted = np.arange(max(0, first - self.width + 1), min(stop, size))
-                left = self.starts(held, self.nearest_ends(size, wanted))
-                if left.any():
-                    mirrored = self.nearest_ends(size, size - 1 - wanted[::-1])
-                    right = self.starts(held[::-1], mirrored)[::-1]
-                    anchors |= left if uses[left].sum() <= uses[right].sum() else right
-                    ends |= left | right
+            low, high = max(0, first - self.width + 1), min(stop, size)
+            if standing[first] and len(left := forwards(low, high)):
+                right = size - 1 - backwards(size - high, size - low)
+                anchors[left if uses[left].sum() <= uses[right].sum() else right] = True
+                ends[left] = ends[right] = True
         anchors, ends = np.flatnonzero(anchors), np.flatnonzero(ends)
         if len(anchors):
             nearest = self.nearest_ends(size, self.wanted(standing))
@@ -112,6 +111,19 @@ class Threshold:
                 anchors = np.array(fewer)
         return anchors, ends
 
+    def _starts_reaching(self, held: np.ndarray) -> Callable[[int, int], np.ndarray]:
+        """Return a function that lists the :meth:`starts` of passages with any of a range in them.
+
+        The balances are worked out once, however many ranges are asked for.
+        """
+        balance = held.cumsum() - self.similarity * np.arange(len(held))
+        best = np.maximum.accumulate(np.where(held, balance, -np.inf)[::-1])[::-1]
+        room = max(0, len(held) - self.least + 1)
+        needed = balance[:room] - 1 + self.similarity - ROUNDING
+        (starts,) = (held[:room] & (best[self.least - 1 :] >= needed)).nonzero()
+        needed = needed[starts]
+        return lambda low, high: starts[(starts < high) & (needed <= best[low])]
+
     def _spoilers(self, held: np.ndarray, rare: np.ndarray, nearest: np.ndarray) -> list[int]:
         """Return few ``rare`` shingles without which the held ones make no passage, if it can.
 
@@ -170,11 +182,14 @@ class Threshold:
             left, right = (sums.take(others + n * self.least, mode="clip") for n in (-2, 2))
             surroundings = scramble(sums[others] - left) ^ (right - sums[others])
             others = others[np.unique(surroundings, return_index=True)[1]]
-            offered = theirs[others]
-            for at in edges[(places[edges] > 0) & near]:
-                found = (others[offered == ours[at]] - at).tolist()
-                shifts.update(found)
-                choices.update(found if places[at] > 1 else [])
+            others = others[theirs[others].argsort(kind="stable")]
+            edges, offered = edges[(places[edges] > 0) & near], theirs[others]
+            low, high = (offered.searchsorted(ours[edges], side) for side in ("left", "right"))
+            for some in stretches(counts := high - low, _CELLS):
+                at = edges[some].repeat(counts[some])
+                found = others[ranges(low[some], counts[some])] - at
+                shifts.update(found.tolist())
+                choices.update(found[places[at] > 1].tolist())
         commonest, *rest = (shift for shift, _ in shifts.most_common())
         return [commonest, *(shift for shift in rest if shift in choices)]
 
@@ -185,7 +200,35 @@ def _recovers(
     """Return whether a held end, from each start's ``nearest`` on, reaches the start's balance."""
     best = np.full((*held.shape[:-1], held.shape[-1] + 1), -np.inf)
     best[..., -2::-1] = np.maximum.accumulate(np.where(held, closing, -np.inf)[..., ::-1], axis=-1)
-    return held & (best[..., nearest] >= opening - ROUNDING)
+    return held & (best.take(nearest, axis=-1) >= opening - ROUNDING)
+
+
+class _Numbering:
+    """Numbers the different shingles of a block from 0. Any other shingle gets their ``count``."""
+
+    def __init__(self, shingles: np.ndarray):
+        spread = shingles.view(np.uint64) * _SPREAD
+        order, self.numbers = spread.argsort(), np.empty(len(shingles), np.int32)
+        bounds = run_bounds(spread := spread[order])
+        self.count = len(bounds) - 1
+        self.numbers[order] = np.arange(self.count, dtype=np.int32).repeat(np.diff(bounds))
+
+        # The leading bits tell about where a shingle lies, which spares most a binary search.
+        self._sorted, bits = np.append(spread[bounds[:-1]], ~np.uint64(0)), len(bounds).bit_length()
+        self._shift = np.uint64(64 - bits)
+        leading = (self._sorted >> self._shift).view(np.int64)
+        self._near = offsets_of(np.bincount(leading)).astype(np.int32)
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """Return the number of each shingle."""
+        spread = shingles.view(np.uint64) * _SPREAD
+        at = self._near.take((spread >> self._shift).view(np.int64)).astype(np.int64)
+        for _ in range(2):
+            at += self._sorted.take(at) < spread
+        (behind,) = (self._sorted.take(at) < spread).nonzero()
+        at[behind] = self._sorted.searchsorted(spread[behind])
+        at[self._sorted.take(at) != spread] = self.count
+        return at
 
 
 class _Partners(NamedTuple):
@@ -206,19 +249,28 @@ class Holders:
     def __init__(self, rule: Threshold, shingles: np.ndarray, offsets: np.ndarray):
         self.rule, self.shingles, self.offsets = rule, shingles, offsets
         self._sizes = np.diff(offsets)
-        parts = [self._postings(rows) for rows in stretches(self._sizes, _CELLS)]
-        kinds, rows, counts = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(kinds)
-        self._kinds, self._rows, self._counts = kinds[order], rows[order], counts[order]
-
-    def _postings(self, rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return each different shingle of each of these rows, the row, and how often it has it."""
-        offsets = self.offsets[rows.start : rows.stop + 1]
-        shingles = self.shingles[offsets[0] : offsets[-1]]
-        order = np.argsort(shingles, kind="stable")
-        row = np.repeat(np.arange(rows.start, rows.stop, dtype=np.int32), np.diff(offsets))[order]
-        bounds = run_bounds(shingles[order], row)
-        return shingles[order[bounds[:-1]]], row[bounds[:-1]], np.diff(bounds).astype(np.int32)
+        self._kinds = _Numbering(shingles)
+        numbers, self._rows, self._counts = self._postings()
+        # Shingles that no row has share one more number, which has no postings.
+        self._firsts = offsets_of(np.bincount(numbers, minlength=self._kinds.count + 1))
+        self._slots = np.full(self._kinds.count + 1, -1, np.int32)
+
+    def _postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return, in order, each number for each row that has it, the row, and how often."""
+        cells = self._kinds.numbers.astype(np.int64) << 32
+        cells |= np.arange(len(self._sizes), dtype=np.int32).repeat(self._sizes)
+        cells.sort()
+        bounds = run_bounds(cells).astype(np.int32)
+        cells = cells[bounds[:-1]]
+        return (cells >> 32).astype(np.int32), cells.astype(np.int32), np.diff(bounds)
+
+    def _different(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the different numbers of some shingles, and which of them each shingle has."""
+        numbers, place = self._kinds.of(shingles), np.arange(len(shingles), dtype=np.int32)
+        self._slots[numbers] = place
+        chosen = self._slots.take(numbers)
+        self._slots[numbers] = -1
+        return numbers[chosen == place], (chosen == place).cumsum().take(chosen) - 1
 
     def passages(
         self, ours: np.ndarray, standing: np.ndarray, anchors: np.ndarray, earlier: int
@@ -229,8 +281,8 @@ class Holders:
         The ``words`` are those that no row before has covered.
         """
         rule, standing, wanted = self.rule, standing.copy(), self.rule.wanted(standing)
-        kinds, codes = np.unique(ours, return_inverse=True)
-        rows = self._candidates(kinds, codes, anchors, wanted, earlier)
+        kinds, codes = self._different(ours)
+        rows = self._candidates(kinds, codes, self._kinds.of(anchors), wanted, earlier)
         # The first few rows often cover all, so they are bounded apart.
         cells = self._sizes[rows] + len(ours)
         cells[:1] += _CELLS - _FIRST_CELLS
@@ -268,12 +320,12 @@ class Holders:
         That needs only the index, and rows that have the same of our shingles are judged once. But
         where a crowd has our other shingles, the rows are quicker to read than the index is.
         """
-        low, high = (self._kinds.searchsorted(anchors, side) for side in ("left", "right"))
-        rows = np.flatnonzero(np.bincount(self._rows[ranges(low, high - low)])[:earlier])
+        low, high = self._firsts[anchors], self._firsts[anchors + 1]
+        (rows,) = (np.bincount(self._rows[ranges(low, high - low)])[:earlier] > 0).nonzero()
         cells = self._sizes[rows].sum() + len(rows) * len(codes)
         if cells <= _FIRST_CELLS:
             return rows
-        low, high = (self._kinds.searchsorted(kinds, side) for side in ("left", "right"))
+        low, high = self._firsts[kinds], self._firsts[kinds + 1]
         if cells <= _CELLS_PER_POSTING * (high - low).sum():
             return rows
 
@@ -285,7 +337,7 @@ class Holders:
             return rows
 
         shares = np.zeros(len(common), np.uint64)
-        np.add.at(shares, row, scramble(kinds.view(np.uint64))[kind])
+        np.add.at(shares, row, scramble((kinds + 1).view(np.uint64))[kind])
         _, samples, share = np.unique(shares[rows], return_index=True, return_inverse=True)
         number = np.full(len(common), -1)
         number[rows[samples]] = np.arange(len(samples))
@@ -299,13 +351,13 @@ class Holders:
         return rows[np.concatenate(possible)[share]]
 
     def _partners(self, kinds: np.ndarray, rows: np.ndarray) -> _Partners:
-        """Find our different shingles in these rows."""
+        """Find our different shingles, given by their numbers, in these rows."""
         sizes = self._sizes[rows]
-        shingles = self.shingles[ranges(self.offsets[rows], sizes)]
-        kind = pc.index_in(pa.array(shingles), pa.array(kinds))
-        places = np.flatnonzero(kind.is_valid().to_numpy(zero_copy_only=False))
-        cell = np.repeat(len(kinds) * np.arange(len(rows)), sizes)[places]
-        cell += kind.drop_null().to_numpy()
+        self._slots[kinds] = np.arange(len(kinds))
+        kind = self._slots.take(self._kinds.numbers.take(ranges(self.offsets[rows], sizes)))
+        self._slots[kinds] = -1
+        (places,) = (kind >= 0).nonzero()
+        cell = ((len(kinds) * np.arange(len(rows))).repeat(sizes) + kind).take(places)
 
         def outermost(way: np.ufunc, missing: int) -> np.ndarray:
             cells = np.full(len(rows) * len(kinds), missing)
@@ -326,13 +378,17 @@ class Holders:
         nearest = rule.nearest_ends(len(codes), rule.wanted(standing))
         length = rule.similarity * np.arange(len(codes))
         lacking = places - np.arange(len(places))
+        first, last = partners.first[rows], partners.last[rows]
+        held = (last >= 0).take(codes, axis=1)
+        matches = held.cumsum(axis=1)
         for charged, gain in ((lacking, 1), (0 * places, 1), (places, 1 + rule.similarity)):
-            first, last = partners.first[rows], partners.last[rows]
-            held = (last >= 0).take(codes, axis=1)
-            balance = gain * held.cumsum(axis=1) - length
-            opening = balance - (1 + rule.similarity * (charged[last] - 1)).take(codes, axis=1)
-            closing = balance - (rule.similarity * charged[first]).take(codes, axis=1)
-            rows = rows[_recovers(held, opening, closing, nearest).any(axis=1)]
-            if not len(rows):
-                break
+            balance = gain * matches - length
+            opening = balance - (1 + rule.similarity * (charged - 1))[last].take(codes, axis=1)
+            closing = balance - (rule.similarity * charged)[first].take(codes, axis=1)
+            left = _recovers(held, opening, closing, nearest).any(axis=1)
+            if not left.any():
+                return rows[:0]
+            if not left.all():
+                rows, first, last = rows[left], first[left], last[left]
+                held, matches = held[left], matches[left]
         return rows

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from fairtally.llm.kernels.arrays import (
+    binary_column,
     flatten,
     offsets_of,
     ranges,
     run_bounds,
     scramble,
     seeded_keys,
+    text_slices,
 )
+from fairtally.llm.kernels.xxh3 import xxh3_hashes
 
 _POSITION = np.uint64(2**32 - 1)
 
@@ -34,9 +37,22 @@ _BLOCK_STARTS = 128
 _FEW_PIECES = 128
 
 
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    """Hash each word to 64 bits."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _words(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Return the bytes with A-Z lower-cased, where words start and end, and the texts' offsets."""
+    content, offsets = flatten(texts)
+    inside = np.r_[False, (content != ord(" ")) & (content - np.uint8(ord("\t")) > 4), False]
+    joined = inside[:-1] & inside[1:]
+    joined[offsets] = False
+    starts, ends = np.flatnonzero(inside[1:] ^ joined), np.flatnonzero(inside[:-1] ^ joined)
+    return content.tobytes().lower(), starts, ends, starts.searchsorted(offsets)
+
+
+def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Yield for each text the 64-bit hashes of its words, with A-Z lower-cased."""
+    for rows in text_slices(texts):
+        *words, offsets = _words(texts[rows])
+        hashes = xxh3_hashes(*words)
+        yield from (hashes[start:end] for start, end in pairwise(offsets.tolist()))
 
 
 def rough_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,16 +60,27 @@ def rough_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Only a word's length and its eight bytes at either end count, which is enough for a sieve.
     """
-    content, offsets = flatten(texts)
-    inside = np.r_[False, (content != ord(" ")) & (content - np.uint8(ord("\t")) > 4), False]
-    joined = inside[:-1] & inside[1:]
-    joined[offsets] = False
-    starts, ends = np.flatnonzero(inside[1:] ^ joined), np.flatnonzero(inside[:-1] ^ joined)
-    eights = np.ndarray(len(content), "<u8", content.tobytes().lower() + bytes(8), strides=(1,))
+    content, starts, ends, offsets = _words(texts)
+    eights = np.ndarray(len(content), "<u8", content + bytes(8), strides=(1,))
     sizes, long = ends - starts, np.flatnonzero(ends - starts > 8)
     hashes = eights[starts] << (8 * np.maximum(8 - sizes, 0)).view(np.uint64)
     hashes[long] = scramble(hashes[long]) ^ eights[ends[long] - 8]
-    return scramble(hashes) + sizes.view(np.uint64), starts.searchsorted(offsets)
+    return scramble(hashes) + sizes.view(np.uint64), offsets
+
+
+def word_pages(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Cut texts into pages of ``size`` words, and return the row, number and bytes of each.
+
+    A-Z are lower-cased, and of the white space after a word only the first byte stays.
+    """
+    content, starts, ends, offsets = _words(texts)
+    counts, starts = -(-np.diff(offsets) // size), np.append(starts, len(content))
+    row, page = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
+    wide = np.flatnonzero(starts[1:] - ends > 1)
+    spare = ranges(ends[wide] + 1, starts[wide + 1] - ends[wide] - 1)
+    bounds = np.append(starts[offsets[row] + size * page], len(content))
+    kept = np.delete(np.frombuffer(content, np.uint8), spare)
+    return row, page, binary_column(kept, bounds - spare.searchsorted(bounds))
 
 
 class RunHasher:
@@ -231,16 +258,32 @@ class TextPair:
         return np.array(balances)
 
     @cached_property
-    def tallies(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Both sides' running counts of the shingles that they share, in a few classes.
+    def _tallies(self) -> tuple[np.ndarray, np.ndarray]:
+        """Both sides' running counts of the shingles that they share, with a column for a class."""
+        pairs = self._meetings
+        classes = np.where(pairs > 1, 2 + (pairs > 1).cumsum() % _TALLIES, pairs)
+        used = 1 + np.bincount(classes)[1:].nonzero()[0]
+        counts = np.zeros((len(self.ours) + len(self.theirs) + 1, len(used)), np.int32)
+        counts[1:] = classes.take(np.concatenate([self.ours, self.theirs]))[:, None] == used
+        np.add.accumulate(counts, out=counts)
+        return counts, counts[len(self.ours) :]
+
+    def promising(self, tried: np.ndarray, similarity: float) -> np.ndarray:
+        """Keep those columns of our starts and ends, and theirs, that may be similar enough.
 
         Two stretches have no more in common than the smaller count of each class. Shingles that
         recur are classed apart, which keeps that bound tight in periodic text.
         """
-        pairs = self._meetings
-        classes = np.where(pairs > 1, 2 + np.cumsum(pairs > 1) % _TALLIES, pairs)
-        own, other, used = classes[self.ours], classes[self.theirs], np.bincount(classes)[1:]
-        return [(offsets_of(own == n), offsets_of(other == n)) for n in 1 + np.flatnonzero(used)]
+        own, other = tried[1] - tried[0], tried[3] - tried[2]
+        even = np.minimum(own, other) + ROUNDING >= similarity * np.maximum(own, other)
+        starts, ends, lows, highs = tried = tried.compress(even, axis=1)
+        if not tried.size:
+            return tried
+        ours, theirs = self._tallies
+        own = ours.take(ends, axis=0) - ours.take(starts, axis=0)
+        other = theirs.take(highs, axis=0) - theirs.take(lows, axis=0)
+        most = np.einsum("ij->i", np.minimum(own, other))
+        return tried.compress(most / (ends - starts + highs - lows - most) >= similarity, axis=1)
 
 
 def _surplus(kind: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -305,19 +348,18 @@ def aligned_stretches(
     while len(hopeful := hopeful[nearest[hopeful] <= farthest[hopeful]]):
         # One stray partner puts the farthest end far off, so the ends between are bounded too.
         near, far = nearest[hopeful[0]], farthest[hopeful[:block]].max()
-        lowest = opening[:, hopeful[:block]].min(axis=1, keepdims=True)
-        lasts = near + np.flatnonzero((closing[:, near : far + 1] >= lowest).all(axis=0))
+        lowest = opening.take(hopeful[:block], axis=1).min(axis=1, keepdims=True)
+        lasts = near + (closing[:, near : far + 1] >= lowest).all(axis=0).nonzero()[0]
         block = min(block, _BLOCK_STRETCHES // max(len(lasts), 1) + 1)
         firsts, hopeful, block = hopeful[:block], hopeful[block:], min(8 * block, _BLOCK_STARTS)
-        possible = (closing[:, None, lasts] >= opening[:, firsts, None]).all(axis=0)
+        # Unlike an index, take() keeps each balance contiguous, which is far quicker to compare.
+        closed, opened = closing.take(lasts, axis=1), opening.take(firsts, axis=1)
+        possible = (closed[:, None] >= opened[..., None]).all(axis=0)
         possible &= (nearest[firsts, None] <= lasts) & (lasts <= farthest[firsts, None])
         if not possible.any():
             continue
-        tried = _stretch_pairs(at, partner, firsts, lasts, possible)
-        starts, ends, lows, highs = tried
-        most = sum(np.minimum(a[ends] - a[starts], b[highs] - b[lows]) for a, b in pair.tallies)
-        tried = tried[:, most / (ends - starts + highs - lows - most) >= similarity]
-        tried = tried[:, np.lexsort((-tried[1], tried[0]))]
+        tried = pair.promising(_stretch_pairs(at, partner, firsts, lasts, possible), similarity)
+        tried = tried.take(((tried[0] << 32) - tried[1]).argsort(kind="stable"), axis=1)
         while tried.size:
             (start, end, low, high), tried = tried[:, 0].tolist(), tried[:, 1:]
             _, score = pair.overlap(start, end, low, high)
@@ -325,9 +367,9 @@ def aligned_stretches(
                 if len(found) > 1 and found[-2][1] >= start:
                     found.pop()
                 found.append((start, end, low, score))
-                uncovered = ahead[np.searchsorted(ahead, end)]
-                tried = tried[:, tried[1] > uncovered]
-                nearest = np.maximum(nearest, np.searchsorted(at, uncovered))
+                uncovered = ahead[ahead.searchsorted(end)]
+                tried = tried.compress(tried[1] > uncovered, axis=1)
+                nearest = np.maximum(nearest, at.searchsorted(uncovered))
     yield from found
 
 
@@ -343,11 +385,14 @@ def _stretch_pairs(
         way.accumulate(way.reduceat(partner[: cuts[-1]], cuts[:-1])[pieces], axis=1).take(cell)
         for way in (np.minimum, np.maximum)
     )
-    spanned = np.stack([at[first], at[last] + 1, low, high + 1])
+    spanned = np.array([at[first], at[last] + 1, low, high + 1])
     between = partner[last] - partner[first]
-    narrower = (between >= 0) & (between < high - low)
+    (narrower,) = ((between >= 0) & (between < high - low)).nonzero()
+    if not len(narrower):
+        return spanned
     first, last = first[narrower], last[narrower]
-    return np.hstack([spanned, [at[first], at[last] + 1, partner[first], partner[last] + 1]])
+    inner = np.array([at[first], at[last] + 1, partner[first], partner[last] + 1])
+    return np.concatenate([spanned, inner], axis=1)
 
 
 def _farthest(balance: np.ndarray, similarity: float) -> np.ndarray:

@@ -8,18 +8,16 @@ too many are known to be lone, which a collision of hashes can never bring about
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from fairtally.llm.kernels.arrays import (
-    binary_column,
-    flatten,
     offsets_of,
+    python_rows,
     ranges,
     run_bounds,
     scramble,
@@ -27,13 +25,10 @@ from fairtally.llm.kernels.arrays import (
 )
 from fairtally.llm.kernels.holders import Threshold
 from fairtally.llm.kernels.windows import RunHasher, rough_word_hashes, word_hashes
+from fairtally.llm.plans.blocks import bundled, by_block, count_blocks, unpacked
 from fairtally.llm.plans.ids import flag_likely, join_by_id
-from fairtally.llm.plans.ordering import shuffle_partitions
 from fairtally.llm.plans.storage import stored
-from fairtally.plans.staging import Snapshot, measure
-
-# A block counts the shingles of about this much text.
-_BLOCK_BYTES = 1 << 22
+from fairtally.plans.staging import Snapshot
 
 # In the place of a shingle: its own slice has it twice. Places below that mark a document's end.
 _RECURS = -1
@@ -43,14 +38,9 @@ _EXTENTS = "doc_id bigint, extents array<struct<start bigint, size bigint>>"
 _STRETCHES = "doc_id bigint, start bigint, shingles array<bigint>"
 
 
-def shared_extents(texts: DataFrame, rule: Threshold) -> DataFrame:
+def shared_extents(texts: DataFrame, rule: Threshold, blocks: int | None = None) -> DataFrame:
     """Return each document's ``extents``, in shingles, that the sieve does not rule out."""
-    size = measure(texts, size="sum(octet_length(text))")["size"] or 0
-    blocks = max(math.ceil(size / _BLOCK_BYTES), shuffle_partitions(texts))
-
-    def by_block(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(shuffle_partitions(texts), rows["block"]).groupBy("block")
-
+    blocks = blocks or count_blocks(texts)
     dealt = texts.mapInArrow(partial(_deal, rule, blocks), f"{_PLACES}, key binary")
     lone = by_block(dealt).applyInArrow(lambda block: _lone(blocks, block), _PLACES)
     return stored(by_block(lone).applyInArrow(lambda block: _extents(rule, block), _EXTENTS)).frame
@@ -79,17 +69,6 @@ def with_texts(wanted: Snapshot, texts: DataFrame) -> DataFrame:
     return join_by_id(texts, wanted, "inner")
 
 
-def _bundles(block: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """Pack values that are sorted by their block into one row for each."""
-    bounds = run_bounds(block)
-    packed = {name: binary_column(values, bounds) for name, values in columns.items()}
-    return pa.table({"block": block[bounds[:-1]].astype(np.int32), **packed})
-
-
-def _unpacked(bundles: pa.Table, **types: str) -> Iterator[np.ndarray]:
-    return (flatten(bundles[name].combine_chunks(), kind)[0] for name, kind in types.items())
-
-
 def _deal(
     rule: Threshold, blocks: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -112,7 +91,7 @@ def _deal(
         order = np.argsort(keys)
         bounds = run_bounds(keys[order], np.maximum(order, len(counted) - 1))
         sent = order[bounds[:-1]]
-        yield from _bundles(
+        yield from bundled(
             keys[sent] >> half,
             doc_id=np.r_[doc_ids[row], doc_ids][sent],
             place=np.where(np.diff(bounds) > 1, np.int32(_RECURS), places[sent]),
@@ -122,18 +101,18 @@ def _deal(
 
 def _lone(blocks: int, bundles: pa.Table) -> pa.Table:
     """Deal a block's lone shingles, and the ends that it was given, by their documents."""
-    doc_ids, places, keys = _unpacked(bundles, doc_id="i8", place="i4", key="u4")
+    doc_ids, places, keys = unpacked(bundles, doc_id="i8", place="i4", key="u4")
     ranked = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     bounds, kept = run_bounds(ranked >> 32), places < _RECURS
     kept[ranked[bounds[:-1][np.diff(bounds) == 1]] & 0xFFFFFFFF] = True
     kept = np.flatnonzero(kept & (places != _RECURS))
     block = scramble(doc_ids[kept].view(np.uint64)) % np.uint64(blocks)
     order = np.argsort(block.astype(np.min_scalar_type(blocks)), kind="stable")
-    return _bundles(block[order], doc_id=doc_ids[kept[order]], place=places[kept[order]])
+    return bundled(block[order], doc_id=doc_ids[kept[order]], place=places[kept[order]])
 
 
 def _extents(rule: Threshold, bundles: pa.Table) -> pa.Table:
-    doc_ids, places = _unpacked(bundles, doc_id="i8", place="i4")
+    doc_ids, places = unpacked(bundles, doc_id="i8", place="i4")
     docs = pa.array(doc_ids).dictionary_encode()
     rows = docs.indices.to_numpy().astype(np.int64)
     row, start, size = rule.between(rows, np.where(places < 0, _RECURS - places, places))
@@ -149,11 +128,10 @@ def _extents(rule: Threshold, bundles: pa.Table) -> pa.Table:
 def _stretches(rule: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingle = RunHasher(rule.width)
     for batch in small_batches(batches):
-        texts, found = batch["text"].cast(pa.large_binary()).to_pylist(), []
-        for text, extents in zip(texts, batch["extents"].to_pylist(), strict=True):
-            words = text.lower().split()
+        texts, found = word_hashes(batch["text"]), []
+        for words, extents in zip(texts, python_rows(batch["extents"]), strict=True):
             for start, size in map(dict.values, extents):
-                found.append(shingle(word_hashes(words[start : start + size + rule.width - 1])))
+                found.append(shingle(words[start : start + size + rule.width - 1]))
         extents, shingles = batch["extents"].flatten(), np.concatenate(found).view(np.int64)
         yield pa.record_batch(
             {
