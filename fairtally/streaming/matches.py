@@ -12,13 +12,14 @@ from fairtally.functions.kernels.partners import count_partners
 from fairtally.functions.sql import aggregate
 from fairtally.plans.joins import lookup
 from fairtally.plans.limits import SORT_ROWS, TASK_VALUES
-from fairtally.plans.staging import concurrently, measure, snapshot
+from fairtally.plans.staging import compact, concurrently, snapshot
 from fairtally.plans.timelines import Timelines
 from fairtally.sources.deliveries import Delivery
 from fairtally.sources.store import Table
 from fairtally.streaming.expiring import QUARANTINE, WatermarkedJob
 
 WAITING = Table("waiting", "item bigint, port bigint, sent bigint, seq bigint")
+SLOT_SIZES = Table("slot_sizes", "slot bigint, n bigint, n_complete bigint, sent bigint")
 MATCHES = Table(
     "matches",
     "seq bigint, item bigint, port bigint, n_partners bigint, "
@@ -36,6 +37,9 @@ _PERIOD_WINDOWS = 4
 # Periods are hashed into buckets of about so many rows, which weigh that much against TASK_VALUES.
 _BUCKET_ROWS, _ROW_VALUES = 1 << 14, 5
 
+# Each bucket lies within one of so many slots, whose sizes add up from delivery to delivery.
+_SLOTS = 1 << 10
+
 
 class CrossPortMatchesJob(WatermarkedJob):
     """Reports each occurrence whose item another port sent up to a ``window`` before it.
@@ -51,32 +55,40 @@ class CrossPortMatchesJob(WatermarkedJob):
         super().__init__(spark, state_dir, delay, {"window_micros": self.window})
 
     def update(self, fresh: Delivery) -> None:
+        waiting = self.store.read(WAITING)
+        if self.store.part_count(WAITING) and not self.store.part_count(SLOT_SIZES):
+            # State that was stored without its sizes is measured once.
+            self._hold(SLOT_SIZES, _slot_sizes(waiting, self.window), self.window)
         rows = self._advance(fresh.rows.dropna(subset=["item", "sent_at"]))
         late = rows.where("sent < cutoff").selectExpr("*", "'late' AS reason")
         timely = rows.where("cutoff IS NULL OR sent >= cutoff").select(*_MOMENT, "seq")
         concurrently(
             self.spark,
-            partial(self._match, timely, self.store.read(WAITING), fresh.size),
+            partial(self._match, timely, waiting, fresh.size),
             partial(self.store.add, QUARANTINE, late),
             partial(self._hold, WAITING, timely.sortWithinPartitions("sent"), self.window),
         )
 
     def _match(self, timely: DataFrame, waiting: DataFrame, size: int) -> None:
-        """Add all partners of the new occurrences, and the new partners of the waiting ones."""
+        """Add all partners of the new occurrences, and the new partners of the waiting ones.
+
+        An occurrence is measured once, as it arrives, so the state is read only to be matched.
+        """
         ends = {"low": f"min(sent) - {self.window}L", "high": f"max(sent) + {self.window}L"}
+        span = ends | {"low": f"min(first_sent) - {self.window}L"}
+        added = snapshot(_slot_sizes(timely, self.window), **span)
+        sizes = added.frame.drop("first_sent").union(self.store.read(SLOT_SIZES))
+        self._hold(SLOT_SIZES, added.compact(), self.window)
+        if not added.rows:
+            return
         if size <= SORT_ROWS.of(timely):
             # A small delivery picks its items out of the state, so that the rest is not shuffled.
-            reach = snapshot(aggregate(timely, ["item"], **ends), low="min(low)", high="max(high)")
+            reach = snapshot(aggregate(timely, ["item"], **ends))
             waiting = lookup(waiting, reach, ["item"]).where("sent BETWEEN low AND high")
-            span = reach.metrics
-        else:
-            span = measure(timely.select("sent"), **ends)
-        if span["low"] is None:
-            return
-        near = waiting.where("sent BETWEEN {low} AND {high}".format(**span))
+        near = waiting.where("sent BETWEEN {low} AND {high}".format(**added.metrics))
         both = timely.selectExpr("*", "true AS is_new")
         both = both.union(near.selectExpr(*timely.columns, "false"))
-        self.store.add(MATCHES, _matches(both, self.window))
+        self.store.add(MATCHES, _matches(both, compact(sizes, _SLOTS), self.window))
 
     def result(self) -> DataFrame:
         """Return each matched occurrence with its number of partners and the one sent last."""
@@ -84,29 +96,54 @@ class CrossPortMatchesJob(WatermarkedJob):
         return self.store.read(MATCHES).selectExpr(*MATCHES.key, "n_partners", *partner)
 
 
-def _matches(occurrences: DataFrame, window: int) -> DataFrame:
+def _in_periods(occurrences: DataFrame, window: int) -> DataFrame:
+    """Put each occurrence in its own ``period``, and in the next if it can be a partner there."""
+    length = max(1, _PERIOD_WINDOWS * window)
+    own, later = (f"{at} - pmod({at}, {length}L)" for at in ("sent", f"sent + {window}L"))
+    periods = f"explode(IF({own} = {later}, array({own}), array({own}, {later}))) AS period"
+    slot = f"pmod(xxhash64(item, period), {_SLOTS}) AS slot"
+    return occurrences.selectExpr("*", periods).selectExpr("*", slot)
+
+
+def _slot_sizes(occurrences: DataFrame, window: int) -> DataFrame:
+    """Count each slot's rows, and those without nulls, and give their last and first time."""
+    return aggregate(
+        _in_periods(occurrences, window),
+        ["slot"],
+        n="count(*)",
+        n_complete="count(port, seq)",
+        sent="max(sent)",
+        first_sent="min(sent)",
+    )
+
+
+def _matches(occurrences: DataFrame, sizes: DataFrame, window: int) -> DataFrame:
     """Return the rows of :data:`MATCHES` that the new occurrences add.
 
     Every period of an item can be matched on its own, so that one shuffle is enough and a hot item
-    is spread over tasks. Only a bucket that is measured not to fit a task, or that has nulls, takes
-    the dearer way along sliced timelines.
+    is spread over tasks. Only a slot that does not fit a task by its ``sizes``, or that has nulls,
+    takes the dearer way along sliced timelines.
     """
-    length, size = max(1, _PERIOD_WINDOWS * window), occurrences.count()
-    own, later = (f"{at} - pmod({at}, {length}L)" for at in ("sent", f"sent + {window}L"))
-    periods = f"explode(IF({own} = {later}, array({own}), array({own}, {later}))) AS period"
-    bucket = f"pmod(xxhash64(item, period), {size // _BUCKET_ROWS + 1}) AS bucket"
-    rows = occurrences.selectExpr("*", periods).selectExpr("*", "sent >= period AS is_own", bucket)
-
+    rows, is_own = _in_periods(occurrences, window), "sent >= period AS is_own"
     most = TASK_VALUES.of(rows) // _ROW_VALUES
-    buckets = aggregate(rows, ["bucket"], fits=f"count(*) <= least(count(port, seq), {most})")
-    crowded = snapshot(buckets.where("NOT fits").select("bucket"))
-    fitting = lookup(rows, crowded, ["bucket"], "anti") if crowded.rows else rows
-    gathered = fitting.repartition("bucket").sortWithinPartitions("bucket")
+    slots = aggregate(sizes, ["slot"], size="sum(n)", n_complete="sum(n_complete)")
+    slots = slots.selectExpr("slot", "size", f"size <= least(n_complete, {most}) AS fits")
+    slots = snapshot(slots, total="sum(size)", all_fit="every(fits)")
+    crowded = None
+    if not slots.metrics["all_fit"]:
+        crowded = snapshot(slots.frame.where("NOT fits").select("slot"))
+
+    fitting = lookup(rows, crowded, ["slot"], "anti") if crowded else rows
+    buckets = _SLOTS * (slots.metrics["total"] // (_SLOTS * _BUCKET_ROWS) + 1)
+    bucket = f"pmod(xxhash64(item, period), {buckets}) AS bucket"
+    dealt = fitting.drop("slot").repartition("item", "period")
+    gathered = dealt.selectExpr("*", is_own, bucket).sortWithinPartitions("bucket")
     matches = gathered.mapInArrow(partial(count_partners, window), MATCHES.schema)
-    if not crowded.rows:
+    if not crowded:
         return matches
 
-    rest = snapshot(lookup(rows, crowded, ["bucket"], "semi")).compact()
+    rest = lookup(rows, crowded, ["slot"], "semi").drop("slot")
+    rest = snapshot(rest.selectExpr("*", is_own)).compact()
     matched = lookup(rest.where("is_own"), snapshot(_partners(rest, window)), _PERIOD_MOMENT)
     matched = matched.selectExpr("*", "IF(is_new, partners, new_partners) AS n_partners")
     return matches.union(matched.where("n_partners > 0").select(matches.columns))

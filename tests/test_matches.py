@@ -2,10 +2,10 @@ import random
 
 import pytest
 
-from fairtally.plans.limits import TASK_VALUES
+from fairtally.plans.limits import SORT_ROWS, TASK_VALUES
 from fairtally.streaming import matches
-from fairtally.streaming.matches import CrossPortMatchesJob
-from tests.support import assert_rows, settings
+from fairtally.streaming.matches import SLOT_SIZES, WAITING, CrossPortMatchesJob
+from tests.support import assert_rows, rows_of, settings
 from tests.test_expiring_jobs import SECOND, delivery
 
 
@@ -36,3 +36,51 @@ def test_crowded_periods_beside_light_ones_lose_no_partner(spark, tmp_path, monk
     monkeypatch.setattr(matches, "_BUCKET_ROWS", 10)
     with settings(spark, {TASK_VALUES.setting: 150}):
         assert_matches_all_pairs(spark, tmp_path, 3)
+
+
+@pytest.mark.parametrize("sort_rows", [8, 1000])
+def test_a_delivery_reads_the_waiting_occurrences_once(spark, tmp_path, monkeypatch, sort_rows):
+    job = CrossPortMatchesJob(spark, tmp_path, 3 * SECOND, 100 * SECOND)
+    job.absorb(delivery(spark, [(seq, 0, 1, seq, 7) for seq in range(20)]))
+    scanned, read = spark.sparkContext.accumulator(0), job.store.read
+
+    def watch(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def watched(table):
+        return read(table).mapInArrow(watch, table.schema) if table is WAITING else read(table)
+
+    monkeypatch.setattr(job.store, "read", watched)
+    with settings(spark, {SORT_ROWS.setting: sort_rows}):
+        job.absorb(delivery(spark, [(20 + at, 1, 2, at, 7) for at in range(20)]))
+    assert (scanned.value, job.result().count()) == (20, 40)
+
+
+def test_a_period_that_grows_crowded_over_deliveries_is_sliced(spark, tmp_path, monkeypatch):
+    job, sliced = CrossPortMatchesJob(spark, tmp_path, 3 * SECOND, 100 * SECOND), []
+    partners = matches._partners
+    monkeypatch.setattr(matches, "_partners", lambda *args: sliced.append(1) or partners(*args))
+    with settings(spark, {TASK_VALUES.setting: 150}):
+        for port in (0, 1):
+            job.absorb(delivery(spark, [(20 * port + n, port, port, 1, 7) for n in range(20)]))
+            assert len(sliced) == port
+    expected = [(seq, 7, seq // 20, 20, 39 - seq // 20 * 20, 1 - seq // 20) for seq in range(40)]
+    assert_rows(job.result(), expected)
+
+
+@pytest.mark.parametrize("has_sizes", [True, False])
+def test_nulls_and_copies_in_the_state_are_matched_after_a_restart(spark, tmp_path, has_sizes):
+    first = [(0, 0, None, 1, 7), (1, 0, 1, 2, 7), (2, 0, 1, 2, None), (3, 0, 1, None, 7)]
+    job = CrossPortMatchesJob(spark, tmp_path, 3 * SECOND, 100 * SECOND)
+    job.absorb(delivery(spark, first * 2))
+    if not has_sizes:
+        with job.store.transaction():
+            job.store.evict(SLOT_SIZES, 2**63)
+    job = CrossPortMatchesJob(spark, tmp_path, 3 * SECOND, 100 * SECOND)
+    job.absorb(delivery(spark, [*first, (4, 1, 2, 3, 7), (4, 1, 2, 3, 7)]))
+    assert rows_of(job.result()) == [(1, 7, 1, 1, None, None), (4, 7, 2, 2, 1, 1)]
+
+    job.absorb(delivery(spark, [(5, 2, 1, 1000, 7)]))
+    assert job.store.part_count(SLOT_SIZES) == job.store.part_count(WAITING) == 1
