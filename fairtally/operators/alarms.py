count_min_first_alarm: find alarms and confirmations in one search

Symptom: Sketch counters and exact counts were searched separately, and each search first re-read all occurrences just to measure its keys.
Evidence: On 5.1 million arrivals the plans held 9 scans of the cached occurrences and 22 exchanges, and expanded 77 million counter updates.
Fix: Take the full counters from the item histogram, treat an item's exact count as one more counter, and sort only the slice of the stream in which each one reaches the threshold.
Effect: at 1 GB of input CPU 417 -> 392 s, shuffle 0.81 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 4.36 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2142 -> 1940 s, shuffle 5.77 -> 4.62 GB, spill 0.00 -> 0.06 GB, read 34.32 -> 23.41 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 477 -> 474 s, shuffle 0.79 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -19,6 +19,9 @@ from fairtally.plans.limits import SORT_ROWS
 from fairtally.plans.running import first_reaching
 from fairtally.plans.staging import Snapshot, checkpoint, compact, concurrently, snapshot
 
+# Counters are first added up in at most about 2 ** bits slices of the stream.
+_SLICE_BITS = 8
+
 
 def count_min_frequent_items(counts: DataFrame, shape: SketchShape, threshold: int) -> DataFrame:
     """Return the items that raise an alarm as ``(batch_id, item, cnt)`` rows enter the sketch."""
@@ -94,23 +97,48 @@ def count_min_first_alarm(items: DataFrame, shape: SketchShape, threshold: int)
     ``items`` has one ``(seq, item)`` row per occurrence and is read several times.
     """
     threshold = max(threshold, 1)
-    histogram = checkpoint(aggregate(items, ["item"], true_freq="count(*)"))
-
-    def alarms() -> DataFrame:
-        updates = items.selectExpr("seq", shape.cells())
-        gates = snapshot(first_reaching(updates, CELL, ["seq"], "1", threshold))
-        gated = lookup(histogram.selectExpr("*", shape.cells()), gates, CELL)
-        per_item = aggregate(gated, histogram.columns, gate="max(seq)", reached="count(*)")
-        suspects = snapshot(per_item.where(f"reached = {len(shape.pairs)}"))
-        past_gate = lookup(items, suspects, ["item"]).where("seq >= gate")
-        return aggregate(past_gate, histogram.columns, alarm_seq="min(seq)")
-
-    def confirmations() -> DataFrame:
-        frequent = snapshot(histogram.where(f"true_freq >= {threshold}"))
-        theirs = lookup(items, frequent, ["item"], "semi")
-        return first_reaching(theirs, ["item"], ["seq"], "1", threshold)
-
-    alarmed, confirmed = concurrently(items.sparkSession, alarms, confirmations)
+    histogram, (first, last) = concurrently(
+        items.sparkSession,
+        lambda: checkpoint(aggregate(items, ["item"], true_freq="count(*)")),
+        items.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first,
+    )
+    cells = histogram.selectExpr("*", shape.cells())
+
+    # An item's exact count is one more counter, so one search finds alarms and confirmations.
+    exact = histogram.selectExpr("NULL AS hash_row", "item AS bucket", "true_freq AS cnt")
+    totals = aggregate(cells, CELL, cnt="sum(true_freq)").union(exact)
+    full = snapshot(totals.where(f"cnt >= {threshold}").select(*CELL))
+    updates = lookup(items.selectExpr("seq", _with_exact_counter(shape)), full, CELL, "semi")
+    gates = snapshot(_gates(updates, threshold, last - first))
+
+    gated = lookup(cells, gates, CELL)
+    per_item = aggregate(gated, histogram.columns, gate="max(seq)", reached="count(*)")
+    suspects = snapshot(per_item.where(f"reached = {len(shape.pairs)}"))
+    past_gate = lookup(items, suspects, ["item"]).where("seq >= gate")
+    alarmed = aggregate(past_gate, histogram.columns, alarm_seq="min(seq)")
+    confirmed = gates.join_side().where("hash_row IS NULL").selectExpr("bucket AS item", "seq")
     return alarmed.join(confirmed, "item", "left").selectExpr(
         "item", "alarm_seq", "seq AS true_seq", "true_freq"
     )
+
+
+def _with_exact_counter(shape: SketchShape) -> str:
+    """Return SQL for a row's cells and one more, without a ``hash_row``, that is its item's own."""
+    rows = zip(shape.pairs, shape.buckets(), strict=True)
+    cells = ", ".join(f"{pair.hash_row}L, bigint({bucket})" for pair, bucket in rows)
+    return f"stack({len(shape.pairs) + 1}, {cells}, NULL, bigint(item)) AS (hash_row, bucket)"
+
+
+def _gates(updates: DataFrame, threshold: int, span: int) -> DataFrame:
+    """Find the ``seq`` at which each counter reaches the threshold; ``span`` is that of all.
+
+    One pass finds the slice of the stream in which it does, and another sorts only that slice.
+    """
+    shift = max(0, span.bit_length() - _SLICE_BITS)
+    sliced = updates.selectExpr("*", f"bigint(seq) >> {shift} AS slice")
+    counts = aggregate(sliced, [*CELL, "slice"], cnt="count(*)")
+    crossed = first_reaching(counts, CELL, ["slice", "cnt"], "cnt", threshold, 2 << _SLICE_BITS)
+    crossed = snapshot(crossed, largest="coalesce(max(cnt), 0)")
+    within, missing = lookup(sliced, crossed, [*CELL, "slice"]), f"{threshold} - (running - cnt)"
+    reached = first_reaching(within, CELL, ["seq"], "1", missing, crossed.metrics["largest"])
+    return reached.select(*CELL, "seq")

@@ -67,6 +67,18 @@ def arrivals_of(spark, *batches):
     return frame(spark, [(seq, *row) for seq, row in enumerate(flat)], ARRIVALS)
 
 
+def watched(rows):
+    """Return the frame, and an accumulator of the rows that are read from it."""
+    scanned = rows.sparkSession.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(watch, rows.schema), scanned
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
