fair_clustering_with_outliers: stop re-measuring all points to pick a center

Symptom: After ranking the points to find the outliers, each step worked out the distances to the centers all over again to pick the next center.
Evidence: On 1 million pickups three top-row stages took 49 of 84 task seconds; the filter that picks a center repeated the whole distance expression for each comparison.
Fix: Let the ranking also return the ids just behind the outliers and measure only those; if none may be a center, search all points with the distance computed once.
Effect: at 1 GB of input CPU 1129 -> 552 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 16.11 -> 16.14 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4689 -> 1574 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 92.80 -> 92.99 GB, longest task 68 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1125 -> 623 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 16.14 -> 16.14 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -20,6 +20,9 @@ from fairtally.plans.staging import cached, checkpoint
 # The running minimum is stored after so many centers, and those are never measured again.
 _CENTERS_PER_CHECKPOINT = 8
 
+# The next center is first looked for among so many points that directly follow the outliers.
+_RUNNERS_UP = 128
+
 
 class RobustCenters(NamedTuple):
     """Centers, and the distance and id of the farthest point that is not an outlier."""
@@ -57,9 +60,10 @@ def centers_despite_outliers(points: DataFrame, quotas: Quotas, outliers: int) -
         served = served.withColumn("dist", F.expr(nearer))
         if len(chosen) % _CENTERS_PER_CHECKPOINT == 0:
             served = checkpoint(served)
-        edge = _worst_but(served, outliers)
-        covered = served.where(~_beyond(*edge) & ~F.col("id").isin([c["id"] for c in chosen]))
-        following = eligible(covered, [Run(seats)]).orderBy(F.desc("dist"), "id").take(1)
+        runners_up = _worst_but(served, outliers)
+        edge = runners_up[0]
+        unchosen = served.where(~F.col("id").isin([c["id"] for c in chosen]))
+        following = _next_center(eligible(unchosen, [Run(seats)]), runners_up)
     table = pa.Table.from_pylist(chosen, to_arrow_schema(schema))
     return RobustCenters(points.sparkSession.createDataFrame(table, schema), *edge)
 
@@ -74,11 +78,30 @@ def _beyond(dist: float | None, point_id: int | None) -> Column:
     return (F.col("dist") > dist) | ((F.col("dist") == dist) & (F.col("id") < point_id))
 
 
-def _worst_but(served: DataFrame, skipped: int) -> tuple[float, int]:
-    """Return the distance and id of the point that follows the ``skipped`` worst-served ones."""
+def _next_center(candidates: DataFrame, runners_up: list[tuple[float, int]]) -> list[Row]:
+    """Return the worst-served candidate that is not an outlier, if there is one.
+
+    It is usually one of the ``runners_up``, and then no other point is measured again.
+    """
+
+    def farthest_covered(rows: DataFrame) -> list[Row]:
+        # In a filter, Spark would work out all distances anew for each comparison.
+        marked = rows.withColumn("covered", ~_beyond(*runners_up[0]))
+        first = marked.orderBy(F.desc("covered"), F.desc("dist"), "id").take(1)
+        return [row for row in first if row.covered]
+
+    if len(runners_up) > 1:
+        found = farthest_covered(candidates.where(F.col("id").isin([i for _, i in runners_up])))
+        if found and (found[0].dist, found[0].id) in runners_up:
+            return found
+    return farthest_covered(candidates)
+
+
+def _worst_but(served: DataFrame, skipped: int) -> list[tuple[float, int]]:
+    """Return the distance and id of one or more points that follow the ``skipped`` worst-served."""
     if skipped < SORT_ROWS.of(served) // 16:
         worst = served.selectExpr("-dist AS nearness", "id").orderBy("nearness", "id")
-        found = worst.offset(skipped).limit(1).selectExpr("-nearness", "id").collect()
+        found = worst.offset(skipped).limit(_RUNNERS_UP).selectExpr("-nearness", "id").collect()
     else:
         # The bits of a double that is not negative sort as it does, and ranges of them narrow.
         @F.arrow_udf("bigint")
@@ -90,4 +113,4 @@ def _worst_but(served: DataFrame, skipped: int) -> tuple[float, int]:
         found = [Row(np.int64(-row.nearness).view(np.float64).item(), row.id) for row in reached]
     if not found:
         raise ValueError(f"{skipped} outliers would leave no point to cover")
-    return tuple(found[0])
+    return [tuple(row) for row in found]

@@ -1,8 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from fairtally.operators import outliers
 from fairtally.operators.neighbours import nearest_other_group
 from fairtally.operators.outliers import centers_despite_outliers
 from tests.brute_force import Point, nearest
@@ -34,6 +37,31 @@ def test_strays_take_no_center_and_ties_at_the_edge_go_by_id(spark, either_plan)
     assert (robust.radius, robust.farthest_id) == (4.0, 5)
 
 
+def test_picking_a_center_does_not_measure_all_points_again(spark, monkeypatch):
+    measured, distance_to = spark.sparkContext.accumulator(0), outliers.distance_to
+
+    @F.arrow_udf("double")
+    def counted(dist: pa.Array) -> pa.Array:
+        measured.add(len(dist))
+        return dist
+
+    spark.udf.register("counted", counted)
+    monkeypatch.setattr(outliers, "distance_to", lambda *args: f"counted({distance_to(*args)})")
+    points = spark.range(2000).selectExpr("id", "array(double(id)) AS features", "'A' AS grp")
+    robust = centers_despite_outliers(points, {"A": 2}, outliers=20)
+    assert rows_of(robust.centers.select("center_rank", "id")) == [(1, 0), (2, 1979)]
+    # All points against one center and then against two, and a few besides.
+    assert measured.value < 3.5 * 2000
+
+
+def test_a_distant_candidate_is_found_past_null_labels_and_repeated_ids(spark):
+    unlabelled = [(n, [float(n)], None) for n in range(10, 300)]
+    labelled = [(0, [0.0], "A"), (5, [5.0], "A"), (290, [2.0], "A"), (400, [400.0], "A")]
+    robust = centers_despite_outliers(frame(spark, unlabelled + labelled, POINTS), {"A": 2}, 1)
+    assert rows_of(robust.centers.select("center_rank", "id")) == [(1, 0), (2, 5)]
+    assert (robust.radius, robust.farthest_id) == (294.0, 299)
+
+
 @pytest.mark.parametrize("dimension", [3, 40])
 def test_the_running_minimum_is_exact_over_many_centers(spark, dimension):
     draw, seats = random.Random(6), {"A": 13, "B": 5}
