@@ -12,7 +12,7 @@ from fairtally.functions.kernels.partners import count_partners
 from fairtally.functions.sql import aggregate
 from fairtally.plans.joins import lookup
 from fairtally.plans.limits import SORT_ROWS, TASK_VALUES
-from fairtally.plans.staging import compact, concurrently, snapshot
+from fairtally.plans.staging import Snapshot, compact, concurrently, snapshot
 from fairtally.plans.timelines import Timelines
 from fairtally.sources.deliveries import Delivery
 from fairtally.sources.store import Table
@@ -60,32 +60,39 @@ class CrossPortMatchesJob(WatermarkedJob):
             # State that was stored without its sizes is measured once.
             self._hold(SLOT_SIZES, _slot_sizes(waiting, self.window), self.window)
         rows = self._advance(fresh.rows.dropna(subset=["item", "sent_at"]))
-        late = rows.where("sent < cutoff").selectExpr("*", "'late' AS reason")
-        timely = rows.where("cutoff IS NULL OR sent >= cutoff").select(*_MOMENT, "seq")
-        concurrently(
-            self.spark,
-            partial(self._match, timely, waiting, fresh.size),
-            partial(self.store.add, QUARANTINE, late),
-            partial(self._hold, WAITING, timely.sortWithinPartitions("sent"), self.window),
+        rows = rows.selectExpr("*", "(sent < cutoff) IS TRUE AS is_late")
+        measured = snapshot(
+            _slot_sizes(rows, self.window, "is_late"),
+            any_late="any(is_late)",
+            low=f"min(IF(is_late, NULL, first_sent)) - {self.window}L",
+            high=f"max(IF(is_late, NULL, sent)) + {self.window}L",
         )
+        timely = rows.where("NOT is_late").select(*_MOMENT, "seq")
+        steps = [
+            partial(self._match, timely, measured, waiting, fresh.size),
+            partial(self._hold, WAITING, timely.sortWithinPartitions("sent"), self.window),
+        ]
+        if measured.metrics["any_late"]:
+            late = rows.where("is_late").selectExpr("*", "'late' AS reason")
+            steps.append(partial(self.store.add, QUARANTINE, late))
+        concurrently(self.spark, *steps)
 
-    def _match(self, timely: DataFrame, waiting: DataFrame, size: int) -> None:
+    def _match(self, timely: DataFrame, measured: Snapshot, waiting: DataFrame, size: int) -> None:
         """Add all partners of the new occurrences, and the new partners of the waiting ones.
 
         An occurrence is measured once, as it arrives, so the state is read only to be matched.
         """
         ends = {"low": f"min(sent) - {self.window}L", "high": f"max(sent) + {self.window}L"}
-        span = ends | {"low": f"min(first_sent) - {self.window}L"}
-        added = snapshot(_slot_sizes(timely, self.window), **span)
-        sizes = added.frame.drop("first_sent").union(self.store.read(SLOT_SIZES))
-        self._hold(SLOT_SIZES, added.compact(), self.window)
-        if not added.rows:
+        added = measured.compact().where("NOT is_late").drop("is_late", "first_sent")
+        sizes = added.union(self.store.read(SLOT_SIZES))
+        self._hold(SLOT_SIZES, added, self.window)
+        if measured.metrics["low"] is None:
             return
         if size <= SORT_ROWS.of(timely):
             # A small delivery picks its items out of the state, so that the rest is not shuffled.
             reach = snapshot(aggregate(timely, ["item"], **ends))
             waiting = lookup(waiting, reach, ["item"]).where("sent BETWEEN low AND high")
-        near = waiting.where("sent BETWEEN {low} AND {high}".format(**added.metrics))
+        near = waiting.where("sent BETWEEN {low} AND {high}".format(**measured.metrics))
         both = timely.selectExpr("*", "true AS is_new")
         both = both.union(near.selectExpr(*timely.columns, "false"))
         self.store.add(MATCHES, _matches(both, compact(sizes, _SLOTS), self.window))
@@ -105,11 +112,11 @@ def _in_periods(occurrences: DataFrame, window: int) -> DataFrame:
     return occurrences.selectExpr("*", periods).selectExpr("*", slot)
 
 
-def _slot_sizes(occurrences: DataFrame, window: int) -> DataFrame:
+def _slot_sizes(occurrences: DataFrame, window: int, *by: str) -> DataFrame:
     """Count each slot's rows, and those without nulls, and give their last and first time."""
     return aggregate(
         _in_periods(occurrences, window),
-        ["slot"],
+        ["slot", *by],
         n="count(*)",
         n_complete="count(port, seq)",
         sent="max(sent)",

@@ -4,6 +4,7 @@ import pytest
 
 from fairtally.plans.limits import SORT_ROWS, TASK_VALUES
 from fairtally.streaming import matches
+from fairtally.streaming.expiring import QUARANTINE
 from fairtally.streaming.matches import SLOT_SIZES, WAITING, CrossPortMatchesJob
 from tests.support import assert_rows, rows_of, settings
 from tests.test_expiring_jobs import SECOND, delivery
@@ -58,6 +59,17 @@ def test_a_delivery_reads_the_waiting_occurrences_once(spark, tmp_path, monkeypa
     assert (scanned.value, job.result().count()) == (20, 40)
 
 
+def test_only_a_delivery_with_late_rows_is_read_for_the_quarantine(spark, tmp_path):
+    job = CrossPortMatchesJob(spark, tmp_path, 3 * SECOND, 100 * SECOND)
+    ignored = [(2, 0, 1, None, 7), (3, 0, 1, 500, None)]
+    job.absorb(delivery(spark, [(0, 0, 1, 500, 7), (1, 0, 2, 501, 7), *ignored] * 2))
+    assert job.store.part_count(QUARANTINE) == 0
+
+    job.absorb(delivery(spark, [(4, 1, None, 400, 7), (5, 1, 2, 0, 7)] * 2))
+    assert rows_of(job.quarantine().select("seq", "reason")) == [(4, "late"), (5, "late")]
+    assert rows_of(job.result()) == [(1, 7, 2, 1, 0, 1)]
+
+
 def test_a_period_that_grows_crowded_over_deliveries_is_sliced(spark, tmp_path, monkeypatch):
     job, sliced = CrossPortMatchesJob(spark, tmp_path, 3 * SECOND, 100 * SECOND), []
     partners = matches._partners
